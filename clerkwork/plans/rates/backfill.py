@@ -16,6 +16,7 @@ from clerkwork.storage import exists, make_folder, materialize
 
 # A day's newest entry counts. It has ``feeds`` if the day is finished, and null if it was reopened.
 LEDGER = schema_of(day=DATE, feeds=BIGINT, entry=BIGINT)
+SUMMARY = schema_of(day=DATE, feeds=BIGINT, lines=BIGINT)
 
 DAYS_PER_RUN = 92
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.plans.rates import jobs, quotes, sheets
+from clerkwork.plans.rates.backfill import SUMMARY
 from clerkwork.plans.rates.sheets import FIRST_DAY, LAST_DAY
-from clerkwork.sources.tables import input_path, load
+from clerkwork.sources.tables import empty_table, input_path, load
 from clerkwork.storage import run_folder
 
 
@@ -40,6 +41,6 @@ def rates_daily_backfill(spark: SparkSession, data_dir: str, days_per_run: int =
     requested = load(spark, data_dir, "rate_documents").select(F.min("request_date"), F.max("request_date"))
     first_day, last_day = requested.first()
     if first_day is None:
-        first_day, last_day = date.max, date.min
+        return empty_table(spark, SUMMARY)
     source, output = input_path(data_dir, "rate_documents"), run_folder(spark, "rates")
     return jobs.backfill_csv(spark, source, output, first_day, last_day, days_per_run=days_per_run)

@@ -19,7 +19,7 @@ PUBLISHING, IDLE = "publishing", "idle"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are laid out in folders. ``value`` must depend on key columns only."""
+    """How rows are laid out in folders. ``value`` must depend on key columns only and never be null."""
 
     name: str
     data_type: DataType
@@ -118,9 +118,10 @@ class MergedTable:
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)
 
-    def _partitions_of(self, rows: DataFrame) -> list:
-        """A list bounded by the calendar or by the bucket count."""
-        return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions' names: a list that the calendar or the bucket count bounds."""
+        values = rows.select(self.partitioning.value.alias("value")).distinct()
+        return [row[0] for row in values.select(F.col("value").cast("string")).collect()]
 
-    def _among(self, partitions: list) -> Column:
-        return F.col(self.partitioning.name).isin(partitions)
+    def _among(self, partitions: list[str]) -> Column:
+        return F.col(self.partitioning.name).cast("string").isin(partitions)
