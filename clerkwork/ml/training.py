@@ -14,6 +14,7 @@ from clerkwork.ml import metrics
 from clerkwork.ml.features import FEATURES, fit_preparation
 from clerkwork.ml.learners import build_learner
 from clerkwork.ml.spec import CLASSES, Candidate, ModelSpec
+from clerkwork.operators.partitions import spread
 from clerkwork.operators.rules import passing
 from clerkwork.session import run_together
 from clerkwork.storage import materialize
@@ -77,7 +78,7 @@ class TrainingSet:
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Fit on all rows. The model takes table columns, as it includes their preparation."""
         learner = build_learner(self.spec, candidate, self.seed)
-        return PipelineModel([*self.preparation.stages, learner.fit(self._rows)])
+        return PipelineModel([*self.preparation.stages, learner.fit(spread(self._rows))])
 
     def compare(
         self, candidates: Sequence[Candidate], splits: Sequence[Split], parallel_fits: int = PARALLEL_FITS

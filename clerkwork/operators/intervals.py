@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import day_of
-from clerkwork.operators.joins import attach
+from clerkwork.storage import materialize
+
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def flag_overlaps(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -13,34 +15,44 @@ def flag_overlaps(intervals: DataFrame, key: str, start: str, end: str) -> DataF
     Every interval must end after it starts; one that starts as another ends does not overlap it.
 
     In start order, an interval overlaps another if an earlier one is still open or the next one
-    starts before it ends. The sweep runs per key and day, and a second sweep over the days carries
-    those two facts across midnight. So a hot key is split by day, and its copies are counted
-    before any shuffle.
+    starts before it ends. The sweep runs per key and day, so a hot key is split by day, and its
+    intervals with the same start are counted before any shuffle.
     """
-    slots = (
-        intervals.groupBy(key, start)
-        .agg(F.count("*").alias("intervals"), F.max(end).alias("_end"))
-        .withColumn("_day", day_of(F.col(start)))
+    slots = materialize(
+        intervals.groupBy(F.col(key).alias("key"), F.col(start).alias("start"))
+        .agg(F.count("*").alias("intervals"), F.max(end).alias("end"))
+        .withColumn("day", day_of(F.col("start")))
     )
-    by_day = Window.partitionBy(key).orderBy("_day")
-    days = (
-        slots.groupBy(key, "_day")
-        .agg(F.min(start).alias("first_start"), F.max("_end").alias("last_end"))
-        .select(
-            key,
-            "_day",
-            F.max("last_end").over(_rows_before(by_day)).alias("_carried_end"),
-            F.lead("first_start").over(by_day).alias("_later_start"),
-        )
+    by_start = Window.partitionBy("key", "day").orderBy(F.asc_nulls_first("start"))
+    overlap = (
+        (F.col("intervals") > 1)
+        | (F.max("end").over(by_start.rowsBetween(*EARLIER_ROWS)) > F.col("start"))
+        | (F.lead("start").over(by_start) < F.col("end"))
     )
-    by_start = Window.partitionBy(key, "_day").orderBy(start)
-    open_until = F.greatest(F.max("_end").over(_rows_before(by_start)), F.col("_carried_end"))
-    next_start = F.coalesce(F.lead(start).over(by_start), F.col("_later_start"))
-    overlap = (F.col("intervals") > 1) | (open_until > F.col(start)) | (next_start < F.col("_end"))
-    return attach(slots, days, [key, "_day"]).select(
-        key, start, "intervals", F.coalesce(overlap, F.lit(False)).alias("overlap")
+    return (
+        slots.unionByName(_neighbours_on_other_days(slots), allowMissingColumns=True)
+        .withColumn("overlap", overlap.eqNullSafe(True))
+        .where(F.col("intervals").isNotNull())
+        .select(F.col("key").alias(key), F.col("start").alias(start), "intervals", "overlap")
     )
 
 
-def _rows_before(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _neighbours_on_other_days(slots: DataFrame) -> DataFrame:
+    """Two stand-ins for a day's sweep: the latest end of all earlier days, and the next day's first start.
+
+    The first sorts before the day's own slots and the second after them. Most days need neither.
+    """
+    by_day = Window.partitionBy("key").orderBy("day")
+    days = slots.groupBy("key", "day").agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
+    carried_end, later_start = F.col("carried_end"), F.col("later_start")
+    unknown = F.lit(None).cast(slots.schema["start"].dataType)
+    stand_ins = F.array(
+        F.when(carried_end > F.col("first_start"), F.struct(unknown.alias("start"), carried_end.alias("end"))),
+        F.when(later_start < F.col("last_end"), F.struct(later_start.alias("start"), unknown.alias("end"))),
+    )
+    return days.withColumns(
+        {
+            "carried_end": F.max("last_end").over(by_day.rowsBetween(*EARLIER_ROWS)),
+            "later_start": F.lead("first_start").over(by_day),
+        }
+    ).select("key", "day", F.inline(F.array_compact(stand_ins)))

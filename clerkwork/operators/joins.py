@@ -1,19 +1,31 @@
-"""Joins on keys that may be null or hot."""
+"""Joins on keys that may be null or hot. Null keys match each other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 200_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``summary``, which has one row per key; null keys match each other.
+    """Join ``rows`` to ``summary``, which has one row per key.
 
-    This is the skew-proof form of a window aggregate. A window sends a whole group to one task.
-    Here the null-safe condition gives both sides a shuffle of their own, which is the shape that
-    adaptive execution needs to split a hot key's rows over many tasks. Spark broadcasts
-    ``summary`` instead only when it finds it small enough.
+    This is the skew-proof form of a window aggregate, which would send a whole group to one task.
+    Spark broadcasts a summary that is under its size limit. Beyond it, the null-safe condition
+    gives both sides a shuffle of their own, which is the shape that adaptive execution needs to
+    split a hot key's rows over many tasks. Spark underestimates the size of arrays, so give a
+    summary that holds them the hint 'merge'.
     """
     right_keys = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(right)) for key, right in right_keys.items()]
+    same_key = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in right_keys.items()]
     return rows.join(summary.withColumnsRenamed(right_keys), same_key, how).drop(*right_keys.values())
+
+
+def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a stored table of short, distinct ``keys``.
+
+    They are counted first. Few are broadcast, which leaves ``rows`` where they are; many are shuffled.
+    """
+    few = keys.count() <= MAX_BROADCAST_KEYS
+    return attach(rows, keys.hint("broadcast" if few else "merge"), keys.columns, how)

@@ -146,6 +146,7 @@ def _signature_candidates(placed: DataFrame, k: int, tile_size: int) -> DataFram
         attach(classes, blocks, ["group"])
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("group", "larger", "leaders", F.inline(tiles))
+        .repartition(placed.sparkSession.sparkContext.defaultParallelism, "group", "row", "column")
         .groupBy("group", "row", "column")
         .applyInArrow(best_in_tile, "larger array<bigint>, partner bigint, overlap int")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clerkwork.operators.partitions import spread
 from clerkwork.plans.meetings import attendance, invitations, jobs, participants, workbooks
 from clerkwork.sinks.tables import run_namespace
 from clerkwork.sources.tables import input_path, load
@@ -37,7 +38,7 @@ def meetings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded workbook is readable, has all the headers, or repeats an earlier upload."""
-    return workbooks.audit_uploads(load(spark, data_dir, "meeting_workbooks"))
+    return workbooks.audit_uploads(spread(load(spark, data_dir, "meeting_workbooks")))
 
 
 def employee_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:

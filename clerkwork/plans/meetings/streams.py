@@ -14,6 +14,7 @@ from clerkwork.session import run_together
 from clerkwork.sinks.deliveries import append_once
 from clerkwork.sinks.merged import MergedTable, by_week
 from clerkwork.sources import workbooks
+from clerkwork.storage import materialize
 from clerkwork.streaming import first_arrivals
 from clerkwork.streaming.arrivals import arriving_files, arriving_rows
 from clerkwork.streaming.batches import Pace, start_batches
@@ -61,7 +62,8 @@ def maintain_rosters(spark: SparkSession, inbox: str, target: str, progress: str
     table = roster_table(spark, target)
 
     def handle(meetings: DataFrame, _batch: str) -> None:
-        table.merge(rosters_of(meetings).select(*ROSTERS.names), combine_rosters)
+        arrived = materialize(rosters_of(meetings).select(*ROSTERS.names))
+        table.rewrite(arrived, lambda stored: combine_rosters(stored, arrived))
 
     return start_batches(arriving_rows(spark, inbox, MEETINGS, pace.files_per_batch), handle, progress, pace)
 
@@ -81,22 +83,20 @@ def count_daily_invitations(
     arrived = kept_invitations(arriving_rows(spark, inbox, MEETINGS, pace.files_per_batch)).select("domain", *INVITATION)
 
     def handle(new: DataFrame, batch: str) -> None:
-        counts = new.groupBy(day_of(F.col("meeting_start_dttm")).alias("day"), "domain").agg(
-            F.count("*").alias("invitations")
-        )
-        table.merge(counts.withColumn("last_batch", F.lit(batch)), _add_counts)
+        day = day_of(F.col("meeting_start_dttm")).alias("day")
+        counts = materialize(new.groupBy(day, "domain").agg(F.count("*").alias("added")))
+        table.rewrite(counts, lambda stored: _add_counts(stored, counts, batch))
 
     stream = first_arrivals.first_arrivals(arrived, arrived.columns)
     return start_batches(stream, handle, progress, pace, first_arrivals.OUTPUT_MODE)
 
 
-def _add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    added = batch.toDF("day", "domain", "added", "batch")
-    unseen = F.when(~F.col("batch").eqNullSafe(F.col("last_batch")), F.col("added"))
-    both = stored.unionByName(added, allowMissingColumns=True).groupBy("day", "domain")
-    return both.agg(*(F.max(name).alias(name) for name in ("invitations", "last_batch", "added", "batch"))).select(
-        "day",
-        "domain",
-        (F.zeroifnull("invitations") + F.zeroifnull(unseen)).alias("invitations"),
-        F.coalesce("batch", "last_batch").alias("last_batch"),
+def _add_counts(stored: DataFrame, counts: DataFrame, batch: str) -> DataFrame:
+    both = stored.unionByName(counts, allowMissingColumns=True).groupBy("day", "domain")
+    is_due = F.col("added").isNotNull() & ~F.col("last_batch").eqNullSafe(batch)
+    return both.agg(*(F.max(name).alias(name) for name in ("invitations", "last_batch", "added"))).withColumns(
+        {
+            "invitations": F.zeroifnull("invitations") + F.when(is_due, F.col("added")).otherwise(0),
+            "last_batch": F.when(is_due, batch).otherwise(F.col("last_batch")),
+        }
     )

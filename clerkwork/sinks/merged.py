@@ -73,39 +73,41 @@ class MergedTable:
             rows = rows.where(self._among(self._partitions_of(near)))
         return rows.select(*self.schema.names)
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace each partition that ``updates`` touches by ``combine(its rows, updates)``.
+    def upsert(self, updates: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
+        """Insert new keys, and keep for known ones the row with the greatest ``newest_by``.
+
+        The outcome does not depend on how rows are grouped into runs, on their order or on repeats.
+        """
+        updates = materialize(conform(updates, self.schema))
+        self.rewrite(updates, lambda stored: keep_greatest(stored.unionByName(updates), keys, newest_by))
 
-        ``combine`` should be idempotent, because a stopped run is resumed by repeating it.
+    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], compact: bool = True) -> None:
+        """Replace the partitions that the rows of ``near`` fall in by ``change(their rows)``.
+
+        ``change`` should be idempotent, because a stopped run is resumed by repeating it. With
+        ``compact``, a shuffle gathers each partition into few files and splits the large ones.
         """
         if read_marker(self.spark, self._state) == PUBLISHING:
             self._publish()
-        updates = materialize(updates)
-        touched = self._partitions_of(updates)
+        touched = self._partitions_of(near)
         if not touched:
             return
         stored = self._scan(self._rows).where(self._among(touched)).select(*self.schema.names)
-        merged = (
-            conform(combine(stored, updates), self.schema)
-            .withColumn(self.partitioning.name, self.partitioning.value)
-            .hint("rebalance", self.partitioning.name)
-        )
+        changed = self._placed(change(stored), compact)
         if stored.isEmpty():
-            self._overwrite_partitions(merged)
+            self._overwrite_partitions(changed)
         else:
-            merged.write.mode("overwrite").parquet(self._pending)
+            changed.write.mode("overwrite").parquet(self._pending)
             write_marker(self.spark, self._state, PUBLISHING)
             self._publish()
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
-        """Insert new keys, and keep for known ones the row with the greatest ``newest_by``.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting any. A stopped append may have added only some of them."""
+        self._placed(rows, compact=True).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
 
-        The outcome does not depend on how rows are grouped into runs, on their order or on repeats.
-        """
-        self.merge(
-            keep_greatest(conform(updates, self.schema), keys, newest_by),
-            lambda stored, new: keep_greatest(stored.unionByName(new), keys, newest_by),
-        )
+    def _placed(self, rows: DataFrame, compact: bool) -> DataFrame:
+        placed = conform(rows, self.schema).withColumn(self.partitioning.name, self.partitioning.value)
+        return placed.hint("rebalance", self.partitioning.name) if compact else placed
 
     def _publish(self) -> None:
         self._overwrite_partitions(self._scan(self._pending))
