@@ -39,11 +39,15 @@ from clerkwork.plans.staff import queries as staff_queries
 from clerkwork.plans.staff import streams as staff_streams
 from clerkwork.plans.students import queries as student_queries
 from clerkwork.session import build_session
+from clerkwork.sinks.database import replace_database_table
 from clerkwork.sinks.tables import rebuild_table
+from clerkwork.sources.database import Database
+from clerkwork.storage import materialize
 from clerkwork.streaming.batches import Pace
 
 JOBS = (
     meeting_jobs.load_workbooks,
+    meeting_jobs.upload_workbooks,
     meeting_jobs.rebuild_participants,
     meeting_jobs.run_calendar_job,
     meeting_jobs.refresh_participants,
@@ -59,6 +63,7 @@ JOBS = (
     staff_jobs.replay_snapshots,
     staff_streams.propagate_staff_names,
     staff_streams.maintain_current_staff,
+    rate_jobs.download_sheets,
     rate_jobs.convert_sheets,
     rate_jobs.backfill_csv,
     rate_jobs.upsert_rates,
@@ -125,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--save-as", metavar="TABLE", help="replace this table with the result")
+            command.add_argument("--save-in", metavar="DATABASE", help="the database that holds that table, if any")
             command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
@@ -143,7 +149,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
         return
-    if options.save_as:
+    if options.save_as and options.save_in:
+        result = materialize(result)
+        replace_database_table(result, Database.from_settings(spark, options.save_in), options.save_as)
+    elif options.save_as:
         result = rebuild_table(result, options.save_as)
     if options.show:
         result.show(options.show, truncate=40)

@@ -15,9 +15,14 @@ FEATURES = "features"
 def fit_preparation(usable: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Code each category from 0 by falling frequency, ties alphabetically, and assemble the vector."""
     coded = {name: f"{name}_code" for name in spec.categories}
-    indexer = StringIndexer(inputCols=list(coded), outputCols=list(coded.values()), stringOrderType="frequencyDesc")
+    names, outputs = list(coded), list(coded.values())
+    indexer = StringIndexer(inputCols=names, outputCols=outputs, stringOrderType="frequencyDesc").fit(usable)
+    if spec.scores_unseen:
+        learnt = zip(indexer.labelsArray, spec.categories.values(), strict=True)
+        labels = [[*seen, *sorted(set(listed) - set(seen))] for seen, listed in learnt]
+        indexer = StringIndexerModel.from_arrays_of_labels(labels, names, outputs)
     assembler = VectorAssembler(inputCols=[coded.get(name, name) for name in spec.features], outputCol=FEATURES)
-    return PipelineModel([indexer.fit(usable), assembler])
+    return PipelineModel([indexer, assembler])
 
 
 def learnt_categories(model: PipelineModel) -> dict[str, list[str]]:

@@ -24,11 +24,6 @@ def scoring_rules(spec: ModelSpec, model: PipelineModel) -> Rules:
     return {**spec.feature_rules(), **seen_category_rules(model)}
 
 
-def testing_rules(spec: ModelSpec, model: PipelineModel) -> Rules:
-    """What a row needs for ``model`` to be measured on it."""
-    return {**spec.training_rules(), **seen_category_rules(model)}
-
-
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` and, for a classifier, the ``probability`` of class 1, which decides it."""
     scored = model.transform(rows)

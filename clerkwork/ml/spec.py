@@ -23,7 +23,10 @@ class Candidate(NamedTuple):
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """``features`` are in vector order; those in ``categories`` are text and take only the listed values."""
+    """``features`` are in vector order; those in ``categories`` are text and take only the listed values.
+
+    With ``scores_unseen``, a listed value gets a code even if no training row has it.
+    """
 
     name: str
     label: str
@@ -32,6 +35,7 @@ class ModelSpec:
     categories: Mapping[str, tuple[str, ...]]
     depths: tuple[int, ...]
     bins: tuple[int, ...]
+    scores_unseen: bool = False
 
     def __post_init__(self):
         for feature, values in self.categories.items():

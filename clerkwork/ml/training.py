@@ -65,7 +65,8 @@ class TrainingSet:
         # Declaring the classes saves a pass per fit, and keeps both in a model that saw only one.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}} if spec.classifies else {}
         label = F.col(spec.label).cast("double").alias(spec.label, metadata=classes)
-        self._rows = materialize(self.preparation.transform(usable).select(FEATURES, label, F.rand(seed).alias("draw")))
+        prepared = self.preparation.transform(usable).select(FEATURES, label, F.rand(seed).alias("draw"))
+        self._rows = materialize(prepared)
         self.size, self.label_mean = self._rows.select(F.count("*"), F.avg(spec.label)).first()
         if self.size == 0:
             raise ValueError(f"no usable rows to train the {spec.name} model on")

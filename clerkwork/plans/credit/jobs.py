@@ -4,16 +4,16 @@ Each job has a form that takes DataFrames and one that reads the training and te
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clerkwork.ml.features import feature_arrays, fit_preparation
-from clerkwork.ml.scoring import load_model, save_model, score, testing_rules
+from clerkwork.ml.features import feature_arrays, fit_preparation, seen_category_rules
+from clerkwork.ml.scoring import load_model, save_model, score
 from clerkwork.ml.spec import ModelSpec
-from clerkwork.operators.rules import Rules, failing, passing
+from clerkwork.operators.rules import failing, passing
 from clerkwork.plans.credit import models
 from clerkwork.plans.credit.models import AMOUNT, APPLICANT, SCORING
 from clerkwork.session import run_together
@@ -35,15 +35,11 @@ class Trained:
 def train(spec: ModelSpec, training: DataFrame, test: DataFrame, quarantine: str) -> Trained:
     """Tune a model on the training rows and measure it on the test rows, setting unusable ones aside."""
     training, test = _columns(training, spec), _columns(test, spec)
-    model = models.tune(training, spec)
-    report, _ = run_together(
-        training.sparkSession,
-        [
-            lambda: materialize(model.report(test)),
-            lambda: _set_aside(training, spec.training_rules(), test, model.rules(), quarantine),
-        ],
+    unusable = failing(_both(training, test), spec.training_rules())
+    model, _ = run_together(
+        training.sparkSession, [lambda: models.tune(training, spec), lambda: rebuild_table(unusable, quarantine)]
     )
-    return Trained(model.pipeline, report)
+    return Trained(model.pipeline, materialize(model.report(test)))
 
 
 def predict_repayment(training: DataFrame, test: DataFrame, model_folder: str, target: str, quarantine: str) -> DataFrame:
@@ -64,15 +60,18 @@ def predict_amounts(training: DataFrame, test: DataFrame, target: str, quarantin
 
 
 def write_features(training: DataFrame, test: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Write the scoring model's feature lists for both datasets; the amount model takes the first eight."""
+    """Write the scoring model's feature lists for both datasets; the amount model takes the first eight.
+
+    A sex that no usable training row has gets no code, and its rows are set aside.
+    """
     training, test = _columns(training, SCORING), _columns(test, SCORING)
-    preparation = fit_preparation(passing(training, SCORING.training_rules()), SCORING)
-    rules = testing_rules(SCORING, preparation)
-    features = feature_arrays(preparation, passing(_both(training, test), rules))
+    preparation = fit_preparation(passing(training, SCORING.training_rules()), replace(SCORING, scores_unseen=False))
+    applications, rules = _both(training, test), {**SCORING.training_rules(), **seen_category_rules(preparation)}
+    features = feature_arrays(preparation, passing(applications, rules))
     table = features.select("client_id", "dataset", "features", F.col(SCORING.label).alias("label"))
     written, _ = run_together(
         training.sparkSession,
-        [lambda: rebuild_table(table, target), lambda: _set_aside(training, rules, test, rules, quarantine)],
+        [lambda: rebuild_table(table, target), lambda: rebuild_table(failing(applications, rules), quarantine)],
     )
     return written
 
@@ -80,15 +79,11 @@ def write_features(training: DataFrame, test: DataFrame, target: str, quarantine
 def write_offers(training: DataFrame, applicants: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Fit both models and write an amount and its chance of repayment for every usable applicant."""
     training, applicants = _columns(training, SCORING), applicants.select("client_id", *APPLICANT)
-    fitted = models.fit_both(training)
-    written, _ = run_together(
-        training.sparkSession,
-        [
-            lambda: rebuild_table(models.offers(*fitted, applicants), target),
-            lambda: _set_aside(training, SCORING.training_rules(), applicants, models.offer_rules(*fitted), quarantine),
-        ],
+    unusable = _both(failing(training, SCORING.training_rules()), failing(applicants, AMOUNT.feature_rules()))
+    fitted, _ = run_together(
+        training.sparkSession, [lambda: models.fit_both(training), lambda: rebuild_table(unusable, quarantine)]
     )
-    return written
+    return rebuild_table(models.offers(*fitted, applicants), target)
 
 
 def train_scoring_model(
@@ -148,14 +143,10 @@ def _columns(applications: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def _predict(spec: ModelSpec, model: PipelineModel, test: DataFrame) -> DataFrame:
-    return score(model, passing(_columns(test, spec), testing_rules(spec, model)))
+    return score(model, passing(_columns(test, spec), spec.training_rules()))
 
 
 def _both(training: DataFrame, test: DataFrame) -> DataFrame:
     return training.withColumn("dataset", F.lit("train")).unionByName(
         test.withColumn("dataset", F.lit("test")), allowMissingColumns=True
     )
-
-
-def _set_aside(training: DataFrame, training_rules: Rules, test: DataFrame, test_rules: Rules, quarantine: str) -> None:
-    rebuild_table(_both(failing(training, training_rules), failing(test, test_rules)), quarantine)

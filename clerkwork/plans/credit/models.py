@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from clerkwork.ml import metrics
 from clerkwork.ml.explain import feature_importances
 from clerkwork.ml.learners import FOREST
-from clerkwork.ml.scoring import score, scoring_rules, testing_rules
+from clerkwork.ml.scoring import score
 from clerkwork.ml.spec import Candidate, ModelSpec
 from clerkwork.ml.training import TrainingSet, Tuned, holdout
-from clerkwork.operators.rules import Rules, passing
+from clerkwork.operators.rules import passing
 from clerkwork.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of
 from clerkwork.session import run_together
 from clerkwork.sources.tables import inline_rows
@@ -39,6 +39,7 @@ SCORING = ModelSpec(
     categories=CATEGORIES,
     depths=(2, 3, 4, 5),
     bins=(2, 3, 4),
+    scores_unseen=True,
 )
 AMOUNT = ModelSpec(
     name="amount",
@@ -48,6 +49,7 @@ AMOUNT = ModelSpec(
     categories=CATEGORIES,
     depths=(5, 6, 7, 8, 9),
     bins=(4, 5, 6, 7),
+    scores_unseen=True,
 )
 
 AGE_BAND_YEARS = 10
@@ -69,9 +71,6 @@ class CreditModel:
     def pipeline(self) -> PipelineModel:
         return self.tuned.model
 
-    def rules(self) -> Rules:
-        return testing_rules(self.training.spec, self.pipeline)
-
     def report(self, test: DataFrame) -> DataFrame:
         """One row: the sizes, the winning setting, and the test metric beside that of a constant guess."""
         spec, winner = self.training.spec, self.tuned.winner.candidate
@@ -85,7 +84,7 @@ class CreditModel:
             ]
         else:
             measures = [metrics.rmse(label, prediction).alias("rmse"), metrics.rmse(label, guess).alias("baseline_rmse")]
-        return score(self.pipeline, passing(test, self.rules())).select(
+        return score(self.pipeline, passing(test, spec.training_rules())).select(
             F.lit(self.training.size).cast(BIGINT).alias("train_rows"),
             F.count("*").alias("test_rows"),
             F.lit(winner.max_depth).alias("max_depth"),
@@ -139,7 +138,7 @@ def errors_by_segment(model: PipelineModel, test: DataFrame) -> DataFrame:
     repaid, approved = F.col(SCORING.label) == 1, F.col("prediction") == 1
     age_band = F.col("age") - F.pmod("age", F.lit(AGE_BAND_YEARS))
     return (
-        score(model, passing(test, testing_rules(SCORING, model)))
+        score(model, passing(test, SCORING.training_rules()))
         .groupBy("sex", age_band.alias("age_band"))
         .agg(
             F.count("*").alias("applicants"),
@@ -151,14 +150,9 @@ def errors_by_segment(model: PipelineModel, test: DataFrame) -> DataFrame:
     )
 
 
-def offer_rules(amount_model: PipelineModel, scoring_model: PipelineModel) -> Rules:
-    """Both models must know the applicant's sex; the scoring model learnt from a subset of the other's rows."""
-    return {**scoring_rules(AMOUNT, amount_model), **scoring_rules(AMOUNT, scoring_model)}
-
-
 def offers(amount_model: PipelineModel, scoring_model: PipelineModel, applicants: DataFrame) -> DataFrame:
     """Size a loan for each applicant, then predict whether that loan would be repaid."""
-    usable = passing(applicants.select("client_id", *APPLICANT), offer_rules(amount_model, scoring_model))
+    usable = passing(applicants.select("client_id", *APPLICANT), AMOUNT.feature_rules())
     sized = score(amount_model, usable).withColumnRenamed("prediction", "credit_amount")
     return score(scoring_model, sized).select(
         "client_id", F.col("credit_amount").alias("offered_amount"), F.col("probability").alias("repay_probability")

@@ -1,7 +1,6 @@
 """From the responses of a paged service to the items of its complete crawls."""
 
 from dataclasses import dataclass
-from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from clerkwork.operators.joins import attach
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.operators.rules import first_failure
 from clerkwork.schemas import BIGINT, TEXT, schema_of
+from clerkwork.sources import http
 from clerkwork.sources.documents import parse_json
 from clerkwork.sources.paged import declared_pages
 from clerkwork.storage import materialize
@@ -35,7 +35,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     Resident lists make up nearly all of a page, so they are reduced to their length at once, and
     only bad responses keep their body.
     """
-    answered, results = F.col("http_status") == HTTPStatus.OK.value, F.col("document.results")
+    answered, results = F.col("http_status") == http.OK, F.col("document.results")
     reason = first_failure(
         {
             "bad_status": answered,

@@ -11,14 +11,17 @@ from clerkwork.schemas import BIGINT, LOCATION_PAGES, schema_of
 from clerkwork.session import run_together
 from clerkwork.sinks.merged import BUCKETS, MergedTable, by_hash
 from clerkwork.sinks.tables import ensure_table, rebuild_table, replace_rows
-from clerkwork.sources.paged import Fetch, http_get, read_paged_service
+from clerkwork.sources.http import MAX_REQUESTS, Fetch, http_get
+from clerkwork.sources.paged import read_paged_service
 from clerkwork.sources.tables import inline_rows, read_table
 from clerkwork.storage import require_separate
 
 log = logging.getLogger(__name__)
 
 
-def fetch_crawls(crawls: DataFrame, template: str, store: str, max_requests: int = 8, fetch: Fetch = http_get) -> DataFrame:
+def fetch_crawls(
+    crawls: DataFrame, template: str, store: str, max_requests: int = MAX_REQUESTS, fetch: Fetch = http_get
+) -> DataFrame:
     """Read every ``crawl_id`` from a paged service and return one row per page of the complete crawls.
 
     The raw pages go to ``<store>/pages``, which the other jobs take as their source, and each failed
@@ -29,8 +32,13 @@ def fetch_crawls(crawls: DataFrame, template: str, store: str, max_requests: int
     return read.pages
 
 
-def crawl_service(spark: SparkSession, template: str, store: str, crawl_id: int = 1, max_requests: int = 8) -> DataFrame:
-    """Crawl a paged JSON service once, through an address template with a {page} field."""
+def crawl_service(
+    spark: SparkSession, template: str, store: str, crawl_id: int = 1, max_requests: int = MAX_REQUESTS
+) -> DataFrame:
+    """Crawl a paged JSON service through an address template with a {page} field.
+
+    The store holds one run: crawling into it again replaces its pages.
+    """
     return fetch_crawls(inline_rows(spark, [(crawl_id,)], schema_of(crawl_id=BIGINT)), template, store, max_requests)
 
 

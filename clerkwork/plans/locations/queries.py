@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.plans.locations import jobs, rankings
 from clerkwork.plans.locations.crawls import Crawls, read_crawls
-from clerkwork.sinks.tables import run_namespace
 from clerkwork.sources.tables import input_path, load
+from clerkwork.storage import run_folder
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most populated locations of each complete crawl."""
-    namespace, folder = run_namespace(spark, "locations")
-    source = input_path(data_dir, "location_pages")
-    return jobs.store_top_locations(spark, source, f"{namespace}.top_locations", f"{folder}/reports")
+    source, folder = input_path(data_dir, "location_pages"), run_folder(spark, "locations")
+    return jobs.store_top_locations(spark, source, f"{folder}/top", f"{folder}/reports")
 
 
 def top_locations_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.operators.partitions import spread
 from clerkwork.plans.meetings import attendance, invitations, jobs, participants, workbooks
-from clerkwork.sinks.tables import run_namespace
 from clerkwork.sources.tables import input_path, load
 from clerkwork.storage import run_folder
 
@@ -13,14 +12,12 @@ SHARED_DESK = 5555
 
 def meeting_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per meeting participant, organisers included, with the meeting's full roster."""
-    namespace, _ = run_namespace(spark, "meetings")
-    return jobs.rebuild_participants(spark, input_path(data_dir, "meetings"), f"{namespace}.participants")
+    return jobs.rebuild_participants(spark, input_path(data_dir, "meetings"), run_folder(spark, "participants"))
 
 
 def employee_meetings(spark: SparkSession, data_dir: str, tabnum: int = SHARED_DESK) -> DataFrame:
     """One employee's meetings with their full rosters, looked up in the stored participant table."""
-    namespace, _ = run_namespace(spark, "meetings")
-    table = f"{namespace}.participants"
+    table = run_folder(spark, "participants")
     jobs.rebuild_participants(spark, input_path(data_dir, "meetings"), table)
     return jobs.find_employee_meetings(spark, table, tabnum)
 

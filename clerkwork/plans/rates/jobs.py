@@ -3,21 +3,66 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clerkwork.operators.columns import conform
+from clerkwork.operators.partitions import spread
 from clerkwork.plans.rates import quotes, sheets
 from clerkwork.plans.rates.backfill import DAYS_PER_RUN, Backfill
-from clerkwork.schemas import RATE_DOCUMENTS
+from clerkwork.schemas import BIGINT, RATE_DOCUMENTS, schema_of
 from clerkwork.session import run_together
 from clerkwork.sinks.csv import read_csv, write_csv
 from clerkwork.sinks.merged import MergedTable, by_day, by_week
-from clerkwork.sinks.tables import rebuild_table
+from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
+from clerkwork.sources import http
 from clerkwork.sources.files import read_files
-from clerkwork.sources.tables import read_table
+from clerkwork.sources.tables import inline_rows, read_table
 from clerkwork.storage import materialize, require_separate
 
 SHEET_FILES = "*.[xX][mM][lL]"
 
 
+def fetch_missing_sheets(
+    feeds: DataFrame,
+    template: str,
+    target: str,
+    first_day: date,
+    last_day: date,
+    max_requests: int = http.MAX_REQUESTS,
+    fetch: http.Fetch = http.http_get,
+) -> DataFrame:
+    """Ask each ``feed_id`` for the days that it has no usable sheet for, and add the answers to the fetches.
+
+    Returns the audit of the new fetches. A request that fails is recorded without a body.
+    """
+    spark = feeds.sparkSession
+    ensure_table(spark, target, RATE_DOCUMENTS)
+    fetches = read_table(spark, target, RATE_DOCUMENTS)
+    last_id = fetches.select(F.max("fetch_id")).first()[0] or 0
+    requests = sheets.missing_requests(fetches, feeds, first_day, last_day, template)
+    answers = http.fetch_all(requests, fetch, max_requests).withColumns(
+        {
+            "fetch_id": last_id + 1 + F.monotonically_increasing_id(),
+            "request_date": F.col("day"),
+            "body": F.when(F.col("http_status") == http.OK, F.col("content")),
+        }
+    )
+    fetched = materialize(conform(answers, RATE_DOCUMENTS))
+    append_rows(fetched, target)
+    return sheets.audit_fetches(fetched)
+
+
+def download_sheets(
+    spark: SparkSession, template: str, target: str, first_day: date, last_day: date, feed_id: int = 1
+) -> DataFrame:
+    """Download a feed's sheets for the days that the table of fetches has no usable one for.
+
+    The address template names the day and its format, as in https://rates.example/daily?day={day:dd/MM/yyyy}.
+    """
+    feeds = inline_rows(spark, [(feed_id,)], schema_of(feed_id=BIGINT))
+    return fetch_missing_sheets(feeds, template, target, first_day, last_day)
+
+
 def convert_sheets(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Convert a folder of Windows-1251 XML sheets to CSV, replacing earlier output.
 
@@ -51,11 +96,12 @@ def backfill_csv(
     of the range are converted again.
     """
     require_separate(spark, source, output)
-    fetches, backfill = read_table(spark, source, RATE_DOCUMENTS), Backfill(spark, output)
+    fetches, backfill = spread(read_table(spark, source, RATE_DOCUMENTS)), Backfill(spark, output)
     if redo:
         backfill.reopen(first_day, last_day)
-    while backfill.run(fetches, first_day, last_day, days_per_run):
-        pass
+    days_left = backfill.run(fetches, first_day, last_day, days_per_run)
+    while days_left:
+        days_left = backfill.run(fetches, first_day, last_day, days_per_run)
     return backfill.summary(first_day, last_day)
 
 
@@ -63,10 +109,10 @@ def upsert_rates(spark: SparkSession, source: str, target: str, quarantine: str)
     """Merge a table of fetches into the typed rate table, where a newer fetch replaces an older quote.
 
     The table is stored by rate date, and only the days that the fetches quote are rewritten. The
-    quarantine is a table of its own, merged by request date, so repeating a run adds nothing to it.
+    quarantine is merged too, so repeating a run adds nothing to it.
     """
     require_separate(spark, source, target, quarantine)
-    parsed = materialize(sheets.parse_sheets(read_table(spark, source, RATE_DOCUMENTS)))
+    parsed = materialize(sheets.parse_sheets(spread(read_table(spark, source, RATE_DOCUMENTS))))
     rejects = quotes.rejects(parsed)
     rates = MergedTable(spark, target, quotes.QUOTES, by_day("rate_date", name="rate_date"))
     set_aside = MergedTable(spark, quarantine, rejects.schema, by_week("request_date"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.operators.partitions import spread
 from clerkwork.plans.rates import jobs, quotes, sheets
 from clerkwork.plans.rates.backfill import SUMMARY
 from clerkwork.plans.rates.sheets import FIRST_DAY, LAST_DAY
@@ -14,26 +15,27 @@ from clerkwork.storage import run_folder
 
 def rate_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetched sheets cannot be converted, and which are for another day than the one asked for."""
-    return sheets.audit_fetches(load(spark, data_dir, "rate_documents"))
+    return sheets.audit_fetches(_fetches(spark, data_dir))
 
 
 def rate_backfill_requests(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The addresses of the days for which a feed still has no usable sheet."""
-    return sheets.missing_requests(load(spark, data_dir, "rate_documents"), first_day, last_day)
+    feeds = load(spark, data_dir, "rate_documents").select("feed_id")
+    return sheets.missing_requests(_fetches(spark, data_dir), feeds, first_day, last_day)
 
 
 def business_day_rates(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Every feed's rate per currency unit on each business day, with the last known rate over gaps."""
-    return quotes.business_day_series(load(spark, data_dir, "rate_documents"), first_day, last_day)
+    return quotes.business_day_series(_fetches(spark, data_dir), first_day, last_day)
 
 
 def rate_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each currency's unit rate moved from one published sheet to the next."""
-    return quotes.daily_changes(load(spark, data_dir, "rate_documents"))
+    return quotes.daily_changes(_fetches(spark, data_dir))
 
 
 def rates_daily_backfill(spark: SparkSession, data_dir: str, days_per_run: int = 21) -> DataFrame:
@@ -44,3 +46,7 @@ def rates_daily_backfill(spark: SparkSession, data_dir: str, days_per_run: int =
         return empty_table(spark, SUMMARY)
     source, output = input_path(data_dir, "rate_documents"), run_folder(spark, "rates")
     return jobs.backfill_csv(spark, source, output, first_day, last_day, days_per_run=days_per_run)
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "rate_documents"))

@@ -98,7 +98,9 @@ def audit_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def missing_requests(fetches: DataFrame, first_day: date, last_day: date, template: str = ADDRESS_TEMPLATE) -> DataFrame:
+def missing_requests(
+    fetches: DataFrame, feeds: DataFrame, first_day: date, last_day: date, template: str = ADDRESS_TEMPLATE
+) -> DataFrame:
     """The feeds and days that no fetch has brought a valid, non-empty sheet for, with the address to ask."""
     usable = F.col("reason").isNull() & (F.array_size("currencies") > 0)
     tried = (
@@ -107,7 +109,7 @@ def missing_requests(fetches: DataFrame, first_day: date, last_day: date, templa
         .agg(F.count("*").alias("attempts"), F.bool_or(usable).alias("served"))
     )
     days = F.explode(days_between(F.lit(first_day), F.lit(last_day)))
-    wanted = fetches.select("feed_id").distinct().withColumn("day", days)
+    wanted = feeds.select("feed_id").distinct().withColumn("day", days)
     address = fill_template(template, feed_id=F.col("feed_id"), day=F.col("day"))
     return (
         wanted.join(tried, ["feed_id", "day"], "left")

@@ -3,37 +3,27 @@
 A page looks like ``{"info": {"pages": N}, "results": [...]}``. Page 1 says how many there are.
 """
 
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from http import HTTPStatus
-from http.client import HTTPException
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from clerkwork.functions.text import fill_template
-from clerkwork.operators.columns import evaluate_once
+from clerkwork.operators.columns import conform, evaluate_once
 from clerkwork.operators.joins import attach
 from clerkwork.operators.ranges import explode_range
 from clerkwork.schemas import BIGINT, INT, TEXT, TIME, schema_of
+from clerkwork.sinks.tables import rebuild_table
+from clerkwork.sources import http
 from clerkwork.sources.documents import parse_json
 from clerkwork.storage import materialize
 
-Fetch = Callable[[str], tuple[int | None, str | None]]
-
 # A crawl fetches each page once, so the page number also serves as ``fetch_id``.
 RESPONSES = schema_of(
     fetch_id=BIGINT, crawl_id=BIGINT, page=INT, http_status=INT, fetched_at=TIME, body=TEXT, address=TEXT
 )
 PAGE = schema_of(info=TEXT, results=ArrayType(TEXT))
-TIMEOUT_SECONDS = 30
-RESPONSES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -44,15 +34,6 @@ class PagedRead:
     failures: DataFrame
 
 
-def http_get(address: str) -> tuple[int | None, str | None]:
-    """The status and text at an http(s) or file address."""
-    try:
-        with urllib.request.urlopen(address, timeout=TIMEOUT_SECONDS) as response:
-            return response.status or HTTPStatus.OK.value, response.read().decode(errors="replace")
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read().decode(errors="replace")
-
-
 def declared_pages(info: Column) -> Column:
     """``pages`` of the JSON text ``info``, or null unless it is an integer of at least 1."""
     pages = parse_json(info, schema_of(pages=INT))["pages"]
@@ -60,67 +41,39 @@ def declared_pages(info: Column) -> Column:
 
 
 def read_paged_service(
-    crawls: DataFrame, template: str, store: str, fetch: Fetch = http_get, max_requests: int = 8
+    crawls: DataFrame,
+    template: str,
+    store: str,
+    fetch: http.Fetch = http.http_get,
+    max_requests: int = http.MAX_REQUESTS,
 ) -> PagedRead:
     """Fetch pages 1 to N of every ``crawl_id`` from ``template``, which has ``{page}`` and maybe ``{crawl_id}``.
 
-    Each wave of requests runs in ``max_requests`` tasks that fetch one page at a time, and is
-    written below ``store`` before anything reads it, so no later step can call the service again.
-    The waves are the first pages, the last pages and then the rest: a crawl that claims an absurd
-    number of pages fails on its last one before the others are asked for.
+    The requests go out in three waves: the first pages, the last pages and the rest. So a crawl
+    that claims an absurd number of pages fails on its last one before the others are asked for.
+    Each wave is written below ``store`` before it is read, so no later step calls the service again.
     """
+    address = fill_template(template, crawl_id=F.col("crawl_id"), page=F.col("page"))
 
     def fetch_wave(requests: DataFrame, wave: str) -> DataFrame:
-        folder = f"{store}/wave={wave}"
-        _fetch_all(requests, template, fetch, max_requests).write.mode("overwrite").parquet(folder)
-        return _summarise(crawls.sparkSession.read.schema(RESPONSES).parquet(folder))
-
-    first = materialize(fetch_wave(crawls.select("crawl_id").distinct().withColumn("page", F.lit(1)), "first"))
-    sizes = first.select("crawl_id", F.when(F.col("problem").isNull(), F.col("declared")).alias("pages"))
+        answers = http.fetch_all(requests.select("crawl_id", "page", address.alias("address")), fetch, max_requests)
+        responses = answers.withColumns({"fetch_id": F.col("page"), "body": F.col("content")})
+        return _summarise(rebuild_table(conform(responses, RESPONSES), f"{store}/wave={wave}"))
+
+    fine, declared = F.col("problem").isNull(), F.col("declared")
+    first = fetch_wave(crawls.select("crawl_id").distinct().withColumn("page", F.lit(1)), "first")
+    first = materialize(first.withColumn("problem", F.coalesce("problem", F.when(declared.isNull(), "no page count"))))
+    sizes = first.where(fine).select("crawl_id", declared.alias("pages"))
     last = fetch_wave(sizes.where(F.col("pages") > 1).toDF("crawl_id", "page"), "last")
-    alive = last.where(F.col("problem").isNull()).select("crawl_id", F.col("page").alias("pages"))
-    rest = explode_range(alive, "page", F.lit(2), F.col("pages") - 1, partitions=max_requests)
-    middle = fetch_wave(rest, "middle")
+    alive = last.where(fine).select("crawl_id", F.col("page").alias("pages"))
+    middle = fetch_wave(explode_range(alive, "page", F.lit(2), F.col("pages") - 1, max_requests), "middle")
 
-    no_count = F.when(F.col("declared").isNull(), "no page count")
-    first = first.withColumn("problem", F.coalesce("problem", no_count))
     read = materialize(first.unionByName(last).unionByName(middle).drop("declared"))
-    failures = (
-        read.where(F.col("problem").isNotNull())
-        .groupBy("crawl_id")
-        .agg(F.min(F.struct("page", "problem")).alias("first"))
-        .select("crawl_id", "first.*")
-    )
+    failures = read.where(~fine).groupBy("crawl_id").agg(F.min(F.struct("page", "problem")).alias("first"))
     complete = sizes.join(failures, "crawl_id", "left_anti")
     return PagedRead(
         pages=attach(read, complete, ["crawl_id"]).select("crawl_id", "page", "pages", "items", "first_id"),
-        failures=failures,
-    )
-
-
-def _fetch_all(requests: DataFrame, template: str, fetch: Fetch, max_requests: int) -> DataFrame:
-    address = fill_template(template, crawl_id=F.col("crawl_id"), page=F.col("page"))
-    arrow_schema = to_arrow_schema(RESPONSES)
-
-    def answer(request: dict) -> dict:
-        try:
-            status, body = fetch(request["address"])
-        except (OSError, HTTPException):
-            status, body = None, None
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return {**request, "fetch_id": request["page"], "fetched_at": now, "http_status": status, "body": body}
-
-    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, RESPONSES_PER_BATCH):
-                answers = [answer(request) for request in batch.slice(start, RESPONSES_PER_BATCH).to_pylist()]
-                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-
-    return (
-        requests.select(F.col("crawl_id").cast("bigint"), F.col("page").cast("int"))
-        .repartition(max_requests, "crawl_id", "page")
-        .withColumn("address", address)
-        .mapInArrow(fetch_partition, RESPONSES)
+        failures=failures.select("crawl_id", "first.*"),
     )
 
 
@@ -128,7 +81,7 @@ def _summarise(responses: DataFrame) -> DataFrame:
     status, results = F.col("http_status"), F.col("document.results")
     problem = (
         F.when(status.isNull(), "no answer")
-        .when(status != HTTPStatus.OK.value, F.format_string("status %d", status))
+        .when(status != http.OK, F.format_string("status %d", status))
         .when(results.isNull(), "no results list")
     )
     return evaluate_once(responses, "document", parse_json(F.col("body"), PAGE)).select(

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clerkwork.operators.columns import conform
@@ -31,14 +32,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few literal rows as a table with exactly ``schema``, without starting a Python worker."""
-
-    def record(row: Sequence):
-        pairs = zip(row, schema, strict=True)
-        return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in pairs))
-
-    records = F.array(*map(record, rows)).cast(f"array<{schema.simpleString()}>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    """A few literal rows as a table with exactly ``schema``. Going through Arrow needs no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -143,6 +143,12 @@ def test_offers_follow_true_amounts_and_repayment(spark, sample):
     assert repaid >= unpaid + 0.10
 
 
+def test_a_sex_that_training_lacked_is_still_scored_by_the_saved_model(spark, tmp_path):
+    rows = [*map(applicant, range(200)), applicant(540, "test", sex="female"), applicant(501, "test", sex="female")]
+    predictions = queries.credit_scoring_predictions(spark, Tables.write(tmp_path, credit_applications=rows).path)
+    assert_rows(predictions.select("client_id", "prediction"), [(540, 1.0), (501, 0.0)])
+
+
 def test_offers_ignore_the_applicants_own_labels_and_ids(spark, tmp_path):
     twins = [applicant(540, "test"), applicant(990, "test", credit_amount=None, is_credit_closed=None)]
     tables = Tables.write(tmp_path, credit_applications=[*map(applicant, range(200)), *twins])

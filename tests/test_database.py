@@ -2,18 +2,20 @@
 
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from clerkwork import cli
 from clerkwork.plans.articles.jobs import copy_database_table, look_up_headings
-from clerkwork.plans.meetings.jobs import publish_meetings
+from clerkwork.plans.meetings.jobs import publish_meetings, upload_workbooks
 from clerkwork.schemas import ARTICLES, MEETINGS
 from clerkwork.session import temporary_settings
 from clerkwork.sinks import database as database_sink
 from clerkwork.sinks.database import replace_database_table
 from clerkwork.sources.database import SETTINGS_PREFIX, Database, read_in_ranges
-from tests.builders import invitation
+from tests.builders import export, invitation
 from tests.support import assert_rows, frame, plan_of, write_rows
 
 ODD_ARTICLES = [
@@ -88,6 +90,19 @@ def test_meetings_replace_an_earlier_table_unchanged(spark, database, folder):
         assert_rows(published, [tuple(row.values()) for row in rows])
 
 
+def test_workbooks_are_uploaded_straight_into_the_database(spark, database, folder):
+    Path(folder("in")).mkdir()
+    Path(folder("in/1.xlsx")).write_bytes(export(invitation(), invitation(version="a word")))
+    uploaded = upload_workbooks(spark, folder("in"), "test", "meetings", folder("quarantine"))
+    assert_rows(uploaded, [tuple(invitation().values())])
+
+
+def test_any_result_can_be_saved_in_a_database_from_the_command_line(spark, database, sample):
+    arguments = ["top-locations-overall", "--data-dir", sample.path, "--save-as", "leaders", "--save-in", "test"]
+    cli.run(spark, cli.build_parser().parse_args(arguments))
+    assert database_sink.count_rows(spark, database, "leaders") == 3
+
+
 def test_a_write_with_a_wrong_count_is_repeated_and_finally_refused(spark, database, monkeypatch):
     counts = iter([6, 3, 6, 6])
     monkeypatch.setattr(database_sink, "count_rows", lambda *_: next(counts))

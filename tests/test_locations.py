@@ -114,7 +114,8 @@ def test_failed_crawls_are_reported_and_no_page_is_requested_twice(spark, folder
             lines.write(address + "\n")
         if address not in service:
             raise ConnectionError(address)
-        return service[address]
+        status, body = service[address]
+        return status, body.encode()
 
     crawls = frame(spark, [(1,), (1,), (2,), (3,), (4,), (5,), (6,)], schema_of(crawl_id=BIGINT))
     pages = jobs.fetch_crawls(crawls, "{crawl_id}/{page}", folder("store"), max_requests=2, fetch=fetch)

@@ -108,6 +108,22 @@ def test_series_equal_brute_force(spark, fetched):
     assert_rows(queries.rate_daily_changes(spark, path), changes)
 
 
+def test_only_days_without_a_usable_sheet_are_downloaded(spark, folder):
+    def download():
+        template = f"file://{folder('service')}/{{feed_id}}-{{day:dd.MM}}.xml"
+        audit = jobs.download_sheets(spark, template, folder("fetches"), MARCH[1], MARCH[3], feed_id=7)
+        return audit.select("request_date", "status")
+
+    Path(folder("service")).mkdir()
+    Path(folder("service/7-01.03.xml")).write_bytes(GOOD)
+    Path(folder("service/7-02.03.xml")).write_bytes(rate_sheet())
+    assert_rows(download(), [(MARCH[1], "ok"), (MARCH[2], "empty"), (MARCH[3], "malformed")])
+    Path(folder("service/7-02.03.xml")).write_bytes(rate_sheet(currency(), currency("C2")))
+    assert_rows(download(), [(MARCH[2], "ok"), (MARCH[3], "malformed")])
+    converted = jobs.backfill_csv(spark, folder("fetches"), folder("out"), MARCH[1], MARCH[3])
+    assert_rows(converted, [(MARCH[1], 1, 1), (MARCH[2], 1, 2), (MARCH[3], 0, 0)])
+
+
 def test_conversion_equals_brute_force_and_quarantines_whole_sheets(spark, fetched, folder):
     bodies = [fetch["body"] or b"" for fetch in fetched[1]]
     Path(folder("in")).mkdir()

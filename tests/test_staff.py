@@ -41,6 +41,15 @@ def test_appends_keep_earlier_rows_and_refuse_other_columns(spark, folder):
     assert_rows(table, [(1, "Ann", 30), (1, "Ann", 30), (2, "Бо", None)])
 
 
+def test_snapshots_after_live_appends_equal_the_replay(spark, folder):
+    statements = [[(1, "a", 23), (2, "b", 23), (3, "c", 23)], [], [(4, "d", 30), (4, "d", 30)]]
+    for rows in statements:
+        jobs.append_staff(frame(spark, rows, STAFF), folder("staff"), snapshots=folder("snapshots"))
+    log = frame(spark, [(*row, number) for number, rows in enumerate(statements, 1) for row in rows], STAFF_INSERTS)
+    assert snapshot_replay(log).count() == 3 + 3 + 5
+    assert_rows(spark.read.parquet(folder("snapshots")), snapshot_replay(log).collect())
+
+
 def test_each_insert_is_propagated_once_across_restarts(spark, folder):
     def run():
         streams.propagate_staff_names(spark, folder("inbox"), folder("names"), folder("progress"), Pace(files_per_batch=1)).awaitTermination()
