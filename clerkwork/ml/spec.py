@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clerkwork.functions.numbers import is_finite
@@ -47,12 +48,15 @@ class ModelSpec:
 
     def feature_rules(self) -> Rules:
         """A row can be scored if it has a known category or a finite number for every feature."""
-        return {
-            f"bad_{name}": F.col(name).isin(*self.categories[name]) if name in self.categories else is_finite(F.col(name))
-            for name in self.features
-        }
+        return {f"bad_{name}": self._is_valid(name) for name in self.features}
 
     def training_rules(self) -> Rules:
         """A row can be learnt from or tested on if its label is valid too."""
-        label = F.col(self.label)
-        return {**self.feature_rules(), f"bad_{self.label}": label.isin(*CLASSES) if self.classifies else is_finite(label)}
+        return {f"bad_{name}": self._is_valid(name) for name in (*self.features, self.label)}
+
+    def _is_valid(self, name: str) -> Column:
+        if name in self.categories:
+            return F.col(name).isin(*self.categories[name])
+        if name == self.label and self.classifies:
+            return F.col(name).isin(*CLASSES)
+        return is_finite(F.col(name))

@@ -102,7 +102,9 @@ class TrainingSet:
         sign = -1 if self.spec.classifies else 1
         return min(trials, key=lambda trial: (sign * trial.metric, trial.candidate))
 
-    def tune(self, candidates: Sequence[Candidate], splits: Sequence[Split], parallel_fits: int = PARALLEL_FITS) -> Tuned:
+    def tune(
+        self, candidates: Sequence[Candidate], splits: Sequence[Split], parallel_fits: int = PARALLEL_FITS
+    ) -> Tuned:
         trials = self.compare(candidates, splits, parallel_fits)
         winner = self.best(trials)
         return Tuned(self.fit(winner.candidate), winner, trials)

@@ -19,20 +19,22 @@ from clerkwork.storage import require_separate
 log = logging.getLogger(__name__)
 
 
-def fit_and_save(spark: SparkSession, data_path: str, model_path: str, quarantine: str, learner: str = FOREST) -> bots.Fitted:
+def fit_and_save(
+    spark: SparkSession, data_path: str, model_path: str, quarantine: str, learner: str = FOREST
+) -> bots.Fitted:
     """Train on the usable labelled sessions, set the others aside, and save the model over an earlier one."""
     require_separate(spark, data_path, model_path, quarantine)
     sessions = read_table(spark, data_path, SESSION_STATS)
-    fitted, _ = run_together(
-        spark,
-        [lambda: bots.fit(sessions, learner), lambda: rebuild_table(failing(sessions, BOTS.training_rules()), quarantine)],
-    )
+    unusable = failing(sessions, BOTS.training_rules())
+    fitted, _ = run_together(spark, [lambda: bots.fit(sessions, learner), lambda: rebuild_table(unusable, quarantine)])
     save_model(fitted.model, model_path)
     log.info("saved the %s bot model as %s: %s", learner, model_path, fitted.report)
     return fitted
 
 
-def train_bot_model(spark: SparkSession, data_path: str, model_path: str, quarantine: str, learner: str = FOREST) -> DataFrame:
+def train_bot_model(
+    spark: SparkSession, data_path: str, model_path: str, quarantine: str, learner: str = FOREST
+) -> DataFrame:
     """Cross-validate, train and save the bot classifier; the learner is forest, boosted or tree."""
     fitted = fit_and_save(spark, data_path, model_path, quarantine, learner)
     return inline_rows(spark, [tuple(fitted.report.values())], bots.FIT_REPORT)

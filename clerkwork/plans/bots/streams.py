@@ -10,9 +10,9 @@ from clerkwork.schemas import NEW_SESSIONS
 from clerkwork.session import run_together
 from clerkwork.sinks.deliveries import append_once
 from clerkwork.storage import materialize
-from clerkwork.streaming import first_arrivals
 from clerkwork.streaming.arrivals import arriving_rows
 from clerkwork.streaming.batches import Pace, start_batches
+from clerkwork.streaming.first_arrivals import first_arrivals
 
 
 def score_arriving_sessions(
@@ -31,5 +31,5 @@ def score_arriving_sessions(
             ],
         )
 
-    stream = first_arrivals.first_arrivals(arriving_rows(spark, inbox, NEW_SESSIONS, pace.files_per_batch), ["session_id"])
-    return start_batches(stream, handle, progress, pace, first_arrivals.OUTPUT_MODE)
+    arrived = arriving_rows(spark, inbox, NEW_SESSIONS, pace.files_per_batch)
+    return start_batches(first_arrivals(arrived, ["session_id"]), handle, progress, pace, output_mode="update")

@@ -27,7 +27,9 @@ def with_hidden(cards: DataFrame) -> DataFrame:
     return cards.withColumn("hidden", masked(F.col("card_number")))
 
 
-def mask_with_rule(frame: DataFrame, column: str, rule: Callable[[str], str | None], output: str = "hidden") -> DataFrame:
+def mask_with_rule(
+    frame: DataFrame, column: str, rule: Callable[[str], str | None], output: str = "hidden"
+) -> DataFrame:
     """Add ``output``: the caller's own text-to-text ``rule`` applied to ``column``; null stays null."""
     return frame.withColumn(output, text_udf(rule)(F.col(column)))
 

@@ -11,7 +11,9 @@ from clerkwork.streaming.batches import Pace, propagate_inserts
 MASKED_CARDS = schema_of(id=BIGINT, hidden=TEXT)
 
 
-def mask_arriving_cards(spark: SparkSession, inbox: str, target: str, progress: str, pace: Pace = Pace()) -> StreamingQuery:
+def mask_arriving_cards(
+    spark: SparkSession, inbox: str, target: str, progress: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Append every arriving card once, masked. The stream has no state, so its progress holds no number."""
     cards = with_hidden(arriving_rows(spark, inbox, CARDS, pace.files_per_batch))
     return propagate_inserts(cards, MASKED_CARDS.names, target, progress, pace)

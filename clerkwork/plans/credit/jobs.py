@@ -42,7 +42,9 @@ def train(spec: ModelSpec, training: DataFrame, test: DataFrame, quarantine: str
     return Trained(model.pipeline, materialize(model.report(test)))
 
 
-def predict_repayment(training: DataFrame, test: DataFrame, model_folder: str, target: str, quarantine: str) -> DataFrame:
+def predict_repayment(
+    training: DataFrame, test: DataFrame, model_folder: str, target: str, quarantine: str
+) -> DataFrame:
     """Tune the repayment model, save it under its rounded accuracy, and score the test rows with the saved copy."""
     trained = train(SCORING, training, test, quarantine)
     accuracy = trained.report.first()["accuracy_rounded"]
@@ -104,7 +106,8 @@ def score_applicants(
     spark: SparkSession, training: str, test: str, model_folder: str, target: str, quarantine: str
 ) -> DataFrame:
     """Tune and save the repayment model, and write its verdict on every test applicant."""
-    return predict_repayment(*_read(spark, training, test, model_folder, target, quarantine), model_folder, target, quarantine)
+    outputs = model_folder, target, quarantine
+    return predict_repayment(*_read(spark, training, test, *outputs), *outputs)
 
 
 def size_loans(spark: SparkSession, training: str, test: str, target: str, quarantine: str) -> DataFrame:

@@ -83,7 +83,10 @@ class CreditModel:
                 metrics.accuracy(label, guess).alias("baseline_accuracy"),
             ]
         else:
-            measures = [metrics.rmse(label, prediction).alias("rmse"), metrics.rmse(label, guess).alias("baseline_rmse")]
+            measures = [
+                metrics.rmse(label, prediction).alias("rmse"),
+                metrics.rmse(label, guess).alias("baseline_rmse"),
+            ]
         return score(self.pipeline, passing(test, spec.training_rules())).select(
             F.lit(self.training.size).cast(BIGINT).alias("train_rows"),
             F.count("*").alias("test_rows"),

@@ -42,7 +42,9 @@ def crawl_service(
     return fetch_crawls(inline_rows(spark, [(crawl_id,)], schema_of(crawl_id=BIGINT)), template, store, max_requests)
 
 
-def store_top_locations(spark: SparkSession, source: str, target: str, reports: str, k: int = rankings.TOP) -> DataFrame:
+def store_top_locations(
+    spark: SparkSession, source: str, target: str, reports: str, k: int = rankings.TOP
+) -> DataFrame:
     """Replace the table of each crawl's most populated locations.
 
     An incomplete crawl gives no rows and is listed in ``<reports>/failed``. The distinct names that

@@ -87,7 +87,9 @@ def daily_summary(meetings: DataFrame) -> DataFrame:
     """Meetings, cancellations and people in meetings for every business day, empty days included."""
     day = day_of(F.col(START)).alias("day")
     per_day = materialize(
-        occurrences(meetings).groupBy(day).agg(F.count("*").alias("meetings"), F.count_if("cancelled").alias("cancelled"))
+        occurrences(meetings)
+        .groupBy(day)
+        .agg(F.count("*").alias("meetings"), F.count_if("cancelled").alias("cancelled"))
     )
     people = bookings(meetings).groupBy(day).agg(F.count_distinct("tabnum").alias("people"))
     days = business_days(spine_over(per_day, "day")).join(per_day, "day", "left").join(people, "day", "left")

@@ -15,9 +15,9 @@ from clerkwork.sinks.deliveries import append_once
 from clerkwork.sinks.merged import MergedTable, by_week
 from clerkwork.sources import workbooks
 from clerkwork.storage import materialize
-from clerkwork.streaming import first_arrivals
 from clerkwork.streaming.arrivals import arriving_files, arriving_rows
 from clerkwork.streaming.batches import Pace, start_batches
+from clerkwork.streaming.first_arrivals import first_arrivals
 
 LOADED_INVITATIONS = StructType([*schema_of(file_id=BIGINT), *MEETINGS])
 ROSTERS = StructType(
@@ -38,7 +38,8 @@ def load_arriving_workbooks(
     """
 
     def handle(files: DataFrame, batch: str) -> None:
-        load = read_invitations(files.withColumn("file_id", F.regexp_extract("path", UPLOAD_NUMBER, 1).try_cast("bigint")))
+        file_id = F.regexp_extract("path", UPLOAD_NUMBER, 1).try_cast("bigint")
+        load = read_invitations(files.withColumn("file_id", file_id))
         run_together(
             spark,
             [
@@ -54,7 +55,9 @@ def roster_table(spark: SparkSession, target: str) -> MergedTable:
     return MergedTable(spark, target, ROSTERS, by_week("meeting_start_dttm"))
 
 
-def maintain_rosters(spark: SparkSession, inbox: str, target: str, progress: str, pace: Pace = Pace()) -> StreamingQuery:
+def maintain_rosters(
+    spark: SparkSession, inbox: str, target: str, progress: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each meeting's roster current as invitations land, however late they come.
 
     The stored rosters are the stream's only state, and a batch rewrites only the weeks it touches.
@@ -80,15 +83,15 @@ def count_daily_invitations(
     Each count records the last batch added to it, so a batch that is repeated is not added twice.
     """
     table = daily_invitation_table(spark, target)
-    arrived = kept_invitations(arriving_rows(spark, inbox, MEETINGS, pace.files_per_batch)).select("domain", *INVITATION)
 
     def handle(new: DataFrame, batch: str) -> None:
         day = day_of(F.col("meeting_start_dttm")).alias("day")
         counts = materialize(new.groupBy(day, "domain").agg(F.count("*").alias("added")))
         table.rewrite(counts, lambda stored: _add_counts(stored, counts, batch))
 
-    stream = first_arrivals.first_arrivals(arrived, arrived.columns)
-    return start_batches(stream, handle, progress, pace, first_arrivals.OUTPUT_MODE)
+    arrived = kept_invitations(arriving_rows(spark, inbox, MEETINGS, pace.files_per_batch))
+    keys = ["domain", *INVITATION]
+    return start_batches(first_arrivals(arrived.select(*keys), keys), handle, progress, pace, output_mode="update")
 
 
 def _add_counts(stored: DataFrame, counts: DataFrame, batch: str) -> DataFrame:

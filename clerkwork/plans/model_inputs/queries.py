@@ -44,7 +44,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     codes = profile.category_codes(reduce(DataFrame.unionByName, values))
     for feature, (count, bins) in overfull_features(codes).items():
-        log.warning("%s has %d training values but its trees may get only %d bins; clean it first", feature, count, bins)
+        log.warning("%s has %d training values but its trees may get only %d bins", feature, count, bins)
     return codes
 
 

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OUTPUT_MODE = "update"
-
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, in the batch that first brings the key. Start the query in ``OUTPUT_MODE``.
+    """One row per key, in the batch that first brings the key. Start the query in update mode.
 
     ``dropDuplicates`` would shuffle every copy of a hot row to one task. An aggregation combines
     the copies before the shuffle instead. A key is new while its earliest and latest batch are the

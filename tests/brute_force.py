@@ -54,8 +54,8 @@ def winning_quotes(fetches: list[dict]) -> list[tuple]:
     for fetch in sorted(fetches, key=lambda fetch: fetch["fetch_id"]):
         day, currencies = valid_sheet_of(fetch["body"]) or (None, [])
         for item in currencies if real_date(day) else []:
-            numeric = re.fullmatch("[0-9]{1,9}", item["Nominal"]) and re.fullmatch("[0-9]{1,14}(,[0-9]{1,4})?", item["Value"])
-            if numeric and int(item["Nominal"]) > 0:
+            has_nominal = re.fullmatch("[0-9]{1,9}", item["Nominal"]) and int(item["Nominal"]) > 0
+            if has_nominal and re.fullmatch("[0-9]{1,14}(,[0-9]{1,4})?", item["Value"]):
                 value = Decimal(item["Value"].replace(",", "."))
                 quote = item["CharCode"] or None, int(item["Nominal"]), value, fetch["fetch_id"]
                 winners[fetch["feed_id"], real_date(day), item["ID"]] = quote

@@ -12,6 +12,7 @@ from clerkwork.schemas import MEETINGS
 MONDAY = datetime(2022, 3, 7, 9)
 SHEET_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE_RELATIONS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def invitation(meeting="m", tabnum=2, start=MONDAY, minutes=60, **changes) -> dict:
@@ -123,7 +124,8 @@ def currency(currency_id="C1", value="12,5", nominal="1", name="Талер", **c
 
 def rate_sheet(*currencies: str, day: str | None = "01.03.2022") -> bytes:
     dated = "" if day is None else f' Date="{day}"'
-    return f'<?xml version="1.0" encoding="windows-1251"?><ValCurs{dated}>{"".join(currencies)}</ValCurs>'.encode("cp1251")
+    text = f'<?xml version="1.0" encoding="windows-1251"?><ValCurs{dated}>{"".join(currencies)}</ValCurs>'
+    return text.encode("cp1251")
 
 
 def rate_fetch(fetch_id: int, body: bytes | None, feed=1, requested=date(2022, 3, 1)) -> tuple:
@@ -148,5 +150,7 @@ def _column_letters(index: int) -> str:
 
 
 def _relations(targets: list[tuple[str, str, str]]) -> str:
-    listed = "".join(f'<Relationship Id="{key}" Type="{RELATIONS}/{kind}" Target="{part}"/>' for key, kind, part in targets)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+    listed = "".join(
+        f'<Relationship Id="{key}" Type="{RELATIONS}/{kind}" Target="{part}"/>' for key, kind, part in targets
+    )
+    return f'<Relationships xmlns="{PACKAGE_RELATIONS}">{listed}</Relationships>'

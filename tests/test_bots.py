@@ -30,7 +30,9 @@ def labelled(sample):
 def saved(spark, sample, tmp_path_factory):
     """A forest trained on the sample, and where it is saved."""
     scratch = tmp_path_factory.mktemp("bots")
-    fitted = jobs.fit_and_save(spark, input_path(sample.path, "session_stats"), f"{scratch}/model", f"{scratch}/quarantine")
+    fitted = jobs.fit_and_save(
+        spark, input_path(sample.path, "session_stats"), f"{scratch}/model", f"{scratch}/quarantine"
+    )
     return fitted, f"{scratch}/model"
 
 
@@ -50,7 +52,8 @@ def test_the_saved_model_has_the_reported_settings_and_accuracy(spark, sample, s
     fitted, path = saved
     loaded = load_model(path)
     forest = loaded.stages[-1]
-    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (20, fitted.report["max_depth"], fitted.report["max_bins"])
+    assert forest.getNumTrees == 20
+    assert (forest.getMaxDepth(), forest.getMaxBins()) == (fitted.report["max_depth"], fitted.report["max_bins"])
     scored = model.verdicts(loaded, load(spark, sample.path, "session_stats").where("is_bot IN (0, 1)")).collect()
     assert fmean(row.prediction == row.is_bot for row in scored) == pytest.approx(fitted.report["train_accuracy"])
 
@@ -58,11 +61,15 @@ def test_the_saved_model_has_the_reported_settings_and_accuracy(spark, sample, s
 def test_new_sessions_are_scored_or_quarantined(spark, sample, saved, folder):
     arguments = input_path(sample.path, "new_sessions"), saved[1], folder("result"), folder("quarantine")
     predictions = jobs.predict_bots(spark, *arguments)
-    assert_rows(predictions, model.verdicts(saved[0].model, load(spark, sample.path, "new_sessions")).select(*predictions.columns).collect())
+    assert_rows(
+        predictions,
+        model.verdicts(saved[0].model, load(spark, sample.path, "new_sessions")).select(*predictions.columns).collect(),
+    )
 
     usable, verdict = sample.records(sql.USABLE_NEW_SESSIONS_SQL), dict(predictions.collect())
     assert predictions.count() == len(usable)
-    assert spark.read.parquet(folder("quarantine")).count() == sample.value("SELECT count(*) FROM new_sessions") - len(usable)
+    set_aside = spark.read.parquet(folder("quarantine")).count()
+    assert set_aside + len(usable) == sample.value("SELECT count(*) FROM new_sessions")
     assert fmean(verdict[row["session_id"]] for row in usable if row["events_per_min"] > 10) >= 0.85
     assert fmean(verdict[row["session_id"]] for row in usable if row["events_per_min"] < 2) <= 0.15
     with pytest.raises(AnalysisException, match="already exists"):
@@ -71,10 +78,13 @@ def test_new_sessions_are_scored_or_quarantined(spark, sample, saved, folder):
 
 def test_traffic_counts_each_session_once(spark, sample, saved, labelled):
     summary = model.traffic_summary(saved[0].model, load(spark, sample.path, "new_sessions"))
-    totals = "SELECT platform, user_type, count(*), sum(make_order_events) FROM (SELECT DISTINCT * FROM ({})) GROUP BY ALL"
-    assert_rows(summary.select("platform", "user_type", "sessions", "orders"), sample.rows(totals.format(sql.USABLE_NEW_SESSIONS_SQL)))
+    once = f"SELECT DISTINCT * FROM ({sql.USABLE_NEW_SESSIONS_SQL})"
+    totals = sample.rows(f"SELECT platform, user_type, count(*), sum(make_order_events) FROM ({once}) GROUP BY ALL")
+    assert_rows(summary.select("platform", "user_type", "sessions", "orders"), totals)
     rows = summary.collect()
-    assert all(row.bot_percent == 100 * row.bot_sessions // row.sessions and row.bot_orders <= row.orders for row in rows)
+    assert all(
+        row.bot_percent == 100 * row.bot_sessions // row.sessions and row.bot_orders <= row.orders for row in rows
+    )
     share = sum(row.bot_sessions for row in rows) / sum(row.sessions for row in rows)
     assert share == pytest.approx(fmean(row["is_bot"] for row in labelled[0]), abs=0.10)
 
@@ -86,9 +96,11 @@ def test_the_stream_scores_each_session_once_as_the_batch_does(spark, sample, sa
         paths = folder("inbox"), saved[1], folder("target"), folder("quarantine"), folder("progress")
         streams.score_arriving_sessions(spark, *paths).awaitTermination()
         repeat_last_batch(folder("progress"))
-    expected = model.verdicts(saved[0].model, load(spark, sample.path, "new_sessions")).select("session_id", "prediction").distinct()
+    in_batch = model.verdicts(saved[0].model, load(spark, sample.path, "new_sessions"))
+    expected = in_batch.select("session_id", "prediction").distinct()
     assert_rows(read_deliveries(spark, folder("target"), model.PREDICTIONS), expected.collect())
-    assert spark.read.parquet(folder("quarantine")).count() == len({row["session_id"] for row in rows}) - expected.count()
+    set_aside = spark.read.parquet(folder("quarantine")).count()
+    assert set_aside + expected.count() == len({row["session_id"] for row in rows})
 
 
 def test_boosted_trees_give_a_verdict_on_every_usable_session(spark, sample, labelled):
@@ -101,7 +113,9 @@ def test_boosted_trees_give_a_verdict_on_every_usable_session(spark, sample, lab
 def test_rules_can_be_run_by_another_engine_and_cover_each_session_once(spark, sample, labelled):
     rules = queries.bot_tree_rules(spark, sample.path).collect()
     for rule in rules:
-        counts = sample.rows(f"SELECT count(*), sum(is_bot) FROM ({sql.USABLE_TRAINING_SESSIONS_SQL}) WHERE {rule.rule}")
+        counts = sample.rows(
+            f"SELECT count(*), sum(is_bot) FROM ({sql.USABLE_TRAINING_SESSIONS_SQL}) WHERE {rule.rule}"
+        )
         assert counts == [(rule.sessions, rule.bots)]
         assert rule.rule.count(" AND ") <= 2
     assert sum(rule.sessions for rule in rules) == len(labelled[0])
@@ -110,15 +124,24 @@ def test_rules_can_be_run_by_another_engine_and_cover_each_session_once(spark, s
 
 
 def test_rules_name_categories_and_a_tree_of_one_leaf_is_true(spark, tmp_path):
-    rows = [session(number, platform=platform, is_bot=int(platform == "ios")) for number in range(30) for platform in ("web", "ios", "android")]
+    rows = [
+        session(number, platform=platform, is_bot=int(platform == "ios"))
+        for number in range(30)
+        for platform in ("web", "ios", "android")
+    ]
     mixed = Tables.write(tmp_path / "mixed", session_stats=rows)
-    assert_rows(queries.bot_tree_rules(spark, mixed.path), [("platform IN ('ios')", 30, 30, 1.0), ("platform IN ('android', 'web')", 60, 0, 0.0)])
+    assert_rows(
+        queries.bot_tree_rules(spark, mixed.path),
+        [("platform IN ('ios')", 30, 30, 1.0), ("platform IN ('android', 'web')", 60, 0, 0.0)],
+    )
     people = Tables.write(tmp_path / "people", session_stats=map(session, range(40)))
     assert_rows(queries.bot_tree_rules(spark, people.path), [("TRUE", 40, 0, 0.0)])
 
 
 def test_a_model_that_saw_one_label_and_few_categories_still_scores(spark, tmp_path):
-    new = [session(1)[:-1], session(2, "premium")[:-1], session(3, platform="Web")[:-1], session(4, rate=float("inf"))[:-1]]
+    new = [
+        session(1)[:-1], session(2, "premium")[:-1], session(3, platform="Web")[:-1], session(4, rate=float("inf"))[:-1]
+    ]
     tables = Tables.write(tmp_path, session_stats=map(session, range(40)), new_sessions=new)
     assert_rows(queries.bot_predict(spark, tables.path), [("s1", 0.0)])
 
@@ -141,6 +164,6 @@ def test_training_refuses_no_rows_unknown_learners_and_too_few_bins(spark):
     with pytest.raises(ValueError, match="no usable rows"):
         model.fit(frame(spark, [session(1, is_bot=None)], SESSION_STATS))
     with pytest.raises(ValueError, match="unknown learner"):
-        model.fit(frame(spark, map(session, range(9)), SESSION_STATS), "oracle")
+        model.fit(frame(spark, map(session, range(9)), SESSION_STATS), "guesswork")
     with pytest.raises(ValueError, match="only 2 bins"):
         ModelSpec("m", "label", True, ("colour",), {"colour": ("red", "green", "blue")}, depths=(2,), bins=(2, 8))

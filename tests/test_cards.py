@@ -32,12 +32,16 @@ def test_reports_equal_their_sql(spark, tables):
 
 def test_masking_worked_out_by_hand(spark):
     cards = frame(spark, cards_of(case[0] for case in CASES), CARDS)
-    assert_rows(masking.mask_with_rule(masking.with_hidden(cards), "card_number", masking.mask_digits, "kept").drop("id"), CASES)
+    assert_rows(
+        masking.mask_with_rule(masking.with_hidden(cards), "card_number", masking.mask_digits, "kept").drop("id"), CASES
+    )
 
 
 def test_any_rule_can_mask_any_column(spark):
     notes = frame(spark, [(1, "secret"), (2, None)], CARDS).toDF("id", "note")
-    assert_rows(masking.mask_with_rule(notes, "note", lambda text: "*" * len(text)), [(1, "secret", "******"), (2, None, None)])
+    assert_rows(
+        masking.mask_with_rule(notes, "note", lambda text: "*" * len(text)), [(1, "secret", "******"), (2, None, None)]
+    )
 
 
 def test_the_clear_number_is_dropped_unless_asked_for(spark, folder):
@@ -58,16 +62,24 @@ def test_only_protected_numbers_are_published(spark, folder):
         (4, "0123456789012345\n"),
         (5, None),
     ]
-    published = jobs.publish_cards(spark, write_rows(folder("cards.parquet"), rows, CARDS), folder("out"), folder("withheld"))
+    published = jobs.publish_cards(
+        spark, write_rows(folder("cards.parquet"), rows, CARDS), folder("out"), folder("withheld")
+    )
     assert_rows(published, [(1, "0123XXXXXXXX2345"), (1, "0123XXXXXXXX2345"), (None, "0123XXXXXXXX2")])
-    assert_rows(spark.read.parquet(folder("withheld")), [*((key, "not_a_card_number") for key in (2, 3, 4)), (5, "no_number")])
+    assert_rows(
+        spark.read.parquet(folder("withheld")), [*((key, "not_a_card_number") for key in (2, 3, 4)), (5, "no_number")]
+    )
 
 
 def test_the_stream_appends_each_card_once_and_stores_no_clear_number(spark, folder):
     for delivery in range(2):
         write_rows(folder(f"inbox/{delivery}.parquet"), cards_of(case[0] for case in CASES), CARDS)
-        streams.mask_arriving_cards(spark, folder("inbox"), folder("out/cards"), folder("out/progress")).awaitTermination()
+        streams.mask_arriving_cards(
+            spark, folder("inbox"), folder("out/cards"), folder("out/progress")
+        ).awaitTermination()
         repeat_last_batch(folder("out/progress"))
-    assert_rows(read_deliveries(spark, folder("out/cards"), streams.MASKED_CARDS), cards_of(case[1] for case in CASES) * 2)
+    assert_rows(
+        read_deliveries(spark, folder("out/cards"), streams.MASKED_CARDS), cards_of(case[1] for case in CASES) * 2
+    )
     assert "card_number" not in spark.read.parquet(folder("out/cards")).columns
     assert not [path for path in Path(folder("out")).rglob("*") if path.is_file() and b"456789" in path.read_bytes()]

@@ -21,8 +21,8 @@ def root_mean_square(errors):
 def applicant(client_id, dataset="train", **changes):
     """A made-up applicant who repays if the salary is high."""
     salary = 1000.0 * (client_id % 50)
-    row = dict(zip(CREDIT_APPLICATIONS.names, (client_id, 30, "male", True, salary, 0, 0.0, 0, 0.0, 3 * salary, int(salary > 25_000), dataset)))
-    return {**row, **changes}
+    values = client_id, 30, "male", True, salary, 0, 0.0, 0, 0.0, 3 * salary, int(salary > 25_000), dataset
+    return dict(zip(CREDIT_APPLICATIONS.names, values, strict=True)) | changes
 
 
 @pytest.fixture(scope="module")
@@ -45,13 +45,23 @@ def test_features_equal_their_sql(spark, tables):
 
 @pytest.mark.parametrize(
     "training_sexes, codes",
-    [(["male", "male", "female"], {"male": 0, "female": 1}), (["male", "female"], {"female": 0, "male": 1}), (["male"], {"male": 0})],
+    [
+        (["male", "male", "female"], {"male": 0, "female": 1}),
+        (["male", "female"], {"female": 0, "male": 1}),
+        (["male"], {"male": 0}),
+    ],
 )
 def test_codes_come_from_usable_training_rows_only(spark, folder, training_sexes, codes):
     training = [applicant(number, sex=sex) for number, sex in enumerate(training_sexes)]
-    training += [applicant(10, sex="female", salary=math.nan), applicant(11, sex="female", is_credit_closed=2), applicant(12, sex="Male")]
+    training += [
+        applicant(10, sex="female", salary=math.nan),
+        applicant(11, sex="female", is_credit_closed=2),
+        applicant(12, sex="Male"),
+    ]
     test = [applicant(20 + number, "test", sex=sex) for number, sex in enumerate(["female"] * 3 + ["male"])]
-    paths = [write_rows(folder(name), rows, CREDIT_APPLICATIONS) for name, rows in [("train", training), ("test", test)]]
+    paths = [
+        write_rows(folder(name), rows, CREDIT_APPLICATIONS) for name, rows in [("train", training), ("test", test)]
+    ]
     features = jobs.export_credit_features(spark, *paths, folder("features"), folder("quarantine")).collect()
     sexes = {row["client_id"]: row["sex"] for row in [*training, *test]}
     assert {sexes[row.client_id]: row.features[1] for row in features} == codes
@@ -65,7 +75,8 @@ def test_codes_come_from_usable_training_rows_only(spark, folder, training_sexes
 def test_the_scoring_model_beats_the_commoner_label_on_held_out_rows(spark, sample, scoring_baseline):
     train_rows, test, baseline = scoring_baseline
     report = queries.credit_scoring(spark, sample.path).first()
-    assert (report.train_rows, report.test_rows, report.baseline_accuracy) == (train_rows, len(test), pytest.approx(baseline))
+    assert (report.train_rows, report.test_rows) == (train_rows, len(test))
+    assert report.baseline_accuracy == pytest.approx(baseline)
     assert report.max_depth in models.SCORING.depths and report.max_bins in models.SCORING.bins
     assert baseline + 0.10 <= report.accuracy < 0.90
     assert report.accuracy_rounded == round(report.accuracy, 2)
@@ -74,13 +85,18 @@ def test_the_scoring_model_beats_the_commoner_label_on_held_out_rows(spark, samp
 def test_the_amount_model_beats_the_mean_on_held_out_rows(spark, sample, amount_baseline):
     train_rows, test, baseline = amount_baseline
     report = queries.credit_amount(spark, sample.path).first()
-    assert (report.train_rows, report.test_rows, report.baseline_rmse) == (train_rows, len(test), pytest.approx(baseline))
+    assert (report.train_rows, report.test_rows) == (train_rows, len(test))
+    assert report.baseline_rmse == pytest.approx(baseline)
     assert 0.30 < report.rmse / baseline < 0.75
 
 
-def test_the_saved_model_is_named_by_its_accuracy_and_scores_every_usable_applicant(spark, sample, scoring_baseline, folder):
+def test_the_saved_model_is_named_by_its_accuracy_and_scores_every_usable_applicant(
+    spark, sample, scoring_baseline, folder
+):
     _, test, baseline = scoring_baseline
-    rows = jobs.predict_repayment(*queries.datasets(spark, sample.path), folder("models"), folder("out"), folder("aside")).collect()
+    rows = jobs.predict_repayment(
+        *queries.datasets(spark, sample.path), folder("models"), folder("out"), folder("aside")
+    ).collect()
     assert_rows([row[:2] for row in rows], [(row["client_id"], row["is_credit_closed"]) for row in test])
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows)
     accuracy = fmean(row.prediction == row.is_credit_closed for row in rows)
@@ -137,9 +153,14 @@ def test_offers_follow_true_amounts_and_repayment(spark, sample):
     applicants = {row["client_id"]: row for row in usable(sample, sql.USABLE_APPLICANTS_SQL, "test")}
     offers = [(row, applicants[row.client_id]) for row in queries.loan_offers(spark, sample.path).collect()]
     assert len(offers) == len(applicants)
-    amounts = [(offer.offered_amount, truth["credit_amount"]) for offer, truth in offers if truth["credit_amount"] is not None]
+    amounts = [
+        (offer.offered_amount, truth["credit_amount"]) for offer, truth in offers if truth["credit_amount"] is not None
+    ]
     assert correlation(*zip(*amounts)) > 0.65
-    unpaid, repaid = (fmean(offer.repay_probability for offer, truth in offers if truth["is_credit_closed"] == label) for label in (0, 1))
+    unpaid, repaid = (
+        fmean(offer.repay_probability for offer, truth in offers if truth["is_credit_closed"] == label)
+        for label in (0, 1)
+    )
     assert repaid >= unpaid + 0.10
 
 

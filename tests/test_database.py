@@ -77,7 +77,9 @@ def test_headings_are_looked_up_by_the_database(spark, articles):
 
 def test_meetings_replace_an_earlier_table_unchanged(spark, database, folder):
     rows = [
-        invitation(start=datetime(2022, 3, 27, 2, 30, 0, 123456), subject=" Отменено:\n😀 " + "x" * 5000, tabnum=2**63 - 1),
+        invitation(
+            start=datetime(2022, 3, 27, 2, 30, 0, 123456), subject=" Отменено:\n😀 " + "x" * 5000, tabnum=2**63 - 1
+        ),
         invitation(subject="", tabnum=None, meeting_place=None, members_cnt=-(2**31)),
         invitation(subject="", tabnum=None, meeting_place=None, members_cnt=-(2**31)),
         dict.fromkeys(MEETINGS.names),

@@ -52,7 +52,9 @@ def test_top_locations_worked_out_by_hand(spark, folder):
         top.select("crawl_id", "position", "id", "residents_cnt"),
         [(1, 1, 3, 5), (1, 2, 4, 3), (1, 3, 1, 2), (2, 1, -(2**63), 1), (2, 2, 3, 1), (2, 3, None, 1)],
     )
-    assert_rows(spark.read.parquet(folder("reports/failed")).select("crawl_id", "first_bad_page"), [(3, 2), (4, 1), (5, 1)])
+    assert_rows(
+        spark.read.parquet(folder("reports/failed")).select("crawl_id", "first_bad_page"), [(3, 2), (4, 1), (5, 1)]
+    )
     assert_rows(spark.read.parquet(folder("reports/names")), top.select("name").distinct().collect())
 
 
@@ -60,7 +62,8 @@ def test_only_well_formed_pages_are_good(spark):
     # The damaged pages are made up for the test.
     good = page(location(1))
     bad = [
-        *(None, "", "null", "[]", f"[{good}]", good[:-1], f"{good} x", f"{good}}}", f"{good},{good}", good.replace('"', "'")),
+        *(None, "", "null", "[]", f"[{good}]"),
+        *(good[:-1], f"{good} x", f"{good}}}", f"{good},{good}", good.replace('"', "'")),
         *(json.dumps({"info": {"pages": 1}, "results": results}) for results in (None, {}, "", [None], [1], [[]])),
         *(page(location(1), {**location(2), "residents": residents}) for residents in (None, "many", 3, {})),
         *(page(location(key)) for key in ("1", "", 1.5, True, [1])),
@@ -69,7 +72,9 @@ def test_only_well_formed_pages_are_good(spark):
     accepted = [good, f"\n {json.dumps(json.loads(good), indent=1)}\n", page({"residents": [None, {}, 1], "name": 5})]
     rows = [response(number, number, 1, body) for number, body in enumerate([*accepted, *bad])]
     status = read_crawls(frame(spark, rows, LOCATION_PAGES)).status
-    assert_rows(status.select("crawl_id", "complete"), [(number, number < len(accepted)) for number in range(len(rows))])
+    assert_rows(
+        status.select("crawl_id", "complete"), [(number, number < len(accepted)) for number in range(len(rows))]
+    )
 
 
 def test_a_crawl_that_declares_billions_of_pages_is_audited_at_once(spark):
@@ -122,7 +127,13 @@ def test_failed_crawls_are_reported_and_no_page_is_requested_twice(spark, folder
     assert_rows(pages, [(1, 1, 2, 1, None), (1, 2, 2, 0, None)])
     assert_rows(
         spark.read.parquet(folder("store/failed")),
-        [(2, 2, "status 429"), (3, 2_000_000_000, "no answer"), (4, 1, "no page count"), (5, 1, "no results list"), (6, 1, "no answer")],
+        [
+            (2, 2, "status 429"),
+            (3, 2_000_000_000, "no answer"),
+            (4, 1, "no page count"),
+            (5, 1, "no results list"),
+            (6, 1, "no answer"),
+        ],
     )
     assert sorted(log.read_text().split()) == sorted({*service, "3/2000000000", "6/1"} - {"1/3"})
 
@@ -130,7 +141,10 @@ def test_failed_crawls_are_reported_and_no_page_is_requested_twice(spark, folder
 def test_a_leader_whose_count_falls_drops_out(spark, folder):
     deliveries = [
         ([response(5, 1, 1, page(*(location(key, 10 - key) for key in range(1, 6)), location(None, 99)))], [1, 2, 3]),
-        ([response(9, 2, 7, page(location(1, 0), location(1, 50))), response(8, 2, 1, page(location(5, 60)), 500)], [2, 3, 4]),
+        (
+            [response(9, 2, 7, page(location(1, 0), location(1, 50))), response(8, 2, 1, page(location(5, 60)), 500)],
+            [2, 3, 4],
+        ),
         ([response(1, 0, 1, page(location(1, 70), location(6, 8)))], [2, 6, 3]),
     ]
     for number, (rows, leaders) in enumerate(deliveries):

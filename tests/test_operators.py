@@ -73,7 +73,8 @@ def test_overlaps_equal_pairwise_comparison(spark, seed):
     starts = [(draw.randrange(12), MONDAY + timedelta(hours=3 * draw.randrange(160))) for _ in range(300)]
     rows = [(key, start, start + timedelta(hours=draw.choice([1, 3, 3, 3, 4, 30, 80]))) for key, start in starts]
     overlapping = {
-        (key, start) for (key, start, end), (other, begins, ends) in permutations(rows, 2)
+        (key, start)
+        for (key, start, end), (other, begins, ends) in permutations(rows, 2)
         if key == other and start < ends and begins < end
     }
     flagged = flag_overlaps(frame(spark, rows, schema_of(key=BIGINT, start=TIME, end=TIME)), "key", "start", "end")
@@ -104,8 +105,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_tas
     loose = [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(220)]
     edges = [*chain, *star, *loose, (7, 7), (-9, -9), (1, 0)]
     labels = connected_components(frame(spark, edges, PAIRS), edges_per_task)
-    assert_rows(labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component"),
-                [(nodes,) for nodes in components_by_search(edges)])
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert_rows(found, [(nodes,) for nodes in components_by_search(edges)])
 
 
 def test_an_empty_graph_has_no_components(spark):
@@ -140,7 +141,9 @@ def partners_by_counting(memberships, k):
 def test_top_partners_are_exact_whatever_the_bounds(spark, bounds):
     draw = random.Random(len(str(bounds)))
     sizes = [150, 150, 90, 70, 30, 30, 12, 12] + [draw.randrange(1, 7) for _ in range(50)]
-    memberships = {(f"g{group}", member) for group, size in enumerate(sizes) for member in draw.sample(range(-20, 180), size)}
+    memberships = {
+        (f"g{group}", member) for group, size in enumerate(sizes) for member in draw.sample(range(-20, 180), size)
+    }
     memberships |= {(f"g{group}", 77) for group in range(len(sizes))} | {(None, 500), (None, 501), ("alone", 502)}
     partners = top_partners(frame(spark, memberships, MEMBERSHIPS), 3, **bounds)
     assert_rows(partners, partners_by_counting(memberships, 3))

@@ -19,13 +19,18 @@ GOOD = rate_sheet(currency())
 BODIES = [
     (GOOD, "ok"),
     (GOOD.replace(b"ValCurs", b"Other"), "ok"),
-    (rate_sheet(currency(name=' Грош &amp; "новый",\n&#13;😀'.replace("😀", "&#x1F600;"), CharCode="")), "ok"),
+    (rate_sheet(currency(name=' Грош &amp; "новый",\n&#13;&#x1F600;', CharCode="")), "ok"),
     (rate_sheet(currency(name="first</Name><Name>second", Note="extra"), currency(value="н/д")), "ok"),
     (rate_sheet(currency("", value=" "), day=""), "ok"),
     (rate_sheet(currency(value="1,2,3"), day="2022-03-01"), "ok"),
     (rate_sheet(currency(), day="31.02.2022"), "ok"),
     (rate_sheet(currency("C1", "1"), currency("C1", "0"), currency("C1", "bad"), day="02.03.2022"), "ok"),
-    (rate_sheet(currency("C1", "250,5", "010"), currency("C2", "1,23456"), currency("C3", nominal="00"), day="04.03.2022"), "ok"),
+    (
+        rate_sheet(
+            currency("C1", "250,5", "010"), currency("C2", "1,23456"), currency("C3", nominal="00"), day="04.03.2022"
+        ),
+        "ok",
+    ),
     (rate_sheet(currency("C2", "99999999999999,9999", "999999999"), currency("C3", " 1"), day="01.01.1999"), "ok"),
     (rate_sheet(currency("C1", "7"), day="15.03.2022"), "ok"),
     (rate_sheet(), "empty"),
@@ -53,12 +58,16 @@ ODD_FETCHES = [
 @pytest.fixture(scope="module", params=["sample", "odd sheets"])
 def fetched(request, sample, tmp_path_factory):
     """A folder of input tables, and its fetches."""
-    tables = sample if request.param == "sample" else Tables.write(tmp_path_factory.mktemp("rates"), rate_documents=ODD_FETCHES)
+    tables = sample
+    if request.param == "odd sheets":
+        tables = Tables.write(tmp_path_factory.mktemp("rates"), rate_documents=ODD_FETCHES)
     return tables.path, tables.records("SELECT * FROM rate_documents ORDER BY hash(fetch_id)")
 
 
 def test_statuses_worked_out_by_hand(spark, tmp_path):
-    tables = Tables.write(tmp_path, rate_documents=[rate_fetch(number, body) for number, (body, _) in enumerate(BODIES)])
+    tables = Tables.write(
+        tmp_path, rate_documents=[rate_fetch(number, body) for number, (body, _) in enumerate(BODIES)]
+    )
     audit = queries.rate_document_audit(spark, tables.path)
     assert_rows(audit.select("fetch_id", "status"), [(number, status) for number, (_, status) in enumerate(BODIES)])
 
@@ -138,10 +147,13 @@ def test_conversion_equals_brute_force_and_quarantines_whole_sheets(spark, fetch
 
 def test_csv_bytes_worked_out_by_hand(spark, folder):
     Path(folder("in")).mkdir()
-    Path(folder("in/day.xml")).write_bytes(rate_sheet(currency(), currency("C2", "80,9712", "100", 'Грош, "новый"', CharCode="")))
+    Path(folder("in/day.xml")).write_bytes(
+        rate_sheet(currency(), currency("C2", "80,9712", "100", 'Грош, "новый"', CharCode=""))
+    )
     jobs.convert_sheets(spark, folder("in"), folder("csv"), folder("quarantine"))
     written = b"".join(path.read_bytes() for path in sorted(Path(folder("csv")).glob("part-*")))
-    assert written.decode() == '01.03.2022,C1,036,QQA,1,Талер,12.5\r\n01.03.2022,C2,036,,100,"Грош, ""новый""",80.9712\r\n'
+    lines = ["01.03.2022,C1,036,QQA,1,Талер,12.5\r\n", '01.03.2022,C2,036,,100,"Грош, ""новый""",80.9712\r\n']
+    assert written.decode() == "".join(lines)
     with pytest.raises(ValueError, match="overlap"):
         jobs.convert_sheets(spark, folder("in"), folder("in"), folder("quarantine"))
 
@@ -156,7 +168,9 @@ def test_backfill_equals_brute_force(spark, fetched):
     first, last = (extreme(fetch["request_date"] for fetch in fetches) for extreme in (min, max))
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
     sizes = {day: [lines for (taken_day, _), lines in taken.items() if taken_day == day] for day in days}
-    assert_rows(queries.rates_daily_backfill(spark, path), [(day, len(lines), sum(lines)) for day, lines in sizes.items()])
+    assert_rows(
+        queries.rates_daily_backfill(spark, path), [(day, len(lines), sum(lines)) for day, lines in sizes.items()]
+    )
 
 
 def test_backfill_resumes_and_redoes_single_days(spark, folder):
@@ -164,7 +178,8 @@ def test_backfill_resumes_and_redoes_single_days(spark, folder):
         return sorted(Path(folder(f"out/csv/day={day}")).glob("part-*"))
 
     fetches = [rate_fetch(number, GOOD, requested=MARCH[number]) for number in (1, 2, 4)]
-    assert Backfill(spark, folder("out")).run(frame(spark, fetches, RATE_DOCUMENTS), MARCH[1], MARCH[4], max_days=2) == 2
+    days_left = Backfill(spark, folder("out")).run(frame(spark, fetches, RATE_DOCUMENTS), MARCH[1], MARCH[4], 2)
+    assert days_left == 2
     first_day_files = files(MARCH[1])
 
     fetches.append(rate_fetch(9, rate_sheet(), requested=MARCH[2]))
@@ -202,7 +217,9 @@ def test_streamed_latest_rates_equal_brute_force(spark, fetched, folder):
     half = len(fetches) // 2
     for number, delivery in enumerate([fetches[half:], fetches[:half]]):
         write_rows(folder(f"inbox/{number}.parquet"), delivery, RATE_DOCUMENTS)
-        streams.maintain_latest_rates(spark, *map(folder, ("inbox", "rates", "quarantine", "progress"))).awaitTermination()
+        streams.maintain_latest_rates(
+            spark, *map(folder, ("inbox", "rates", "quarantine", "progress"))
+        ).awaitTermination()
         repeat_last_batch(folder("progress"))
     assert_rows(streams.latest_rate_table(spark, folder("rates")).read(), brute_force.latest_rates(fetches))
     invalid = sum(not brute_force.valid_sheet_of(fetch["body"]) for fetch in fetches)

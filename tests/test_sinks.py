@@ -37,7 +37,9 @@ def test_tables_are_created_once_appended_to_and_replaced(spark, address):
     assert_rows(tables.rebuild_table(spark.range(1), address), [(0,)])
 
 
-@pytest.mark.parametrize("schema", [schema_of(id=BIGINT), schema_of(id=TEXT, note=TEXT), schema_of(id=BIGINT, remark=TEXT)])
+@pytest.mark.parametrize(
+    "schema", [schema_of(id=BIGINT), schema_of(id=TEXT, note=TEXT), schema_of(id=BIGINT, remark=TEXT)]
+)
 def test_rows_with_other_columns_are_refused(spark, address, schema):
     tables.ensure_table(spark, address, NOTES)
     with pytest.raises(ValueError, match="has the columns"):
@@ -118,7 +120,8 @@ def test_a_merge_that_is_stopped_while_swapping_partitions_loses_nothing(spark,
     with pytest.raises(KeyboardInterrupt):
         upsert(table, (2, DAY_2, 2))
 
-    reopened, merged = MergedTable(spark, folder("table"), VERSIONS, by_day("day")), [(1, DAY_1, 1), (1, DAY_2, 1), (2, DAY_2, 2)]
+    reopened = MergedTable(spark, folder("table"), VERSIONS, by_day("day"))
+    merged = [(1, DAY_1, 1), (1, DAY_2, 1), (2, DAY_2, 2)]
     assert_rows(reopened.read(), merged)
     upsert(reopened, (1, DAY_3, 1))
     assert_rows(spark.read.parquet(folder("table/rows")).select(*VERSIONS.names), [*merged, (1, DAY_3, 1)])

@@ -17,17 +17,28 @@ def test_reports_equal_their_sql(spark, tables):
 
 
 def test_coverage_takes_the_newest_name_even_if_it_is_null(spark, tmp_path):
-    inserts = [(1, "old", 1, 1), (1, None, 1, 2), (2, "a", 9, 3), (2, "b", 1, 3), (0, "guest", 1, 1), (99, "absent", 1, 1)]
+    inserts = [
+        (1, "old", 1, 1), (1, None, 1, 2), (2, "a", 9, 3), (2, "b", 1, 3), (0, "guest", 1, 1), (99, "absent", 1, 1)
+    ]
     tables = Tables.write(tmp_path, meetings=tangled_invitations(200, seed=2), staff_inserts=inserts)
     tables.assert_matches(queries.staff_meeting_coverage(spark, tables.path), sql.MEETING_COVERAGE_SQL)
 
 
 @pytest.mark.parametrize(
     "statements, copies",
-    [([1, 1, 1, 2, 2], [2, 2, 2, 1, 1]), ([1, 4], [4, 1]), ([0, -1, 2], [0, 0, 1]), ([0], [0]), ([], []), ([1, 3000], [3000, 1])],
+    [
+        ([1, 1, 1, 2, 2], [2, 2, 2, 1, 1]),
+        ([1, 4], [4, 1]),
+        ([0, -1, 2], [0, 0, 1]),
+        ([0], [0]),
+        ([], []),
+        ([1, 3000], [3000, 1]),
+    ],
 )
 def test_each_row_is_copied_after_its_own_and_every_later_statement(spark, statements, copies):
-    inserts = frame(spark, [(number, None, 30, statement) for number, statement in enumerate(statements)], STAFF_INSERTS)
+    inserts = frame(
+        spark, [(number, None, 30, statement) for number, statement in enumerate(statements)], STAFF_INSERTS
+    )
     assert_rows(snapshot_replay(inserts), [(number, None) for number, count in enumerate(copies) for _ in range(count)])
 
 
@@ -52,7 +63,9 @@ def test_snapshots_after_live_appends_equal_the_replay(spark, folder):
 
 def test_each_insert_is_propagated_once_across_restarts(spark, folder):
     def run():
-        streams.propagate_staff_names(spark, folder("inbox"), folder("names"), folder("progress"), Pace(files_per_batch=1)).awaitTermination()
+        streams.propagate_staff_names(
+            spark, folder("inbox"), folder("names"), folder("progress"), Pace(files_per_batch=1)
+        ).awaitTermination()
         return read_deliveries(spark, folder("names"), STAFF_NAMES)
 
     write_rows(folder("names/earlier.parquet"), [(7, "kept")], STAFF_NAMES)
@@ -69,7 +82,9 @@ def test_each_insert_is_propagated_once_across_restarts(spark, folder):
 
 def test_a_stream_can_keep_running(spark, folder):
     write_rows(folder("inbox/1.parquet"), [(1, "a", 1, 1)], STAFF_INSERTS)
-    query = streams.propagate_staff_names(spark, folder("inbox"), folder("names"), folder("progress"), Pace(every="1 second"))
+    query = streams.propagate_staff_names(
+        spark, folder("inbox"), folder("names"), folder("progress"), Pace(every="1 second")
+    )
     try:
         query.processAllAvailable()
         Path(write_rows(folder("2.parquet"), [(2, "b", 1, 2)], STAFF_INSERTS)).rename(folder("inbox/2.parquet"))

@@ -26,7 +26,9 @@ def test_reports_equal_their_sql(spark, tables):
 )
 def test_share_worked_out_by_hand(spark, enrolled, born_in_2000, percent):
     inside, outside = [date(2000, 1, 1), date(2000, 12, 31)], [date(1999, 12, 31), date(2001, 1, 1), None]
-    students = [(number, inside[number % 2] if number in born_in_2000 else outside[number % 3]) for number in range(200)]
+    students = [
+        (number, inside[number % 2] if number in born_in_2000 else outside[number % 3]) for number in range(200)
+    ]
     enrolments = frame(spark, [(student, 1) for student in enrolled], STUDENT_IN_CLASS)
     assert_rows(cohorts.overall_share(enrolments, frame(spark, students, STUDENTS)), [(percent,)])
 
@@ -44,6 +46,8 @@ def test_estimates_are_within_five_percent(spark, data_root):
 
 def test_sketches_of_two_terms_count_a_student_once(spark):
     students = frame(spark, [(number, date(2000, 5, 5)) for number in range(3)], STUDENTS)
-    spring, autumn = (frame(spark, [(student, 1) for student in term], STUDENT_IN_CLASS) for term in ([0, 1], [1, 2, 9]))
+    spring, autumn = (
+        frame(spark, [(student, 1) for student in term], STUDENT_IN_CLASS) for term in ([0, 1], [1, 2, 9])
+    )
     sketches = cohorts.year_sketches(spring, students).unionByName(cohorts.year_sketches(autumn, students))
     assert_rows(cohorts.estimated_shares(sketches), [(2000, 4, 3, 4, 75), (None, 1, 1, 4, 25)])

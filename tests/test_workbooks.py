@@ -37,7 +37,12 @@ CELLS = [
     (RawCell('<c{address} t="d"><v>2022-03-07T09:00:00</v></c>'), "2022-03-07T09:00:00", BAD, datetime(2022, 3, 7, 9)),
     (RawCell('<c{address} t="e"><v>#N/A</v></c>'), "#N/A", BAD, BAD),
     (RawCell('<c{address} t="str"><f>A1</f><v>12</v></c>'), "12", 12, BAD),
-    (RawCell('<c{address} t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r><rPh><t>x</t></rPh></is></c>'), "ab", BAD, BAD),
+    (
+        RawCell('<c{address} t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r><rPh><t>x</t></rPh></is></c>'),
+        "ab",
+        BAD,
+        BAD,
+    ),
 ]
 
 
@@ -57,7 +62,9 @@ def put(folder, name, content):
 @pytest.mark.parametrize("kind, column", [(1, "subject"), (2, "version"), (3, "meeting_start_dttm")])
 def test_cells_take_the_type_of_their_column(spark, kind, column):
     loaded = load_files(spark, export(*({"tabnum": index, column: case[0]} for index, case in enumerate(CELLS))))
-    assert_rows(loaded.rows.select("tabnum", column), [(i, case[kind]) for i, case in enumerate(CELLS) if case[kind] is not BAD])
+    assert_rows(
+        loaded.rows.select("tabnum", column), [(i, case[kind]) for i, case in enumerate(CELLS) if case[kind] is not BAD]
+    )
     assert_rows(
         loaded.rejects.select("sheet_row", "reason"),
         [(index + 2, f"bad_{column}") for index, case in enumerate(CELLS) if case[kind] is BAD],
@@ -75,7 +82,9 @@ def test_the_form_of_a_file_does_not_matter(spark):
         workbook([header, cells], [header, cells, cells]),
         workbook([[*header, "subject"], [*cells, "a second column of the same name"]]),
     ]
-    assert_rows(load_files(spark, *files).rows, [(index, *as_row({**row, "meeting_id": "abc"})) for index in range(len(files))])
+    assert_rows(
+        load_files(spark, *files).rows, [(index, *as_row({**row, "meeting_id": "abc"})) for index in range(len(files))]
+    )
 
 
 def test_dates_of_a_1904_workbook_are_shifted(spark):
@@ -84,7 +93,9 @@ def test_dates_of_a_1904_workbook_are_shifted(spark):
 
 
 def test_a_large_file_is_loaded_whole(spark):
-    loaded = load_files(spark, export(), export(*({"tabnum": number} for number in range(25_000))), export({"tabnum": -1}))
+    loaded = load_files(
+        spark, export(), export(*({"tabnum": number} for number in range(25_000))), export({"tabnum": -1})
+    )
     assert_rows(loaded.rows.select("file_id", "tabnum"), [(1, number) for number in range(25_000)] + [(2, -1)])
 
 
@@ -112,10 +123,15 @@ def test_audit_of_damaged_incomplete_and_repeated_files(spark):
 def test_uploads_equal_a_plain_reading(spark, tables):
     uploads = tables.rows("SELECT file_id, content FROM meeting_workbooks")
     loaded = read_invitations(load(spark, tables.path, "meeting_workbooks").select("file_id", "content"))
-    assert_rows(loaded.rows, [(file_id, *row) for file_id, content in uploads for row in brute_force.workbook_rows(content)])
+    assert_rows(
+        loaded.rows, [(file_id, *row) for file_id, content in uploads for row in brute_force.workbook_rows(content)]
+    )
 
     def audit(file_id, content):
-        same_as = min((other for other, twin in uploads if other < file_id and content is not None and twin == content), default=None)
+        same_as = min(
+            (other for other, twin in uploads if other < file_id and content is not None and twin == content),
+            default=None,
+        )
         if (cells := brute_force.workbook_cells(content)) is None:
             return file_id, "unreadable", None, None, same_as
         return file_id, "missing_columns" if cells[0] else "ok", cells[0], len(cells[1]), same_as
