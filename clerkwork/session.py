@@ -8,18 +8,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # Joins rely on adaptive execution to split the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
+SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+
+# Adaptive execution splits the partitions of hot keys. It judges them by their compressed size, and
+# rows of one key compress well, so it is told to act sooner than it would by default.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 
 def build_session(name: str = "clerkwork", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the cluster's configuration, the defaults above and then ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session. ``settings`` and the cluster's configuration win over ``SQL_DEFAULTS``."""
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

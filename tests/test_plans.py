@@ -98,8 +98,9 @@ def test_a_hot_key_is_split_when_its_summary_is_attached(spark):
     with temporary_settings(spark, AS_IF_LARGE):
         rows = hot_rows(spark)
         attached = attach(rows, rows.groupBy("key").agg(F.max("value").alias("most")), ["key"])
-        per_task = attached.groupBy(F.spark_partition_id()).count()
-        assert max(size for _, size in per_task.collect()) < 10_000
+        per_task = attached.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value") <= F.col("most")))
+        sizes = [size for _, size in per_task.collect()]
+        assert sum(sizes) == 90_000 and max(sizes) < 10_000
         assert "skew=true" in plan_of(per_task)
 
 
