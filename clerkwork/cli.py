@@ -155,7 +155,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.save_as:
         result = rebuild_table(result, options.save_as)
     if options.show:
-        result.show(options.show, truncate=40)
+        result.show(options.show, truncate=100)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

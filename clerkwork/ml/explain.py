@@ -21,22 +21,31 @@ def feature_importances(model: PipelineModel, spec: ModelSpec) -> dict[str, floa
 def leaf_rules(model: PipelineModel, spec: ModelSpec) -> list[str]:
     """One SQL condition per leaf of a single tree; a scorable row meets exactly one of them."""
     categories = learnt_categories(model)
-    rules, path = [], []
     outline = model.stages[-1].toDebugString.splitlines()[1:]
-    margin = len(outline[0]) - len(outline[0].lstrip())
+    margin = _indent(outline[0])
+    rules, path = [], []
     for line in outline:
-        del path[len(line) - len(line.lstrip()) - margin :]
+        del path[_indent(line) - margin :]
         if branch := BRANCH.fullmatch(line.strip()):
-            path.append(_condition(spec.features[int(branch[1])], branch[2], branch[3], categories))
+            path.append((spec.features[int(branch[1])], branch[2], branch[3]))
         else:
-            rules.append(" AND ".join(path) or "TRUE")
+            rules.append(_rule(path, categories))
     return rules
 
 
-def _condition(feature: str, comparison: str, operand: str, categories: dict[str, list[str]]) -> str:
-    if feature not in categories:
-        return f"{feature} {comparison} {float(operand):.{THRESHOLD_DIGITS}g}"
-    listed = {int(float(code)) for code in operand.strip("{}").split(",")}
-    values = [value for code, value in enumerate(categories[feature]) if (code in listed) == (comparison == "in")]
-    quoted = ("'" + value.replace("'", "''") + "'" for value in sorted(values))
-    return f"{feature} IN ({', '.join(quoted)})"
+def _indent(line: str) -> int:
+    return len(line) - len(line.lstrip())
+
+
+def _rule(path: list[tuple[str, str, str]], categories: dict[str, list[str]]) -> str:
+    """Join the branches from the root to a leaf, keeping only the tightest of each kind per feature."""
+    conditions, allowed = {}, {feature: set(values) for feature, values in categories.items()}
+    for feature, comparison, operand in path:
+        if feature in categories:
+            listed = {categories[feature][int(float(code))] for code in operand.strip("{}").split(",")}
+            allowed[feature] = allowed[feature] & listed if comparison == "in" else allowed[feature] - listed
+            quoted = ", ".join("'" + value.replace("'", "''") + "'" for value in sorted(allowed[feature]))
+            conditions[feature, "in"] = f"{feature} IN ({quoted})"
+        else:
+            conditions[feature, comparison] = f"{feature} {comparison} {float(operand):.{THRESHOLD_DIGITS}g}"
+    return " AND ".join(conditions.values()) or "TRUE"

@@ -2,16 +2,20 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.ml.features import seen_category_rules
 from clerkwork.ml.spec import ModelSpec
 from clerkwork.operators.rules import Rules
+from clerkwork.storage import require_replaceable
+
+MODEL_PARTS = "{metadata,stages}"
 
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a model with its category codes, replacing an earlier one."""
+    require_replaceable(SparkSession.active(), path, MODEL_PARTS)
     model.write().overwrite().save(path)
 
 

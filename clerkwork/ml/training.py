@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -84,16 +84,16 @@ class TrainingSet:
     def compare(
         self, candidates: Sequence[Candidate], splits: Sequence[Split], parallel_fits: int = PARALLEL_FITS
     ) -> list[Trial]:
-        """Measure every candidate on every split, fitting several at a time."""
+        """Measure every candidate on every split, fitting several at a time, the slowest first."""
+        runs = sorted(product(candidates, splits), key=lambda run: -run[0].max_depth)
         self._rows.persist()
         try:
-            runs = [partial(self._measure, candidate, split) for candidate in candidates for split in splits]
-            results = iter(run_together(self._rows.sparkSession, runs, parallel_fits))
+            measured = run_together(self._rows.sparkSession, [partial(self._try, *run) for run in runs], parallel_fits)
         finally:
             self._rows.unpersist()
-        trials = []
+        results, trials = dict(zip(runs, measured, strict=True)), []
         for candidate in candidates:
-            scores, sizes = zip(*(next(results) for _ in splits))
+            scores, sizes = zip(*(results[candidate, split] for split in splits), strict=True)
             trials.append(Trial(candidate, fmean(scores), sum(sizes)))
         return trials
 
@@ -113,7 +113,7 @@ class TrainingSet:
         """The metric of a fitted model on the training rows themselves."""
         return self._metric(model.stages[-1].transform(self._rows))[0]
 
-    def _measure(self, candidate: Candidate, split: Split) -> tuple[float, int]:
+    def _try(self, candidate: Candidate, split: Split) -> tuple[float, int]:
         held_out = (F.col("draw") >= split[0]) & (F.col("draw") < split[1])
         model = build_learner(self.spec, candidate, self.seed).fit(self._rows.where(~held_out))
         score, rows = self._metric(model.transform(self._rows.where(held_out)))

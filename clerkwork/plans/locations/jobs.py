@@ -14,7 +14,7 @@ from clerkwork.sinks.tables import ensure_table, rebuild_table, replace_rows
 from clerkwork.sources.http import MAX_REQUESTS, Fetch, http_get
 from clerkwork.sources.paged import read_paged_service
 from clerkwork.sources.tables import inline_rows, read_table
-from clerkwork.storage import require_separate
+from clerkwork.storage import materialize, require_separate
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ def upsert_catalogue(spark: SparkSession, source: str, target: str, buckets: int
     require_separate(spark, source, target)
     catalogue = MergedTable(spark, target, rankings.CATALOGUE, by_hash("id", buckets))
     crawls = read_crawls(read_table(spark, source, LOCATION_PAGES))
-    catalogue.upsert(rankings.newest_states(crawls.items), ["id"], ["crawl_id"])
+    catalogue.upsert(materialize(rankings.newest_states(crawls.items)), ["id"], ["crawl_id"])
     return catalogue.read()
 
 

@@ -40,7 +40,8 @@ def maintain_top_locations(
 
     def update_leaders(pages: DataFrame) -> None:
         items = items_of(pages, *NEWEST_FETCH).where(F.col("id").isNotNull())
-        locations.upsert(distinct_on(items, ["id"], [*map(F.desc, NEWEST_FETCH), "place"]), ["id"], NEWEST_FETCH)
+        newest = materialize(distinct_on(items, ["id"], [*map(F.desc, NEWEST_FETCH), "place"]))
+        locations.upsert(newest, ["id"], NEWEST_FETCH)
         rebuild_table(top_k(locations.read(), most_residents_first(), k).select(*LEADERS.names), f"{target}/top")
 
     def handle(responses: DataFrame, batch: str) -> None:

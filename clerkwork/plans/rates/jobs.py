@@ -119,7 +119,7 @@ def upsert_rates(spark: SparkSession, source: str, target: str, quarantine: str)
     run_together(
         spark,
         [
-            lambda: rates.upsert(quotes.winning_quotes(parsed), quotes.QUOTE, ["fetch_id"]),
+            lambda: rates.upsert(materialize(quotes.winning_quotes(parsed)), quotes.QUOTE, ["fetch_id"]),
             lambda: set_aside.upsert(rejects, ["fetch_id", "place"], ["fetched_at"]),
         ],
     )

@@ -32,14 +32,11 @@ def maintain_latest_rates(
     """Keep the latest rate of every feed and currency as fetches land; a late older sheet replaces nothing."""
     table = latest_rate_table(spark, target, buckets)
 
+    def update(parsed: DataFrame) -> None:
+        table.upsert(materialize(quotes.winning_quotes(parsed)), quotes.SERIES, ["rate_date", "fetch_id"])
+
     def handle(fetches: DataFrame, batch: str) -> None:
         parsed = materialize(parse_sheets(fetches))
-        run_together(
-            spark,
-            [
-                lambda: table.upsert(quotes.winning_quotes(parsed), quotes.SERIES, ["rate_date", "fetch_id"]),
-                lambda: append_once(quotes.rejects(parsed), quarantine, batch),
-            ],
-        )
+        run_together(spark, [lambda: update(parsed), lambda: append_once(quotes.rejects(parsed), quarantine, batch)])
 
     return start_batches(arriving_rows(spark, inbox, RATE_DOCUMENTS, pace.files_per_batch), handle, progress, pace)

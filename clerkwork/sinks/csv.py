@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clerkwork.storage import require_replaceable
+
 LINE_END = "\r\n"
 
 
@@ -15,6 +17,7 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     The lines are built as text because Spark's CSV writer turns a line break inside a value into
     the file's line end, which changes the value.
     """
+    require_replaceable(rows.sparkSession, folder)
     fields = [_field(F.col(name)) for name in rows.columns if name not in partition_by]
     lines = rows.select(F.concat_ws(",", *fields).alias("_line"), *partition_by)
     writer = lines.write.mode("overwrite").partitionBy(*partition_by)

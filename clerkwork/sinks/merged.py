@@ -11,7 +11,7 @@ from clerkwork.functions.dates import day_of, week_start
 from clerkwork.operators.columns import conform
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.schemas import DATE, INT
-from clerkwork.storage import make_folder, materialize, read_marker, write_marker
+from clerkwork.storage import make_folder, read_marker, write_marker
 
 BUCKETS = 8
 PUBLISHING, IDLE = "publishing", "idle"
@@ -77,8 +77,9 @@ class MergedTable:
         """Insert new keys, and keep for known ones the row with the greatest ``newest_by``.
 
         The outcome does not depend on how rows are grouped into runs, on their order or on repeats.
+        ``updates`` is read twice, so materialize it if it is costly.
         """
-        updates = materialize(conform(updates, self.schema))
+        updates = conform(updates, self.schema)
         self.rewrite(updates, lambda stored: keep_greatest(stored.unionByName(updates), keys, newest_by))
 
     def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], compact: bool = True) -> None:
@@ -87,8 +88,7 @@ class MergedTable:
         ``change`` should be idempotent, because a stopped run is resumed by repeating it. With
         ``compact``, a shuffle gathers each partition into few files and splits the large ones.
         """
-        if read_marker(self.spark, self._state) == PUBLISHING:
-            self._publish()
+        self._finish_stopped_run()
         touched = self._partitions_of(near)
         if not touched:
             return
@@ -103,12 +103,17 @@ class MergedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any. A stopped append may have added only some of them."""
+        self._finish_stopped_run()
         self._placed(rows, compact=True).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
 
     def _placed(self, rows: DataFrame, compact: bool) -> DataFrame:
         placed = conform(rows, self.schema).withColumn(self.partitioning.name, self.partitioning.value)
         return placed.hint("rebalance", self.partitioning.name) if compact else placed
 
+    def _finish_stopped_run(self) -> None:
+        if read_marker(self.spark, self._state) == PUBLISHING:
+            self._publish()
+
     def _publish(self) -> None:
         self._overwrite_partitions(self._scan(self._pending))
         write_marker(self.spark, self._state, IDLE)

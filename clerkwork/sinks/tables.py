@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clerkwork.sources.tables import empty_table, is_path, read_table
-from clerkwork.storage import run_folder
+from clerkwork.storage import require_replaceable, run_folder
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -40,6 +40,8 @@ def append_rows(rows: DataFrame, address: str) -> None:
 
 def replace_rows(rows: DataFrame, address: str) -> None:
     """Replace the rows of an existing table and keep its definition; the columns must match."""
+    if is_path(address):
+        require_replaceable(rows.sparkSession, address)
     _insert(rows, address, "overwrite")
 
 
@@ -47,6 +49,7 @@ def rebuild_table(rows: DataFrame, address: str, **options: str) -> DataFrame:
     """Drop the table if it exists, create it from ``rows`` and return what it then holds."""
     spark, writer = rows.sparkSession, rows.write.mode("overwrite").options(**options)
     if is_path(address):
+        require_replaceable(spark, address)
         writer.parquet(address)
         return spark.read.schema(rows.schema).parquet(address)
     _ensure_namespace_of(spark, address)

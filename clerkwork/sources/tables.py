@@ -28,7 +28,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables in ``data_dir``, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
+    return read_table(spark, input_path(data_dir, name), TABLES[name])
 
 
 def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

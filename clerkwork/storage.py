@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The names in a folder that Spark wrote: data files, partition folders, markers and unfinished work.
+SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables, as named by ``spark.checkpoint.dir``.
@@ -87,6 +90,19 @@ def require_separate(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{outer} and {inner} overlap; give each input and output its own folder")
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: str = SPARK_OUTPUT) -> None:
+    """Refuse to overwrite ``path`` unless all it holds matches the glob of an earlier run's output.
+
+    Spark's overwrite empties the folder first, so a mistyped path would cost somebody's files.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    own = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(own_names))
+    if len(own) != len(file_system.listStatus(location)):
+        raise ValueError(f"{path} holds files that this job would not have written; choose another path")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from clerkwork.ml.learners import TREE
-from clerkwork.ml.scoring import load_model
+from clerkwork.ml.scoring import load_model, save_model
 from clerkwork.ml.spec import Candidate, ModelSpec
 from clerkwork.ml.training import TrainingSet, Trial, folds
 from clerkwork.plans.bots import jobs, model, queries, sql, streams
@@ -58,6 +58,11 @@ def test_the_saved_model_has_the_reported_settings_and_accuracy(spark, sample, s
     assert fmean(row.prediction == row.is_bot for row in scored) == pytest.approx(fitted.report["train_accuracy"])
 
 
+def test_saving_again_replaces_the_model(spark, saved):
+    save_model(saved[0].model, saved[1])
+    assert len(load_model(saved[1]).stages) == 3
+
+
 def test_new_sessions_are_scored_or_quarantined(spark, sample, saved, folder):
     arguments = input_path(sample.path, "new_sessions"), saved[1], folder("result"), folder("quarantine")
     predictions = jobs.predict_bots(spark, *arguments)

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 
 from clerkwork import storage
+from clerkwork.ml.scoring import save_model
 from clerkwork.schemas import BIGINT, DATE, INT, TEXT, schema_of
 from clerkwork.sinks import tables
 from clerkwork.sinks.csv import read_csv, write_csv
@@ -59,6 +61,18 @@ def test_overlapping_folders_are_refused(spark, folder):
             storage.require_separate(spark, folder(other), folder("in-2"), "file:" + folder("in"))
 
 
+def test_a_folder_with_somebody_elses_files_is_never_overwritten(spark, folder):
+    foreign = Path(write_rows(folder("home/notes.parquet"), [(1, "keep me")], NOTES))
+    rows = inline_rows(spark, [(2, "new")], NOTES)
+    for overwrite in (tables.rebuild_table, tables.replace_rows, write_csv):
+        for path in (foreign, foreign.parent):
+            with pytest.raises(ValueError, match="would not have written"):
+                overwrite(rows, str(path))
+    with pytest.raises(ValueError, match="would not have written"):
+        save_model(PipelineModel([]), folder("home"))
+    assert foreign.exists()
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert storage.run_folder(spark, "test").startswith("file:" + spark.conf.get(storage.SHARED_FOLDER_SETTING))
 
