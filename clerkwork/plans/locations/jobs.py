@@ -9,7 +9,7 @@ from clerkwork.plans.locations import rankings
 from clerkwork.plans.locations.crawls import read_crawls
 from clerkwork.schemas import BIGINT, LOCATION_PAGES, schema_of
 from clerkwork.session import run_together
-from clerkwork.sinks.merged import BUCKETS, MergedTable, by_hash
+from clerkwork.sinks.merged import BUCKETS, MergedTable, by_id
 from clerkwork.sinks.tables import ensure_table, rebuild_table, replace_rows
 from clerkwork.sources.http import MAX_REQUESTS, Fetch, http_get
 from clerkwork.sources.paged import read_paged_service
@@ -71,7 +71,7 @@ def upsert_catalogue(spark: SparkSession, source: str, target: str, buckets: int
     Incomplete crawls are left out, and locations that newer crawls lack stay.
     """
     require_separate(spark, source, target)
-    catalogue = MergedTable(spark, target, rankings.CATALOGUE, by_hash("id", buckets))
+    catalogue = MergedTable(spark, target, rankings.CATALOGUE, by_id("id", buckets))
     crawls = read_crawls(read_table(spark, source, LOCATION_PAGES))
     catalogue.upsert(materialize(rankings.newest_states(crawls.items)), ["id"], ["crawl_id"])
     return catalogue.read()

@@ -10,7 +10,7 @@ from clerkwork.plans.locations.rankings import TOP, most_residents_first
 from clerkwork.schemas import BIGINT, INT, LOCATION_PAGES, TEXT, TIME, schema_of
 from clerkwork.session import run_together
 from clerkwork.sinks.deliveries import append_once
-from clerkwork.sinks.merged import BUCKETS, MergedTable, by_hash
+from clerkwork.sinks.merged import BUCKETS, MergedTable, by_id
 from clerkwork.sinks.tables import rebuild_table
 from clerkwork.storage import materialize
 from clerkwork.streaming.arrivals import arriving_rows
@@ -36,7 +36,7 @@ def maintain_top_locations(
     Counts can fall, so any location may come to lead: ``<target>/locations`` keeps the newest count
     of them all. Crawls need not be complete, and bad responses are set aside.
     """
-    locations = MergedTable(spark, f"{target}/locations", CURRENT_LOCATIONS, by_hash("id", buckets))
+    locations = MergedTable(spark, f"{target}/locations", CURRENT_LOCATIONS, by_id("id", buckets))
 
     def update_leaders(pages: DataFrame) -> None:
         items = items_of(pages, *NEWEST_FETCH).where(F.col("id").isNotNull())

@@ -8,7 +8,7 @@ from clerkwork.plans.rates.sheets import parse_sheets
 from clerkwork.schemas import RATE_DOCUMENTS, subset
 from clerkwork.session import run_together
 from clerkwork.sinks.deliveries import append_once
-from clerkwork.sinks.merged import BUCKETS, MergedTable, by_hash
+from clerkwork.sinks.merged import BUCKETS, MergedTable, by_id
 from clerkwork.storage import materialize
 from clerkwork.streaming.arrivals import arriving_rows
 from clerkwork.streaming.batches import Pace, start_batches
@@ -17,7 +17,7 @@ LATEST_RATES = subset(quotes.QUOTES, "feed_id", "currency_id", "rate_date", "nom
 
 
 def latest_rate_table(spark: SparkSession, target: str, buckets: int = BUCKETS) -> MergedTable:
-    return MergedTable(spark, target, LATEST_RATES, by_hash("feed_id", buckets))
+    return MergedTable(spark, target, LATEST_RATES, by_id("feed_id", buckets))
 
 
 def maintain_latest_rates(

@@ -8,7 +8,7 @@ from clerkwork.plans.staff.derived import NEWEST_INSERT, STAFF_NAMES
 from clerkwork.schemas import STAFF_INSERTS
 from clerkwork.session import run_together
 from clerkwork.sinks.deliveries import append_once
-from clerkwork.sinks.merged import BUCKETS, MergedTable, by_hash
+from clerkwork.sinks.merged import BUCKETS, MergedTable, by_id
 from clerkwork.streaming.arrivals import arriving_rows
 from clerkwork.streaming.batches import Pace, propagate_inserts, start_batches
 
@@ -22,7 +22,7 @@ def propagate_staff_names(
 
 
 def current_staff_table(spark: SparkSession, target: str, buckets: int = BUCKETS) -> MergedTable:
-    return MergedTable(spark, target, STAFF_INSERTS, by_hash("tabnum", buckets))
+    return MergedTable(spark, target, STAFF_INSERTS, by_id("tabnum", buckets))
 
 
 def maintain_current_staff(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from clerkwork.functions.dates import day_of, week_start
+from clerkwork.functions.numbers import quotient
 from clerkwork.operators.columns import conform
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.schemas import DATE, INT
 from clerkwork.storage import make_folder, read_marker, write_marker
 
-BUCKETS = 8
+BUCKETS = 64
+IDS_PER_BLOCK = 4096
 PUBLISHING, IDLE = "publishing", "idle"
 
 
@@ -35,9 +37,13 @@ def by_week(column: str) -> Partitioning:
     return Partitioning("week", DATE, week_start(F.col(column)), f"week of {column}")
 
 
-def by_hash(column: str, buckets: int = BUCKETS) -> Partitioning:
-    """For keys without a date. The more buckets, the less of the table a small change rewrites."""
-    bucket = F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+def by_id(column: str, buckets: int = BUCKETS) -> Partitioning:
+    """For integer keys without a date. The more buckets, the less of the table a small change rewrites.
+
+    Blocks of neighbouring ids share a bucket, because they tend to change together: the locations
+    of one catalogue, or the employees hired in one month.
+    """
+    bucket = F.pmod(F.xxhash64(quotient(F.col(column), IDS_PER_BLOCK)), F.lit(buckets)).cast("int")
     return Partitioning("bucket", INT, bucket, f"{buckets} buckets of {column}")
 
 

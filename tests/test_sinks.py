@@ -13,7 +13,7 @@ from clerkwork.schemas import BIGINT, DATE, INT, TEXT, schema_of
 from clerkwork.sinks import tables
 from clerkwork.sinks.csv import read_csv, write_csv
 from clerkwork.sinks.deliveries import append_once, read_deliveries
-from clerkwork.sinks.merged import MergedTable, by_day, by_hash
+from clerkwork.sinks.merged import MergedTable, by_day, by_id
 from clerkwork.sources.tables import inline_rows, read_table
 from tests.support import assert_rows, frame, write_rows
 
@@ -141,7 +141,16 @@ def test_a_merge_that_is_stopped_while_swapping_partitions_loses_nothing(spark,
     assert_rows(spark.read.parquet(folder("table/rows")).select(*VERSIONS.names), [*merged, (1, DAY_3, 1)])
 
 
+def test_neighbouring_ids_share_a_bucket_and_distant_ones_spread(spark, folder):
+    table = MergedTable(spark, folder("table"), VERSIONS, by_id("id", 4))
+    upsert(table, *((number, DAY_1, 1) for number in range(1000)))
+    assert len(list(Path(folder("table/rows")).glob("bucket=*"))) == 1
+    upsert(table, *((number * 10**15, DAY_1, 2) for number in range(-50, 50)))
+    assert len(list(Path(folder("table/rows")).glob("bucket=*"))) == 4
+    assert table.read().count() == 1099
+
+
 def test_the_bucket_count_of_a_table_cannot_change(spark, folder):
-    MergedTable(spark, folder("table"), VERSIONS, by_hash("id", 4))
+    MergedTable(spark, folder("table"), VERSIONS, by_id("id", 4))
     with pytest.raises(ValueError, match="4 buckets"):
-        MergedTable(spark, folder("table"), VERSIONS, by_hash("id", 8))
+        MergedTable(spark, folder("table"), VERSIONS, by_id("id", 8))
