@@ -9,17 +9,14 @@ MAX_BROADCAST_KEYS = 200_000
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``summary``, which has one row per key.
+    """Join ``rows`` to ``summary``, which has one row per key and grows with the data.
 
     This is the skew-proof form of a window aggregate, which would send a whole group to one task.
-    Spark broadcasts a summary that is under its size limit. Beyond it, the null-safe condition
-    gives both sides a shuffle of their own, which is the shape that adaptive execution needs to
-    split a hot key's rows over many tasks. Spark underestimates the size of arrays, so give a
-    summary that holds them the hint 'merge'.
+    The null-safe condition gives both sides a shuffle of their own, which is the shape that adaptive
+    execution needs to split a hot key's rows over many tasks. The hint rules out a broadcast: Spark
+    estimates derived tables from compressed file sizes, and can be far too low.
     """
-    right_keys = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in right_keys.items()]
-    return rows.join(summary.withColumnsRenamed(right_keys), same_key, how).drop(*right_keys.values())
+    return _join(rows, summary.hint("merge"), keys, how)
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -28,4 +25,10 @@ def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     They are counted first. Few are broadcast, which leaves ``rows`` where they are; many are shuffled.
     """
     few = keys.count() <= MAX_BROADCAST_KEYS
-    return attach(rows, keys.hint("broadcast" if few else "merge"), keys.columns, how)
+    return _join(rows, keys.hint("broadcast" if few else "merge"), keys.columns, how)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    right_keys = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in right_keys.items()]
+    return left.join(right.withColumnsRenamed(right_keys), same_key, how).drop(*right_keys.values())

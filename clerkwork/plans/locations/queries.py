@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.plans.locations import jobs, rankings
 from clerkwork.plans.locations.crawls import Crawls, read_crawls
-from clerkwork.sources.tables import input_path, load
+from clerkwork.sources.tables import input_path, load, read_table
 from clerkwork.storage import run_folder
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most populated locations of each complete crawl."""
-    source, folder = input_path(data_dir, "location_pages"), run_folder(spark, "locations")
-    return jobs.store_top_locations(spark, source, f"{folder}/top", f"{folder}/reports")
+    return _store_top(spark, data_dir, run_folder(spark, "locations"))
+
+
+def top_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct names that storing each crawl's top three reports as written."""
+    folder = run_folder(spark, "locations")
+    _store_top(spark, data_dir, folder)
+    return read_table(spark, f"{folder}/reports/names")
 
 
 def top_locations_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +35,9 @@ def residents_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.dimension_totals(rankings.newest_states(_crawls(spark, data_dir).items))
 
 
+def _store_top(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return jobs.store_top_locations(spark, input_path(data_dir, "location_pages"), f"{folder}/top", f"{folder}/reports")
+
+
 def _crawls(spark: SparkSession, data_dir: str) -> Crawls:
     return read_crawls(load(spark, data_dir, "location_pages"))

@@ -48,6 +48,8 @@ FROM (FROM items QUALIFY 1 = row_number() OVER (PARTITION BY crawl_id, id ORDER
 QUALIFY position <= 3
 """
 
+TOP_LOCATION_NAMES_SQL = f"SELECT DISTINCT name FROM ({TOP_LOCATIONS_SQL})"
+
 TOP_LOCATIONS_OVERALL_SQL = f"""{CRAWLS_SQL}
 SELECT (row_number() OVER (ORDER BY residents_cnt DESC, id NULLS LAST))::INTEGER AS position,
        id, name, type, dimension, residents_cnt

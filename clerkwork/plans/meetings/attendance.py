@@ -85,14 +85,11 @@ def closest_colleagues(meetings: DataFrame, k: int = 3) -> DataFrame:
 
 def daily_summary(meetings: DataFrame) -> DataFrame:
     """Meetings, cancellations and people in meetings for every business day, empty days included."""
-    day = day_of(F.col(START)).alias("day")
-    per_day = materialize(
-        occurrences(meetings)
-        .groupBy(day)
-        .agg(F.count("*").alias("meetings"), F.count_if("cancelled").alias("cancelled"))
-    )
-    people = bookings(meetings).groupBy(day).agg(F.count_distinct("tabnum").alias("people"))
-    days = business_days(spine_over(per_day, "day")).join(per_day, "day", "left").join(people, "day", "left")
+    dated = materialize(occurrences(meetings).withColumn("day", day_of(F.col(START))))
+    per_day = dated.groupBy("day").agg(F.count("*").alias("meetings"), F.count_if("cancelled").alias("cancelled"))
+    present = attach(attendees(meetings), dated.where(~F.col("cancelled")), OCCURRENCE)
+    people = present.groupBy("day").agg(F.count_distinct("tabnum").alias("people"))
+    days = business_days(spine_over(dated, "day")).join(per_day, "day", "left").join(people, "day", "left")
     return days.fillna(0).select(
         "day",
         "meetings",

@@ -75,7 +75,7 @@ def participants_of(entries: DataFrame) -> DataFrame:
         F.col("entries.member").alias("partitipants_emails"),
         F.array_size("entries").alias("cnt"),
     ).withColumn("slice", F.explode(F.sequence(F.lit(0), last_slice)))
-    joined = attach(distinct_on(people, PARTICIPANT, preferred), lists.hint("merge"), [*ROSTER, "slice"])
+    joined = attach(distinct_on(people, PARTICIPANT, preferred), lists, [*ROSTER, "slice"])
     return joined.select(*PARTICIPANTS.names)
 
 

@@ -38,6 +38,12 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.audit_uploads(spread(load(spark, data_dir, "meeting_workbooks")))
 
 
+def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load would leave out of each uploaded workbook and why, so that its sender can mend it."""
+    uploads = spread(load(spark, data_dir, "meeting_workbooks")).select("file_id", "content")
+    return workbooks.reject_summary(workbooks.read_invitations(uploads).rejects)
+
+
 def employee_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's meetings and meeting minutes per working week."""
     return attendance.weekly_load(load(spark, data_dir, "meetings"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The names in a folder that Spark wrote: data files, partition folders, markers and unfinished work.
-SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*}"
+SPARK_OUTPUT = "{part-*,*=*,_*,.spark-staging-*}"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,6 +11,7 @@ from tests.support import Tables, assert_rows, frame, repeat_last_batch, write_r
 
 REPORTS = [
     (queries.top_locations, sql.TOP_LOCATIONS_SQL),
+    (queries.top_location_names, sql.TOP_LOCATION_NAMES_SQL),
     (queries.top_locations_overall, sql.TOP_LOCATIONS_OVERALL_SQL),
     (queries.location_crawl_audit, sql.CRAWL_AUDIT_SQL),
     (queries.residents_by_dimension, sql.DIMENSION_TOTALS_SQL),

@@ -38,7 +38,6 @@ WITH_PYTHON = [meetings.frequent_colleagues, meetings.collaboration_groups, rate
 
 # Thresholds low enough that a few megabytes behave like a large table.
 AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -78,6 +77,10 @@ def test_participants_read_the_needed_columns_once_and_broadcast_no_roster(spark
     assert "member_fio" not in plan and "Broadcast" not in plan
 
 
+def test_attendees_are_never_broadcast(spark, sample, all_plans):
+    assert "Broadcast" not in all_plans(meetings.employee_weekly_load(spark, sample.path))
+
+
 def test_the_cohort_year_reaches_the_scan(spark, sample):
     assert "GreaterThanOrEqual(birthday,2000-01-01)" in plan_of(students.cohort_percent(spark, sample.path))
 

@@ -136,7 +136,25 @@ def test_uploads_equal_a_plain_reading(spark, tables):
             return file_id, "unreadable", None, None, same_as
         return file_id, "missing_columns" if cells[0] else "ok", cells[0], len(cells[1]), same_as
 
-    assert_rows(queries.workbook_audit(spark, tables.path), [audit(*upload) for upload in uploads])
+    audits = [audit(*upload) for upload in uploads]
+    assert_rows(queries.workbook_audit(spark, tables.path), audits)
+    bad_rows = sum(row.bad_rows for row in queries.workbook_rejects(spark, tables.path).collect())
+    assert bad_rows + loaded.rows.count() == sum(rows for _, status, _, rows, _ in audits if status == "ok")
+
+
+def test_rejects_are_summarised_per_file_and_reason(spark, tmp_path):
+    rows = [invitation(), invitation(tabnum="a word"), {}, invitation(tabnum=1.5), invitation(tabnum="x", version="x")]
+    files = [export(*rows), export(invitation()), None, export(invitation(), columns=["subject"])]
+    uploads = [{"file_id": number, "content": content} for number, content in enumerate(files)]
+    assert_rows(
+        queries.workbook_rejects(spark, Tables.write(tmp_path, meeting_workbooks=uploads).path),
+        [
+            (0, "bad_tabnum", 2, 3),
+            (0, "bad_version", 1, 6),
+            (2, "unreadable", 0, None),
+            (3, "missing_columns", 0, None),
+        ],
+    )
 
 
 def test_a_load_replaces_the_table_and_quarantines_what_it_leaves_out(spark, folder):
