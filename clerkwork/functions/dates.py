@@ -1,5 +1,7 @@
 """Expressions over dates and zoneless times; none depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,18 @@ def is_business_day(time: Column) -> Column:
     return weekday_of(time) <= FRIDAY
 
 
+def date_literal(day: date) -> Column:
+    """Unlike ``lit``, this also takes placeholder dates before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def in_range(day: Column, first_day: date, last_day: date) -> Column:
+    return day.between(date_literal(first_day), date_literal(last_day))
+
+
 def in_year(day: Column, year: int) -> Column:
     """``day`` lies in ``year``, stated as a range so that file and database scans can skip rows."""
-    return day.between(F.lit(f"{year:04d}-01-01").cast("date"), F.lit(f"{year:04d}-12-31").cast("date"))
+    return in_range(day, date(year, 1, 1), date(year, 12, 31))
 
 
 def whole_minutes(start: Column, end: Column) -> Column:

@@ -1,18 +1,20 @@
 """Backfill one CSV folder per requested day, in runs that can stop and resume."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clerkwork.functions.dates import in_range
+from clerkwork.operators.joins import match_keys
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.plans.rates.sheets import CSV_LINES, csv_lines, parse_sheets, valid_sheets
 from clerkwork.schemas import BIGINT, DATE, schema_of
 from clerkwork.sinks.csv import read_csv, write_csv
 from clerkwork.sources.calendar import date_spine
 from clerkwork.sources.tables import empty_table, inline_rows
-from clerkwork.storage import exists, make_folder, materialize
+from clerkwork.storage import make_folder, materialize, names_in
 
 # A day's newest entry counts. It has ``feeds`` if the day is finished, and null if it was reopened.
 LEDGER = schema_of(day=DATE, feeds=BIGINT, entry=BIGINT)
@@ -25,7 +27,7 @@ class Backfill:
     """The files are in ``<output>/csv/day=<day>``, and ``<output>/ledger`` records the finished days.
 
     A day is entered only after its files are written, and writing it replaces that day alone, so
-    a run can be stopped anywhere.
+    a run can be stopped anywhere. What is collected here is one row per day of the calendar.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -38,12 +40,13 @@ class Backfill:
 
         A day takes each feed's newest valid sheet among those requested for it.
         """
-        finished = {row["day"] for row in self._finished().where(F.col("day").between(first_day, last_day)).collect()}
-        calendar = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-        unfinished = [day for day in calendar if day not in finished]
-        if unfinished:
-            self._convert(fetches, unfinished[:max_days])
-        return len(unfinished[max_days:])
+        if max_days < 1:
+            raise ValueError("a run must convert at least one day")
+        pending = date_spine(self.spark, first_day, last_day).join(self._finished(), "day", "left_anti")
+        days = sorted(row["day"] for row in pending.collect())
+        if days:
+            self._convert(fetches, days[:max_days])
+        return len(days[max_days:])
 
     def reopen(self, first_day: date, last_day: date) -> None:
         """Have the next run convert these days again."""
@@ -53,27 +56,26 @@ class Backfill:
         """Per finished ``day``, the ``feeds`` taken and the ``lines`` that its files hold."""
         written = read_csv(self.spark, self._csv, StructType([*CSV_LINES, LEDGER["day"]]))
         lines = written.groupBy("day").agg(F.count("*").alias("lines"))
-        days = self._finished().where(F.col("day").between(first_day, last_day))
+        days = self._finished().where(in_range(F.col("day"), first_day, last_day))
         return days.join(lines, "day", "left").fillna({"lines": 0})
 
     def _convert(self, fetches: DataFrame, days: list[date]) -> None:
-        requested = fetches.where(F.col("request_date").isin(days))
-        sheets = valid_sheets(parse_sheets(requested.select("fetch_id", "feed_id", "request_date", "body")))
-        newest = keep_greatest(sheets.withColumnRenamed("request_date", "day"), ["day", "feed_id"], ["fetch_id"])
+        dated = fetches.select("fetch_id", "feed_id", F.col("request_date").alias("day"), "body")
+        wanted = inline_rows(self.spark, [(day,) for day in days], LEDGER[:1])
+        requested = match_keys(dated.where(in_range(F.col("day"), days[0], days[-1])), wanted, "left_semi")
+        newest = keep_greatest(valid_sheets(parse_sheets(requested)), ["day", "feed_id"], ["fetch_id"])
         taken = materialize(newest.hint("rebalance", "day"))
         write_csv(csv_lines(taken, "day"), self._csv, partition_by=["day"])
 
         totals = taken.groupBy("day").agg(F.count("*"), F.sum(F.array_size("currencies"))).collect()
+        self._empty_earlier_output(set(days) - {day for day, _, lines in totals if lines})
         feeds = {day: count for day, count, _ in totals}
-        for day in set(days) - {day for day, _, lines in totals if lines}:
-            self._leave_empty(f"{self._csv}/day={day}")
         self._record(inline_rows(self.spark, [(day, feeds.get(day, 0)) for day in days], LEDGER[:2]))
 
-    def _leave_empty(self, folder: str) -> None:
-        if exists(self.spark, folder):
-            write_csv(empty_table(self.spark, CSV_LINES), folder)
-        else:
-            make_folder(self.spark, folder)
+    def _empty_earlier_output(self, days: set[date]) -> None:
+        """A day without lines has not been overwritten, but an earlier run may have found some."""
+        for folder in {f"day={day}" for day in days} & set(names_in(self.spark, self._csv)):
+            write_csv(empty_table(self.spark, CSV_LINES), f"{self._csv}/{folder}")
 
     def _entries(self) -> DataFrame:
         return self.spark.read.schema(LEDGER).parquet(self._ledger)

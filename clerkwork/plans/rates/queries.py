@@ -1,5 +1,6 @@
 """Exchange-rate reports over a folder of input tables. Files they write go to the shared folder."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,14 @@ def rate_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.daily_changes(_fetches(spark, data_dir))
 
 
-def rates_daily_backfill(spark: SparkSession, data_dir: str, days_per_run: int = 21) -> DataFrame:
+def rates_daily_backfill(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Backfill the daily CSV files for all requested days, in resumed runs, and count what they hold."""
     requested = load(spark, data_dir, "rate_documents").select(F.min("request_date"), F.max("request_date"))
     first_day, last_day = requested.first()
     if first_day is None:
         return empty_table(spark, SUMMARY)
     source, output = input_path(data_dir, "rate_documents"), run_folder(spark, "rates")
+    days_per_run = math.ceil(((last_day - first_day).days + 1) / runs)
     return jobs.backfill_csv(spark, source, output, first_day, last_day, days_per_run=days_per_run)
 
 

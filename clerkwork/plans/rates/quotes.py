@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from clerkwork.functions.dates import days_between, dotted_date
+from clerkwork.functions.dates import date_literal, days_between, dotted_date
 from clerkwork.functions.text import decimal_comma, empty_to_null, matches
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.operators.rules import Rules, failing, passing
@@ -52,9 +52,9 @@ def business_day_series(fetches: DataFrame, first_day: date, last_day: date) ->
 
     Each quote is expanded over the days until the next one, so no range join is needed.
     """
-    quotes = winning_quotes(parse_sheets(fetches)).where(F.col("rate_date") <= last_day)
-    until = F.coalesce(F.date_sub(F.lead("rate_date").over(_by_date()), 1), F.lit(last_day))
-    days = days_between(F.greatest("rate_date", F.lit(first_day)), F.col("until"))
+    quotes = winning_quotes(parse_sheets(fetches)).where(F.col("rate_date") <= date_literal(last_day))
+    until = F.coalesce(F.date_sub(F.lead("rate_date").over(_by_date()), 1), date_literal(last_day))
+    days = days_between(F.greatest("rate_date", date_literal(first_day)), F.col("until"))
     return business_days(
         quotes.withColumn("until", until).select(
             *SERIES, F.explode(days).alias("day"), "rate_date", _unit_rate().alias("unit_rate")

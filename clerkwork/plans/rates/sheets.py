@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.dates import days_between, dotted_date
+from clerkwork.functions.dates import date_literal, days_between, dotted_date, in_range
 from clerkwork.functions.text import decimal_comma, empty_to_null, fill_template, has_text
 from clerkwork.operators.columns import evaluate_once
 from clerkwork.operators.rules import first_failure
@@ -104,11 +104,11 @@ def missing_requests(
     """The feeds and days that no fetch has brought a valid, non-empty sheet for, with the address to ask."""
     usable = F.col("reason").isNull() & (F.array_size("currencies") > 0)
     tried = (
-        parse_sheets(fetches.where(F.col("request_date").between(first_day, last_day)))
+        parse_sheets(fetches.where(in_range(F.col("request_date"), first_day, last_day)))
         .groupBy("feed_id", F.col("request_date").alias("day"))
         .agg(F.count("*").alias("attempts"), F.bool_or(usable).alias("served"))
     )
-    days = F.explode(days_between(F.lit(first_day), F.lit(last_day)))
+    days = F.explode(days_between(date_literal(first_day), date_literal(last_day)))
     wanted = feeds.select("feed_id").distinct().withColumn("day", days)
     address = fill_template(template, feed_id=F.col("feed_id"), day=F.col("day"))
     return (

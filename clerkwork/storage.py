@@ -49,6 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time, so that any use of it on zoneless times shows.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

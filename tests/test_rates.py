@@ -193,6 +193,13 @@ def test_backfill_resumes_and_redoes_single_days(spark, folder):
     assert files(MARCH[1]) == first_day_files
 
 
+def test_a_placeholder_request_date_only_adds_empty_days(spark, tmp_path):
+    fetches = [rate_fetch(1, GOOD, requested=date(1900, 1, 1)), rate_fetch(2, GOOD, requested=MARCH[1])]
+    days = queries.rates_daily_backfill(spark, Tables.write(tmp_path, rate_documents=fetches).path)
+    assert days.count() == (MARCH[1] - date(1900, 1, 1)).days + 1
+    assert_rows(days.where("feeds + lines > 0"), [(date(1900, 1, 1), 1, 1), (MARCH[1], 1, 1)])
+
+
 def test_reports_of_no_fetches_are_empty(spark, tmp_path):
     path = Tables.write(tmp_path, rate_documents=[]).path
     for report in (queries.rates_daily_backfill, queries.rate_backfill_requests, queries.business_day_rates):
