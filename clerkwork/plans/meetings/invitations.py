@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import week_start
+from clerkwork.functions.sketches import distinct_estimate, distinct_sketch
 from clerkwork.functions.text import flag_contains, has_text
 from clerkwork.operators.ranking import top_k_per_group
 from clerkwork.operators.rules import Rules, first_failure, passing
@@ -17,9 +18,6 @@ DECLINED = "decline"
 OCCURRENCE = ["meeting_id", "meeting_start_dttm"]
 INVITATION = [*OCCURRENCE, "member"]
 
-# 2**14 registers: a sketch stays under 9 KB and has a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 
 def invitation_rules() -> Rules:
     """What an invitation needs in order to count, in the order in which failures are reported."""
@@ -78,7 +76,7 @@ def weekly_invitee_sketches(meetings: DataFrame) -> DataFrame:
     return (
         kept_invitations(meetings)
         .groupBy("domain", week_start(F.col("meeting_start_dttm")).alias("week_start"))
-        .agg(F.count("*").alias("invitations"), F.hll_sketch_agg("member", SKETCH_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("invitations"), distinct_sketch(F.col("member")).alias("sketch"))
     )
 
 
@@ -89,5 +87,5 @@ def invitee_estimates(sketches: DataFrame) -> DataFrame:
     """
     return sketches.groupingSets([["domain", "week_start"], ["domain"]], "domain", "week_start").agg(
         F.sum("invitations").alias("invitations"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("invitees"),
+        distinct_estimate(F.col("sketch")).alias("invitees"),
     )

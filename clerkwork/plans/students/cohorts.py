@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import in_year
 from clerkwork.functions.numbers import floor_percent
+from clerkwork.functions.sketches import distinct_estimate, distinct_sketch
 from clerkwork.operators.joins import attach
 
 COHORT_YEAR = 2000
 
-# 2**14 registers: a sketch stays under 9 KB and has a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 
 def overall_share(enrolments: DataFrame, students: DataFrame, year: int = COHORT_YEAR) -> DataFrame:
     """One row: the ``percent`` of enrolled students born in ``year``, or null if there are none."""
@@ -49,13 +47,13 @@ def year_sketches(enrolments: DataFrame, students: DataFrame) -> DataFrame:
     return (
         _with_birth_year(enrolments, students)
         .groupBy("birth_year")
-        .agg(F.sum("enrolments").alias("enrolments"), F.hll_sketch_agg("student", SKETCH_PRECISION).alias("sketch"))
+        .agg(F.sum("enrolments").alias("enrolments"), distinct_sketch(F.col("student")).alias("sketch"))
     )
 
 
 def estimated_shares(sketches: DataFrame) -> DataFrame:
     """Estimated students and share per birth year, from any number of ``year_sketches`` rows."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    estimate = distinct_estimate(F.col("sketch"))
     years = sketches.groupBy("birth_year").agg(F.sum("enrolments").alias("enrolments"), estimate.alias("students"))
     return _with_share_of(years, sketches.select(estimate))
 

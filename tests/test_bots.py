@@ -1,3 +1,4 @@
+import math
 from statistics import fmean
 
 import pytest
@@ -36,6 +37,28 @@ def saved(spark, sample, tmp_path_factory):
     return fitted, f"{scratch}/model"
 
 
+@pytest.fixture(scope="module")
+def made_up(tmp_path_factory):
+    """Sessions in which every fast one is a bot, with odd rows and, among the new ones, copies."""
+    clean = [session(number, rate=20.0 * (number % 3 == 0), is_bot=int(number % 3 == 0)) for number in range(150)]
+    odd = [session(200, "partner"), session(201, platform=None), session(202, rate=math.inf), session(203, rate=None)]
+    new = [session(300, rate=25.0), *[session(301, rate=0.0)] * 3, session(302, "premium"), *odd]
+    labelled_rows = [*clean, *odd, session(204, is_bot=None), session(205, is_bot=2)]
+    folder = tmp_path_factory.mktemp("sessions")
+    return Tables.write(folder, session_stats=labelled_rows, new_sessions=[row[:-1] for row in new]).path
+
+
+def test_a_plain_rule_is_learnt_by_every_learner_and_odd_rows_are_left_out(spark, made_up):
+    assert_rows(queries.bot_fit(spark, made_up), [(150, 2, 3, 1.0, 1.0, 2 / 3)])
+    assert queries.bot_fit_boosted(spark, made_up).where("prediction = is_bot").count() == 150
+    comparison = queries.bot_learner_comparison(spark, made_up)
+    assert_rows(comparison.where("chosen"), [("boosted", 2, 3, 150, 1.0, True)])
+
+
+def test_traffic_leaves_out_copies_and_unseen_categories(spark, made_up):
+    assert_rows(queries.bot_traffic_summary(spark, made_up), [("web", "guest", 2, 0, 1, 0, 50)])
+
+
 def test_features_equal_their_sql(spark, tables):
     tables.assert_matches(queries.session_features(spark, tables.path), sql.SESSION_FEATURES_SQL)
 

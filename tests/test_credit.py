@@ -39,6 +39,39 @@ def amount_baseline(sample):
     return len(training), test, root_mean_square(row["credit_amount"] - mean for row in test)
 
 
+@pytest.fixture(scope="module")
+def made_up(tmp_path_factory):
+    """400 training and 100 test applicants who follow one rule, and odd rows in both datasets."""
+    rows = [applicant(number, "train" if number < 400 else "test", age=19 + number % 2) for number in range(500)]
+    flaws = [{"sex": "Male"}, {"sex": ""}, {"married": None}, {"salary": math.nan}, {"credit_amount": math.inf}]
+    flaws += [{"is_credit_closed": None}, {"is_credit_closed": 2}]
+    for offset, dataset in [(1000, "train"), (2000, "test")]:
+        rows += [applicant(offset + number, dataset, **flaw) for number, flaw in enumerate(flaws)]
+    rows.append(applicant(3000, "archive"))
+    return Tables.write(tmp_path_factory.mktemp("credit"), credit_applications=rows).path
+
+
+def test_a_plain_rule_is_learnt_and_odd_rows_are_left_out(spark, made_up):
+    report = queries.credit_scoring(spark, made_up).first()
+    assert (report.train_rows, report.test_rows, report.baseline_accuracy) == (400, 100, pytest.approx(0.52))
+    assert report.accuracy > 0.95
+    segments = queries.credit_scoring_by_segment(spark, made_up)
+    assert_rows(
+        segments.select("sex", "age_band", "applicants", "repaid"), [("male", 10, 50, 24), ("male", 20, 50, 24)]
+    )
+
+
+def test_each_model_leaves_out_only_the_rows_it_cannot_use(spark, made_up):
+    winners = queries.credit_tuning_report(spark, made_up).where("chosen")
+    assert_rows(winners.select("model", "usable_rows"), [("scoring", 400), ("amount", 402)])
+    assert queries.credit_amount_predictions(spark, made_up).count() == 102
+
+
+def test_constant_features_have_no_importance(spark, made_up):
+    used = queries.credit_feature_importance(spark, made_up).where("importance > 0")
+    assert {"salary"} <= {row.feature for row in used.collect()} <= {"salary", "credit_amount", "age"}
+
+
 def test_features_equal_their_sql(spark, tables):
     tables.assert_matches(queries.credit_features(spark, tables.path), sql.CREDIT_FEATURES_SQL)
 
