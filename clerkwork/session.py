@@ -43,8 +43,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], limit: int = 8) -> list:
-    """Run independent Spark actions side by side, at most ``limit`` at once; results keep their order."""
-    inherit = inheritable_thread_target(spark)
+    """Run independent Spark actions side by side, at most ``limit`` at once; results keep their order.
+
+    Each action gets its own copy of the caller's local properties, where Spark tracks the running query.
+    """
     with ThreadPoolExecutor(max_workers=limit) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
