@@ -3,35 +3,29 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators.joins import attach
 from clerkwork.storage import materialize
 
-EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected bigint edges ``(a, b)`` with its ``component``.
 
-    The label is some node of the component. Each pass merges every node into its neighbour with
-    the lowest random rank, which shrinks the graph by a constant share whatever its shape, so even
-    a long chain takes a logarithmic number of passes. A hub is safe too: its edges only meet in a
-    pre-aggregated minimum. Once at most ``edges_per_task`` edges are left, one task finishes them.
+    The label is some node of the component. Each pass merges every node into the node of lowest
+    random rank within two steps, until no edge is left. That shrinks the graph by a constant share
+    whatever its shape, so even a long chain takes a logarithmic number of passes, and a star takes
+    one. A hub is safe too: its edges only meet in pre-aggregated minima and in joins that can be split.
     """
     edges = materialize(edges.select("a", "b"))
     contractions = []
-    while edges.count() > edges_per_task:
+    while edges.count():
         contraction = materialize(_choose_representatives(edges, seed=len(contractions)))
         edges = materialize(_contract(edges, contraction))
         contractions.append(contraction)
 
-    labels = materialize(edges.repartition(1).mapInArrow(_label_remainder, "node bigint, component bigint"))
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for contraction in reversed(contractions):
         labelled = attach(contraction, labels.withColumnRenamed("node", "merged_into"), ["merged_into"], "left")
         labels = materialize(labelled.select("node", F.coalesce("component", "merged_into").alias("component")))
@@ -39,15 +33,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("offer"))
 
-    lower_end = F.least(ranked("a"), ranked("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("choice"))
-        .groupBy("node")
-        .agg(F.min_by("choice.node", "choice.rank").alias("merged_into"))
-    )
+    ends = F.explode(F.array("a", "b"))
+    nearest = lowest(edges.select("a", "b", ends.alias("node")).select("node", ends.alias("offer")))
+    passed_on = attach(edges.select("a", "b", ends.alias("node")), nearest, ["node"])
+    return lowest(passed_on.select(ends.alias("node"), "offer")).toDF("node", "merged_into")
 
 
 def _contract(edges: DataFrame, contraction: DataFrame) -> DataFrame:
@@ -58,18 +50,3 @@ def _contract(edges: DataFrame, contraction: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        roots = root[ends]
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

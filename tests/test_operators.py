@@ -97,14 +97,13 @@ def components_by_search(edges):
     return components
 
 
-@pytest.mark.parametrize("edges_per_task", [10, 1_000_000])
-def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     draw = random.Random(1)
     chain = [(node, node + 1) for node in range(600)]
     star = [(-1, 2**40 + leaf) for leaf in range(200)]
     loose = [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(220)]
     edges = [*chain, *star, *loose, (7, 7), (-9, -9), (1, 0)]
-    labels = connected_components(frame(spark, edges, PAIRS), edges_per_task)
+    labels = connected_components(frame(spark, edges, PAIRS))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(found, [(nodes,) for nodes in components_by_search(edges)])
 
