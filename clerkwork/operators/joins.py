@@ -19,13 +19,18 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return _join(rows, summary.hint("merge"), keys, how)
 
 
-def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with a stored table of short, distinct ``keys``.
+def attach_checked(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``attach``, for a stored ``summary`` of short rows, which is counted first.
 
-    They are counted first. Few are broadcast, which leaves ``rows`` where they are; many are shuffled.
+    Few rows are broadcast, which leaves ``rows`` where they are; many are shuffled.
     """
-    few = keys.count() <= MAX_BROADCAST_KEYS
-    return _join(rows, keys.hint("broadcast" if few else "merge"), keys.columns, how)
+    few = summary.count() <= MAX_BROADCAST_KEYS
+    return _join(rows, summary.hint("broadcast" if few else "merge"), keys, how)
+
+
+def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a stored table of short, distinct ``keys``."""
+    return attach_checked(rows, keys, keys.columns, how)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -77,12 +77,15 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """The note left by ``write_marker``, or '' if there is none."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return ""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
