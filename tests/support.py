@@ -23,7 +23,10 @@ class Tables:
         self._duckdb = duckdb.connect()
         for name in TABLES:
             if (folder / f"{name}.parquet").exists():
-                self._duckdb.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+                self.add_view(name)
+
+    def add_view(self, name: str) -> None:
+        self._duckdb.read_parquet(f"{self.path}/{name}.parquet").create_view(name)
 
     @classmethod
     def write(cls, folder: Path, **rows: Iterable) -> "Tables":
