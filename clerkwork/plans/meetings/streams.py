@@ -15,7 +15,7 @@ from clerkwork.sinks.deliveries import append_once
 from clerkwork.sinks.merged import MergedTable, by_week
 from clerkwork.sources import workbooks
 from clerkwork.storage import materialize
-from clerkwork.streaming.arrivals import arriving_files, arriving_rows
+from clerkwork.streaming.arrivals import arriving_rows, start_file_batches
 from clerkwork.streaming.batches import Pace, start_batches
 from clerkwork.streaming.first_arrivals import first_arrivals
 
@@ -48,7 +48,7 @@ def load_arriving_workbooks(
             ],
         )
 
-    return start_batches(arriving_files(spark, inbox, workbooks.PATTERN, pace.files_per_batch), handle, progress, pace)
+    return start_file_batches(spark, inbox, workbooks.PATTERN, handle, progress, pace)
 
 
 def roster_table(spark: SparkSession, target: str) -> MergedTable:

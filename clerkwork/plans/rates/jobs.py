@@ -15,7 +15,7 @@ from clerkwork.sinks.csv import read_csv, write_csv
 from clerkwork.sinks.merged import MergedTable, by_day, by_week
 from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
 from clerkwork.sources import http
-from clerkwork.sources.files import open_files
+from clerkwork.sources.files import read_folder
 from clerkwork.sources.tables import inline_rows, read_table
 from clerkwork.storage import materialize, require_separate
 
@@ -69,8 +69,7 @@ def convert_sheets(spark: SparkSession, source: str, output: str, quarantine: st
     Invalid sheets give no lines and go to the quarantine table whole, with a reason.
     """
     require_separate(spark, source, output, quarantine)
-    with open_files(spark, source, SHEET_FILES) as files:
-        parsed = materialize(sheets.parse_sheets(files.withColumnRenamed("content", "body")))
+    parsed = materialize(sheets.parse_sheets(read_folder(spark, source, SHEET_FILES).withColumnRenamed("content", "body")))
     run_together(
         spark,
         [

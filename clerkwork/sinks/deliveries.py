@@ -6,13 +6,17 @@ from pyspark.sql.types import StructType
 from clerkwork.storage import exists, make_folder, rename
 
 
+def delivery_path(folder: str, delivery: str) -> str:
+    return f"{folder}/delivery={delivery}"
+
+
 def append_once(rows: DataFrame, folder: str, delivery: str) -> None:
     """Add ``rows`` as the subfolder ``delivery=<name>``, unless an earlier attempt already did.
 
     The rows are written under a hidden name and then renamed, so on a file system with atomic
     renames a reader sees a delivery whole or not at all. Rows already in the folder are kept.
     """
-    spark, final, hidden = rows.sparkSession, f"{folder}/delivery={delivery}", f"{folder}/.writing-{delivery}"
+    spark, final, hidden = rows.sparkSession, delivery_path(folder, delivery), f"{folder}/.writing-{delivery}"
     if not exists(spark, final):
         rows.write.mode("overwrite").parquet(hidden)
         rename(spark, hidden, final)

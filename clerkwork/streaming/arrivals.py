@@ -1,28 +1,55 @@
 """Streams of the files that land in a folder."""
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from clerkwork.schemas import BIGINT, BINARY, TEXT, schema_of
+from clerkwork.operators.joins import attach
+from clerkwork.sinks.deliveries import append_once, delivery_path, read_deliveries
+from clerkwork.sources.files import LISTING, list_files, read_files
+from clerkwork.storage import exists, materialize
+from clerkwork.streaming.batches import Pace, start_batches
 
 # By default Spark ignores a file that is a week older than the newest one. No file may be too late.
 MAX_FILE_AGE = "36500d"
 
-BINARY_FILES = schema_of(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BINARY)
-
 
 def arriving_rows(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     """The rows of the Parquet files that land in ``inbox``."""
-    return _reader(spark, schema, files_per_batch).parquet(inbox)
-
-
-def arriving_files(spark: SparkSession, inbox: str, pattern: str, files_per_batch: int | None) -> DataFrame:
-    """``path`` and ``content`` of the files that land in ``inbox``. Spark passes over files of length zero."""
-    reader = _reader(spark, BINARY_FILES, files_per_batch)
-    return reader.load(inbox, format="binaryFile", pathGlobFilter=pattern).select("path", "content")
-
-
-def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True)
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(inbox)
+
+
+def start_file_batches(
+    spark: SparkSession, inbox: str, pattern: str, handle: Callable[[DataFrame, str], None], progress: str, pace: Pace
+) -> StreamingQuery:
+    """Call ``handle(files, name)`` with ``path`` and ``content`` of each file that lands in ``inbox``, once.
+
+    The stream itself only ticks. On each tick the folder is listed, and the files not yet in the ledger
+    ``<progress>/files`` are entered under a batch's name before they are handled; so a repeated tick
+    hands over the same files under the same names. An empty file that is filled later counts as new.
+    """
+    ledger = f"{progress}/files"
+
+    def keyed(files: DataFrame) -> DataFrame:
+        return files.withColumn("empty", F.col("length") == 0)
+
+    def on_tick(_: DataFrame, tick: str) -> None:
+        listed = keyed(list_files(spark, inbox, pattern))
+        for name in (f"{tick}-{number}" for number in count()):
+            if not exists(spark, delivery_path(ledger, name)):
+                entered = keyed(read_deliveries(spark, ledger, LISTING)).select("name", "empty")
+                new = attach(listed, entered, entered.columns, "left_anti").drop("empty")
+                if pace.files_per_batch is not None:
+                    new = new.orderBy("modified", "name").limit(pace.files_per_batch)
+                new = materialize(new)
+                if new.isEmpty():
+                    return
+                append_once(new, ledger, name)
+            handle(read_files(read_deliveries(spark, delivery_path(ledger, name), LISTING), inbox), name)
+
+    return start_batches(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), on_tick, progress, pace)

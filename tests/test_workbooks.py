@@ -161,10 +161,11 @@ def test_a_load_replaces_the_table_and_quarantines_what_it_leaves_out(spark, fol
     put(folder("in"), "first week.xlsx", export(invitation(), invitation(tabnum="a word")))
     put(folder("in"), "empty 100%.XLSX", b"")
     put(folder("in"), "notes.txt", b"not a workbook")
+    put(folder("in/_late"), "_4.xlsx", export(invitation(tabnum=4)))
     for _ in range(2):
         table = jobs.load_workbooks(spark, folder("in"), "calendar.loaded", folder("quarantine"))
         assert table.schema.simpleString() == MEETINGS.simpleString()
-        assert_rows(table, [as_row(invitation())])
+        assert_rows(table, [as_row(invitation()), as_row(invitation(tabnum=4))])
     rejects = spark.read.parquet(folder("quarantine")).collect()
     assert_rows(
         [(row.path.rpartition("/")[2], row.reason) for row in rejects],
@@ -202,9 +203,16 @@ def test_arriving_workbooks_are_loaded_exactly_once(spark, folder):
     put(folder("in"), "1.xlsx", export(invitation(), invitation()))
     put(folder("in"), "2-cut-off.xlsx", export(invitation())[:100])
     put(folder("in"), "3-march.xlsx", export(invitation(), invitation()))
-    assert_rows(run(), [(1, 2), (1, 2), (3, 2), (3, 2)])
+    put(folder("in"), "_5.xlsx", export(invitation(tabnum=7)))
+    put(folder("in"), "6.xlsx", b"")
+    loaded = [(1, 2), (1, 2), (3, 2), (3, 2), (None, 7)]
+    assert_rows(run(), loaded)
     repeat_last_batch(folder("progress"))
     put(folder("in"), "4.xlsx", export(invitation(tabnum=5)))
+    put(folder("in"), "8.xlsx", b"")
+    assert_rows(run(), [*loaded, (4, 5)])
+    put(folder("in"), "6.xlsx", export(invitation(tabnum=6)))
     for _ in range(2):
-        assert_rows(run(), [(1, 2), (1, 2), (3, 2), (3, 2), (4, 5)])
-    assert_rows(spark.read.parquet(folder("quarantine")).select("file_id", "reason"), [(2, "unreadable")])
+        assert_rows(run(), [*loaded, (4, 5), (6, 6)])
+    rejects = spark.read.parquet(folder("quarantine")).select("file_id", "reason")
+    assert_rows(rejects, [(2, "unreadable"), (6, "unreadable"), (8, "unreadable")])
