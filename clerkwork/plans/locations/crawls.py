@@ -43,13 +43,13 @@ def parse_pages(responses: DataFrame) -> DataFrame:
             "no_residents": F.forall(results, lambda item: item["residents"].isNotNull()),
         }
     )
-    good = F.col("reason").isNull()
+    good, declared = F.col("reason").isNull(), declared_pages(F.col("body"), F.col("document.info"))
     return (
         evaluate_once(responses, "document", parse_json(F.when(answered, F.col("body")), PAGE))
         .withColumn("reason", reason)
         .withColumns(
             {
-                "declared_pages": F.when(good & (F.col("page") == 1), declared_pages(F.col("document.info"))),
+                "declared_pages": F.when(good & (F.col("page") == 1), declared),
                 "items": F.when(good, F.transform(results, _counted)),
                 "body": F.when(~good, F.col("body")),
             }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from clerkwork.schemas import BOOLEAN, TEXT, schema_of
+from clerkwork.schemas import BIGINT, TEXT, schema_of
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,13 +22,15 @@ def parse_json(body: Column, schema: StructType) -> Column:
     """The document as a struct, or null unless ``body`` is one JSON object whose fields fit ``schema``.
 
     ``from_json`` stops after the first value and accepts whatever follows it. The body is parsed
-    inside an envelope, whose last field is only reached if nothing does.
+    inside an envelope, whose last field is only reached if nothing does. That field holds the body's
+    own hash, so no body can supply it.
     """
-    envelope = schema_of(documents=ArrayType(schema), closed=BOOLEAN, damage=TEXT)
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
+    envelope = schema_of(documents=ArrayType(schema), seal=BIGINT, damage=TEXT)
+    seal = F.xxhash64(body)
+    wrapped = F.concat(F.lit('{"documents":['), body, F.lit('],"seal":'), seal, F.lit("}"))
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["damage"].isNull() & parsed["closed"] & (F.array_size(parsed["documents"]) == 1)
+        intact = parsed["damage"].isNull() & (parsed["seal"] == seal) & (F.array_size(parsed["documents"]) == 1)
         return F.when(intact, parsed["documents"][0])
 
     return F.transform(F.array(F.from_json(wrapped, envelope, STRICT_JSON)), unwrap)[0]

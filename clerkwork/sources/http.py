@@ -1,5 +1,6 @@
 """Fetch a table of addresses from inside Spark tasks, without flooding the service."""
 
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -24,6 +25,10 @@ MAX_REQUESTS = 8
 TIMEOUT_SECONDS = 30
 ANSWERS_PER_BATCH = 256
 
+# The pauses before each further attempt, and the answers that are worth one; None is no answer.
+RETRY_SECONDS = (0.2, 0.6)
+PASSING_TROUBLE = {None, 408, 429, 500, 502, 503, 504}
+
 
 def http_get(address: str) -> tuple[int | None, bytes | None]:
     """The status and content at an http, https or file address."""
@@ -37,8 +42,9 @@ def http_get(address: str) -> tuple[int | None, bytes | None]:
 def fetch_all(requests: DataFrame, fetch: Fetch = http_get, max_requests: int = MAX_REQUESTS) -> DataFrame:
     """Add ``fetched_at`` in UTC, ``http_status`` and ``content`` for every ``address``.
 
-    There are ``max_requests`` tasks, and each asks for one address at a time. Every action on the
-    result asks again, so store it before using it.
+    There are ``max_requests`` tasks, and each asks for one address at a time. Addresses that met
+    passing trouble are asked again after the others, twice at most, and the last answer counts. Every
+    action on the result asks again, so store it before using it.
     """
     answer_type = pa.struct(to_arrow_schema(ANSWER))
     answered = StructType([*requests.schema, *ANSWER])
@@ -51,11 +57,20 @@ def fetch_all(requests: DataFrame, fetch: Fetch = http_get, max_requests: int =
             status, content = None, None
         return datetime.now(UTC).replace(tzinfo=None), status, content
 
+    def answer_all(addresses: list[str]) -> list[tuple]:
+        answers = [answer(address) for address in addresses]
+        for pause in RETRY_SECONDS:
+            troubled = [index for index, (_, status, _) in enumerate(answers) if status in PASSING_TROUBLE]
+            time.sleep(pause if troubled else 0)
+            for index in troubled:
+                answers[index] = answer(addresses[index])
+        return answers
+
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ANSWERS_PER_BATCH):
                 asked = batch.slice(start, ANSWERS_PER_BATCH)
-                answers = pa.array([answer(address) for address in asked["address"].to_pylist()], answer_type)
+                answers = pa.array(answer_all(asked["address"].to_pylist()), answer_type)
                 yield pa.record_batch([*asked.columns, *answers.flatten()], names=names)
 
     return requests.repartition(max_requests, "address").mapInArrow(fetch_partition, answered)

@@ -34,10 +34,13 @@ class PagedRead:
     failures: DataFrame
 
 
-def declared_pages(info: Column) -> Column:
-    """``pages`` of the JSON text ``info``, or null unless it is an integer of at least 1."""
+def declared_pages(body: Column, info: Column) -> Column:
+    """``info.pages`` of a page, or null unless ``info`` is an object and that an integer of at least 1.
+
+    ``info`` is the field as text, which no longer tells an object from a string; the body does.
+    """
     pages = parse_json(info, schema_of(pages=INT))["pages"]
-    return F.when(pages >= 1, pages)
+    return F.when((pages >= 1) & F.get_json_object(body, "$.info.pages").isNotNull(), pages)
 
 
 def read_paged_service(
@@ -88,7 +91,7 @@ def _summarise(responses: DataFrame) -> DataFrame:
         "crawl_id",
         "page",
         problem.alias("problem"),
-        declared_pages(F.col("document.info")).alias("declared"),
+        declared_pages(F.col("body"), F.col("document.info")).alias("declared"),
         F.array_size(results).alias("items"),
         parse_json(F.get(results, 0), schema_of(id=BIGINT))["id"].alias("first_id"),
     )

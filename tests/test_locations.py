@@ -69,6 +69,8 @@ def test_only_well_formed_pages_are_good(spark):
         *(page(location(1), {**location(2), "residents": residents}) for residents in (None, "many", 3, {})),
         *(page(location(key)) for key in ("1", "", 1.5, True, [1])),
         *(page(location(1), pages=count) for count in (None, 0, -1, "1", 1.5, True)),
+        *(f'{good}],"{field}}} <html>' for field in ('closed":true', 'seal":0')),
+        json.dumps({"info": '{"pages":1}', "results": []}),
     ]
     accepted = [good, f"\n {json.dumps(json.loads(good), indent=1)}\n", page({"residents": [None, {}, 1], "name": 5})]
     rows = [response(number, number, 1, body) for number, body in enumerate([*accepted, *bad])]
@@ -101,7 +103,7 @@ def test_a_service_is_crawled_and_its_stored_pages_feed_the_ranking(spark, folde
     assert_rows(top.select("crawl_id", "position", "id"), [(8, 1, 5), (8, 2, 4), (8, 3, 3)])
 
 
-def test_failed_crawls_are_reported_and_no_page_is_requested_twice(spark, folder):
+def test_failed_crawls_are_reported_and_only_troubled_pages_are_requested_again(spark, folder):
     service = {
         "1/1": (200, page("not an object", pages=2)),
         "1/2": (200, page()),
@@ -136,7 +138,25 @@ def test_failed_crawls_are_reported_and_no_page_is_requested_twice(spark, folder
             (6, 1, "no answer"),
         ],
     )
-    assert sorted(log.read_text().split()) == sorted({*service, "3/2000000000", "6/1"} - {"1/3"})
+    troubled = ["2/2", "3/2000000000", "6/1"]
+    assert sorted(log.read_text().split()) == sorted([*service.keys() - {"1/3", "2/2"}, *troubled * 3])
+
+
+def test_a_service_that_fails_once_on_every_page_still_gives_a_complete_crawl(spark, folder):
+    asked = Path(folder("asked"))
+    asked.mkdir()
+    body = page(location(1), pages=4).encode()
+
+    def fetch(address):
+        if (asked / address).exists():
+            return 200, body
+        (asked / address).touch()
+        if address == "2":
+            raise TimeoutError
+        return 503, b""
+
+    crawls = frame(spark, [(1,)], schema_of(crawl_id=BIGINT))
+    assert jobs.fetch_crawls(crawls, "{page}", folder("store"), fetch=fetch).count() == 4
 
 
 def test_a_leader_whose_count_falls_drops_out(spark, folder):
