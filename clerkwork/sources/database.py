@@ -1,14 +1,18 @@
 """Read tables of a relational database through JDBC."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SETTINGS_PREFIX = "spark.clerkwork.database"
 FETCH_SIZE = 20_000
+HISTOGRAM_CELLS = 256
+CELLS_PER_RANGE = 8
 
 
 @dataclass(frozen=True)
@@ -48,26 +52,44 @@ def read_in_ranges(
 ) -> DataFrame:
     """A whole table, read in ranges of the integer column ``key`` over several connections at once.
 
-    The first range is open below and takes the nulls, and the last is open above, so each row is
-    read once wherever the ``bounds`` lie. By default they are the key's quantiles, which cost one
-    read of that column but keep the ranges even when a stray id is huge.
+    The nulls are a range of their own, and the others are open at both ends, so each row is read once
+    wherever the ``bounds`` lie. By default they are the key's quantiles, as counted by the database.
     """
     rows, value = database_table(spark, database, table), F.col(key)
-    cuts = sorted(set(_quantiles(rows, key, database.max_connections) if bounds is None else bounds))
+    cuts = sorted(set(key_quantiles(spark, database, table, key) if bounds is None else bounds))
     if not cuts:
         return rows
-    ranges = [
-        value.isNull() | (value < cuts[0]),
-        *((value >= low) & (value < high) for low, high in zip(cuts, cuts[1:])),
-        value >= cuts[-1],
-    ]
+    between = ((value >= low) & (value < high) for low, high in pairwise(cuts))
+    ranges = [value.isNull(), value < cuts[0], *between, value >= cuts[-1]]
     return reduce(DataFrame.unionByName, map(rows.where, ranges)).coalesce(database.max_connections)
 
 
-def _quantiles(rows: DataFrame, key: str, ranges: int) -> list[int]:
-    if ranges < 2:
+def key_quantiles(spark: SparkSession, database: Database, table: str, key: str) -> list[int]:
+    """Bounds that cut the keys into one even range per connection; only histograms leave the database.
+
+    A cell that holds too many rows is counted again in finer cells between its own extremes, so a
+    stray huge id costs one more query and does not unbalance the ranges.
+    """
+    if database.max_connections < 2:
         return []
-    shares = [step / ranges for step in range(1, ranges)]
-    # The largest 64-bit integers round up to 2**63 as doubles, which is no longer one of them.
-    found = rows.select(F.percentile_approx(F.col(key).cast("double"), shares)).first()[0]
-    return [min(int(bound), 2**63 - 1) for bound in found or []]
+    column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(key)
+
+    def histogram(source: str, grouping: str = "") -> list[tuple[int, int, int]]:
+        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS n FROM {source} {grouping}"
+        cells = database_table(spark, database, f"({query}) cells").collect()
+        return sorted(tuple(map(int, cell)) for cell in cells if cell[2])
+
+    def refined(low: int, high: int, rows: int) -> list[tuple[int, int, int]]:
+        if low == high or rows * database.max_connections * CELLS_PER_RANGE <= total:
+            return [(low, high, rows)]
+        cell = f"FLOOR({column} / {(high - low) // HISTOGRAM_CELLS + 1}) AS cell"
+        inside = f"{column} >= {low} AND {column} <= {high}"
+        cells = histogram(f"(SELECT {column}, {cell} FROM {table} WHERE {inside}) placed", "GROUP BY cell")
+        return cells if len(cells) < 2 else [part for cell in cells for part in refined(*cell)]
+
+    whole = histogram(table)
+    total = sum(rows for *_, rows in whole)
+    cells = [part for cell in whole for part in refined(*cell)]
+    before = list(accumulate((rows for *_, rows in cells), initial=0))
+    places = (bisect_left(before, total * step / database.max_connections) for step in range(1, database.max_connections))
+    return [cells[place][0] for place in places if place < len(cells)]

@@ -14,6 +14,7 @@ from clerkwork.schemas import ARTICLES, MEETINGS
 from clerkwork.session import temporary_settings
 from clerkwork.sinks import database as database_sink
 from clerkwork.sinks.database import replace_database_table
+from clerkwork.sources import database as database_source
 from clerkwork.sources.database import SETTINGS_PREFIX, Database, read_in_ranges
 from tests.builders import export, invitation
 from tests.support import assert_rows, frame, plan_of, write_rows
@@ -65,6 +66,21 @@ def test_stray_ids_do_not_unbalance_the_ranges(spark, articles):
     assert max(size for _, size in sizes) <= 14
 
 
+def test_finding_the_bounds_moves_only_a_few_rows(spark, database, monkeypatch):
+    skewed = spark.range(20_000).select((F.col("id") * F.col("id")).alias("id"))
+    replace_database_table(skewed, database, "squares")
+    moved, read = [], database_source.database_table
+
+    def counted(*arguments):
+        moved.append(read(*arguments).count())
+        return read(*arguments)
+
+    monkeypatch.setattr(database_source, "database_table", counted)
+    bounds = database_source.key_quantiles(spark, database, "squares", "id")
+    assert [bound**0.5 for bound in bounds] == pytest.approx([5_000, 10_000, 15_000], abs=700)
+    assert sum(moved) < 1_000
+
+
 def test_a_table_is_copied_out(spark, articles, folder):
     assert_rows(copy_database_table(spark, "test", "articles", folder("copy")), ODD_ARTICLES)
 
