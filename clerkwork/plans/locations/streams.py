@@ -1,10 +1,12 @@
 """The streaming entry point for location pages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clerkwork.operators.ranking import distinct_on, top_k
+from clerkwork.operators.ranking import distinct_on, top_k, top_k_per_group
 from clerkwork.plans.locations.crawls import items_of, parse_pages
 from clerkwork.plans.locations.rankings import TOP, most_residents_first
 from clerkwork.schemas import BIGINT, INT, LOCATION_PAGES, TEXT, TIME, schema_of
@@ -34,15 +36,21 @@ def maintain_top_locations(
     """Keep the most populated locations in ``<target>/top`` current as pages land.
 
     Counts can fall, so any location may come to lead: ``<target>/locations`` keeps the newest count
-    of them all. Crawls need not be complete, and bad responses are set aside.
+    of them all. Each bucket's own leaders are kept too, so a batch reads only the buckets it touches.
+    Crawls need not be complete, and bad responses are set aside.
     """
-    locations = MergedTable(spark, f"{target}/locations", CURRENT_LOCATIONS, by_id("id", buckets))
+    layout = by_id("id", buckets)
+    locations = MergedTable(spark, f"{target}/locations", CURRENT_LOCATIONS, layout)
+    same_layout_and_k = replace(layout, description=f"{layout.description}, {k} leaders each")
+    leaders = MergedTable(spark, f"{target}/leaders", CURRENT_LOCATIONS, same_layout_and_k)
 
     def update_leaders(pages: DataFrame) -> None:
         items = items_of(pages, *NEWEST_FETCH).where(F.col("id").isNotNull())
         newest = materialize(distinct_on(items, ["id"], [*map(F.desc, NEWEST_FETCH), "place"]))
         locations.upsert(newest, ["id"], NEWEST_FETCH)
-        rebuild_table(top_k(locations.read(), most_residents_first(), k).select(*LEADERS.names), f"{target}/top")
+        touched = locations.read(near=newest).withColumn("bucket", layout.value)
+        leaders.rewrite(newest, lambda _: top_k_per_group(touched, ["bucket"], most_residents_first(), k))
+        rebuild_table(top_k(leaders.read(), most_residents_first(), k).select(*LEADERS.names), f"{target}/top")
 
     def handle(responses: DataFrame, batch: str) -> None:
         pages = materialize(parse_pages(responses))

@@ -7,12 +7,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from clerkwork.functions.dates import day_of
 from clerkwork.plans.meetings.invitations import INVITATION, kept_invitations
+from clerkwork.plans.meetings.jobs import meeting_table
 from clerkwork.plans.meetings.participants import ROSTER, combine_rosters, rosters_of
 from clerkwork.plans.meetings.workbooks import read_invitations
 from clerkwork.schemas import BIGINT, DATE, INT, MEETINGS, TEXT, schema_of, subset
 from clerkwork.session import run_together
 from clerkwork.sinks.deliveries import append_once
-from clerkwork.sinks.merged import MergedTable, by_week
+from clerkwork.sinks.merged import BUCKETS_PER_DAY, MergedTable, by_week
 from clerkwork.sources import workbooks
 from clerkwork.storage import materialize
 from clerkwork.streaming.arrivals import arriving_rows, start_file_batches
@@ -51,18 +52,18 @@ def load_arriving_workbooks(
     return start_file_batches(spark, inbox, workbooks.PATTERN, handle, progress, pace)
 
 
-def roster_table(spark: SparkSession, target: str) -> MergedTable:
-    return MergedTable(spark, target, ROSTERS, by_week("meeting_start_dttm"))
+def roster_table(spark: SparkSession, target: str, buckets: int = BUCKETS_PER_DAY) -> MergedTable:
+    return meeting_table(spark, target, ROSTERS, buckets)
 
 
 def maintain_rosters(
-    spark: SparkSession, inbox: str, target: str, progress: str, pace: Pace = Pace()
+    spark: SparkSession, inbox: str, target: str, progress: str, buckets: int = BUCKETS_PER_DAY, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep each meeting's roster current as invitations land, however late they come.
 
-    The stored rosters are the stream's only state, and a batch rewrites only the weeks it touches.
+    The stored rosters are the stream's only state, and a batch rewrites only the partitions it touches.
     """
-    table = roster_table(spark, target)
+    table = roster_table(spark, target, buckets)
 
     def handle(meetings: DataFrame, _batch: str) -> None:
         arrived = materialize(rosters_of(meetings).select(*ROSTERS.names))

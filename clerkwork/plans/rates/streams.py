@@ -17,7 +17,7 @@ LATEST_RATES = subset(quotes.QUOTES, "feed_id", "currency_id", "rate_date", "nom
 
 
 def latest_rate_table(spark: SparkSession, target: str, buckets: int = BUCKETS) -> MergedTable:
-    return MergedTable(spark, target, LATEST_RATES, by_id("feed_id", buckets))
+    return MergedTable(spark, target, LATEST_RATES, by_id("feed_id", buckets, ids_per_block=1))
 
 
 def maintain_latest_rates(

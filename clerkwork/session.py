@@ -15,6 +15,8 @@ SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Listing each partition of a table in a task of its own costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -1,5 +1,6 @@
 """A partitioned Parquet table that is updated by rewriting only the partitions a change touches."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,11 @@ from clerkwork.functions.dates import day_of, week_start
 from clerkwork.functions.numbers import quotient
 from clerkwork.operators.columns import conform
 from clerkwork.operators.ranking import keep_greatest
-from clerkwork.schemas import DATE, INT
-from clerkwork.storage import make_folder, read_marker, write_marker
+from clerkwork.schemas import DATE, INT, TEXT
+from clerkwork.storage import exists, make_folder, names_in, read_marker, rename, write_marker
 
 BUCKETS = 64
+BUCKETS_PER_DAY = 4
 IDS_PER_BLOCK = 4096
 PUBLISHING, IDLE = "publishing", "idle"
 
@@ -37,28 +39,34 @@ def by_week(column: str) -> Partitioning:
     return Partitioning("week", DATE, week_start(F.col(column)), f"week of {column}")
 
 
-def by_id(column: str, buckets: int = BUCKETS) -> Partitioning:
+def by_day_and_key(time: str, key: str, buckets: int = BUCKETS_PER_DAY) -> Partitioning:
+    """For tables whose days are large: a change rewrites one bucket of ``key`` within its day."""
+    part = F.concat(day_of(F.col(time)), F.lit("_"), F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return Partitioning("part", TEXT, part, f"day of {time} and {buckets} buckets of {key}")
+
+
+def by_id(column: str, buckets: int = BUCKETS, ids_per_block: int = IDS_PER_BLOCK) -> Partitioning:
     """For integer keys without a date. The more buckets, the less of the table a small change rewrites.
 
     Blocks of neighbouring ids share a bucket, because they tend to change together: the locations
     of one catalogue, or the employees hired in one month.
     """
-    bucket = F.pmod(F.xxhash64(quotient(F.col(column), IDS_PER_BLOCK)), F.lit(buckets)).cast("int")
-    return Partitioning("bucket", INT, bucket, f"{buckets} buckets of {column}")
+    bucket = F.pmod(F.xxhash64(quotient(F.col(column), ids_per_block)), F.lit(buckets)).cast("int")
+    return Partitioning("bucket", INT, bucket, f"{buckets} buckets of {column} in blocks of {ids_per_block}")
 
 
 class MergedTable:
     """The table is plain Parquet in ``<folder>/rows``, and is created if it is absent.
 
-    Spark swaps overwritten partitions one after the other, so a stop at the wrong moment could
-    lose one. The new content is therefore first written to ``<folder>/pending``. If the swap is cut
-    short, readers take those partitions from there and the next merge finishes it. One job at a
-    time may write.
+    New partitions are written once, to ``<folder>/pending``, and then renamed into place. If that is
+    cut short, readers take the remaining ones from there and the next merge finishes it. The partitions
+    they replace are kept in ``<folder>/replaced``, which needs a retention rule. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, partitioning: Partitioning):
         self.spark, self.schema, self.partitioning = spark, schema, partitioning
         self._rows, self._pending, self._state = f"{folder}/rows", f"{folder}/pending", f"{folder}/state"
+        self._replaced = f"{folder}/replaced"
         data_fields = [field for field in schema if field.name != partitioning.name]
         self._stored_schema = StructType([*data_fields, StructField(partitioning.name, partitioning.data_type)])
 
@@ -73,8 +81,8 @@ class MergedTable:
         """The table's rows; with ``near``, only the partitions that those rows fall in are scanned."""
         rows = self._scan(self._rows)
         if read_marker(self.spark, self._state) == PUBLISHING:
-            pending = self._scan(self._pending)
-            rows = rows.where(~self._among(self._partitions_of(pending))).unionByName(pending)
+            waiting = [name.partition("=")[2] for name in self._waiting()]
+            rows = rows.where(~self._among(waiting)).unionByName(self._scan(self._pending))
         if near is not None:
             rows = rows.where(self._among(self._partitions_of(near)))
         return rows.select(*self.schema.names)
@@ -88,45 +96,46 @@ class MergedTable:
         updates = conform(updates, self.schema)
         self.rewrite(updates, lambda stored: keep_greatest(stored.unionByName(updates), keys, newest_by))
 
-    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], compact: bool = True) -> None:
+    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that the rows of ``near`` fall in by ``change(their rows)``.
 
-        ``change`` should be idempotent, because a stopped run is resumed by repeating it. With
-        ``compact``, a shuffle gathers each partition into few files and splits the large ones.
+        ``change`` should be idempotent, because a stopped run is resumed by repeating it.
         """
         self._finish_stopped_run()
         touched = self._partitions_of(near)
         if not touched:
             return
         stored = self._scan(self._rows).where(self._among(touched)).select(*self.schema.names)
-        changed = self._placed(change(stored), compact)
-        if stored.isEmpty():
-            self._overwrite_partitions(changed)
-        else:
-            changed.write.mode("overwrite").parquet(self._pending)
-            write_marker(self.spark, self._state, PUBLISHING)
-            self._publish()
+        writer = self._placed(change(stored)).write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy(self.partitioning.name).parquet(self._pending)
+        write_marker(self.spark, self._state, PUBLISHING)
+        self._publish()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any. A stopped append may have added only some of them."""
         self._finish_stopped_run()
-        self._placed(rows, compact=True).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
+        self._placed(rows).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
 
-    def _placed(self, rows: DataFrame, compact: bool) -> DataFrame:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """A shuffle gathers each partition into few files, and splits the large ones."""
         placed = conform(rows, self.schema).withColumn(self.partitioning.name, self.partitioning.value)
-        return placed.hint("rebalance", self.partitioning.name) if compact else placed
+        return placed.hint("rebalance", self.partitioning.name)
 
     def _finish_stopped_run(self) -> None:
         if read_marker(self.spark, self._state) == PUBLISHING:
             self._publish()
 
     def _publish(self) -> None:
-        self._overwrite_partitions(self._scan(self._pending))
+        replaced = f"{self._replaced}/{uuid.uuid4().hex}"
+        for name in self._waiting():
+            if exists(self.spark, f"{self._rows}/{name}"):
+                make_folder(self.spark, replaced)
+                rename(self.spark, f"{self._rows}/{name}", f"{replaced}/{name}")
+            rename(self.spark, f"{self._pending}/{name}", f"{self._rows}/{name}")
         write_marker(self.spark, self._state, IDLE)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partitioning.name).parquet(self._rows)
+    def _waiting(self) -> list[str]:
+        return [name for name in names_in(self.spark, self._pending) if name.startswith(f"{self.partitioning.name}=")]
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)

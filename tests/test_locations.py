@@ -159,6 +159,19 @@ def test_a_service_that_fails_once_on_every_page_still_gives_a_complete_crawl(sp
     assert jobs.fetch_crawls(crawls, "{page}", folder("store"), fetch=fetch).count() == 4
 
 
+def test_a_batch_does_not_read_the_buckets_it_leaves_untouched(spark, folder):
+    def deliver(number, *locations):
+        write_rows(folder(f"inbox/{number}.parquet"), [response(number, 1, 1, page(*locations))], LOCATION_PAGES)
+        streams.maintain_top_locations(spark, *map(folder, ("inbox", "target", "aside", "progress"))).awaitTermination()
+
+    deliver(1, location(1, 5))
+    # Damaged on purpose: reading this bucket again would fail.
+    for path in Path(folder("target/locations/rows")).rglob("*.parquet"):
+        path.write_bytes(b"not Parquet")
+    deliver(2, location(10**9, 7))
+    assert_rows(spark.read.parquet(folder("target/top")).select("position", "id"), [(1, 10**9), (2, 1)])
+
+
 def test_a_leader_whose_count_falls_drops_out(spark, folder):
     deliveries = [
         ([response(5, 1, 1, page(*(location(key, 10 - key) for key in range(1, 6)), location(None, 99)))], [1, 2, 3]),

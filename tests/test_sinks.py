@@ -125,14 +125,15 @@ def test_a_merge_that_is_stopped_while_swapping_partitions_loses_nothing(spark,
     table = MergedTable(spark, folder("table"), VERSIONS, by_day("day"))
     upsert(table, (1, DAY_1, 1), (1, DAY_2, 1), (2, DAY_2, 1))
 
-    def lose_a_partition_and_stop(_rows):
-        for path in Path(folder("table/rows/day=2022-03-02")).iterdir():
-            path.unlink()
-        raise KeyboardInterrupt
+    def stop_before_the_new_partition_is_in(session, path, new_path):
+        if "/pending/" in path:
+            raise KeyboardInterrupt
+        storage.rename(session, path, new_path)
 
-    monkeypatch.setattr(table, "_overwrite_partitions", lose_a_partition_and_stop)
-    with pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("clerkwork.sinks.merged.rename", stop_before_the_new_partition_is_in)
         upsert(table, (2, DAY_2, 2))
+    assert not Path(folder("table/rows/day=2022-03-02")).exists()
 
     reopened = MergedTable(spark, folder("table"), VERSIONS, by_day("day"))
     merged = [(1, DAY_1, 1), (1, DAY_2, 1), (2, DAY_2, 2)]
