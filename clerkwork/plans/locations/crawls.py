@@ -102,7 +102,7 @@ def _status(responses: DataFrame, good: DataFrame) -> DataFrame:
     return (
         responses.groupBy("crawl_id")
         .agg(F.count("*").alias("responses"))
-        .join(declared_crawls, "crawl_id", "left")
+        .join(declared_crawls.hint("merge"), "crawl_id", "left")
         .fillna({"good_pages": 0, "items": 0})
         .select(
             "crawl_id",

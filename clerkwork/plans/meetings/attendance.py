@@ -1,6 +1,6 @@
 """Who attends which occurrence, and the reports on people's time that follow from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import day_of, is_business_day, week_start, whole_minutes
@@ -16,34 +16,42 @@ from clerkwork.storage import materialize
 START, END = "meeting_start_dttm", "meeting_end_dttm"
 
 
-def occurrences(meetings: DataFrame) -> DataFrame:
-    """One row per occurrence. It ends at its latest end, and is ``cancelled`` if any subject says so."""
-    return (
-        kept_invitations(meetings)
-        .groupBy(*OCCURRENCE)
-        .agg(F.max(END).alias(END), (F.max(cancel_flag()) == 1).alias("cancelled"))
-    )
-
+def attendance(meetings: DataFrame) -> DataFrame:
+    """One row per occurrence and employee, invited or organising, with a flag for who ``organises``.
 
-def attendees(meetings: DataFrame) -> DataFrame:
-    """One row per occurrence and employee, invited or organising, with a flag for who ``organises``."""
+    Guests share a row with a null ``tabnum``, so the end and ``cancelled`` flag of the whole
+    occurrence follow from these rows without another scan.
+    """
     roles = F.array(
         F.struct(known_employee(F.col("tabnum")).alias("tabnum"), F.lit(False).alias("organises")),
         F.struct(known_employee(F.col("initiator_tabnum")).alias("tabnum"), F.lit(True).alias("organises")),
     )
     return (
         kept_invitations(meetings)
-        .select(*OCCURRENCE, F.inline(roles))
-        .where(F.col("tabnum").isNotNull())
+        .select(*OCCURRENCE, END, (cancel_flag() == 1).alias("cancelled"), F.inline(roles))
         .groupBy(*OCCURRENCE, "tabnum")
-        .agg(F.bool_or("organises").alias("organises"))
+        .agg(F.bool_or("organises").alias("organises"), *_occurrence_facts())
     )
 
 
+def occurrences(attended: DataFrame) -> DataFrame:
+    """One row per occurrence. It ends at its latest end, and is ``cancelled`` if any subject says so."""
+    return attended.groupBy(*OCCURRENCE).agg(*_occurrence_facts())
+
+
+def attendees(attended: DataFrame) -> DataFrame:
+    return attended.where(F.col("tabnum").isNotNull()).select(*OCCURRENCE, "tabnum", "organises")
+
+
 def bookings(meetings: DataFrame) -> DataFrame:
     """The attendees of the occurrences that are not cancelled, with the occurrence's end."""
-    held = occurrences(meetings).where(~F.col("cancelled")).drop("cancelled")
-    return attach(attendees(meetings), held, OCCURRENCE)
+    attended = materialize(attendance(meetings))
+    held = occurrences(attended).where(~F.col("cancelled")).drop("cancelled")
+    return attach(attendees(attended), held, OCCURRENCE)
+
+
+def _occurrence_facts() -> list[Column]:
+    return [F.max(END).alias(END), F.bool_or("cancelled").alias("cancelled")]
 
 
 def weekly_load(meetings: DataFrame) -> DataFrame:
@@ -85,9 +93,10 @@ def closest_colleagues(meetings: DataFrame, k: int = 3) -> DataFrame:
 
 def daily_summary(meetings: DataFrame) -> DataFrame:
     """Meetings, cancellations and people in meetings for every business day, empty days included."""
-    dated = materialize(occurrences(meetings).withColumn("day", day_of(F.col(START))))
+    attended = materialize(attendance(meetings))
+    dated = materialize(occurrences(attended).withColumn("day", day_of(F.col(START))))
     per_day = dated.groupBy("day").agg(F.count("*").alias("meetings"), F.count_if("cancelled").alias("cancelled"))
-    present = attach(attendees(meetings), dated.where(~F.col("cancelled")), OCCURRENCE)
+    present = attach(attendees(attended), dated.where(~F.col("cancelled")), OCCURRENCE)
     people = present.groupBy("day").agg(F.count_distinct("tabnum").alias("people"))
     days = business_days(spine_over(dated, "day")).join(per_day, "day", "left").join(people, "day", "left")
     return days.fillna(0).select(
@@ -118,6 +127,6 @@ def linked_groups(meetings: DataFrame) -> DataFrame:
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    return attach(members.join(degrees, "node"), groups, ["component"]).select(
+    return attach(attach(members, degrees, ["node"]), groups, ["component"]).select(
         F.col("node").alias("tabnum"), "group_id", "group_size", "links"
     )

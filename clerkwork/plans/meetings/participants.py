@@ -80,9 +80,15 @@ def participants_of(entries: DataFrame) -> DataFrame:
 
 
 def _rosters_with_organiser(entries: DataFrame) -> DataFrame:
-    """Per roster, its distinct ``entries`` in (tabnum, member) order. Copies fall away before the shuffle."""
-    grouped = entries.groupBy(*ROSTER).agg(
-        F.collect_set(F.struct("tabnum", "member", *DETAILS)).alias("invited"),
+    """Per roster, its distinct ``entries`` in (tabnum, member) order. Copies fall away before the shuffle.
+
+    That shuffle is by occurrence, which is part of every later key, so the rosters and the choice of one
+    row per participant need no other.
+    """
+    distinct = entries.groupBy(*OCCURRENCE).agg(F.collect_set(F.struct("subject", "tabnum", "member", *DETAILS)))
+    distinct = distinct.toDF(*OCCURRENCE, "rows").select(*OCCURRENCE, F.inline("rows"))
+    grouped = distinct.groupBy(*ROSTER).agg(
+        F.collect_list(F.struct("tabnum", "member", *DETAILS)).alias("invited"),
         F.min(F.struct(*DETAILS)).alias("least"),
     )
     least, invited = F.col("least"), F.col("invited")

@@ -112,7 +112,7 @@ def missing_requests(
     wanted = feeds.select("feed_id").distinct().withColumn("day", days)
     address = fill_template(template, feed_id=F.col("feed_id"), day=F.col("day"))
     return (
-        wanted.join(tried, ["feed_id", "day"], "left")
+        wanted.join(tried.hint("merge"), ["feed_id", "day"], "left")
         .where(~F.col("served").eqNullSafe(True))
         .select("feed_id", "day", F.coalesce("attempts", F.lit(0)).alias("attempts"), address.alias("address"))
     )

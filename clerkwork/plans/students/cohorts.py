@@ -17,7 +17,7 @@ COHORT_YEAR = 2000
 def overall_share(enrolments: DataFrame, students: DataFrame, year: int = COHORT_YEAR) -> DataFrame:
     """One row: the ``percent`` of enrolled students born in ``year``, or null if there are none."""
     enrolled = _listed(enrolments).select("student").distinct()
-    return enrolled.join(_cohort(students, year), "student", "left").select(
+    return attach(enrolled, _cohort(students, year), ["student"], "left").select(
         _share(F.count("in_cohort"), F.count("*")).alias("percent")
     )
 
@@ -35,7 +35,8 @@ def share_by_class(enrolments: DataFrame, students: DataFrame, year: int = COHOR
 
 def share_by_year(enrolments: DataFrame, students: DataFrame) -> DataFrame:
     """The share of every ``birth_year`` at once; it is null where the birthday is unknown."""
-    years = _with_birth_year(enrolments, students).groupBy("birth_year").agg(F.count("*").alias("students"))
+    enrolled = attach(_listed(enrolments).select("student").distinct(), _birth_years(students), ["student"], "left")
+    years = enrolled.groupBy("birth_year").agg(F.count("*").alias("students"))
     return _with_share_of(years, years.select(F.sum("students")))
 
 
@@ -43,11 +44,12 @@ def year_sketches(enrolments: DataFrame, students: DataFrame) -> DataFrame:
     """Per birth year, its ``enrolments`` and a HyperLogLog ``sketch`` of its students.
 
     Unlike counts, the sketches of several schools or terms can be merged without counting anyone twice.
+    The enrolments are sketched as they are, without first being grouped by student.
     """
     return (
-        _with_birth_year(enrolments, students)
+        attach(_listed(enrolments).select("student"), _birth_years(students), ["student"], "left")
         .groupBy("birth_year")
-        .agg(F.sum("enrolments").alias("enrolments"), distinct_sketch(F.col("student")).alias("sketch"))
+        .agg(F.count("*").alias("enrolments"), distinct_sketch(F.col("student")).alias("sketch"))
     )
 
 
@@ -71,10 +73,8 @@ def _share(cohort: Column, enrolled: Column) -> Column:
     return F.when(cohort > 0, floor_percent(cohort, enrolled))
 
 
-def _with_birth_year(enrolments: DataFrame, students: DataFrame) -> DataFrame:
-    """One row per enrolled student. Counting before the join keeps a hot student out of the shuffle."""
-    years = students.select(F.col("id").alias("student"), F.year("birthday").alias("birth_year"))
-    return _listed(enrolments).groupBy("student").agg(F.count("*").alias("enrolments")).join(years, "student", "left")
+def _birth_years(students: DataFrame) -> DataFrame:
+    return students.select(F.col("id").alias("student"), F.year("birthday").alias("birth_year"))
 
 
 def _with_share_of(years: DataFrame, total: DataFrame) -> DataFrame:

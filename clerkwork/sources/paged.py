@@ -73,7 +73,7 @@ def read_paged_service(
 
     read = materialize(first.unionByName(last).unionByName(middle).drop("declared"))
     failures = read.where(~fine).groupBy("crawl_id").agg(F.min(F.struct("page", "problem")).alias("first"))
-    complete = sizes.join(failures, "crawl_id", "left_anti")
+    complete = sizes.join(failures.hint("merge"), "crawl_id", "left_anti")
     return PagedRead(
         pages=attach(read, complete, ["crawl_id"]).select("crawl_id", "page", "pages", "items", "first_id"),
         failures=failures.select("crawl_id", "first.*"),

@@ -26,6 +26,7 @@ JVM_ONLY = [
     meetings.employee_double_bookings,
     meetings.daily_meeting_summary,
     meetings.top_organisers,
+    meetings.collaboration_groups,
     staff.staff_meeting_coverage,
     students.cohort_percent,
     students.cohort_percent_by_class,
@@ -34,7 +35,7 @@ JVM_ONLY = [
     articles.weekday_headings,
     cards.mask_cards,
 ]
-WITH_PYTHON = [meetings.frequent_colleagues, meetings.collaboration_groups, rates.business_day_rates]
+WITH_PYTHON = [meetings.frequent_colleagues, rates.business_day_rates]
 
 # Thresholds low enough that a few megabytes behave like a large table.
 AS_IF_LARGE = {
@@ -73,12 +74,14 @@ def test_participants_read_the_needed_columns_once_and_broadcast_no_roster(spark
         participants.collect()
         plan = plan_of(participants)
     assert plan.count("FileScan") == 1
+    assert len(re.findall(r"- Exchange ", plan)) == 3
     assert "Not(EqualTo(member_responce_status,decline))" in plan
     assert "member_fio" not in plan and "Broadcast" not in plan
 
 
-def test_attendees_are_never_broadcast(spark, sample, all_plans):
-    assert "Broadcast" not in all_plans(meetings.employee_weekly_load(spark, sample.path))
+def test_the_weekly_load_scans_the_meetings_once_and_broadcasts_no_attendees(spark, sample, all_plans):
+    plans = all_plans(meetings.employee_weekly_load(spark, sample.path))
+    assert plans.count("FileScan") == 1 and "Broadcast" not in plans
 
 
 def test_the_cohort_year_reaches_the_scan(spark, sample):
