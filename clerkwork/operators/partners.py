@@ -8,7 +8,7 @@ shared groups is therefore split in three parts that add up exactly:
   the intersection of their signatures. No pairs are listed for these groups: members with equal
   signatures are interchangeable, so only a few candidates per member can reach the top.
 * The rare member who is in more large groups than a signature holds, such as a shared desk that
-  is invited everywhere, is counted directly against the members of the remaining groups.
+  is invited everywhere, is counted directly against the members of the remaining groups, in tiles.
 """
 
 import numpy as np
@@ -24,6 +24,7 @@ SMALL_GROUP = 64
 SIGNATURE_LENGTH = 128
 TILE_SIZE = 1024
 COLUMNS_PER_PRODUCT = 4096
+TILES_PER_TASK = 32
 
 
 def top_partners(
@@ -47,7 +48,7 @@ def top_partners(
 
     counted = (
         _pairs_in_small_groups(sized.where(F.col("size") <= small_group))
-        .unionByName(_pairs_beyond_signatures(placed))
+        .unionByName(_pairs_beyond_signatures(placed, tile_size))
         .unionByName(_signature_candidates(placed.where(F.size("larger") > 0), k, tile_size))
         .groupBy("low", "high")
         .agg(F.sum("counted").alias("counted"))
@@ -114,12 +115,33 @@ def _pairs_in_small_groups(small: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_beyond_signatures(placed: DataFrame) -> DataFrame:
+def _pairs_beyond_signatures(placed: DataFrame, tile_size: int) -> DataFrame:
+    """Both sides of a group are salted into blocks, so no task pairs more than two blocks at a time."""
     beyond = F.size("larger") == 0
-    members = placed.where(beyond).select("group", "member")
-    partners = placed.select("group", F.col("member").alias("partner"), beyond.alias("also_beyond"))
-    counted_here = ~F.col("also_beyond") | (F.col("member") < F.col("partner"))
-    return members.join(partners, "group").where(counted_here).select(_pair(F.lit(1)))
+    grids = placed.groupBy("group").agg(
+        F.ceil(F.count_if(beyond) / tile_size).alias("rows"), F.ceil(F.count("*") / tile_size).alias("columns")
+    )
+    grids = materialize(grids.where(F.col("rows") > 0))
+    tasks, tile = _tasks_for(grids, F.col("rows") * F.col("columns")), ["group", "row", "column"]
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("member"), F.col(blocks))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    placed = attach(placed, grids, ["group"])
+    members = placed.where(beyond).select("group", own("rows").alias("row"), every("columns").alias("column"), "member")
+    partners = placed.select("group", every("rows").alias("row"), own("columns").alias("column"), "member", beyond)
+    partners = partners.toDF(*tile, "partner", "also_beyond")
+    pairs = members.repartition(tasks, *tile).join(partners.repartition(tasks, *tile).hint("merge"), tile)
+    return pairs.where(~F.col("also_beyond") | (F.col("member") < F.col("partner"))).select(_pair(F.lit(1)))
+
+
+def _tasks_for(groups: DataFrame, tiles: Column) -> int:
+    """A tile's work is far larger than its rows, so its shuffle cannot be sized by bytes."""
+    total = groups.select(F.zeroifnull(F.sum(tiles))).first()[0]
+    return max(groups.sparkSession.sparkContext.defaultParallelism, total // TILES_PER_TASK)
 
 
 def _signature_candidates(placed: DataFrame, k: int, tile_size: int) -> DataFrame:
@@ -131,7 +153,7 @@ def _signature_candidates(placed: DataFrame, k: int, tile_size: int) -> DataFram
     largest group has a single class. Classes are compared in tiles of a bounded size.
     """
     lowest = top_k_per_group(placed, ["group", "larger"], ["member"], k + 1)
-    classes = lowest.groupBy("group", "larger").agg(F.collect_list("member").alias("leaders"))
+    classes = materialize(lowest.groupBy("group", "larger").agg(F.collect_list("member").alias("leaders")))
     blocks = classes.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
     own_block, other_block = F.pmod(F.xxhash64("larger"), F.col("blocks")), F.col("other_block")
     tiles = F.array(
@@ -146,7 +168,7 @@ def _signature_candidates(placed: DataFrame, k: int, tile_size: int) -> DataFram
         attach(classes, blocks, ["group"])
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("group", "larger", "leaders", F.inline(tiles))
-        .repartition(placed.sparkSession.sparkContext.defaultParallelism, "group", "row", "column")
+        .repartition(_tasks_for(blocks, F.col("blocks") * F.col("blocks")), "group", "row", "column")
         .groupBy("group", "row", "column")
         .applyInArrow(best_in_tile, "larger array<bigint>, partner bigint, overlap int")
     )

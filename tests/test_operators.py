@@ -10,7 +10,7 @@ from clerkwork.operators.columns import conform
 from clerkwork.operators.graph import connected_components
 from clerkwork.operators.intervals import flag_overlaps
 from clerkwork.operators.joins import attach
-from clerkwork.operators.partners import top_partners
+from clerkwork.operators.partners import _pairs_beyond_signatures, top_partners
 from clerkwork.operators.ranges import explode_range
 from clerkwork.operators.ranking import keep_greatest, rank_within, top_k
 from clerkwork.operators.rules import failing, passing
@@ -148,6 +148,19 @@ def test_top_partners_are_exact_whatever_the_bounds(spark, bounds):
     assert_rows(partners, partners_by_counting(memberships, 3))
 
 
+def test_many_overlapping_large_groups_are_exact_and_spread_over_tasks(spark):
+    draw = random.Random(3)
+    memberships = {(f"g{group}", member) for group in range(12) for member in draw.sample(range(150), 100)}
+    partners = top_partners(frame(spark, memberships, MEMBERSHIPS), 3, signature_length=2, tile_size=16)
+    assert_rows(partners, partners_by_counting(memberships, 3))
+
+    nothing_larger = F.array().cast("array<bigint>").alias("larger")
+    one_group = spark.range(160).select(F.lit(0).alias("group"), F.col("id").alias("member"), nothing_larger)
+    per_task = _pairs_beyond_signatures(one_group, 16).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 160 * 159 // 2
+    assert max(count for _, count in per_task) < 2 * 160 * 159 // 2 / min(3, len(per_task)) and len(per_task) >= 3
+
+
 def test_one_huge_group_is_not_expanded_into_pairs(spark):
     people = 200_000
     everyone = spark.range(people).select(F.lit("all hands").alias("group"), F.col("id").alias("member"))
