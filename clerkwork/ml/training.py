@@ -20,7 +20,10 @@ from clerkwork.session import run_together
 from clerkwork.storage import materialize
 
 SEED = 17
-PARALLEL_FITS = 8
+ROWS_PER_TASK = 50_000
+
+# Each running fit caches its own copy of the rows, so lower this where one fit fills the cluster.
+PARALLEL_FITS_SETTING, PARALLEL_FITS = "spark.clerkwork.parallelFits", 8
 
 # Every row draws a random number from [0, 1). A split holds out the rows whose draw is in its range.
 Split = tuple[float, float]
@@ -70,6 +73,9 @@ class TrainingSet:
         self.size, self.label_mean = self._rows.select(F.count("*"), F.avg(spec.label)).first()
         if self.size == 0:
             raise ValueError(f"no usable rows to train the {spec.name} model on")
+        tasks = min(table.sparkSession.sparkContext.defaultParallelism, self.size // ROWS_PER_TASK)
+        if self._rows.rdd.getNumPartitions() < tasks:
+            self._rows = materialize(self._rows.repartition(tasks))
 
     @property
     def constant_prediction(self) -> float:
@@ -81,11 +87,10 @@ class TrainingSet:
         learner = build_learner(self.spec, candidate, self.seed)
         return PipelineModel([*self.preparation.stages, learner.fit(spread(self._rows))])
 
-    def compare(
-        self, candidates: Sequence[Candidate], splits: Sequence[Split], parallel_fits: int = PARALLEL_FITS
-    ) -> list[Trial]:
+    def compare(self, candidates: Sequence[Candidate], splits: Sequence[Split]) -> list[Trial]:
         """Measure every candidate on every split, fitting several at a time, the slowest first."""
         runs = sorted(product(candidates, splits), key=lambda run: -run[0].max_depth)
+        parallel_fits = int(self._rows.sparkSession.conf.get(PARALLEL_FITS_SETTING, str(PARALLEL_FITS)))
         self._rows.persist()
         try:
             measured = run_together(self._rows.sparkSession, [partial(self._try, *run) for run in runs], parallel_fits)
@@ -102,10 +107,8 @@ class TrainingSet:
         sign = -1 if self.spec.classifies else 1
         return min(trials, key=lambda trial: (sign * trial.metric, trial.candidate))
 
-    def tune(
-        self, candidates: Sequence[Candidate], splits: Sequence[Split], parallel_fits: int = PARALLEL_FITS
-    ) -> Tuned:
-        trials = self.compare(candidates, splits, parallel_fits)
+    def tune(self, candidates: Sequence[Candidate], splits: Sequence[Split]) -> Tuned:
+        trials = self.compare(candidates, splits)
         winner = self.best(trials)
         return Tuned(self.fit(winner.candidate), winner, trials)
 

@@ -3,6 +3,7 @@ from statistics import fmean
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from clerkwork.ml.learners import TREE
 from clerkwork.ml.scoring import load_model, save_model
@@ -113,6 +114,9 @@ def test_traffic_counts_each_session_once(spark, sample, saved, labelled):
     assert all(
         row.bot_percent == 100 * row.bot_sessions // row.sessions and row.bot_orders <= row.orders for row in rows
     )
+    by_type = summary.groupBy("user_type").agg(F.sum("bot_sessions") / F.sum("sessions"))
+    bot_share = dict(by_type.collect())
+    assert bot_share["guest"] > bot_share["premium"]
     share = sum(row.bot_sessions for row in rows) / sum(row.sessions for row in rows)
     assert share == pytest.approx(fmean(row["is_bot"] for row in labelled[0]), abs=0.10)
 
@@ -179,6 +183,7 @@ def test_all_learners_are_compared_and_the_best_is_chosen(spark, sample, labelle
     assert sorted(row[:3] for row in rows) == sorted(model.BOTS.grid("forest", "boosted", "tree"))
     assert [row for row in rows if row.chosen] == [min(rows, key=lambda row: (-row.cv_accuracy, *row[:3]))]
     assert all(row.train_rows == len(labelled[0]) and labelled[1] < row.cv_accuracy < 0.98 for row in rows)
+    assert max(row.cv_accuracy for row in rows) >= labelled[1] + 0.12
 
 
 def test_folds_hold_out_every_row_once_and_ties_go_to_the_lowest_candidate(spark):

@@ -9,6 +9,8 @@ from clerkwork.plans.credit import jobs, models, queries, sql
 from clerkwork.schemas import CREDIT_APPLICATIONS
 from tests.support import Tables, assert_rows, frame, write_rows
 
+TRAINING_ROWS = "FROM credit_applications WHERE dataset = 'train' AND isfinite(credit_amount)"
+
 
 def usable(tables, statement, dataset):
     return tables.records(f"SELECT * FROM ({statement}) WHERE dataset = '{dataset}'")
@@ -142,6 +144,8 @@ def test_amounts_are_predicted_for_every_usable_applicant(spark, sample, amount_
     rows = queries.credit_amount_predictions(spark, sample.path).collect()
     assert_rows([row[:2] for row in rows], [(row["client_id"], row["credit_amount"]) for row in test])
     assert 0.30 < root_mean_square(row.prediction - row.credit_amount for row in rows) / baseline < 0.75
+    least, greatest = sample.rows(f"SELECT min(credit_amount), max(credit_amount) {TRAINING_ROWS}")[0]
+    assert all(least <= row.prediction <= greatest for row in rows)
 
 
 def test_the_amount_job_needs_no_repayment_column_and_saves_its_model(spark, folder):
@@ -160,6 +164,9 @@ def test_the_tuning_report_lists_every_candidate_and_marks_the_best(spark, sampl
         assert [row for row in trials if row.chosen] == [min(trials, key=lambda row: (sign * row.metric, *row[1:3]))]
         assert {row[3:5] for row in trials} == {(usable_rows, trials[0].holdout_rows)}
         assert 0.16 < trials[0].holdout_rows / usable_rows < 0.24
+    chosen = {row.model: row.metric for row in rows if row.chosen}
+    repaid, deviation = sample.rows(f"SELECT avg(is_credit_closed), stddev_pop(credit_amount) {TRAINING_ROWS}")[0]
+    assert chosen[models.SCORING.name] > max(repaid, 1 - repaid) and chosen[models.AMOUNT.name] < deviation
 
 
 def test_salary_matters_most_and_sex_hardly_at_all(spark, sample):
