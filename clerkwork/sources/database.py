@@ -52,15 +52,15 @@ def read_in_ranges(
 ) -> DataFrame:
     """A whole table, read in ranges of the integer column ``key`` over several connections at once.
 
-    The nulls are a range of their own, and the others are open at both ends, so each row is read once
-    wherever the ``bounds`` lie. By default they are the key's quantiles, as counted by the database.
+    The first range is open below and takes the nulls, and the last is open above, so each row is read
+    once wherever the ``bounds`` lie. By default they are the key's quantiles, as counted by the database.
     """
     rows, value = database_table(spark, database, table), F.col(key)
     cuts = sorted(set(key_quantiles(spark, database, table, key) if bounds is None else bounds))
     if not cuts:
         return rows
     between = ((value >= low) & (value < high) for low, high in pairwise(cuts))
-    ranges = [value.isNull(), value < cuts[0], *between, value >= cuts[-1]]
+    ranges = [value.isNull() | (value < cuts[0]), *between, value >= cuts[-1]]
     return reduce(DataFrame.unionByName, map(rows.where, ranges)).coalesce(database.max_connections)
 
 
@@ -68,14 +68,15 @@ def key_quantiles(spark: SparkSession, database: Database, table: str, key: str)
     """Bounds that cut the keys into one even range per connection; only histograms leave the database.
 
     A cell that holds too many rows is counted again in finer cells between its own extremes, so a
-    stray huge id costs one more query and does not unbalance the ranges.
+    stray huge id costs one more query and does not unbalance the ranges. Nulls count towards the first
+    range, and have it to themselves if they fill it.
     """
     if database.max_connections < 2:
         return []
     column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(key)
 
-    def histogram(source: str, grouping: str = "") -> list[tuple[int, int, int]]:
-        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS n FROM {source} {grouping}"
+    def histogram(source: str, clause: str) -> list[tuple[int, int, int]]:
+        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {source} {clause}"
         cells = database_table(spark, database, f"({query}) cells").collect()
         return sorted(tuple(map(int, cell)) for cell in cells if cell[2])
 
@@ -87,9 +88,16 @@ def key_quantiles(spark: SparkSession, database: Database, table: str, key: str)
         cells = histogram(f"(SELECT {column}, {cell} FROM {table} WHERE {inside}) placed", "GROUP BY cell")
         return cells if len(cells) < 2 else [part for cell in cells for part in refined(*cell)]
 
-    whole = histogram(table)
-    total = sum(rows for *_, rows in whole)
+    whole = histogram(table, f"WHERE {column} IS NOT NULL")
+    total, ranges = sum(rows for *_, rows in whole), database.max_connections
+    nulls = count_rows(spark, database, f"{table} WHERE {column} IS NULL")
     cells = [part for cell in whole for part in refined(*cell)]
     before = list(accumulate((rows for *_, rows in cells), initial=0))
-    places = (bisect_left(before, total * step / database.max_connections) for step in range(1, database.max_connections))
+    in_first = max(0, (total + nulls) / ranges - nulls)
+    places = (bisect_left(before, in_first + (total - in_first) * step / (ranges - 1)) for step in range(ranges - 1))
     return [cells[place][0] for place in places if place < len(cells)]
+
+
+def count_rows(spark: SparkSession, database: Database, table: str) -> int:
+    """The table's size, counted by the database."""
+    return int(database_table(spark, database, f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0])

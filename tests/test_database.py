@@ -66,6 +66,12 @@ def test_stray_ids_do_not_unbalance_the_ranges(spark, articles):
     assert max(size for _, size in sizes) <= 14
 
 
+def test_many_null_keys_get_a_range_of_their_own(spark, database):
+    replace_database_table(spark.range(120).select(F.when(F.col("id") < 60, F.col("id")).alias("id")), database, "half")
+    rows = read_in_ranges(spark, database, "half", "id")
+    assert_rows(rows.groupBy(F.spark_partition_id()).agg(F.count("id")), [(0, 0), (1, 20), (2, 20), (3, 20)])
+
+
 def test_finding_the_bounds_moves_only_a_few_rows(spark, database, monkeypatch):
     skewed = spark.range(20_000).select((F.col("id") * F.col("id")).alias("id"))
     replace_database_table(skewed, database, "squares")
