@@ -155,10 +155,10 @@ def test_many_overlapping_large_groups_are_exact_and_spread_over_tasks(spark):
     assert_rows(partners, partners_by_counting(memberships, 3))
 
     nothing_larger = F.array().cast("array<bigint>").alias("larger")
-    one_group = spark.range(160).select(F.lit(0).alias("group"), F.col("id").alias("member"), nothing_larger)
+    one_group = spark.range(160).selectExpr("id div 160 AS group", "id AS member").select("*", nothing_larger)
     per_task = _pairs_beyond_signatures(one_group, 16).groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 160 * 159 // 2
-    assert max(count for _, count in per_task) < 2 * 160 * 159 // 2 / min(3, len(per_task)) and len(per_task) >= 3
+    assert len(per_task) >= 3 and max(count for _, count in per_task) < 160 * 159 // 4
 
 
 def test_one_huge_group_is_not_expanded_into_pairs(spark):
