@@ -64,11 +64,13 @@ JOBS = (
     staff_streams.propagate_staff_names,
     staff_streams.maintain_current_staff,
     rate_jobs.download_sheets,
+    rate_jobs.download_to_csv,
     rate_jobs.convert_sheets,
     rate_jobs.backfill_csv,
     rate_jobs.upsert_rates,
     rate_streams.maintain_latest_rates,
     location_jobs.crawl_service,
+    location_jobs.crawl_top_locations,
     location_jobs.store_top_locations,
     location_jobs.upsert_catalogue,
     location_streams.maintain_top_locations,

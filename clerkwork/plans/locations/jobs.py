@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.plans.locations import rankings
-from clerkwork.plans.locations.crawls import read_crawls
+from clerkwork.plans.locations.crawls import read_crawls, served_pages
 from clerkwork.schemas import BIGINT, LOCATION_PAGES, schema_of
 from clerkwork.session import run_together
 from clerkwork.sinks.merged import BUCKETS, MergedTable, by_id
 from clerkwork.sinks.tables import ensure_table, rebuild_table, replace_rows
 from clerkwork.sources.http import MAX_REQUESTS, Fetch, http_get
 from clerkwork.sources.paged import read_paged_service
-from clerkwork.sources.tables import inline_rows, read_table
-from clerkwork.storage import materialize, require_separate
+from clerkwork.sources.tables import empty_table, inline_rows, read_table
+from clerkwork.storage import exists, materialize, require_separate
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +65,28 @@ def store_top_locations(
     return written
 
 
+def crawl_and_rank(
+    crawls: DataFrame, template: str, store: str, target: str, k: int = rankings.TOP, fetch: Fetch = http_get
+) -> DataFrame:
+    """Crawl every ``crawl_id`` into ``<store>/pages``, then replace the table of the most populated locations.
+
+    Stored pages that are good are not asked for again, so running the job again repairs the crawls that
+    ``<store>/reports/failed`` lists by fetching only their bad and missing pages.
+    """
+    spark, pages = crawls.sparkSession, f"{store}/pages"
+    require_separate(spark, store, target)
+    stored = read_table(spark, pages, LOCATION_PAGES) if exists(spark, pages) else empty_table(spark, LOCATION_PAGES)
+    read_paged_service(crawls, template, pages, fetch, served=materialize(served_pages(stored)))
+    return store_top_locations(spark, pages, target, f"{store}/reports", k)
+
+
+def crawl_top_locations(
+    spark: SparkSession, template: str, store: str, target: str, crawl_id: int = 1, k: int = rankings.TOP
+) -> DataFrame:
+    """Crawl a paged JSON service and store its most populated locations; a rerun fetches only bad pages."""
+    return crawl_and_rank(inline_rows(spark, [(crawl_id,)], schema_of(crawl_id=BIGINT)), template, store, target, k)
+
+
 def upsert_catalogue(spark: SparkSession, source: str, target: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge whole crawls into the table of each location's newest known state.
 

@@ -48,9 +48,9 @@ class Backfill:
             self._convert(fetches, days[:max_days])
         return len(days[max_days:])
 
-    def reopen(self, first_day: date, last_day: date) -> None:
-        """Have the next run convert these days again."""
-        self._record(date_spine(self.spark, first_day, last_day).withColumn("feeds", F.lit(None).cast(BIGINT)))
+    def reopen(self, days: DataFrame) -> None:
+        """Have the next run convert each ``day`` of these rows again."""
+        self._record(days.select("day").distinct().withColumn("feeds", F.lit(None).cast(BIGINT)))
 
     def summary(self, first_day: date, last_day: date) -> DataFrame:
         """Per finished ``day``, the ``feeds`` taken and the ``lines`` that its files hold."""

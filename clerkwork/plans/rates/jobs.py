@@ -15,6 +15,7 @@ from clerkwork.sinks.csv import read_csv, write_csv
 from clerkwork.sinks.merged import MergedTable, by_day, by_week
 from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
 from clerkwork.sources import http
+from clerkwork.sources.calendar import date_spine
 from clerkwork.sources.files import read_folder
 from clerkwork.sources.tables import inline_rows, read_table
 from clerkwork.storage import materialize, require_separate
@@ -35,21 +36,37 @@ def fetch_missing_sheets(
 
     Returns the audit of the new fetches. A request that fails is recorded without a body.
     """
+    requests = _missing_requests(feeds, template, target, first_day, last_day)
+    return sheets.audit_fetches(_append_answers(requests, target, max_requests, fetch))
+
+
+def fetch_and_convert(
+    feeds: DataFrame,
+    template: str,
+    fetches: str,
+    output: str,
+    first_day: date,
+    last_day: date,
+    fetch: http.Fetch = http.http_get,
+) -> DataFrame:
+    """Download what each ``feed_id`` lacks into the table of fetches, and bring the daily CSV folders up to date.
+
+    The days to be asked for are reopened first, so a run that stops after the download still converts them.
+    """
     spark = feeds.sparkSession
-    ensure_table(spark, target, RATE_DOCUMENTS)
-    fetches = read_table(spark, target, RATE_DOCUMENTS)
-    last_id = fetches.select(F.max("fetch_id")).first()[0] or 0
-    requests = sheets.missing_requests(fetches, feeds, first_day, last_day, template)
-    answers = http.fetch_all(requests, fetch, max_requests).withColumns(
-        {
-            "fetch_id": last_id + 1 + F.monotonically_increasing_id(),
-            "request_date": F.col("day"),
-            "body": F.when(F.col("http_status") == http.OK, F.col("content")),
-        }
-    )
-    fetched = materialize(conform(answers, RATE_DOCUMENTS))
-    append_rows(fetched, target)
-    return sheets.audit_fetches(fetched)
+    require_separate(spark, fetches, output)
+    requests = materialize(_missing_requests(feeds, template, fetches, first_day, last_day))
+    Backfill(spark, output).reopen(requests)
+    _append_answers(requests, fetches, http.MAX_REQUESTS, fetch)
+    return backfill_csv(spark, fetches, output, first_day, last_day)
+
+
+def download_to_csv(
+    spark: SparkSession, template: str, fetches: str, output: str, first_day: date, last_day: date, feed_id: int = 1
+) -> DataFrame:
+    """Download a feed's missing sheets and write one CSV folder per day; a rerun asks only for what is missing."""
+    feeds = inline_rows(spark, [(feed_id,)], schema_of(feed_id=BIGINT))
+    return fetch_and_convert(feeds, template, fetches, output, first_day, last_day)
 
 
 def download_sheets(
@@ -69,7 +86,8 @@ def convert_sheets(spark: SparkSession, source: str, output: str, quarantine: st
     Invalid sheets give no lines and go to the quarantine table whole, with a reason.
     """
     require_separate(spark, source, output, quarantine)
-    parsed = materialize(sheets.parse_sheets(read_folder(spark, source, SHEET_FILES).withColumnRenamed("content", "body")))
+    files = read_folder(spark, source, SHEET_FILES)
+    parsed = materialize(sheets.parse_sheets(files.withColumnRenamed("content", "body")))
     run_together(
         spark,
         [
@@ -97,7 +115,7 @@ def backfill_csv(
     require_separate(spark, source, output)
     fetches, backfill = spread(read_table(spark, source, RATE_DOCUMENTS)), Backfill(spark, output)
     if redo:
-        backfill.reopen(first_day, last_day)
+        backfill.reopen(date_spine(spark, first_day, last_day))
     days_left = backfill.run(fetches, first_day, last_day, days_per_run)
     while days_left:
         days_left = backfill.run(fetches, first_day, last_day, days_per_run)
@@ -123,3 +141,23 @@ def upsert_rates(spark: SparkSession, source: str, target: str, quarantine: str)
         ],
     )
     return rates.read()
+
+
+def _missing_requests(feeds: DataFrame, template: str, target: str, first_day: date, last_day: date) -> DataFrame:
+    spark = feeds.sparkSession
+    ensure_table(spark, target, RATE_DOCUMENTS)
+    return sheets.missing_requests(read_table(spark, target, RATE_DOCUMENTS), feeds, first_day, last_day, template)
+
+
+def _append_answers(requests: DataFrame, target: str, max_requests: int, fetch: http.Fetch) -> DataFrame:
+    last_id = read_table(requests.sparkSession, target).select(F.max("fetch_id")).first()[0] or 0
+    answers = http.fetch_all(requests, fetch, max_requests).withColumns(
+        {
+            "fetch_id": last_id + 1 + F.monotonically_increasing_id(),
+            "request_date": F.col("day"),
+            "body": F.when(F.col("http_status") == http.OK, F.col("content")),
+        }
+    )
+    fetched = materialize(conform(answers, RATE_DOCUMENTS))
+    append_rows(fetched, target)
+    return fetched

@@ -103,6 +103,24 @@ def test_a_service_is_crawled_and_its_stored_pages_feed_the_ranking(spark, folde
     assert_rows(top.select("crawl_id", "position", "id"), [(8, 1, 5), (8, 2, 4), (8, 3, 3)])
 
 
+def test_crawling_again_fetches_only_the_bad_pages_and_then_ranks(spark, folder):
+    def run():
+        template = f"file://{folder('service')}/{{page}}.json"
+        return jobs.crawl_top_locations(spark, template, folder("store"), folder("top")).select("position", "id")
+
+    Path(folder("service")).mkdir()
+    for number in (1, 4, 5):
+        Path(folder(f"service/{number}.json")).write_text(page(location(number, number), pages=5))
+    Path(folder("service/2.json")).write_text(page({"id": 2}))
+    assert_rows(run(), [])
+    assert_rows(spark.read.parquet(folder("store/reports/failed")).select("first_bad_page"), [(2,)])
+    for number in (2, 3):
+        Path(folder(f"service/{number}.json")).write_text(page(location(number, 10 * number)))
+    for _ in range(2):
+        assert_rows(run(), [(1, 3), (2, 2), (3, 5)])
+    assert sorted(row.page for row in spark.read.parquet(folder("store/pages")).collect()) == [1, 2, 2, 3, 3, 4, 5]
+
+
 def test_failed_crawls_are_reported_and_only_troubled_pages_are_requested_again(spark, folder):
     service = {
         "1/1": (200, page("not an object", pages=2)),

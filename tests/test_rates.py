@@ -133,6 +133,20 @@ def test_only_days_without_a_usable_sheet_are_downloaded(spark, folder):
     assert_rows(converted, [(MARCH[1], 1, 1), (MARCH[2], 1, 2), (MARCH[3], 0, 0)])
 
 
+def test_a_second_download_to_csv_asks_for_nothing_served_and_converts_what_it_gets(spark, folder):
+    def run():
+        template = f"file://{folder('service')}/{{day:dd}}.xml"
+        return jobs.download_to_csv(spark, template, folder("fetches"), folder("out"), MARCH[1], MARCH[2])
+
+    Path(folder("service")).mkdir()
+    Path(folder("service/01.xml")).write_bytes(GOOD)
+    assert_rows(run(), [(MARCH[1], 1, 1), (MARCH[2], 0, 0)])
+    Path(folder("service/02.xml")).write_bytes(rate_sheet(currency(), currency("C2")))
+    for _ in range(2):
+        assert_rows(run(), [(MARCH[1], 1, 1), (MARCH[2], 1, 2)])
+    assert_rows(spark.read.parquet(folder("fetches")).select("request_date"), [(MARCH[1],), (MARCH[2],), (MARCH[2],)])
+
+
 def test_conversion_equals_brute_force_and_quarantines_whole_sheets(spark, fetched, folder):
     bodies = [fetch["body"] or b"" for fetch in fetched[1]]
     Path(folder("in")).mkdir()
