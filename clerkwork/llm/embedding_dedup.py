@@ -24,6 +24,7 @@ from clerkwork.llm.batches import cuts_by_weight, groups_of, list_array, local_c
 from clerkwork.llm.tables import stored
 from clerkwork.operators.graph import connected_components
 from clerkwork.operators.joins import attach
+from clerkwork.schemas import BIGINT, schema_of
 
 THRESHOLD = 0.95
 CELL_SIZE = 256
@@ -37,6 +38,8 @@ SAMPLE_COMPONENTS = 1 << 22
 _ITERATIONS = 8
 _PRODUCTS_AT_ONCE = 1 << 21
 
+_FOUND = schema_of(node=BIGINT, n_links=BIGINT, lowest=BIGINT)
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -66,7 +69,7 @@ def embedding_duplicates(
     found = (
         tiles.repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_tiles, threshold), "node long, n_links long, lowest long")
+        .mapInArrow(partial(_compare_tiles, threshold), _FOUND)
     )
     found = stored(found, "embedding-links")
 
@@ -188,7 +191,7 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
         order = np.argsort(nodes)
         rank = np.argsort(order)
         touched, lowest = (order[ranks] for ranks in local_components(rank[rows], rank[columns]))
-        yield pa.record_batch({"node": nodes[touched], "n_links": n_links[touched].astype(int), "lowest": nodes[lowest]})
+        yield pa.record_batch([nodes[touched], n_links[touched].astype(int), nodes[lowest]], _FOUND.names)
 
 
 def _count_matches(queries: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

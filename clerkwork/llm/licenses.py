@@ -115,7 +115,8 @@ def _inherited(own: DataFrame) -> DataFrame:
     best = F.min(F.struct(-F.coalesce("cosine", F.lit(0)), "license", "path", "cosine")).alias("above")
     declared = own.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(best)
     names = F.regexp_extract_all("directory", F.lit("[^/]*/"), 0)
-    ancestors = F.transform(F.sequence(F.lit(0), F.size(names)), lambda depth: F.array_join(F.slice(names, 1, depth), ""))
+    depths = F.sequence(F.lit(0), F.size(names))
+    ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(names, 1, depth), ""))
     chains = own.select("directory").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
     nearest = F.max_by("above", F.length("ancestor")).alias("above")
     return attach(chains, declared, ["ancestor"]).groupBy("directory").agg(nearest)

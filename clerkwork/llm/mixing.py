@@ -113,12 +113,13 @@ def _share_out(nodes: DataFrame, parent: list[str], child: str) -> DataFrame:
 
 def _cutoffs(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Per leaf, its whole ``epochs``, and the ``cutoff``: the last place taken in the epoch after those."""
+    # No more buckets than documents in each, which keeps both sorts small.
+    buckets = F.least(F.col("n_docs") / _BUCKET_DOCS, F.sqrt("n_docs"))
     plans = budgets.select(
         *LEVELS,
         F.expr("budget div tokens").alias("epochs"),
         (F.col("budget") % F.col("tokens")).alias("remainder"),
-        # As many buckets as documents in each keeps both sorts small.
-        (63 - F.floor(F.log2(F.least(F.col("n_docs") / _BUCKET_DOCS, F.sqrt("n_docs")) + 1))).cast("int").alias("shift"),
+        (63 - F.floor(F.log2(buckets + 1))).cast("int").alias("shift"),
     )
     plans = stored(plans, "mix-plans")
     placed = attach_checked(sizes, plans, LEVELS).withColumn("place", _order(seed))

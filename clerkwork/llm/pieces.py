@@ -3,6 +3,7 @@
 import struct
 from collections.abc import Iterator
 from enum import IntEnum
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -50,7 +51,7 @@ class Vocabulary:
             raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
 
         self.scores = [struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries]
-        self.texts = [text.replace(SPACE_MARK, " ") if kinds[id_] == _Kind.NORMAL else "" for id_, text in enumerate(texts)]
+        self.texts = [text.replace(SPACE_MARK, " ") if kind == _Kind.NORMAL else "" for text, kind in zip(texts, kinds)]
         self.ids = {text: id_ for id_, text in enumerate(self.texts) if text}
         surfaces = [text.encode() for text in self.texts]
         for byte, id_ in self.byte_ids.items():
@@ -162,7 +163,7 @@ class Encoder:
             ids, scores, texts = self.vocabulary.ids, self.vocabulary.scores, self.vocabulary.texts
             pieces = [texts[right]] if left is None else [texts[left], texts[right]]
             parts = list("".join(pieces))
-            while merges := [(-scores[ids[a + b]], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]:
+            while merges := [(-scores[ids[a + b]], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ids]:
                 at = min(merges)[1]
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
             if len(self._neighbours) >= _MOST_CACHED:

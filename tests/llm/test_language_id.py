@@ -35,7 +35,7 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_are_rejected(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 + 34 …"), (4, "这是 中文 ελληνικά γράμματα"), (5, "KALO, mina!"), (5, "KALO, mina!")]
+    rows = [(1, None), (2, ""), (3, "12 + 34 …"), (4, "这是 中文 ελληνικά γράμματα"), *[(5, "KALO, mina!")] * 2]
     docs = documents(spark, rows)
     found = {row.doc_id: row for row in identify_languages(docs, model).collect()}
     assert [found[doc_id][1:] for doc_id in (1, 2, 3)] == [("und", 0, False)] * 3

@@ -62,7 +62,8 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one():
     # The same place in a text 256 times over, each time followed by another byte.
     choices = CodedTexts(pa.array(["kalo mina"]), bits)
     place = np.full(256, 7)
-    choices.contexts, choices.gates, choices.previous = choices.contexts[:, place], choices.gates[place], choices.previous[place]
+    choices.contexts = choices.contexts[:, place]
+    choices.gates, choices.previous = choices.gates[place], choices.previous[place]
     choices.bytes, choices.starts = np.arange(256, dtype=np.uint8), np.arange(256)
     assert (2 ** -mixer.costs(choices, mixer.corrections())).sum() == pytest.approx(1, abs=1e-4)
 

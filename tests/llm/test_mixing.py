@@ -10,7 +10,12 @@ from tests.llm.corpora import documents
 from tests.support import assert_rows, frame
 
 SIZES = schema_of(domain=TEXT, lang=TEXT, source=TEXT, tokens=BIGINT)
-LEAVES = [("web", "en", "big", 10_000), ("web", "en", "tiny", 50), ("web", "de", "mid", 5_000), ("books", "en", "few", 700)]
+LEAVES = [
+    ("web", "en", "big", 10_000),
+    ("web", "en", "tiny", 50),
+    ("web", "de", "mid", 5_000),
+    ("books", "en", "few", 700),
+]
 
 
 @pytest.mark.parametrize(
@@ -21,7 +26,10 @@ LEAVES = [("web", "en", "big", 10_000), ("web", "en", "tiny", 50), ("web", "de",
         # The books run out, and only then does the root give more to the web.
         ({"tokens": 4000}, {"big": 1600, "tiny": 50, "mid": 1650, "few": 700}),
         ({"tokens": 10**6, "max_epochs": 2}, {"big": 20_000, "tiny": 100, "mid": 10_000, "few": 1400}),
-        ({"tokens": 1001, "weights": {"domain": {"books": 0}, "lang": {"en": 3}}}, {"big": 700, "tiny": 50, "mid": 251, "few": 0}),
+        (
+            {"tokens": 1001, "weights": {"domain": {"books": 0}, "lang": {"en": 3}}},
+            {"big": 700, "tiny": 50, "mid": 251, "few": 0},
+        ),
     ],
 )
 def test_budgets_go_to_siblings_before_ancestors(spark, settings, expected):
@@ -39,7 +47,8 @@ def test_each_leaf_takes_whole_epochs_and_then_a_prefix_of_its_seeded_order(spar
 
     places = [F.xxhash64(F.lit(5), F.lit(epoch).cast("long"), F.xxhash64("doc_id", "text")) for epoch in range(4)]
     leaves = defaultdict(list)
-    for doc_id, text, source, order in docs.where("doc_id >= 0").select("doc_id", "text", "source", F.array(places)).collect():
+    ordered = docs.where("doc_id >= 0").select("doc_id", "text", "source", F.array(places))
+    for doc_id, text, source, order in ordered.collect():
         leaves[source].append((doc_id, len(text) // 2, order))
     scarce = 4 * sum(size for _, size, _ in leaves[None])
     expected = []
@@ -56,7 +65,8 @@ def test_each_leaf_takes_whole_epochs_and_then_a_prefix_of_its_seeded_order(spar
 def test_repeated_rows_are_taken_together_whatever_the_partitioning(spark):
     rows = [(doc_id // 2 if doc_id % 10 else None, f"text {doc_id // 2}", None, "s") for doc_id in range(200)]
     mixture = Mixture(corpus_share=0.5, max_epochs=1)
-    one, other = (mix(documents(spark, rows, parts), mixture).select("row.doc_id", "row.text").collect() for parts in (1, 7))
+    mixes = (mix(documents(spark, rows, partitions), mixture) for partitions in (1, 7))
+    one, other = (selected.select("row.doc_id", "row.text").collect() for selected in mixes)
     assert Counter(one) == Counter(other) and len(one) in (100, 101)
     assert all(count == Counter(row[:2] for row in rows)[tuple(row)] for row, count in Counter(one).items())
 

@@ -66,8 +66,8 @@ def test_a_block_comparison_finds_exactly_the_similar_pairs():
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     draw = random.Random(4)
     first, second = prose(draw, 80), prose(draw, 80)
-    rows = [(None, first), (5, f"{first} end"), (5, f"{first} end"), (6, first), (5, second), (None, "alone"), (8, None)]
-    docs = documents(spark, rows)
+    rows = [(None, first), (5, f"{first} end"), (5, f"{first} end"), (6, first), (5, second), (None, "alone")]
+    docs = documents(spark, [*rows, (8, None)])
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     assert_rows(kept.select("doc_id", "text"), [(5, f"{first} end"), (5, second), (None, "alone"), (8, None)])
