@@ -17,7 +17,8 @@ from tests.support import assert_rows
 DRAW = random.Random(6)
 TEXTS = [
     *("", " ", "   lead and trail   ", "a" * 500, " " * 100, "line\r\nbreaks\n\n\ttabs", "<s> <unk> <0x41>", "\0"),
-    *("International understanding, 12345 times!", "这是中文 🙂🙃 é", prose(DRAW, 50_000, "bb"), prose(DRAW, 99, "cc")),
+    *("International understanding, 12345 times!", "这是中文 🙂🙃 é"),
+    *(prose(DRAW, 50_000, "bb"), prose(DRAW, 99, "cc")),
 ]
 
 
@@ -74,7 +75,8 @@ def test_a_unigram_model_gets_the_segmentation_of_highest_score(model_file):
 
 def test_control_ids_and_broken_bytes_decode_to_something_defined(spark, library):
     ids = [library.bos_id(), *library.encode("ok"), library.piece_to_id("<0xC3>"), library.eos_id()]
-    assert_rows(decode_documents(spark.range(1).select(F.lit(1).alias("doc_id"), F.lit(ids).alias("token_ids"))), [(1, "ok�")])
+    encoded = spark.range(1).select(F.lit(1).alias("doc_id"), F.lit(ids).alias("token_ids"))
+    assert_rows(decode_documents(encoded), [(1, "ok�")])
 
 
 def test_a_model_that_cannot_be_decoded_exactly_is_refused():
