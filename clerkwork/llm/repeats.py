@@ -116,13 +116,13 @@ def _shared_segments(docs: DataFrame, min_length: int, hot_anchor_docs: int, com
     found = (
         packed.repartitionById(partitions, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_shared_anchors, hot_anchor_docs), "doc_id long, marks array<int>, hot long, n_docs long")
+        .mapInArrow(partial(_shared_anchors, hot_anchor_docs), "doc_id long, mark int, hot long, n_docs long")
     )
     found = stored(found, "shared-anchors")
 
     hottest = found.where(F.col("hot").isNotNull()).orderBy(F.desc("n_docs"), "hot").limit(_MOST_HOT_ANCHORS)
     hot = docs.sparkSession.sparkContext.broadcast(hottest.select("hot").toArrow()["hot"].to_numpy())
-    marks = found.where(F.col("hot").isNull()).groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    marks = found.where(F.col("hot").isNull()).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     return attach(texts, marks, ["doc_id"]).mapInArrow(partial(_emit_segments, min_length, hot, combine), _SEGMENTS)
 
 
@@ -150,8 +150,8 @@ def _pack_anchors(min_length: int, buckets: int, batches: Iterator[pa.RecordBatc
 
 
 def _shared_anchors(hot_anchor_docs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, marks (the low halves) of its anchors that others have too; and the hot anchors."""
-    schema = pa.schema({"doc_id": pa.int64(), "marks": pa.list_(pa.int32()), "hot": pa.int64(), "n_docs": pa.int64()})
+    """A mark (the low half) for each anchor of a document that others have too; and the hot anchors."""
+    schema = pa.schema({"doc_id": pa.int64(), "mark": pa.int32(), "hot": pa.int64(), "n_docs": pa.int64()})
     for group in groups_of(batches, "bucket"):
         bucket = pa.concat_batches(list(group))
         anchors, doc_ids, weights = (
@@ -162,10 +162,8 @@ def _shared_anchors(hot_anchor_docs: int, batches: Iterator[pa.RecordBatch]) ->
         n_docs = np.bincount(index, weights).astype(np.int64)
         shared = np.flatnonzero((weights == 0) | (n_docs[index] > 1))
         shared = shared[np.argsort(doc_ids[shared])]
-        firsts = run_starts(doc_ids[shared])
-        marks = list_array(anchors[shared].astype(np.int32), np.append(firsts, len(shared)))
-        nothing = pa.nulls(len(firsts))
-        yield pa.record_batch([doc_ids[shared[firsts]], marks, nothing, nothing], schema=schema)
+        nothing = pa.nulls(len(shared))
+        yield pa.record_batch([doc_ids[shared], anchors[shared].astype(np.int32), nothing, nothing], schema=schema)
         hot = n_docs >= hot_anchor_docs
         nothing = pa.nulls(hot.sum())
         yield pa.record_batch([nothing, nothing, distinct[hot], n_docs[hot]], schema=schema)
