@@ -12,7 +12,7 @@ no part and stays whole. Rows that share an id do not count as repeating each ot
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -52,24 +52,30 @@ MIN_LENGTH = 50
 HOT_ANCHOR_DOCS = 4096
 _MOST_HOT_ANCHORS = 1_000_000
 
+# The shared anchors are worked off in this many passes. More passes take less scratch disk and more time.
+PASSES = 2
+
 _BATCH_BYTES = 4 * MB
 _TEXT_BYTES_PER_BUCKET = 16 * MB
 
 _SEGMENTS = "anchor long, doc_id long, version int, start int, length int, segment binary"
+_REMAINDERS = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, stop: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs: int = HOT_ANCHOR_DOCS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs: int = HOT_ANCHOR_DOCS, passes: int = PASSES
+) -> DataFrame:
     """Remove each byte covered by ``min_length`` bytes that also occur in a document with a smaller id.
 
     Returns one row per input row: ``doc_id, n_bytes, n_removed``, the maximal ``removed`` runs as
     ``(start, stop)`` byte offsets, and the ``kept`` bytes, which may have lost part of a character.
     """
-    segments = _shared_segments(docs, min_length, hot_anchor_docs, combine=True)
-    spans = _by_anchor(segments).mapInArrow(partial(_later_spans, min_length), "doc_id long, version int, span long")
-    spans = stored(spans.groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans")), "repeated-spans")
-    return attach(_texts(docs), spans, ["doc_id", "version"], "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, stop: long>>, kept binary"
-    )
+    row_key, found = ["doc_id", "version"], []
+    for segments in _shared_segments(docs, min_length, hot_anchor_docs, passes, combine=True):
+        spans = _by_anchor(segments).mapInArrow(partial(_later_spans, min_length), "doc_id long, version int, span long")
+        found.append(stored(spans.groupBy(row_key).agg(F.collect_list("span").alias("spans")), "repeated-spans"))
+    spans = reduce(DataFrame.union, found).groupBy(row_key).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return attach(_texts(docs), spans, row_key, "left").mapInArrow(_cut_out, _REMAINDERS)
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs: int = HOT_ANCHOR_DOCS) -> DataFrame:
@@ -78,7 +84,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs
     A repeat ends where its occurrences differ or where its anchor changes, so a long one is reported as
     a chain of overlapping passages. Each passage also has its ``n_occurrences`` and ``first_doc_id``.
     """
-    occurrences = stored(_shared_segments(docs, min_length, hot_anchor_docs, combine=False), "segments")
+    (occurrences,) = _shared_segments(docs, min_length, hot_anchor_docs, passes=1, combine=False)
+    occurrences = stored(occurrences, "segments")
     distinct = occurrences.groupBy("anchor", "segment").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
@@ -104,7 +111,10 @@ def _by_anchor(segments: DataFrame) -> DataFrame:
     return segments.repartition("anchor").sortWithinPartitions("anchor")
 
 
-def _shared_segments(docs: DataFrame, min_length: int, hot_anchor_docs: int, combine: bool) -> DataFrame:
+def _shared_segments(
+    docs: DataFrame, min_length: int, hot_anchor_docs: int, passes: int, combine: bool
+) -> Iterator[DataFrame]:
+    """For each pass, the segments of its share of the anchors that several documents have."""
     if min_length < SHORTEST_REPEAT:
         raise ValueError(f"min_length must be at least {SHORTEST_REPEAT}")
     texts = _texts(docs).where(F.col("doc_id").isNotNull())
@@ -122,8 +132,10 @@ def _shared_segments(docs: DataFrame, min_length: int, hot_anchor_docs: int, com
 
     hottest = found.where(F.col("hot").isNotNull()).orderBy(F.desc("n_docs"), "hot").limit(_MOST_HOT_ANCHORS)
     hot = docs.sparkSession.sparkContext.broadcast(hottest.select("hot").toArrow()["hot"].to_numpy())
-    marks = found.where(F.col("hot").isNull()).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    return attach(texts, marks, ["doc_id"]).mapInArrow(partial(_emit_segments, min_length, hot, combine), _SEGMENTS)
+    for share in range(passes):
+        marks = found.where(F.pmod("mark", F.lit(passes)) == share)
+        marks = marks.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
+        yield attach(texts, marks, ["doc_id"]).mapInArrow(partial(_emit_segments, min_length, hot, combine), _SEGMENTS)
 
 
 def _pack_anchors(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
