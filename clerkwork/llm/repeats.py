@@ -58,7 +58,9 @@ PASSES = 2
 _BATCH_BYTES = 4 * MB
 _TEXT_BYTES_PER_BUCKET = 16 * MB
 
-_SEGMENTS = "anchor long, doc_id long, version int, start int, length int, segment binary"
+_SEGMENTS = "anchor long, doc_id long, version int, starts array<int>, length int, segment binary"
+# A span is packed into one number: its start in the high half, and its stop in the low half.
+_SPANS = "doc_id long, version int, span long"
 _REMAINDERS = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, stop: long>>, kept binary"
 
 
@@ -72,7 +74,7 @@ def remove_repeats(
     """
     row_key, found = ["doc_id", "version"], []
     for segments in _shared_segments(docs, min_length, hot_anchor_docs, passes, combine=True):
-        spans = _by_anchor(segments).mapInArrow(partial(_later_spans, min_length), "doc_id long, version int, span long")
+        spans = _by_anchor(segments).mapInArrow(partial(_later_spans, min_length), _SPANS)
         found.append(stored(spans.groupBy(row_key).agg(F.collect_list("span").alias("spans")), "repeated-spans"))
     spans = reduce(DataFrame.union, found).groupBy(row_key).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return attach(_texts(docs), spans, row_key, "left").mapInArrow(_cut_out, _REMAINDERS)
@@ -85,7 +87,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs
     a chain of overlapping passages. Each passage also has its ``n_occurrences`` and ``first_doc_id``.
     """
     (occurrences,) = _shared_segments(docs, min_length, hot_anchor_docs, passes=1, combine=False)
-    occurrences = stored(occurrences, "segments")
+    occurrences = stored(occurrences, "segments").withColumn("start", F.explode("starts"))
     distinct = occurrences.groupBy("anchor", "segment").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
@@ -184,7 +186,7 @@ def _shared_anchors(hot_anchor_docs: int, batches: Iterator[pa.RecordBatch]) ->
 def _emit_segments(
     min_length: int, hot: Broadcast, combine: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The segments of shared anchors.
+    """The segments of shared anchors, each with all its ``starts`` in one document.
 
     With ``combine``, equal segments of a batch are sent only from their first document. The later
     ones repeat it whatever else the corpus holds, so they go on as bare spans without a ``segment``.
@@ -195,10 +197,15 @@ def _emit_segments(
         doc_ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
 
         def rows(segments: Segments, texts: pa.Array) -> pa.RecordBatch:
-            owner = segments.owner
-            span = (segments.start - offsets[owner]).astype(np.int32), segments.length.astype(np.int32)
-            columns = [segments.anchor, doc_ids[owner], versions[owner], *span, texts]
-            return pa.record_batch(columns, ["anchor", "doc_id", "version", "start", "length", "segment"])
+            codes = texts.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+            key = np.arange(len(texts)) if texts.null_count else codes.astype(np.int64) * len(batch) + segments.owner
+            order = np.argsort(key, kind="stable")
+            bounds = np.append(run_starts(key[order]), len(order))
+            starts = list_array((segments.start - offsets[segments.owner])[order].astype(np.int32), bounds)
+            owner, _, length, anchor = segments.where(order[bounds[:-1]])
+            columns = [anchor, doc_ids[owner], versions[owner], starts, length.astype(np.int32)]
+            names = ["anchor", "doc_id", "version", "starts", "length", "segment"]
+            return pa.record_batch([*columns, texts.take(order[bounds[:-1]])], names)
 
         def first_occurrences(segments: Segments) -> tuple[Segments, pa.Array, Segments]:
             texts = binary_array(*gather(data, segments.start, segments.length))
@@ -225,13 +232,16 @@ def _emit_segments(
 def _later_spans(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans of all members of repeat groups that lie outside their group's first document."""
 
-    def spans(rows: pa.RecordBatch, offset, length: np.ndarray) -> pa.RecordBatch:
-        start = rows["start"].to_numpy().astype(np.int64) + offset
-        return rows.select(["doc_id", "version"]).append_column("span", pa.array(start << 32 | start + length))
+    def spans(rows: pa.RecordBatch, offset: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+        row = np.repeat(np.arange(len(rows)), rows["starts"].value_lengths())
+        start = (row << 32) + rows["starts"].flatten().to_numpy() + offset[row]
+        start, stop, first = covered_runs(start, start + length[row])
+        span = (start << 32) + (stop & 0xFFFFFFFF)
+        return rows.select(["doc_id", "version"]).take(row[first]).append_column("span", pa.array(span))
 
     for batch in whole_groups(batches, "anchor"):
         settled = batch.filter(batch["segment"].is_null())
-        yield spans(settled, 0, settled["length"].to_numpy())
+        yield spans(settled, np.zeros(len(settled), np.int64), settled["length"].to_numpy())
         rows = batch.filter(batch["segment"].is_valid())
         if not len(rows):
             continue
