@@ -103,7 +103,8 @@ def _grouped_rows(
     linked = attach(linked.select("component", "fingerprint"), group_firsts, ["component"]).drop("component")
     firsts = attach(sets.select("fingerprint", "first"), linked, ["fingerprint"], "left")
     firsts = firsts.select("fingerprint", F.coalesce("group_first", "first").alias("first"))
-    rows = attach(rows.drop("sketch"), firsts, ["fingerprint"], "left")
+    # Stored, so that the join below stands alone; only then can the rows of a much copied text be split.
+    rows = attach(rows.drop("sketch"), stored(firsts, "group-firsts"), ["fingerprint"], "left")
     return rows.withColumn("first", F.coalesce("first", _precedence()))
 
 
@@ -186,7 +187,8 @@ def _sketch(shingle_words: int, sketch_size: int, batches: Iterator[pa.RecordBat
 
 def _expand(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, _BATCH_BYTES):
-        yield batch.drop_columns("text").append_column("shingles", shingle_sets(batch["text"], shingle_words).to_arrow())
+        shingles = shingle_sets(batch["text"], shingle_words).to_arrow()
+        yield batch.drop_columns("text").append_column("shingles", shingles)
 
 
 def _link_blocks(
