@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.llm.embedding_dedup import embedding_duplicates, measure_recall
+from clerkwork.llm.queries import corpus_table, embedding_duplicate_groups
 from tests.llm.corpora import smallest_reachable
 from tests.support import assert_rows, frame
 
@@ -47,6 +48,12 @@ def test_recall_for_pairs_just_within_the_threshold(spark):
     assert measure_recall(vectors, result) == pytest.approx(found[::20, 1].sum() / truth[::20, 1].sum())
 
 
+def test_recall_on_the_largest_sample_table(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    result = embedding_duplicate_groups(spark, folder)
+    assert 0.95 <= measure_recall(corpus_table(spark, folder, "embeddings"), result, every=1) <= 1
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(at, vector) for at, vector in enumerate(unusable * 2)]

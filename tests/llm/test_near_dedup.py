@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from clerkwork.llm.near_dedup import drop_near_duplicates, near_duplicates
+from clerkwork.llm.queries import near_duplicate_groups
 from clerkwork.llm.shingles import PairTest, shingle_sets
 from tests.llm.corpora import documents, prose, smallest_reachable, tokens_of, words
 from tests.support import assert_rows
@@ -35,11 +36,11 @@ def corpus():
 
 def shingles_of(text):
     tokens = tokens_of(text)
-    return {tuple(tokens[start : start + 5]) for start in range(max(len(tokens) - 4, min(len(tokens), 1)))}
+    return {" ".join(tokens[start : start + 5]) for start in range(max(len(tokens) - 4, min(len(tokens), 1)))}
 
 
 def similar(left, right, percent):
-    return bool(left) and 100 * len(left & right) >= percent * (len(left) + len(right) - len(left & right))
+    return not left.isdisjoint(right) and 100 * len(left & right) >= percent * len(left | right)
 
 
 def by_brute_force(rows, percent):
@@ -55,6 +56,12 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, percent, block
     assert_rows(near_duplicates(documents(spark, rows), percent, block_size=block_size), by_brute_force(rows, percent))
 
 
+def test_the_query_equals_brute_force_on_the_sample_corpus(spark, sample):
+    sample.add_view("documents")
+    rows = sample.rows("SELECT doc_id, text FROM documents ORDER BY doc_id")
+    assert_rows(near_duplicate_groups(spark, sample.path), by_brute_force(rows, 85))
+
+
 def test_a_block_comparison_finds_exactly_the_similar_pairs():
     texts = [text for _, text in corpus() if tokens_of(text)]
     sets, plain = shingle_sets(pa.array(texts), 5), [shingles_of(text) for text in texts]

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import defaultdict
 
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clerkwork.llm.batches import flat_bytes
+from clerkwork.llm.queries import repeated_passage_removal
 from clerkwork.llm.repeats import remove_repeats, repeat_groups
 from clerkwork.llm.suffix_arrays import cut_segments, maximal_repeats
 from tests.llm.corpora import documents, prose
@@ -44,7 +46,8 @@ def by_brute_force(rows, length):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for start in range(len(data) - length + 1 if doc_id is not None else 0):
-            gone[start : start + length] |= first[data[start : start + length]] < doc_id
+            if first[data[start : start + length]] < doc_id:
+                gone[start : start + length] = True
         runs = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
         yield doc_id, len(data), int(gone.sum()), runs, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
@@ -56,6 +59,13 @@ def test_removal_equals_brute_force(spark, length, hot_anchor_docs, partitions):
     assert_rows(result, by_brute_force(rows, length))
 
 
+def test_the_query_equals_brute_force_on_the_sample_corpus(spark, sample):
+    sample.add_view("documents")
+    expected = by_brute_force(sample.rows("SELECT doc_id, text FROM documents"), 50)
+    digests = [(*sizes, len(runs), hashlib.sha256(kept).hexdigest()) for *sizes, runs, kept in expected]
+    assert_rows(repeated_passage_removal(spark, sample.path), digests)
+
+
 def test_groups_list_every_occurrence_and_cover_every_shared_window(spark):
     rows = [row for row in corpus() if row[0] is not None and 20 <= row[0] < 70]
     texts = {doc_id: text.encode() for doc_id, text in rows}
