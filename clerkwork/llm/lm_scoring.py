@@ -17,6 +17,7 @@ from math import ceil, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare arr
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` (``word, count``) stays a table; the arrays are bounded by ``CONTEXT_BITS``."""
+    """``vocabulary`` (``word, count``) stays a table; the compressed ``predictions`` are bounded in size."""
 
     bits: list[int]
-    predictions: np.ndarray
+    predictions: list[bytes]
     mixer_summary: np.ndarray
     vocabulary: DataFrame
     n_texts: int
@@ -64,12 +65,12 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     bits = table_bits(n_bytes)
     counting = texts.coalesce(max(context.defaultParallelism, ceil(n_bytes / _COUNTING_TASK_BYTES)))
     counts = stored(_sum_over_tasks(counting, partial(_count_contexts, bits), np.uint32), "context-counts")
-    left_out = context.broadcast(_fetch_predictions(counts, bits, leave_out=1))
+    left_out = context.broadcast({"slices": _fetch_predictions(counts, leave_out=1)})
     learnt = _sum_over_tasks(texts, partial(_learn_mixer, bits, left_out), np.float64).collect()
     left_out.unpersist()
     return LanguageModel(
         bits=bits,
-        predictions=_fetch_predictions(counts, bits, leave_out=0),
+        predictions=_fetch_predictions(counts, leave_out=0),
         mixer_summary=np.frombuffer(b"".join(cells for _, cells in sorted(learnt)), np.float64),
         vocabulary=vocabulary,
         n_texts=n_texts,
@@ -87,7 +88,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     """
     short = model.vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
     common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((model.predictions, model.mixer_summary, common))
+    shared = {"slices": model.predictions, "mixer": model.mixer_summary, "common": common}
+    shared = docs.sparkSession.sparkContext.broadcast(shared)
     scored = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(partial(_score, model.bits, shared), _SCORES)
     scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()), "scores")
 
@@ -132,16 +134,26 @@ def _sum_over_tasks(texts: DataFrame, measure: Callable[[Iterator[pa.RecordBatch
     return texts.mapInArrow(cut, schema).repartition("start").sortWithinPartitions("start").mapInArrow(add, schema)
 
 
-def _fetch_predictions(counts: DataFrame, bits: list[int], leave_out: int) -> np.ndarray:
+def _fetch_predictions(counts: DataFrame, leave_out: int) -> list[bytes]:
+    """The table of predictions in compressed slices; every executor keeps a copy of it on disk."""
+
     def convert(batches):
         for batch in batches:
-            odds = [predictions_from(np.frombuffer(cells.as_buffer()), leave_out).tobytes() for cells in batch["cells"]]
-            yield pa.record_batch([batch["start"], pa.array(odds, pa.binary())], batch.schema.names)
+            odds = (predictions_from(np.frombuffer(cells.as_buffer()), leave_out) for cells in batch["cells"])
+            slices = pa.array([zstandard.compress(cells.tobytes()) for cells in odds], pa.binary())
+            yield pa.record_batch([batch["start"], slices], batch.schema.names)
+
+    return [bytes(cells) for _, cells in sorted(counts.mapInArrow(convert, counts.schema).collect())]
+
 
-    predictions = np.zeros(table_cells(bits), np.uint32)
-    for start, cells in counts.mapInArrow(convert, counts.schema).collect():
-        predictions[start : start + _SLICE_CELLS] = np.frombuffer(cells, np.uint32)
-    return predictions
+def _predictions(shared: Broadcast, bits: list[int]) -> np.ndarray:
+    """A worker keeps a broadcast's value between tasks, so it unpacks the table once."""
+    if "table" not in shared.value:
+        table = np.zeros(table_cells(bits), np.uint32)
+        for cells, packed in zip(table.reshape(-1, _SLICE_CELLS), shared.value["slices"]):
+            cells[:] = np.frombuffer(zstandard.decompress(packed), np.uint32)
+        shared.value["table"] = table
+    return shared.value["table"]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +168,15 @@ def _count_contexts(bits: list[int], batches: Iterator[pa.RecordBatch]) -> np.nd
     return counts
 
 
-def _learn_mixer(bits: list[int], predictions: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    mixer = Mixer(predictions.value)
+def _learn_mixer(bits: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    mixer = Mixer(_predictions(shared, bits))
     for batch in by_text_size(batches, _CODING_BYTES):
         mixer.learn(CodedTexts(batch["text"], bits))
     return mixer.summary()
 
 
 def _score(bits: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    predictions, summary, common = shared.value
-    mixer = Mixer.from_summary(predictions, summary)
+    mixer, common = Mixer.from_summary(_predictions(shared, bits), shared.value["mixer"]), shared.value["common"]
     corrections = mixer.corrections()
     log_counts = np.append(np.log10(common["count"].to_numpy() + 1.0), 0)
     for batch in by_text_size(batches, 8 * MB):
