@@ -1,13 +1,15 @@
 """The arithmetic of a logistic context-mixing model, on whole batches of bytes.
 
 The design follows Mahoney, "Adaptive weighing of context models for lossless data compression" (2005).
-A byte is coded as two nibbles of four bits. Each context hashes, per nibble, to a slot of sixteen
-counts, which give one prediction for each of the four bits. All predictions are kept as log-odds *of
-the bit that really follows*. Every step treats a bit and its opposite alike, so the two probabilities
-add up to one.
+A byte is spelt in nibbles of four bits, a frequent byte in just one. For each nibble, each context
+hashes to a slot of sixteen counts, which give one prediction for each of the four bits. All predictions
+are kept as log-odds *of the bit that really follows*. Every step treats a bit and its opposite alike,
+so the two probabilities add up to one.
 """
 
-from collections.abc import Iterator, Sequence
+import heapq
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,53 +20,82 @@ from clerkwork.llm.batches import flat_bytes, offsets_of, scramble
 CONTEXT_BITS = {"two bytes": 16, "four bytes": 18, "word so far": 19, "previous word and word so far": 18}
 
 SLOT = 16
-GATES = 8
 SPACE, END = 0x20, 0xFF
 
+# A 16-way tree with 256 leaves has 17 inner nodes; the last one built is its root.
+_ROOT = 16
+_PLACES = 8
 _LOG_ODDS_UNIT = 1 / 12
 _PRIOR_COUNT = 0.4
-_REFINER_REACH, _REFINER_STEP, _REFINER_PRIOR = 24, 0.5, 200.0
-_REFINER_SHAPE = (256, 8, 2 * _REFINER_REACH + 1)
-_WEIGHTS_SHAPE = (len(CONTEXT_BITS), GATES, 8)
-_STEP_BYTES = 4096
+_LEVELS, _LEVEL_STEP, _REFINER_PRIOR, _REFINER_TRUST = 48, 0.25, 100.0, 0.75
+_REFINER_SHAPE = (256 + _ROOT, 4, 2 * _LEVELS + 1)
+_WEIGHTS_SHAPE = (len(CONTEXT_BITS), 2 * _PLACES, 4)
+_STEP_NIBBLES = 6144
+_REFRESH_GROWTH = 3
+_REFRESH_SLOTS = 1024
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 _FOLDED[0x09:0x0E] = SPACE
 _FOLDED[END] = END - 1
 _BYTE_KEYS = scramble(np.arange(1, 32 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_REFINER_ROWS = (np.arange(4 * _REFINER_SHAPE[0]).reshape(-1, 4) * _REFINER_SHAPE[2] + _LEVELS).astype(np.float32)
 
 
-def table_bits(corpus_bytes: int) -> list[int]:
-    """Tables grow with the corpus, about one slot per byte, up to their memory bound."""
-    return [min(most, max(10, corpus_bytes.bit_length())) for most in CONTEXT_BITS.values()]
+class Layout(NamedTuple):
+    """The size of each context's table, and each byte's spelling as ``node * 16 + nibble`` steps down a tree."""
 
+    bits: list[int]
+    steps: np.ndarray
+    step_offsets: np.ndarray
 
-def table_cells(bits: Sequence[int]) -> int:
-    return sum(SLOT << size for size in bits)
+    @classmethod
+    def for_corpus(cls, byte_counts: np.ndarray) -> "Layout":
+        """A Huffman spelling, and tables of about one slot per byte of the corpus, up to their bound."""
+        spellings = [[] for _ in range(256)]
+        heap = sorted((count + 1, [byte]) for byte, count in enumerate(byte_counts.tolist()))
+        for node in range(_ROOT + 1):
+            children = [heapq.heappop(heap) for _ in range(SLOT)]
+            for nibble, (_, leaves) in enumerate(children):
+                for byte in leaves:
+                    spellings[byte].insert(0, node * SLOT + nibble)
+            heapq.heappush(heap, (sum(count for count, _ in children), [x for _, leaves in children for x in leaves]))
+        bits = [min(most, max(10, int(byte_counts.sum()).bit_length())) for most in CONTEXT_BITS.values()]
+        return cls(bits, np.concatenate(spellings).astype(np.uint32), offsets_of([*map(len, spellings)]))
+
+    def cells(self) -> int:
+        return sum(SLOT << size for size in self.bits)
+
+
+def count_bytes(texts: pa.Array) -> np.ndarray:
+    """About how often the model will meet each byte; the count of ``END`` is exactly that of the texts."""
+    counts = np.bincount(_FOLDED, np.bincount(flat_bytes(texts)[0], minlength=256), 256).astype(np.int64)
+    counts[END] = len(texts)
+    return counts
+
+
+def _model_bytes(texts: pa.Array) -> np.ndarray:
+    """An end mark, then each text as its lower-cased words with one space after each, and an end mark."""
+    data, offsets = flat_bytes(texts)
+    marks = np.tile(np.array([SPACE, END], np.uint8), len(offsets))
+    data = np.insert(_FOLDED.take(data), np.repeat(offsets, 2), marks)[1:]
+    closes_word = (data == SPACE) | (data == END)
+    return data[np.concatenate([[True], ~(closes_word[:-1] & (data[1:] == SPACE))])]
 
 
 class CodedTexts:
-    """Texts as the model sees them: lower-cased words with one space after each, then an end mark."""
-
-    def __init__(self, texts: pa.Array, bits: Sequence[int]):
-        data, offsets = flat_bytes(texts)
-        marks = np.tile(np.array([SPACE, END], np.uint8), len(offsets))
-        data = np.insert(_FOLDED.take(data), np.repeat(offsets, 2), marks)[1:]
-        closes_word = (data == SPACE) | (data == END)
-        keep = np.concatenate([[True], ~(closes_word[:-1] & (data[1:] == SPACE))])
-        data, closes_word = data[keep], closes_word[keep]
-
-        # The end mark that stands before the first text gives it the same history as any other.
-        self.bits = bits
-        self.bytes, self.previous = data[1:], data[:-1]
+    """The ``bytes`` of texts, each with its hashed ``contexts``, which never reach into another text."""
+
+    def __init__(self, texts: pa.Array, layout: Layout):
+        data = _model_bytes(texts)
+        self.layout, self.bytes, self.previous = layout, data[1:], data[:-1]
         self.starts = np.flatnonzero(data == END)[:-1]
         history = np.ndarray(len(self.bytes), ">u4", np.pad(data, (3, 0)), strides=(1,)).astype(np.uint32)
         for age in range(3):
             inside = self.starts + age
             history[inside[inside < len(history)]] &= np.uint32((256 << 8 * age) - 1)
 
-        word_offsets = np.concatenate([[0], np.flatnonzero(closes_word) + 1]).astype(np.int32)
+        word_offsets = np.concatenate([[0], np.flatnonzero((data == SPACE) | (data == END)) + 1]).astype(np.int32)
         lengths = np.diff(word_offsets)
         place = np.arange(len(data), dtype=np.int32) - np.repeat(word_offsets[:-1], lengths)
         sums = np.pad(np.cumsum(_BYTE_KEYS.take((place & 31) << 8 | data), dtype=np.uint32), (1, 0))
@@ -72,49 +103,50 @@ class CodedTexts:
         word = (sums[:-1] - np.repeat(at_words[:-1], lengths))[1:]
         word_before = np.repeat(np.diff(at_words)[:-1] * np.uint32(0x2545F491), lengths[1:])
         self.contexts = np.stack([history & np.uint32(0xFFFF), history, word, word + word_before])
-        self.gates = np.minimum(place[1:], GATES - 1)
-
-    def steps(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Cache-sized spans of bytes, with the table cell of each context, byte and nibble."""
-        shifts = np.array([[32 - size] for size in self.bits], np.uint32)
-        firsts = offsets_of([SLOT << size for size in self.bits])[:-1, None].astype(np.uint32)
-        for start in range(0, len(self.bytes), _STEP_BYTES):
-            span = slice(start, start + _STEP_BYTES)
-            high, low = np.divmod(self.bytes[span].astype(np.uint32), np.uint32(SLOT))
-            hashes = self.contexts[:, span] * np.uint32(0x9E3779B1)
-            hashes ^= hashes >> 15
-            cells = np.empty((*hashes.shape, 2), np.intp)
-            cells[..., 0] = (hashes * np.uint32(0x85EBCA6B) >> shifts << 4) + firsts + high
-            hashes += (high + 1) * np.uint32(0x27D4EB2F)
-            cells[..., 1] = (hashes * np.uint32(0xC2B2AE35) >> shifts << 4) + firsts + low
-            yield span, cells
-
-
-def count_nibbles(counts: np.ndarray, coded: CodedTexts) -> None:
-    for _, cells in coded.steps():
-        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
-
-
-def predictions_from(counts: np.ndarray, leave_out: int) -> np.ndarray:
-    """For each cell, the log-odds that its slot gives the four bits of the cell's nibble, in four bytes.
-
-    With ``leave_out=1`` the nibble's own occurrence does not count. The mixer learns from those, or it
-    would trust contexts that were seen only in the very text it is learning from.
-    """
-    odds = np.empty((len(counts), 4), np.int8)
-    for depth in range(4):
-        same = counts.reshape(-1, 2, 8 >> depth).sum(axis=2, dtype=np.float64)
-        log_odds = np.log(np.maximum(same - leave_out, 0) + _PRIOR_COUNT) - np.log(same[:, ::-1] + _PRIOR_COUNT)
-        odds[:, depth] = np.repeat(np.rint(log_odds / _LOG_ODDS_UNIT).clip(-127, 127), 8 >> depth)
+        self.places = np.minimum(place[1:], _PLACES - 1).astype(np.uint8)
+
+    def nibbles(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Cache-sized runs of nibbles: the index of their byte, their tree node, and each context's cell."""
+        bits, steps, step_offsets = self.layout
+        shifts = np.array([[32 - size] for size in bits], np.uint32)
+        firsts = offsets_of([SLOT << size for size in bits])[:-1, None].astype(np.uint32)
+        lengths = np.diff(step_offsets).take(self.bytes)
+        all_bytes = np.repeat(np.arange(len(lengths)), lengths)
+        first_steps = step_offsets[1:].take(self.bytes) - np.cumsum(lengths)
+        for start in range(0, len(all_bytes), _STEP_NIBBLES):
+            byte = all_bytes[start : start + _STEP_NIBBLES]
+            step = steps.take(first_steps.take(byte) + np.arange(start, start + len(byte)))
+            node = step >> 4
+            cells = self.contexts.take(byte, axis=1)
+            cells *= np.uint32(0x9E3779B1)
+            cells ^= cells >> 15
+            cells += node * np.uint32(0x27D4EB2F)
+            cells *= np.uint32(0x85EBCA6B)
+            cells >>= shifts
+            cells <<= 4
+            cells += firsts
+            cells += step & 15
+            yield byte, node, cells.astype(np.intp)
+
+
+def predictions_from(counts: np.ndarray) -> np.ndarray:
+    """For each cell, the log-odds that its slot gives the four bits of the cell's nibble, in four bytes."""
+    odds, totals = np.empty((len(counts), 4), np.int8), counts.astype(np.float32)
+    for depth in reversed(range(4)):
+        same = totals.reshape(-1, 2)
+        logs = np.log(same + _PRIOR_COUNT)
+        log_odds = logs - logs[:, ::-1]
+        odds[:, depth] = np.repeat(np.rint(log_odds / _LOG_ODDS_UNIT).clip(-127, 127).astype(np.int8), 8 >> depth)
+        totals = same[:, 0] + same[:, 1]
     return odds.view(np.uint32).ravel()
 
 
 class Mixer:
     """Gated weights that combine the contexts, and a map that refines the combined prediction.
 
-    A bit's weights are chosen by its place in the byte and the byte's place in the word. The refining
-    map is an adaptive probability map: by previous byte, it records how often each level of confidence
-    turned out right, and corrects the mixed log-odds by that.
+    A bit's weights are chosen by its place in the spelling and the byte's place in the word. The
+    refining map is an adaptive probability map: by previous byte, it records how often each level of
+    confidence turned out right, and corrects the mixed log-odds by that.
     """
 
     def __init__(self, predictions: np.ndarray):
@@ -122,19 +154,26 @@ class Mixer:
         self.weights = np.full(_WEIGHTS_SHAPE, 1 / len(CONTEXT_BITS), np.float32)
         self.outcomes = np.zeros(np.prod(_REFINER_SHAPE), np.float64)
         self._squared_gradient = np.zeros(_WEIGHTS_SHAPE, np.float32)
-        self._steps = 0
-
-    def learn(self, coded: CodedTexts) -> None:
-        """Predict the bytes in order, and after each step move the weights down the gradient of the cost."""
-        for span, cells in coded.steps():
-            inputs, mixed = self._mix(cells, coded.gates[span])
-            np.add.at(self.outcomes, _refiner_cells(mixed, coded.previous[span]).ravel(), 1.0)
-            inputs *= 1 / (1 + np.exp(np.minimum(mixed, 30)))
-            gradient = (coded.gates[span] == np.arange(GATES)[:, None]).astype(np.float32) @ inputs
+        self._steps, self._next_refresh = 0, 1
+
+    def learn(self, coded: CodedTexts, counts: np.ndarray) -> None:
+        """Online learning: predict a run of nibbles, then count them and move the weights down the gradient.
+
+        The contexts' predictions are renewed from ``counts`` whenever the text seen has tripled. So the
+        mixer only ever meets predictions made before the fact, and learns how far each deserves trust.
+        """
+        one_hot = np.eye(_WEIGHTS_SHAPE[1], dtype=np.float32)
+        for _, cells, gates, inputs, levels, outcomes in self._predict(coded):
+            np.add.at(counts, cells.ravel(), counts.dtype.type(1))
+            np.add.at(self.outcomes, outcomes.ravel(), 1.0)
+            inputs /= 1 + np.exp(levels * np.float32(_LEVEL_STEP))
+            gradient = one_hot.take(gates, axis=0).T @ inputs
             self._steps += 1
             self._squared_gradient += (gradient**2 - self._squared_gradient) / min(self._steps, 50)
             rate = 0.05 / (1 + self._steps / 10) ** 0.5
             self.weights += rate * gradient / (np.sqrt(self._squared_gradient) + 100)
+            if self._steps == self._next_refresh:
+                self._refresh(counts)
 
     def summary(self) -> np.ndarray:
         """What was learnt, as numbers that can be added up over tasks and given to ``from_summary``."""
@@ -148,29 +187,38 @@ class Mixer:
             mixer.weights = (weights / summary[0]).reshape(_WEIGHTS_SHAPE).astype(np.float32)
         return mixer
 
-    def corrections(self) -> np.ndarray:
-        levels = np.arange(-_REFINER_REACH, _REFINER_REACH + 1) * _REFINER_STEP
-        right = np.log(self.outcomes.reshape(_REFINER_SHAPE) + _REFINER_PRIOR / (1 + np.exp(-levels)))
-        return (0.75 * (right - right[..., ::-1] - levels)).astype(np.float32).ravel()
+    def refined_costs(self) -> np.ndarray:
+        """The cost in bits of each outcome, once the map has corrected its log-odds."""
+        mixed = np.arange(-_LEVELS, _LEVELS + 1) * _LEVEL_STEP
+        right = np.log(self.outcomes.reshape(_REFINER_SHAPE) + _REFINER_PRIOR / (1 + np.exp(-mixed)))
+        refined = mixed + _REFINER_TRUST * (right - right[..., ::-1] - mixed)
+        return np.log2(1 + np.exp(-refined)).astype(np.float32).ravel()
 
-    def costs(self, coded: CodedTexts, corrections: np.ndarray) -> np.ndarray:
+    def costs(self, coded: CodedTexts, refined_costs: np.ndarray) -> np.ndarray:
         """The bits that each text costs. Nothing is learnt, so no text changes the cost of another."""
-        nats = np.empty(len(coded.bytes), np.float32)
-        for span, cells in coded.steps():
-            _, mixed = self._mix(cells, coded.gates[span])
-            mixed += corrections.take(_refiner_cells(mixed, coded.previous[span]))
-            nats[span] = np.log1p(np.exp(-mixed.clip(-30, 30))) @ np.ones(8, np.float32)
-        return np.add.reduceat(nats.astype(np.float64), coded.starts) / np.log(2)
-
-    def _mix(self, cells: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = self.predictions.take(cells).view(np.int8).astype(np.float32)
-        weighted = (self.weights * np.float32(_LOG_ODDS_UNIT)).take(gates, axis=1)
-        weighted *= inputs
-        return inputs, weighted.sum(axis=0)
-
-
-def _refiner_cells(mixed: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    cells = np.rint(mixed * np.float32(1 / _REFINER_STEP)).clip(-_REFINER_REACH, _REFINER_REACH)
-    rows = np.arange(256 * 8, dtype=np.float32).reshape(256, 8) * _REFINER_SHAPE[2] + _REFINER_REACH
-    cells += rows.take(previous, axis=0)
-    return cells.astype(np.intp)
+        totals = np.zeros(len(coded.starts))
+        for byte, *_, outcomes in self._predict(coded):
+            first, stop = np.searchsorted(coded.starts, [byte[0], byte[-1]], "right")
+            bounds = 4 * np.searchsorted(byte, coded.starts[first - 1 : stop])
+            totals[first - 1 : stop] += np.add.reduceat(refined_costs.take(outcomes.ravel()), bounds, dtype=np.float64)
+        return totals
+
+    def _refresh(self, counts: np.ndarray) -> None:
+        for slots, odds in zip(*(table.reshape(-1, _REFRESH_SLOTS, SLOT) for table in (counts, self.predictions))):
+            used = slots.any(axis=1)
+            odds[used] = predictions_from(slots[used].ravel()).reshape(-1, SLOT)
+        self.outcomes /= _REFRESH_GROWTH
+        self._next_refresh *= _REFRESH_GROWTH
+
+    def _predict(self, coded: CodedTexts) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per run: bytes, cells, gates, the contexts' predictions, the mixed level, and its place in the map."""
+        for byte, node, cells in coded.nibbles():
+            below_root = node != _ROOT
+            gates = coded.places.take(byte) + below_root * np.uint8(_PLACES)
+            inputs = self.predictions.take(cells).view(np.int8).reshape(len(cells), -1, 4).astype(np.float32)
+            weighted = (self.weights * np.float32(_LOG_ODDS_UNIT / _LEVEL_STEP)).take(gates, axis=1)
+            weighted *= inputs
+            levels = np.rint(weighted.sum(axis=0)).clip(-_LEVELS, _LEVELS)
+            outcomes = _REFINER_ROWS.take(np.where(below_root, node + 256, coded.previous.take(byte)), axis=0)
+            outcomes += levels
+            yield byte, cells, gates, inputs, levels, outcomes.astype(np.intp)

@@ -1,8 +1,8 @@
 """Score documents with a context-mixing language model, beside a word unigram baseline.
 
-Training reads every training text whole. Tasks count nibbles in hashed contexts, and a shuffle adds
-the counts up. Tasks then learn the mixer online over their share of the texts, and their mixers are
-averaged. Words are counted exactly, however many there are.
+Training reads every training text whole. Each task runs the model online over its share of the texts;
+a shuffle then adds up the tasks' counts of hashed contexts and averages their mixers. Words are counted
+exactly, however many there are.
 
 Both models lower-case A-Z, take the words between ASCII white space, and add one end token. A null
 text is empty and costs only its end. Every input row is scored on its own, repeated rows included.
@@ -23,27 +23,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.llm.batches import MB, by_text_size, groups_of, list_array, offsets_of, split_words
-from clerkwork.llm.context_mixing import CodedTexts, Mixer, count_nibbles, predictions_from, table_bits, table_cells
-from clerkwork.llm.tables import doc_id, stored, whole_text
+from clerkwork.llm.context_mixing import END, CodedTexts, Layout, Mixer, count_bytes, predictions_from
+from clerkwork.llm.tables import doc_id, shuffle_partitions, stored, whole_text
 from clerkwork.operators.joins import attach
 
 # The most frequent words, of bounded length, are broadcast; all others are looked up by a join.
 COMMON_WORDS = 1 << 18
 _COMMON_WORD_BYTES = 32
 
-# A counting task sends a whole table, so it is given enough text to make that worthwhile.
-_COUNTING_TASK_BYTES = 256 * MB
+# A training task sends a whole table, so it is given enough text to make that worthwhile.
+_TRAINING_TASK_BYTES = 256 * MB
 _SLICE_CELLS = 1 << 14
-_CODING_BYTES = MB // 4
+
+# Small pieces of text keep the working arrays in the cache, and spare the allocator.
+_CODING_BYTES = MB // 16
+_WORD_BYTES = 4 * MB
 
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long, bits double"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``vocabulary`` (``word, count``) stays a table; the compressed ``predictions`` are bounded in size."""
 
-    bits: list[int]
+    layout: Layout
     predictions: list[bytes]
     mixer_summary: np.ndarray
     vocabulary: DataFrame
@@ -54,24 +59,26 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the ``text`` of every row."""
-    context = docs.sparkSession.sparkContext
     texts = docs.select(whole_text().alias("text"))
-    n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    byte_counts = np.frombuffer(b"".join(_sum_over_tasks(texts, _count_bytes)) or bytes(256 * 8))
+    layout, n_texts = Layout.for_corpus(byte_counts), int(byte_counts[END])
 
     word_counts = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = stored(word_counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     n_types, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
 
-    bits = table_bits(n_bytes)
-    counting = texts.coalesce(max(context.defaultParallelism, ceil(n_bytes / _COUNTING_TASK_BYTES)))
-    counts = stored(_sum_over_tasks(counting, partial(_count_contexts, bits), np.uint32), "context-counts")
-    left_out = context.broadcast({"slices": _fetch_predictions(counts, leave_out=1)})
-    learnt = _sum_over_tasks(texts, partial(_learn_mixer, bits, left_out), np.float64).collect()
-    left_out.unpersist()
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(byte_counts.sum() / _TRAINING_TASK_BYTES))
+    table_slices = layout.cells() // _SLICE_CELLS
+
+    def encode(index: int, sums: np.ndarray) -> bytes:
+        # Compressed, because every executor keeps a copy of a broadcast on its disk.
+        return zstandard.compress(predictions_from(sums).tobytes()) if index < table_slices else sums.tobytes()
+
+    learnt = _sum_over_tasks(texts.coalesce(tasks), partial(_learn, layout), encode)
     return LanguageModel(
-        bits=bits,
-        predictions=_fetch_predictions(counts, leave_out=0),
-        mixer_summary=np.frombuffer(b"".join(cells for _, cells in sorted(learnt)), np.float64),
+        layout=layout,
+        predictions=learnt[:table_slices],
+        mixer_summary=np.frombuffer(b"".join(learnt[table_slices:])),
         vocabulary=vocabulary,
         n_texts=n_texts,
         n_tokens=n_words + n_texts,
@@ -90,7 +97,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
     shared = {"slices": model.predictions, "mixer": model.mixer_summary, "common": common}
     shared = docs.sparkSession.sparkContext.broadcast(shared)
-    scored = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(partial(_score, model.bits, shared), _SCORES)
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    scored = texts.mapInArrow(partial(_score, model.layout, shared), _SCORES)
     scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()), "scores")
 
     rare = (
@@ -114,76 +122,73 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     )
 
 
-def _sum_over_tasks(texts: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype) -> DataFrame:
-    """Add up the equally long array that ``measure`` makes in each task, a slice per reducer, as doubles."""
-
-    def cut(batches):
-        cells = measure(batches)
-        for start in range(0, len(cells), _SLICE_CELLS):
-            yield pa.record_batch({"start": [start], "cells": [cells[start : start + _SLICE_CELLS].tobytes()]})
+def _sum_over_tasks(
+    texts: DataFrame,
+    measure: Callable[[Batches], list[np.ndarray]],
+    encode: Callable[[int, np.ndarray], bytes] = lambda _, sums: sums.tobytes(),
+) -> list[bytes]:
+    """Add up, as doubles, the arrays of fixed length that ``measure`` makes in each task.
 
-    def add(batches):
-        for group in groups_of(batches, "start"):
-            total = np.float64(0)
-            for part in group:
-                for cells in part["cells"]:
-                    total = total + np.frombuffer(cells.as_buffer(), dtype)
-            yield pa.record_batch({"start": part["start"][:1], "cells": [total.tobytes()]})
+    A shuffle sums them in slices, which are returned in order, each encoded by ``encode(index, sums)``.
+    """
 
-    schema = "start long, cells binary"
-    return texts.mapInArrow(cut, schema).repartition("start").sortWithinPartitions("start").mapInArrow(add, schema)
+    def cut(batches: Batches) -> Batches:
+        slices = (part for cells in measure(batches) for part in np.split(cells, _slice_bounds(cells)))
+        for index, part in enumerate(slices):
+            yield pa.record_batch({"index": [index], "kind": [part.dtype.str], "cells": [zstandard.compress(part, 1)]})
 
+    def add(batches: Batches) -> Batches:
+        for group in groups_of(batches, "index"):
+            sums = np.float64(0)
+            for row in (row for part in group for row in part.to_pylist()):
+                sums = sums + np.frombuffer(zstandard.decompress(row["cells"]), row["kind"])
+            yield pa.record_batch({"index": [row["index"]], "sums": [encode(row["index"], sums)]})
 
-def _fetch_predictions(counts: DataFrame, leave_out: int) -> list[bytes]:
-    """The table of predictions in compressed slices; every executor keeps a copy of it on disk."""
+    slices = texts.mapInArrow(cut, "index long, kind string, cells binary")
+    slices = slices.repartition(shuffle_partitions(texts), "index").sortWithinPartitions("index")
+    return [bytes(sums) for _, sums in sorted(slices.mapInArrow(add, "index long, sums binary").collect())]
 
-    def convert(batches):
-        for batch in batches:
-            odds = (predictions_from(np.frombuffer(cells.as_buffer()), leave_out) for cells in batch["cells"])
-            slices = pa.array([zstandard.compress(cells.tobytes()) for cells in odds], pa.binary())
-            yield pa.record_batch([batch["start"], slices], batch.schema.names)
 
-    return [bytes(cells) for _, cells in sorted(counts.mapInArrow(convert, counts.schema).collect())]
+def _slice_bounds(cells: np.ndarray) -> range:
+    return range(_SLICE_CELLS, len(cells), _SLICE_CELLS)
 
 
-def _predictions(shared: Broadcast, bits: list[int]) -> np.ndarray:
+def _predictions(shared: Broadcast, layout: Layout) -> np.ndarray:
     """A worker keeps a broadcast's value between tasks, so it unpacks the table once."""
     if "table" not in shared.value:
-        table = np.zeros(table_cells(bits), np.uint32)
+        table = np.zeros(layout.cells(), np.uint32)
         for cells, packed in zip(table.reshape(-1, _SLICE_CELLS), shared.value["slices"]):
             cells[:] = np.frombuffer(zstandard.decompress(packed), np.uint32)
         shared.value["table"] = table
     return shared.value["table"]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, 16 * MB):
-        yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), ["word", "count"])
+def _count_bytes(batches: Batches) -> list[np.ndarray]:
+    parts = by_text_size(batches, 4 * _CODING_BYTES)
+    return [sum((count_bytes(part["text"]) for part in parts), np.zeros(256, np.int64))]
 
 
-def _count_contexts(bits: list[int], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(table_cells(bits), np.uint32)
-    for batch in by_text_size(batches, _CODING_BYTES):
-        count_nibbles(counts, CodedTexts(batch["text"], bits))
-    return counts
+def _count_words(batches: Batches) -> Batches:
+    for batch in by_text_size(batches, _WORD_BYTES):
+        yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), ["word", "count"])
 
 
-def _learn_mixer(bits: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    mixer = Mixer(_predictions(shared, bits))
+def _learn(layout: Layout, batches: Batches) -> list[np.ndarray]:
+    counts, mixer = np.zeros(layout.cells(), np.uint32), Mixer(np.zeros(layout.cells(), np.uint32))
     for batch in by_text_size(batches, _CODING_BYTES):
-        mixer.learn(CodedTexts(batch["text"], bits))
-    return mixer.summary()
+        mixer.learn(CodedTexts(batch["text"], layout), counts)
+    return [counts, mixer.summary()]
 
 
-def _score(bits: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    mixer, common = Mixer.from_summary(_predictions(shared, bits), shared.value["mixer"]), shared.value["common"]
-    corrections = mixer.corrections()
+def _score(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:
+    mixer, common = Mixer.from_summary(_predictions(shared, layout), shared.value["mixer"]), shared.value["common"]
+    refined_costs = mixer.refined_costs()
     log_counts = np.append(np.log10(common["count"].to_numpy() + 1.0), 0)
-    for batch in by_text_size(batches, 8 * MB):
+    for batch in by_text_size(batches, _WORD_BYTES):
         costs, sizes = [], []
         for part in by_text_size([batch], _CODING_BYTES):
-            coded = CodedTexts(part["text"], bits)
-            costs.append(mixer.costs(coded, corrections))
+            coded = CodedTexts(part["text"], layout)
+            costs.append(mixer.costs(coded, refined_costs))
             sizes.append(np.diff(coded.starts, append=len(coded.bytes)))
         words, owners = split_words(batch["text"])
         found = pc.index_in(words, value_set=common["word"]).fill_null(-1).to_numpy()

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clerkwork.llm.context_mixing import CodedTexts, Mixer, count_nibbles, predictions_from, table_bits, table_cells
+from clerkwork.llm.context_mixing import CodedTexts, Layout, Mixer, count_bytes, predictions_from
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
 from tests.llm.corpora import documents, prose, tokens_of
 from tests.support import assert_rows
@@ -51,21 +51,19 @@ def test_case_white_space_and_neighbours_do_not_change_a_score(scores):
 
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one():
-    bits = table_bits(100_000)
-    training = CodedTexts(pa.array([text for _, text in TRAINING]), bits)
-    counts = np.zeros(table_cells(bits), np.uint32)
-    count_nibbles(counts, training)
-    mixer = Mixer(predictions_from(counts, leave_out=1))
-    mixer.learn(training)
-    mixer = Mixer.from_summary(predictions_from(counts, leave_out=0), mixer.summary())
+    texts = pa.array([text for _, text in TRAINING])
+    layout = Layout.for_corpus(count_bytes(texts))
+    counts, mixer = np.zeros(layout.cells(), np.uint32), Mixer(np.zeros(layout.cells(), np.uint32))
+    mixer.learn(CodedTexts(texts, layout), counts)
+    mixer = Mixer.from_summary(predictions_from(counts), mixer.summary())
 
     # The same place in a text 256 times over, each time followed by another byte.
-    choices = CodedTexts(pa.array(["kalo mina"]), bits)
+    choices = CodedTexts(pa.array(["kalo mina"]), layout)
     place = np.full(256, 7)
-    choices.contexts = choices.contexts[:, place]
-    choices.gates, choices.previous = choices.gates[place], choices.previous[place]
+    choices.contexts, choices.places = choices.contexts[:, place], choices.places[place]
+    choices.previous = choices.previous[place]
     choices.bytes, choices.starts = np.arange(256, dtype=np.uint8), np.arange(256)
-    assert (2 ** -mixer.costs(choices, mixer.corrections())).sum() == pytest.approx(1, abs=1e-4)
+    assert (2 ** -mixer.costs(choices, mixer.refined_costs())).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_a_model_of_no_rows_costs_eight_bits_a_byte(spark):
