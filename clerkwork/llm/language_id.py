@@ -31,6 +31,8 @@ SAMPLE_ROWS = 100_000
 _BUCKETS = 1 << 18
 _DIMENSIONS = 16
 _SUBWORD_BYTES = (1, 2, 3, 4, 5)
+_SUBWORD_MASKS = np.array([(1 << 8 * size) - 1 for size in _SUBWORD_BYTES], np.uint64)
+_STRIP = 1 << 14
 _STEPS, _STEP_EXAMPLES, _LONGEST_EXAMPLE, _LEARNING_RATE = 1500, 32, 48, 0.5
 _CALIBRATION_EXAMPLES = 4000
 
@@ -114,10 +116,11 @@ class _Words:
 
         data, offsets = flat_bytes(pc.binary_join_element_wise("<", letters.dictionary, ">", ""))
         packed = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-        masks = np.array([(1 << 8 * size) - 1 for size in _SUBWORD_BYTES], np.uint64)
+        buckets = np.empty((len(data), len(_SUBWORD_BYTES)), np.int32)
+        for start in range(0, len(data), _STRIP):
+            buckets[start : start + _STRIP] = scramble(packed[start : start + _STRIP, None] & _SUBWORD_MASKS) % _BUCKETS
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        fits = room[:, None] >= _SUBWORD_BYTES
-        self.subwords = (scramble((packed[:, None] & masks)[fits]) % _BUCKETS).astype(np.int32)
+        self.subwords = buckets[room[:, None] >= _SUBWORD_BYTES]
         self.n_subwords = np.maximum(np.diff(offsets)[:, None] - _SUBWORD_BYTES + 1, 0).sum(axis=1)
         self._first_subword = offsets_of(self.n_subwords)
 
@@ -193,8 +196,8 @@ def _sum_embeddings(table: np.ndarray, indices: np.ndarray, sizes: np.ndarray) -
     """Add up the rows of ``table`` for each non-empty run of ``indices``, a cache-sized piece at a time."""
     sums = np.zeros((len(sizes), table.shape[1]), np.float32)
     offsets = offsets_of(sizes)
-    for start in range(0, len(indices), 1 << 14):
-        rows = table.take(indices[start : start + (1 << 14)], axis=0)
+    for start in range(0, len(indices), _STRIP):
+        rows = table.take(indices[start : start + _STRIP], axis=0)
         first, stop = np.searchsorted(offsets, [start + 1, start + len(rows)])
         sums[first - 1 : stop] += np.add.reduceat(rows, np.maximum(offsets[first - 1 : stop] - start, 0), axis=0)
     return sums
