@@ -1,7 +1,7 @@
 """Language identification with averaged hashed subword embeddings and a linear softmax.
 
 The model is that of Joulin et al., "Bag of tricks for efficient text classification" (2016). It is
-fitted in numpy on a bounded sample of labelled rows, and applied to whole texts by the executors.
+fitted in numpy by one task, on a bounded sample of labelled rows, and applied to whole texts by all.
 
 Embeddings start at zero, so subwords that training never saw pull a text towards "no idea". The softmax
 temperature, which depends on a text's length, is fitted on sample rows held out from the descent.
@@ -9,12 +9,16 @@ A text is rejected if its best language is then still unlikely. A null text, or
 ``und`` with score 0 and rejected; so is every text if there was no labelled text with letters to learn from.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +64,17 @@ def train_language_identifier(
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("text").rlike(r"\p{L}")).dropna()
     size = F.octet_length("text")
     totals = labelled.groupBy("lang").agg(F.sum(size), F.count("*"), F.min(_draw(seed))).limit(sample_rows).collect()
+    if not totals:
+        return LanguageIdentifier([], np.empty((0, _DIMENSIONS)), np.empty((_DIMENSIONS, 0)))
     limits = {
         lang: max(lowest, min(sample_bytes / n_bytes, sample_rows / n_rows) / len(totals))
         for lang, n_bytes, n_rows, lowest in totals
     }
     limit = F.create_map(*(F.lit(item) for pair in limits.items() for item in pair)).cast("map<string, double>")
     sample = labelled.where(_draw(seed) <= limit[F.col("lang")]).distinct()
-    sample = sample.orderBy(_draw(seed) / limit[F.col("lang")], "lang").limit(sample_rows).toArrow()
-    return _fit(sample["text"].combine_chunks(), sample["lang"].to_pylist(), np.random.default_rng(seed))
+    sample = sample.orderBy(_draw(seed) / limit[F.col("lang")], "lang").limit(sample_rows)
+    fitted = sample.coalesce(1).mapInArrow(partial(_fit_in_task, seed), "model binary").first()
+    return LanguageIdentifier(**pickle.loads(zstandard.decompress(fitted["model"])))
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, min_score: float = MIN_SCORE) -> DataFrame:
@@ -143,6 +150,13 @@ def _predict(model: LanguageIdentifier, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
+def _fit_in_task(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sample stays on the cluster; only the model, of a fixed size, comes back."""
+    sample = pa.concat_batches(list(batches))
+    model = _fit(sample["text"], sample["lang"].to_pylist(), np.random.default_rng(seed))
+    yield pa.record_batch({"model": [zstandard.compress(pickle.dumps(vars(model)))]})
+
+
 def _fit(texts: pa.Array, langs: list[str], random: np.random.Generator) -> LanguageIdentifier:
     words = _Words(texts)
     usable = np.flatnonzero(words.n_words)
