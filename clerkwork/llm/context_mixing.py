@@ -5,16 +5,20 @@ A byte is spelt in nibbles of four bits, a frequent byte in just one. For each n
 hashes to a slot of sixteen counts, which give one prediction for each of the four bits. All predictions
 are kept as log-odds *of the bit that really follows*. Every step treats a bit and its opposite alike,
 so the two probabilities add up to one.
+
+Nibbles are worked off in runs that share their mixer weights, which makes mixing a run, and finding its
+gradient, one matrix product each.
 """
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from clerkwork.llm.batches import flat_bytes, offsets_of, scramble
+from clerkwork.llm.batches import flat_bytes, offsets_of, ranges, scramble
 
 # The contexts, with the base-2 logarithm of the most slots that each may have: 68 MB in all.
 CONTEXT_BITS = {"two bytes": 16, "four bytes": 18, "word so far": 19, "previous word and word so far": 18}
@@ -29,10 +33,13 @@ _LOG_ODDS_UNIT = 1 / 12
 _PRIOR_COUNT = 0.4
 _LEVELS, _LEVEL_STEP, _REFINER_PRIOR, _REFINER_TRUST = 48, 0.25, 100.0, 0.75
 _REFINER_SHAPE = (256 + _ROOT, 4, 2 * _LEVELS + 1)
-_WEIGHTS_SHAPE = (len(CONTEXT_BITS), 2 * _PLACES, 4)
-_STEP_NIBBLES = 6144
+_WEIGHTS_SHAPE = (2 * _PLACES, len(CONTEXT_BITS), 4)
+# Weights are applied in multiples of this, so that their sums are exact in whatever order they are added.
+_WEIGHT_UNIT = 2**-10
+_RUN_NIBBLES = 4096
+_FIRST_SPAN_BYTES, _SPAN_BYTES = 1 << 11, 1 << 17
 _REFRESH_GROWTH = 3
-_REFRESH_SLOTS = 1024
+_REFRESH_CELLS = 1024 * SLOT
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
@@ -41,6 +48,22 @@ _FOLDED[END] = END - 1
 _BYTE_KEYS = scramble(np.arange(1, 32 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
 _REFINER_ROWS = (np.arange(4 * _REFINER_SHAPE[0]).reshape(-1, 4) * _REFINER_SHAPE[2] + _LEVELS).astype(np.float32)
 
+# For each context and bit: a one in the column of that bit.
+_BIT_OF_INPUT = np.tile(np.eye(4, dtype=np.float32), (len(CONTEXT_BITS), 1, 1))
+
+
+def _bit_tree() -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices: from a slot's counts to its branches' totals, and from their logarithms to log-odds."""
+    totals, odds = np.zeros((SLOT, 2 * SLOT), np.float32), np.zeros((2 * SLOT, SLOT, 4), np.float32)
+    for nibble, depth in np.ndindex(SLOT, 4):
+        branch = (SLOT + nibble) >> (3 - depth)
+        totals[nibble, branch] = 1
+        odds[branch, nibble, depth], odds[branch ^ 1, nibble, depth] = 1, -1
+    return totals, odds.reshape(2 * SLOT, -1)
+
+
+_BRANCH_TOTALS, _BRANCH_ODDS = _bit_tree()
+
 
 class Layout(NamedTuple):
     """The size of each context's table, and each byte's spelling as ``node * 16 + nibble`` steps down a tree."""
@@ -66,6 +89,29 @@ class Layout(NamedTuple):
     def cells(self) -> int:
         return sum(SLOT << size for size in self.bits)
 
+    def slots(self, contexts: np.ndarray) -> np.ndarray:
+        """The first cell of the slot that each context hashes to in its own table, with one row per byte."""
+        cells = contexts * np.uint32(0x9E3779B1)
+        cells >>= np.array([[32 - size] for size in self.bits], np.uint32)
+        cells <<= 4
+        cells += offsets_of([SLOT << size for size in self.bits])[:-1, None].astype(np.uint32)
+        return np.stack(cells, axis=1)
+
+    def step_masks(self) -> np.ndarray:
+        """For each step, the bits to flip in a slot's first cell: they pick the node's slot and the nibble's cell."""
+        node, nibble = np.divmod(np.arange((_ROOT + 1) * SLOT, dtype=np.uint32), SLOT)
+        masks = _BYTE_KEYS[node] >> (32 - min(self.bits)) << 4 | nibble
+        return np.repeat(masks[:, None], len(self.bits), axis=1)
+
+
+class Run(NamedTuple):
+    """Nibbles that share a ``gate``: their byte's index in the span, their row of the refining map, and their cells."""
+
+    gate: int
+    byte: np.ndarray
+    refiner_row: np.ndarray
+    cells: np.ndarray
+
 
 def count_bytes(texts: pa.Array) -> np.ndarray:
     """About how often the model will meet each byte; the count of ``END`` is exactly that of the texts."""
@@ -105,40 +151,37 @@ class CodedTexts:
         self.contexts = np.stack([history & np.uint32(0xFFFF), history, word, word + word_before])
         self.places = np.minimum(place[1:], _PLACES - 1).astype(np.uint8)
 
-    def nibbles(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Cache-sized runs of nibbles: the index of their byte, their tree node, and each context's cell."""
-        bits, steps, step_offsets = self.layout
-        shifts = np.array([[32 - size] for size in bits], np.uint32)
-        firsts = offsets_of([SLOT << size for size in bits])[:-1, None].astype(np.uint32)
-        lengths = np.diff(step_offsets).take(self.bytes)
-        all_bytes = np.repeat(np.arange(len(lengths)), lengths)
-        first_steps = step_offsets[1:].take(self.bytes) - np.cumsum(lengths)
-        for start in range(0, len(all_bytes), _STEP_NIBBLES):
-            byte = all_bytes[start : start + _STEP_NIBBLES]
-            step = steps.take(first_steps.take(byte) + np.arange(start, start + len(byte)))
-            node = step >> 4
-            cells = self.contexts.take(byte, axis=1)
-            cells *= np.uint32(0x9E3779B1)
-            cells ^= cells >> 15
-            cells += node * np.uint32(0x27D4EB2F)
-            cells *= np.uint32(0x85EBCA6B)
-            cells >>= shifts
-            cells <<= 4
-            cells += firsts
-            cells += step & 15
-            yield byte, node, cells.astype(np.intp)
+    def runs(self, span: slice) -> Iterator[Run]:
+        """The nibbles of a span of bytes in cache-sized runs: first those that open a spelling, then the others."""
+        _, steps, step_offsets = self.layout
+        slots, masks = self.layout.slots(self.contexts[:, span]), self.layout.step_masks()
+
+        def by_gate(first_gate: int, byte: np.ndarray, step: np.ndarray, refiner_row: np.ndarray) -> Iterator[Run]:
+            bounds = np.searchsorted(self.places[span].take(byte), np.arange(_PLACES + 1, dtype=np.uint8))
+            for gate, (first, stop) in enumerate(pairwise(bounds.tolist()), first_gate):
+                for start in range(first, stop, _RUN_NIBBLES):
+                    run = slice(start, min(start + _RUN_NIBBLES, stop))
+                    cells = slots.take(byte[run], axis=0)
+                    cells ^= masks.take(step[run], axis=0)
+                    yield Run(gate, byte[run], refiner_row[run], cells.astype(np.intp))
+
+        byte = np.argsort(self.places[span], kind="stable")
+        values = self.bytes[span].take(byte).astype(np.intp)
+        yield from by_gate(0, byte, steps[step_offsets[:-1]].take(values), self.previous[span].take(byte))
+
+        further = np.diff(step_offsets) - 1
+        longer = np.flatnonzero((further > 0).take(values))
+        byte, values = byte.take(longer), values.take(longer)
+        step = steps.take(ranges(step_offsets.take(values) + 1, further.take(values)))
+        yield from by_gate(_PLACES, np.repeat(byte, further.take(values)), step, 256 + (step >> 4))
 
 
 def predictions_from(counts: np.ndarray) -> np.ndarray:
     """For each cell, the log-odds that its slot gives the four bits of the cell's nibble, in four bytes."""
-    odds, totals = np.empty((len(counts), 4), np.int8), counts.astype(np.float32)
-    for depth in reversed(range(4)):
-        same = totals.reshape(-1, 2)
-        logs = np.log(same + _PRIOR_COUNT)
-        log_odds = logs - logs[:, ::-1]
-        odds[:, depth] = np.repeat(np.rint(log_odds / _LOG_ODDS_UNIT).clip(-127, 127).astype(np.int8), 8 >> depth)
-        totals = same[:, 0] + same[:, 1]
-    return odds.view(np.uint32).ravel()
+    logs = np.log(counts.reshape(-1, SLOT).astype(np.float32) @ _BRANCH_TOTALS + np.float32(_PRIOR_COUNT))
+    logs /= np.float32(_LOG_ODDS_UNIT)
+    odds = logs @ _BRANCH_ODDS
+    return np.rint(odds, out=odds).clip(-127, 127, out=odds).astype(np.int8).view(np.uint32).ravel()
 
 
 class Mixer:
@@ -154,30 +197,33 @@ class Mixer:
         self.weights = np.full(_WEIGHTS_SHAPE, 1 / len(CONTEXT_BITS), np.float32)
         self.outcomes = np.zeros(np.prod(_REFINER_SHAPE), np.float64)
         self._squared_gradient = np.zeros(_WEIGHTS_SHAPE, np.float32)
-        self._steps, self._next_refresh = 0, 1
+        self._gate_steps = [0] * _WEIGHTS_SHAPE[0]
+        self._bytes_seen, self._next_refresh = 0, 1
 
     def learn(self, coded: CodedTexts, counts: np.ndarray) -> None:
         """Online learning: predict a run of nibbles, then count them and move the weights down the gradient.
 
         The contexts' predictions are renewed from ``counts`` whenever the text seen has tripled. So the
         mixer only ever meets predictions made before the fact, and learns how far each deserves trust.
+        Spans start short, since a fresh model has most to learn from each.
         """
-        one_hot = np.eye(_WEIGHTS_SHAPE[1], dtype=np.float32)
-        for _, cells, gates, inputs, levels, outcomes in self._predict(coded):
-            np.add.at(counts, cells.ravel(), counts.dtype.type(1))
-            np.add.at(self.outcomes, outcomes.ravel(), 1.0)
-            inputs /= 1 + np.exp(levels * np.float32(_LEVEL_STEP))
-            gradient = one_hot.take(gates, axis=0).T @ inputs
-            self._steps += 1
-            self._squared_gradient += (gradient**2 - self._squared_gradient) / min(self._steps, 50)
-            rate = 0.05 / (1 + self._steps / 10) ** 0.5
-            self.weights += rate * gradient / (np.sqrt(self._squared_gradient) + 100)
-            if self._steps == self._next_refresh:
+        start = 0
+        while start < len(coded.bytes):
+            size = min(max(self._bytes_seen // 4, _FIRST_SPAN_BYTES), _SPAN_BYTES, len(coded.bytes) - start)
+            for run in coded.runs(slice(start, start + size)):
+                inputs, levels, outcomes = self._predict(run)
+                np.add.at(counts, run.cells.ravel(), counts.dtype.type(1))
+                np.add.at(self.outcomes, outcomes, 1.0)
+                errors = 1 / (1 + np.exp(levels * np.float32(_LEVEL_STEP)))
+                self._descend(run.gate, (inputs.T @ errors).reshape(-1, 4, 4).diagonal(axis1=1, axis2=2))
+            start += size
+            self._bytes_seen += size
+            if self._bytes_seen >= self._next_refresh:
                 self._refresh(counts)
 
     def summary(self) -> np.ndarray:
         """What was learnt, as numbers that can be added up over tasks and given to ``from_summary``."""
-        return np.concatenate([[self._steps], self._steps * self.weights.ravel(), self.outcomes])
+        return np.concatenate([[self._bytes_seen], self._bytes_seen * self.weights.ravel(), self.outcomes])
 
     @classmethod
     def from_summary(cls, predictions: np.ndarray, summary: np.ndarray) -> "Mixer":
@@ -197,28 +243,34 @@ class Mixer:
     def costs(self, coded: CodedTexts, refined_costs: np.ndarray) -> np.ndarray:
         """The bits that each text costs. Nothing is learnt, so no text changes the cost of another."""
         totals = np.zeros(len(coded.starts))
-        for byte, *_, outcomes in self._predict(coded):
-            first, stop = np.searchsorted(coded.starts, [byte[0], byte[-1]], "right")
-            bounds = 4 * np.searchsorted(byte, coded.starts[first - 1 : stop])
-            totals[first - 1 : stop] += np.add.reduceat(refined_costs.take(outcomes.ravel()), bounds, dtype=np.float64)
+        owners = np.repeat(np.arange(len(totals), dtype=np.int32), np.diff(coded.starts, append=len(coded.bytes)))
+        for start in range(0, len(coded.bytes), _SPAN_BYTES):
+            span = slice(start, start + _SPAN_BYTES)
+            for run in coded.runs(span):
+                bit_costs = refined_costs.take(self._predict(run)[-1])
+                pair_costs = bit_costs[::2] + bit_costs[1::2]
+                totals += np.bincount(owners[span].take(run.byte), pair_costs[::2] + pair_costs[1::2], len(totals))
         return totals
 
+    def _descend(self, gate: int, gradient: np.ndarray) -> None:
+        """One step for a gate's weights, scaled by the recent size of their gradient."""
+        self._gate_steps[gate] += 1
+        steps, squared = self._gate_steps[gate], self._squared_gradient[gate]
+        squared += (gradient**2 - squared) / min(steps, 50)
+        self.weights[gate] += 0.05 / (1 + steps / 10) ** 0.5 * gradient / (np.sqrt(squared) + 100)
+
     def _refresh(self, counts: np.ndarray) -> None:
-        for slots, odds in zip(*(table.reshape(-1, _REFRESH_SLOTS, SLOT) for table in (counts, self.predictions))):
-            used = slots.any(axis=1)
-            odds[used] = predictions_from(slots[used].ravel()).reshape(-1, SLOT)
+        for cells, odds in zip(counts.reshape(-1, _REFRESH_CELLS), self.predictions.reshape(-1, _REFRESH_CELLS)):
+            odds[:] = predictions_from(cells)
         self.outcomes /= _REFRESH_GROWTH
-        self._next_refresh *= _REFRESH_GROWTH
-
-    def _predict(self, coded: CodedTexts) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per run: bytes, cells, gates, the contexts' predictions, the mixed level, and its place in the map."""
-        for byte, node, cells in coded.nibbles():
-            below_root = node != _ROOT
-            gates = coded.places.take(byte) + below_root * np.uint8(_PLACES)
-            inputs = self.predictions.take(cells).view(np.int8).reshape(len(cells), -1, 4).astype(np.float32)
-            weighted = (self.weights * np.float32(_LOG_ODDS_UNIT / _LEVEL_STEP)).take(gates, axis=1)
-            weighted *= inputs
-            levels = np.rint(weighted.sum(axis=0)).clip(-_LEVELS, _LEVELS)
-            outcomes = _REFINER_ROWS.take(np.where(below_root, node + 256, coded.previous.take(byte)), axis=0)
-            outcomes += levels
-            yield byte, cells, gates, inputs, levels, outcomes.astype(np.intp)
+        self._next_refresh = self._bytes_seen * _REFRESH_GROWTH
+
+    def _predict(self, run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts' predictions, the mixed level of each bit, and that level's place in the refining map."""
+        inputs = self.predictions.take(run.cells).view(np.int8).astype(np.float32)
+        weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
+        levels = inputs @ (_BIT_OF_INPUT * weights[..., None]).reshape(-1, 4)
+        np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels)
+        outcomes = _REFINER_ROWS.take(run.refiner_row, axis=0)
+        outcomes += levels
+        return inputs, levels, outcomes.astype(np.intp).ravel()

@@ -36,7 +36,7 @@ _TRAINING_TASK_BYTES = 256 * MB
 _SLICE_CELLS = 1 << 14
 
 # Small pieces of text keep the working arrays in the cache, and spare the allocator.
-_CODING_BYTES = MB // 16
+_CODING_BYTES = MB // 8
 _WORD_BYTES = 4 * MB
 
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long, bits double"
