@@ -6,13 +6,12 @@ hashes to a slot of sixteen counts, which give one prediction for each of the fo
 are kept as log-odds *of the bit that really follows*. Every step treats a bit and its opposite alike,
 so the two probabilities add up to one.
 
-Nibbles are worked off in runs that share their mixer weights, which makes mixing a run, and finding its
-gradient, one matrix product each.
+The words of a batch are read side by side: the first byte of each, then the second, and so on. Bytes at
+one place share their mixer weights, which makes mixing them, and finding the gradient, one matrix product each.
 """
 
 import heapq
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +28,8 @@ SPACE, END = 0x20, 0xFF
 # A 16-way tree with 256 leaves has 17 inner nodes; the last one built is its root.
 _ROOT = 16
 _PLACES = 8
+# A longer word is read as several, so that it cannot hold up the words beside it.
+_WORD_BYTES = 16
 _LOG_ODDS_UNIT = 1 / 12
 _PRIOR_COUNT = 0.4
 _LEVELS, _LEVEL_STEP, _REFINER_PRIOR, _REFINER_TRUST = 48, 0.25, 100.0, 0.75
@@ -37,15 +38,16 @@ _WEIGHTS_SHAPE = (2 * _PLACES, len(CONTEXT_BITS), 4)
 # Weights are applied in multiples of this, so that their sums are exact in whatever order they are added.
 _WEIGHT_UNIT = 2**-10
 _RUN_NIBBLES = 4096
-_FIRST_SPAN_BYTES, _SPAN_BYTES = 1 << 11, 1 << 17
+_FIRST_SPAN_WORDS, _SPAN_WORDS = 1 << 8, 1 << 16
 _REFRESH_GROWTH = 3
-_REFRESH_CELLS = 1024 * SLOT
+_REFRESH_SLOTS = 1024
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 _FOLDED[0x09:0x0E] = SPACE
 _FOLDED[END] = END - 1
-_BYTE_KEYS = scramble(np.arange(1, 32 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_NODE_KEYS = scramble(np.arange(1, _ROOT + 2, dtype=np.uint64)).astype(np.uint32)
+_HISTORY_MASKS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 _REFINER_ROWS = (np.arange(4 * _REFINER_SHAPE[0]).reshape(-1, 4) * _REFINER_SHAPE[2] + _LEVELS).astype(np.float32)
 
 # For each context and bit: a one in the column of that bit.
@@ -89,27 +91,22 @@ class Layout(NamedTuple):
     def cells(self) -> int:
         return sum(SLOT << size for size in self.bits)
 
-    def slots(self, contexts: np.ndarray) -> np.ndarray:
-        """The first cell of the slot that each context hashes to in its own table, with one row per byte."""
-        cells = contexts * np.uint32(0x9E3779B1)
-        cells >>= np.array([[32 - size] for size in self.bits], np.uint32)
-        cells <<= 4
-        cells += offsets_of([SLOT << size for size in self.bits])[:-1, None].astype(np.uint32)
-        return np.stack(cells, axis=1)
 
-    def step_masks(self) -> np.ndarray:
-        """For each step, the bits to flip in a slot's first cell: they pick the node's slot and the nibble's cell."""
-        node, nibble = np.divmod(np.arange((_ROOT + 1) * SLOT, dtype=np.uint32), SLOT)
-        masks = _BYTE_KEYS[node] >> (32 - min(self.bits)) << 4 | nibble
-        return np.repeat(masks[:, None], len(self.bits), axis=1)
+class Column(NamedTuple):
+    """Bytes at one ``place`` of their words: the index of their text, their value, and a row per context."""
+
+    place: int
+    owners: np.ndarray
+    values: np.ndarray
+    contexts: np.ndarray
 
 
 class Run(NamedTuple):
-    """Nibbles that share a ``gate``: their byte's index in the span, their row of the refining map, and their cells."""
+    """Nibbles that share a ``gate``: their text, their row of the refining map, and their cell in each context."""
 
     gate: int
-    byte: np.ndarray
-    refiner_row: np.ndarray
+    owners: np.ndarray
+    refiner_rows: np.ndarray
     cells: np.ndarray
 
 
@@ -129,51 +126,87 @@ def _model_bytes(texts: pa.Array) -> np.ndarray:
     return data[np.concatenate([[True], ~(closes_word[:-1] & (data[1:] == SPACE))])]
 
 
+def _word_bounds(data: np.ndarray) -> np.ndarray:
+    """The last byte of each word: its space, an end mark, or the byte at which a long word is cut."""
+    ends = np.flatnonzero((data == SPACE) | (data == END))
+    long = np.flatnonzero(np.diff(ends) > _WORD_BYTES)
+    cuts = (ends[long + 1] - ends[long] - 1) // _WORD_BYTES
+    inside = np.repeat(ends[long], cuts) + _WORD_BYTES * ranges(np.ones_like(cuts), cuts)
+    return np.insert(ends, np.repeat(long + 1, cuts), inside)
+
+
 class CodedTexts:
-    """The ``bytes`` of texts, each with its hashed ``contexts``, which never reach into another text."""
+    """The ``bytes`` of texts, the ``starts`` of the texts among them, and what precedes each of their words.
+
+    No context reaches into another text.
+    """
 
     def __init__(self, texts: pa.Array, layout: Layout):
         data = _model_bytes(texts)
-        self.layout, self.bytes, self.previous = layout, data[1:], data[:-1]
-        self.starts = np.flatnonzero(data == END)[:-1]
-        history = np.ndarray(len(self.bytes), ">u4", np.pad(data, (3, 0)), strides=(1,)).astype(np.uint32)
-        for age in range(3):
-            inside = self.starts + age
-            history[inside[inside < len(history)]] &= np.uint32((256 << 8 * age) - 1)
-
-        word_offsets = np.concatenate([[0], np.flatnonzero((data == SPACE) | (data == END)) + 1]).astype(np.int32)
-        lengths = np.diff(word_offsets)
-        place = np.arange(len(data), dtype=np.int32) - np.repeat(word_offsets[:-1], lengths)
-        sums = np.pad(np.cumsum(_BYTE_KEYS.take((place & 31) << 8 | data), dtype=np.uint32), (1, 0))
-        at_words = sums[word_offsets]
-        word = (sums[:-1] - np.repeat(at_words[:-1], lengths))[1:]
-        word_before = np.repeat(np.diff(at_words)[:-1] * np.uint32(0x2545F491), lengths[1:])
-        self.contexts = np.stack([history & np.uint32(0xFFFF), history, word, word + word_before])
-        self.places = np.minimum(place[1:], _PLACES - 1).astype(np.uint8)
-
-    def runs(self, span: slice) -> Iterator[Run]:
-        """The nibbles of a span of bytes in cache-sized runs: first those that open a spelling, then the others."""
-        _, steps, step_offsets = self.layout
-        slots, masks = self.layout.slots(self.contexts[:, span]), self.layout.step_masks()
-
-        def by_gate(first_gate: int, byte: np.ndarray, step: np.ndarray, refiner_row: np.ndarray) -> Iterator[Run]:
-            bounds = np.searchsorted(self.places[span].take(byte), np.arange(_PLACES + 1, dtype=np.uint8))
-            for gate, (first, stop) in enumerate(pairwise(bounds.tolist()), first_gate):
-                for start in range(first, stop, _RUN_NIBBLES):
-                    run = slice(start, min(start + _RUN_NIBBLES, stop))
-                    cells = slots.take(byte[run], axis=0)
-                    cells ^= masks.take(step[run], axis=0)
-                    yield Run(gate, byte[run], refiner_row[run], cells.astype(np.intp))
-
-        byte = np.argsort(self.places[span], kind="stable")
-        values = self.bytes[span].take(byte).astype(np.intp)
-        yield from by_gate(0, byte, steps[step_offsets[:-1]].take(values), self.previous[span].take(byte))
-
-        further = np.diff(step_offsets) - 1
-        longer = np.flatnonzero((further > 0).take(values))
-        byte, values = byte.take(longer), values.take(longer)
-        step = steps.take(ranges(step_offsets.take(values) + 1, further.take(values)))
-        yield from by_gate(_PLACES, np.repeat(byte, further.take(values)), step, 256 + (step >> 4))
+        bounds = _word_bounds(data)
+        opens_text = data.take(bounds[:-1]) == END
+        self.layout, self.bytes, self.starts = layout, data[1:], bounds[:-1][opens_text]
+        self.n_words = len(bounds) - 1
+        self._firsts, self._lengths = bounds[:-1], np.diff(bounds).astype(np.uint8)
+        self._owners = np.cumsum(opens_text) - 1
+
+        padded = np.pad(data, (7, 0))
+        recent = np.ndarray(len(data), "<u8", padded, strides=(1,))[self._firsts].byteswap()
+        age = np.minimum(self._firsts - self.starts.take(self._owners), 3)
+        self._histories = recent.astype(np.uint32) & _HISTORY_MASKS.take(age)
+        # The previous word is known by its length and its last eight bytes.
+        length_before = np.concatenate([np.ones(1, np.uint8), self._lengths[:-1]])
+        recent <<= 64 - 8 * np.minimum(length_before, 8)
+        self._words_before = scramble(recent + length_before).astype(np.uint32)
+
+    def columns(self, words: slice) -> Iterator[Column]:
+        """The bytes of a span of words, place by place; the last column holds all later places too."""
+        lengths = self._lengths[words]
+        # With the longest first, the words that go on at any place are a prefix.
+        order = np.argsort(~lengths, kind="stable")
+        known = (self._firsts, self._owners, self._histories, self._words_before)
+        firsts, owners, history, before = (values[words].take(order) for values in known)
+        word, last = np.zeros_like(history), []
+        for place, going_on in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
+            history, word = history[:going_on], word[:going_on]
+            values = self.bytes[place:].take(firsts[:going_on])
+            contexts = np.stack([history & np.uint32(0xFFFF), history, word, word + before[:going_on]])
+            if place < _PLACES - 1:
+                yield Column(place, owners[:going_on], values, contexts)
+            else:
+                last.append((owners[:going_on], values, contexts))
+            history = history << 8 | values
+            word = (word + values + 1) * np.uint32(0x2545F491)
+            word ^= word >> 15
+        if last:
+            yield Column(_PLACES - 1, *(np.concatenate(parts, axis=-1) for parts in zip(*last)))
+
+    def runs(self, words: slice) -> Iterator[Run]:
+        """Cache-sized runs of each column's nibbles: first those that open a spelling, then the others."""
+        bits, steps, step_offsets = self.layout
+        shifts = np.array([[32 - size] for size in bits], np.uint32)
+        tables = offsets_of([SLOT << size for size in bits])[:-1, None].astype(np.uint32)
+        # Flipping these bits of a context's first cell picks the slot of a step's node and the cell of its nibble.
+        flips = _NODE_KEYS[steps >> 4] >> (32 - min(bits)) << 4 | steps & 15
+        opening_flips, further = flips[step_offsets[:-1]], np.diff(step_offsets) - 1
+
+        def cut(gate: int, owners: np.ndarray, rows: np.ndarray, slots: np.ndarray, flip: np.ndarray) -> Iterator[Run]:
+            for start in range(0, len(owners), _RUN_NIBBLES):
+                run = slice(start, start + _RUN_NIBBLES)
+                yield Run(gate, owners[run], rows[run], (slots[:, run] ^ flip[run]).astype(np.intp))
+
+        for place, owners, values, contexts in self.columns(words):
+            values, slots = values.astype(np.intp), contexts * np.uint32(0x9E3779B1)
+            slots >>= shifts
+            slots <<= 4
+            slots += tables
+            yield from cut(place, owners, contexts[0] & 255, slots, opening_flips.take(values))
+
+            longer = np.flatnonzero((further > 0).take(values))
+            values = values.take(longer)
+            step = ranges(step_offsets.take(values) + 1, further.take(values))
+            byte, rows = np.repeat(longer, further.take(values)), 256 + (steps.take(step) >> 4)
+            yield from cut(_PLACES + place, owners.take(byte), rows, slots.take(byte, axis=1), flips.take(step))
 
 
 def predictions_from(counts: np.ndarray) -> np.ndarray:
@@ -198,7 +231,7 @@ class Mixer:
         self.outcomes = np.zeros(np.prod(_REFINER_SHAPE), np.float64)
         self._squared_gradient = np.zeros(_WEIGHTS_SHAPE, np.float32)
         self._gate_steps = [0] * _WEIGHTS_SHAPE[0]
-        self._bytes_seen, self._next_refresh = 0, 1
+        self._words_seen, self._next_refresh = 0, 1
 
     def learn(self, coded: CodedTexts, counts: np.ndarray) -> None:
         """Online learning: predict a run of nibbles, then count them and move the weights down the gradient.
@@ -208,8 +241,8 @@ class Mixer:
         Spans start short, since a fresh model has most to learn from each.
         """
         start = 0
-        while start < len(coded.bytes):
-            size = min(max(self._bytes_seen // 4, _FIRST_SPAN_BYTES), _SPAN_BYTES, len(coded.bytes) - start)
+        while start < coded.n_words:
+            size = min(max(self._words_seen // 4, _FIRST_SPAN_WORDS), _SPAN_WORDS, coded.n_words - start)
             for run in coded.runs(slice(start, start + size)):
                 inputs, levels, outcomes = self._predict(run)
                 np.add.at(counts, run.cells.ravel(), counts.dtype.type(1))
@@ -217,13 +250,13 @@ class Mixer:
                 errors = 1 / (1 + np.exp(levels * np.float32(_LEVEL_STEP)))
                 self._descend(run.gate, (inputs.T @ errors).reshape(-1, 4, 4).diagonal(axis1=1, axis2=2))
             start += size
-            self._bytes_seen += size
-            if self._bytes_seen >= self._next_refresh:
+            self._words_seen += size
+            if self._words_seen >= self._next_refresh:
                 self._refresh(counts)
 
     def summary(self) -> np.ndarray:
         """What was learnt, as numbers that can be added up over tasks and given to ``from_summary``."""
-        return np.concatenate([[self._bytes_seen], self._bytes_seen * self.weights.ravel(), self.outcomes])
+        return np.concatenate([[self._words_seen], self._words_seen * self.weights.ravel(), self.outcomes])
 
     @classmethod
     def from_summary(cls, predictions: np.ndarray, summary: np.ndarray) -> "Mixer":
@@ -243,13 +276,11 @@ class Mixer:
     def costs(self, coded: CodedTexts, refined_costs: np.ndarray) -> np.ndarray:
         """The bits that each text costs. Nothing is learnt, so no text changes the cost of another."""
         totals = np.zeros(len(coded.starts))
-        owners = np.repeat(np.arange(len(totals), dtype=np.int32), np.diff(coded.starts, append=len(coded.bytes)))
-        for start in range(0, len(coded.bytes), _SPAN_BYTES):
-            span = slice(start, start + _SPAN_BYTES)
-            for run in coded.runs(span):
-                bit_costs = refined_costs.take(self._predict(run)[-1])
+        for start in range(0, coded.n_words, _SPAN_WORDS):
+            for run in coded.runs(slice(start, start + _SPAN_WORDS)):
+                bit_costs = refined_costs.take(self._predict(run)[-1], mode="clip")
                 pair_costs = bit_costs[::2] + bit_costs[1::2]
-                totals += np.bincount(owners[span].take(run.byte), pair_costs[::2] + pair_costs[1::2], len(totals))
+                totals += np.bincount(run.owners, pair_costs[::2] + pair_costs[1::2], len(totals))
         return totals
 
     def _descend(self, gate: int, gradient: np.ndarray) -> None:
@@ -260,17 +291,19 @@ class Mixer:
         self.weights[gate] += 0.05 / (1 + steps / 10) ** 0.5 * gradient / (np.sqrt(squared) + 100)
 
     def _refresh(self, counts: np.ndarray) -> None:
-        for cells, odds in zip(counts.reshape(-1, _REFRESH_CELLS), self.predictions.reshape(-1, _REFRESH_CELLS)):
-            odds[:] = predictions_from(cells)
+        for slots, odds in zip(*(table.reshape(-1, _REFRESH_SLOTS, SLOT) for table in (counts, self.predictions))):
+            halves = (slots != 0).view(np.uint64)
+            used = np.flatnonzero(halves[:, 0] | halves[:, 1])
+            odds[used] = predictions_from(slots.take(used, axis=0)).reshape(-1, SLOT)
         self.outcomes /= _REFRESH_GROWTH
-        self._next_refresh = self._bytes_seen * _REFRESH_GROWTH
+        self._next_refresh = self._words_seen * _REFRESH_GROWTH
 
     def _predict(self, run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The contexts' predictions, the mixed level of each bit, and that level's place in the refining map."""
-        inputs = self.predictions.take(run.cells).view(np.int8).astype(np.float32)
+        inputs = np.stack(self.predictions.take(run.cells, mode="clip"), axis=1).view(np.int8).astype(np.float32)
         weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
         levels = inputs @ (_BIT_OF_INPUT * weights[..., None]).reshape(-1, 4)
         np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels)
-        outcomes = _REFINER_ROWS.take(run.refiner_row, axis=0)
+        outcomes = _REFINER_ROWS.take(run.refiner_rows, axis=0)
         outcomes += levels
         return inputs, levels, outcomes.astype(np.intp).ravel()

@@ -36,7 +36,7 @@ _TRAINING_TASK_BYTES = 256 * MB
 _SLICE_CELLS = 1 << 14
 
 # Small pieces of text keep the working arrays in the cache, and spare the allocator.
-_CODING_BYTES = MB // 8
+_CODING_BYTES = MB // 4
 _WORD_BYTES = 4 * MB
 
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long, bits double"
@@ -164,7 +164,7 @@ def _predictions(shared: Broadcast, layout: Layout) -> np.ndarray:
 
 
 def _count_bytes(batches: Batches) -> list[np.ndarray]:
-    parts = by_text_size(batches, 4 * _CODING_BYTES)
+    parts = by_text_size(batches, _CODING_BYTES)
     return [sum((count_bytes(part["text"]) for part in parts), np.zeros(256, np.int64))]
 
 

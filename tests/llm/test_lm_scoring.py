@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clerkwork.llm.context_mixing import CodedTexts, Layout, Mixer, count_bytes, predictions_from
+from clerkwork.llm.context_mixing import CodedTexts, Column, Layout, Mixer, count_bytes, predictions_from
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
 from tests.llm.corpora import documents, prose, tokens_of
 from tests.support import assert_rows
@@ -59,13 +59,30 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one():
 
     # The same place in a text 256 times over, each time followed by another byte.
     choices = CodedTexts(pa.array(["kalo mina"]), layout)
-    place = np.full(256, 7)
-    choices.contexts, choices.places = choices.contexts[:, place], choices.places[place]
-    choices.previous = choices.previous[place]
-    choices.bytes, choices.starts = np.arange(256, dtype=np.uint8), np.arange(256)
+    column = list(choices.columns(slice(None)))[2]
+    every_byte = Column(2, np.arange(256), np.arange(256, dtype=np.uint8), column.contexts[:, np.full(256, 1)])
+    choices.columns, choices.starts = lambda _: [every_byte], np.arange(256)
     assert (2 ** -mixer.costs(choices, mixer.refined_costs())).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_every_byte_is_read_once_with_the_bytes_before_it_in_its_own_text():
+    texts = ["a bc " + "d" * 15, None, "x", "e" * 16 + " " + "f" * 17 + " Grüße", "", "0123456789" * 20]
+    coded = CodedTexts(pa.array(texts), Layout.for_corpus(count_bytes(pa.array(texts))))
+    read = [
+        row
+        for span in (slice(0, 5), slice(5, None))
+        for column in coded.columns(span)
+        for row in zip(column.owners.tolist(), column.contexts[1].tolist(), column.values.tolist())
+    ]
+    spelt = [b"\xff" + "".join(f"{word} " for word in tokens_of(text)).encode() + b"\xff" for text in texts]
+    expected = [
+        (owner, int.from_bytes(text[max(0, at - 4) : at]), text[at])
+        for owner, text in enumerate(spelt)
+        for at in range(1, len(text))
+    ]
+    assert sorted(read) == sorted(expected)
+
+
 def test_a_model_of_no_rows_costs_eight_bits_a_byte(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).collect() == []
