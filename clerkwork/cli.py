@@ -39,8 +39,8 @@ from clerkwork.plans.staff import queries as staff_queries
 from clerkwork.plans.staff import streams as staff_streams
 from clerkwork.plans.students import queries as student_queries
 from clerkwork.session import build_session
-from clerkwork.sinks.database import replace_database_table
-from clerkwork.sinks.tables import rebuild_table
+from clerkwork.sinks.database import append_database_rows, replace_database_table
+from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
 from clerkwork.sources.database import Database
 from clerkwork.storage import materialize
 from clerkwork.streaming.batches import Pace
@@ -133,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--save-as", metavar="TABLE", help="replace this table with the result")
             command.add_argument("--save-in", metavar="DATABASE", help="the database that holds that table, if any")
+            command.add_argument("--append", action="store_true", help="add to that table instead of replacing it")
             command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
@@ -153,7 +154,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         return
     if options.save_as and options.save_in:
         result = materialize(result)
-        replace_database_table(result, Database.from_settings(spark, options.save_in), options.save_as)
+        save = append_database_rows if options.append else replace_database_table
+        save(result, Database.from_settings(spark, options.save_in), options.save_as)
+    elif options.save_as and options.append:
+        result = materialize(result)
+        ensure_table(spark, options.save_as, result.schema)
+        append_rows(result, options.save_as)
     elif options.save_as:
         result = rebuild_table(result, options.save_as)
     if options.show:

@@ -73,7 +73,7 @@ def key_quantiles(spark: SparkSession, database: Database, table: str, key: str)
     """
     if database.max_connections < 2:
         return []
-    column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(key)
+    column = quoted(spark, database, key)
 
     def histogram(source: str, clause: str) -> list[tuple[int, int, int]]:
         query = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {source} {clause}"
@@ -101,3 +101,8 @@ def key_quantiles(spark: SparkSession, database: Database, table: str, key: str)
 def count_rows(spark: SparkSession, database: Database, table: str) -> int:
     """The table's size, counted by the database."""
     return int(database_table(spark, database, f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0])
+
+
+def quoted(spark: SparkSession, database: Database, column: str) -> str:
+    """A column's name as the database's SQL dialect quotes it."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(column)

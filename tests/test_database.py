@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from clerkwork import cli
@@ -13,9 +14,9 @@ from clerkwork.plans.meetings.jobs import publish_meetings, upload_workbooks
 from clerkwork.schemas import ARTICLES, MEETINGS
 from clerkwork.session import temporary_settings
 from clerkwork.sinks import database as database_sink
-from clerkwork.sinks.database import replace_database_table
+from clerkwork.sinks.database import append_database_rows, ensure_database_table, replace_database_table
 from clerkwork.sources import database as database_source
-from clerkwork.sources.database import SETTINGS_PREFIX, Database, read_in_ranges
+from clerkwork.sources.database import SETTINGS_PREFIX, Database, database_table, read_in_ranges
 from tests.builders import export, invitation
 from tests.support import assert_rows, frame, plan_of, write_rows
 
@@ -125,6 +126,8 @@ def test_any_result_can_be_saved_in_a_database_from_the_command_line(spark, data
     arguments = ["top-locations-overall", "--data-dir", sample.path, "--save-as", "leaders", "--save-in", "test"]
     cli.run(spark, cli.build_parser().parse_args(arguments))
     assert database_sink.count_rows(spark, database, "leaders") == 3
+    cli.run(spark, cli.build_parser().parse_args([*arguments, "--append"]))
+    assert database_sink.count_rows(spark, database, "leaders") == 6
 
 
 def test_a_write_with_a_wrong_count_is_repeated_and_finally_refused(spark, database, monkeypatch):
@@ -133,3 +136,33 @@ def test_a_write_with_a_wrong_count_is_repeated_and_finally_refused(spark, datab
     assert replace_database_table(spark.range(3), database, "numbers") == 3
     with pytest.raises(RuntimeError, match="holds 6 rows"):
         replace_database_table(spark.range(3), database, "numbers", attempts=2)
+
+
+def user_tables(spark, database):
+    return database_sink.count_rows(spark, database, "sys.systables WHERE tabletype = 'T'")
+
+
+def test_a_table_is_created_only_if_it_is_absent(spark, articles):
+    ensure_database_table(spark, articles, "articles", MEETINGS)
+    ensure_database_table(spark, articles, "fresh", ARTICLES)
+    assert_rows(database_table(spark, articles, "articles"), ODD_ARTICLES)
+    fresh = database_table(spark, articles, "fresh")
+    assert (fresh.columns, fresh.count()) == (ARTICLES.names, 0)
+
+
+def test_appends_create_the_table_and_match_columns_by_name(spark, database):
+    rows = spark.createDataFrame(ODD_ARTICLES, ARTICLES)
+    parts = [rows, rows.select(*reversed(rows.columns)), rows.limit(0)]
+    assert [append_database_rows(part, database, "app.log") for part in parts] == [len(ODD_ARTICLES)] * 2 + [0]
+    assert_rows(database_table(spark, database, "log"), ODD_ARTICLES * 2)
+    assert user_tables(spark, database) == 1
+
+
+def test_an_append_that_the_database_refuses_adds_no_row(spark, database):
+    first = spark.createDataFrame([("ok",)], "name string")
+    append_database_rows(first, database, "names", column_types="name VARCHAR(4)")
+    names = spark.createDataFrame([("fits",), ("too long",), ("fits",)], "name string")
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        append_database_rows(names, database, "names", column_types="name VARCHAR(40)")
+    assert_rows(database_table(spark, database, "names"), [("ok",)])
+    assert user_tables(spark, database) == 1
