@@ -127,9 +127,12 @@ class MergedTable:
 
     def _publish(self) -> None:
         replaced = f"{self._replaced}/{uuid.uuid4().hex}"
-        for name in self._waiting():
-            if exists(self.spark, f"{self._rows}/{name}"):
-                make_folder(self.spark, replaced)
+        waiting = self._waiting()
+        present = {name for name in waiting if exists(self.spark, f"{self._rows}/{name}")}
+        if present:
+            make_folder(self.spark, replaced)
+        for name in waiting:
+            if name in present:
                 rename(self.spark, f"{self._rows}/{name}", f"{replaced}/{name}")
             rename(self.spark, f"{self._pending}/{name}", f"{self._rows}/{name}")
         write_marker(self.spark, self._state, IDLE)

@@ -56,7 +56,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    if not file_system.rename(location, _hadoop_path(spark, new_path)):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
@@ -112,5 +112,10 @@ def require_replaceable(spark: SparkSession, path: str, own_names: str = SPARK_O
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    # With the name in one piece, the JVM is not searched for a class at every dot.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
