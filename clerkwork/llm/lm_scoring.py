@@ -39,6 +39,9 @@ _SLICE_CELLS = 1 << 14
 _CODING_BYTES = MB // 4
 _WORD_BYTES = 4 * MB
 
+# A batch lies in the JVM twice and in the worker once, beside the model's tables, so it is kept as small as a piece.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_WORD_BYTES)}
+
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long, bits double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -64,7 +67,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     layout, n_texts = Layout.for_corpus(byte_counts), int(byte_counts[END])
 
     word_counts = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = stored(word_counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        vocabulary = stored(word_counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     n_types, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
 
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(byte_counts.sum() / _TRAINING_TASK_BYTES))
@@ -99,7 +103,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     shared = docs.sparkSession.sparkContext.broadcast(shared)
     texts = docs.select(doc_id(), whole_text().alias("text"))
     scored = texts.mapInArrow(partial(_score, model.layout, shared), _SCORES)
-    scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()), "scores")
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()), "scores")
 
     rare = (
         attach(scored.select("row_id", F.explode("rare").alias("word")), model.vocabulary, ["word"])
@@ -146,7 +151,8 @@ def _sum_over_tasks(
 
     slices = texts.mapInArrow(cut, "index long, kind string, cells binary")
     slices = slices.repartition(shuffle_partitions(texts), "index").sortWithinPartitions("index")
-    return [bytes(sums) for _, sums in sorted(slices.mapInArrow(add, "index long, sums binary").collect())]
+    with temporary_settings(texts.sparkSession, _SMALL_BATCHES):
+        return [bytes(sums) for _, sums in sorted(slices.mapInArrow(add, "index long, sums binary").collect())]
 
 
 def _slice_bounds(cells: np.ndarray) -> range:
@@ -159,7 +165,7 @@ def _predictions(shared: Broadcast, layout: Layout) -> np.ndarray:
         table = np.zeros(layout.cells(), np.uint32)
         for cells, packed in zip(table.reshape(-1, _SLICE_CELLS), shared.value["slices"]):
             cells[:] = np.frombuffer(zstandard.decompress(packed), np.uint32)
-        shared.value["table"] = table
+        shared.value.update(table=table, slices=None)
     return shared.value["table"]
 
 
