@@ -7,7 +7,7 @@ are kept as log-odds *of the bit that really follows*. Every step treats a bit a
 so the two probabilities add up to one.
 
 The words of a batch are read side by side: the first byte of each, then the second, and so on. Bytes at
-one place share their mixer weights, which makes mixing them, and finding the gradient, one matrix product each.
+one place share their mixer weights, which makes mixing them, and finding the gradient, a product per bit.
 """
 
 import heapq
@@ -34,7 +34,7 @@ _LOG_ODDS_UNIT = 1 / 12
 _PRIOR_COUNT = 0.4
 _LEVELS, _LEVEL_STEP, _REFINER_PRIOR, _REFINER_TRUST = 48, 0.25, 100.0, 0.75
 _REFINER_SHAPE = (256 + _ROOT, 4, 2 * _LEVELS + 1)
-_WEIGHTS_SHAPE = (2 * _PLACES, len(CONTEXT_BITS), 4)
+_WEIGHTS_SHAPE = (2 * _PLACES, 4, len(CONTEXT_BITS))
 # Weights are applied in multiples of this, so that their sums are exact in whatever order they are added.
 _WEIGHT_UNIT = 2**-10
 _RUN_NIBBLES = 4096
@@ -48,10 +48,11 @@ _FOLDED[0x09:0x0E] = SPACE
 _FOLDED[END] = END - 1
 _NODE_KEYS = scramble(np.arange(1, _ROOT + 2, dtype=np.uint64)).astype(np.uint32)
 _HISTORY_MASKS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
-_REFINER_ROWS = (np.arange(4 * _REFINER_SHAPE[0]).reshape(-1, 4) * _REFINER_SHAPE[2] + _LEVELS).astype(np.float32)
-
-# For each context and bit: a one in the column of that bit.
-_BIT_OF_INPUT = np.tile(np.eye(4, dtype=np.float32), (len(CONTEXT_BITS), 1, 1))
+_LEVEL_ODDS = np.arange(-_LEVELS, _LEVELS + 1) * _LEVEL_STEP
+# The length of a row of the refining map, and where in it each bit has its level zero.
+_REFINER_ROW = 4 * len(_LEVEL_ODDS)
+_REFINER_BITS = np.arange(_LEVELS, _REFINER_ROW, len(_LEVEL_ODDS), dtype=np.int32)[:, None]
+_ONE_COUNT = np.uint64(1 << 32)
 
 
 def _bit_tree() -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +166,11 @@ class CodedTexts:
         # With the longest first, the words that go on at any place are a prefix.
         order = np.argsort(~lengths, kind="stable")
         known = (self._firsts, self._owners, self._histories, self._words_before)
-        firsts, owners, history, before = (values[words].take(order) for values in known)
+        firsts, owners, history, before = (values[words].take(order, mode="wrap") for values in known)
         word, last = np.zeros_like(history), []
         for place, going_on in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
             history, word = history[:going_on], word[:going_on]
-            values = self.bytes[place:].take(firsts[:going_on])
+            values = self.bytes[place:].take(firsts[:going_on], mode="wrap")
             contexts = np.stack([history & np.uint32(0xFFFF), history, word, word + before[:going_on]])
             if place < _PLACES - 1:
                 yield Column(place, owners[:going_on], values, contexts)
@@ -200,12 +201,15 @@ class CodedTexts:
             slots >>= shifts
             slots <<= 4
             slots += tables
-            yield from cut(place, owners, contexts[0] & 255, slots, opening_flips.take(values))
-
-            longer = np.flatnonzero((further > 0).take(values))
-            values = values.take(longer)
-            step = ranges(step_offsets.take(values) + 1, further.take(values))
-            byte, rows = np.repeat(longer, further.take(values)), 256 + (steps.take(step) >> 4)
+            yield from cut(place, owners, contexts[0] & 255, slots, opening_flips.take(values, mode="wrap"))
+
+            byte = np.flatnonzero((further > 0).take(values, mode="wrap"))
+            step, left = step_offsets.take(values.take(byte)) + 1, further.take(values.take(byte)) - 1
+            if left.any():
+                rare = np.flatnonzero(left)
+                byte = np.concatenate([byte, np.repeat(byte[rare], left[rare])])
+                step = np.concatenate([step, ranges(step[rare] + 1, left[rare])])
+            rows = 256 + (steps.take(step) >> 4)
             yield from cut(_PLACES + place, owners.take(byte), rows, slots.take(byte, axis=1), flips.take(step))
 
 
@@ -222,21 +226,65 @@ class Mixer:
 
     A bit's weights are chosen by its place in the spelling and the byte's place in the word. The
     refining map is an adaptive probability map: by previous byte, it records how often each level of
-    confidence turned out right, and corrects the mixed log-odds by that.
+    confidence turned out right, and corrects the mixed log-odds by that. The first four bytes of each
+    cell of ``table`` are its predictions.
     """
 
-    def __init__(self, predictions: np.ndarray):
-        self.predictions = predictions
+    def __init__(self, table: np.ndarray):
+        self.table = table
         self.weights = np.full(_WEIGHTS_SHAPE, 1 / len(CONTEXT_BITS), np.float32)
         self.outcomes = np.zeros(np.prod(_REFINER_SHAPE), np.float64)
+
+    @classmethod
+    def from_summary(cls, predictions: np.ndarray, summary: np.ndarray) -> "Mixer":
+        mixer = cls(predictions)
+        if len(summary) and summary[0]:
+            weights, mixer.outcomes = np.split(summary[1:], [mixer.weights.size])
+            mixer.weights = (weights / summary[0]).reshape(_WEIGHTS_SHAPE).astype(np.float32)
+        return mixer
+
+    def refined_costs(self) -> np.ndarray:
+        """The cost in bits of each outcome, once the map has corrected its log-odds."""
+        right = np.log(self.outcomes.reshape(_REFINER_SHAPE) + _REFINER_PRIOR / (1 + np.exp(-_LEVEL_ODDS)))
+        refined = _LEVEL_ODDS + _REFINER_TRUST * (right - right[..., ::-1] - _LEVEL_ODDS)
+        return np.log2(1 + np.exp(-refined)).astype(np.float32).ravel()
+
+    def costs(self, coded: CodedTexts, refined_costs: np.ndarray) -> np.ndarray:
+        """The bits that each text costs. Nothing is learnt, so no text changes the cost of another."""
+        totals = np.zeros(len(coded.starts))
+        for start in range(0, coded.n_words, _SPAN_WORDS):
+            for run in coded.runs(slice(start, start + _SPAN_WORDS)):
+                _, outcomes = self._predict(run, self.table.take(run.cells, mode="wrap"))
+                totals += np.bincount(run.owners, refined_costs.take(outcomes, mode="wrap").sum(axis=0), len(totals))
+        return totals
+
+    def _predict(self, run: Run, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The predictions by bit, context and nibble; and each mixed level's place in the refining map."""
+        odds = cells.view(np.int8).reshape(*cells.shape, -1)[..., :4]
+        inputs = odds.transpose(2, 0, 1).astype(np.float32, order="C")
+        weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
+        levels = (weights[:, None] @ inputs)[:, 0]
+        outcomes = np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels).astype(np.int32)
+        outcomes += _REFINER_BITS
+        outcomes += run.refiner_rows.astype(np.int32) * _REFINER_ROW
+        return inputs, outcomes.astype(np.intp)
+
+
+class Learner(Mixer):
+    """A mixer that learns online. A cell holds its count beside its predictions, so one fetch serves both."""
+
+    def __init__(self, layout: Layout):
+        super().__init__(np.zeros(layout.cells(), "<u8"))
+        self._predictions, self.counts = self.table.view(np.uint32).reshape(-1, 2).T
+        self._errors = np.resize(1 / (1 + np.exp(_LEVEL_ODDS)), self.outcomes.shape).astype(np.float32)
         self._squared_gradient = np.zeros(_WEIGHTS_SHAPE, np.float32)
         self._gate_steps = [0] * _WEIGHTS_SHAPE[0]
         self._words_seen, self._next_refresh = 0, 1
 
-    def learn(self, coded: CodedTexts, counts: np.ndarray) -> None:
-        """Online learning: predict a run of nibbles, then count them and move the weights down the gradient.
+    def learn(self, coded: CodedTexts) -> None:
+        """Predict a run of nibbles, then count them and move the weights down the gradient.
 
-        The contexts' predictions are renewed from ``counts`` whenever the text seen has tripled. So the
+        The contexts' predictions are renewed from the counts whenever the text seen has tripled. So the
         mixer only ever meets predictions made before the fact, and learns how far each deserves trust.
         Spans start short, since a fresh model has most to learn from each.
         """
@@ -244,44 +292,25 @@ class Mixer:
         while start < coded.n_words:
             size = min(max(self._words_seen // 4, _FIRST_SPAN_WORDS), _SPAN_WORDS, coded.n_words - start)
             for run in coded.runs(slice(start, start + size)):
-                inputs, levels, outcomes = self._predict(run)
-                np.add.at(counts, run.cells.ravel(), counts.dtype.type(1))
-                np.add.at(self.outcomes, outcomes, 1.0)
-                errors = 1 / (1 + np.exp(levels * np.float32(_LEVEL_STEP)))
-                self._descend(run.gate, (inputs.T @ errors).reshape(-1, 4, 4).diagonal(axis1=1, axis2=2))
+                inputs, outcomes = self._predict(run, self._fetch_and_count(run))
+                np.add.at(self.outcomes, outcomes.ravel(), 1.0)
+                self._descend(run.gate, np.vecdot(inputs, self._errors.take(outcomes, mode="wrap")[:, None]))
             start += size
             self._words_seen += size
             if self._words_seen >= self._next_refresh:
-                self._refresh(counts)
+                self._refresh()
 
     def summary(self) -> np.ndarray:
         """What was learnt, as numbers that can be added up over tasks and given to ``from_summary``."""
         return np.concatenate([[self._words_seen], self._words_seen * self.weights.ravel(), self.outcomes])
 
-    @classmethod
-    def from_summary(cls, predictions: np.ndarray, summary: np.ndarray) -> "Mixer":
-        mixer = cls(predictions)
-        if len(summary) and summary[0]:
-            weights, mixer.outcomes = np.split(summary[1:], [mixer.weights.size])
-            mixer.weights = (weights / summary[0]).reshape(_WEIGHTS_SHAPE).astype(np.float32)
-        return mixer
-
-    def refined_costs(self) -> np.ndarray:
-        """The cost in bits of each outcome, once the map has corrected its log-odds."""
-        mixed = np.arange(-_LEVELS, _LEVELS + 1) * _LEVEL_STEP
-        right = np.log(self.outcomes.reshape(_REFINER_SHAPE) + _REFINER_PRIOR / (1 + np.exp(-mixed)))
-        refined = mixed + _REFINER_TRUST * (right - right[..., ::-1] - mixed)
-        return np.log2(1 + np.exp(-refined)).astype(np.float32).ravel()
-
-    def costs(self, coded: CodedTexts, refined_costs: np.ndarray) -> np.ndarray:
-        """The bits that each text costs. Nothing is learnt, so no text changes the cost of another."""
-        totals = np.zeros(len(coded.starts))
-        for start in range(0, coded.n_words, _SPAN_WORDS):
-            for run in coded.runs(slice(start, start + _SPAN_WORDS)):
-                bit_costs = refined_costs.take(self._predict(run)[-1], mode="clip")
-                pair_costs = bit_costs[::2] + bit_costs[1::2]
-                totals += np.bincount(run.owners, pair_costs[::2] + pair_costs[1::2], len(totals))
-        return totals
+    def _fetch_and_count(self, run: Run) -> np.ndarray:
+        """One context at a time, so that its cells are still in the cache when they are counted."""
+        fetched = np.empty(run.cells.shape, self.table.dtype)
+        for cells, row in zip(run.cells, fetched):
+            self.table.take(cells, out=row, mode="wrap")
+            np.add.at(self.table, cells, _ONE_COUNT)
+        return fetched
 
     def _descend(self, gate: int, gradient: np.ndarray) -> None:
         """One step for a gate's weights, scaled by the recent size of their gradient."""
@@ -290,20 +319,10 @@ class Mixer:
         squared += (gradient**2 - squared) / min(steps, 50)
         self.weights[gate] += 0.05 / (1 + steps / 10) ** 0.5 * gradient / (np.sqrt(squared) + 100)
 
-    def _refresh(self, counts: np.ndarray) -> None:
-        for slots, odds in zip(*(table.reshape(-1, _REFRESH_SLOTS, SLOT) for table in (counts, self.predictions))):
+    def _refresh(self) -> None:
+        for slots, odds in zip(*(half.reshape(-1, _REFRESH_SLOTS, SLOT) for half in (self.counts, self._predictions))):
             halves = (slots != 0).view(np.uint64)
             used = np.flatnonzero(halves[:, 0] | halves[:, 1])
-            odds[used] = predictions_from(slots.take(used, axis=0)).reshape(-1, SLOT)
+            odds[used] = predictions_from(slots[used]).reshape(-1, SLOT)
         self.outcomes /= _REFRESH_GROWTH
         self._next_refresh = self._words_seen * _REFRESH_GROWTH
-
-    def _predict(self, run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The contexts' predictions, the mixed level of each bit, and that level's place in the refining map."""
-        inputs = np.stack(self.predictions.take(run.cells, mode="clip"), axis=1).view(np.int8).astype(np.float32)
-        weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
-        levels = inputs @ (_BIT_OF_INPUT * weights[..., None]).reshape(-1, 4)
-        np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels)
-        outcomes = _REFINER_ROWS.take(run.refiner_rows, axis=0)
-        outcomes += levels
-        return inputs, levels, outcomes.astype(np.intp).ravel()

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.llm.batches import MB, by_text_size, groups_of, list_array, offsets_of, split_words
-from clerkwork.llm.context_mixing import END, CodedTexts, Layout, Mixer, count_bytes, predictions_from
+from clerkwork.llm.context_mixing import END, CodedTexts, Layout, Learner, Mixer, count_bytes, predictions_from
 from clerkwork.llm.tables import doc_id, shuffle_partitions, stored, whole_text
 from clerkwork.operators.joins import attach
+from clerkwork.session import temporary_settings
 
 # The most frequent words, of bounded length, are broadcast; all others are looked up by a join.
 COMMON_WORDS = 1 << 18
@@ -140,7 +141,8 @@ def _sum_over_tasks(
     def cut(batches: Batches) -> Batches:
         slices = (part for cells in measure(batches) for part in np.split(cells, _slice_bounds(cells)))
         for index, part in enumerate(slices):
-            yield pa.record_batch({"index": [index], "kind": [part.dtype.str], "cells": [zstandard.compress(part, 1)]})
+            packed = zstandard.compress(part.tobytes(), 1)
+            yield pa.record_batch({"index": [index], "kind": [part.dtype.str], "cells": [packed]})
 
     def add(batches: Batches) -> Batches:
         for group in groups_of(batches, "index"):
@@ -180,10 +182,10 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _learn(layout: Layout, batches: Batches) -> list[np.ndarray]:
-    counts, mixer = np.zeros(layout.cells(), np.uint32), Mixer(np.zeros(layout.cells(), np.uint32))
+    learner = Learner(layout)
     for batch in by_text_size(batches, _CODING_BYTES):
-        mixer.learn(CodedTexts(batch["text"], layout), counts)
-    return [counts, mixer.summary()]
+        learner.learn(CodedTexts(batch["text"], layout))
+    return [learner.counts, learner.summary()]
 
 
 def _score(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:

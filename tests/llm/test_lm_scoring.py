@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clerkwork.llm.context_mixing import CodedTexts, Column, Layout, Mixer, count_bytes, predictions_from
+from clerkwork.llm.context_mixing import CodedTexts, Column, Layout, Learner, Mixer, count_bytes, predictions_from
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
 from tests.llm.corpora import documents, prose, tokens_of
 from tests.support import assert_rows
@@ -53,9 +53,9 @@ def test_case_white_space_and_neighbours_do_not_change_a_score(scores):
 def test_the_probabilities_of_the_next_byte_add_up_to_one():
     texts = pa.array([text for _, text in TRAINING])
     layout = Layout.for_corpus(count_bytes(texts))
-    counts, mixer = np.zeros(layout.cells(), np.uint32), Mixer(np.zeros(layout.cells(), np.uint32))
-    mixer.learn(CodedTexts(texts, layout), counts)
-    mixer = Mixer.from_summary(predictions_from(counts), mixer.summary())
+    learner = Learner(layout)
+    learner.learn(CodedTexts(texts, layout))
+    mixer = Mixer.from_summary(predictions_from(learner.counts), learner.summary())
 
     # The same place in a text 256 times over, each time followed by another byte.
     choices = CodedTexts(pa.array(["kalo mina"]), layout)
