@@ -53,7 +53,7 @@ def embedding_duplicates(
     ``n_links`` counts the other vectors linked directly, and the smallest id of each group is kept.
     """
     rows, points, dimensions = _distinct_points(vectors)
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(points, dimensions, cell_size))
+    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(points, dimensions, cell_size, threshold))
     margin = border_reach * sqrt((2 - 2 * threshold) / dimensions)
     placed = points.select("node", "copies", "vector").mapInArrow(
         partial(_assign_cells, centroids, margin), "node long, copies long, vector array<double>, cells array<int>"
@@ -127,14 +127,25 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return rows, stored(points.withColumn("node", F.monotonically_increasing_id()), "points"), dimensions
 
 
-def _fit_centroids(points: DataFrame, dimensions: int, cell_size: int) -> np.ndarray:
+def separate_seeds(seeds: np.ndarray, threshold: float) -> np.ndarray:
+    """The unit vectors that are not within twice a link's angle of an earlier one.
+
+    Borders cannot part a crowd of near copies. With many centroids inside it, each of its vectors would
+    join nearly all their cells, and the whole crowd would be compared once in each.
+    """
+    closest = 2 * threshold**2 - 1
+    return seeds[[not (seeds[:at] @ seed >= closest).any() for at, seed in enumerate(seeds)]]
+
+
+def _fit_centroids(points: DataFrame, dimensions: int, cell_size: int, threshold: float) -> np.ndarray:
     n_points, sample_rows = points.count(), max(1, SAMPLE_COMPONENTS // dimensions)
     if not n_points:
         return np.ones((1, dimensions))
     draw = F.pmod("key.half0", F.lit(n_points))
     sample = points.where(draw < sample_rows).select("key.half1", "vector").limit(2 * sample_rows).toArrow()
     sample = _unit_rows(sample.sort_by("half1")["vector"].combine_chunks()[:sample_rows])
-    centroids = sample[: max(1, min(n_points // cell_size, len(sample) // 16, 4 * isqrt(n_points)))]
+    seeds = sample[: max(1, min(n_points // cell_size, len(sample) // 16, 4 * isqrt(n_points)))]
+    centroids = separate_seeds(seeds, threshold)
     for _ in range(_ITERATIONS):
         nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _in_parts(sample, len(centroids))])
         sums = np.zeros_like(centroids)

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clerkwork.llm.embedding_dedup import embedding_duplicates, measure_recall
+from clerkwork.llm.embedding_dedup import embedding_duplicates, measure_recall, separate_seeds
 from clerkwork.llm.queries import corpus_table, embedding_duplicate_groups
 from tests.llm.corpora import smallest_reachable
 from tests.support import assert_rows, frame
@@ -48,6 +48,14 @@ def test_recall_for_pairs_just_within_the_threshold(spark):
     assert measure_recall(vectors, result) == pytest.approx(found[::20, 1].sum() / truth[::20, 1].sum())
 
 
+def test_a_crowd_of_near_copies_seeds_only_one_cell():
+    random = np.random.default_rng(3)
+    seeds = random.normal(size=(90, 64))
+    seeds[::3] = seeds[0] + 0.2 * random.normal(size=(30, 64))
+    seeds /= np.linalg.norm(seeds, axis=1, keepdims=True)
+    assert np.array_equal(separate_seeds(seeds, 0.95), np.delete(seeds, np.arange(3, 90, 3), axis=0))
+
+
 def test_recall_on_the_largest_sample_table(spark, data_root):
     folder = str(data_root / "sf0.1")
     result = embedding_duplicate_groups(spark, folder)
