@@ -1,8 +1,10 @@
 """A partitioned Parquet table that is updated by rewriting only the partitions a change touches."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from clerkwork.storage import exists, make_folder, names_in, read_marker, rename
 
 BUCKETS = 64
 BUCKETS_PER_DAY = 4
+ROWS_PER_BUCKET = 1_000_000
 IDS_PER_BLOCK = 4096
 PUBLISHING, IDLE = "publishing", "idle"
 
@@ -45,6 +48,16 @@ def by_day_and_key(time: str, key: str, buckets: int = BUCKETS_PER_DAY) -> Parti
     return Partitioning("part", TEXT, part, f"day of {time} and {buckets} buckets of {key}")
 
 
+def suitable_buckets(spark: SparkSession, folder: str, time: str, first_rows: DataFrame | None = None) -> int:
+    """The buckets per day of the table in ``folder``; for a new one, enough for the busiest day of ``first_rows``."""
+    if stored := re.search("([0-9]+) buckets", read_marker(spark, f"{folder}/layout")):
+        return int(stored[1])
+    if first_rows is None:
+        return BUCKETS_PER_DAY
+    busiest = first_rows.groupBy(day_of(F.col(time))).count().agg(F.max("count")).first()[0]
+    return ceil((busiest or 1) / ROWS_PER_BUCKET)
+
+
 def by_id(column: str, buckets: int = BUCKETS, ids_per_block: int = IDS_PER_BLOCK) -> Partitioning:
     """For integer keys without a date. The more buckets, the less of the table a small change rewrites.
 
