@@ -2,25 +2,36 @@
 
 The design follows Mahoney, "Adaptive weighing of context models for lossless data compression" (2005).
 A byte is spelt in nibbles of four bits, a frequent byte in just one. For each nibble, each context
-hashes to a slot of sixteen counts, which give one prediction for each of the four bits. All predictions
+has a slot of sixteen counts, which give one prediction for each of the four bits. All predictions
 are kept as log-odds *of the bit that really follows*. Every step treats a bit and its opposite alike,
 so the two probabilities add up to one.
 
 The words of a batch are read side by side: the first byte of each, then the second, and so on. Bytes at
 one place share their mixer weights, which makes mixing them, and finding the gradient, a product per bit.
+
+The contexts are the last two and four bytes, in hashed tables, and the word so far, alone and with the
+previous word. Each of the latter has a slot of its own, however many there are. Frequent word prefixes lie
+in the table that all tasks share; the rest is dealt to shards, and words travel to the shards they need.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
+
+from clerkwork.llm.batches import flat_bytes, offsets_of, ranges, run_starts, scramble
 
-from clerkwork.llm.batches import flat_bytes, offsets_of, ranges, scramble
+# The byte contexts, with the base-2 logarithm of the most slots that each may have.
+CONTEXT_BITS = {"two bytes": 16, "four bytes": 18}
+_CONTEXTS = len(CONTEXT_BITS) + 2
 
-# The contexts, with the base-2 logarithm of the most slots that each may have: 68 MB in all.
-CONTEXT_BITS = {"two bytes": 16, "four bytes": 18, "word so far": 19, "previous word and word so far": 18}
+# How many word prefixes are shared. This decides where a count is kept, never whether it is.
+SHARED_PREFIXES = 1 << 13
 
 SLOT = 16
 SPACE, END = 0x20, 0xFF
@@ -34,25 +45,31 @@ _LOG_ODDS_UNIT = 1 / 12
 _PRIOR_COUNT = 0.4
 _LEVELS, _LEVEL_STEP, _REFINER_PRIOR, _REFINER_TRUST = 48, 0.25, 100.0, 0.75
 _REFINER_SHAPE = (256 + _ROOT, 4, 2 * _LEVELS + 1)
-_WEIGHTS_SHAPE = (2 * _PLACES, 4, len(CONTEXT_BITS))
+_WEIGHTS_SHAPE = (2 * _PLACES, 4, _CONTEXTS)
 # Weights are applied in multiples of this, so that their sums are exact in whatever order they are added.
 _WEIGHT_UNIT = 2**-10
+# Costs are multiples of this, for the same reason.
+_COST_UNIT = 2**-20
 _RUN_NIBBLES = 4096
 _FIRST_SPAN_WORDS, _SPAN_WORDS = 1 << 8, 1 << 16
-_REFRESH_GROWTH = 3
-_REFRESH_SLOTS = 1024
+_FADING_GROWTH = 3
+_STRIP_SLOTS = 1024
+_PENDING_KEYS = 1 << 21
+_PREFIX_CELLS = (_ROOT + 1) * SLOT
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 _FOLDED[0x09:0x0E] = SPACE
 _FOLDED[END] = END - 1
-_NODE_KEYS = scramble(np.arange(1, _ROOT + 2, dtype=np.uint64)).astype(np.uint32)
+_NODE_KEYS = scramble(np.arange(1, _ROOT + 2, dtype=np.uint64))
+# Stands for the previous word at the start of a text.
+_OPENING_KEY = np.uint64(0xD6E8FEB86659FD93)
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _HISTORY_MASKS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 _LEVEL_ODDS = np.arange(-_LEVELS, _LEVELS + 1) * _LEVEL_STEP
 # The length of a row of the refining map, and where in it each bit has its level zero.
 _REFINER_ROW = 4 * len(_LEVEL_ODDS)
 _REFINER_BITS = np.arange(_LEVELS, _REFINER_ROW, len(_LEVEL_ODDS), dtype=np.int32)[:, None]
-_ONE_COUNT = np.uint64(1 << 32)
 
 
 def _bit_tree() -> tuple[np.ndarray, np.ndarray]:
@@ -68,16 +85,36 @@ def _bit_tree() -> tuple[np.ndarray, np.ndarray]:
 _BRANCH_TOTALS, _BRANCH_ODDS = _bit_tree()
 
 
+def _extended(prefixes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The 64-bit keys of word prefixes with one more byte. The empty prefix has the key zero."""
+    keys = (prefixes + values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ keys >> 29
+
+
+def frequent_prefixes(word_counts: Iterable[tuple[str, int]], most: int = SHARED_PREFIXES) -> np.ndarray:
+    """The keys of the commonest prefixes. The empty one is among them, and so is every prefix of each."""
+    counts = Counter({b"": 0})
+    for word, count in word_counts:
+        spelt = word.encode()[: _WORD_BYTES - 1]
+        for size in range(len(spelt) + 1):
+            counts[spelt[:size]] += count
+    keys = {b"": np.zeros(1, np.uint64)}
+    for prefix in sorted(counts, key=lambda prefix: (-counts[prefix], prefix))[1:most]:
+        keys[prefix] = _extended(keys[prefix[:-1]], np.uint8(prefix[-1]))
+    return np.concatenate(list(keys.values()))
+
+
 class Layout(NamedTuple):
-    """The size of each context's table, and each byte's spelling as ``node * 16 + nibble`` steps down a tree."""
+    """The byte tables' sizes, each byte's spelling as ``node * 16 + nibble`` steps, and the shared prefixes."""
 
     bits: list[int]
     steps: np.ndarray
     step_offsets: np.ndarray
+    prefixes: pd.Index
 
     @classmethod
-    def for_corpus(cls, byte_counts: np.ndarray) -> "Layout":
-        """A Huffman spelling, and tables of about one slot per byte of the corpus, up to their bound."""
+    def for_corpus(cls, byte_counts: np.ndarray, prefixes: Iterable[int] = (0,)) -> "Layout":
+        """A Huffman spelling, and byte tables of about one slot per byte of the corpus, up to their bound."""
         spellings = [[] for _ in range(256)]
         heap = sorted((count + 1, [byte]) for byte, count in enumerate(byte_counts.tolist()))
         for node in range(_ROOT + 1):
@@ -87,28 +124,151 @@ class Layout(NamedTuple):
                     spellings[byte].insert(0, node * SLOT + nibble)
             heapq.heappush(heap, (sum(count for count, _ in children), [x for _, leaves in children for x in leaves]))
         bits = [min(most, max(10, int(byte_counts.sum()).bit_length())) for most in CONTEXT_BITS.values()]
-        return cls(bits, np.concatenate(spellings).astype(np.uint32), offsets_of([*map(len, spellings)]))
+        steps, step_offsets = np.concatenate(spellings).astype(np.uint32), offsets_of([*map(len, spellings)])
+        return cls(bits, steps, step_offsets, pd.Index(np.array(prefixes, np.uint64)))
 
     def cells(self) -> int:
-        return sum(SLOT << size for size in self.bits)
+        """The size of the shared table. Its last cells are a spare that stands in for all rare prefixes."""
+        return sum(SLOT << size for size in self.bits) + (len(self.prefixes) + 1) * _PREFIX_CELLS
 
 
 class Column(NamedTuple):
-    """Bytes at one ``place`` of their words: the index of their text, their value, and a row per context."""
+    """Bytes at one ``place`` of their words: their text, their value, and a row per context."""
 
     place: int
     owners: np.ndarray
     values: np.ndarray
-    contexts: np.ndarray
+    contexts: tuple[np.ndarray, ...]
 
 
 class Run(NamedTuple):
-    """Nibbles that share a ``gate``: their text, their row of the refining map, and their cell in each context."""
+    """Nibbles that share a ``gate``: their text, their row of the refining map, and their shared ``cells``.
+
+    ``rare`` lists those whose word prefix is not shared.
+    """
 
     gate: int
     owners: np.ndarray
     refiner_rows: np.ndarray
     cells: np.ndarray
+    rare: np.ndarray
+    steps: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+
+    def keys(self) -> np.ndarray:
+        """The cells in a shard, as a slot's key and a nibble: every pair context, then the rare word contexts."""
+        steps = np.concatenate([self.steps, self.steps.take(self.rare)])
+        keys = np.concatenate([self.pairs, self.words.take(self.rare)]) ^ _NODE_KEYS.take(steps >> 4)
+        return keys & ~np.uint64(15) | steps & 15
+
+
+class Words(NamedTuple):
+    """Words with all that their contexts need. Only the places from ``skips`` up to ``lengths`` are coded.
+
+    ``low`` and ``high`` hold a word's bytes, and ``before`` is the key of the previous word.
+    """
+
+    owners: np.ndarray
+    before: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    histories: np.ndarray
+    lengths: np.ndarray
+    skips: np.ndarray
+
+    def pick(self, which) -> "Words":
+        return Words(*(field[which] for field in self))
+
+    def pack(self) -> bytes:
+        return zstandard.compress(b"".join(field.tobytes() for field in self), 1)
+
+    @classmethod
+    def unpack(cls, packs: Iterable[bytes]) -> Iterator["Words"]:
+        """The words of many packs, in spans of about ``_SPAN_WORDS`` or more."""
+        kinds = [np.dtype(kind) for kind in ("i8", "u8", "u8", "u8", "u4", "u1", "u1")]
+        starts = offsets_of([kind.itemsize for kind in kinds]).tolist()
+        waiting, n_words = [], 0
+        for data in map(zstandard.decompress, packs):
+            size = len(data) // starts[-1]
+            waiting.append([np.frombuffer(data, kind, size, start * size) for kind, start in zip(kinds, starts)])
+            n_words += size
+            if n_words >= _SPAN_WORDS:
+                yield cls(*map(np.concatenate, zip(*waiting)))
+                waiting, n_words = [], 0
+        if waiting:
+            yield cls(*map(np.concatenate, zip(*waiting)))
+
+    def bytes_at(self, place: int, which) -> np.ndarray:
+        return (self.low if place < 8 else self.high).view(np.uint8)[place % 8 :: 8][which]
+
+    def dealt(self, layout: Layout, n_shards: int) -> tuple["Words", np.ndarray]:
+        """Cut each word at its first rare prefix, and name the shard of each part.
+
+        The head needs only pair contexts, so it goes by the previous word. The tail goes by that rare
+        prefix, with which all its contexts begin. So every context is counted in exactly one place.
+        """
+        depths, tail_keys = self.lengths.copy(), np.zeros_like(self.before)
+        going_on, prefixes = np.arange(len(depths)), np.zeros_like(self.before)
+        for place in range(1, _WORD_BYTES):
+            longer = np.flatnonzero(self.lengths.take(going_on) > place)
+            going_on = going_on.take(longer)
+            prefixes = _extended(prefixes.take(longer), self.bytes_at(place - 1, going_on))
+            rare = layout.prefixes.get_indexer(prefixes) < 0
+            depths[going_on[rare]], tail_keys[going_on[rare]] = place, prefixes[rare]
+            going_on, prefixes = going_on[~rare], prefixes[~rare]
+        parts = np.flatnonzero(np.stack([depths > 0, depths < self.lengths], axis=1))
+        word, is_tail = parts >> 1, (parts & 1).astype(bool)
+        words, depths = self.pick(word), depths.take(word)
+        words = words._replace(lengths=np.where(is_tail, words.lengths, depths), skips=depths * is_tail)
+        keys = np.where(is_tail, tail_keys.take(word), words.before)
+        return words, ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+
+    def columns(self) -> Iterator[Column]:
+        """The bytes place by place; the last column holds all later places too."""
+        # With the longest first, the words that go on at any place are a prefix.
+        words = self.pick(np.argsort(~self.lengths, kind="stable"))
+        history, word, last = words.histories, np.zeros_like(words.before), []
+        for place, going_on in enumerate(len(history) - np.cumsum(np.bincount(words.lengths))[:-1]):
+            history, word, values = history[:going_on], word[:going_on], words.bytes_at(place, slice(going_on))
+            coded = words.skips[:going_on] <= place
+            coded = slice(going_on) if coded.all() else np.flatnonzero(coded)
+            recent, so_far = history[coded], word[coded]
+            contexts = (recent & np.uint32(0xFFFF), recent, so_far, so_far + words.before[coded])
+            if place < _PLACES - 1:
+                yield Column(place, words.owners[coded], values[coded], contexts)
+            else:
+                last.append((words.owners[coded], values[coded], *contexts))
+            history, word = history << 8 | values, _extended(word, values)
+        if last:
+            owners, values, *contexts = map(np.concatenate, zip(*last))
+            yield Column(_PLACES - 1, owners, values, tuple(contexts))
+
+    def runs(self, layout: Layout) -> Iterator[Run]:
+        """Each column's nibbles: first those that open a spelling, then the others."""
+        bits, steps, step_offsets, prefixes = layout
+        shifts = np.array([[32 - size] for size in bits], np.uint32)
+        tables = offsets_of([SLOT << size for size in bits])[:, None].astype(np.uint32)
+        # Flipping these bits of a context's first cell picks the slot of a step's node and the cell of its nibble.
+        flips = _NODE_KEYS.astype(np.uint32)[steps >> 4] >> (32 - min(bits)) << 4 | steps & 15
+        further = np.diff(step_offsets) - 1
+
+        for place, owners, values, (two, four, word, pair) in self.columns():
+            values, ranks = values.astype(np.intp), prefixes.get_indexer(word)
+            slots = (np.stack([two, four]) * np.uint32(0x9E3779B1) >> shifts << 4) + tables[:-1]
+            firsts = np.where(ranks < 0, len(prefixes), ranks) * _PREFIX_CELLS + int(tables[-1, 0])
+
+            byte = np.flatnonzero((further > 0).take(values))
+            left = further.take(values.take(byte))
+            later = ranges(step_offsets.take(values.take(byte)) + 1, left)
+            for gate, at, step, rows in (
+                (place, slice(None), step_offsets.take(values), two & 255),
+                (_PLACES + place, np.repeat(byte, left), later, 256 + (steps.take(later) >> 4)),
+            ):
+                if len(step):
+                    taken = steps.take(step)
+                    cells = np.vstack([slots[:, at] ^ flips.take(step), firsts[at] + taken])
+                    yield Run(gate, owners[at], rows, cells, np.flatnonzero(ranks[at] < 0), taken, word[at], pair[at])
 
 
 def count_bytes(texts: pa.Array) -> np.ndarray:
@@ -137,88 +297,85 @@ def _word_bounds(data: np.ndarray) -> np.ndarray:
 
 
 class CodedTexts:
-    """The ``bytes`` of texts, the ``starts`` of the texts among them, and what precedes each of their words.
+    """The ``bytes`` of texts, the ``starts`` of the texts among them, and their ``words``.
 
     No context reaches into another text.
     """
 
-    def __init__(self, texts: pa.Array, layout: Layout):
+    def __init__(self, texts: pa.Array):
         data = _model_bytes(texts)
         bounds = _word_bounds(data)
-        opens_text = data.take(bounds[:-1]) == END
-        self.layout, self.bytes, self.starts = layout, data[1:], bounds[:-1][opens_text]
-        self.n_words = len(bounds) - 1
-        self._firsts, self._lengths = bounds[:-1], np.diff(bounds).astype(np.uint8)
-        self._owners = np.cumsum(opens_text) - 1
-
-        padded = np.pad(data, (7, 0))
-        recent = np.ndarray(len(data), "<u8", padded, strides=(1,))[self._firsts].byteswap()
-        age = np.minimum(self._firsts - self.starts.take(self._owners), 3)
-        self._histories = recent.astype(np.uint32) & _HISTORY_MASKS.take(age)
-        # The previous word is known by its length and its last eight bytes.
-        length_before = np.concatenate([np.ones(1, np.uint8), self._lengths[:-1]])
-        recent <<= 64 - 8 * np.minimum(length_before, 8)
-        self._words_before = scramble(recent + length_before).astype(np.uint32)
-
-    def columns(self, words: slice) -> Iterator[Column]:
-        """The bytes of a span of words, place by place; the last column holds all later places too."""
-        lengths = self._lengths[words]
-        # With the longest first, the words that go on at any place are a prefix.
-        order = np.argsort(~lengths, kind="stable")
-        known = (self._firsts, self._owners, self._histories, self._words_before)
-        firsts, owners, history, before = (values[words].take(order, mode="wrap") for values in known)
-        word, last = np.zeros_like(history), []
-        for place, going_on in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
-            history, word = history[:going_on], word[:going_on]
-            values = self.bytes[place:].take(firsts[:going_on], mode="wrap")
-            contexts = np.stack([history & np.uint32(0xFFFF), history, word, word + before[:going_on]])
-            if place < _PLACES - 1:
-                yield Column(place, owners[:going_on], values, contexts)
-            else:
-                last.append((owners[:going_on], values, contexts))
-            history = history << 8 | values
-            word = (word + values + 1) * np.uint32(0x2545F491)
-            word ^= word >> 15
-        if last:
-            yield Column(_PLACES - 1, *(np.concatenate(parts, axis=-1) for parts in zip(*last)))
+        firsts, lengths = bounds[:-1], np.diff(bounds)
+        opens_text = data.take(firsts) == END
+        self.bytes, self.starts = data[1:], firsts[opens_text]
+        owners = np.cumsum(opens_text) - 1
+
+        eights = np.ndarray(len(data) + 16, "<u8", np.pad(data, (7, 16)), strides=(1,))
+        age = np.minimum(firsts - self.starts.take(owners), 3)
+        histories = eights[firsts].byteswap().astype(np.uint32) & _HISTORY_MASKS.take(age)
+        low = eights[firsts + 8] & _BYTE_MASKS.take(lengths, mode="clip")
+        high = eights[firsts + 16] & _BYTE_MASKS.take(lengths - 8, mode="clip")
+        before = np.roll(scramble(low + scramble(high + lengths.astype(np.uint64))), 1)
+        before[opens_text] = _OPENING_KEY
+        lengths = lengths.astype(np.uint8)
+        self.words = Words(owners, before, low, high, histories, lengths, np.zeros_like(lengths))
+
+
+def predictions_from(counts: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
+    """For each cell, the log-odds that its slot gives the four bits of the cell's nibble, in four bytes.
+
+    With ``leave_one_out``, a cell is predicted as if one of its own occurrences had not been counted.
+    """
+    slots = counts.reshape(-1, SLOT)
+    predictions = np.empty((len(slots), 4 * SLOT), np.int8)
+    weights = _BRANCH_ODDS / np.float32(_LOG_ODDS_UNIT)
+    if leave_one_out:
+        weights = np.vstack([weights.clip(min=0), weights.clip(max=0)])
+    for start in range(0, len(slots), _STRIP_SLOTS):
+        totals = slots[start : start + _STRIP_SLOTS].astype(np.float32) @ _BRANCH_TOTALS
+        if leave_one_out:
+            totals = np.hstack([np.maximum(totals - 1, 0), totals])
+        odds = np.log(totals + np.float32(_PRIOR_COUNT)) @ weights
+        predictions[start : start + _STRIP_SLOTS] = np.rint(odds, out=odds).clip(-127, 127, out=odds)
+    return predictions.view(np.uint32).ravel()
+
+
+def count_shared(layout: Layout, spans: Iterable[Words]) -> np.ndarray:
+    """The counts of the shared table's cells."""
+    counts = np.zeros(layout.cells(), np.int64)
+    for words in spans:
+        for run in words.runs(layout):
+            np.add.at(counts, run.cells.ravel(), 1)
+    return counts
 
-    def runs(self, words: slice) -> Iterator[Run]:
-        """Cache-sized runs of each column's nibbles: first those that open a spelling, then the others."""
-        bits, steps, step_offsets = self.layout
-        shifts = np.array([[32 - size] for size in bits], np.uint32)
-        tables = offsets_of([SLOT << size for size in bits])[:-1, None].astype(np.uint32)
-        # Flipping these bits of a context's first cell picks the slot of a step's node and the cell of its nibble.
-        flips = _NODE_KEYS[steps >> 4] >> (32 - min(bits)) << 4 | steps & 15
-        opening_flips, further = flips[step_offsets[:-1]], np.diff(step_offsets) - 1
-
-        def cut(gate: int, owners: np.ndarray, rows: np.ndarray, slots: np.ndarray, flip: np.ndarray) -> Iterator[Run]:
-            for start in range(0, len(owners), _RUN_NIBBLES):
-                run = slice(start, start + _RUN_NIBBLES)
-                yield Run(gate, owners[run], rows[run], (slots[:, run] ^ flip[run]).astype(np.intp))
-
-        for place, owners, values, contexts in self.columns(words):
-            values, slots = values.astype(np.intp), contexts * np.uint32(0x9E3779B1)
-            slots >>= shifts
-            slots <<= 4
-            slots += tables
-            yield from cut(place, owners, contexts[0] & 255, slots, opening_flips.take(values, mode="wrap"))
-
-            byte = np.flatnonzero((further > 0).take(values, mode="wrap"))
-            step, left = step_offsets.take(values.take(byte)) + 1, further.take(values.take(byte)) - 1
-            if left.any():
-                rare = np.flatnonzero(left)
-                byte = np.concatenate([byte, np.repeat(byte[rare], left[rare])])
-                step = np.concatenate([step, ranges(step[rare] + 1, left[rare])])
-            rows = 256 + (steps.take(step) >> 4)
-            yield from cut(_PLACES + place, owners.take(byte), rows, slots.take(byte, axis=1), flips.take(step))
-
-
-def predictions_from(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds that its slot gives the four bits of the cell's nibble, in four bytes."""
-    logs = np.log(counts.reshape(-1, SLOT).astype(np.float32) @ _BRANCH_TOTALS + np.float32(_PRIOR_COUNT))
-    logs /= np.float32(_LOG_ODDS_UNIT)
-    odds = logs @ _BRANCH_ODDS
-    return np.rint(odds, out=odds).clip(-127, 127, out=odds).astype(np.int8).view(np.uint32).ravel()
+
+class Shard:
+    """The predictions of the word and pair contexts in some training words. An unseen context predicts nothing."""
+
+    def __init__(self, layout: Layout, spans: Iterable[Words], leave_one_out: bool = False):
+        keys, counts, pending = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        for words in spans:
+            pending += [run.keys() for run in words.runs(layout)]
+            if sum(map(len, pending)) >= max(_PENDING_KEYS, len(keys)):
+                keys, counts, pending = *self._merged(keys, counts, pending), []
+        keys, counts = self._merged(keys, counts, pending)
+
+        starts = run_starts(keys >> 4)
+        self.slots = pd.Index(keys.take(starts) >> 4)
+        slot = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+        # The last slot stays empty, for the contexts that are not found.
+        cells = np.zeros((len(starts) + 1, SLOT), np.float32)
+        cells[slot, (keys & 15).astype(np.intp)] = counts
+        self._table = predictions_from(cells, leave_one_out)
+
+    def predictions(self, keys: np.ndarray) -> np.ndarray:
+        return self._table.take(self.slots.get_indexer(keys >> 4) * SLOT + (keys & 15).astype(np.intp))
+
+    @staticmethod
+    def _merged(keys: np.ndarray, counts: np.ndarray, pending: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        merged, totals = np.unique(np.concatenate([keys, *pending]), return_counts=True)
+        totals[np.searchsorted(merged, keys)] += counts - 1
+        return merged, totals
 
 
 class Mixer:
@@ -226,13 +383,13 @@ class Mixer:
 
     A bit's weights are chosen by its place in the spelling and the byte's place in the word. The
     refining map is an adaptive probability map: by previous byte, it records how often each level of
-    confidence turned out right, and corrects the mixed log-odds by that. The first four bytes of each
-    cell of ``table`` are its predictions.
+    confidence turned out right, and corrects the mixed log-odds by that. ``table`` holds the
+    predictions of the shared cells.
     """
 
     def __init__(self, table: np.ndarray):
         self.table = table
-        self.weights = np.full(_WEIGHTS_SHAPE, 1 / len(CONTEXT_BITS), np.float32)
+        self.weights = np.full(_WEIGHTS_SHAPE, 1 / _CONTEXTS, np.float32)
         self.outcomes = np.zeros(np.prod(_REFINER_SHAPE), np.float64)
 
     @classmethod
@@ -247,82 +404,70 @@ class Mixer:
         """The cost in bits of each outcome, once the map has corrected its log-odds."""
         right = np.log(self.outcomes.reshape(_REFINER_SHAPE) + _REFINER_PRIOR / (1 + np.exp(-_LEVEL_ODDS)))
         refined = _LEVEL_ODDS + _REFINER_TRUST * (right - right[..., ::-1] - _LEVEL_ODDS)
-        return np.log2(1 + np.exp(-refined)).astype(np.float32).ravel()
-
-    def costs(self, coded: CodedTexts, refined_costs: np.ndarray) -> np.ndarray:
-        """The bits that each text costs. Nothing is learnt, so no text changes the cost of another."""
-        totals = np.zeros(len(coded.starts))
-        for start in range(0, coded.n_words, _SPAN_WORDS):
-            for run in coded.runs(slice(start, start + _SPAN_WORDS)):
-                _, outcomes = self._predict(run, self.table.take(run.cells, mode="wrap"))
-                totals += np.bincount(run.owners, refined_costs.take(outcomes, mode="wrap").sum(axis=0), len(totals))
+        return (np.rint(np.log2(1 + np.exp(-refined)) / _COST_UNIT) * _COST_UNIT).ravel()
+
+    def costs(self, layout: Layout, words: Words, shard: Shard, refined_costs: np.ndarray) -> np.ndarray:
+        """The bits that each word costs. Nothing is learnt, so no text changes the cost of another."""
+        totals = np.zeros(len(words.owners))
+        for run in words._replace(owners=np.arange(len(totals))).runs(layout):
+            for part, _, outcomes in self._predict(run, shard):
+                np.add.at(totals, run.owners[part], refined_costs.take(outcomes, mode="wrap").sum(axis=0))
         return totals
 
-    def _predict(self, run: Run, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The predictions by bit, context and nibble; and each mixed level's place in the refining map."""
-        odds = cells.view(np.int8).reshape(*cells.shape, -1)[..., :4]
-        inputs = odds.transpose(2, 0, 1).astype(np.float32, order="C")
-        weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
-        levels = (weights[:, None] @ inputs)[:, 0]
-        outcomes = np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels).astype(np.int32)
-        outcomes += _REFINER_BITS
-        outcomes += run.refiner_rows.astype(np.int32) * _REFINER_ROW
-        return inputs, outcomes.astype(np.intp)
+    def _predict(self, run: Run, shard: Shard) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """In cache-sized parts: the predictions by bit, context and nibble, and their places in the refining map."""
+        size, exact = len(run.owners), shard.predictions(run.keys())
+        cells = np.vstack([self.table.take(run.cells, mode="wrap"), exact[:size]])
+        cells[-2, run.rare] = exact[size:]
+        odds = cells.view(np.int8).reshape(_CONTEXTS, size, 4)
+        for start in range(0, size, _RUN_NIBBLES):
+            part = slice(start, start + _RUN_NIBBLES)
+            inputs = odds[:, part].transpose(2, 0, 1).astype(np.float32, order="C")
+            weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
+            levels = (weights[:, None] @ inputs)[:, 0]
+            outcomes = np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels).astype(np.int32)
+            outcomes += _REFINER_BITS
+            outcomes += run.refiner_rows[part].astype(np.int32) * _REFINER_ROW
+            yield part, inputs, outcomes.astype(np.intp)
 
 
 class Learner(Mixer):
-    """A mixer that learns online. A cell holds its count beside its predictions, so one fetch serves both."""
+    """A mixer that learns online, from a table and shards whose predictions leave one occurrence out."""
 
-    def __init__(self, layout: Layout):
-        super().__init__(np.zeros(layout.cells(), "<u8"))
-        self._predictions, self.counts = self.table.view(np.uint32).reshape(-1, 2).T
+    def __init__(self, table: np.ndarray):
+        super().__init__(table)
         self._errors = np.resize(1 / (1 + np.exp(_LEVEL_ODDS)), self.outcomes.shape).astype(np.float32)
         self._squared_gradient = np.zeros(_WEIGHTS_SHAPE, np.float32)
         self._gate_steps = [0] * _WEIGHTS_SHAPE[0]
-        self._words_seen, self._next_refresh = 0, 1
+        self._words_seen, self._next_fading = 0, 1
 
-    def learn(self, coded: CodedTexts) -> None:
-        """Predict a run of nibbles, then count them and move the weights down the gradient.
+    def learn(self, layout: Layout, words: Words, shard: Shard) -> None:
+        """Predict a run of nibbles, then move the weights down the gradient.
 
-        The contexts' predictions are renewed from the counts whenever the text seen has tripled. So the
-        mixer only ever meets predictions made before the fact, and learns how far each deserves trust.
-        Spans start short, since a fresh model has most to learn from each.
+        No nibble is predicted from its own count, so the mixer learns how far each context deserves trust
+        on new text. Spans start short, since a fresh model has most to learn from each, and the outcomes
+        of earlier weights fade whenever the text seen has tripled.
         """
-        start = 0
-        while start < coded.n_words:
-            size = min(max(self._words_seen // 4, _FIRST_SPAN_WORDS), _SPAN_WORDS, coded.n_words - start)
-            for run in coded.runs(slice(start, start + size)):
-                inputs, outcomes = self._predict(run, self._fetch_and_count(run))
-                np.add.at(self.outcomes, outcomes.ravel(), 1.0)
-                self._descend(run.gate, np.vecdot(inputs, self._errors.take(outcomes, mode="wrap")[:, None]))
+        start, n_words = 0, len(words.owners)
+        while start < n_words:
+            size = min(max(self._words_seen // 4, _FIRST_SPAN_WORDS), n_words - start)
+            for run in words.pick(slice(start, start + size)).runs(layout):
+                for _, inputs, outcomes in self._predict(run, shard):
+                    np.add.at(self.outcomes, outcomes.ravel(), 1.0)
+                    self._descend(run.gate, np.vecdot(inputs, self._errors.take(outcomes, mode="wrap")[:, None]))
             start += size
             self._words_seen += size
-            if self._words_seen >= self._next_refresh:
-                self._refresh()
+            if self._words_seen >= self._next_fading:
+                self.outcomes /= _FADING_GROWTH
+                self._next_fading = self._words_seen * _FADING_GROWTH
 
     def summary(self) -> np.ndarray:
         """What was learnt, as numbers that can be added up over tasks and given to ``from_summary``."""
         return np.concatenate([[self._words_seen], self._words_seen * self.weights.ravel(), self.outcomes])
 
-    def _fetch_and_count(self, run: Run) -> np.ndarray:
-        """One context at a time, so that its cells are still in the cache when they are counted."""
-        fetched = np.empty(run.cells.shape, self.table.dtype)
-        for cells, row in zip(run.cells, fetched):
-            self.table.take(cells, out=row, mode="wrap")
-            np.add.at(self.table, cells, _ONE_COUNT)
-        return fetched
-
     def _descend(self, gate: int, gradient: np.ndarray) -> None:
         """One step for a gate's weights, scaled by the recent size of their gradient."""
         self._gate_steps[gate] += 1
         steps, squared = self._gate_steps[gate], self._squared_gradient[gate]
         squared += (gradient**2 - squared) / min(steps, 50)
         self.weights[gate] += 0.05 / (1 + steps / 10) ** 0.5 * gradient / (np.sqrt(squared) + 100)
-
-    def _refresh(self) -> None:
-        for slots, odds in zip(*(half.reshape(-1, _REFRESH_SLOTS, SLOT) for half in (self.counts, self._predictions))):
-            halves = (slots != 0).view(np.uint64)
-            used = np.flatnonzero(halves[:, 0] | halves[:, 1])
-            odds[used] = predictions_from(slots[used]).reshape(-1, SLOT)
-        self.outcomes /= _REFRESH_GROWTH
-        self._next_refresh = self._words_seen * _REFRESH_GROWTH

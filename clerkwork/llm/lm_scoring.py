@@ -1,8 +1,9 @@
 """Score documents with a context-mixing language model, beside a word unigram baseline.
 
-Training reads every training text whole. Each task runs the model online over its share of the texts;
-a shuffle then adds up the tasks' counts of hashed contexts and averages their mixers. Words are counted
-exactly, however many there are.
+Training reads every training text whole. Words, word prefixes and prefixes after a previous word are counted
+exactly, however many there are: the frequent prefixes in a broadcast table, the rest in shards whose number
+grows with the corpus. Each task runs the mixer online over its shards, and the tasks' mixers are averaged.
+Scoring sends each word to the shards that hold its contexts, and adds up the costs by row.
 
 Both models lower-case A-Z, take the words between ASCII white space, and add one end token. A null
 text is empty and costs only its end. Every input row is scored on its own, repeated rows included.
@@ -12,9 +13,12 @@ A model trained on no rows costs eight bits a byte.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby, pairwise
 from math import ceil, log10
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,8 +26,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.llm.batches import MB, by_text_size, groups_of, list_array, offsets_of, split_words
-from clerkwork.llm.context_mixing import END, CodedTexts, Layout, Learner, Mixer, count_bytes, predictions_from
+from clerkwork.llm.batches import MB, by_text_size, groups_of, list_array, offsets_of, run_starts, split_words
+from clerkwork.llm.context_mixing import (
+    END,
+    SHARED_PREFIXES,
+    CodedTexts,
+    Layout,
+    Learner,
+    Mixer,
+    Shard,
+    Words,
+    count_bytes,
+    count_shared,
+    frequent_prefixes,
+    predictions_from,
+)
 from clerkwork.llm.tables import doc_id, shuffle_partitions, stored, whole_text
 from clerkwork.operators.joins import attach
 from clerkwork.session import temporary_settings
@@ -36,6 +53,11 @@ _COMMON_WORD_BYTES = 32
 _TRAINING_TASK_BYTES = 256 * MB
 _SLICE_CELLS = 1 << 14
 
+# There is a shard for each so many bytes of training text. A task holds one shard at a time.
+SHARD_BYTES = MB
+_TASK_SHARDS = 32
+_COMBINED_WORDS = 1 << 21
+
 # Small pieces of text keep the working arrays in the cache, and spare the allocator.
 _CODING_BYTES = MB // 4
 _WORD_BYTES = 4 * MB
@@ -43,48 +65,65 @@ _WORD_BYTES = 4 * MB
 # A batch lies in the JVM twice and in the worker once, beside the model's tables, so it is kept as small as a piece.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_WORD_BYTES)}
 
-_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long, bits double"
+_SCORES = "row_id long, doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` (``word, count``) stays a table; the compressed ``predictions`` are bounded in size."""
+    """``vocabulary`` (``word, count``) and ``shards`` (``shard, words``) are tables that grow with the corpus.
+
+    ``predictions`` is the shared table, compressed.
+    """
 
     layout: Layout
     predictions: list[bytes]
     mixer_summary: np.ndarray
     vocabulary: DataFrame
+    shards: DataFrame
+    n_shards: int
     n_texts: int
     n_tokens: int
     n_types: int
 
 
-def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from the ``text`` of every row."""
+def train_language_model(
+    docs: DataFrame, shard_bytes: int = SHARD_BYTES, shared_prefixes: int = SHARED_PREFIXES
+) -> LanguageModel:
+    """Learn from the ``text`` of every row. The sizes decide only where counts are kept."""
     texts = docs.select(whole_text().alias("text"))
     byte_counts = np.frombuffer(b"".join(_sum_over_tasks(texts, _count_bytes)) or bytes(256 * 8))
-    layout, n_texts = Layout.for_corpus(byte_counts), int(byte_counts[END])
+    n_texts, n_shards = int(byte_counts[END]), max(1, ceil(byte_counts.sum() / shard_bytes))
 
     word_counts = texts.mapInArrow(_count_words, "word string, count long")
     with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
         vocabulary = stored(word_counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     n_types, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
 
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(byte_counts.sum() / _TRAINING_TASK_BYTES))
-    table_slices = layout.cells() // _SLICE_CELLS
+    commonest = _commonest(vocabulary, 4 * shared_prefixes).to_pydict()
+    layout = Layout.for_corpus(byte_counts, frequent_prefixes(zip(*commonest.values()), shared_prefixes))
 
-    def encode(index: int, sums: np.ndarray) -> bytes:
+    context = docs.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, ceil(byte_counts.sum() / _TRAINING_TASK_BYTES))
+
+    def encode(_: int, sums: np.ndarray) -> bytes:
         # Compressed, because every executor keeps a copy of a broadcast on its disk.
-        return zstandard.compress(predictions_from(sums).tobytes()) if index < table_slices else sums.tobytes()
+        return zstandard.compress(np.stack([predictions_from(sums), predictions_from(sums, True)]).tobytes())
 
-    learnt = _sum_over_tasks(texts.coalesce(tasks), partial(_learn, layout), encode)
+    predictions = _sum_over_tasks(texts.coalesce(tasks), partial(_count_shared, layout), encode)
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        shards = stored(_dealt(texts.withColumn("row_id", F.lit(0)), layout, n_shards), "context-shards")
+    learn = partial(_learn, layout, context.broadcast({"slices": predictions}))
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        summaries = stored(_by_shard(shards, shards, n_shards).mapInArrow(learn, "summary binary"), "mixers")
     return LanguageModel(
         layout=layout,
-        predictions=learnt[:table_slices],
-        mixer_summary=np.frombuffer(b"".join(learnt[table_slices:])),
+        predictions=predictions,
+        mixer_summary=np.frombuffer(b"".join(_sum_over_tasks(summaries, _add_summaries))),
         vocabulary=vocabulary,
+        shards=shards,
+        n_shards=n_shards,
         n_texts=n_texts,
         n_tokens=n_words + n_texts,
         n_types=n_types + (n_texts > 0),
@@ -98,14 +137,17 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     - ``base_score``: the log10 probability under add-one smoothed word counts;
     - ``score``, ``bits`` and ``bits_per_byte``: the mixing model's log10 probability and cost.
     """
-    short = model.vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    shared = {"slices": model.predictions, "mixer": model.mixer_summary, "common": common}
-    shared = docs.sparkSession.sparkContext.broadcast(shared)
-    texts = docs.select(doc_id(), whole_text().alias("text"))
-    scored = texts.mapInArrow(partial(_score, model.layout, shared), _SCORES)
+    context = docs.sparkSession.sparkContext
+    common = context.broadcast(_commonest(model.vocabulary, common_words))
+    shared = context.broadcast({"slices": model.predictions, "mixer": model.mixer_summary})
+    texts = docs.select(doc_id(), whole_text().alias("text"), F.monotonically_increasing_id().alias("row_id"))
     with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
-        scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()), "scores")
+        # Stored, so that both passes see the same row ids.
+        texts = stored(texts, "scored-texts")
+        scored = stored(texts.mapInArrow(partial(_score_words, common), _SCORES), "scores")
+        asked = _by_shard(model.shards, _dealt(texts, model.layout, model.n_shards), model.n_shards)
+        costs = asked.mapInArrow(partial(_cost, model.layout, shared), "row_id long, bits double")
+        costs = stored(costs.groupBy("row_id").agg(F.sum("bits").alias("bits")), "costs")
 
     rare = (
         attach(scored.select("row_id", F.explode("rare").alias("word")), model.vocabulary, ["word"])
@@ -114,7 +156,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     )
     log_counts = F.col("log_counts") + F.col("rare_log_counts") + log10(model.n_texts + 1)
     return (
-        attach(scored.drop("rare"), rare, ["row_id"], "left")
+        attach(attach(scored.drop("rare"), costs, ["row_id"]), rare, ["row_id"], "left")
         .fillna(0, ["n_rare", "rare_log_counts"])
         .select(
             "doc_id",
@@ -128,6 +170,52 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = C
     )
 
 
+def _commonest(vocabulary: DataFrame, size: int) -> pa.Table:
+    short = vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    return short.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
+def _dealt(texts: DataFrame, layout: Layout, n_shards: int) -> DataFrame:
+    """The words of ``row_id, text``, packed by the shard that they need."""
+
+    def deal(batches: Batches) -> Batches:
+        for batch in by_text_size(batches, _WORD_BYTES):
+            parts = []
+            for part in by_text_size([batch], _CODING_BYTES):
+                words = CodedTexts(part["text"]).words
+                words = words._replace(owners=part["row_id"].to_numpy().astype(np.int64).take(words.owners))
+                words, shards = words.dealt(layout, n_shards)
+                parts.append((shards, *words))
+            shards, *fields = map(np.concatenate, zip(*parts))
+            order = np.argsort(shards, kind="stable")
+            words, shards = Words(*fields).pick(order), shards.take(order)
+            starts = run_starts(shards)
+            packs = [words.pick(slice(*span)).pack() for span in pairwise([*starts.tolist(), len(shards)])]
+            yield pa.record_batch({"shard": shards.take(starts).astype(np.int64), "words": packs})
+
+    return texts.select("row_id", "text").mapInArrow(deal, "shard long, words binary")
+
+
+def _by_shard(known: DataFrame, asked: DataFrame, n_shards: int) -> DataFrame:
+    """For each shard, the training words and then the words to predict, so that both can be streamed."""
+    both = known.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    tasks = max(min(n_shards, known.sparkSession.sparkContext.defaultParallelism), ceil(n_shards / _TASK_SHARDS))
+    return both.repartition(tasks, "shard").sortWithinPartitions("shard", "asked")
+
+
+def _with_shards(layout: Layout, batches: Batches, leave_one_out: bool = False) -> Iterator[tuple[Words, Shard]]:
+    """From the rows of ``_by_shard``: spans of the words to predict, each with its shard."""
+    for group in groups_of(batches, "shard"):
+        rows = chain.from_iterable(zip(part["asked"].to_pylist(), part["words"].to_pylist()) for part in group)
+        shard = Shard(layout, [])
+        for asked, packs in groupby(rows, itemgetter(0)):
+            spans = Words.unpack(map(itemgetter(1), packs))
+            if asked:
+                yield from ((words, shard) for words in spans)
+            else:
+                shard = Shard(layout, spans, leave_one_out)
+
+
 def _sum_over_tasks(
     texts: DataFrame,
     measure: Callable[[Batches], list[np.ndarray]],
@@ -161,14 +249,11 @@ def _slice_bounds(cells: np.ndarray) -> range:
     return range(_SLICE_CELLS, len(cells), _SLICE_CELLS)
 
 
-def _predictions(shared: Broadcast, layout: Layout) -> np.ndarray:
-    """A worker keeps a broadcast's value between tasks, so it unpacks the table once."""
-    if "table" not in shared.value:
-        table = np.zeros(layout.cells(), np.uint32)
-        for cells, packed in zip(table.reshape(-1, _SLICE_CELLS), shared.value["slices"]):
-            cells[:] = np.frombuffer(zstandard.decompress(packed), np.uint32)
-        shared.value.update(table=table, slices=None)
-    return shared.value["table"]
+def _predictions(shared: Broadcast, layout: Layout, leave_one_out: bool = False) -> np.ndarray:
+    table = np.zeros(layout.cells(), np.uint32)
+    for cells, packed in zip(np.split(table, _slice_bounds(table)), shared.value["slices"]):
+        cells[:] = np.frombuffer(zstandard.decompress(packed), np.uint32).reshape(2, -1)[int(leave_one_out)]
+    return table
 
 
 def _count_bytes(batches: Batches) -> list[np.ndarray]:
@@ -181,35 +266,58 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), ["word", "count"])
 
 
-def _learn(layout: Layout, batches: Batches) -> list[np.ndarray]:
-    learner = Learner(layout)
-    for batch in by_text_size(batches, _CODING_BYTES):
-        learner.learn(CodedTexts(batch["text"], layout))
-    return [learner.counts, learner.summary()]
+def _count_shared(layout: Layout, batches: Batches) -> list[np.ndarray]:
+    return [count_shared(layout, (CodedTexts(part["text"]).words for part in by_text_size(batches, _CODING_BYTES)))]
+
+
+def _learn(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:
+    learner = Learner(_predictions(shared, layout, leave_one_out=True))
+    for words, shard in _with_shards(layout, batches, leave_one_out=True):
+        learner.learn(layout, words, shard)
+    yield pa.record_batch({"summary": [learner.summary().tobytes()]})
 
 
-def _score(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:
-    mixer, common = Mixer.from_summary(_predictions(shared, layout), shared.value["mixer"]), shared.value["common"]
+def _add_summaries(batches: Batches) -> list[np.ndarray]:
+    summaries = (np.frombuffer(summary) for batch in batches for summary in batch["summary"].to_pylist())
+    return [sum(summaries, Learner(np.zeros(0, np.uint32)).summary())]
+
+
+def _cost(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:
+    mixer = Mixer.from_summary(_predictions(shared, layout), shared.value["mixer"])
     refined_costs = mixer.refined_costs()
+
+    def by_row(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        owners, bits = map(np.concatenate, zip(*parts))
+        index, rows = pd.factorize(owners)
+        return pa.record_batch({"row_id": rows, "bits": np.bincount(index, bits)})
+
+    waiting = []
+    for words, shard in _with_shards(layout, batches):
+        waiting.append((words.owners, mixer.costs(layout, words, shard, refined_costs)))
+        if sum(len(owners) for owners, _ in waiting) >= _COMBINED_WORDS:
+            yield by_row(waiting)
+            waiting = []
+    if waiting:
+        yield by_row(waiting)
+
+
+def _score_words(shared: Broadcast, batches: Batches) -> Batches:
+    common = shared.value
     log_counts = np.append(np.log10(common["count"].to_numpy() + 1.0), 0)
     for batch in by_text_size(batches, _WORD_BYTES):
-        costs, sizes = [], []
-        for part in by_text_size([batch], _CODING_BYTES):
-            coded = CodedTexts(part["text"], layout)
-            costs.append(mixer.costs(coded, refined_costs))
-            sizes.append(np.diff(coded.starts, append=len(coded.bytes)))
         words, owners = split_words(batch["text"])
         found = pc.index_in(words, value_set=common["word"]).fill_null(-1).to_numpy()
         n_words = np.bincount(owners, minlength=len(batch))
+        n_letters = np.bincount(owners, pc.binary_length(words).to_numpy(), len(batch)).astype(np.int64)
         n_rare = np.bincount(owners[found < 0], minlength=len(batch))
         yield pa.record_batch(
             {
+                "row_id": batch["row_id"],
                 "doc_id": batch["doc_id"],
                 "n_tokens": n_words + 1,
                 "n_known": n_words - n_rare,
                 "log_counts": np.bincount(owners, log_counts[found], len(batch)).astype(np.float64),
                 "rare": list_array(words.filter(found < 0), offsets_of(n_rare)),
-                "n_coded": np.concatenate(sizes),
-                "bits": np.concatenate(costs),
+                "n_coded": n_words + n_letters + 1,
             }
         )

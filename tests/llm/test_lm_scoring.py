@@ -6,7 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clerkwork.llm.context_mixing import CodedTexts, Column, Layout, Learner, Mixer, count_bytes, predictions_from
+from clerkwork.llm.context_mixing import (
+    CodedTexts,
+    Layout,
+    Learner,
+    Mixer,
+    Shard,
+    count_bytes,
+    count_shared,
+    frequent_prefixes,
+    predictions_from,
+)
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
 from tests.llm.corpora import documents, prose, tokens_of
 from tests.support import assert_rows
@@ -53,25 +63,55 @@ def test_case_white_space_and_neighbours_do_not_change_a_score(scores):
 def test_the_probabilities_of_the_next_byte_add_up_to_one():
     texts = pa.array([text for _, text in TRAINING])
     layout = Layout.for_corpus(count_bytes(texts))
-    learner = Learner(layout)
-    learner.learn(CodedTexts(texts, layout))
-    mixer = Mixer.from_summary(predictions_from(learner.counts), learner.summary())
+    words = CodedTexts(texts).words
+    counts = count_shared(layout, [words])
+    learner = Learner(predictions_from(counts, leave_one_out=True))
+    learner.learn(layout, words, Shard(layout, [words], leave_one_out=True))
+    mixer = Mixer.from_summary(predictions_from(counts), learner.summary())
 
     # The same place in a text 256 times over, each time followed by another byte.
-    choices = CodedTexts(pa.array(["kalo mina"]), layout)
-    column = list(choices.columns(slice(None)))[2]
-    every_byte = Column(2, np.arange(256), np.arange(256, dtype=np.uint8), column.contexts[:, np.full(256, 1)])
-    choices.columns, choices.starts = lambda _: [every_byte], np.arange(256)
-    assert (2 ** -mixer.costs(choices, mixer.refined_costs())).sum() == pytest.approx(1, abs=1e-4)
+    choices = CodedTexts(pa.array(["kalo mina"])).words.pick(np.full(256, 1))
+    choices.low.view(np.uint8)[2::8], choices.skips[:], choices.lengths[:] = np.arange(256), 2, 3
+    costs = mixer.costs(layout, choices, Shard(layout, [words]), mixer.refined_costs())
+    assert (2**-costs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_sharding_changes_no_cost():
+    texts = pa.array([text for _, text in TRAINING])
+    known, asked = CodedTexts(texts).words, CodedTexts(pa.array([UNSEEN, "z" * 90, "never seen"])).words
+
+    def bits(n_shards, n_prefixes):
+        layout = Layout.for_corpus(count_bytes(texts), frequent_prefixes(Counter(UNSEEN.split()).items(), n_prefixes))
+        mixer = Mixer(predictions_from(count_shared(layout, [known])))
+        (stock, homes), (parts, visits) = known.dealt(layout, n_shards), asked.dealt(layout, n_shards)
+        shards = [Shard(layout, [stock.pick(homes == at)]) for at in range(n_shards)]
+        refined = mixer.refined_costs()
+        return sum(mixer.costs(layout, parts.pick(visits == at), shards[at], refined).sum() for at in range(n_shards))
+
+    assert bits(1, 1) == bits(7, 1) == bits(7, 40) == bits(3, 5000)
+
+
+def test_word_pairs_keep_their_own_counts_among_millions_of_contexts(spark):
+    # Made-up words. Only the whole first word of a pair tells the second, since all first words end alike.
+    draw = random.Random(2)
+    firsts, seconds = (["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(60_000)] for _ in range(2))
+    pairs = [f"{first}-and-so {second}" for first, second in zip(firsts, seconds)]
+    swapped = [f"{first}-and-so {second}" for first, second in zip(firsts, seconds[1:])]
+    texts = [" ".join(draw.sample(pairs, len(pairs))) for _ in range(3)]
+    model = train_language_model(documents(spark, enumerate(texts)))
+    rows = score_documents(documents(spark, enumerate([" ".join(pairs[:500]), " ".join(swapped[:500])])), model)
+    bits = dict(rows.select("doc_id", "bits").collect())
+    # Knowing the second word is worth log2(60,000), nearly 16 bits.
+    assert (bits[1] - bits[0]) / 500 > 12
 
 
 def test_every_byte_is_read_once_with_the_bytes_before_it_in_its_own_text():
     texts = ["a bc " + "d" * 15, None, "x", "e" * 16 + " " + "f" * 17 + " Grüße", "", "0123456789" * 20]
-    coded = CodedTexts(pa.array(texts), Layout.for_corpus(count_bytes(pa.array(texts))))
+    coded = CodedTexts(pa.array(texts))
     read = [
         row
         for span in (slice(0, 5), slice(5, None))
-        for column in coded.columns(span)
+        for column in coded.words.pick(span).columns()
         for row in zip(column.owners.tolist(), column.contexts[1].tolist(), column.values.tolist())
     ]
     spelt = [b"\xff" + "".join(f"{word} " for word in tokens_of(text)).encode() + b"\xff" for text in texts]
