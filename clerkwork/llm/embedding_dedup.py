@@ -6,11 +6,12 @@ blocks of bounded size, and a task multiplies two blocks. It returns counts and
 the pairs. Identical vectors are compared once, however many rows hold them.
 
 Cosines are computed in double precision, and no pair below the threshold is linked; ``measure_recall``
-tells how many above it are found. A vector links with nothing if it is null, zero, has a null or
-non-finite component, or has another length than most. Rows that share an id count as separate vectors.
+tells how many above it are found. Vectors are compared within their length, and each length has its own
+cells. A vector links with nothing if it is null, zero, or has a null or non-finite component. Rows that
+share an id count as separate vectors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from math import isqrt, sqrt
 
@@ -52,19 +53,22 @@ def embedding_duplicates(
 
     ``n_links`` counts the other vectors linked directly, and the smallest id of each group is kept.
     """
-    rows, points, dimensions = _distinct_points(vectors)
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(points, dimensions, cell_size, threshold))
-    margin = border_reach * sqrt((2 - 2 * threshold) / dimensions)
-    placed = points.select("node", "copies", "vector").mapInArrow(
-        partial(_assign_cells, centroids, margin), "node long, copies long, vector array<double>, cells array<int>"
+    rows, points = _distinct_points(vectors)
+    # A length with too few vectors for two cells needs no centroids.
+    crowded = points.groupBy("size").count().where(F.col("count") >= 2 * cell_size).collect()
+    centroids = {size: _fit_centroids(points, size, n_points, cell_size, threshold) for size, n_points in crowded}
+    centroids = vectors.sparkSession.sparkContext.broadcast(centroids)
+    placed = points.select("node", "copies", "size", "vector").mapInArrow(
+        partial(_assign_cells, centroids, threshold, border_reach),
+        "node long, copies long, size int, vector array<double>, cells array<int>",
     )
     members = stored(placed, "cells").withColumn("cell", F.explode("cells"))
-    blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = members.groupBy("size", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
-        attach(members, blocks, ["cell"])
+        attach(members, blocks, ["size", "cell"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("tile", F.xxhash64("size", "cell", F.least("block", "other"), F.greatest("block", "other")))
     )
     found = (
         tiles.repartition("tile")
@@ -91,40 +95,40 @@ def embedding_duplicates(
 def measure_recall(vectors: DataFrame, result: DataFrame, threshold: float = THRESHOLD, every: int = 20) -> float:
     """The share of true links that ``result`` has, for the rows whose id is divisible by ``every``.
 
-    These are compared with all vectors by brute force, in blocks. With no true link the recall is 1.
+    These are compared with all vectors of their length by brute force, in blocks. With no true link the recall is 1.
     """
-    rows, points, dimensions = _distinct_points(vectors)
+    rows, points = _distinct_points(vectors)
     asked = F.col("vec_id") % every == 0
     queries = stored(attach(rows.where(asked), points.select("key"), ["key"]).select("vector"), "recall-queries")
-    n_queries = queries.count()
-    n_blocks = 1 + n_queries * dimensions // SAMPLE_COMPONENTS
+    queries = queries.withColumn("size", F.size("vector"))
+    n_queries, n_components = queries.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_blocks = 1 + n_components // SAMPLE_COMPONENTS
     true_links = -n_queries
     for block in range(n_blocks):
-        part = queries.where(F.pmod(F.xxhash64("vector"), F.lit(n_blocks)) == block).toArrow()["vector"]
+        part = queries.where(F.pmod(F.xxhash64("vector"), F.lit(n_blocks)) == block).toArrow()
         if len(part):
-            shared = vectors.sparkSession.sparkContext.broadcast(_unit_rows(part.combine_chunks()))
+            units = {size: _unit_rows(same["vector"]) for size, same in _by_length(part.combine_chunks().to_batches())}
+            shared = vectors.sparkSession.sparkContext.broadcast(units)
             counts = points.mapInArrow(partial(_count_matches, shared, threshold), "matches long")
             true_links += counts.agg(F.sum("matches")).first()[0]
     return (result.where(asked).agg(F.sum("n_links")).first()[0] or 0) / true_links if true_links else 1.0
 
 
-def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """All rows with their ``key``; the distinct usable vectors; and the length of those."""
+def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``key``, and the distinct usable vectors with their ``size``."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(finite & F.exists(vector, lambda x: x != 0), vector))
     rows = rows.toDF("vec_id", "vector")
     halves = (F.xxhash64(F.lit(seed), F.size("vector"), "vector").alias(f"half{seed}") for seed in (0, 1))
     rows = rows.withColumn("key", F.struct(*halves))
-    usable = rows.where(F.col("vector").isNotNull())
-    commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimensions = commonest["size"] if commonest else 1
     points = (
-        usable.where(F.size("vector") == dimensions)
+        rows.where(F.col("vector").isNotNull())
         .groupBy("key")
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .withColumn("size", F.size("vector"))
     )
-    return rows, stored(points.withColumn("node", F.monotonically_increasing_id()), "points"), dimensions
+    return rows, stored(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
 
 def separate_seeds(seeds: np.ndarray, threshold: float) -> np.ndarray:
@@ -137,10 +141,8 @@ def separate_seeds(seeds: np.ndarray, threshold: float) -> np.ndarray:
     return seeds[[not (seeds[:at] @ seed >= closest).any() for at, seed in enumerate(seeds)]]
 
 
-def _fit_centroids(points: DataFrame, dimensions: int, cell_size: int, threshold: float) -> np.ndarray:
-    n_points, sample_rows = points.count(), max(1, SAMPLE_COMPONENTS // dimensions)
-    if not n_points:
-        return np.ones((1, dimensions))
+def _fit_centroids(points: DataFrame, dimensions: int, n_points: int, cell_size: int, threshold: float) -> np.ndarray:
+    points, sample_rows = points.where(F.col("size") == dimensions), max(1, SAMPLE_COMPONENTS // dimensions)
     draw = F.pmod("key.half0", F.lit(n_points))
     sample = points.where(draw < sample_rows).select("key.half1", "vector").limit(2 * sample_rows).toArrow()
     sample = _unit_rows(sample.sort_by("half1")["vector"].combine_chunks()[:sample_rows])
@@ -165,10 +167,20 @@ def _in_parts(rows, products_per_row: int) -> Iterator:
     return (rows[start:stop] for start, stop in cuts_by_weight(np.full(len(rows), products_per_row), _PRODUCTS_AT_ONCE))
 
 
-def _assign_cells(centroids: Broadcast, margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A vector's distance from the border between two cells is its lead over the distance of their centroids."""
-    centres = centroids.value
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
+        sizes = batch["size"].to_numpy()
+        for size in np.unique(sizes).tolist():
+            yield size, batch.filter(pa.array(sizes == size))
+
+
+def _assign_cells(
+    centroids: Broadcast, threshold: float, border_reach: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A vector's distance from the border between two cells is its lead over the distance of their centroids."""
+    for size, batch in _by_length(batches):
+        centres = centroids.value.get(size, np.eye(1, size))
+        margin = border_reach * sqrt((2 - 2 * threshold) / size)
         for part in _in_parts(batch, len(centres)):
             closeness = _unit_rows(part["vector"]) @ centres.T
             apart = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0))
@@ -206,7 +218,8 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _count_matches(queries: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in _in_parts(batch, len(queries.value)):
-            matches = (_unit_rows(part["vector"]) @ queries.value.T >= threshold).sum(axis=1)
+    for size, batch in _by_length(batches):
+        asked = queries.value.get(size, np.zeros((0, size)))
+        for part in _in_parts(batch, len(asked)):
+            matches = (_unit_rows(part["vector"]) @ asked.T >= threshold).sum(axis=1)
             yield pa.record_batch({"matches": [int(matches @ part["copies"].to_numpy())]})

@@ -38,6 +38,19 @@ def test_with_wide_borders_each_link_is_counted_exactly_once(spark):
     assert_rows(result, by_brute_force(matrix))
 
 
+def test_vectors_of_every_length_are_linked_among_themselves(spark):
+    rows, expected = [], []
+    for matrix in (near_threshold(80, 8), near_threshold(20, 5), np.array([[1.0, 0, 0], [1.0, 0, 0], [1.0, 0.1, 0]])):
+        first = len(rows)
+        rows += enumerate(matrix.tolist(), first)
+        expected += [(first + at, links, first + label, kept) for at, links, label, kept in by_brute_force(matrix)]
+    vectors = table(spark, rows)
+    result = embedding_duplicates(vectors, cell_size=20, block_size=16, border_reach=3)
+    assert_rows(result, expected)
+    share = sum(row[1] for row in expected[:260]) / sum(row[1] for row in expected)
+    assert measure_recall(vectors, result.where("vec_id < 260"), every=1) == pytest.approx(share)
+
+
 def test_recall_for_pairs_just_within_the_threshold(spark):
     matrix = near_threshold(1500, 64)
     vectors = table(spark, enumerate(matrix.tolist()))
@@ -63,7 +76,7 @@ def test_recall_on_the_largest_sample_table(spark, data_root):
 
 
 def test_unusable_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [0.0, 0.0, 0.0]]
     rows = [(at, vector) for at, vector in enumerate(unusable * 2)]
     rows += [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.01]), (22, [-1.0, 0.0])]
     expected = [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False), (22, 0, 22, True)]
