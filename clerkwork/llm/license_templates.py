@@ -1,4 +1,6 @@
-"""The usual wordings of common licences, by SPDX identifier: short notices and standard headers."""
+"""The usual wordings of common licences, by SPDX identifier: short notices, standard headers and full texts."""
+
+from importlib.resources import files
 
 _GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify
 it under the terms of the GNU {name} as published by
@@ -63,7 +65,36 @@ _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pu
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at"""
 
+_MIT_LIABILITY = """IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# The long texts are the files ``license_texts/<identifier>.txt``.
+FULL_TEXTS = {
+    "MIT": f"{MIT_TEXT} {_MIT_LIABILITY}",
+    "BSD-2-Clause": f"{_BSD_TWO_CLAUSES}\n{_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_TWO_CLAUSES}\n{_BSD_THIRD_CLAUSE}\n{_BSD_DISCLAIMER}",
+    **{
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in sorted((files("clerkwork.llm") / "license_texts").iterdir(), key=str)
+    },
+}
+
 _WORDINGS = [
+    *FULL_TEXTS.items(),
     ("MIT", MIT_TEXT),
     ("MIT", "Released under the MIT License."),
     ("Apache-2.0", APACHE_HEADER),

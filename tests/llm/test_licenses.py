@@ -1,10 +1,11 @@
 import random
 from math import log, sqrt
+from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
 
-from clerkwork.llm.license_templates import APACHE_HEADER, MIT_TEXT, TEMPLATES
+from clerkwork.llm.license_templates import APACHE_HEADER, FULL_TEXTS, MIT_TEXT, TEMPLATES
 from clerkwork.llm.licenses import scan_licenses
 from clerkwork.schemas import BIGINT, TEXT, schema_of
 from tests.llm.corpora import prose
@@ -53,6 +54,17 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
     assert_rows(result, [(case[0], *case[2:]) for case in cases])
 
 
+def test_complete_licence_files_are_recognised_with_a_holder_and_other_line_breaks(spark):
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"} <= set(FULL_TEXTS)
+    # The holder is made up.
+    holder = "Copyright (c) 2031 Jo Example and friends. All rights reserved.\n\n"
+    texts = {name: holder + fill(" ".join(text.split()), 50) for name, text in FULL_TEXTS.items()}
+    files = [file for name, text in texts.items() for file in ((f"{name}/COPYING", text), (f"{name}/a/b.c", FILLER))]
+    rows = scanned(spark, files).collect()
+    assert {row.path: row.license for row in rows} == {path: path.split("/")[0] for path, _ in files}
+    assert all(0.9 < row.cosine < 1 for row in rows)
+
+
 def test_the_cosine_equals_a_hand_computation_and_ties_go_by_name(spark):
     rows = [("B", "license blue"), ("A", "license blue"), ("C", "license red"), (None, "license"), ("D", None)]
     templates = frame(spark, rows, schema_of(license=TEXT, text=TEXT))
