@@ -12,6 +12,7 @@ from clerkwork.schemas import BIGINT, TEXT, schema_of
 from tests.support import frame
 
 DOCUMENTS = schema_of(doc_id=BIGINT, text=TEXT, lang=TEXT, source=TEXT)
+TURNS = schema_of(conv_id=BIGINT, turn=BIGINT, role=TEXT, text=TEXT)
 
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "na", "tu", "ri", "sa", "ko"],
@@ -37,6 +38,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return docs.withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of turns in no particular order, with extra columns that have clashing names."""
+    names = [*CLASHING, "block", "blocks", "whole", "part", "low", "fault", "edit", "audit", "utf8"]
+    return frame(spark, rows, TURNS).repartition(3).withColumns({name: F.lit(name) for name in names})
+
+
 def tokens_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
