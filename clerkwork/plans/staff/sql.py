@@ -16,3 +16,5 @@ staff AS (
 SELECT coalesce(s.tabnum, a.tabnum) AS tabnum, s.tabnum IS NOT NULL AS in_staff, name, ifnull(meetings, 0) AS meetings
 FROM staff s FULL JOIN attended a ON s.tabnum = a.tabnum
 """
+
+ALL_STAFF_SQL = "SELECT tabnum, name, age FROM staff_inserts"

@@ -1,19 +1,22 @@
 """Read tables of a relational database through JDBC."""
 
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 SETTINGS_PREFIX = "spark.clerkwork.database"
-FETCH_SIZE = 20_000
+READ_OPTIONS = {"fetchsize": "20000", "preferTimestampNTZ": "true"}
 HISTOGRAM_CELLS = 256
 CELLS_PER_RANGE = 8
 
+# A place in the order of a table's rows: a value of the key, and of as many further terms as it takes.
+Bound = tuple[int | None, ...]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,58 +47,120 @@ class Database:
 
 def database_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """A table over one connection. Filters and column choices are sent to the database."""
-    return spark.read.load(format="jdbc", fetchsize=FETCH_SIZE, preferTimestampNTZ=True, **database.options(table))
+    return spark.read.load(format="jdbc", **READ_OPTIONS, **database.options(table))
 
 
 def read_in_ranges(
-    spark: SparkSession, database: Database, table: str, key: str, bounds: Sequence[int] | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    key: str,
+    bounds: Sequence[int] | None = None,
+    then_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """A whole table, read in ranges of the integer column ``key`` over several connections at once.
 
-    The first range is open below and takes the nulls, and the last is open above, so each row is read
-    once wherever the ``bounds`` lie. By default they are the key's quantiles, as counted by the database.
+    The first range is open below and the last open above, so each row is read once wherever the ``bounds``
+    lie. By default the database counts where even ranges end, and the rows of a null or very common key
+    are shared out by the columns ``then_by``; see ``RowOrder``.
     """
-    rows, value = database_table(spark, database, table), F.col(key)
-    cuts = sorted(set(key_quantiles(spark, database, table, key) if bounds is None else bounds))
+    order = RowOrder(spark, database, table, key, then_by)
+    cuts = order.even_bounds() if bounds is None else [(bound,) for bound in sorted(set(bounds))]
     if not cuts:
-        return rows
-    between = ((value >= low) & (value < high) for low, high in pairwise(cuts))
-    ranges = [value.isNull() | (value < cuts[0]), *between, value >= cuts[-1]]
-    return reduce(DataFrame.unionByName, map(rows.where, ranges)).coalesce(database.max_connections)
+        return database_table(spark, database, table)
+    before = [order.before(cut) for cut in cuts]
+    ranges = [before[0], *(f"NOT {low} AND {high}" for low, high in pairwise(before)), f"NOT {before[-1]}"]
+    rows = spark.read.jdbc(database.url, table, predicates=ranges, properties=READ_OPTIONS | database.options(table))
+    return rows.coalesce(database.max_connections)
+
+
+class Cell(NamedTuple):
+    """The ``rows`` that have the ``fixed`` values in the first terms, and from ``low`` to ``high`` in the next."""
 
+    fixed: Bound
+    low: int | None
+    high: int | None
+    rows: int
 
-def key_quantiles(spark: SparkSession, database: Database, table: str, key: str) -> list[int]:
-    """Bounds that cut the keys into one even range per connection; only histograms leave the database.
 
-    A cell that holds too many rows is counted again in finer cells between its own extremes, so a
-    stray huge id costs one more query and does not unbalance the ranges. Nulls count towards the first
-    range, and have it to themselves if they fill it.
+class RowOrder:
+    """A table's rows in the order of ``key`` and then of further integer terms, nulls first.
+
+    Each column of ``then_by`` is a term: an integer by its value, a text by its length. By default these are
+    all such columns of the table. A term is looked at only where those before it cannot part the rows.
     """
-    if database.max_connections < 2:
-        return []
-    column = quoted(spark, database, key)
-
-    def histogram(source: str, clause: str) -> list[tuple[int, int, int]]:
-        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {source} {clause}"
-        cells = database_table(spark, database, f"({query}) cells").collect()
-        return sorted(tuple(map(int, cell)) for cell in cells if cell[2])
-
-    def refined(low: int, high: int, rows: int) -> list[tuple[int, int, int]]:
-        if low == high or rows * database.max_connections * CELLS_PER_RANGE <= total:
-            return [(low, high, rows)]
-        cell = f"FLOOR({column} / {(high - low) // HISTOGRAM_CELLS + 1}) AS cell"
-        inside = f"{column} >= {low} AND {column} <= {high}"
-        cells = histogram(f"(SELECT {column}, {cell} FROM {table} WHERE {inside}) placed", "GROUP BY cell")
-        return cells if len(cells) < 2 else [part for cell in cells for part in refined(*cell)]
-
-    whole = histogram(table, f"WHERE {column} IS NOT NULL")
-    total, ranges = sum(rows for *_, rows in whole), database.max_connections
-    nulls = count_rows(spark, database, f"{table} WHERE {column} IS NULL")
-    cells = [part for cell in whole for part in refined(*cell)]
-    before = list(accumulate((rows for *_, rows in cells), initial=0))
-    in_first = max(0, (total + nulls) / ranges - nulls)
-    places = (bisect_left(before, in_first + (total - in_first) * step / (ranges - 1)) for step in range(ranges - 1))
-    return [cells[place][0] for place in places if place < len(cells)]
+
+    def __init__(
+        self, spark: SparkSession, database: Database, table: str, key: str, then_by: Sequence[str] | None = None
+    ):
+        self._spark, self._database, self._table = spark, database, table
+        types = {column.name.lower(): column for column in database_table(spark, database, table).schema}
+        if then_by is None:
+            kinds = IntegralType, StringType
+            then_by = [name for kind in kinds for name, column in types.items() if isinstance(column.dataType, kind)]
+        self._terms = []
+        for name in dict.fromkeys(name.lower() for name in (key, *then_by)):
+            if name not in types:
+                raise ValueError(f"{table} has no column {name}")
+            column = quoted(spark, database, types[name].name)
+            self._terms.append(f"{{fn LENGTH({column})}}" if isinstance(types[name].dataType, StringType) else column)
+
+    def even_bounds(self) -> list[Bound]:
+        """Bounds that cut the rows into one even range per connection; only histograms leave the database.
+
+        A cell that lies across the end of a range is counted again in finer cells. Rows that are equal in
+        every term cannot be parted, and the other ranges share what is left.
+        """
+        cells = deque(self._extent(()) if self._database.max_connections > 1 else [])
+        bounds, left = [], sum(cell.rows for cell in cells)
+        for ranges in range(self._database.max_connections, 1, -1):
+            share, taken = left / ranges, 0
+            while cells and taken < share:
+                excess = taken + cells[0].rows - share
+                if excess > max(1, share / CELLS_PER_RANGE) and (finer := self._finer(cells[0])):
+                    cells.popleft()
+                    cells.extendleft(reversed(finer))
+                elif taken and excess > share - taken:
+                    break
+                else:
+                    taken += cells.popleft().rows
+            if cells:
+                bounds.append((*cells[0].fixed, cells[0].low))
+            left -= taken
+        return bounds
+
+    def before(self, bound: Bound) -> str:
+        """The SQL condition for lying before ``bound``. It is never null, so its negation takes all other rows."""
+        condition = "(1 = 0)"
+        for term, value in reversed(list(zip(self._terms, bound))):
+            if value is None:
+                condition = f"({term} IS NULL AND {condition})"
+            else:
+                condition = f"({term} IS NULL OR ({term} <= {value} AND ({term} < {value} OR {condition})))"
+        return condition
+
+    def _finer(self, cell: Cell) -> list[Cell]:
+        if cell.low == cell.high:
+            return self._extent((*cell.fixed, cell.low)) if len(cell.fixed) + 1 < len(self._terms) else []
+        width = (cell.high - cell.low) // HISTOGRAM_CELLS + 1
+        placed = f"SELECT term, FLOOR(term / {width}) AS cell FROM {self._values(cell.fixed)}"
+        inside = f"({placed} WHERE term >= {cell.low} AND term <= {cell.high}) placed GROUP BY cell"
+        cells = sorted(Cell(cell.fixed, low, high, rows) for low, high, rows, _ in self._summaries(inside))
+        return cells if len(cells) > 1 else []
+
+    def _extent(self, fixed: Bound) -> list[Cell]:
+        """The rows with these values as two cells: those whose next term is null, and the others."""
+        ((low, high, known, rows),) = self._summaries(self._values(fixed))
+        return [cell for cell in (Cell(fixed, None, None, rows - known), Cell(fixed, low, high, known)) if cell.rows]
+
+    def _values(self, fixed: Bound) -> str:
+        same = [f"{term} IS NULL" if value is None else f"{term} = {value}" for term, value in zip(self._terms, fixed)]
+        return f"(SELECT {self._terms[len(fixed)]} AS term FROM {self._table} WHERE {' AND '.join(same) or '1 = 1'}) v"
+
+    def _summaries(self, source: str) -> list[list[int | None]]:
+        query = f"SELECT MIN(term) AS low, MAX(term) AS high, COUNT(term) AS known, COUNT(*) AS n FROM {source}"
+        rows = database_table(self._spark, self._database, f"({query}) cells").collect()
+        return [[None if value is None else int(value) for value in row] for row in rows]
 
 
 def count_rows(spark: SparkSession, database: Database, table: str) -> int:
@@ -105,4 +170,4 @@ def count_rows(spark: SparkSession, database: Database, table: str) -> int:
 
 def quoted(spark: SparkSession, database: Database, column: str) -> str:
     """A column's name as the database's SQL dialect quotes it."""
-    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(column)
+    return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url).quoteIdentifier(column)

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from clerkwork.session import build_session
+from clerkwork.session import build_session, temporary_settings
+from clerkwork.sources.database import SETTINGS_PREFIX, Database
 from tests.support import Tables
 
 
@@ -56,3 +58,11 @@ def tables(request, data_root):
 def folder(tmp_path):
     """Paths in the test's own folder: ``folder('inbox')``."""
     return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory Derby inside the tests' own JVM, not a server, under the name 'test'."""
+    settings = {f"{SETTINGS_PREFIX}.test.url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+    with temporary_settings(spark, settings):
+        yield Database.from_settings(spark, "test")

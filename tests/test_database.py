@@ -1,6 +1,5 @@
 """The database here is an in-memory Derby inside the tests' own JVM, not a server."""
 
-import uuid
 from datetime import date, datetime
 from pathlib import Path
 
@@ -30,13 +29,6 @@ ODD_ARTICLES = [
 ]
 
 
-@pytest.fixture
-def database(spark):
-    settings = {f"{SETTINGS_PREFIX}.test.url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
-    with temporary_settings(spark, settings):
-        yield Database.from_settings(spark, "test")
-
-
 @pytest.fixture
 def articles(spark, database):
     replace_database_table(frame(spark, ODD_ARTICLES, ARTICLES), database, "articles")
@@ -83,8 +75,8 @@ def test_finding_the_bounds_moves_only_a_few_rows(spark, database, monkeypatch):
         return read(*arguments)
 
     monkeypatch.setattr(database_source, "database_table", counted)
-    bounds = database_source.key_quantiles(spark, database, "squares", "id")
-    assert [bound**0.5 for bound in bounds] == pytest.approx([5_000, 10_000, 15_000], abs=700)
+    bounds = database_source.RowOrder(spark, database, "squares", "id").even_bounds()
+    assert [bound**0.5 for (bound,) in bounds] == pytest.approx([5_000, 10_000, 15_000], abs=700)
     assert sum(moved) < 1_000
 
 
