@@ -9,18 +9,19 @@ from clerkwork.ml.features import seen_category_rules
 from clerkwork.ml.spec import ModelSpec
 from clerkwork.operators.rules import Rules
 from clerkwork.storage import require_replaceable
+from clerkwork.versions import current_version, replace_folder
 
 MODEL_PARTS = "{metadata,stages}"
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save a model with its category codes, replacing an earlier one."""
+    """Save a model with its category codes, in the place of an earlier one, which stays loadable until then."""
     require_replaceable(SparkSession.active(), path, MODEL_PARTS)
-    model.write().overwrite().save(path)
+    replace_folder(SparkSession.active(), path, model.save)
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    return PipelineModel.load(current_version(SparkSession.active(), path))
 
 
 def scoring_rules(spec: ModelSpec, model: PipelineModel) -> Rules:

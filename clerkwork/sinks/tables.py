@@ -1,10 +1,18 @@
-"""Create, replace and append to tables, addressed by catalog name or Parquet path."""
+"""Create, replace and append to tables, addressed by catalog name or Parquet path.
+
+A replacement is written in full as a new version before the table is switched to it, so a run that fails
+or is stopped leaves the earlier rows readable. For paths, see ``clerkwork.versions``. A catalog table is
+pointed at its new folder in ``.<name>.versions``; the earlier folders stay and need a retention rule.
+"""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clerkwork.sources.tables import empty_table, is_path, read_table
-from clerkwork.storage import require_replaceable, run_folder
+from clerkwork.storage import exists, require_replaceable, run_folder
+from clerkwork.versions import beside, current_version, replace_folder, version_name
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -27,7 +35,8 @@ def run_namespace(spark: SparkSession, label: str) -> tuple[str, str]:
 def ensure_table(spark: SparkSession, address: str, schema: StructType) -> None:
     """Create an empty typed table, and its namespace, unless it exists; existing rows are kept."""
     if is_path(address):
-        empty_table(spark, schema).write.mode("ignore").parquet(address)
+        if not exists(spark, current_version(spark, address)):
+            replace_folder(spark, address, empty_table(spark, schema).write.parquet)
     elif not spark.catalog.tableExists(address):
         _ensure_namespace_of(spark, address)
         spark.catalog.createTable(address, source="parquet", schema=schema)
@@ -35,25 +44,40 @@ def ensure_table(spark: SparkSession, address: str, schema: StructType) -> None:
 
 def append_rows(rows: DataFrame, address: str) -> None:
     """Add rows to an existing table, refusing them unless their columns and types are the table's."""
-    _insert(rows, address, "append")
+    writer = _in_table_order(rows, address).write.mode("append")
+    if is_path(address):
+        writer.parquet(current_version(rows.sparkSession, address))
+    else:
+        writer.insertInto(address)
 
 
 def replace_rows(rows: DataFrame, address: str) -> None:
-    """Replace the rows of an existing table and keep its definition; the columns must match."""
-    if is_path(address):
-        require_replaceable(rows.sparkSession, address)
-    _insert(rows, address, "overwrite")
+    """Replace the rows of an existing table and keep its definition; the columns must match.
+
+    A catalog table that is not one plain Parquet folder is overwritten as its own format does it.
+    """
+    rows = _in_table_order(rows, address)
+    if is_path(address) or _plain_folder(rows.sparkSession, address):
+        rebuild_table(rows, address)
+    else:
+        rows.write.insertInto(address, overwrite=True)
 
 
 def rebuild_table(rows: DataFrame, address: str, **options: str) -> DataFrame:
-    """Drop the table if it exists, create it from ``rows`` and return what it then holds."""
-    spark, writer = rows.sparkSession, rows.write.mode("overwrite").options(**options)
+    """Create the table from ``rows``, in the place of any earlier one, and return what it then holds."""
+    spark, writer = rows.sparkSession, rows.write.options(**options)
     if is_path(address):
         require_replaceable(spark, address)
-        writer.parquet(address)
+        replace_folder(spark, address, writer.parquet)
         return spark.read.schema(rows.schema).parquet(address)
     _ensure_namespace_of(spark, address)
-    writer.format("parquet").saveAsTable(address)
+    if folder := spark.catalog.tableExists(address) and _plain_folder(spark, address):
+        parent = folder.rpartition("/")[0]
+        version = f"{parent if parent.endswith('.versions') else beside(folder, 'versions')}/{version_name()}"
+        writer.parquet(version)
+        _point_at(spark, address, version, rows.schema)
+    else:
+        writer.saveAsTable(address, "parquet", "overwrite")
     return spark.table(address)
 
 
@@ -63,15 +87,27 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _insert(rows: DataFrame, address: str, mode: str) -> None:
+def _in_table_order(rows: DataFrame, address: str) -> DataFrame:
     columns = read_table(rows.sparkSession, address).dtypes
     if sorted(rows.dtypes) != sorted(columns):
         raise ValueError(f"{address} has the columns {columns}, but the rows have {rows.dtypes}")
-    writer = rows.select(*(name for name, _ in columns)).write.mode(mode)
-    if is_path(address):
-        writer.parquet(address)
+    return rows.select(*(name for name, _ in columns))
+
+
+def _plain_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder of a catalog table that is Parquet without partitions or buckets."""
+    facts = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).first()[0])
+    is_plain = facts.get("provider") == "parquet" and not facts.keys() & {"partition_columns", "bucket_columns"}
+    return facts["location"].rstrip("/") if is_plain else None
+
+
+def _point_at(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
+    """One catalog call, or two if the columns change, between which the table is absent."""
+    if spark.table(table).schema.simpleString() == schema.simpleString():
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", args={"table": table, "folder": folder})
     else:
-        writer.insertInto(address)
+        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+        spark.catalog.createTable(table, folder, "parquet", schema)
 
 
 def _ensure_namespace_of(spark: SparkSession, table: str) -> None:

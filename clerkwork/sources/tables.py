@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from clerkwork.operators.columns import conform
 from clerkwork.schemas import TABLES
+from clerkwork.versions import current_version
 
 
 def is_path(address: str) -> bool:
@@ -18,7 +19,7 @@ def is_path(address: str) -> bool:
 
 def read_table(spark: SparkSession, address: str, schema: StructType | None = None) -> DataFrame:
     """Read a table; with ``schema``, exactly its columns and types, failing if one is missing."""
-    frame = spark.read.parquet(address) if is_path(address) else spark.table(address)
+    frame = spark.read.parquet(current_version(spark, address)) if is_path(address) else spark.table(address)
     return frame if schema is None else conform(frame, schema)
 
 
