@@ -1,4 +1,6 @@
-"""Exact percentages and checks on floating-point values."""
+"""Exact percentages, searches in constant numbers, and checks on floating-point values."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +30,23 @@ def rounded_share(part: Column, whole: Column, digits: int = 2) -> Column:
 def is_finite(value: Column) -> Column:
     """Neither NaN nor infinite, and null for null. Spark orders NaN above infinity."""
     return F.abs(value.cast("double")) < float("inf")
+
+
+def integer_array(values: Iterable[int]) -> Column:
+    """One or more constants as a single literal; ``lit`` would make a call into the JVM for each."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def floor_among(bounds: Sequence[int], value: Column) -> Column:
+    """The greatest of the sorted ``bounds`` that is at most ``value``, or else the first; by binary search."""
+    if len(bounds) == 1:
+        return F.lit(bounds[0]).cast("bigint")
+    table, steps = integer_array(bounds), F.lit([1 << bit for bit in reversed(range((len(bounds) - 1).bit_length()))])
+
+    def search(known: Column) -> Column:
+        def advance(index: Column, step: Column) -> Column:
+            return F.when(F.get(table, index + step) <= known, index + step).otherwise(index)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return F.get(table, F.transform(F.array(value), search)[0])

@@ -26,7 +26,8 @@ class Candidate(NamedTuple):
 class ModelSpec:
     """``features`` are in vector order; those in ``categories`` are text and take only the listed values.
 
-    With ``scores_unseen``, a listed value gets a code even if no training row has it.
+    The ``key`` column decides a row's fold. With ``scores_unseen``, a listed value gets a code even if no
+    training row has it.
     """
 
     name: str
@@ -36,6 +37,7 @@ class ModelSpec:
     categories: Mapping[str, tuple[str, ...]]
     depths: tuple[int, ...]
     bins: tuple[int, ...]
+    key: str = "id"
     scores_unseen: bool = False
 
     def __post_init__(self):

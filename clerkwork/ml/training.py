@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -14,28 +14,17 @@ from clerkwork.ml import metrics
 from clerkwork.ml.features import FEATURES, fit_preparation
 from clerkwork.ml.learners import build_learner
 from clerkwork.ml.spec import CLASSES, Candidate, ModelSpec
+from clerkwork.ml.splits import SEED, Split, draw_of, is_held_out
 from clerkwork.operators.partitions import spread
 from clerkwork.operators.rules import passing
 from clerkwork.session import run_together
 from clerkwork.storage import materialize
 
-SEED = 17
 ROWS_PER_TASK = 50_000
 
 # Each running fit caches its own copy of the rows, so lower this where one fit fills the cluster.
 PARALLEL_FITS_SETTING, PARALLEL_FITS = "spark.clerkwork.parallelFits", 8
 
-# Every row draws a random number from [0, 1). A split holds out the rows whose draw is in its range.
-Split = tuple[float, float]
-
-
-def holdout(train_ratio: float = 0.8) -> list[Split]:
-    return [(train_ratio, 1.0)]
-
-
-def folds(count: int = 3) -> list[Split]:
-    return list(pairwise(step / count for step in range(count + 1)))
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -56,8 +45,8 @@ class Tuned:
 class TrainingSet:
     """The usable rows of a table as feature vectors, stored once in the shared folder.
 
-    The random draws are stored with them. Spark's own tuners draw again whenever a lost executor's
-    rows are recomputed, which can move rows between the sides of a split; they also cannot tell the
+    A row's side of a split follows from its key. Spark's own tuners draw at random, and again whenever a
+    lost executor's rows are recomputed, which can move rows between the sides; they also cannot tell the
     size of a holdout or compare different learners on the same folds.
     """
 
@@ -68,7 +57,7 @@ class TrainingSet:
         # Declaring the classes saves a pass per fit, and keeps both in a model that saw only one.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}} if spec.classifies else {}
         label = F.col(spec.label).cast("double").alias(spec.label, metadata=classes)
-        prepared = self.preparation.transform(usable).select(FEATURES, label, F.rand(seed).alias("draw"))
+        prepared = self.preparation.transform(usable).select(FEATURES, label, draw_of(spec.key, seed).alias("draw"))
         self._rows = materialize(prepared)
         self.size, self.label_mean = self._rows.select(F.count("*"), F.avg(spec.label)).first()
         if self.size == 0:
@@ -117,7 +106,7 @@ class TrainingSet:
         return self._metric(model.stages[-1].transform(self._rows))[0]
 
     def _try(self, candidate: Candidate, split: Split) -> tuple[float, int]:
-        held_out = (F.col("draw") >= split[0]) & (F.col("draw") < split[1])
+        held_out = is_held_out(F.col("draw"), split)
         model = build_learner(self.spec, candidate, self.seed).fit(self._rows.where(~held_out))
         score, rows = self._metric(model.transform(self._rows.where(held_out)))
         if rows == 0:

@@ -24,8 +24,12 @@ def attach_checked(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how
 
     Few rows are broadcast, which leaves ``rows`` where they are; many are shuffled.
     """
-    few = summary.count() <= MAX_BROADCAST_KEYS
-    return _join(rows, summary.hint("broadcast" if few else "merge"), keys, how)
+    return _join(rows, with_join_hint(summary), keys, how)
+
+
+def with_join_hint(summary: DataFrame) -> DataFrame:
+    """A stored table of short rows, counted and marked to be broadcast if they are few, and shuffled if not."""
+    return summary.hint("broadcast" if summary.count() <= MAX_BROADCAST_KEYS else "merge")
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.ml.features import FEATURES, feature_arrays, fit_preparation
 from clerkwork.ml.learners import FOREST
+from clerkwork.ml.registry import load_live_model
 from clerkwork.ml.scoring import load_model, save_model, scoring_rules
 from clerkwork.operators.rules import failing, passing
 from clerkwork.plans.bots import model as bots
@@ -46,7 +47,7 @@ def predict_bots(spark: SparkSession, data_path: str, model_path: str, result_pa
     Unusable rows and categories that training never saw go to the quarantine table.
     """
     require_separate(spark, data_path, model_path, result_path, quarantine)
-    model, sessions = load_model(model_path), read_table(spark, data_path, NEW_SESSIONS)
+    model, sessions = load_live_model(spark, model_path), read_table(spark, data_path, NEW_SESSIONS)
     predictions = write_new(bots.verdicts(model, sessions).select(*bots.PREDICTIONS.names), result_path)
     rebuild_table(failing(sessions, scoring_rules(BOTS, model)), quarantine)
     return predictions

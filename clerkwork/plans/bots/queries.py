@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clerkwork.ml.learners import BOOSTED, TREE
 from clerkwork.ml.scoring import score
 from clerkwork.operators.rules import passing
-from clerkwork.plans.bots import jobs, model
+from clerkwork.plans.bots import jobs, model, upkeep
 from clerkwork.sources.tables import input_path, load
 from clerkwork.storage import run_folder
 
@@ -48,6 +48,12 @@ def bot_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.traffic_summary(fitted.model, load(spark, data_dir, "new_sessions"))
 
 
+def bot_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labelled sessions are probably mislabelled, according to a forest that never saw them."""
+    folder, data_path = run_folder(spark, "bots"), input_path(data_dir, "session_stats")
+    return upkeep.audit_bot_labels(spark, data_path, f"{folder}/suspects", f"{folder}/quarantine")
+
+
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature lists of the new sessions, from a preparation fitted on the labelled ones and saved."""
     folder = run_folder(spark, "bots")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clerkwork.ml.scoring import load_model, scoring_rules
+from clerkwork.ml.registry import load_live_model
+from clerkwork.ml.scoring import scoring_rules
 from clerkwork.operators.rules import failing
 from clerkwork.plans.bots.model import BOTS, PREDICTIONS, verdicts
 from clerkwork.schemas import NEW_SESSIONS
@@ -19,7 +20,7 @@ def score_arriving_sessions(
     spark: SparkSession, inbox: str, model_path: str, target: str, quarantine: str, progress: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Score each session that lands with the saved model, once, however late it is delivered again."""
-    model = load_model(model_path)
+    model = load_live_model(spark, model_path)
 
     def handle(new: DataFrame, batch: str) -> None:
         sessions = materialize(new)

@@ -110,6 +110,16 @@ def score_applicants(
     return predict_repayment(*_read(spark, training, test, *outputs), *outputs)
 
 
+def report_cutoffs(spark: SparkSession, model_path: str, test: str) -> DataFrame:
+    """Show the loans and defaults that each approval threshold of a saved repayment model lets through."""
+    return cutoffs_of(load_model(model_path), read_table(spark, test))
+
+
+def cutoffs_of(model: PipelineModel, test: DataFrame) -> DataFrame:
+    scored = _predict(SCORING, model, test).select(SCORING.label, "credit_amount", "probability")
+    return models.approval_cutoffs(materialize(scored))
+
+
 def size_loans(spark: SparkSession, training: str, test: str, target: str, quarantine: str) -> DataFrame:
     """Tune the amount model, and write the amount it predicts for every test applicant."""
     return predict_amounts(*_read(spark, training, test, target, quarantine), target, quarantine)

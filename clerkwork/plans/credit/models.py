@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from clerkwork.ml import metrics
 from clerkwork.ml.explain import feature_importances
 from clerkwork.ml.learners import FOREST
+from clerkwork.ml.ranking import area_under_curve, totals_by_cutoff
 from clerkwork.ml.scoring import score
 from clerkwork.ml.spec import Candidate, ModelSpec
-from clerkwork.ml.training import TrainingSet, Tuned, holdout
+from clerkwork.ml.splits import holdout
+from clerkwork.ml.training import TrainingSet, Tuned
 from clerkwork.operators.rules import passing
 from clerkwork.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of
 from clerkwork.session import run_together
@@ -39,6 +41,7 @@ SCORING = ModelSpec(
     categories=CATEGORIES,
     depths=(2, 3, 4, 5),
     bins=(2, 3, 4),
+    key="client_id",
     scores_unseen=True,
 )
 AMOUNT = ModelSpec(
@@ -49,10 +52,12 @@ AMOUNT = ModelSpec(
     categories=CATEGORIES,
     depths=(5, 6, 7, 8, 9),
     bins=(4, 5, 6, 7),
+    key="client_id",
     scores_unseen=True,
 )
 
 AGE_BAND_YEARS = 10
+CUTOFF_STEPS = 100
 
 TUNING_REPORT = schema_of(
     model=TEXT, max_depth=INT, max_bins=INT, usable_rows=BIGINT, holdout_rows=BIGINT, metric=DOUBLE, chosen=BOOLEAN
@@ -153,6 +158,27 @@ def errors_by_segment(model: PipelineModel, test: DataFrame) -> DataFrame:
     )
 
 
+def approval_cutoffs(scored: DataFrame) -> DataFrame:
+    """What approving all stored applicants with a ``probability`` of at least ``cutoff`` percent would have meant.
+
+    Every row also has the number of ``applicants`` and the model's ``auc``.
+    """
+    unpaid, amount = F.col(SCORING.label) == 0, F.col("credit_amount")
+    amounts = {
+        "approved": F.lit(1),
+        "defaults": unpaid.cast("int"),
+        "approved_amount": amount,
+        "default_amount": F.when(unpaid, amount),
+    }
+    return totals_by_cutoff(scored, CUTOFF_STEPS, **amounts).select(
+        "cutoff",
+        F.lit(scored.count()).cast(BIGINT).alias("applicants"),
+        *amounts,
+        F.try_divide("defaults", "approved").alias("default_rate"),
+        F.lit(area_under_curve(scored, SCORING.label)).cast(DOUBLE).alias("auc"),
+    )
+
+
 def offers(amount_model: PipelineModel, scoring_model: PipelineModel, applicants: DataFrame) -> DataFrame:
     """Size a loan for each applicant, then predict whether that loan would be repaid."""
     usable = passing(applicants.select("client_id", *APPLICANT), AMOUNT.feature_rules())

@@ -32,6 +32,12 @@ def credit_scoring_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def credit_approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans and defaults that each approval threshold lets through, and how well the tuned model ranks."""
+    training, test = datasets(spark, data_dir)
+    return jobs.cutoffs_of(models.tune(training, models.SCORING).pipeline, test)
+
+
 def credit_amount_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned amount model's prediction for every test applicant."""
     folder = run_folder(spark, "credit")

@@ -23,3 +23,14 @@ SELECT client_id, dataset,
        is_credit_closed AS label
 FROM usable JOIN codes USING (sex)
 """
+
+# Over a table ``scored`` of ``is_credit_closed, credit_amount, probability``, by forming every pair.
+APPROVAL_CUTOFFS_SQL = """
+SELECT cutoff::INTEGER AS cutoff, (SELECT count(*) FROM scored) AS applicants, count(probability) AS approved,
+       count(*) FILTER (is_credit_closed = 0) AS defaults, ifnull(sum(credit_amount), 0) AS approved_amount,
+       ifnull(sum(credit_amount) FILTER (is_credit_closed = 0), 0) AS default_amount,
+       defaults / nullif(approved, 0) AS default_rate,
+       (SELECT avg((sign(repaid.probability - unpaid.probability) + 1) / 2) FROM scored repaid, scored unpaid
+        WHERE repaid.is_credit_closed = 1 AND unpaid.is_credit_closed = 0) AS auc
+FROM range(101) cutoffs(cutoff) LEFT JOIN scored ON probability >= cutoff / 100 GROUP BY cutoff
+"""

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clerkwork.ml import profile
+from clerkwork.ml import drift, profile
 from clerkwork.ml.spec import ModelSpec
 from clerkwork.plans.bots.model import BOTS
 from clerkwork.plans.credit.models import SCORING
@@ -33,6 +33,14 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.quantiles(datasets(spark, data_dir)[0], numeric_features(SCORING), PERCENTILES)
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature's distribution has drifted from training to scoring data."""
+    sides = {True: [], False: []}
+    for _, spec, is_training, table in _sources(spark, data_dir):
+        sides[is_training].append(drift.feature_values(table, numeric_features(spec)))
+    return drift.stability_index(*(reduce(DataFrame.unionByName, cells) for cells in sides.values()))
+
+
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that training data gives the categorical features, and the values only scoring data has.
 

@@ -45,3 +45,38 @@ SELECT feature, value,
        training_rows, scoring_rows
 FROM counts
 """
+
+FEATURE_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{feature}' AS feature, {feature}::DOUBLE AS x, {training} AS training FROM {table}"
+    for table, training, features in [
+        ("credit_applications WHERE dataset IN ('train', 'test')", "dataset = 'train'", CREDIT_NUMBERS),
+        ("session_stats", "true", SESSION_NUMBERS),
+        ("new_sessions", "false", SESSION_NUMBERS),
+    ]
+    for feature in features
+)
+
+POPULATION_STABILITY_SQL = f"""
+WITH cells AS ({FEATURE_CELLS_SQL}),
+sorted AS (SELECT feature, list(x ORDER BY x) AS xs FROM cells WHERE training AND isfinite(x) GROUP BY ALL),
+deciles AS (
+    SELECT feature, list_sort(list_distinct([xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)])) AS edges FROM sorted
+),
+placed AS (
+    SELECT *, CASE WHEN isfinite(x) THEN ifnull(len([e FOR e IN edges IF e < x]), 0) ELSE -1 END::INTEGER AS bin
+    FROM cells LEFT JOIN deciles USING (feature)
+),
+bins AS (
+    SELECT feature, bin, CASE WHEN bin >= 0 THEN edges[bin + 1] END AS upper_edge,
+           count(*) FILTER (training) AS training_rows, count(*) FILTER (NOT training) AS scoring_rows
+    FROM placed GROUP BY ALL
+),
+shares AS (
+    SELECT *, sum(training_rows) OVER own AS trained, sum(scoring_rows) OVER own AS scored,
+           greatest(training_rows / trained, 0.0001) AS t, greatest(scoring_rows / scored, 0.0001) AS s
+    FROM bins WINDOW own AS (PARTITION BY feature)
+)
+SELECT feature, bin, upper_edge, training_rows, scoring_rows,
+       sum(CASE WHEN trained > 0 AND scored > 0 THEN (s - t) * ln(s / t) END) OVER (PARTITION BY feature) AS psi
+FROM shares
+"""

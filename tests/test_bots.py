@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clerkwork.ml.learners import TREE
 from clerkwork.ml.scoring import load_model, save_model
 from clerkwork.ml.spec import Candidate, ModelSpec
-from clerkwork.ml.training import TrainingSet, Trial, folds
+from clerkwork.ml.splits import folds
+from clerkwork.ml.training import TrainingSet, Trial
 from clerkwork.plans.bots import jobs, model, queries, sql, streams
 from clerkwork.schemas import NEW_SESSIONS, SESSION_STATS
 from clerkwork.sinks.deliveries import read_deliveries
