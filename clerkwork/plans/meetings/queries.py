@@ -22,6 +22,13 @@ def employee_meetings(spark: SparkSession, data_dir: str, tabnum: int = SHARED_D
     return jobs.find_employee_meetings(spark, table, tabnum)
 
 
+def employee_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored participant table after erasing everybody who is not on the staff, from rosters too."""
+    store = run_folder(spark, "calendar")
+    jobs.refresh_participants(spark, input_path(data_dir, "meetings"), store)
+    return jobs.erase_leavers(spark, store, input_path(data_dir, "staff_inserts"))
+
+
 def meeting_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per meeting with its roster, for meetings too large to repeat it on every participant."""
     return participants.rosters_of(load(spark, data_dir, "meetings"))

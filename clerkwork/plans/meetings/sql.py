@@ -159,3 +159,23 @@ SELECT domain, week_start, count(*) AS invitations, count(DISTINCT member) AS in
 FROM (SELECT domain, member, date_trunc('week', meeting_start_dttm)::DATE AS week_start FROM ({KEPT_SQL}))
 GROUP BY GROUPING SETS ((domain, week_start), (domain))
 """
+
+FOLDED_SQL = "nullif(translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+
+PARTICIPANTS_WITHOUT_LEAVERS_SQL = f"""
+WITH listed(tabnum, address) AS (
+    SELECT tabnum, member FROM meetings UNION SELECT initiator_tabnum, meeting_initiator FROM meetings
+),
+leavers AS (
+    SELECT tabnum AS leaver, {FOLDED_SQL.format("address")} AS address
+    FROM listed ANTI JOIN staff_inserts USING (tabnum) WHERE tabnum <> 0
+),
+remaining AS (
+    FROM meetings WHERE (
+        tabnum IN (SELECT leaver FROM leavers) OR initiator_tabnum IN (SELECT leaver FROM leavers)
+        OR {FOLDED_SQL.format("member")} IN (SELECT address FROM leavers)
+        OR {FOLDED_SQL.format("meeting_initiator")} IN (SELECT address FROM leavers)
+    ) IS NOT TRUE
+)
+FROM ({MEETING_PARTICIPANTS_SQL.replace("FROM meetings", "FROM remaining")})
+"""

@@ -7,13 +7,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from clerkwork.functions.dates import day_of
 from clerkwork.plans.meetings.invitations import INVITATION, kept_invitations
-from clerkwork.plans.meetings.jobs import meeting_table
 from clerkwork.plans.meetings.participants import ROSTER, combine_rosters, rosters_of
+from clerkwork.plans.meetings.store import meeting_table
 from clerkwork.plans.meetings.workbooks import read_invitations
 from clerkwork.schemas import BIGINT, DATE, INT, MEETINGS, TEXT, schema_of, subset
 from clerkwork.session import run_together
-from clerkwork.sinks.deliveries import append_once
-from clerkwork.sinks.merged import BUCKETS_PER_DAY, MergedTable, by_week
+from clerkwork.sinks.deliveries import append_once, delivery_path, read_deliveries
+from clerkwork.sinks.merged import MergedTable, by_week
+from clerkwork.sinks.splitting import ROWS_PER_BUCKET
 from clerkwork.sources import workbooks
 from clerkwork.storage import materialize
 from clerkwork.streaming.arrivals import arriving_rows, start_file_batches
@@ -35,35 +36,43 @@ def load_arriving_workbooks(
     """Append the rows of each workbook that lands in a folder, whole and exactly once.
 
     A file's name starts with its upload number, as in ``17.xlsx`` or ``17-march.xlsx``, which becomes
-    ``file_id``; it is null for other names. Bad files and rows go to the quarantine folder.
+    ``file_id``; it is null for other names. Bad files and rows go to the quarantine folder. A file that gave
+    no rows, such as one that was still being copied, is tried again when it changes.
     """
 
-    def handle(files: DataFrame, batch: str) -> None:
+    def handle(files: DataFrame, batch: str) -> DataFrame:
         file_id = F.regexp_extract("path", UPLOAD_NUMBER, 1).try_cast("bigint")
         load = read_invitations(files.withColumn("file_id", file_id))
         run_together(
             spark,
             [
-                lambda: append_once(load.rows.drop("path"), target, batch),
+                lambda: append_once(load.rows, target, batch),
                 lambda: append_once(load.rejects, quarantine, batch),
             ],
         )
+        # Read back, because an earlier attempt at this batch may have stored it when the files were different.
+        return read_deliveries(spark, delivery_path(target, batch), schema_of(path=TEXT))
 
     return start_file_batches(spark, inbox, workbooks.PATTERN, handle, progress, pace)
 
 
-def roster_table(spark: SparkSession, target: str, buckets: int = BUCKETS_PER_DAY) -> MergedTable:
-    return meeting_table(spark, target, ROSTERS, buckets)
+def roster_table(spark: SparkSession, target: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> MergedTable:
+    return meeting_table(spark, target, ROSTERS, rows_per_bucket)
 
 
 def maintain_rosters(
-    spark: SparkSession, inbox: str, target: str, progress: str, buckets: int = BUCKETS_PER_DAY, pace: Pace = Pace()
+    spark: SparkSession,
+    inbox: str,
+    target: str,
+    progress: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep each meeting's roster current as invitations land, however late they come.
 
     The stored rosters are the stream's only state, and a batch rewrites only the partitions it touches.
     """
-    table = roster_table(spark, target, buckets)
+    table = roster_table(spark, target, rows_per_bucket)
 
     def handle(meetings: DataFrame, _batch: str) -> None:
         arrived = materialize(rosters_of(meetings).select(*ROSTERS.names))

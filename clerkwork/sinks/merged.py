@@ -1,10 +1,7 @@
 """A partitioned Parquet table that is updated by rewriting only the partitions a change touches."""
 
-import re
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +10,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 from clerkwork.functions.dates import day_of, week_start
 from clerkwork.functions.numbers import quotient
 from clerkwork.operators.columns import conform
+from clerkwork.operators.joins import match_keys
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.schemas import DATE, INT, TEXT
-from clerkwork.storage import exists, make_folder, names_in, read_marker, rename, write_marker
+from clerkwork.sources.tables import empty_table
+from clerkwork.storage import exists, make_folder, materialize, names_in, read_marker, rename, write_marker
+from clerkwork.versions import version_name
 
 BUCKETS = 64
-BUCKETS_PER_DAY = 4
-ROWS_PER_BUCKET = 1_000_000
 IDS_PER_BLOCK = 4096
 PUBLISHING, IDLE = "publishing", "idle"
 
@@ -34,6 +32,15 @@ class Partitioning:
     description: str
 
 
+@dataclass(frozen=True)
+class Placement:
+    """The partitions that a change ``touches``, and the ``partition`` that each of their rows belongs in afterwards."""
+
+    touches: list[str]
+    partition: Column
+    moves_rows: bool = False
+
+
 def by_day(column: str, name: str = "day") -> Partitioning:
     return Partitioning(name, DATE, day_of(F.col(column)), f"day of {column}")
 
@@ -42,22 +49,6 @@ def by_week(column: str) -> Partitioning:
     return Partitioning("week", DATE, week_start(F.col(column)), f"week of {column}")
 
 
-def by_day_and_key(time: str, key: str, buckets: int = BUCKETS_PER_DAY) -> Partitioning:
-    """For tables whose days are large: a change rewrites one bucket of ``key`` within its day."""
-    part = F.concat(day_of(F.col(time)), F.lit("_"), F.pmod(F.xxhash64(key), F.lit(buckets)))
-    return Partitioning("part", TEXT, part, f"day of {time} and {buckets} buckets of {key}")
-
-
-def suitable_buckets(spark: SparkSession, folder: str, time: str, first_rows: DataFrame | None = None) -> int:
-    """The buckets per day of the table in ``folder``; for a new one, enough for the busiest day of ``first_rows``."""
-    if stored := re.search("([0-9]+) buckets", read_marker(spark, f"{folder}/layout")):
-        return int(stored[1])
-    if first_rows is None:
-        return BUCKETS_PER_DAY
-    busiest = first_rows.groupBy(day_of(F.col(time))).count().agg(F.max("count")).first()[0]
-    return ceil((busiest or 1) / ROWS_PER_BUCKET)
-
-
 def by_id(column: str, buckets: int = BUCKETS, ids_per_block: int = IDS_PER_BLOCK) -> Partitioning:
     """For integer keys without a date. The more buckets, the less of the table a small change rewrites.
 
@@ -68,6 +59,11 @@ def by_id(column: str, buckets: int = BUCKETS, ids_per_block: int = IDS_PER_BLOC
     return Partitioning("bucket", INT, bucket, f"{buckets} buckets of {column} in blocks of {ids_per_block}")
 
 
+def replacing(keys: DataFrame, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The change that puts ``rows`` in the place of all rows with one of the stored, distinct ``keys``."""
+    return lambda stored: match_keys(stored, keys, "left_anti").unionByName(rows)
+
+
 class MergedTable:
     """The table is plain Parquet in ``<folder>/rows``, and is created if it is absent.
 
@@ -91,14 +87,9 @@ class MergedTable:
             raise ValueError(f"{folder} is partitioned by {layout}, not by {partitioning.description}")
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``near``, only the partitions that those rows fall in are scanned."""
-        rows = self._scan(self._rows)
-        if read_marker(self.spark, self._state) == PUBLISHING:
-            waiting = [name.partition("=")[2] for name in self._waiting()]
-            rows = rows.where(~self._among(waiting)).unionByName(self._scan(self._pending))
-        if near is not None:
-            rows = rows.where(self._among(self._partitions_of(near)))
-        return rows.select(*self.schema.names)
+        """The table's rows; with ``near``, only the partitions that those rows fall in are listed and scanned."""
+        partitions = self._stored_partitions() if near is None else self._partitions_of(near)
+        return self._scan(partitions).select(*self.schema.names)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Insert new keys, and keep for known ones the row with the greatest ``newest_by``.
@@ -115,51 +106,108 @@ class MergedTable:
         ``change`` should be idempotent, because a stopped run is resumed by repeating it.
         """
         self._finish_stopped_run()
-        touched = self._partitions_of(near)
-        if not touched:
+        self._rewrite(self._place(near), change)
+
+    def append(self, rows: DataFrame, near: DataFrame | None = None) -> None:
+        """Add rows, rewriting none unless they must move. A stopped append may have added only some of them.
+
+        If the rows are costly to compute, ``near`` may be a cheaper table that has them among its own.
+        """
+        self._finish_stopped_run()
+        rows, placement = conform(rows, self.schema), self._place(rows if near is None else near)
+        if placement.moves_rows:
+            self._rewrite(placement, lambda stored: stored.unionByName(rows))
+        else:
+            self._placed(rows, placement).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
+
+    def purge_replaced(self, flag: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite earlier versions without the rows to which ``flag`` adds a true ``erased``.
+
+        Only the partitions that hold such a row are written, in place. A stop can cost one of them its other
+        rows too, but never touches the table itself.
+        """
+        if not exists(self.spark, self._replaced):
+            return
+        name, erased = self.partitioning.name, F.col("erased").eqNullSafe(True)
+        schema = StructType([*self._stored_schema, StructField("merge", TEXT)])
+        rows = flag(self.spark.read.schema(schema).parquet(self._replaced))
+        folder = F.concat(F.lit("merge="), "merge", F.lit(f"/{name}="), F.col(name).cast("string"))
+        folders = rows.groupBy(folder).agg(F.bool_and(erased), F.bool_or(erased).alias("touched"))
+        is_emptied = dict(folders.where("touched").drop("touched").collect())
+        if not all(is_emptied.values()):
+            kept = materialize(rows.where(folder.isin(*is_emptied) & ~erased).select(*schema.names))
+            writer = kept.write.option("partitionOverwriteMode", "dynamic").partitionBy("merge", name)
+            writer.mode("overwrite").parquet(self._replaced)
+        for emptied in filter(is_emptied.get, is_emptied):
+            empty_table(self.spark, schema[:-2]).write.mode("overwrite").parquet(f"{self._replaced}/{emptied}")
+
+    def _partition(self) -> Column:
+        return self.partitioning.value
+
+    def _place(self, near: DataFrame) -> Placement:
+        return Placement(self._partitions_of(near), self._partition())
+
+    def _rewrite(self, placement: Placement, change: Callable[[DataFrame], DataFrame]) -> None:
+        if not placement.touches:
             return
-        stored = self._scan(self._rows).where(self._among(touched)).select(*self.schema.names)
-        writer = self._placed(change(stored)).write.option("partitionOverwriteMode", "static")
+        changed = self._placed(change(self._scan(placement.touches).select(*self.schema.names)), placement)
+        writer = changed.write.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").partitionBy(self.partitioning.name).parquet(self._pending)
+        # Spark writes no folder for a partition that has lost all its rows, but its old ones must go too.
+        for emptied in set(placement.touches) - self._partitions_in(self._pending):
+            make_folder(self.spark, self._path(self._pending, emptied))
         write_marker(self.spark, self._state, PUBLISHING)
         self._publish()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any. A stopped append may have added only some of them."""
-        self._finish_stopped_run()
-        self._placed(rows).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """A shuffle gathers each partition into few files, and splits the large ones."""
-        placed = conform(rows, self.schema).withColumn(self.partitioning.name, self.partitioning.value)
-        return placed.hint("rebalance", self.partitioning.name)
+    def _placed(self, rows: DataFrame, placement: Placement) -> DataFrame:
+        """Where there are several partitions, a shuffle gathers each into few files, and splits the large ones."""
+        placed = conform(rows, self.schema).withColumn(self.partitioning.name, placement.partition)
+        is_scattered = placement.moves_rows or len(placement.touches) > 1
+        return placed.hint("rebalance", self.partitioning.name) if is_scattered else placed
 
     def _finish_stopped_run(self) -> None:
-        if read_marker(self.spark, self._state) == PUBLISHING:
+        if self._is_publishing():
             self._publish()
 
     def _publish(self) -> None:
-        replaced = f"{self._replaced}/{uuid.uuid4().hex}"
-        waiting = self._waiting()
-        present = {name for name in waiting if exists(self.spark, f"{self._rows}/{name}")}
+        replaced, waiting = f"{self._replaced}/merge={version_name()}", self._partitions_in(self._pending)
+        present = {value for value in waiting if exists(self.spark, self._path(self._rows, value))}
         if present:
             make_folder(self.spark, replaced)
-        for name in waiting:
-            if name in present:
-                rename(self.spark, f"{self._rows}/{name}", f"{replaced}/{name}")
-            rename(self.spark, f"{self._pending}/{name}", f"{self._rows}/{name}")
+        for value in waiting:
+            if value in present:
+                rename(self.spark, self._path(self._rows, value), self._path(replaced, value))
+            rename(self.spark, self._path(self._pending, value), self._path(self._rows, value))
         write_marker(self.spark, self._state, IDLE)
 
-    def _waiting(self) -> list[str]:
-        return [name for name in names_in(self.spark, self._pending) if name.startswith(f"{self.partitioning.name}=")]
+    def _is_publishing(self) -> bool:
+        return read_marker(self.spark, self._state) == PUBLISHING
+
+    def _waiting(self) -> set[str]:
+        """The partitions that belong to the table, but that a stopped run has not yet moved into it."""
+        return self._partitions_in(self._pending) if self._is_publishing() else set()
+
+    def _stored_partitions(self) -> set[str]:
+        return self._partitions_in(self._rows) | self._waiting()
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        waiting = self._waiting().intersection(partitions)
+        placed = [value for value in set(partitions) - waiting if exists(self.spark, self._path(self._rows, value))]
+        rows = self._scan_in(self._rows, placed) if placed else empty_table(self.spark, self._stored_schema)
+        return rows.unionByName(self._scan_in(self._pending, waiting)) if waiting else rows
+
+    def _scan_in(self, folder: str, partitions: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", folder)
+        return reader.parquet(*(self._path(folder, value) for value in sorted(partitions)))
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(folder)
+    def _partitions_in(self, folder: str) -> set[str]:
+        prefix = f"{self.partitioning.name}="
+        return {name.removeprefix(prefix) for name in names_in(self.spark, folder) if name.startswith(prefix)}
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions' names: a list that the calendar or the bucket count bounds."""
-        values = rows.select(self.partitioning.value.alias("value")).distinct()
+        values = rows.select(self._partition().alias("value")).distinct()
         return [row[0] for row in values.select(F.col("value").cast("string")).collect()]
 
-    def _among(self, partitions: list[str]) -> Column:
-        return F.col(self.partitioning.name).cast("string").isin(partitions)
+    def _path(self, folder: str, partition: str) -> str:
+        return f"{folder}/{self.partitioning.name}={partition}"

@@ -4,13 +4,13 @@ from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clerkwork.operators.joins import attach
+from clerkwork.schemas import subset
 from clerkwork.sinks.deliveries import append_once, delivery_path, read_deliveries
-from clerkwork.sources.files import LISTING, list_files, read_files
+from clerkwork.sources.files import LISTING, VERSION, list_files, read_files
 from clerkwork.storage import exists, materialize
 from clerkwork.streaming.batches import Pace, start_batches
 
@@ -25,31 +25,40 @@ def arriving_rows(spark: SparkSession, inbox: str, schema: StructType, files_per
 
 
 def start_file_batches(
-    spark: SparkSession, inbox: str, pattern: str, handle: Callable[[DataFrame, str], None], progress: str, pace: Pace
+    spark: SparkSession,
+    inbox: str,
+    pattern: str,
+    handle: Callable[[DataFrame, str], DataFrame],
+    progress: str,
+    pace: Pace,
 ) -> StreamingQuery:
-    """Call ``handle(files, name)`` with ``path`` and ``content`` of each file that lands in ``inbox``, once.
+    """Call ``handle(files, name)`` with ``path`` and ``content`` of the files that land in ``inbox``.
 
-    The stream itself only ticks. On each tick the folder is listed, and the files not yet in the ledger
-    ``<progress>/files`` are entered under a batch's name before they are handled; so a repeated tick
-    hands over the same files under the same names. An empty file that is filled later counts as new.
+    The handler returns the ``path`` of each file that it has taken, which is never offered again. Any other
+    file is offered again whenever its size or time has changed, so one that was seen half copied is not lost.
+
+    The stream itself only ticks. On each tick the folder is listed, and the new versions are entered in the
+    ledger ``<progress>/files`` under a batch's name before they are handled; so a repeated tick hands over
+    the same files under the same names.
     """
-    ledger = f"{progress}/files"
+    offered, taken = f"{progress}/files", f"{progress}/taken"
 
-    def keyed(files: DataFrame) -> DataFrame:
-        return files.withColumn("empty", F.col("length") == 0)
+    def new_versions(listed: DataFrame) -> DataFrame:
+        open_files = attach(listed, read_deliveries(spark, taken, subset(LISTING, "name")), ["name"], "left_anti")
+        new = attach(open_files, read_deliveries(spark, offered, LISTING), VERSION, "left_anti")
+        return new if pace.files_per_batch is None else new.orderBy("modified", "name").limit(pace.files_per_batch)
 
     def on_tick(_: DataFrame, tick: str) -> None:
-        listed = keyed(list_files(spark, inbox, pattern))
+        listed = list_files(spark, inbox, pattern)
         for name in (f"{tick}-{number}" for number in count()):
-            if not exists(spark, delivery_path(ledger, name)):
-                entered = keyed(read_deliveries(spark, ledger, LISTING)).select("name", "empty")
-                new = attach(listed, entered, entered.columns, "left_anti").drop("empty")
-                if pace.files_per_batch is not None:
-                    new = new.orderBy("modified", "name").limit(pace.files_per_batch)
-                new = materialize(new)
+            if not exists(spark, delivery_path(offered, name)):
+                new = materialize(new_versions(listed))
                 if new.isEmpty():
                     return
-                append_once(new, ledger, name)
-            handle(read_files(read_deliveries(spark, delivery_path(ledger, name), LISTING), inbox), name)
+                append_once(new, offered, name)
+            if not exists(spark, delivery_path(taken, name)):
+                files = read_deliveries(spark, delivery_path(offered, name), LISTING)
+                accepted = handle(read_files(files, inbox), name).select("path").distinct()
+                append_once(attach(files, accepted, ["path"], "left_semi").select("name"), taken, name)
 
     return start_batches(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), on_tick, progress, pace)

@@ -74,7 +74,9 @@ def test_participants_read_the_needed_columns_once_and_broadcast_no_roster(spark
         participants.collect()
         plan = plan_of(participants)
     assert plan.count("FileScan") == 1
-    assert len(re.findall(r"- Exchange ", plan)) == 3
+    assert len(re.findall(r"- Exchange ", plan)) == 4
+    # Meetings without an id that start together must not be gathered in one group.
+    assert re.search(r"keys=\[meeting_id#\d+, meeting_start_dttm#\d+, subject#\d+\], functions=\[collect_set", plan)
     assert "Not(EqualTo(member_responce_status,decline))" in plan
     assert "member_fio" not in plan and "Broadcast" not in plan
 

@@ -1,13 +1,16 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clerkwork.plans.meetings import jobs, queries, streams
 from clerkwork.plans.meetings.sql import MEETING_PARTICIPANTS_SQL
 from clerkwork.plans.meetings.workbooks import audit_uploads, read_invitations
 from clerkwork.schemas import BIGINT, BINARY, MEETINGS, schema_of
 from clerkwork.sinks.deliveries import read_deliveries
+from clerkwork.sources import files
 from clerkwork.sources.tables import load
 from clerkwork.streaming.batches import Pace
 from tests import brute_force
@@ -144,8 +147,8 @@ def test_uploads_equal_a_plain_reading(spark, tables):
 
 def test_rejects_are_summarised_per_file_and_reason(spark, tmp_path):
     rows = [invitation(), invitation(tabnum="a word"), {}, invitation(tabnum=1.5), invitation(tabnum="x", version="x")]
-    files = [export(*rows), export(invitation()), None, export(invitation(), columns=["subject"])]
-    uploads = [{"file_id": number, "content": content} for number, content in enumerate(files)]
+    contents = [export(*rows), export(invitation()), None, export(invitation(), columns=["subject"])]
+    uploads = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
     assert_rows(
         queries.workbook_rejects(spark, Tables.write(tmp_path, meeting_workbooks=uploads).path),
         [
@@ -216,3 +219,35 @@ def test_arriving_workbooks_are_loaded_exactly_once(spark, folder):
         assert_rows(run(), [*loaded, (4, 5), (6, 6)])
     rejects = spark.read.parquet(folder("quarantine")).select("file_id", "reason")
     assert_rows(rejects, [(2, "unreadable"), (6, "unreadable"), (8, "unreadable")])
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_half_copied_workbook_is_loaded_once_it_is_complete(spark, folder, monkeypatch, stopped):
+    def run():
+        paths = map(folder, ("in", "target", "quarantine", "progress"))
+        streams.load_arriving_workbooks(spark, *paths).awaitTermination()
+        return read_deliveries(spark, folder("target"), streams.LOADED_INVITATIONS).select("file_id", "tabnum")
+
+    put(folder("in"), "1 (copy).xlsx", export(invitation()))
+    put(folder("in"), "2.xlsx", export(invitation(tabnum=3))[:300])
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.delattr(streams, "read_deliveries")
+            run()
+    else:
+        assert_rows(run(), [(1, 2)])
+    put(folder("in"), "1 (copy).xlsx", export(invitation(), invitation()))
+    put(folder("in"), "2.xlsx", export(invitation(tabnum=3)))
+    for _ in range(2):
+        assert_rows(run(), [(1, 2), (2, 3)])
+
+
+def test_a_flat_folder_is_listed_in_pieces_and_described_by_several_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(files, "ENTRIES_PER_PIECE", 50)
+    for number in range(220):
+        put(folder("in"), f"{number}.xlsx", b"x" * number)
+    pieces = files._list_folders(f"file://{folder('in')}", "*.xlsx", [pa.record_batch({"name": [""]})])
+    assert [len(piece) for piece in pieces] == [50, 50, 50, 50, 20]
+    listed = files.list_files(spark, folder("in"), "*.xlsx")
+    assert listed.rdd.getNumPartitions() == 5
+    assert_rows(listed.select("name", "length"), [(f"/{number}.xlsx", number) for number in range(220)])
