@@ -67,3 +67,18 @@ SELECT dimension, count(*) AS locations, sum(residents_cnt)::BIGINT AS residents
        count(*) FILTER (residents_cnt = 0) AS uninhabited, first(id ORDER BY residents_cnt DESC, id) AS largest_id
 FROM ({CATALOGUE_SQL}) GROUP BY dimension
 """
+
+LOCATION_HISTORY_SQL = f"""{CRAWLS_SQL},
+sighted AS (
+    FROM items WHERE id IS NOT NULL QUALIFY 1 = row_number() OVER (PARTITION BY id, crawl_id ORDER BY page, place)
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY crawl_id)
+              - row_number() OVER (PARTITION BY id, name, type, dimension, residents_cnt ORDER BY crawl_id) AS others
+    FROM sighted
+)
+SELECT id, min(crawl_id) AS from_crawl,
+       lead(min(crawl_id)) OVER (PARTITION BY id ORDER BY min(crawl_id)) AS until_crawl,
+       name, type, dimension, residents_cnt, count(*) AS sightings
+FROM numbered GROUP BY id, name, type, dimension, residents_cnt, others
+"""
