@@ -76,13 +76,6 @@ def read_crawls(responses: DataFrame) -> Crawls:
     return Crawls(status, items_of(complete, "crawl_id", "page"))
 
 
-def served_pages(responses: DataFrame) -> DataFrame:
-    """The ``crawl_id, page`` that need not be asked for again, because their newest fetch is good."""
-    good = F.col("items").isNotNull() & ((F.col("page") != 1) | F.col("declared_pages").isNotNull())
-    pages = parse_pages(responses).groupBy("crawl_id", "page").agg(F.max_by(good, "fetch_id").alias("good"))
-    return pages.where("good").drop("good")
-
-
 def _status(responses: DataFrame, good: DataFrame) -> DataFrame:
     """The first bad page is the lowest one that follows a good page without being good itself.
 

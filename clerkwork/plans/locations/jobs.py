@@ -1,45 +1,57 @@
 """Batch entry points for location crawls. A table is a catalog name or a Parquet path."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.plans.locations import rankings
-from clerkwork.plans.locations.crawls import read_crawls, served_pages
+from clerkwork.plans.locations.crawler import PageStore
+from clerkwork.plans.locations.crawls import read_crawls
 from clerkwork.schemas import BIGINT, LOCATION_PAGES, schema_of
 from clerkwork.session import run_together
 from clerkwork.sinks.merged import BUCKETS, MergedTable, by_id
 from clerkwork.sinks.tables import ensure_table, rebuild_table, replace_rows
-from clerkwork.sources.http import MAX_REQUESTS, Fetch, http_get
+from clerkwork.sources.http import MAX_REQUESTS, Fetch, fetch_all, http_get
 from clerkwork.sources.paged import read_paged_service
-from clerkwork.sources.tables import empty_table, inline_rows, read_table
-from clerkwork.storage import exists, materialize, require_separate
+from clerkwork.sources.tables import inline_rows, read_table
+from clerkwork.storage import materialize, require_separate
 
 log = logging.getLogger(__name__)
 
 
 def fetch_crawls(
-    crawls: DataFrame, template: str, store: str, max_requests: int = MAX_REQUESTS, fetch: Fetch = http_get
+    crawls: DataFrame,
+    template: str,
+    store: str,
+    max_requests: int = MAX_REQUESTS,
+    per_second: float | None = None,
+    fetch: Fetch = http_get,
 ) -> DataFrame:
     """Read every ``crawl_id`` from a paged service and return one row per page of the complete crawls.
 
     The raw pages go to ``<store>/pages``, which the other jobs take as their source, and each failed
     crawl goes to ``<store>/failed`` with its first bad page.
     """
-    read = read_paged_service(crawls, template, f"{store}/pages", fetch, max_requests)
+    read = read_paged_service(crawls, template, f"{store}/pages", fetch, max_requests, per_second)
     _report_failures(read.failures, f"{store}/failed")
     return read.pages
 
 
 def crawl_service(
-    spark: SparkSession, template: str, store: str, crawl_id: int = 1, max_requests: int = MAX_REQUESTS
+    spark: SparkSession,
+    template: str,
+    store: str,
+    crawl_id: int = 1,
+    max_requests: int = MAX_REQUESTS,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Crawl a paged JSON service through an address template with a {page} field.
 
     The store holds one run: crawling into it again replaces its pages.
     """
-    return fetch_crawls(inline_rows(spark, [(crawl_id,)], schema_of(crawl_id=BIGINT)), template, store, max_requests)
+    return fetch_crawls(_one_crawl(spark, crawl_id), template, store, max_requests, per_second)
 
 
 def store_top_locations(
@@ -66,25 +78,48 @@ def store_top_locations(
 
 
 def crawl_and_rank(
-    crawls: DataFrame, template: str, store: str, target: str, k: int = rankings.TOP, fetch: Fetch = http_get
+    crawls: DataFrame,
+    template: str,
+    store: str,
+    target: str,
+    k: int = rankings.TOP,
+    max_requests: int = MAX_REQUESTS,
+    per_second: float | None = None,
+    fetch: Fetch = http_get,
 ) -> DataFrame:
     """Crawl every ``crawl_id`` into ``<store>/pages``, then replace the table of the most populated locations.
 
-    Stored pages that are good are not asked for again, so running the job again repairs the crawls that
-    ``<store>/reports/failed`` lists by fetching only their bad and missing pages.
+    Stored pages that are good are never asked for again. Beside the reports of ``store_top_locations``,
+    ``<store>/reports/pages`` lists every page that is still missing or bad, which is what the next run will ask
+    for, and ``<store>/reports/requests`` counts the pages that each run requested of each crawl.
     """
-    spark, pages = crawls.sparkSession, f"{store}/pages"
+    spark, reports = crawls.sparkSession, f"{store}/reports"
     require_separate(spark, store, target)
-    stored = read_table(spark, pages, LOCATION_PAGES) if exists(spark, pages) else empty_table(spark, LOCATION_PAGES)
-    read_paged_service(crawls, template, pages, fetch, served=materialize(served_pages(stored)))
-    return store_top_locations(spark, pages, target, f"{store}/reports", k)
+    pages = PageStore(spark, f"{store}/pages")
+    pages.crawl(crawls, template, partial(fetch_all, fetch=fetch, max_requests=max_requests, per_second=per_second))
+    top, *_ = run_together(
+        spark,
+        [
+            lambda: store_top_locations(spark, pages.folder, target, reports, k),
+            lambda: rebuild_table(pages.bad_pages(), f"{reports}/pages"),
+            lambda: rebuild_table(pages.requests(), f"{reports}/requests"),
+        ],
+    )
+    return top
 
 
 def crawl_top_locations(
-    spark: SparkSession, template: str, store: str, target: str, crawl_id: int = 1, k: int = rankings.TOP
+    spark: SparkSession,
+    template: str,
+    store: str,
+    target: str,
+    crawl_id: int = 1,
+    k: int = rankings.TOP,
+    max_requests: int = MAX_REQUESTS,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Crawl a paged JSON service and store its most populated locations; a rerun fetches only bad pages."""
-    return crawl_and_rank(inline_rows(spark, [(crawl_id,)], schema_of(crawl_id=BIGINT)), template, store, target, k)
+    return crawl_and_rank(_one_crawl(spark, crawl_id), template, store, target, k, max_requests, per_second)
 
 
 def upsert_catalogue(spark: SparkSession, source: str, target: str, buckets: int = BUCKETS) -> DataFrame:
@@ -99,6 +134,10 @@ def upsert_catalogue(spark: SparkSession, source: str, target: str, buckets: int
     return catalogue.read()
 
 
+def _one_crawl(spark: SparkSession, crawl_id: int) -> DataFrame:
+    return inline_rows(spark, [(crawl_id,)], schema_of(crawl_id=BIGINT))
+
+
 def _report_failures(failures: DataFrame, table: str) -> None:
     failed = rebuild_table(failures, table).count()
     if failed:

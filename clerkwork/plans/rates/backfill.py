@@ -52,10 +52,14 @@ class Backfill:
         """Have the next run convert each ``day`` of these rows again."""
         self._record(days.select("day").distinct().withColumn("feeds", F.lit(None).cast(BIGINT)))
 
+    def lines(self, first_day: date, last_day: date) -> DataFrame:
+        """What the files of these days hold, behind the ``day`` that was requested."""
+        written = read_csv(self.spark, self._csv, StructType([*CSV_LINES, LEDGER["day"]]))
+        return written.where(in_range(F.col("day"), first_day, last_day)).select("day", *CSV_LINES.names)
+
     def summary(self, first_day: date, last_day: date) -> DataFrame:
         """Per finished ``day``, the ``feeds`` taken and the ``lines`` that its files hold."""
-        written = read_csv(self.spark, self._csv, StructType([*CSV_LINES, LEDGER["day"]]))
-        lines = written.groupBy("day").agg(F.count("*").alias("lines"))
+        lines = self.lines(first_day, last_day).groupBy("day").agg(F.count("*").alias("lines"))
         days = self._finished().where(in_range(F.col("day"), first_day, last_day))
         return days.join(lines, "day", "left").fillna({"lines": 0})
 

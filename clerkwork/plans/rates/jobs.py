@@ -1,5 +1,6 @@
 """Batch entry points for rate sheets. A table is a catalog name or a Parquet path."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from clerkwork.plans.rates.backfill import DAYS_PER_RUN, Backfill
 from clerkwork.schemas import BIGINT, RATE_DOCUMENTS, schema_of
 from clerkwork.session import run_together
 from clerkwork.sinks.csv import read_csv, write_csv
+from clerkwork.sinks.deliveries import append_once
 from clerkwork.sinks.merged import MergedTable, by_day, by_week
 from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
 from clerkwork.sources import http
@@ -19,6 +21,9 @@ from clerkwork.sources.calendar import date_spine
 from clerkwork.sources.files import read_folder
 from clerkwork.sources.tables import inline_rows, read_table
 from clerkwork.storage import materialize, require_separate
+from clerkwork.versions import version_name
+
+log = logging.getLogger(__name__)
 
 SHEET_FILES = "*.[xX][mM][lL]"
 
@@ -30,6 +35,7 @@ def fetch_missing_sheets(
     first_day: date,
     last_day: date,
     max_requests: int = http.MAX_REQUESTS,
+    per_second: float | None = None,
     fetch: http.Fetch = http.http_get,
 ) -> DataFrame:
     """Ask each ``feed_id`` for the days that it has no usable sheet for, and add the answers to the fetches.
@@ -37,7 +43,9 @@ def fetch_missing_sheets(
     Returns the audit of the new fetches. A request that fails is recorded without a body.
     """
     requests = _missing_requests(feeds, template, target, first_day, last_day)
-    return sheets.audit_fetches(_append_answers(requests, target, max_requests, fetch))
+    fetched = conform(_as_fetches(http.fetch_all(requests, fetch, max_requests, per_second), target), RATE_DOCUMENTS)
+    append_rows(fetched, target)
+    return sheets.audit_fetches(fetched)
 
 
 def fetch_and_convert(
@@ -47,37 +55,59 @@ def fetch_and_convert(
     output: str,
     first_day: date,
     last_day: date,
+    max_requests: int = http.MAX_REQUESTS,
+    per_second: float | None = None,
     fetch: http.Fetch = http.http_get,
 ) -> DataFrame:
-    """Download what each ``feed_id`` lacks into the table of fetches, and bring the daily CSV folders up to date.
+    """Download what each ``feed_id`` lacks into the table of fetches, and return the daily CSV lines, up to date.
 
-    The days to be asked for are reopened first, so a run that stops after the download still converts them.
+    This run's failed requests are listed in ``<output>/failed``, and answers that are no usable sheet are added
+    to ``<output>/quarantine`` with a reason; the next run asks for both again. The days to be asked for are
+    reopened first, so a run that stops after the download still converts them.
     """
     spark = feeds.sparkSession
     require_separate(spark, fetches, output)
     requests = materialize(_missing_requests(feeds, template, fetches, first_day, last_day))
-    Backfill(spark, output).reopen(requests)
-    _append_answers(requests, fetches, http.MAX_REQUESTS, fetch)
-    return backfill_csv(spark, fetches, output, first_day, last_day)
+    backfill = Backfill(spark, output)
+    backfill.reopen(requests)
+    answers = _as_fetches(http.fetch_all(requests, fetch, max_requests, per_second), fetches)
+    _report_trouble(answers, output)
+    append_rows(conform(answers, RATE_DOCUMENTS), fetches)
+    backfill_csv(spark, fetches, output, first_day, last_day)
+    return backfill.lines(first_day, last_day)
 
 
 def download_to_csv(
-    spark: SparkSession, template: str, fetches: str, output: str, first_day: date, last_day: date, feed_id: int = 1
+    spark: SparkSession,
+    template: str,
+    fetches: str,
+    output: str,
+    first_day: date,
+    last_day: date,
+    feed_id: int = 1,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Download a feed's missing sheets and write one CSV folder per day; a rerun asks only for what is missing."""
     feeds = inline_rows(spark, [(feed_id,)], schema_of(feed_id=BIGINT))
-    return fetch_and_convert(feeds, template, fetches, output, first_day, last_day)
+    fetch_and_convert(feeds, template, fetches, output, first_day, last_day, per_second=per_second)
+    return Backfill(spark, output).summary(first_day, last_day)
 
 
 def download_sheets(
-    spark: SparkSession, template: str, target: str, first_day: date, last_day: date, feed_id: int = 1
+    spark: SparkSession,
+    template: str,
+    target: str,
+    first_day: date,
+    last_day: date,
+    feed_id: int = 1,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Download a feed's sheets for the days that the table of fetches has no usable one for.
 
     The address template names the day and its format, as in https://rates.example/daily?day={day:dd/MM/yyyy}.
     """
     feeds = inline_rows(spark, [(feed_id,)], schema_of(feed_id=BIGINT))
-    return fetch_missing_sheets(feeds, template, target, first_day, last_day)
+    return fetch_missing_sheets(feeds, template, target, first_day, last_day, per_second=per_second)
 
 
 def convert_sheets(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -149,15 +179,27 @@ def _missing_requests(feeds: DataFrame, template: str, target: str, first_day: d
     return sheets.missing_requests(read_table(spark, target, RATE_DOCUMENTS), feeds, first_day, last_day, template)
 
 
-def _append_answers(requests: DataFrame, target: str, max_requests: int, fetch: http.Fetch) -> DataFrame:
-    last_id = read_table(requests.sparkSession, target).select(F.max("fetch_id")).first()[0] or 0
-    answers = http.fetch_all(requests, fetch, max_requests).withColumns(
-        {
-            "fetch_id": last_id + 1 + F.monotonically_increasing_id(),
-            "request_date": F.col("day"),
-            "body": F.when(F.col("http_status") == http.OK, F.col("content")),
-        }
+def _as_fetches(answers: DataFrame, target: str) -> DataFrame:
+    """Make the requests, once, and add to their answers the columns of the table of fetches."""
+    last_id = read_table(answers.sparkSession, target).select(F.max("fetch_id")).first()[0] or 0
+    columns = {
+        "fetch_id": last_id + 1 + F.monotonically_increasing_id(),
+        "request_date": F.col("day"),
+        "body": F.when(F.col("http_status") == http.OK, F.col("content")),
+    }
+    return materialize(answers.withColumns(columns).drop("content"))
+
+
+def _report_trouble(answers: DataFrame, output: str) -> None:
+    request, has_failed = ["feed_id", "day", "address", "fetch_id"], F.col("body").isNull()
+    unusable = sheets.unusable_answers(answers.where(~has_failed).select(*request, "body"))
+    failures = answers.where(has_failed).select(*request, "http_status")
+    failed, _ = run_together(
+        answers.sparkSession,
+        [
+            lambda: rebuild_table(failures, f"{output}/failed").count(),
+            lambda: append_once(unusable, f"{output}/quarantine", version_name()),
+        ],
     )
-    fetched = materialize(conform(answers, RATE_DOCUMENTS))
-    append_rows(fetched, target)
-    return fetched
+    if failed:
+        log.warning("%d requests failed; they are listed in %s/failed", failed, output)

@@ -64,6 +64,14 @@ def invalid_documents(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.col("reason").isNotNull()).drop("date_text", "currencies")
 
 
+def unusable_answers(answers: DataFrame) -> DataFrame:
+    """The rows whose ``body`` is no valid sheet or quotes no currency, unchanged and with the ``reason``."""
+    parsed = parse_sheets(answers.withColumn("_original", F.col("body")))
+    reason = F.coalesce("reason", F.when(F.array_size("currencies") == 0, "no_currencies"))
+    restored = parsed.withColumns({"body": F.col("_original"), "reason": reason})
+    return restored.where(F.col("reason").isNotNull()).select(*answers.columns, "reason")
+
+
 def csv_lines(valid: DataFrame, *extra_columns: str) -> DataFrame:
     """One row of ``CSV_LINES`` per currency; ``value`` gets a decimal point and empty texts are null."""
     texts = [

@@ -5,18 +5,30 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clerkwork.schemas import BINARY, INT, TIME, schema_of
 
-# Takes an address and gives its status and content. An OSError counts as no answer.
-Fetch = Callable[[str], tuple[int | None, bytes | None]]
+
+class Answer(NamedTuple):
+    """``retry_after`` is how many seconds the service asked to be left alone."""
+
+    status: int | None
+    content: bytes | None
+    retry_after: float | None = None
+
+
+# Takes an address and gives an ``Answer``, or just its status and content. An OSError counts as no answer.
+Fetch = Callable[[str], tuple]
 
 OK = HTTPStatus.OK.value
 ANSWER = schema_of(fetched_at=TIME, http_status=INT, content=BINARY)
@@ -29,48 +41,97 @@ ANSWERS_PER_BATCH = 256
 RETRY_SECONDS = (0.2, 0.6)
 PASSING_TROUBLE = {None, 408, 429, 500, 502, 503, 504}
 
+# How long a task waits for a service that does nothing but put it off.
+PATIENCE_SECONDS = 600
+
 
-def http_get(address: str) -> tuple[int | None, bytes | None]:
-    """The status and content at an http, https or file address."""
+def http_get(address: str) -> Answer:
+    """The answer at an http, https or file address."""
     try:
         with urllib.request.urlopen(address, timeout=TIMEOUT_SECONDS) as response:
-            return response.status or OK, response.read()
+            return Answer(response.status or OK, response.read())
     except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read()
+        return Answer(refusal.code, refusal.read(), seconds_to_wait(refusal.headers.get("Retry-After", "")))
 
 
-def fetch_all(requests: DataFrame, fetch: Fetch = http_get, max_requests: int = MAX_REQUESTS) -> DataFrame:
-    """Add ``fetched_at`` in UTC, ``http_status`` and ``content`` for every ``address``.
+def seconds_to_wait(retry_after: str) -> float | None:
+    """A ``Retry-After`` header, which is a number of seconds or a date; None if it is neither."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        moment = parsedate_to_datetime(retry_after)
+    except ValueError:
+        return None
+    return max(0.0, (moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.now(UTC)).total_seconds())
 
-    There are ``max_requests`` tasks, and each asks for one address at a time. Addresses that met
-    passing trouble are asked again after the others, twice at most, and the last answer counts. Every
-    action on the result asks again, so store it before using it.
-    """
-    answer_type = pa.struct(to_arrow_schema(ANSWER))
-    answered = StructType([*requests.schema, *ANSWER])
-    names = answered.names
 
-    def answer(address: str) -> tuple:
-        try:
-            status, content = fetch(address)
-        except (OSError, HTTPException):
-            status, content = None, None
-        return datetime.now(UTC).replace(tzinfo=None), status, content
+class Client:
+    """One task's requests: one at a time, at least ``interval`` seconds apart, and none while told to wait."""
 
-    def answer_all(addresses: list[str]) -> list[tuple]:
-        answers = [answer(address) for address in addresses]
+    def __init__(self, fetch: Fetch, interval: float = 0, delay: float = 0, patience: float = PATIENCE_SECONDS):
+        self._fetch, self._interval, self._patience = fetch, interval, patience
+        self._next_request = time.monotonic() + delay
+        self._put_off_since, self._put_off_with = None, None
+
+    def ask_all(self, addresses: list[str]) -> list[tuple]:
+        """A row of ``ANSWER`` for each address. Those that met passing trouble are asked again after the others."""
+        answers = [self._ask(address) for address in addresses]
         for pause in RETRY_SECONDS:
             troubled = [index for index, (_, status, _) in enumerate(answers) if status in PASSING_TROUBLE]
             time.sleep(pause if troubled else 0)
             for index in troubled:
-                answers[index] = answer(addresses[index])
+                answers[index] = self._ask(addresses[index])
         return answers
 
+    def _ask(self, address: str) -> tuple:
+        """Being put off uses up no attempt. Once patience is gone, addresses fail unasked until the wait is over."""
+        while not self._is_out_of_patience():
+            time.sleep(max(0.0, self._next_request - time.monotonic()))
+            self._next_request = time.monotonic() + self._interval
+            try:
+                status, content, retry_after = Answer(*self._fetch(address))
+            except (OSError, HTTPException):
+                status, content, retry_after = Answer(None, None)
+            if retry_after is None or status not in PASSING_TROUBLE:
+                self._put_off_since = None
+                return _now(), status, content
+            if self._put_off_since is None:
+                self._put_off_since, self._put_off_with = time.monotonic(), status
+            self._next_request = max(self._next_request, time.monotonic() + max(retry_after, RETRY_SECONDS[0]))
+        return _now(), self._put_off_with, None
+
+    def _is_out_of_patience(self) -> bool:
+        if self._put_off_since is None:
+            return False
+        return self._next_request > max(self._put_off_since + self._patience, time.monotonic())
+
+
+def fetch_all(
+    requests: DataFrame, fetch: Fetch = http_get, max_requests: int = MAX_REQUESTS, per_second: float | None = None
+) -> DataFrame:
+    """Add ``fetched_at`` in UTC, ``http_status`` and ``content`` for every ``address``.
+
+    There are ``max_requests`` tasks, and each asks for one address at a time. They take equal shares of the
+    rate ``per_second`` and start staggered, so the limit holds without any talk between them. An address
+    gets up to three attempts, and the last answer counts. Every action on the result asks again, so store it
+    before using it.
+    """
+    if max_requests < 1 or (per_second is not None and per_second <= 0):
+        raise ValueError("the number of requests, at once and per second, must be positive")
+    answer_type = pa.struct(to_arrow_schema(ANSWER))
+    answered = StructType([*requests.schema, *ANSWER])
+    names, spacing = answered.names, 1 / per_second if per_second else 0
+
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = Client(fetch, max_requests * spacing, TaskContext.get().partitionId() % max_requests * spacing)
         for batch in batches:
             for start in range(0, batch.num_rows, ANSWERS_PER_BATCH):
                 asked = batch.slice(start, ANSWERS_PER_BATCH)
-                answers = pa.array(answer_all(asked["address"].to_pylist()), answer_type)
+                answers = pa.array(client.ask_all(asked["address"].to_pylist()), answer_type)
                 yield pa.record_batch([*asked.columns, *answers.flatten()], names=names)
 
     return requests.repartition(max_requests, "address").mapInArrow(fetch_partition, answered)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -13,15 +13,13 @@ from clerkwork.functions.text import fill_template
 from clerkwork.operators.columns import conform, evaluate_once
 from clerkwork.operators.joins import attach
 from clerkwork.operators.ranges import explode_range
-from clerkwork.operators.ranking import keep_greatest
 from clerkwork.schemas import BIGINT, INT, TEXT, TIME, schema_of
-from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
+from clerkwork.sinks.tables import rebuild_table
 from clerkwork.sources import http
 from clerkwork.sources.documents import parse_json
-from clerkwork.sources.tables import read_table
 from clerkwork.storage import materialize
 
-# A run keeps one response per page, so ``fetch_id`` is the page number, counted on from earlier runs.
+# A run keeps one response per page, so ``fetch_id`` is the page number.
 RESPONSES = schema_of(
     fetch_id=BIGINT, crawl_id=BIGINT, page=INT, http_status=INT, fetched_at=TIME, body=TEXT, address=TEXT
 )
@@ -51,33 +49,22 @@ def read_paged_service(
     store: str,
     fetch: http.Fetch = http.http_get,
     max_requests: int = http.MAX_REQUESTS,
-    served: DataFrame | None = None,
+    per_second: float | None = None,
 ) -> PagedRead:
     """Fetch pages 1 to N of every ``crawl_id`` from ``template``, which has ``{page}`` and maybe ``{crawl_id}``.
 
     The requests go out in three waves: the first pages, the last pages and the rest. So a crawl
     that claims an absurd number of pages fails on its last one before the others are asked for.
     Each wave is written below ``store`` before it is read, so no later step calls the service again.
-
-    By default the store is replaced. With ``served``, the ``crawl_id, page`` of responses that it
-    already holds, it is added to instead, and those pages are not asked for again.
+    What the store held is replaced.
     """
     address = fill_template(template, crawl_id=F.col("crawl_id"), page=F.col("page"))
 
-    def ask(requests: DataFrame, last_id: int) -> DataFrame:
-        answers = http.fetch_all(requests.select("crawl_id", "page", address.alias("address")), fetch, max_requests)
-        fetch_id = F.col("page").cast(BIGINT) + last_id
-        return conform(answers.withColumns({"fetch_id": fetch_id, "body": F.col("content")}), RESPONSES)
-
-    def fetch_wave(requests: DataFrame, wave: str) -> DataFrame:
-        spark, folder, page = requests.sparkSession, f"{store}/wave={wave}", ["crawl_id", "page"]
-        if served is None:
-            return _summarise(rebuild_table(ask(requests, 0), folder))
-        ensure_table(spark, folder, RESPONSES)
-        last_id = read_table(spark, folder).select(F.max("fetch_id")).first()[0] or 0
-        append_rows(ask(attach(requests, served, page, "left_anti"), last_id), folder)
-        wanted = attach(read_table(spark, folder), requests.select(page), page, "left_semi")
-        return _summarise(keep_greatest(wanted, page, ["fetch_id"]))
+    def fetch_wave(pages: DataFrame, wave: str) -> DataFrame:
+        requests = pages.select("crawl_id", "page", address.alias("address"))
+        answers = http.fetch_all(requests, fetch, max_requests, per_second)
+        responses = conform(answers.withColumns({"fetch_id": F.col("page"), "body": F.col("content")}), RESPONSES)
+        return _summarise(rebuild_table(responses, f"{store}/wave={wave}"))
 
     fine, declared = F.col("problem").isNull(), F.col("declared")
     first = fetch_wave(crawls.select("crawl_id").distinct().withColumn("page", F.lit(1)), "first")
