@@ -19,17 +19,20 @@ from clerkwork.plans.articles import queries as article_queries
 from clerkwork.plans.bots import jobs as bot_jobs
 from clerkwork.plans.bots import queries as bot_queries
 from clerkwork.plans.bots import streams as bot_streams
+from clerkwork.plans.bots import upkeep as bot_upkeep
 from clerkwork.plans.cards import jobs as card_jobs
 from clerkwork.plans.cards import queries as card_queries
 from clerkwork.plans.cards import streams as card_streams
 from clerkwork.plans.credit import jobs as credit_jobs
 from clerkwork.plans.credit import queries as credit_queries
+from clerkwork.plans.locations import history as location_history
 from clerkwork.plans.locations import jobs as location_jobs
 from clerkwork.plans.locations import queries as location_queries
 from clerkwork.plans.locations import streams as location_streams
 from clerkwork.plans.meetings import jobs as meeting_jobs
 from clerkwork.plans.meetings import queries as meeting_queries
 from clerkwork.plans.meetings import streams as meeting_streams
+from clerkwork.plans.meetings.reconcile import reconcile_meetings
 from clerkwork.plans.model_inputs import queries as input_queries
 from clerkwork.plans.rates import jobs as rate_jobs
 from clerkwork.plans.rates import queries as rate_queries
@@ -51,15 +54,20 @@ JOBS = (
     meeting_jobs.rebuild_participants,
     meeting_jobs.run_calendar_job,
     meeting_jobs.refresh_participants,
+    meeting_jobs.erase_employees,
+    meeting_jobs.erase_leavers,
     meeting_jobs.find_employee_meetings,
     meeting_jobs.upsert_latest_invitations,
     meeting_jobs.split_invitations,
     meeting_jobs.estimate_invitees,
     meeting_jobs.publish_meetings,
+    reconcile_meetings,
     meeting_streams.load_arriving_workbooks,
     meeting_streams.maintain_rosters,
     meeting_streams.count_daily_invitations,
     staff_jobs.append_staff_batch,
+    staff_jobs.deliver_staff_batch,
+    staff_jobs.deliver_staff_inserts,
     staff_jobs.replay_snapshots,
     staff_streams.propagate_staff_names,
     staff_streams.maintain_current_staff,
@@ -73,6 +81,8 @@ JOBS = (
     location_jobs.crawl_top_locations,
     location_jobs.store_top_locations,
     location_jobs.upsert_catalogue,
+    location_history.merge_location_history,
+    location_history.locations_as_of,
     location_streams.maintain_top_locations,
     article_jobs.look_up_headings,
     article_jobs.copy_database_table,
@@ -82,12 +92,15 @@ JOBS = (
     credit_jobs.train_scoring_model,
     credit_jobs.train_amount_model,
     credit_jobs.score_applicants,
+    credit_jobs.report_cutoffs,
     credit_jobs.size_loans,
     credit_jobs.export_credit_features,
     credit_jobs.offer_loans,
     bot_jobs.train_bot_model,
     bot_jobs.predict_bots,
     bot_jobs.prepare_session_features,
+    bot_upkeep.retrain_bot_model,
+    bot_upkeep.audit_bot_labels,
     bot_streams.score_arriving_sessions,
 )
 
@@ -104,7 +117,7 @@ REPORT_MODULES = (
     input_queries,
 )
 
-CONVERTERS = {str: str, int: int, date: date.fromisoformat}
+CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def commands() -> dict[str, Callable]:
@@ -190,6 +203,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
+    elif typing.get_origin(kind) is list:
+        command.add_argument(flag, type=CONVERTERS[typing.get_args(kind)[0]], nargs="+", required=True)
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(flag, type=CONVERTERS[kind], required=True)
     else:
