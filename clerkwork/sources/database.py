@@ -7,7 +7,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 SETTINGS_PREFIX = "spark.clerkwork.database"
 READ_OPTIONS = {"fetchsize": "20000", "preferTimestampNTZ": "true"}
@@ -94,7 +94,7 @@ class RowOrder:
         self, spark: SparkSession, database: Database, table: str, key: str, then_by: Sequence[str] | None = None
     ):
         self._spark, self._database, self._table = spark, database, table
-        types = {column.name.lower(): column for column in database_table(spark, database, table).schema}
+        types = {column.name.lower(): column for column in table_schema(spark, database, table)}
         if then_by is None:
             kinds = IntegralType, StringType
             then_by = [name for kind in kinds for name, column in types.items() if isinstance(column.dataType, kind)]
@@ -163,6 +163,10 @@ class RowOrder:
         return [[None if value is None else int(value) for value in row] for row in rows]
 
 
+def table_schema(spark: SparkSession, database: Database, table: str) -> StructType:
+    return database_table(spark, database, f"(SELECT * FROM {table} WHERE 1 = 0) no_rows").schema
+
+
 def count_rows(spark: SparkSession, database: Database, table: str) -> int:
     """The table's size, counted by the database."""
     return int(database_table(spark, database, f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0])
