@@ -2,6 +2,9 @@
 
 from importlib.resources import files
 
+# What a text is taken for if it reserves all rights and grants none.
+RESERVED = "LicenseRef-Proprietary"
+
 _GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify
 it under the terms of the GNU {name} as published by
 the Free Software Foundation, either version {version} of the License, or
@@ -121,6 +124,6 @@ _WORDINGS = [
 TEMPLATES = [
     *_WORDINGS,
     *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(_WORDINGS)),
-    ("LicenseRef-Proprietary", "All rights reserved."),
-    ("LicenseRef-Proprietary", "Copyright (c). All rights reserved."),
+    (RESERVED, "All rights reserved."),
+    (RESERVED, "Copyright. All rights reserved."),
 ]

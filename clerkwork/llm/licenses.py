@@ -1,113 +1,194 @@
 """Find the licence of every file in a tree, in DataFrame operations only.
 
-A licence file (LICENSE, LICENCE, COPYING or UNLICENSE, with any ending) is read whole. The header of any
-other file is its lines of legal wording, wherever in the text they stand. Each distinct notice is
-compared with the templates by the cosine of sparse TF-IDF vectors of words and word pairs. A file whose
-own notice matches nothing inherits from the nearest directory above it that holds a licence file.
-
-A licence file that matches nothing is ``NOASSERTION``, and still shields its directory from those
-above. Of several in one directory, the best match counts. Ties go to the first licence by name.
-A null text has no notice, a null path inherits nothing, and repeated rows are each answered.
+Notices are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs. A licence
+file (LICENSE, COPYING and the like, but no source file) is one notice. In any other file that mentions a licence or
+copyright, wherever in the text, each such line is a notice, and so is each block of neighbouring lines that are
+mostly made of the templates' terms. Every notice is scored on its own, without the names of its holders.
+
+A file has the licence of its best match. If it has none but declares a licence, it is ``NOASSERTION``. Otherwise it
+inherits from the nearest directory above it that holds a licence file; a bare "All rights reserved", or a pointer
+to such a file, counts only where there is none. A licence file that matches nothing is ``NOASSERTION`` too, and
+still shields its directory from those above. Of several in one directory, the best match counts.
+
+Ties go to the first licence by name. A null text has no notice, a null path inherits nothing, and repeated rows
+are each answered. Texts are read whole, however long. An empty table gives no rows, and other columns are
+ignored, whatever their names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import log
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clerkwork.llm.license_templates import TEMPLATES
+from clerkwork.llm.license_templates import RESERVED, TEMPLATES
 from clerkwork.llm.tables import doc_id, stored, whole_text
-from clerkwork.operators.joins import attach, attach_checked
+from clerkwork.operators.columns import evaluate_once
+from clerkwork.operators.joins import attach, with_join_hint
 from clerkwork.sources.tables import inline_rows
 
 MIN_COSINE = 0.5
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([._-][^/]*)?$"
-# A text has a notice only if it has one of the first words; its lines with any of the words make it up.
-_NOTICE_WORDS = "licen[cs]e|copyright|rights reserved|public domain"
-_LEGAL_WORDS = f"{_NOTICE_WORDS}|warrant|permi[st]|distribut|software|conditions|merchantab|mozilla|endorse"
+# A line belongs to a block if so many of its terms occur in templates. A block may skip one line.
+LEGAL_SHARE = 2 / 3
+# A notice of so few terms cannot match a template that lacks one of its version numbers.
+SHORT_NOTICE_TERMS = 60
+
+# The names of licence files: with a document's ending or none, or in capitals with any but a program's.
+_LICENSE_FILE = (
+    r"(^|/)((?i:((un)?licen[cs]e|copying)(([._-][^/]*)?\.(txt|md|markdown|rst|adoc))?)"
+    r"|((UN)?LICEN[CS]E|COPYING)[._-](?!([^/]*\.)?(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|sh|ts)$)[^/]*)$"
+)
+_MENTION = "(?i)licen[cs]e|copyright|rights reserved|public domain"
+_DECLARATION = r"(?i)spdx-license-identifier|licen[cs]ed under|(released|distributed|available) under .{0,80}licen[cs]e"
+_POINTER = r"(?i)(licen[cs]e|copying)(\.\w+)? file|(file|see) (licen[cs]e|copying)\b"
+_HOLDER = r"(?m)(copyright\s*(\(c\)|©|[0-9]{4})|\(c\)|©).*?(?=\. |$|all rights|licensed|released|distributed)"
 _WORD = r"\p{L}+|[0-9]+(?:\.[1-9][0-9]*)?"
+_VERSION = r"^[0-9](\.[0-9]+)?$"
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
     return inline_rows(spark, TEMPLATES, StructType().add("license", "string").add("text", "string"))
 
 
+class TemplateIndex:
+    """The templates ``license, text`` as an inverted list of their unit vectors.
+
+    Rarity is measured among the licences, since that is what tells them apart. A term that no template has
+    is as rare as any can be: it is likely to be the name of a licence that is not among them.
+    """
+
+    def __init__(self, templates: DataFrame):
+        forms = templates.select("license", "text").dropna().distinct()
+        forms = forms.withColumn("template", F.struct("license", F.xxhash64("text").alias("form")))
+        terms = stored(_term_frequencies(forms, "template"), "template-terms")
+        n_licenses = terms.select("template.license").distinct().count()
+        rarity = 1 + F.log(n_licenses / F.count_distinct("template.license"))
+        self._rarities = with_join_hint(stored(terms.groupBy("term").agg(rarity.alias("rarity")), "term-rarities"))
+        self._unknown_rarity = 1 + log(max(n_licenses, 1))
+        weights = self._weights(terms)
+        unit = F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
+        self._postings = with_join_hint(stored(weights.select("template", "term", unit.alias("unit")), "postings"))
+
+    def known(self, terms: DataFrame) -> DataFrame:
+        """The rows whose ``term`` occurs in a template."""
+        return terms.join(self._rarities, "term", "left_semi")
+
+    def best_matches(self, notices: DataFrame) -> DataFrame:
+        """For each of the distinct ``notice_id, text``, the ``license`` of the nearest template and the ``cosine``."""
+        weights, versions = self._weights(_term_frequencies(notices, "notice_id")), F.col("term").rlike(_VERSION)
+        wholes = weights.groupBy("notice_id").agg(
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+            F.when(F.count("*") <= SHORT_NOTICE_TERMS, F.count_if(versions)).otherwise(0).alias("versions_needed"),
+        )
+        products = (
+            weights.withColumn("is_version", versions)
+            .join(self._postings, "term")
+            .groupBy("notice_id", "template")
+            .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), F.count_if("is_version").alias("versions"))
+        )
+        fitting = attach(products, wholes, ["notice_id"]).where(F.col("versions") >= F.col("versions_needed"))
+        cosine = F.round(F.col("product") / F.col("norm"), 9)
+        best = F.min(F.struct(-cosine, "template.license", cosine.alias("cosine"))).alias("best")
+        return fitting.groupBy("notice_id").agg(best).select("notice_id", "best.license", "best.cosine")
+
+    def _weights(self, frequencies: DataFrame) -> DataFrame:
+        weight = F.col("frequency") * F.coalesce("rarity", F.lit(self._unknown_rarity))
+        return frequencies.join(self._rarities, "term", "left").withColumn("weight", weight)
+
+
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Scan ``doc_id, path, text`` against the templates ``license, text``, by default the common ones.
 
     Returns one row per input row: ``doc_id, path, license``, the ``cosine`` of the match, its ``origin``
     (``header``, ``license file`` or ``inherited``), and the file it is ``declared_in``; or four nulls.
     """
+    index = TemplateIndex(templates or common_templates(files.sparkSession))
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    notice = F.when(is_license_file, whole_text()).otherwise(_header())
-    notices = files.select(doc_id(), "path", is_license_file.alias("is_license_file"), notice.alias("notice"))
-    notices = stored(notices.withColumn("notice_id", F.unhex(F.sha2("notice", 224))), "notices")
+    text = F.when(is_license_file | whole_text().rlike(_MENTION), whole_text())
+    rows = files.select(doc_id(), "path", is_license_file.alias("is_license_file"), text.alias("text"))
+    # Rows without a mention get ids that differ and match nothing, or they would all meet in one join task.
+    text_id = F.coalesce(_digest(F.concat(F.col("is_license_file").cast("string"), "text")), F.unhex(F.sha1("path")))
+    rows = stored(rows.withColumn("text_id", text_id), "mentions")
+
+    own = attach(rows.drop("text"), _verdicts(rows.dropna(subset=["text"]), index, min_cosine), ["text_id"], "left")
+    own = stored(own.withColumn("directory", F.regexp_extract("path", "(?s)^(.*/)?", 0)), "own-licenses")
+    has_own = F.col("license").isNotNull() & (F.col("is_firm") | F.col("above").isNull())
+    origin = F.when(F.col("is_license_file"), "license file").when(has_own, "header")
 
-    distinct = notices.select("notice_id", "notice").dropna().dropDuplicates(["notice_id"])
-    matches = _best_matches(distinct, templates or common_templates(files.sparkSession))
-    own = attach(notices.drop("notice"), matches.where(F.col("cosine") >= min_cosine), ["notice_id"], "left").select(
-        "doc_id",
-        "path",
-        "is_license_file",
-        F.regexp_extract("path", "(?s)^(.*/)?", 0).alias("directory"),
-        F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)).alias("license"),
-        "cosine",
-    )
-    own = stored(own, "own-licenses")
+    def own_or_above(name: str) -> Column:
+        return F.when(has_own, F.col(name)).otherwise(F.col("above")[name])
 
-    has_own = F.col("license").isNotNull()
-    origin = F.when(F.col("is_license_file"), "license file").when(has_own, "header")
     return attach(own, _inherited(own), ["directory"], "left").select(
         "doc_id",
         "path",
-        F.coalesce("license", "above.license").alias("license"),
-        F.when(has_own, F.col("cosine")).otherwise(F.col("above.cosine")).alias("cosine"),
+        own_or_above("license").alias("license"),
+        own_or_above("cosine").alias("cosine"),
         origin.when(F.col("above").isNotNull(), "inherited").alias("origin"),
-        F.when(has_own, F.col("path")).otherwise(F.col("above.path")).alias("declared_in"),
+        own_or_above("path").alias("declared_in"),
     )
 
 
-def _header() -> Column:
-    lines = F.filter(F.split(whole_text(), r"\r\n?|\n"), lambda line: line.rlike(f"(?i){_LEGAL_WORDS}"))
-    return F.when(whole_text().rlike(f"(?i){_NOTICE_WORDS}"), F.array_join(lines, "\n"))
+def _verdicts(rows: DataFrame, index: TemplateIndex, min_cosine: float) -> DataFrame:
+    """Per ``text_id``: its own ``license`` and ``cosine``, and whether that ``is_firm`` against a licence file."""
+    texts = stored(rows.select("text_id", "is_license_file", "text").dropDuplicates(["text_id"]), "texts")
+    notices = texts.where("is_license_file").select("text_id", "text")
+    notices = notices.union(_header_notices(texts.where(~F.col("is_license_file")), index))
+    notices = stored(notices.withColumn("notice_id", _digest(F.col("text"))), "notices")
+    matches = index.best_matches(notices.dropDuplicates(["notice_id"])).where(F.col("cosine") >= min_cosine)
+    best = F.min(F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license", "cosine")).alias("best")
+    bests = attach(notices.drop("text"), matches, ["notice_id"]).groupBy("text_id").agg(best)
+
+    is_file, found = F.col("is_license_file"), F.col("best.license")
+    declares, points = F.col("declares"), F.col("points")
+    hints = texts.withColumns({"declares": F.col("text").rlike(_DECLARATION), "points": F.col("text").rlike(_POINTER)})
+    is_named = found.isNotNull() & (found != RESERVED)
+    stands = is_named | found.isNotNull() & (is_file | ~(declares | points))
+    return attach(hints.drop("text"), bests, ["text_id"], "left").select(
+        "text_id",
+        F.when(stands, found).when(is_file | declares | points, UNRECOGNISED).alias("license"),
+        F.when(stands, F.col("best.cosine")).alias("cosine"),
+        (is_file | is_named | declares & ~points).alias("is_firm"),
+    )
+
+
+def _header_notices(texts: DataFrame, index: TemplateIndex) -> DataFrame:
+    """``text_id, text`` of the lines that mention a licence, and of the blocks of legal wording."""
+    worded = F.filter(F.split("text", r"\r\n?|\n"), lambda line: line.rlike(_WORD))
+    lines, line = texts.select("text_id", F.posexplode(worded).alias("number", "text")), ["text_id", "number"]
+    terms = _with_terms(lines).select(*line, F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    legal = index.known(terms).groupBy(*line, "size").count().where(F.col("count") >= F.col("size") * LEGAL_SHARE)
+
+    in_file = Window.partitionBy("text_id").orderBy("number")
+    blocks = (
+        attach(lines, legal, line, "left_semi")
+        .withColumn("opens", F.col("number") - F.lag("number").over(in_file) > 2)
+        .withColumn("block", F.count_if("opens").over(in_file))
+        .groupBy("text_id", "block")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n").alias("text"))
+    )
+    return lines.where(F.col("text").rlike(_MENTION)).drop("number").union(blocks.drop("block"))
+
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 224))
 
-def _term_frequencies(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, term, frequency``, damped by a logarithm. Version 2.0 is the same word as version 2."""
-    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=[0-9])\.0\b", "")
-    words = texts.select(key, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
+
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Add the words and word pairs of ``text`` as ``terms``. Version 2.0 is the same word as version 2."""
+    spelt_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+    plain = F.regexp_replace(F.regexp_replace(spelt_alike, _HOLDER, " "), r"(?<=[0-9])\.0\b", "")
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda first, second: F.concat(first, F.lit(" "), second))
-    terms = words.select(key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
-
+    words = evaluate_once(texts, "words", F.regexp_extract_all(plain, F.lit(_WORD), 0))
+    return evaluate_once(words, "terms", F.concat("words", F.array_compact(pairs)))
 
-def _best_matches(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """``notice_id, license, cosine``. A template counts both whole and as the header that it would give.
 
-    Rarity is measured among the templates, since that is what tells licences apart. A term that no
-    template has, such as a holder's name, gets the least weight.
-    """
-    forms = templates.dropna(subset=["license"]).select("license", F.explode(F.array("text", _header())).alias("form"))
-    forms = forms.dropna().distinct().withColumn("template", F.struct("license", F.xxhash64("form").alias("form")))
-    terms = stored(_term_frequencies(forms, "template", "form"), "template-terms")
-    n_licenses = terms.select("template.license").distinct().count()
-    rarity = 1 + F.log(n_licenses / F.count_distinct("template.license"))
-    rarities = stored(terms.groupBy("term").agg(rarity.alias("rarity")), "term-rarities")
-
-    def unit_vectors(frequencies: DataFrame, key: str) -> DataFrame:
-        weight = F.col("frequency") * F.coalesce("rarity", F.lit(1.0))
-        weights = attach_checked(frequencies, rarities, ["term"], "left").select(key, "term", weight.alias("weight"))
-        norms = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-        return attach(weights, norms, [key]).select(key, "term", (F.col("weight") / F.col("norm")).alias(f"in_{key}"))
-
-    postings = stored(unit_vectors(terms, "template"), "template-vectors")
-    vectors = unit_vectors(_term_frequencies(notices, "notice_id", "notice"), "notice_id")
-    cosine = F.round(F.sum(F.col("in_notice_id") * F.col("in_template")), 9).alias("cosine")
-    cosines = attach_checked(vectors, postings, ["term"]).groupBy("notice_id", "template").agg(cosine)
-    best = F.min(F.struct(-F.col("cosine"), "template.license", "cosine")).alias("best")
-    return cosines.groupBy("notice_id").agg(best).select("notice_id", "best.license", "best.cosine")
+def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
+    """``key, term, frequency``, damped by a logarithm."""
+    terms = _with_terms(texts).select(key, F.explode("terms").alias("term"))
+    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
 def _inherited(own: DataFrame) -> DataFrame:

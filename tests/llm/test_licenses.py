@@ -1,12 +1,15 @@
 import random
-from math import log, sqrt
+import re
+from collections import Counter
+from itertools import pairwise
+from math import hypot, log, sqrt
 from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
 
 from clerkwork.llm.license_templates import APACHE_HEADER, FULL_TEXTS, MIT_TEXT, TEMPLATES
-from clerkwork.llm.licenses import scan_licenses
+from clerkwork.llm.licenses import TemplateIndex, scan_licenses
 from clerkwork.schemas import BIGINT, TEXT, schema_of
 from tests.llm.corpora import prose
 from tests.support import assert_rows, frame
@@ -68,11 +71,62 @@ def test_complete_licence_files_are_recognised_with_a_holder_and_other_line_brea
 def test_the_cosine_equals_a_hand_computation_and_ties_go_by_name(spark):
     rows = [("B", "license blue"), ("A", "license blue"), ("C", "license red"), (None, "license"), ("D", None)]
     templates = frame(spark, rows, schema_of(license=TEXT, text=TEXT))
-    blue = 1 + log(3 / 2)
-    cosine = (1 + 2 * blue**2) / sqrt(1 + 2 * blue**2) / sqrt(1 + 2 * blue**2 + 2)
+    blue, unknown = 1 + log(3 / 2), 1 + log(3)
+    cosine = (1 + 2 * blue**2) / sqrt(1 + 2 * blue**2) / sqrt(1 + 2 * blue**2 + 2 * unknown**2)
     (row,) = scanned(spark, [("x", "license blue sky")], templates).collect()
     assert (row.license, row.cosine) == ("A", pytest.approx(cosine))
 
 
+def test_code_unknown_licences_and_bare_reservations_do_not_mislead(spark):
+    # The code and the holders are made up.
+    code = "\n".join(f"if user_{n}.has_permission(scope_{n}) and conditions[{n}]: grant({n})" for n in range(12))
+    pointer = (
+        "// Copyright 2031 The Example Authors. All rights reserved.\n"
+        "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."
+    )
+    cases = [
+        ("mit/LICENSE-MIT", FULL_TEXTS["MIT"], "MIT", "license file"),
+        ("mit/gpl.py", f"# SPDX-License-Identifier: GPL-3.0\n{code}", "GPL-3.0", "header"),
+        ("mit/later.py", "# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1", "header"),
+        ("mit/epl.py", "Licensed under the Eclipse Public License, Version 2.0.", "NOASSERTION", "header"),
+        ("mit/busl.go", "// SPDX-License-Identifier: BUSL-1.1\n// All rights reserved.", "NOASSERTION", "header"),
+        ("mit/old.c", "Licensed under the Apache License, Version 1.1.", "NOASSERTION", "header"),
+        ("mit/src/license.py", code, "MIT", "inherited"),
+        ("mit/src/LICENSE_CHECK.sh", "echo ok", "MIT", "inherited"),
+        ("mit/src/a.py", "Licensed under the terms in the LICENSE file.", "MIT", "inherited"),
+        ("bsd/LICENSE", FULL_TEXTS["BSD-3-Clause"], "BSD-3-Clause", "license file"),
+        ("bsd/a.go", pointer, "BSD-3-Clause", "inherited"),
+        ("bsd/b.go", "Copyright (c) 2031 Example Ltd. All rights reserved.", "BSD-3-Clause", "inherited"),
+        ("bsd/c.go", f"Copyright 2031 Example Ltd. All rights reserved.\n\n{APACHE_HEADER}", "Apache-2.0", "header"),
+        ("bare/a.go", pointer, "NOASSERTION", "header"),
+        ("bare/b.go", "Copyright (c) 2031 Example Ltd. All rights reserved.", "LicenseRef-Proprietary", "header"),
+    ]
+    result = scanned(spark, [case[:2] for case in cases]).select("path", "license", "origin")
+    assert_rows(result, [(case[0], *case[2:]) for case in cases])
+
+
+def test_cosines_equal_dense_tf_idf(spark):
+    def counts(text):
+        words = re.findall("[a-z]+", text)
+        return Counter([*words, *pairwise(words)])
+
+    def vector(text):
+        holders = {term: {name for name, own in templates if term in counts(own)} for term in counts(text)}
+        weights = {term: (1 + log(n)) * (1 + log(4 / (len(holders[term]) or 1))) for term, n in counts(text).items()}
+        return {term: weight / hypot(*weights.values()) for term, weight in weights.items()}
+
+    def nearest(own):
+        return max((sum(own[term] * unit.get(term, 0) for term in own), name) for name, unit in units)
+
+    draw = random.Random(3)
+    templates = [(name, prose(draw, 25)) for name in "AABCDD"]
+    notices = [f"{prose(draw, 12)} {draw.choice(templates)[1][: draw.randrange(20, 150)]}" for _ in range(25)]
+    units = [(name, vector(text)) for name, text in templates]
+    index = TemplateIndex(frame(spark, templates, schema_of(license=TEXT, text=TEXT)))
+    numbered = frame(spark, enumerate(notices), schema_of(notice_id=BIGINT, text=TEXT))
+    found = sorted(index.best_matches(numbered).collect())
+    assert [(pytest.approx(row.cosine), row.license) for row in found] == [nearest(vector(text)) for text in notices]
+
+
 def test_an_empty_table(spark):
     assert scanned(spark, []).collect() == []
