@@ -174,14 +174,18 @@ def _plan(cheapest: Callable[[str, str], tuple[int, str]], conv_id: int, gaps: i
 
 
 def _edited(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    """A row gives at most three turns: an inserted one, itself, and another inserted one if it is the last."""
+    """A row gives at most three turns: an inserted one, itself, and another inserted one if it is the last.
+
+    Rows meet their entries in a window over their block, so that the result lies block by block.
+    """
     scripts = plans.select("conv_id", F.inline("scripts"))
     entries = scripts.select(*BLOCK, F.posexplode("script").alias("place", "entry"))
     steps = F.posexplode(F.regexp_extract_all("entry", F.lit("(..)"))).alias("index", "step")
     edit, initial = F.left("step", F.lit(1)), F.right("step", F.lit(1))
     role = F.when(edit == KEEP, F.col("role")).when(F.lower(initial) == "u", "user").otherwise("assistant")
     return (
-        attach(rows, entries.where(F.col("entry") != ""), [*BLOCK, "place"])
+        rows.unionByName(entries.where(F.col("entry") != ""), allowMissingColumns=True)
+        .withColumn("entry", F.lead("entry").over(Window.partitionBy(*BLOCK).orderBy("place", "entry")))
         .select("*", steps)
         .select(
             *BLOCK,
