@@ -1,473 +1,242 @@
-"""The arithmetic of a logistic context-mixing model, on whole batches of bytes.
+"""The arithmetic of a logistic context-mixing model, on all counted word pairs of a shard at once.
 
-The design follows Mahoney, "Adaptive weighing of context models for lossless data compression" (2005).
-A byte is spelt in nibbles of four bits, a frequent byte in just one. For each nibble, each context
-has a slot of sixteen counts, which give one prediction for each of the four bits. All predictions
-are kept as log-odds *of the bit that really follows*. Every step treats a bit and its opposite alike,
-so the two probabilities add up to one.
+The design follows Mahoney, "Adaptive weighing of context models for lossless data compression" (2005). Each
+bit is predicted from the bits of its byte before it in four contexts: the last two and the last four bytes,
+hashed into tables that all tasks share; the word so far; and the word so far with the previous word. A shard's
+pairs are sorted, so the last two contexts are runs of neighbours, and their counts are exact at any size.
 
-The words of a batch are read side by side: the first byte of each, then the second, and so on. Bytes at
-one place share their mixer weights, which makes mixing them, and finding the gradient, a product per bit.
-
-The contexts are the last two and four bytes, in hashed tables, and the word so far, alone and with the
-previous word. Each of the latter has a slot of its own, however many there are. Frequent word prefixes lie
-in the table that all tasks share; the rest is dealt to shards, and words travel to the shards they need.
+A byte in a context is worked on once, however often it occurs. All predictions are kept as log-odds *of the bit
+that really follows*. Every step treats a bit and its opposite alike, so the two probabilities add up to one.
 """
 
-import heapq
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import zstandard
-
-from clerkwork.llm.batches import flat_bytes, offsets_of, ranges, run_starts, scramble
-
-# The byte contexts, with the base-2 logarithm of the most slots that each may have.
-CONTEXT_BITS = {"two bytes": 16, "four bytes": 18}
-_CONTEXTS = len(CONTEXT_BITS) + 2
-
-# How many word prefixes are shared. This decides where a count is kept, never whether it is.
-SHARED_PREFIXES = 1 << 13
-
-SLOT = 16
-SPACE, END = 0x20, 0xFF
-
-# A 16-way tree with 256 leaves has 17 inner nodes; the last one built is its root.
-_ROOT = 16
-_PLACES = 8
-# A longer word is read as several, so that it cannot hold up the words beside it.
-_WORD_BYTES = 16
-_LOG_ODDS_UNIT = 1 / 12
-_PRIOR_COUNT = 0.4
-_LEVELS, _LEVEL_STEP, _REFINER_PRIOR, _REFINER_TRUST = 48, 0.25, 100.0, 0.75
-_REFINER_SHAPE = (256 + _ROOT, 4, 2 * _LEVELS + 1)
-_WEIGHTS_SHAPE = (2 * _PLACES, 4, _CONTEXTS)
-# Weights are applied in multiples of this, so that their sums are exact in whatever order they are added.
-_WEIGHT_UNIT = 2**-10
-# Costs are multiples of this, for the same reason.
-_COST_UNIT = 2**-20
-_RUN_NIBBLES = 4096
-_FIRST_SPAN_WORDS, _SPAN_WORDS = 1 << 8, 1 << 16
-_FADING_GROWTH = 3
-_STRIP_SLOTS = 1024
-_PENDING_KEYS = 1 << 21
-_PREFIX_CELLS = (_ROOT + 1) * SLOT
-
-_FOLDED = np.arange(256, dtype=np.uint8)
-_FOLDED[ord("A") : ord("Z") + 1] += 32
-_FOLDED[0x09:0x0E] = SPACE
-_FOLDED[END] = END - 1
-_NODE_KEYS = scramble(np.arange(1, _ROOT + 2, dtype=np.uint64))
-# Stands for the previous word at the start of a text.
-_OPENING_KEY = np.uint64(0xD6E8FEB86659FD93)
-_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
-_HISTORY_MASKS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
-_LEVEL_ODDS = np.arange(-_LEVELS, _LEVELS + 1) * _LEVEL_STEP
-# The length of a row of the refining map, and where in it each bit has its level zero.
-_REFINER_ROW = 4 * len(_LEVEL_ODDS)
-_REFINER_BITS = np.arange(_LEVELS, _REFINER_ROW, len(_LEVEL_ODDS), dtype=np.int32)[:, None]
-
-
-def _bit_tree() -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices: from a slot's counts to its branches' totals, and from their logarithms to log-odds."""
-    totals, odds = np.zeros((SLOT, 2 * SLOT), np.float32), np.zeros((2 * SLOT, SLOT, 4), np.float32)
-    for nibble, depth in np.ndindex(SLOT, 4):
-        branch = (SLOT + nibble) >> (3 - depth)
-        totals[nibble, branch] = 1
-        odds[branch, nibble, depth], odds[branch ^ 1, nibble, depth] = 1, -1
-    return totals, odds.reshape(2 * SLOT, -1)
-
-
-_BRANCH_TOTALS, _BRANCH_ODDS = _bit_tree()
-
-
-def _extended(prefixes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The 64-bit keys of word prefixes with one more byte. The empty prefix has the key zero."""
-    keys = (prefixes + values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return keys ^ keys >> 29
-
-
-def frequent_prefixes(word_counts: Iterable[tuple[str, int]], most: int = SHARED_PREFIXES) -> np.ndarray:
-    """The keys of the commonest prefixes. The empty one is among them, and so is every prefix of each."""
-    counts = Counter({b"": 0})
-    for word, count in word_counts:
-        spelt = word.encode()[: _WORD_BYTES - 1]
-        for size in range(len(spelt) + 1):
-            counts[spelt[:size]] += count
-    keys = {b"": np.zeros(1, np.uint64)}
-    for prefix in sorted(counts, key=lambda prefix: (-counts[prefix], prefix))[1:most]:
-        keys[prefix] = _extended(keys[prefix[:-1]], np.uint8(prefix[-1]))
-    return np.concatenate(list(keys.values()))
-
-
-class Layout(NamedTuple):
-    """The byte tables' sizes, each byte's spelling as ``node * 16 + nibble`` steps, and the shared prefixes."""
-
-    bits: list[int]
-    steps: np.ndarray
-    step_offsets: np.ndarray
-    prefixes: pd.Index
-
-    @classmethod
-    def for_corpus(cls, byte_counts: np.ndarray, prefixes: Iterable[int] = (0,)) -> "Layout":
-        """A Huffman spelling, and byte tables of about one slot per byte of the corpus, up to their bound."""
-        spellings = [[] for _ in range(256)]
-        heap = sorted((count + 1, [byte]) for byte, count in enumerate(byte_counts.tolist()))
-        for node in range(_ROOT + 1):
-            children = [heapq.heappop(heap) for _ in range(SLOT)]
-            for nibble, (_, leaves) in enumerate(children):
-                for byte in leaves:
-                    spellings[byte].insert(0, node * SLOT + nibble)
-            heapq.heappush(heap, (sum(count for count, _ in children), [x for _, leaves in children for x in leaves]))
-        bits = [min(most, max(10, int(byte_counts.sum()).bit_length())) for most in CONTEXT_BITS.values()]
-        steps, step_offsets = np.concatenate(spellings).astype(np.uint32), offsets_of([*map(len, spellings)])
-        return cls(bits, steps, step_offsets, pd.Index(np.array(prefixes, np.uint64)))
-
-    def cells(self) -> int:
-        """The size of the shared table. Its last cells are a spare that stands in for all rare prefixes."""
-        return sum(SLOT << size for size in self.bits) + (len(self.prefixes) + 1) * _PREFIX_CELLS
-
-
-class Column(NamedTuple):
-    """Bytes at one ``place`` of their words: their text, their value, and a row per context."""
 
-    place: int
-    owners: np.ndarray
-    values: np.ndarray
-    contexts: tuple[np.ndarray, ...]
+from clerkwork.llm.batches import cuts_by_weight, flat_bytes, offsets_of, run_starts
+from clerkwork.llm.word_pairs import Pairs
 
+# The byte contexts by their length, with the base-2 logarithm of the most cells that each table may have.
+TABLE_BITS = {2: 21, 4: 24}
+HASH_FACTOR = 0x9E3779B1
+CONTEXTS = len(TABLE_BITS) + 2
 
-class Run(NamedTuple):
-    """Nibbles that share a ``gate``: their text, their row of the refining map, and their shared ``cells``.
+PRIOR_COUNT, STEPS_PER_NAT = 0.4, 12
+LEVELS, LEVELS_PER_NAT = 48, 4
 
-    ``rare`` lists those whose word prefix is not shared.
-    """
+# A gate is the byte's place in its word, up to the fourth, and the confidence of both word contexts. That is
+# the bit length of a context's count, up to five, and whether it has only ever seen one of the two bits.
+PLACES, CONFIDENCES = 4, 12
+GATES = PLACES * CONFIDENCES**2
 
-    gate: int
-    owners: np.ndarray
-    refiner_rows: np.ndarray
-    cells: np.ndarray
-    rare: np.ndarray
-    steps: np.ndarray
-    words: np.ndarray
-    pairs: np.ndarray
+_FIRST_WEIGHT, _LONGEST_STEP, _RIDGE, _MEMORY = 0.35, 0.25, 8.0, 0.5
+_REFINER_PRIOR, _REFINER_TRUST = 100.0, 0.75
+# Bits that are predicted as surely as this move no weight.
+_SURE_LEVEL = 28
+# Weights and costs are multiples of these, so that their sums are exact in whatever order they are added.
+_WEIGHT_UNIT, _COST_UNIT = 2**-10, 2**-20
+_PAIRS_AT_ONCE = 1 << 14
 
-    def keys(self) -> np.ndarray:
-        """The cells in a shard, as a slot's key and a nibble: every pair context, then the rare word contexts."""
-        steps = np.concatenate([self.steps, self.steps.take(self.rare)])
-        keys = np.concatenate([self.pairs, self.words.take(self.rare)]) ^ _NODE_KEYS.take(steps >> 4)
-        return keys & ~np.uint64(15) | steps & 15
+_LEVEL_ODDS = np.arange(-LEVELS, LEVELS + 1) / LEVELS_PER_NAT
+_ERRORS = 1 / (1 + np.exp(_LEVEL_ODDS))
+# For each byte and bit: the bits up to and including it, behind a leading 1.
+_BRANCHES = (256 + np.arange(256))[:, None] >> np.arange(7, -1, -1)
 
 
-class Words(NamedTuple):
-    """Words with all that their contexts need. Only the places from ``skips`` up to ``lengths`` are coded.
+class Branching(NamedTuple):
+    """The distinct bytes at one ``place`` of sorted strings, each in its context.
 
-    ``low`` and ``high`` hold a word's bytes, and ``before`` is the key of the previous word.
+    ``rows`` are the strings that are coded there, in runs of ``sizes``. Each run has its first row among the
+    ``leaders``, a ``weight``, and for each bit how often the context had the ``same`` bit and the ``other``.
     """
 
-    owners: np.ndarray
-    before: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    histories: np.ndarray
-    lengths: np.ndarray
-    skips: np.ndarray
-
-    def pick(self, which) -> "Words":
-        return Words(*(field[which] for field in self))
-
-    def pack(self) -> bytes:
-        return zstandard.compress(b"".join(field.tobytes() for field in self), 1)
-
-    @classmethod
-    def unpack(cls, packs: Iterable[bytes]) -> Iterator["Words"]:
-        """The words of many packs, in spans of about ``_SPAN_WORDS`` or more."""
-        kinds = [np.dtype(kind) for kind in ("i8", "u8", "u8", "u8", "u4", "u1", "u1")]
-        starts = offsets_of([kind.itemsize for kind in kinds]).tolist()
-        waiting, n_words = [], 0
-        for data in map(zstandard.decompress, packs):
-            size = len(data) // starts[-1]
-            waiting.append([np.frombuffer(data, kind, size, start * size) for kind, start in zip(kinds, starts)])
-            n_words += size
-            if n_words >= _SPAN_WORDS:
-                yield cls(*map(np.concatenate, zip(*waiting)))
-                waiting, n_words = [], 0
-        if waiting:
-            yield cls(*map(np.concatenate, zip(*waiting)))
-
-    def bytes_at(self, place: int, which) -> np.ndarray:
-        return (self.low if place < 8 else self.high).view(np.uint8)[place % 8 :: 8][which]
-
-    def dealt(self, layout: Layout, n_shards: int) -> tuple["Words", np.ndarray]:
-        """Cut each word at its first rare prefix, and name the shard of each part.
-
-        The head needs only pair contexts, so it goes by the previous word. The tail goes by that rare
-        prefix, with which all its contexts begin. So every context is counted in exactly one place.
-        """
-        depths, tail_keys = self.lengths.copy(), np.zeros_like(self.before)
-        going_on, prefixes = np.arange(len(depths)), np.zeros_like(self.before)
-        for place in range(1, _WORD_BYTES):
-            longer = np.flatnonzero(self.lengths.take(going_on) > place)
-            going_on = going_on.take(longer)
-            prefixes = _extended(prefixes.take(longer), self.bytes_at(place - 1, going_on))
-            rare = layout.prefixes.get_indexer(prefixes) < 0
-            depths[going_on[rare]], tail_keys[going_on[rare]] = place, prefixes[rare]
-            going_on, prefixes = going_on[~rare], prefixes[~rare]
-        parts = np.flatnonzero(np.stack([depths > 0, depths < self.lengths], axis=1))
-        word, is_tail = parts >> 1, (parts & 1).astype(bool)
-        words, depths = self.pick(word), depths.take(word)
-        words = words._replace(lengths=np.where(is_tail, words.lengths, depths), skips=depths * is_tail)
-        keys = np.where(is_tail, tail_keys.take(word), words.before)
-        return words, ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
-
-    def columns(self) -> Iterator[Column]:
-        """The bytes place by place; the last column holds all later places too."""
-        # With the longest first, the words that go on at any place are a prefix.
-        words = self.pick(np.argsort(~self.lengths, kind="stable"))
-        history, word, last = words.histories, np.zeros_like(words.before), []
-        for place, going_on in enumerate(len(history) - np.cumsum(np.bincount(words.lengths))[:-1]):
-            history, word, values = history[:going_on], word[:going_on], words.bytes_at(place, slice(going_on))
-            coded = words.skips[:going_on] <= place
-            coded = slice(going_on) if coded.all() else np.flatnonzero(coded)
-            recent, so_far = history[coded], word[coded]
-            contexts = (recent & np.uint32(0xFFFF), recent, so_far, so_far + words.before[coded])
-            if place < _PLACES - 1:
-                yield Column(place, words.owners[coded], values[coded], contexts)
-            else:
-                last.append((words.owners[coded], values[coded], *contexts))
-            history, word = history << 8 | values, _extended(word, values)
-        if last:
-            owners, values, *contexts = map(np.concatenate, zip(*last))
-            yield Column(_PLACES - 1, owners, values, tuple(contexts))
-
-    def runs(self, layout: Layout) -> Iterator[Run]:
-        """Each column's nibbles: first those that open a spelling, then the others."""
-        bits, steps, step_offsets, prefixes = layout
-        shifts = np.array([[32 - size] for size in bits], np.uint32)
-        tables = offsets_of([SLOT << size for size in bits])[:, None].astype(np.uint32)
-        # Flipping these bits of a context's first cell picks the slot of a step's node and the cell of its nibble.
-        flips = _NODE_KEYS.astype(np.uint32)[steps >> 4] >> (32 - min(bits)) << 4 | steps & 15
-        further = np.diff(step_offsets) - 1
-
-        for place, owners, values, (two, four, word, pair) in self.columns():
-            values, ranks = values.astype(np.intp), prefixes.get_indexer(word)
-            slots = (np.stack([two, four]) * np.uint32(0x9E3779B1) >> shifts << 4) + tables[:-1]
-            firsts = np.where(ranks < 0, len(prefixes), ranks) * _PREFIX_CELLS + int(tables[-1, 0])
-
-            byte = np.flatnonzero((further > 0).take(values))
-            left = further.take(values.take(byte))
-            later = ranges(step_offsets.take(values.take(byte)) + 1, left)
-            for gate, at, step, rows in (
-                (place, slice(None), step_offsets.take(values), two & 255),
-                (_PLACES + place, np.repeat(byte, left), later, 256 + (steps.take(later) >> 4)),
-            ):
-                if len(step):
-                    taken = steps.take(step)
-                    cells = np.vstack([slots[:, at] ^ flips.take(step), firsts[at] + taken])
-                    yield Run(gate, owners[at], rows, cells, np.flatnonzero(ranks[at] < 0), taken, word[at], pair[at])
-
-
-def count_bytes(texts: pa.Array) -> np.ndarray:
-    """About how often the model will meet each byte; the count of ``END`` is exactly that of the texts."""
-    counts = np.bincount(_FOLDED, np.bincount(flat_bytes(texts)[0], minlength=256), 256).astype(np.int64)
-    counts[END] = len(texts)
-    return counts
-
-
-def _model_bytes(texts: pa.Array) -> np.ndarray:
-    """An end mark, then each text as its lower-cased words with one space after each, and an end mark."""
-    data, offsets = flat_bytes(texts)
-    marks = np.tile(np.array([SPACE, END], np.uint8), len(offsets))
-    data = np.insert(_FOLDED.take(data), np.repeat(offsets, 2), marks)[1:]
-    closes_word = (data == SPACE) | (data == END)
-    return data[np.concatenate([[True], ~(closes_word[:-1] & (data[1:] == SPACE))])]
-
-
-def _word_bounds(data: np.ndarray) -> np.ndarray:
-    """The last byte of each word: its space, an end mark, or the byte at which a long word is cut."""
-    ends = np.flatnonzero((data == SPACE) | (data == END))
-    long = np.flatnonzero(np.diff(ends) > _WORD_BYTES)
-    cuts = (ends[long + 1] - ends[long] - 1) // _WORD_BYTES
-    inside = np.repeat(ends[long], cuts) + _WORD_BYTES * ranges(np.ones_like(cuts), cuts)
-    return np.insert(ends, np.repeat(long + 1, cuts), inside)
-
-
-class CodedTexts:
-    """The ``bytes`` of texts, the ``starts`` of the texts among them, and their ``words``.
-
-    No context reaches into another text.
-    """
+    place: int
+    rows: np.ndarray
+    sizes: np.ndarray
+    leaders: np.ndarray
+    weights: np.ndarray
+    same: np.ndarray
+    other: np.ndarray
 
-    def __init__(self, texts: pa.Array):
-        data = _model_bytes(texts)
-        bounds = _word_bounds(data)
-        firsts, lengths = bounds[:-1], np.diff(bounds)
-        opens_text = data.take(firsts) == END
-        self.bytes, self.starts = data[1:], firsts[opens_text]
-        owners = np.cumsum(opens_text) - 1
-
-        eights = np.ndarray(len(data) + 16, "<u8", np.pad(data, (7, 16)), strides=(1,))
-        age = np.minimum(firsts - self.starts.take(owners), 3)
-        histories = eights[firsts].byteswap().astype(np.uint32) & _HISTORY_MASKS.take(age)
-        low = eights[firsts + 8] & _BYTE_MASKS.take(lengths, mode="clip")
-        high = eights[firsts + 16] & _BYTE_MASKS.take(lengths - 8, mode="clip")
-        before = np.roll(scramble(low + scramble(high + lengths.astype(np.uint64))), 1)
-        before[opens_text] = _OPENING_KEY
-        lengths = lengths.astype(np.uint8)
-        self.words = Words(owners, before, low, high, histories, lengths, np.zeros_like(lengths))
-
-
-def predictions_from(counts: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
-    """For each cell, the log-odds that its slot gives the four bits of the cell's nibble, in four bytes.
-
-    With ``leave_one_out``, a cell is predicted as if one of its own occurrences had not been counted.
-    """
-    slots = counts.reshape(-1, SLOT)
-    predictions = np.empty((len(slots), 4 * SLOT), np.int8)
-    weights = _BRANCH_ODDS / np.float32(_LOG_ODDS_UNIT)
-    if leave_one_out:
-        weights = np.vstack([weights.clip(min=0), weights.clip(max=0)])
-    for start in range(0, len(slots), _STRIP_SLOTS):
-        totals = slots[start : start + _STRIP_SLOTS].astype(np.float32) @ _BRANCH_TOTALS
-        if leave_one_out:
-            totals = np.hstack([np.maximum(totals - 1, 0), totals])
-        odds = np.log(totals + np.float32(_PRIOR_COUNT)) @ weights
-        predictions[start : start + _STRIP_SLOTS] = np.rint(odds, out=odds).clip(-127, 127, out=odds)
-    return predictions.view(np.uint32).ravel()
-
-
-def count_shared(layout: Layout, spans: Iterable[Words]) -> np.ndarray:
-    """The counts of the shared table's cells."""
-    counts = np.zeros(layout.cells(), np.int64)
-    for words in spans:
-        for run in words.runs(layout):
-            np.add.at(counts, run.cells.ravel(), 1)
-    return counts
+
+class Bits(NamedTuple):
+    """By byte and bit: the ``inputs`` of each context, the ``gates``, and each byte's weight and predecessor."""
+
+    inputs: list[np.ndarray]
+    gates: np.ndarray
+    weights: np.ndarray
+    last_bytes: np.ndarray
+
+
+def table_bits_for(n_tokens: int) -> list[int]:
+    return [min(most, max(10, (256 * n_tokens).bit_length())) for most in TABLE_BITS.values()]
+
+
+def log_odds(same: np.ndarray, other: np.ndarray) -> np.ndarray:
+    odds = np.log((same + PRIOR_COUNT) / (other + PRIOR_COUNT)) * STEPS_PER_NAT
+    return np.rint(odds, out=odds).clip(-127, 127, out=odds).astype(np.int8)
+
+
+def table_predictions(counts: np.ndarray, left_out: int) -> np.ndarray:
+    """The two cells of a context and a bit's beginning are neighbours."""
+    counts = counts.reshape(-1, 2).astype(np.float32)
+    return log_odds(np.maximum(counts - left_out, 0), counts[:, ::-1]).ravel()
 
 
 class Shard:
-    """The predictions of the word and pair contexts in some training words. An unseen context predicts nothing."""
-
-    def __init__(self, layout: Layout, spans: Iterable[Words], leave_one_out: bool = False):
-        keys, counts, pending = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
-        for words in spans:
-            pending += [run.keys() for run in words.runs(layout)]
-            if sum(map(len, pending)) >= max(_PENDING_KEYS, len(keys)):
-                keys, counts, pending = *self._merged(keys, counts, pending), []
-        keys, counts = self._merged(keys, counts, pending)
-
-        starts = run_starts(keys >> 4)
-        self.slots = pd.Index(keys.take(starts) >> 4)
-        slot = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-        # The last slot stays empty, for the contexts that are not found.
-        cells = np.zeros((len(starts) + 1, SLOT), np.float32)
-        cells[slot, (keys & 15).astype(np.intp)] = counts
-        self._table = predictions_from(cells, leave_one_out)
-
-    def predictions(self, keys: np.ndarray) -> np.ndarray:
-        return self._table.take(self.slots.get_indexer(keys >> 4) * SLOT + (keys & 15).astype(np.intp))
-
-    @staticmethod
-    def _merged(keys: np.ndarray, counts: np.ndarray, pending: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        merged, totals = np.unique(np.concatenate([keys, *pending]), return_counts=True)
-        totals[np.searchsorted(merged, keys)] += counts - 1
-        return merged, totals
-
-
-class Mixer:
-    """Gated weights that combine the contexts, and a map that refines the combined prediction.
-
-    A bit's weights are chosen by its place in the spelling and the byte's place in the word. The
-    refining map is an adaptive probability map: by previous byte, it records how often each level of
-    confidence turned out right, and corrects the mixed log-odds by that. ``table`` holds the
-    predictions of the shared cells.
+    """Pairs with their training counts. Of each string, the bytes from its ``skips`` on are coded here."""
+
+    def __init__(self, pairs: Pairs, skips: np.ndarray, table_bits: list[int]):
+        self._pairs, self._skips, self._table_bits = pairs, skips, table_bits
+        self._data, self._offsets = flat_bytes(pairs.strings)
+        self._histories = _histories(self._data, self._offsets)
+        data, offsets = flat_bytes(pairs.befores)
+        self._endings = (_histories(data, offsets) << 8 | data)[offsets[1:] - 1]
+
+    def count_bytes(self, table: np.ndarray) -> None:
+        """Add the shard's bits to the counts of the byte contexts."""
+        for branching, cells, history in self._branchings():
+            weights = branching.weights.repeat(8)
+            for slots in self._slots(cells, history):
+                np.add.at(table, slots.ravel(), weights)
+
+    def bits(self, table: np.ndarray, totals: np.ndarray, left_out: int = 0) -> Iterator[tuple[Branching, Bits]]:
+        """What the mixer sees, given the byte contexts' predictions and the strings' counts in the whole corpus.
+
+        While learning, one occurrence is ``left_out``, so that no bit is predicted from its own count.
+        """
+        word_odds, word_gates = np.zeros((2, len(self._data), 8), np.int8)
+        everyone = np.arange(len(totals))
+        for part in self._walk(everyone, 0 * everyone, totals):
+            cells, same = self._offsets[part.rows] + part.place, np.maximum(part.same - left_out, 0)
+            for by_byte, measure in ((word_odds, log_odds), (word_gates, _confidence)):
+                by_byte.view(np.int64).put(cells, measure(same, part.other).view(np.int64).repeat(part.sizes))
+        for part, cells, history in self._branchings():
+            same, gate = part.same - left_out, np.int16(min(part.place, PLACES - 1) * CONFIDENCES)
+            inputs = *map(table.take, self._slots(cells, history)), word_odds.take(cells, 0), log_odds(same, part.other)
+            gates = (gate + word_gates.take(cells, 0)) * CONFIDENCES + _confidence(same, part.other)
+            yield part, Bits(list(inputs), gates.astype(np.intp), part.weights, history & 255)
+
+    def _branchings(self) -> Iterator[tuple[Branching, np.ndarray, np.ndarray]]:
+        """The pairs, some previous words at a time, with each byte's cell in the strings and the four before it."""
+        _, _, before, string, counts, _ = self._pairs
+        bounds = np.append(run_starts(before), len(before))
+        for start, stop in (bounds[list(cut)] for cut in cuts_by_weight(np.diff(bounds), _PAIRS_AT_ONCE)):
+            for part in self._walk(string[start:stop], before[start:stop], counts[start:stop]):
+                leaders = part.leaders + start
+                cells = self._offsets[string[leaders]] + part.place
+                earlier = self._endings[before[leaders]] << 8 * part.place if part.place < 4 else 0
+                yield part._replace(rows=part.rows + start), cells, self._histories[cells] | earlier
+
+    def _walk(self, string: np.ndarray, group: np.ndarray, counts: np.ndarray) -> Iterator[Branching]:
+        starts, skips = self._offsets[string], self._skips[string]
+        lengths, agreeing = self._offsets[1:][string] - starts, _agreeing_bytes(self._data, starts, group)
+        for place in range(lengths.max(initial=0)):
+            if len(rows := np.flatnonzero((skips <= place) & (place < lengths))):
+                firsts = np.flatnonzero(agreeing[rows] <= place)
+                leaders, weights = rows[firsts], np.add.reduceat(counts[rows], firsts, dtype=np.int64)
+                bits = _bit_counts(agreeing[leaders] == place, self._data[starts[leaders] + place], weights)
+                yield Branching(place, rows, np.diff(firsts, append=len(rows)), leaders, weights, *bits)
+
+    def _slots(self, cells: np.ndarray, history: np.ndarray) -> Iterator[np.ndarray]:
+        branches, start = _BRANCHES.take(self._data[cells], 0), 0
+        for length, bits in zip(TABLE_BITS, self._table_bits, strict=True):
+            hashes = (history & np.uint32(256**length - 1)) * np.uint32(HASH_FACTOR)
+            yield (start + (hashes >> 33 - bits << 1).astype(np.intp))[:, None] ^ branches
+            start += 1 << bits
+
+
+class Mixer(NamedTuple):
+    """Gated ``weights`` that combine the contexts, and a map that refines the combined prediction.
+
+    The map is an adaptive probability map: by previous byte, its ``outcomes`` record how often each level of
+    confidence turned out right, and it corrects the mixed log-odds by that. Both learn online. A lesson is
+    predicted with what the earlier ones taught; the weights then take a Newton step on its errors, and the
+    ``curvature`` and outcomes of earlier lessons fade.
     """
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
-        self.weights = np.full(_WEIGHTS_SHAPE, 1 / _CONTEXTS, np.float32)
-        self.outcomes = np.zeros(np.prod(_REFINER_SHAPE), np.float64)
-
-    @classmethod
-    def from_summary(cls, predictions: np.ndarray, summary: np.ndarray) -> "Mixer":
-        mixer = cls(predictions)
-        if len(summary) and summary[0]:
-            weights, mixer.outcomes = np.split(summary[1:], [mixer.weights.size])
-            mixer.weights = (weights / summary[0]).reshape(_WEIGHTS_SHAPE).astype(np.float32)
-        return mixer
-
-    def refined_costs(self) -> np.ndarray:
-        """The cost in bits of each outcome, once the map has corrected its log-odds."""
-        right = np.log(self.outcomes.reshape(_REFINER_SHAPE) + _REFINER_PRIOR / (1 + np.exp(-_LEVEL_ODDS)))
-        refined = _LEVEL_ODDS + _REFINER_TRUST * (right - right[..., ::-1] - _LEVEL_ODDS)
-        return (np.rint(np.log2(1 + np.exp(-refined)) / _COST_UNIT) * _COST_UNIT).ravel()
-
-    def costs(self, layout: Layout, words: Words, shard: Shard, refined_costs: np.ndarray) -> np.ndarray:
-        """The bits that each word costs. Nothing is learnt, so no text changes the cost of another."""
-        totals = np.zeros(len(words.owners))
-        for run in words._replace(owners=np.arange(len(totals))).runs(layout):
-            for part, _, outcomes in self._predict(run, shard):
-                np.add.at(totals, run.owners[part], refined_costs.take(outcomes, mode="wrap").sum(axis=0))
+    weights: np.ndarray = np.full((CONTEXTS, GATES), round(_FIRST_WEIGHT / _WEIGHT_UNIT) * _WEIGHT_UNIT, np.float32)
+    curvature: np.ndarray = np.zeros((CONTEXTS, CONTEXTS, GATES))
+    outcomes: np.ndarray = np.zeros((256, len(_LEVEL_ODDS)))
+
+    def costs(self, stream: Iterable[tuple[Branching, Bits]], n_pairs: int) -> np.ndarray:
+        """The bits that each pair costs. Nothing is learnt, so no text changes the cost of another."""
+        right = np.log(self.outcomes + _REFINER_PRIOR * (1 - _ERRORS))
+        refined = _LEVEL_ODDS + _REFINER_TRUST * (right - right[:, ::-1] - _LEVEL_ODDS)
+        prices, totals = np.rint(np.log2(1 + np.exp(-refined)) / _COST_UNIT) * _COST_UNIT, np.zeros(n_pairs)
+        for part, bits in stream:
+            byte_costs = np.einsum("ij->i", prices.take(_outcome(bits, self._levels(bits))))
+            totals[part.rows] += byte_costs.repeat(part.sizes)
         return totals
 
-    def _predict(self, run: Run, shard: Shard) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """In cache-sized parts: the predictions by bit, context and nibble, and their places in the refining map."""
-        size, exact = len(run.owners), shard.predictions(run.keys())
-        cells = np.vstack([self.table.take(run.cells, mode="wrap"), exact[:size]])
-        cells[-2, run.rare] = exact[size:]
-        odds = cells.view(np.int8).reshape(_CONTEXTS, size, 4)
-        for start in range(0, size, _RUN_NIBBLES):
-            part = slice(start, start + _RUN_NIBBLES)
-            inputs = odds[:, part].transpose(2, 0, 1).astype(np.float32, order="C")
-            weights = np.rint(self.weights[run.gate] * (_LOG_ODDS_UNIT / _LEVEL_STEP / _WEIGHT_UNIT)) * _WEIGHT_UNIT
-            levels = (weights[:, None] @ inputs)[:, 0]
-            outcomes = np.rint(levels, out=levels).clip(-_LEVELS, _LEVELS, out=levels).astype(np.int32)
-            outcomes += _REFINER_BITS
-            outcomes += run.refiner_rows[part].astype(np.int32) * _REFINER_ROW
-            yield part, inputs, outcomes.astype(np.intp)
-
-
-class Learner(Mixer):
-    """A mixer that learns online, from a table and shards whose predictions leave one occurrence out."""
-
-    def __init__(self, table: np.ndarray):
-        super().__init__(table)
-        self._errors = np.resize(1 / (1 + np.exp(_LEVEL_ODDS)), self.outcomes.shape).astype(np.float32)
-        self._squared_gradient = np.zeros(_WEIGHTS_SHAPE, np.float32)
-        self._gate_steps = [0] * _WEIGHTS_SHAPE[0]
-        self._words_seen, self._next_fading = 0, 1
-
-    def learn(self, layout: Layout, words: Words, shard: Shard) -> None:
-        """Predict a run of nibbles, then move the weights down the gradient.
-
-        No nibble is predicted from its own count, so the mixer learns how far each context deserves trust
-        on new text. Spans start short, since a fresh model has most to learn from each, and the outcomes
-        of earlier weights fade whenever the text seen has tripled.
-        """
-        start, n_words = 0, len(words.owners)
-        while start < n_words:
-            size = min(max(self._words_seen // 4, _FIRST_SPAN_WORDS), n_words - start)
-            for run in words.pick(slice(start, start + size)).runs(layout):
-                for _, inputs, outcomes in self._predict(run, shard):
-                    np.add.at(self.outcomes, outcomes.ravel(), 1.0)
-                    self._descend(run.gate, np.vecdot(inputs, self._errors.take(outcomes, mode="wrap")[:, None]))
-            start += size
-            self._words_seen += size
-            if self._words_seen >= self._next_fading:
-                self.outcomes /= _FADING_GROWTH
-                self._next_fading = self._words_seen * _FADING_GROWTH
-
-    def summary(self) -> np.ndarray:
-        """What was learnt, as numbers that can be added up over tasks and given to ``from_summary``."""
-        return np.concatenate([[self._words_seen], self._words_seen * self.weights.ravel(), self.outcomes])
-
-    def _descend(self, gate: int, gradient: np.ndarray) -> None:
-        """One step for a gate's weights, scaled by the recent size of their gradient."""
-        self._gate_steps[gate] += 1
-        steps, squared = self._gate_steps[gate], self._squared_gradient[gate]
-        squared += (gradient**2 - squared) / min(steps, 50)
-        self.weights[gate] += 0.05 / (1 + steps / 10) ** 0.5 * gradient / (np.sqrt(squared) + 100)
+    def study(self, stream: Iterable[tuple[Branching, Bits]]) -> np.ndarray:
+        """The gradient, curvature and outcomes on these bits, as numbers that can be added up for ``taught``."""
+        gradient, curvature, outcomes = (np.zeros(field.shape) for field in self)
+        for _, bits in stream:
+            levels, weights = self._levels(bits), bits.weights.astype(np.float64).repeat(8)
+            np.add.at(outcomes.ravel(), _outcome(bits, levels).ravel(), weights)
+            unsure = np.flatnonzero(levels < _SURE_LEVEL)
+            errors, gates = _ERRORS.take(levels.take(unsure) + LEVELS), bits.gates.take(unsure)
+            inputs, pull = [odds.take(unsure) / STEPS_PER_NAT for odds in bits.inputs], weights.take(unsure) * errors
+            for row, odds in enumerate(inputs):
+                gradient[row] += np.bincount(gates, slope := pull * odds, GATES)
+                slope *= 1 - errors
+                for column in range(row + 1):
+                    curvature[row, column] += np.bincount(gates, slope * inputs[column], GATES)
+        rows, columns = np.triu_indices(CONTEXTS, 1)
+        curvature[rows, columns] = curvature[columns, rows]
+        return np.concatenate([field.ravel() for field in (gradient, curvature, outcomes)])
+
+    def taught(self, lesson: np.ndarray) -> "Mixer":
+        fields = np.split(lesson, offsets_of([field.size for field in self])[1:-1])
+        gradient, curvature, outcomes = (new.reshape(old.shape) for new, old in zip(fields, self, strict=True))
+        curvature = curvature + _MEMORY * self.curvature
+        step = np.linalg.solve(curvature.T + _RIDGE * np.eye(CONTEXTS), gradient.T[..., None])[..., 0].T
+        weights = self.weights + step / np.maximum(1, np.abs(step).max(axis=0) / _LONGEST_STEP)
+        rounded = (np.rint(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT).astype(np.float32)
+        return Mixer(rounded, curvature, outcomes + _MEMORY * self.outcomes)
+
+    def _levels(self, bits: Bits) -> np.ndarray:
+        mixed = sum(weights.take(bits.gates) * odds for weights, odds in zip(self.weights, bits.inputs, strict=True))
+        mixed /= STEPS_PER_NAT / LEVELS_PER_NAT
+        return np.rint(mixed, out=mixed).clip(-LEVELS, LEVELS, out=mixed).astype(np.intp)
+
+
+def _outcome(bits: Bits, levels: np.ndarray) -> np.ndarray:
+    return levels + (bits.last_bytes.astype(np.intp) * len(_LEVEL_ODDS) + LEVELS)[:, None]
+
+
+def _confidence(same: np.ndarray, other: np.ndarray) -> np.ndarray:
+    total = same + other
+    return 2 * sum((total >= least).view(np.int8) for least in (1, 2, 4, 8, 16)) + (same * other == 0)
+
+
+def _histories(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte, the up to four before it in its own string."""
+    fours = np.ndarray(len(data), ">u4", np.pad(data, (4, 0)), strides=(1,))
+    places = np.arange(len(data)) - offsets[:-1].repeat(np.diff(offsets))
+    return fours & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32).take(places, mode="clip")
+
+
+def _agreeing_bytes(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """How many first bytes each string shares with the one before it, or -1 if that is of another group."""
+    agreeing, rows, place = np.full(len(starts), -1, np.int8), 1 + np.flatnonzero(group[1:] == group[:-1]), 0
+    while len(rows):
+        agreeing[rows] = place
+        rows, place = rows[data[starts[rows] + place] == data[starts[rows - 1] + place]], place + 1
+    return agreeing
+
+
+def _bit_counts(follows: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``same`` and ``other`` counts of sorted bytes, where one that ``follows`` has its neighbour's context."""
+    same, other = weights.astype(np.float32).repeat(8).reshape(-1, 8), np.zeros((len(values), 8), np.float32)
+    rivals = np.flatnonzero(follows | np.roll(follows, -1))
+    if len(rivals):
+        paths, before = np.cumsum(~follows[rivals]) << 8 | values[rivals], offsets_of(weights[rivals])
+        totals = np.empty((9, len(rivals)), np.int64)
+        for known in range(9):
+            bounds = np.append(run_starts(paths >> 8 - known), len(paths))
+            totals[known] = np.diff(before[bounds]).repeat(np.diff(bounds))
+        same[rivals], other[rivals] = totals[1:].T, (totals[:-1] - totals[1:]).T
+    return same, other

@@ -1,323 +1,321 @@
 """Score documents with a context-mixing language model, beside a word unigram baseline.
 
-Training reads every training text whole. Words, word prefixes and prefixes after a previous word are counted
-exactly, however many there are: the frequent prefixes in a broadcast table, the rest in shards whose number
-grows with the corpus. Each task runs the mixer online over its shards, and the tasks' mixers are averaged.
-Scoring sends each word to the shards that hold its contexts, and adds up the costs by row.
-
-Both models lower-case A-Z, take the words between ASCII white space, and add one end token. A null
-text is empty and costs only its end. Every input row is scored on its own, repeated rows included.
-A model trained on no rows costs eight bits a byte.
+Training reads every training text whole. Words and pairs of neighbouring words are counted exactly, in shards
+whose number grows with the corpus; equal pairs are combined before they move. The mixer then learns online, in
+one pass over all of them, in lessons that a hash fixes. Scoring sends each text's pairs to the shards that hold
+their contexts, and adds up the costs by row. A shard that a very common word makes busy is served by several tasks.
+No score depends on the shard size, the partitioning or the number of cores.
+
+Both models lower-case A-Z, take the words between ASCII white space, and add one end token. A null text is
+empty and costs only its end, and a long one is read whole. Every input row is scored on its own, repeated rows
+included. An empty table gives no rows, and a model trained on one costs eight bits a byte. Other columns are
+ignored, whatever their names.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain
 from math import ceil, log10
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from clerkwork.llm.batches import MB, by_text_size, groups_of, list_array, offsets_of, run_starts, split_words
-from clerkwork.llm.context_mixing import (
-    END,
-    SHARED_PREFIXES,
-    CodedTexts,
-    Layout,
-    Learner,
-    Mixer,
-    Shard,
-    Words,
-    count_bytes,
-    count_shared,
-    frequent_prefixes,
-    predictions_from,
-)
-from clerkwork.llm.tables import doc_id, shuffle_partitions, stored, whole_text
-from clerkwork.operators.joins import attach
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from clerkwork.functions.numbers import integer_array, quotient
+from clerkwork.llm.batches import MB, by_text_size, groups_of, offsets_of, split_words
+from clerkwork.llm.context_mixing import Mixer, Shard, table_bits_for, table_predictions
+from clerkwork.llm.tables import doc_id, stored, whole_text
+from clerkwork.llm.word_pairs import HEAD, LONG, TAIL, Pairs, Placement, whole_word_sizes
+from clerkwork.schemas import BIGINT, BINARY, DOUBLE, INT, schema_of
 from clerkwork.session import temporary_settings
 
-# The most frequent words, of bounded length, are broadcast; all others are looked up by a join.
-COMMON_WORDS = 1 << 18
-_COMMON_WORD_BYTES = 32
+# There is a shard of each kind for every so many training tokens, and a task holds one shard at a time.
+SHARD_TOKENS = 3_000_000
+LESSONS = 8
 
-# A training task sends a whole table, so it is given enough text to make that worthwhile.
-_TRAINING_TASK_BYTES = 256 * MB
-_SLICE_CELLS = 1 << 14
+# The frequent prefixes are found among words drawn by their counts. They decide where a count is kept and in
+# which lesson it is learnt from, never whether it is.
+FREQUENT_PREFIXES, _DRAWN_WORDS, _DRAWN_CHARACTERS = 1 << 15, 1 << 16, 64
 
-# There is a shard for each so many bytes of training text. A task holds one shard at a time.
-SHARD_BYTES = MB
-_TASK_SHARDS = 32
-_COMBINED_WORDS = 1 << 21
+_TEXT_BYTES, _PAIRS_IN_MEMORY, _SLICE_CELLS = 8 * MB, 1 << 22, 1 << 18
+# A counting task sends a whole table, so it is given enough shards to make that worthwhile.
+_SHARDS_PER_TABLE = 16
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES)}
 
-# Small pieces of text keep the working arrays in the cache, and spare the allocator.
-_CODING_BYTES = MB // 4
-_WORD_BYTES = 4 * MB
+# Packs to be scored have the ``first_row`` that their owners count from. One more row per batch lists its ids.
+_PACKS = schema_of(task=INT, shard=BIGINT, pack=BINARY, first_row=BIGINT, doc_ids=ArrayType(BIGINT))
+_SUMS = ["n_tokens", "n_known", "n_bytes", "log_counts", "bits"]
+_SHARES = schema_of(row=BIGINT, doc_id=BIGINT, **dict.fromkeys(_SUMS, DOUBLE))
 
-# A batch lies in the JVM twice and in the worker once, beside the model's tables, so it is kept as small as a piece.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_WORD_BYTES)}
+Batches = Iterator[pa.RecordBatch]
 
-_SCORES = "row_id long, doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, n_coded long"
 
-Batches = Iterator[pa.RecordBatch]
+class Shared(NamedTuple):
+    """What all tasks know of the corpus. ``heads`` has at most 256 counts for each frequent prefix.
+
+    ``predictions`` are those of the byte contexts, in compressed slices.
+    """
+
+    placement: Placement
+    table_bits: list[int]
+    heads: Broadcast | None = None
+    predictions: Broadcast | None = None
+
+    def merged(self, kind: int, parts: list[Pairs]) -> tuple[Pairs, list[np.ndarray]]:
+        """A head is predicted against all others, so its shard must know even those that none of its pairs has."""
+        return Pairs.merged(parts, *(self.heads.value[:1] if kind == HEAD else []))
+
+    def shard(self, kind: int, pairs: Pairs) -> Shard:
+        skips = self.placement.head_lengths(pairs.strings) if kind == TAIL else np.zeros(len(pairs.strings), np.int8)
+        return Shard(pairs, skips, self.table_bits)
+
+    def totals(self, kind: int, pairs: Pairs) -> np.ndarray:
+        """The strings' counts in the whole corpus. Only heads are spread over many shards."""
+        if kind != HEAD:
+            return pairs.string_totals()
+        heads, counts = self.heads.value
+        return counts.take(pc.index_in(pairs.strings, heads)).fill_null(0).to_numpy()
+
+    def table(self) -> np.ndarray:
+        return np.frombuffer(b"".join(map(zstandard.decompress, self.predictions.value)), np.int8)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` (``word, count``) and ``shards`` (``shard, words``) are tables that grow with the corpus.
+    """``vocabulary`` (``word, count``) and ``shards`` are tables that grow with the corpus.
 
-    ``predictions`` is the shared table, compressed.
+    ``tasks`` says for each shard how many tasks share its work.
     """
 
-    layout: Layout
-    predictions: list[bytes]
-    mixer_summary: np.ndarray
+    shared: Shared
+    mixer: Mixer
     vocabulary: DataFrame
     shards: DataFrame
-    n_shards: int
-    n_texts: int
+    tasks: np.ndarray
     n_tokens: int
     n_types: int
 
 
-def train_language_model(
-    docs: DataFrame, shard_bytes: int = SHARD_BYTES, shared_prefixes: int = SHARED_PREFIXES
-) -> LanguageModel:
-    """Learn from the ``text`` of every row. The sizes decide only where counts are kept."""
-    texts = docs.select(whole_text().alias("text"))
-    byte_counts = np.frombuffer(b"".join(_sum_over_tasks(texts, _count_bytes)) or bytes(256 * 8))
-    n_texts, n_shards = int(byte_counts[END]), max(1, ceil(byte_counts.sum() / shard_bytes))
-
-    word_counts = texts.mapInArrow(_count_words, "word string, count long")
+def train_language_model(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> LanguageModel:
+    """Learn from the ``text`` of every row."""
+    texts, context = docs.select(whole_text().alias("text")), docs.sparkSession.sparkContext
     with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
-        vocabulary = stored(word_counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    n_types, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-
-    commonest = _commonest(vocabulary, 4 * shared_prefixes).to_pydict()
-    layout = Layout.for_corpus(byte_counts, frequent_prefixes(zip(*commonest.values()), shared_prefixes))
-
-    context = docs.sparkSession.sparkContext
-    tasks = max(context.defaultParallelism, ceil(byte_counts.sum() / _TRAINING_TASK_BYTES))
-
-    def encode(_: int, sums: np.ndarray) -> bytes:
-        # Compressed, because every executor keeps a copy of a broadcast on its disk.
-        return zstandard.compress(np.stack([predictions_from(sums), predictions_from(sums, True)]).tobytes())
-
-    predictions = _sum_over_tasks(texts.coalesce(tasks), partial(_count_shared, layout), encode)
-    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
-        shards = stored(_dealt(texts.withColumn("row_id", F.lit(0)), layout, n_shards), "context-shards")
-    learn = partial(_learn, layout, context.broadcast({"slices": predictions}))
-    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
-        summaries = stored(_by_shard(shards, shards, n_shards).mapInArrow(learn, "summary binary"), "mixers")
-    return LanguageModel(
-        layout=layout,
-        predictions=predictions,
-        mixer_summary=np.frombuffer(b"".join(_sum_over_tasks(summaries, _add_summaries))),
-        vocabulary=vocabulary,
-        shards=shards,
-        n_shards=n_shards,
-        n_texts=n_texts,
-        n_tokens=n_words + n_texts,
-        n_types=n_types + (n_texts > 0),
-    )
-
-
-def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS) -> DataFrame:
+        words = texts.mapInArrow(_count_words, "word string, count long")
+        vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+        n_types, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        placement, tasks = _place(vocabulary, n_tokens, shard_tokens)
+        shards = _count_pairs(texts, placement, tasks)
+
+        coded = shards.where(F.col("shard") < LONG * placement.width)
+        shared = Shared(placement, table_bits_for(n_tokens))
+        for_scoring, for_learning = map(context.broadcast, _byte_predictions(coded, shared))
+        shared = shared._replace(heads=context.broadcast(_head_counts(shards.where(F.col("shard") < placement.width))))
+        mixer = _learn(coded, shared._replace(predictions=for_learning))
+        for_learning.unpersist()
+    return LanguageModel(shared._replace(predictions=for_scoring), mixer, vocabulary, shards, tasks, n_tokens, n_types)
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, copies: int = 1) -> DataFrame:
     """One row per input row, with ``doc_id`` and:
 
     - ``n_tokens``, and ``n_known``: those of them that training has seen;
     - ``base_score``: the log10 probability under add-one smoothed word counts;
     - ``score``, ``bits`` and ``bits_per_byte``: the mixing model's log10 probability and cost.
+
+    For a corpus many times larger than the model's own, as many ``copies`` of each shard spread the work.
     """
-    context = docs.sparkSession.sparkContext
-    common = context.broadcast(_commonest(model.vocabulary, common_words))
-    shared = context.broadcast({"slices": model.predictions, "mixer": model.mixer_summary})
-    texts = docs.select(doc_id(), whole_text().alias("text"), F.monotonically_increasing_id().alias("row_id"))
+    # Sorted, so that a task that is run again numbers its rows as before.
+    texts = docs.select(doc_id(), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
+    first_task = offsets_of(model.tasks * copies)
+    first, after = (F.get(integer_array(first_task), F.col("shard").cast(INT) + step) for step in (0, 1))
+    known = model.shards.withColumn("task", F.explode(F.sequence(first, after - 1).cast(ArrayType(INT))))
+    asked = texts.mapInArrow(partial(_deal, model.shared.placement, first_task), _PACKS)
+    both = known.select(*_PACKS.names).union(asked)
+    served = both.repartitionById(int(first_task[-1]), "task").sortWithinPartitions("shard", "first_row")
+    shares = served.mapInArrow(partial(_score, model.shared, model.mixer), _SHARES)
     with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
-        # Stored, so that both passes see the same row ids.
-        texts = stored(texts, "scored-texts")
-        scored = stored(texts.mapInArrow(partial(_score_words, common), _SCORES), "scores")
-        asked = _by_shard(model.shards, _dealt(texts, model.layout, model.n_shards), model.n_shards)
-        costs = asked.mapInArrow(partial(_cost, model.layout, shared), "row_id long, bits double")
-        costs = stored(costs.groupBy("row_id").agg(F.sum("bits").alias("bits")), "costs")
-
-    rare = (
-        attach(scored.select("row_id", F.explode("rare").alias("word")), model.vocabulary, ["word"])
-        .groupBy("row_id")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
-    )
-    log_counts = F.col("log_counts") + F.col("rare_log_counts") + log10(model.n_texts + 1)
-    return (
-        attach(attach(scored.drop("rare"), costs, ["row_id"]), rare, ["row_id"], "left")
-        .fillna(0, ["n_rare", "rare_log_counts"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("n_rare") + int(model.n_texts > 0)).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log10(model.n_tokens + model.n_types + 1)).alias("base_score"),
-            (F.col("bits") * -log10(2)).alias("score"),
-            "bits",
-            (F.col("bits") / F.col("n_coded")).alias("bits_per_byte"),
-        )
+        sums = F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in _SUMS)
+        rows = stored(shares.groupBy("row").agg(*sums), "scores")
+    return rows.select(
+        "doc_id",
+        F.col("n_tokens").cast(BIGINT),
+        F.col("n_known").cast(BIGINT),
+        (F.col("log_counts") - F.col("n_tokens") * log10(model.n_tokens + model.n_types + 1)).alias("base_score"),
+        (F.col("bits") * -log10(2)).alias("score"),
+        "bits",
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def _commonest(vocabulary: DataFrame, size: int) -> pa.Table:
-    short = vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    return short.orderBy(F.desc("count"), "word").limit(size).toArrow()
+def _place(vocabulary: DataFrame, n_tokens: int, shard_tokens: int) -> tuple[Placement, np.ndarray]:
+    """By priority sampling, which also finds a beginning that only rare words share, such as that of addresses."""
+    priority = F.col("count") * 2.0**53 / (F.shiftrightunsigned(F.xxhash64("word"), 11) + 1)
+    drawn = vocabulary.select(F.left("word", F.lit(_DRAWN_CHARACTERS)).alias("word"), "count", priority.alias("rank"))
+    table = drawn.orderBy(F.desc("rank"), "word").limit(_DRAWN_WORDS).toArrow()
+    words, counts = table["word"].combine_chunks(), table["count"].to_numpy()
+    stands_for = int(pc.min(table["rank"]).as_py()) if len(table) == _DRAWN_WORDS else 0
+    width = LESSONS * max(1, ceil(n_tokens / (LESSONS * shard_tokens)))
+    placement = Placement.for_words(words, np.maximum(counts, stands_for), FREQUENT_PREFIXES, width)
+    return placement, 1 + (placement.loads(words, counts) // shard_tokens).astype(np.int64)
 
 
-def _dealt(texts: DataFrame, layout: Layout, n_shards: int) -> DataFrame:
-    """The words of ``row_id, text``, packed by the shard that they need."""
+def _count_pairs(texts: DataFrame, placement: Placement, tasks: np.ndarray) -> DataFrame:
+    """One pack per shard, stored by lesson. The tasks of a busy shard each add up a part first."""
+    packs = texts.mapInArrow(partial(_deal, placement, offsets_of(tasks)), _PACKS)
+    packs = packs.repartitionById(int(tasks.sum()), "task").mapInArrow(_add_up, _PACKS)
+    if tasks.max() > 1:
+        packs = packs.repartitionById(len(tasks), F.col("shard").cast(INT)).mapInArrow(_add_up, _PACKS)
+    lesson = quotient(F.col("shard") % placement.width * LESSONS, placement.width)
+    return stored(packs.withColumn("lesson", lesson), "word-pairs", partition_by=["lesson"])
 
-    def deal(batches: Batches) -> Batches:
-        for batch in by_text_size(batches, _WORD_BYTES):
-            parts = []
-            for part in by_text_size([batch], _CODING_BYTES):
-                words = CodedTexts(part["text"]).words
-                words = words._replace(owners=part["row_id"].to_numpy().astype(np.int64).take(words.owners))
-                words, shards = words.dealt(layout, n_shards)
-                parts.append((shards, *words))
-            shards, *fields = map(np.concatenate, zip(*parts))
-            order = np.argsort(shards, kind="stable")
-            words, shards = Words(*fields).pick(order), shards.take(order)
-            starts = run_starts(shards)
-            packs = [words.pick(slice(*span)).pack() for span in pairwise([*starts.tolist(), len(shards)])]
-            yield pa.record_batch({"shard": shards.take(starts).astype(np.int64), "words": packs})
 
-    return texts.select("row_id", "text").mapInArrow(deal, "shard long, words binary")
+def _head_counts(head_shards: DataFrame) -> tuple[pa.Array, pa.Array]:
+    def totals(batches: Batches) -> Batches:
+        for pairs in (Pairs.unpack(row["pack"]) for row in _rows(batches)):
+            yield pa.record_batch({"head": pairs.strings, "count": pairs.string_totals()})
 
+    heads = head_shards.mapInArrow(totals, "head binary, count long").groupBy("head").sum("count").toArrow()
+    return tuple(column.combine_chunks() for column in heads.columns)
 
-def _by_shard(known: DataFrame, asked: DataFrame, n_shards: int) -> DataFrame:
-    """For each shard, the training words and then the words to predict, so that both can be streamed."""
-    both = known.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
-    tasks = max(min(n_shards, known.sparkSession.sparkContext.defaultParallelism), ceil(n_shards / _TASK_SHARDS))
-    return both.repartition(tasks, "shard").sortWithinPartitions("shard", "asked")
 
+def _byte_predictions(shards: DataFrame, shared: Shared) -> list[list[bytes]]:
+    """The slices of the byte contexts' table: as it predicts new text, and with one occurrence left out."""
+    width, cells = shared.placement.width, sum(1 << bits for bits in shared.table_bits)
+    slices = list(range(0, cells, _SLICE_CELLS))
 
-def _with_shards(layout: Layout, batches: Batches, leave_one_out: bool = False) -> Iterator[tuple[Words, Shard]]:
-    """From the rows of ``_by_shard``: spans of the words to predict, each with its shard."""
-    for group in groups_of(batches, "shard"):
-        rows = chain.from_iterable(zip(part["asked"].to_pylist(), part["words"].to_pylist()) for part in group)
-        shard = Shard(layout, [])
-        for asked, packs in groupby(rows, itemgetter(0)):
-            spans = Words.unpack(map(itemgetter(1), packs))
-            if asked:
-                yield from ((words, shard) for words in spans)
-            else:
-                shard = Shard(layout, spans, leave_one_out)
-
-
-def _sum_over_tasks(
-    texts: DataFrame,
-    measure: Callable[[Batches], list[np.ndarray]],
-    encode: Callable[[int, np.ndarray], bytes] = lambda _, sums: sums.tobytes(),
-) -> list[bytes]:
-    """Add up, as doubles, the arrays of fixed length that ``measure`` makes in each task.
-
-    A shuffle sums them in slices, which are returned in order, each encoded by ``encode(index, sums)``.
-    """
-
-    def cut(batches: Batches) -> Batches:
-        slices = (part for cells in measure(batches) for part in np.split(cells, _slice_bounds(cells)))
-        for index, part in enumerate(slices):
-            packed = zstandard.compress(part.tobytes(), 1)
-            yield pa.record_batch({"index": [index], "kind": [part.dtype.str], "cells": [packed]})
+    def count(batches: Batches) -> Batches:
+        table = np.zeros(cells, np.int64)
+        for row in _rows(batches):
+            shared.shard(row["shard"] // width, Pairs.unpack(row["pack"])).count_bytes(table)
+        for start in slices:
+            counts = zstandard.compress(table[start : start + _SLICE_CELLS].tobytes(), 1)
+            yield pa.record_batch({"start": [start], "counts": [counts]})
 
-    def add(batches: Batches) -> Batches:
-        for group in groups_of(batches, "index"):
-            sums = np.float64(0)
-            for row in (row for part in group for row in part.to_pylist()):
-                sums = sums + np.frombuffer(zstandard.decompress(row["cells"]), row["kind"])
-            yield pa.record_batch({"index": [row["index"]], "sums": [encode(row["index"], sums)]})
+    def predictions(counts: np.ndarray) -> list[bytes]:
+        return [zstandard.compress(table_predictions(counts, left_out).tobytes()) for left_out in (0, 1)]
 
-    slices = texts.mapInArrow(cut, "index long, kind string, cells binary")
-    slices = slices.repartition(shuffle_partitions(texts), "index").sortWithinPartitions("index")
-    with temporary_settings(texts.sparkSession, _SMALL_BATCHES):
-        return [bytes(sums) for _, sums in sorted(slices.mapInArrow(add, "index long, sums binary").collect())]
+    def add_up(batches: Batches) -> Batches:
+        for group in groups_of(batches, "start"):
+            counts = 0
+            for row in _rows(group):
+                counts = counts + np.frombuffer(zstandard.decompress(row["counts"]), np.int64)
+            yield pa.record_batch({"start": [row["start"]], "predictions": [predictions(counts)]})
 
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    parts = shards.coalesce(max(cores, width // _SHARDS_PER_TABLE)).mapInArrow(count, "start long, counts binary")
+    parts = parts.repartition(min(cores, len(slices)), "start").sortWithinPartitions("start")
+    added = dict(parts.mapInArrow(add_up, "start long, predictions array<binary>").collect())
+    both = [added.get(start) or predictions(np.zeros(min(_SLICE_CELLS, cells - start))) for start in slices]
+    return [list(map(bytes, table)) for table in zip(*both, strict=True)]
 
-def _slice_bounds(cells: np.ndarray) -> range:
-    return range(_SLICE_CELLS, len(cells), _SLICE_CELLS)
 
+def _learn(shards: DataFrame, shared: Shared) -> Mixer:
+    mixer = Mixer()
+    for number in range(LESSONS):
+        lesson = shards.where(F.col("lesson") == number)
+        studied = lesson.mapInArrow(partial(_study, shared, mixer), "at long, sum double")
+        places, sums = (column.to_numpy() for column in studied.groupBy("at").sum("sum").toArrow().columns)
+        mixer = mixer.taught(np.bincount(places, sums, sum(field.size for field in mixer)))
+    return mixer
 
-def _predictions(shared: Broadcast, layout: Layout, leave_one_out: bool = False) -> np.ndarray:
-    table = np.zeros(layout.cells(), np.uint32)
-    for cells, packed in zip(np.split(table, _slice_bounds(table)), shared.value["slices"]):
-        cells[:] = np.frombuffer(zstandard.decompress(packed), np.uint32).reshape(2, -1)[int(leave_one_out)]
-    return table
 
-
-def _count_bytes(batches: Batches) -> list[np.ndarray]:
-    parts = by_text_size(batches, _CODING_BYTES)
-    return [sum((count_bytes(part["text"]) for part in parts), np.zeros(256, np.int64))]
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in by_text_size(batches, _WORD_BYTES):
+    """The end token is counted as the empty word."""
+    for batch in by_text_size(batches, _TEXT_BYTES):
         yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), ["word", "count"])
+        yield pa.record_batch({"word": [""], "count": [len(batch)]})
+
+
+def _deal(placement: Placement, first_task: np.ndarray, batches: Batches) -> Batches:
+    """Texts that have ids are to be scored, and the others to be counted."""
+    partition, schema = TaskContext.get().partitionId(), to_arrow_schema(_PACKS)
+    first_row = partition << 33
+    for turn, batch in enumerate(by_text_size(batches, _TEXT_BYTES + MB), partition):
+        is_scored, rows = "doc_id" in batch.schema.names, []
+        for shard, pairs in placement.deal(batch["text"], is_scored):
+            task = first_task[shard] + turn % (first_task[shard + 1] - first_task[shard])
+            rows.append({"task": task, "shard": shard, "pack": pairs.pack()})
+        if is_scored:
+            rows.append({"task": turn % first_task[-1], "shard": -1, "doc_ids": batch["doc_id"].to_pylist()})
+        yield pa.RecordBatch.from_pylist([row | {"first_row": first_row} if is_scored else row for row in rows], schema)
+        first_row += len(batch)
+
+
+def _add_up(batches: Batches) -> Batches:
+    """All packs of a task are of one shard."""
+    total, row = [], None
+    for rows, parts in _portions(_rows(batches)):
+        total, row = [Pairs.merged([*total, *parts])[0]], rows[0]
+    yield pa.RecordBatch.from_pylist([row | {"pack": pairs.pack()} for pairs in total], to_arrow_schema(_PACKS))
+
+
+def _portions(rows: Iterable[dict]) -> Iterator[tuple[list[dict], list[Pairs]]]:
+    """Rows with their pairs, as many at a time as may be in memory."""
+    waiting, parts, size = [], [], 0
+    for row in rows:
+        parts.append(Pairs.unpack(row.pop("pack")))
+        waiting.append(row)
+        size += len(parts[-1].counts) + len(parts[-1].owners) // 8
+        if size >= _PAIRS_IN_MEMORY:
+            yield waiting, parts
+            waiting, parts, size = [], [], 0
+    if waiting:
+        yield waiting, parts
 
 
-def _count_shared(layout: Layout, batches: Batches) -> list[np.ndarray]:
-    return [count_shared(layout, (CodedTexts(part["text"]).words for part in by_text_size(batches, _CODING_BYTES)))]
-
-
-def _learn(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:
-    learner = Learner(_predictions(shared, layout, leave_one_out=True))
-    for words, shard in _with_shards(layout, batches, leave_one_out=True):
-        learner.learn(layout, words, shard)
-    yield pa.record_batch({"summary": [learner.summary().tobytes()]})
-
-
-def _add_summaries(batches: Batches) -> list[np.ndarray]:
-    summaries = (np.frombuffer(summary) for batch in batches for summary in batch["summary"].to_pylist())
-    return [sum(summaries, Learner(np.zeros(0, np.uint32)).summary())]
-
-
-def _cost(layout: Layout, shared: Broadcast, batches: Batches) -> Batches:
-    mixer = Mixer.from_summary(_predictions(shared, layout), shared.value["mixer"])
-    refined_costs = mixer.refined_costs()
+def _study(shared: Shared, mixer: Mixer, batches: Batches) -> Batches:
+    for row in _rows(batches):
+        kind = row["shard"] // shared.placement.width
+        pairs, _ = shared.merged(kind, [Pairs.unpack(row["pack"])])
+        sums = mixer.study(shared.shard(kind, pairs).bits(shared.table(), shared.totals(kind, pairs), left_out=1))
+        yield pa.record_batch({"at": np.flatnonzero(sums), "sum": sums[sums != 0]})
 
-    def by_row(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        owners, bits = map(np.concatenate, zip(*parts))
-        index, rows = pd.factorize(owners)
-        return pa.record_batch({"row_id": rows, "bits": np.bincount(index, bits)})
 
-    waiting = []
-    for words, shard in _with_shards(layout, batches):
-        waiting.append((words.owners, mixer.costs(layout, words, shard, refined_costs)))
-        if sum(len(owners) for owners, _ in waiting) >= _COMBINED_WORDS:
-            yield by_row(waiting)
-            waiting = []
-    if waiting:
-        yield by_row(waiting)
-
-
-def _score_words(shared: Broadcast, batches: Batches) -> Batches:
-    common = shared.value
-    log_counts = np.append(np.log10(common["count"].to_numpy() + 1.0), 0)
-    for batch in by_text_size(batches, _WORD_BYTES):
-        words, owners = split_words(batch["text"])
-        found = pc.index_in(words, value_set=common["word"]).fill_null(-1).to_numpy()
-        n_words = np.bincount(owners, minlength=len(batch))
-        n_letters = np.bincount(owners, pc.binary_length(words).to_numpy(), len(batch)).astype(np.int64)
-        n_rare = np.bincount(owners[found < 0], minlength=len(batch))
-        yield pa.record_batch(
-            {
-                "row_id": batch["row_id"],
-                "doc_id": batch["doc_id"],
-                "n_tokens": n_words + 1,
-                "n_known": n_words - n_rare,
-                "log_counts": np.bincount(owners, log_counts[found], len(batch)).astype(np.float64),
-                "rare": list_array(words.filter(found < 0), offsets_of(n_rare)),
-                "n_coded": n_words + n_letters + 1,
-            }
-        )
+def _score(shared: Shared, mixer: Mixer, batches: Batches) -> Batches:
+    """A shard's training counts, if it has any, come before the pairs that are to be scored."""
+    for group in groups_of(batches, "shard"):
+        rows = _rows(group)
+        first = next(rows)
+        if first["shard"] < 0:
+            for row in chain([first], rows):
+                yield _shares(row["first_row"] + np.arange(len(row["doc_ids"])), doc_id=row["doc_ids"])
+            continue
+        known = [Pairs.unpack(first["pack"])] if first["first_row"] is None else []
+        for askers, asked in _portions(rows if known else chain([first], rows)):
+            per_string, bits, pairs, places = _prices(shared, mixer, first["shard"], known, asked)
+            for row, part, place in zip(askers, asked, places, strict=True):
+                owners, place = part.owners.astype(np.intp), place.astype(np.intp)
+                values = [*per_string.take(pairs.string[place], 1), bits[place]]
+                present = np.flatnonzero(np.bincount(owners))
+                sums = (np.bincount(owners, value.repeat(part.counts))[present] for value in values)
+                yield _shares(row["first_row"] + present, **dict(zip(_SUMS, sums, strict=True)))
+
+
+def _prices(shared: Shared, mixer: Mixer, shard: int, known: list[Pairs], asked: list[Pairs]) -> tuple:
+    """What each string adds to the baseline's sums, the bits of each pair, the pairs, and where the asked ones are."""
+    kind = shard // shared.placement.width
+    uncounted = [part._replace(counts=0 * part.counts) for part in asked]
+    pairs, places = shared.merged(kind, [*known, *uncounted])
+    totals, sizes, bits = shared.totals(kind, pairs), whole_word_sizes(pairs.strings), np.zeros(len(pairs.counts))
+    if kind != LONG:
+        bits = mixer.costs(shared.shard(kind, pairs).bits(shared.table(), totals), len(bits))
+    counts = totals * (sizes > 0)
+    return np.stack([sizes > 0, counts > 0, sizes, np.log10(counts + 1)]), bits, pairs, places[len(known) :]
+
+
+def _shares(rows: np.ndarray, **columns) -> pa.RecordBatch:
+    nothing = pa.nulls(len(rows), pa.float64())
+    ids = pa.array(columns["doc_id"], pa.int64()) if "doc_id" in columns else nothing.cast(pa.int64())
+    return pa.record_batch([rows, ids, *(columns.get(name, nothing) for name in _SUMS)], _SHARES.names)

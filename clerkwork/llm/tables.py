@@ -10,7 +10,7 @@ from clerkwork.storage import run_folder
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
+def stored(frame: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``frame`` once into a new Parquet table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
@@ -18,7 +18,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = run_folder(spark, label)
     with temporary_settings(spark, _FREE_SHUFFLES):
-        frame.write.parquet(path, compression="zstd")
+        frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,49 +1,95 @@
 import random
 from collections import Counter
-from math import log10
+from math import exp, log, log2, log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clerkwork.llm.context_mixing import (
-    CodedTexts,
-    Layout,
-    Learner,
-    Mixer,
-    Shard,
-    count_bytes,
-    count_shared,
-    frequent_prefixes,
-    predictions_from,
-)
+from clerkwork.llm import lm_scoring
+from clerkwork.llm.context_mixing import HASH_FACTOR, Shard
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
+from clerkwork.llm.queries import language_model_scores
+from clerkwork.llm.word_pairs import Pairs
 from tests.llm.corpora import documents, prose, tokens_of
 from tests.support import assert_rows
 
 DRAW = random.Random(1)
-TRAINING = [*((doc_id, prose(DRAW, 300)) for doc_id in range(100)), (100, None), (101, "Z" * 100)]
+TRAINING = [*((doc_id, prose(DRAW, 300)) for doc_id in range(100)), (100, None)]
+TRAINING += [(101, "Z" * 100 + " " + "z" * 32 + "ka")]
 UNSEEN = prose(DRAW, 400)
 SCORED = [
     *[(1, UNSEEN), (2, UNSEEN.upper().replace(" ", " \n\t")), (3, UNSEEN[::-1]), (4, prose(DRAW, 400, "bb"))],
     *[(5, None), (6, ""), (7, " \r\n"), (8, "z" * 100), (8, "z" * 100), (None, "ka É"), (9, prose(DRAW, 100_000))],
+    *[(10, TRAINING[0][1]), (11, " ".join("z" * size for size in (30, 31, 32, 33, 62, 63, 64)) + " \0 " + "я" * 40)],
 ]
 
 
-@pytest.fixture(scope="module")
-def scores(spark):
-    return score_documents(documents(spark, SCORED), train_language_model(documents(spark, TRAINING)), 50).collect()
+@pytest.fixture(scope="module", autouse=True)
+def few_frequent_prefixes():
+    """So few that the words of a small corpus have tails too."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lm_scoring, "FREQUENT_PREFIXES", 300)
+        yield
 
 
-def test_the_unigram_baseline_equals_brute_force_for_common_and_rare_words(scores):
-    counts = Counter(token for _, text in TRAINING for token in [*tokens_of(text), " "])
+@pytest.fixture(scope="module")
+def model(spark):
+    return train_language_model(documents(spark, TRAINING))
 
-    def expected(doc_id, text):
-        seen = [counts[token] for token in [*tokens_of(text), " "]]
-        score = sum(log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
-        return doc_id, len(seen), sum(count > 0 for count in seen), round(score, 4)
 
-    assert_rows([(*row[:3], round(row.base_score, 4)) for row in scores], [expected(*row) for row in SCORED])
+@pytest.fixture(scope="module")
+def scores(spark, model):
+    return score_documents(documents(spark, SCORED), model).collect()
+
+
+def baseline(training: list[str], scored: list[str]) -> list[tuple]:
+    counts = Counter(token for text in training for token in [*tokens_of(text), " "])
+    seen = [[counts[token] for token in [*tokens_of(text), " "]] for text in scored]
+    whole = counts.total() + len(counts)
+    return [(len(own), sum(map(bool, own)), round(sum(log10((n + 1) / (whole + 1)) for n in own), 4)) for own in seen]
+
+
+def bits_of(text: str | None, table_bits: list[int]):
+    """Every bit of a text, one at a time, with its four contexts, its byte's place and the byte before."""
+    words = [f"{word} ".encode() for word in [*tokens_of(text), ""]]
+    starts = ((word, at) for word in words for at in [0, *range(32, len(word), 31)])
+    pieces = [b"\t" + word[at : at + 31] if at else word[:32] for word, at in starts]
+    for before, piece in zip([b" ", *pieces], pieces):
+        for place, value in enumerate(piece):
+            history = (before + piece[:place])[-4:]
+            hashes = [int.from_bytes(history[-length:]) * HASH_FACTOR % 2**32 for length in (2, 4)]
+            for known in range(8):
+                so_far, bit = divmod(256 + value >> 7 - known, 2)
+                slots = [hashed >> 33 - size ^ so_far for hashed, size in zip(hashes, table_bits)]
+                contexts = [*enumerate(slots), (piece[:place], so_far), (before, piece[:place], so_far)]
+                yield bit, contexts, place, history[-1]
+
+
+def test_the_unigram_baseline_equals_brute_force_for_common_rare_and_long_words(scores):
+    expected = baseline([text for _, text in TRAINING], [text for _, text in SCORED])
+    found = [(*row[:3], round(row.base_score, 4)) for row in scores]
+    assert_rows(found, [(doc_id, *values) for (doc_id, _), values in zip(SCORED, expected)])
+
+
+def test_the_score_equals_mixing_one_bit_at_a_time(model, scores):
+    sizes, (weights, _, outcomes) = model.shared.table_bits, model.mixer
+    counts = Counter((key, bit) for _, text in TRAINING for bit, keys, *_ in bits_of(text, sizes) for key in keys)
+
+    def cost(bit, contexts, place, last_byte):
+        seen, gate = [(counts[key, bit], counts[key, 1 - bit]) for key in contexts], min(place, 3)
+        for same, other in seen[2:]:
+            gate = gate * 12 + 2 * min(5, (same + other).bit_length()) + (0 in (same, other))
+        inputs = [min(127, max(-127, round(12 * log((same + 0.4) / (other + 0.4))))) for same, other in seen]
+        level = min(48, max(-48, round(float(weights[:, gate] @ np.array(inputs, float)) / 3)))
+        right, wrong = (outcomes[last_byte, 48 + side] + 100 / (1 + exp(-side / 4)) for side in (level, -level))
+        return log2(1 + exp(-0.25 * level / 4 - 0.75 * log(right / wrong)))
+
+    found = {row.doc_id: row for row in scores}
+    for doc_id, text in (row for row in SCORED if row[0] != 9):
+        bits = sum(cost(*bit) for bit in bits_of(text, sizes))
+        assert (found[doc_id].bits, found[doc_id].score) == pytest.approx((bits, -bits * log10(2)), rel=1e-5)
 
 
 def test_unseen_text_of_the_same_kind_costs_little_and_other_text_more(scores):
@@ -55,40 +101,25 @@ def test_unseen_text_of_the_same_kind_costs_little_and_other_text_more(scores):
 
 def test_case_white_space_and_neighbours_do_not_change_a_score(scores):
     score = {row.doc_id: row.score for row in scores}
-    assert score[1] == pytest.approx(score[2], rel=1e-6)
-    assert score[5] == pytest.approx(score[6]) == pytest.approx(score[7])
+    assert score[1] == score[2] and score[5] == score[6] == score[7]
     assert all(row.score < 0 for row in scores)
 
 
-def test_the_probabilities_of_the_next_byte_add_up_to_one():
-    texts = pa.array([text for _, text in TRAINING])
-    layout = Layout.for_corpus(count_bytes(texts))
-    words = CodedTexts(texts).words
-    counts = count_shared(layout, [words])
-    learner = Learner(predictions_from(counts, leave_one_out=True))
-    learner.learn(layout, words, Shard(layout, [words], leave_one_out=True))
-    mixer = Mixer.from_summary(predictions_from(counts), learner.summary())
-
+def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     # The same place in a text 256 times over, each time followed by another byte.
-    choices = CodedTexts(pa.array(["kalo mina"])).words.pick(np.full(256, 1))
-    choices.low.view(np.uint8)[2::8], choices.skips[:], choices.lengths[:] = np.arange(256), 2, 3
-    costs = mixer.costs(layout, choices, Shard(layout, [words]), mixer.refined_costs())
-    assert (2**-costs).sum() == pytest.approx(1, abs=1e-4)
-
-
-def test_sharding_changes_no_cost():
-    texts = pa.array([text for _, text in TRAINING])
-    known, asked = CodedTexts(texts).words, CodedTexts(pa.array([UNSEEN, "z" * 90, "never seen"])).words
+    strings, counts = pa.array([b"mi" + bytes([value]) for value in range(256)]), np.bincount(list(b"nnk "), None, 256)
+    pairs = Pairs(pa.array([b"kalo "]), strings, np.zeros(256, int), np.arange(256), counts)
+    bits = Shard(pairs, np.full(256, 2), model.shared.table_bits).bits(model.shared.table(), 7 * counts + (counts == 0))
+    assert (2 ** -model.mixer.costs(bits, 256)).sum() == pytest.approx(1, abs=1e-4)
 
-    def bits(n_shards, n_prefixes):
-        layout = Layout.for_corpus(count_bytes(texts), frequent_prefixes(Counter(UNSEEN.split()).items(), n_prefixes))
-        mixer = Mixer(predictions_from(count_shared(layout, [known])))
-        (stock, homes), (parts, visits) = known.dealt(layout, n_shards), asked.dealt(layout, n_shards)
-        shards = [Shard(layout, [stock.pick(homes == at)]) for at in range(n_shards)]
-        refined = mixer.refined_costs()
-        return sum(mixer.costs(layout, parts.pick(visits == at), shards[at], refined).sum() for at in range(n_shards))
 
-    assert bits(1, 1) == bits(7, 1) == bits(7, 40) == bits(3, 5000)
+def test_shard_size_partitioning_and_busy_shards_change_no_score(spark, scores, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_PAIRS_IN_MEMORY", 100)
+    model = train_language_model(documents(spark, TRAINING, partitions=2), shard_tokens=945)
+    assert model.tasks.max() > 1
+    again = score_documents(documents(spark, SCORED, partitions=2), model)
+    assert_rows(again, scores)
+    assert sorted(row.bits for row in again.collect()) == sorted(row.bits for row in scores)
 
 
 def test_word_pairs_keep_their_own_counts_among_millions_of_contexts(spark):
@@ -105,22 +136,16 @@ def test_word_pairs_keep_their_own_counts_among_millions_of_contexts(spark):
     assert (bits[1] - bits[0]) / 500 > 12
 
 
-def test_every_byte_is_read_once_with_the_bytes_before_it_in_its_own_text():
-    texts = ["a bc " + "d" * 15, None, "x", "e" * 16 + " " + "f" * 17 + " Grüße", "", "0123456789" * 20]
-    coded = CodedTexts(pa.array(texts))
-    read = [
-        row
-        for span in (slice(0, 5), slice(5, None))
-        for column in coded.words.pick(span).columns()
-        for row in zip(column.owners.tolist(), column.contexts[1].tolist(), column.values.tolist())
-    ]
-    spelt = [b"\xff" + "".join(f"{word} " for word in tokens_of(text)).encode() + b"\xff" for text in texts]
-    expected = [
-        (owner, int.from_bytes(text[max(0, at - 4) : at]), text[at])
-        for owner, text in enumerate(spelt)
-        for at in range(1, len(text))
-    ]
-    assert sorted(read) == sorted(expected)
+def test_held_out_documents_are_scored_but_teach_nothing(spark, sample):
+    sample.add_view("documents")
+    texts = sample.rows("SELECT doc_id, text FROM documents")
+    docs = [(key, crc32(str(key).encode()) % 7 == 2, text) for key, text in texts]
+    training = [text for _, held_out, text in docs if not held_out]
+    n_tokens = sum(len(tokens_of(text)) + 1 for text in training)
+    rows = language_model_scores(spark, sample.path).collect()
+    expected = [(*doc[:2], *own, n_tokens) for doc, own in zip(docs, baseline(training, [doc[2] for doc in docs]))]
+    assert_rows([(*row[:4], round(row.base_score, 4), row.train_tokens) for row in rows], expected)
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
 def test_a_model_of_no_rows_costs_eight_bits_a_byte(spark):
