@@ -35,7 +35,7 @@ _REFINER_PRIOR, _REFINER_TRUST = 100.0, 0.75
 # Bits that are predicted as surely as this move no weight.
 _SURE_LEVEL = 28
 # Weights and costs are multiples of these, so that their sums are exact in whatever order they are added.
-_WEIGHT_UNIT, _COST_UNIT = 2**-10, 2**-20
+_WEIGHT_UNIT, COST_UNIT = 2**-10, 2**-20
 _PAIRS_AT_ONCE = 1 << 14
 
 _LEVEL_ODDS = np.arange(-LEVELS, LEVELS + 1) / LEVELS_PER_NAT
@@ -164,7 +164,7 @@ class Mixer(NamedTuple):
         """The bits that each pair costs. Nothing is learnt, so no text changes the cost of another."""
         right = np.log(self.outcomes + _REFINER_PRIOR * (1 - _ERRORS))
         refined = _LEVEL_ODDS + _REFINER_TRUST * (right - right[:, ::-1] - _LEVEL_ODDS)
-        prices, totals = np.rint(np.log2(1 + np.exp(-refined)) / _COST_UNIT) * _COST_UNIT, np.zeros(n_pairs)
+        prices, totals = np.rint(np.log2(1 + np.exp(-refined)) / COST_UNIT) * COST_UNIT, np.zeros(n_pairs)
         for part, bits in stream:
             byte_costs = np.einsum("ij->i", prices.take(_outcome(bits, self._levels(bits))))
             totals[part.rows] += byte_costs.repeat(part.sizes)

@@ -31,10 +31,10 @@ from pyspark.sql.types import ArrayType
 
 from clerkwork.functions.numbers import integer_array, quotient
 from clerkwork.llm.batches import MB, by_text_size, groups_of, offsets_of, split_words
-from clerkwork.llm.context_mixing import Mixer, Shard, table_bits_for, table_predictions
+from clerkwork.llm.context_mixing import COST_UNIT, Mixer, Shard, table_bits_for, table_predictions
 from clerkwork.llm.tables import doc_id, stored, whole_text
-from clerkwork.llm.word_pairs import HEAD, LONG, TAIL, Pairs, Placement, whole_word_sizes
-from clerkwork.schemas import BIGINT, BINARY, DOUBLE, INT, schema_of
+from clerkwork.llm.word_pairs import HEAD, LONG, TAIL, Pairs, Placement, packed, unpacked, whole_word_sizes
+from clerkwork.schemas import BIGINT, BINARY, INT, schema_of, subset
 from clerkwork.session import temporary_settings
 
 # There is a shard of each kind for every so many training tokens, and a task holds one shard at a time.
@@ -53,7 +53,10 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES)
 # Packs to be scored have the ``first_row`` that their owners count from. One more row per batch lists its ids.
 _PACKS = schema_of(task=INT, shard=BIGINT, pack=BINARY, first_row=BIGINT, doc_ids=ArrayType(BIGINT))
 _SUMS = ["n_tokens", "n_known", "n_bytes", "log_counts", "bits"]
-_SHARES = schema_of(row=BIGINT, doc_id=BIGINT, **dict.fromkeys(_SUMS, DOUBLE))
+_SHARES = subset(_PACKS, "first_row", "doc_ids", "pack")
+_TOTALS = schema_of(doc_id=BIGINT, **dict.fromkeys(_SUMS, BIGINT))
+# Like costs, logarithms travel as whole multiples of a unit, which are short and add up exactly in any order.
+_LOG_UNIT = 2**-32
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -142,12 +145,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, copies: int = 1) -> D
     served = both.repartitionById(int(first_task[-1]), "task").sortWithinPartitions("shard", "first_row")
     shares = served.mapInArrow(partial(_score, model.shared, model.mixer), _SHARES)
     with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
-        sums = F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in _SUMS)
-        rows = stored(shares.groupBy("row").agg(*sums), "scores")
+        by_batch = shares.repartition("first_row").sortWithinPartitions("first_row", F.col("doc_ids").isNull())
+        rows = stored(by_batch.mapInArrow(_add_shares, _TOTALS), "scores")
+    rows = rows.withColumns({"log_counts": F.col("log_counts") * _LOG_UNIT, "bits": F.col("bits") * COST_UNIT})
     return rows.select(
         "doc_id",
-        F.col("n_tokens").cast(BIGINT),
-        F.col("n_known").cast(BIGINT),
+        "n_tokens",
+        "n_known",
         (F.col("log_counts") - F.col("n_tokens") * log10(model.n_tokens + model.n_types + 1)).alias("base_score"),
         (F.col("bits") * -log10(2)).alias("score"),
         "bits",
@@ -284,38 +288,43 @@ def _study(shared: Shared, mixer: Mixer, batches: Batches) -> Batches:
 
 
 def _score(shared: Shared, mixer: Mixer, batches: Batches) -> Batches:
-    """A shard's training counts, if it has any, come before the pairs that are to be scored."""
+    """One row for each batch of texts that asks a shard. The shard's training counts, if any, come first."""
+    schema = to_arrow_schema(_SHARES)
     for group in groups_of(batches, "shard"):
         rows = _rows(group)
         first = next(rows)
         if first["shard"] < 0:
-            for row in chain([first], rows):
-                yield _shares(row["first_row"] + np.arange(len(row["doc_ids"])), doc_id=row["doc_ids"])
+            yield from (pa.RecordBatch.from_pylist([row], schema) for row in chain([first], rows))
             continue
         known = [Pairs.unpack(first["pack"])] if first["first_row"] is None else []
         for askers, asked in _portions(rows if known else chain([first], rows)):
-            per_string, bits, pairs, places = _prices(shared, mixer, first["shard"], known, asked)
-            for row, part, place in zip(askers, asked, places, strict=True):
-                owners, place = part.owners.astype(np.intp), place.astype(np.intp)
-                values = [*per_string.take(pairs.string[place], 1), bits[place]]
-                present = np.flatnonzero(np.bincount(owners))
-                sums = (np.bincount(owners, value.repeat(part.counts))[present] for value in values)
-                yield _shares(row["first_row"] + present, **dict(zip(_SUMS, sums, strict=True)))
-
-
-def _prices(shared: Shared, mixer: Mixer, shard: int, known: list[Pairs], asked: list[Pairs]) -> tuple:
-    """What each string adds to the baseline's sums, the bits of each pair, the pairs, and where the asked ones are."""
-    kind = shard // shared.placement.width
-    uncounted = [part._replace(counts=0 * part.counts) for part in asked]
-    pairs, places = shared.merged(kind, [*known, *uncounted])
+            shares = _shares(shared, mixer, first["shard"] // shared.placement.width, known, asked)
+            yield pa.RecordBatch.from_pylist([row | {"pack": share} for row, share in zip(askers, shares)], schema)
+
+
+def _shares(shared: Shared, mixer: Mixer, kind: int, known: list[Pairs], asked: list[Pairs]) -> Iterator[bytes]:
+    """For each part that is asked, what it adds to the sums of its owners."""
+    pairs, places = shared.merged(kind, [*known, *(part._replace(counts=0 * part.counts) for part in asked)])
     totals, sizes, bits = shared.totals(kind, pairs), whole_word_sizes(pairs.strings), np.zeros(len(pairs.counts))
     if kind != LONG:
-        bits = mixer.costs(shared.shard(kind, pairs).bits(shared.table(), totals), len(bits))
+        bits = mixer.costs(shared.shard(kind, pairs).bits(shared.table(), totals), len(bits)) / COST_UNIT
     counts = totals * (sizes > 0)
-    return np.stack([sizes > 0, counts > 0, sizes, np.log10(counts + 1)]), bits, pairs, places[len(known) :]
-
-
-def _shares(rows: np.ndarray, **columns) -> pa.RecordBatch:
-    nothing = pa.nulls(len(rows), pa.float64())
-    ids = pa.array(columns["doc_id"], pa.int64()) if "doc_id" in columns else nothing.cast(pa.int64())
-    return pa.record_batch([rows, ids, *(columns.get(name, nothing) for name in _SUMS)], _SHARES.names)
+    by_string = np.stack([sizes > 0, counts > 0, sizes, np.log10(counts + 1) / _LOG_UNIT])
+    for part, place in zip(asked, places[len(known) :], strict=True):
+        owners, occurrences = part.owners.astype(np.intp), place.astype(np.intp).repeat(part.counts)
+        present = np.flatnonzero(np.bincount(owners))
+        values = *by_string.take(pairs.string.take(occurrences), 1), bits.take(occurrences)
+        sums = (np.rint(np.bincount(owners, value)[present]).astype(np.int64) for value in values)
+        yield packed([np.diff(present, prepend=0), *sums])
+
+
+def _add_shares(batches: Batches) -> Batches:
+    """The ids of a batch of texts come before its shares."""
+    for group in groups_of(batches, "first_row"):
+        rows = _rows(group)
+        ids = pa.array(next(rows)["doc_ids"], pa.int64())
+        totals = np.zeros((len(_SUMS), len(ids)), np.int64)
+        for row in rows:
+            steps, *sums = unpacked(row["pack"])
+            totals[:, np.cumsum(steps)] += sums
+        yield pa.record_batch([ids, *totals], _TOTALS.names)

@@ -79,24 +79,12 @@ class Pairs(NamedTuple):
         return np.bincount(self.string, self.counts, len(self.strings)).astype(np.int64)
 
     def pack(self) -> bytes:
-        """Numbers are compressed byte by byte of their width, which sets the predictable bytes apart."""
         texts = [part for data, offsets in map(flat_bytes, self[:2]) for part in (data, np.diff(offsets))]
-        compress = zstandard.ZstdCompressor().compress
-
-        def planes(values: np.ndarray) -> list[bytes]:
-            shifts = range(0, int(values.max(initial=1)).bit_length(), 8)
-            return [compress((values >> shift).astype(np.uint8).tobytes()) for shift in shifts]
-
-        return pickle.dumps([planes(values) for values in (*texts, np.bincount(self.before), *self[3:])])
+        return packed([*texts, np.bincount(self.before), *self[3:]])
 
     @classmethod
     def unpack(cls, pack: bytes) -> "Pairs":
-        def numbers(planes: list[bytes]) -> np.ndarray:
-            kind = np.uint8 if len(planes) == 1 else np.int32 if len(planes) < 4 else np.int64
-            digits = (np.frombuffer(zstandard.decompress(plane), np.uint8).astype(kind) for plane in planes)
-            return sum(digit << 8 * place for place, digit in enumerate(digits))
-
-        *texts, followers, string, counts, owners = map(numbers, pickle.loads(pack))
+        *texts, followers, string, counts, owners = unpacked(pack)
         dictionaries = (binary_array(data, offsets_of(sizes)) for data, sizes in (texts[:2], texts[2:]))
         return cls(*dictionaries, np.arange(len(followers), dtype=np.int32).repeat(followers), string, counts, owners)
 
@@ -165,6 +153,24 @@ class Placement(NamedTuple):
         return shards.astype(np.min_scalar_type(len(KINDS) * self.width))
 
 
+def packed(arrays: Sequence[np.ndarray]) -> bytes:
+    """Non-negative integers, compressed byte by byte of their width, which sets the predictable bytes apart."""
+    compress = zstandard.ZstdCompressor(1).compress
+
+    def planes(values: np.ndarray) -> list[bytes]:
+        shifts = range(0, int(values.max(initial=1)).bit_length(), 8)
+        return [compress((values >> shift).astype(np.uint8).tobytes()) for shift in shifts]
+
+    return pickle.dumps([planes(values) for values in arrays])
+
+
+def unpacked(pack: bytes) -> Iterator[np.ndarray]:
+    for planes in pickle.loads(pack):
+        kind = np.uint8 if len(planes) == 1 else np.int32 if len(planes) < 4 else np.int64
+        digits = (np.frombuffer(zstandard.decompress(plane), np.uint8).astype(kind) for plane in planes)
+        yield sum(digit << 8 * place for place, digit in enumerate(digits))
+
+
 def sorted_distinct(arrays: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct values of all arrays in order, and each array as ranks among them."""
     encoded = pa.concat_arrays(arrays).dictionary_encode()
