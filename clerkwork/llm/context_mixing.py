@@ -36,7 +36,7 @@ _REFINER_PRIOR, _REFINER_TRUST = 100.0, 0.75
 _SURE_LEVEL = 28
 # Weights and costs are multiples of these, so that their sums are exact in whatever order they are added.
 _WEIGHT_UNIT, COST_UNIT = 2**-10, 2**-20
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE, _BITS_AT_ONCE = 1 << 16, 1 << 19
 
 _LEVEL_ODDS = np.arange(-LEVELS, LEVELS + 1) / LEVELS_PER_NAT
 _ERRORS = 1 / (1 + np.exp(_LEVEL_ODDS))
@@ -48,7 +48,7 @@ class Branching(NamedTuple):
     """The distinct bytes at one ``place`` of sorted strings, each in its context.
 
     ``rows`` are the strings that are coded there, in runs of ``sizes``. Each run has its first row among the
-    ``leaders``, a ``weight``, and for each bit how often the context had the ``same`` bit and the ``other``.
+    ``leaders``, a ``weight`` and a byte's ``value``, and ``follows`` if the run before it has the same context.
     """
 
     place: int
@@ -56,8 +56,22 @@ class Branching(NamedTuple):
     sizes: np.ndarray
     leaders: np.ndarray
     weights: np.ndarray
-    same: np.ndarray
-    other: np.ndarray
+    values: np.ndarray
+    follows: np.ndarray
+
+    def predictions(self, left_out: int) -> list[np.ndarray]:
+        """The log-odds and the confidence of each byte's eight bits, side by side in a 64-bit integer.
+
+        Most contexts have only ever seen one byte, whose bits are then all predicted alike.
+        """
+        rivals = np.flatnonzero(self.follows | np.append(self.follows[1:], False))
+        same, other = _bit_counts(self.follows.take(rivals), self.values.take(rivals), self.weights.take(rivals))
+        alone, same = (np.maximum(counts - left_out, 0).astype(np.float32) for counts in (self.weights, same))
+        both = []
+        for measure in (log_odds, _confidence):
+            both.append(measure(alone, np.float32(0)).view(np.uint8) * np.uint64(0x0101010101010101))
+            both[-1].put(rivals, np.ascontiguousarray(measure(same, other).T).view(np.uint64))
+        return both
 
 
 class Bits(NamedTuple):
@@ -96,9 +110,9 @@ class Shard:
 
     def count_bytes(self, table: np.ndarray) -> None:
         """Add the shard's bits to the counts of the byte contexts."""
-        for branching, cells, history in self._branchings():
+        for branching, _, history in self._branchings():
             weights = branching.weights.repeat(8)
-            for slots in self._slots(cells, history):
+            for slots in self._slots(branching.values, history):
                 np.add.at(table, slots.ravel(), weights)
 
     def bits(self, table: np.ndarray, totals: np.ndarray, left_out: int = 0) -> Iterator[tuple[Branching, Bits]]:
@@ -106,41 +120,43 @@ class Shard:
 
         While learning, one occurrence is ``left_out``, so that no bit is predicted from its own count.
         """
-        word_odds, word_gates = np.zeros((2, len(self._data), 8), np.int8)
-        everyone = np.arange(len(totals))
+        of_words, everyone = np.zeros((2, len(self._data)), np.uint64), np.arange(len(totals))
         for part in self._walk(everyone, 0 * everyone, totals):
-            cells, same = self._offsets[part.rows] + part.place, np.maximum(part.same - left_out, 0)
-            for by_byte, measure in ((word_odds, log_odds), (word_gates, _confidence)):
-                by_byte.view(np.int64).put(cells, measure(same, part.other).view(np.int64).repeat(part.sizes))
+            cells = self._offsets.take(part.rows) + part.place
+            for by_cell, by_byte in zip(of_words, part.predictions(left_out), strict=True):
+                by_cell.put(cells, by_byte.repeat(part.sizes))
         for part, cells, history in self._branchings():
-            same, gate = part.same - left_out, np.int16(min(part.place, PLACES - 1) * CONFIDENCES)
-            inputs = *map(table.take, self._slots(cells, history)), word_odds.take(cells, 0), log_odds(same, part.other)
-            gates = (gate + word_gates.take(cells, 0)) * CONFIDENCES + _confidence(same, part.other)
-            yield part, Bits(list(inputs), gates.astype(np.intp), part.weights, history & 255)
+            by_bit = (x.view(np.int8).reshape(-1, 8) for x in (*of_words.take(cells, 1), *part.predictions(left_out)))
+            word_odds, word_gates, pair_odds, pair_gates = by_bit
+            gates = (np.int16(min(part.place, PLACES - 1) * CONFIDENCES) + word_gates) * CONFIDENCES + pair_gates
+            inputs = [*map(table.take, self._slots(part.values, history)), word_odds, pair_odds]
+            yield part, Bits(inputs, gates, part.weights, history & 255)
 
     def _branchings(self) -> Iterator[tuple[Branching, np.ndarray, np.ndarray]]:
         """The pairs, some previous words at a time, with each byte's cell in the strings and the four before it."""
         _, _, before, string, counts, _ = self._pairs
         bounds = np.append(run_starts(before), len(before))
         for start, stop in (bounds[list(cut)] for cut in cuts_by_weight(np.diff(bounds), _PAIRS_AT_ONCE)):
+            starts, endings = self._offsets.take(string[start:stop]), self._endings.take(before[start:stop])
             for part in self._walk(string[start:stop], before[start:stop], counts[start:stop]):
-                leaders = part.leaders + start
-                cells = self._offsets[string[leaders]] + part.place
-                earlier = self._endings[before[leaders]] << 8 * part.place if part.place < 4 else 0
-                yield part._replace(rows=part.rows + start), cells, self._histories[cells] | earlier
+                cells = starts.take(part.leaders) + part.place
+                earlier = endings.take(part.leaders) << 8 * part.place if part.place < 4 else 0
+                yield part._replace(rows=part.rows + start), cells, self._histories.take(cells) | earlier
 
     def _walk(self, string: np.ndarray, group: np.ndarray, counts: np.ndarray) -> Iterator[Branching]:
-        starts, skips = self._offsets[string], self._skips[string]
-        lengths, agreeing = self._offsets[1:][string] - starts, _agreeing_bytes(self._data, starts, group)
+        starts, skips, before = self._offsets.take(string), self._skips.take(string).astype(np.int8), offsets_of(counts)
+        lengths = (self._offsets[1:].take(string) - starts).astype(np.int8)
+        agreeing = _agreeing_bytes(self._data, starts, group)
         for place in range(lengths.max(initial=0)):
             if len(rows := np.flatnonzero((skips <= place) & (place < lengths))):
-                firsts = np.flatnonzero(agreeing[rows] <= place)
-                leaders, weights = rows[firsts], np.add.reduceat(counts[rows], firsts, dtype=np.int64)
-                bits = _bit_counts(agreeing[leaders] == place, self._data[starts[leaders] + place], weights)
-                yield Branching(place, rows, np.diff(firsts, append=len(rows)), leaders, weights, *bits)
-
-    def _slots(self, cells: np.ndarray, history: np.ndarray) -> Iterator[np.ndarray]:
-        branches, start = _BRANCHES.take(self._data[cells], 0), 0
+                firsts = np.flatnonzero(agreeing.take(rows) <= place)
+                leaders, sizes = rows.take(firsts), np.diff(firsts, append=len(rows))
+                weights = before.take(leaders + sizes) - before.take(leaders)
+                values, follows = self._data.take(starts.take(leaders) + place), agreeing.take(leaders) == place
+                yield Branching(place, rows, sizes, leaders, weights, values, follows)
+
+    def _slots(self, values: np.ndarray, history: np.ndarray) -> Iterator[np.ndarray]:
+        branches, start = _BRANCHES.take(values, 0), 0
         for length, bits in zip(TABLE_BITS, self._table_bits, strict=True):
             hashes = (history & np.uint32(256**length - 1)) * np.uint32(HASH_FACTOR)
             yield (start + (hashes >> 33 - bits << 1).astype(np.intp))[:, None] ^ branches
@@ -173,19 +189,29 @@ class Mixer(NamedTuple):
     def study(self, stream: Iterable[tuple[Branching, Bits]]) -> np.ndarray:
         """The gradient, curvature and outcomes on these bits, as numbers that can be added up for ``taught``."""
         gradient, curvature, outcomes = (np.zeros(field.shape) for field in self)
-        for _, bits in stream:
-            levels, weights = self._levels(bits), bits.weights.astype(np.float64).repeat(8)
-            np.add.at(outcomes.ravel(), _outcome(bits, levels).ravel(), weights)
-            unsure = np.flatnonzero(levels < _SURE_LEVEL)
-            errors, gates = _ERRORS.take(levels.take(unsure) + LEVELS), bits.gates.take(unsure)
-            inputs, pull = [odds.take(unsure) / STEPS_PER_NAT for odds in bits.inputs], weights.take(unsure) * errors
-            for row, odds in enumerate(inputs):
-                gradient[row] += np.bincount(gates, slope := pull * odds, GATES)
-                slope *= 1 - errors
-                for column in range(row + 1):
-                    curvature[row, column] += np.bincount(gates, slope * inputs[column], GATES)
-        rows, columns = np.triu_indices(CONTEXTS, 1)
-        curvature[rows, columns] = curvature[columns, rows]
+
+        def unsure_bits() -> Iterator[list[tuple]]:
+            waiting = []
+            for _, bits in stream:
+                levels, weights = self._levels(bits), bits.weights.astype(np.float64).repeat(8)
+                np.add.at(outcomes.ravel(), _outcome(bits, levels).ravel(), weights)
+                unsure = np.flatnonzero(levels < _SURE_LEVEL)
+                waiting.append([values.take(unsure) for values in (bits.gates, levels, weights, *bits.inputs)])
+                if sum(len(gates) for gates, *_ in waiting) >= _BITS_AT_ONCE:
+                    yield waiting
+                    waiting = []
+            yield waiting
+
+        for waiting in filter(None, unsure_bits()):
+            gates, *fields = map(np.concatenate, zip(*waiting, strict=True))
+            order, bounds = np.argsort(gates, kind="stable"), offsets_of(np.bincount(gates))
+            levels, weights, *inputs = (values.take(order) for values in fields)
+            errors, inputs = _ERRORS.take(levels + LEVELS), np.stack(inputs)
+            for gate in np.flatnonzero(np.diff(bounds)):
+                own = slice(bounds[gate], bounds[gate + 1])
+                odds, pull = inputs[:, own] / STEPS_PER_NAT, weights[own] * errors[own]
+                gradient[:, gate] += odds @ pull
+                curvature[..., gate] += odds * (pull * (1 - errors[own])) @ odds.T
         return np.concatenate([field.ravel() for field in (gradient, curvature, outcomes)])
 
     def taught(self, lesson: np.ndarray) -> "Mixer":
@@ -198,9 +224,10 @@ class Mixer(NamedTuple):
         return Mixer(rounded, curvature, outcomes + _MEMORY * self.outcomes)
 
     def _levels(self, bits: Bits) -> np.ndarray:
-        mixed = sum(weights.take(bits.gates) * odds for weights, odds in zip(self.weights, bits.inputs, strict=True))
+        gates = bits.gates.astype(np.intp)
+        mixed = sum(weights.take(gates) * odds for weights, odds in zip(self.weights, bits.inputs, strict=True))
         mixed /= STEPS_PER_NAT / LEVELS_PER_NAT
-        return np.rint(mixed, out=mixed).clip(-LEVELS, LEVELS, out=mixed).astype(np.intp)
+        return np.rint(mixed, out=mixed).clip(-LEVELS, LEVELS, out=mixed).astype(np.int8)
 
 
 def _outcome(bits: Bits, levels: np.ndarray) -> np.ndarray:
@@ -229,14 +256,11 @@ def _agreeing_bytes(data: np.ndarray, starts: np.ndarray, group: np.ndarray) ->
 
 
 def _bit_counts(follows: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``same`` and ``other`` counts of sorted bytes, where one that ``follows`` has its neighbour's context."""
-    same, other = weights.astype(np.float32).repeat(8).reshape(-1, 8), np.zeros((len(values), 8), np.float32)
-    rivals = np.flatnonzero(follows | np.roll(follows, -1))
-    if len(rivals):
-        paths, before = np.cumsum(~follows[rivals]) << 8 | values[rivals], offsets_of(weights[rivals])
-        totals = np.empty((9, len(rivals)), np.int64)
-        for known in range(9):
-            bounds = np.append(run_starts(paths >> 8 - known), len(paths))
-            totals[known] = np.diff(before[bounds]).repeat(np.diff(bounds))
-        same[rivals], other[rivals] = totals[1:].T, (totals[:-1] - totals[1:]).T
-    return same, other
+    """By bit and sorted byte: how often its context had the same bit there, and how often the other."""
+    paths, before = np.cumsum(~follows) << 8 | values, offsets_of(weights)
+    totals, parting = np.empty((9, len(paths)), np.int64), np.concatenate([[256], paths[1:] ^ paths[:-1], [256]])
+    for known in range(9 if len(paths) else 0):
+        bounds = np.flatnonzero(parting >= 256 >> known)
+        sums = before.take(bounds)
+        totals[known] = (sums[1:] - sums[:-1]).repeat(bounds[1:] - bounds[:-1])
+    return totals[1:], (totals[:-1] - totals[1:]).astype(np.float32)

@@ -43,13 +43,17 @@ class Pairs(NamedTuple):
 
     @classmethod
     def counted(cls, befores, strings, before, string, owners: np.ndarray | None) -> "Pairs":
-        """From one entry per occurrence."""
-        keys = before * len(strings) + string
-        order = _NOBODY if owners is None else np.argsort(keys)
-        keys = np.sort(keys) if owners is None else keys[order]
+        """From one entry per occurrence. Unless a text is huge, an entry fits in one integer, which sorts fastest."""
+        low, middle = 0 if owners is None else int(owners.max(initial=0)).bit_length(), len(strings).bit_length()
+        if len(befores).bit_length() + middle + low < 64:
+            entries = np.sort((before << middle | string) << low | (0 if owners is None else owners))
+            keys, sorted_owners = entries >> low, entries & (1 << low) - 1
+        else:
+            order = np.lexsort((string, before))
+            keys, sorted_owners = (before << middle | string)[order], owners[order]
         firsts = run_starts(keys)
-        pairs = *np.divmod(keys[firsts], len(strings) or 1), np.diff(firsts, append=len(keys))
-        return cls(befores, strings, *pairs, _NOBODY if owners is None else owners[order])
+        pairs = keys[firsts] >> middle, keys[firsts] & (1 << middle) - 1, np.diff(firsts, append=len(keys))
+        return cls(befores, strings, *pairs, _NOBODY if owners is None else sorted_owners)
 
     @classmethod
     def merged(cls, parts: Sequence["Pairs"], *more_strings: pa.Array) -> tuple["Pairs", list[np.ndarray]]:
@@ -155,7 +159,7 @@ class Placement(NamedTuple):
 
 def packed(arrays: Sequence[np.ndarray]) -> bytes:
     """Non-negative integers, compressed byte by byte of their width, which sets the predictable bytes apart."""
-    compress = zstandard.ZstdCompressor(1).compress
+    compress = zstandard.ZstdCompressor().compress
 
     def planes(values: np.ndarray) -> list[bytes]:
         shifts = range(0, int(values.max(initial=1)).bit_length(), 8)
@@ -202,8 +206,10 @@ def _in_pieces(spelt: pa.Array, tokens: np.ndarray) -> tuple[pa.Array, np.ndarra
     sizes[long] += np.array([len(rest) for rest in further], np.int64)
     rests = pa.array([piece for rest in further for piece in rest], pa.binary())
     pieces, (first, later) = sorted_distinct([pc.binary_slice(spelt, 0, PIECE_BYTES), rests])
-    by_word = np.insert(first, (long + 1).repeat(sizes[long] - 1), later)
-    return pieces, by_word[ranges(offsets_of(sizes)[tokens], sizes[tokens])], sizes[tokens]
+    first_later, sizes = offsets_of(sizes - 1), sizes.take(tokens)
+    cut = np.flatnonzero(sizes > 1)
+    rests = later[ranges(first_later[tokens[cut]], sizes[cut] - 1)]
+    return pieces, np.insert(first.take(tokens), (cut + 1).repeat(sizes[cut] - 1), rests), sizes
 
 
 def _prefix_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
