@@ -8,7 +8,7 @@ the pairs. Identical vectors are compared once, however many rows hold them.
 Cosines are computed in double precision, and no pair below the threshold is linked; ``measure_recall``
 tells how many above it are found. Vectors are compared within their length, and each length has its own
 cells. A vector links with nothing if it is null, zero, or has a null or non-finite component. Rows that
-share an id count as separate vectors.
+share an id count as separate vectors. An empty table gives no rows, and other columns never clash.
 """
 
 from collections.abc import Iterable, Iterator

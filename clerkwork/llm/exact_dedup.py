@@ -6,6 +6,7 @@ other digest is rare, by the summaries' guarantee, and is settled by an ordinary
 
 Texts are equal if they are identical once each run of ASCII white space is one space; null is empty.
 Of equal texts exactly one row stays: the one with the smallest ``doc_id``, null ids coming last.
+Texts are read whole, however long. An empty table gives no rows, and other columns never clash.
 """
 
 from collections.abc import Iterator

@@ -7,6 +7,8 @@ Embeddings start at zero, so subwords that training never saw pull a text toward
 temperature, which depends on a text's length, is fitted on sample rows held out from the descent.
 A text is rejected if its best language is then still unlikely. A null text, or one without letters, is
 ``und`` with score 0 and rejected; so is every text if there was no labelled text with letters to learn from.
+Of equally likely languages the first by name wins, and repeated rows are each answered.
+Texts are read whole, however long. An empty table gives no rows, and other columns never clash.
 """
 
 import pickle

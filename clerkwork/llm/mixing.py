@@ -9,6 +9,7 @@ buckets' totals, and only the bucket in which it ends is sorted.
 
 Null is a value like any other at each level. A document without tokens is never selected. Rows with
 the same ``doc_id`` and ``text`` have one place in the order, so they are taken or left together.
+A text is taken whole or not at all, however long. An empty table gives no rows, and other columns never clash.
 """
 
 from collections.abc import Mapping

@@ -12,6 +12,7 @@
 Words lie between ASCII white space and have A-Z lower-cased. A null or wordless text is linked with
 nothing. A link is missed with a chance below ``shingles.MISS_CHANCE`` for each of the two filters.
 Rows are told apart by id and text; null ids come last when a group's first row is chosen.
+Texts are read whole, however long. An empty table gives no rows, and other columns never clash.
 """
 
 from collections.abc import Iterator

@@ -9,6 +9,7 @@ Hot passages are combined before both shuffles, and the variants around a hot an
 
 Texts are UTF-8 bytes, null is empty, and no match crosses documents. A row without a ``doc_id`` takes
 no part and stays whole. Rows that share an id do not count as repeating each other.
+Texts are read whole, however long. An empty table gives no rows, and other columns never clash.
 """
 
 from collections.abc import Iterator

@@ -2,6 +2,9 @@
 
 Ids equal those of the SentencePiece library, with one exception that makes decoding exact for every
 text: a literal U+2581, which that library takes for a space, is encoded as its three bytes.
+
+Of equally good segmentations, that with the longer last piece wins. Repeated rows are each encoded.
+Texts are read whole, however long. An empty table gives no rows, and other columns never clash.
 """
 
 import os

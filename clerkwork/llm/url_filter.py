@@ -9,7 +9,8 @@ open intervals on a stack, whose top is the longest rule that fits.
 The longest rule wins, host and path together; then the longer host; then ``block``. The host follows
 the first ``://`` up to ``/``, ``?`` or ``#`` and has A-Z lower-cased; the path goes on up to ``?`` or
 ``#``. Both are empty if the address is null or has no ``://``. A rule without a host is ignored, and a
-null path fits every path.
+null path fits every path. Addresses are read whole, however long, and repeated rows are each judged. An empty
+table gives no rows, and other columns never clash.
 """
 
 from bisect import bisect_left, bisect_right
