@@ -100,6 +100,7 @@ JOBS = (
     bot_jobs.predict_bots,
     bot_jobs.prepare_session_features,
     bot_upkeep.retrain_bot_model,
+    bot_upkeep.compare_bot_versions,
     bot_upkeep.audit_bot_labels,
     bot_streams.score_arriving_sessions,
 )
