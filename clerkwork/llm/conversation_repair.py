@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
+from clerkwork.functions.numbers import quotient
 from clerkwork.llm.conversations import BLOCK, BLOCK_TURNS, TURN_ORDER, conversation_digests, in_blocks
 from clerkwork.llm.edit_search import (
     BLANK,
@@ -47,12 +48,12 @@ LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 
 COUNTS = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
 
-# A block's script has an entry per row: an edit and a role's initial for each turn that is written in its place.
+# A script has an entry per row from ``first`` on: an edit and a role's initial for each turn written there.
 PLANS = schema_of(
     conv_id=BIGINT,
     **dict.fromkeys(COUNTS, BIGINT),
     audit=TEXT,
-    scripts=ArrayType(schema_of(block=BIGINT, script=ArrayType(TEXT))),
+    scripts=ArrayType(schema_of(block=BIGINT, first=BIGINT, script=ArrayType(TEXT))),
 )
 
 # Short conversations come in few shapes, so a task remembers their repairs.
@@ -74,8 +75,12 @@ class Repair:
 
 
 def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), block_turns: int = BLOCK_TURNS) -> Repair:
-    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy(*TURN_ORDER)).cast("long") - 1
-    rows = stored(in_blocks(turns, block_turns).withColumns({"place": place, **_traits()}), "turns")
+    in_block = Window.partitionBy(*BLOCK).orderBy(*TURN_ORDER)
+    place = F.row_number().over(in_block).cast("long") - 1
+    new_number = ~F.lag("turn").over(in_block).eqNullSafe(F.col("turn"))
+    # Rows that share a turn number share a block, however many they are, so whatever is gathered is a piece of one.
+    order = {"place": place, "piece": quotient(place, block_turns), "new_number": new_number}
+    rows = stored(in_blocks(turns, block_turns).withColumns(order | _traits()), "turns")
     plans = stored(_outlines(_with_duplicates(rows)).mapInArrow(partial(_plan_repairs, costs), PLANS), "repairs")
     return Repair(plans.drop("scripts"), _edited(rows, plans))
 
@@ -87,8 +92,8 @@ def repair_summary(repair: Repair, conversations: DataFrame) -> DataFrame:
     """
     line = F.concat(F.when(F.col("opens"), "").otherwise("\n"), "role", F.lit(":"), "text").alias("line")
     lines = F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["line"], "")
-    blocks = repair.turns.groupBy(*BLOCK, "whole").agg(lines.alias("repaired_sha256"))
-    digests = conversation_digests(blocks, ["block"], ["repaired_sha256"], [])
+    pieces = repair.turns.groupBy(*BLOCK, "piece", "whole").agg(lines.alias("repaired_sha256"))
+    digests = conversation_digests(pieces, ["block", "piece"], ["repaired_sha256"], [])
     known = conversations.select(F.col("conv_id").cast("long"))
     for facts in (repair.report, digests):
         known = known.unionByName(facts, allowMissingColumns=True)
@@ -119,19 +124,20 @@ def _with_duplicates(rows: DataFrame) -> DataFrame:
 
 
 def _outlines(rows: DataFrame) -> DataFrame:
-    """Per conversation, its ``gaps`` and its ``blocks``, each of which spells its rows' initials and faults."""
+    """Per conversation, its ``gaps`` and its ``pieces``, each of which spells its rows' initials and faults."""
     in_order = F.sort_array(F.collect_list(F.struct("place", F.concat("initial", "fault").alias("letters"))))
-    blocks = rows.groupBy(*BLOCK).agg(
+    pieces = rows.groupBy(*BLOCK, "piece").agg(
+        F.min("place").alias("first"),
         F.array_join(in_order["letters"], "").alias("letters"),
         F.min("turn").alias("low"),
         F.max("turn").alias("high"),
-        F.size(F.collect_set("turn")).alias("numbers"),
+        F.count_if("new_number").alias("numbers"),
     )
-    return blocks.groupBy("conv_id").agg(
+    return pieces.groupBy("conv_id").agg(
         F.when(F.sum("numbers") == 0, 0)
         .otherwise(F.try_subtract(F.max("high"), F.min("low")) - (F.sum("numbers") - 1))
         .alias("gaps"),
-        F.sort_array(F.collect_list(F.struct("block", "letters"))).alias("blocks"),
+        F.sort_array(F.collect_list(F.struct("block", "first", "letters"))).alias("pieces"),
     )
 
 
@@ -148,17 +154,17 @@ def _plan_repairs(costs: EditCosts, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.RecordBatch.from_pylist([_plan(cheapest, **outline) for outline in batch.to_pylist()], schema)
 
 
-def _plan(cheapest: Callable[[str, str], tuple[int, str]], conv_id: int, gaps: int, blocks: list[dict]) -> dict:
-    letters = "".join(block["letters"] for block in blocks)
+def _plan(cheapest: Callable[[str, str], tuple[int, str]], conv_id: int, gaps: int, pieces: list[dict]) -> dict:
+    letters = "".join(piece["letters"] for piece in pieces)
     initials, faults = letters[::2], letters[1::2]
     cost, audit = cheapest(initials, faults)
     entries, scripts, start = [""] * len(faults), [], 0
     for number, (row, edit, initial) in enumerate(written_roles(initials, audit)):
         # The initial of the conversation's first turn is a capital.
         entries[min(row, len(faults) - 1)] += edit + (initial if number else initial.upper())
-    for block in blocks:
-        stop = start + len(block["letters"]) // 2
-        scripts.append({"block": block["block"], "script": entries[start:stop]})
+    for piece in pieces:
+        stop = start + len(piece["letters"]) // 2
+        scripts.append({"block": piece["block"], "first": piece["first"], "script": entries[start:stop]})
         start = stop
     return {
         "conv_id": conv_id,
@@ -179,7 +185,8 @@ def _edited(rows: DataFrame, plans: DataFrame) -> DataFrame:
     Rows meet their entries in a window over their block, so that the result lies block by block.
     """
     scripts = plans.select("conv_id", F.inline("scripts"))
-    entries = scripts.select(*BLOCK, F.posexplode("script").alias("place", "entry"))
+    entries = scripts.select(*BLOCK, "first", F.posexplode("script").alias("offset", "entry"))
+    entries = entries.select(*BLOCK, (F.col("first") + F.col("offset")).alias("place"), "entry")
     steps = F.posexplode(F.regexp_extract_all("entry", F.lit("(..)"))).alias("index", "step")
     edit, initial = F.left("step", F.lit(1)), F.right("step", F.lit(1))
     role = F.when(edit == KEEP, F.col("role")).when(F.lower(initial) == "u", "user").otherwise("assistant")
@@ -195,6 +202,7 @@ def _edited(rows: DataFrame, plans: DataFrame) -> DataFrame:
             edit.alias("edit"),
             F.when(edit != INSERT, F.col("turn")).alias("turn"),
             (initial != F.lower(initial)).alias("opens"),
+            "piece",
             "whole",
         )
     )

@@ -92,6 +92,8 @@ def test_odd_rows_equal_the_plain_version_in_blocks_of_any_size(spark, block_tur
     assert_rows(repair_summary(repair, turns), [(key, *repair_report(own)) for key, own in expected.items()])
     busiest = repair.turns.where("conv_id = 1").orderBy("block", "place").select("role", "text")
     assert busiest.collect() == best_repair(expected[1])[2]
+    pieces = repair.turns.where("edit != 'I'").groupBy("conv_id", "block", "piece").count()
+    assert max(row["count"] for row in pieces.collect()) <= block_turns
 
 
 def test_an_empty_table_gives_no_rows(spark):
