@@ -88,6 +88,8 @@ class MergedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table's rows; with ``near``, only the partitions that those rows fall in are listed and scanned."""
+        if near is None and not self._is_publishing():
+            return self.spark.read.schema(self._stored_schema).parquet(self._rows).select(*self.schema.names)
         partitions = self._stored_partitions() if near is None else self._partitions_of(near)
         return self._scan(partitions).select(*self.schema.names)
 

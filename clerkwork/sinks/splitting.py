@@ -51,6 +51,10 @@ class SplittingTable(MergedTable):
         bounds = {LOWEST_POSITION, *map(int, self._stored_partitions()), *new_buckets}
         return floor_among(sorted(bounds), self.partitioning.value)
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        stored = self._stored_partitions()
+        return super()._partitions_of(rows) if len(stored) > 1 else list(stored)
+
     def _place(self, near: DataFrame) -> Placement:
         """A bucket is expected to grow by its rows of ``near``."""
         bucket, position = self._partition(), self.partitioning.value.alias("position")
