@@ -77,20 +77,26 @@ class Encoder:
     there; each of them relaxes the best score at that position. For a unigram model the score is the
     sum of the pieces' log probabilities. A BPE model's scores are merge ranks instead. Its own
     segmentation is the one path on which every two neighbours would come out of the merges as they
-    are, so there a step scores nothing if that holds, and is impossible otherwise.
+    are, so there a step scores zero if that holds, and minus infinity otherwise. A step is scored only if
+    its piece's ceiling, the most it can score, could improve on the best path so far.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._build_automaton()
+        if vocabulary.is_bpe:
+            self._step_score, self._unknown_score = self._merge_score, 0.0
+            self._build_automaton([0.0] * len(vocabulary.scores))
+        else:
+            rarest = min(vocabulary.scores[id_] for id_ in vocabulary.ids.values())
+            self._step_score, self._unknown_score = self._log_probability, rarest - _UNKNOWN_PENALTY
+            self._build_automaton(vocabulary.scores)
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True
         for text in vocabulary.ids:
             data = text.encode()
             self._joined[list(data[:-1]), list(data[1:])] = True
-        self._unknown_score = min(vocabulary.scores[id_] for id_ in vocabulary.ids.values()) - _UNKNOWN_PENALTY
         self._stretches: dict[bytes, bytes] = {}
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._neighbours: dict[tuple[int | None, int], float] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; null stays null, and the empty text has no pieces.
@@ -114,8 +120,9 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds, ids.view(np.int32), mask=texts.is_null())
 
     def segment(self, text: str) -> list[int]:
+        """The ids on the path of highest score. Of equal paths, that with the longer last piece wins."""
         moves, fail, first_output, outputs = self._moves, self._fail, self._first_output, self._outputs
-        is_bpe, fit = self.vocabulary.is_bpe, self._fit_together
+        step_score, known = self._step_score, self.vocabulary.ids
         best, last = [0.0], [None]
         state = 0
         for end, character in enumerate(text, 1):
@@ -125,14 +132,11 @@ class Encoder:
             top, choice = -inf, None
             match = first_output[state]
             while match:
-                piece, length, score, match = outputs[match]
-                if is_bpe:
-                    if fit(last[end - length], piece):
-                        top, choice = 0.0, piece
-                        break
-                elif best[end - length] + score > top:
-                    top, choice = best[end - length] + score, piece
-            if not is_bpe and character not in self.vocabulary.ids and best[-1] + self._unknown_score > top:
+                piece, length, ceiling, match = outputs[match]
+                before = best[end - length]
+                if before + ceiling > top and (score := before + step_score(last[end - length], piece)) > top:
+                    top, choice = score, piece
+            if character not in known and best[-1] + self._unknown_score > top:
                 top, choice = best[-1] + self._unknown_score, None
             best.append(top)
             last.append(choice)
@@ -156,10 +160,13 @@ class Encoder:
             self._stretches[stretch] = packed
         return packed
 
-    def _fit_together(self, left: int | None, right: int) -> bool:
-        """Whether merging the characters of both pieces, best rank first, ends in just these pieces."""
-        fits = self._neighbours.get((left, right))
-        if fits is None:
+    def _log_probability(self, left: int | None, right: int) -> float:
+        return self.vocabulary.scores[right]
+
+    def _merge_score(self, left: int | None, right: int) -> float:
+        """Zero if merging the characters of both pieces, best rank first, ends in just these pieces."""
+        score = self._neighbours.get((left, right))
+        if score is None:
             ids, scores, texts = self.vocabulary.ids, self.vocabulary.scores, self.vocabulary.texts
             pieces = [texts[right]] if left is None else [texts[left], texts[right]]
             parts = list("".join(pieces))
@@ -168,11 +175,11 @@ class Encoder:
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
             if len(self._neighbours) >= _MOST_CACHED:
                 self._neighbours.clear()
-            fits = self._neighbours[left, right] = parts == pieces
-        return fits
+            score = self._neighbours[left, right] = 0.0 if parts == pieces else -inf
+        return score
 
-    def _build_automaton(self) -> None:
-        """A trie with failure links. An output is ``(id, length, score, next shorter output's state)``."""
+    def _build_automaton(self, ceilings: list[float]) -> None:
+        """A trie with failure links. An output is ``(id, length, ceiling, next shorter output's state)``."""
         moves, ends = [{}], {}
         for text, id_ in self.vocabulary.ids.items():
             state = 0
@@ -188,7 +195,7 @@ class Encoder:
             if state in ends:
                 id_ = ends[state]
                 first_output[state] = state
-                outputs[state] = id_, len(self.vocabulary.texts[id_]), self.vocabulary.scores[id_], shorter
+                outputs[state] = id_, len(self.vocabulary.texts[id_]), ceilings[id_], shorter
             for character, child in moves[state].items():
                 fallback = fail[state]
                 while fallback and character not in moves[fallback]:

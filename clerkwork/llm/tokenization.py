@@ -44,6 +44,8 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
 
 
 def _share_model(spark: SparkSession, path: str | None) -> Broadcast:
+    if not path and not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError(f"pass a model path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
     model_file = read_bytes(spark, path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}")
     Vocabulary(model_file)
     return spark.sparkContext.broadcast({"file": model_file})

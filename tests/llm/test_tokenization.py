@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clerkwork.llm.pieces import Encoder, Vocabulary
+from clerkwork.llm.queries import piece_encodings
 from clerkwork.llm.tokenization import DEFAULT_MODEL, decode_documents, encode_documents
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import SYLLABLES, documents, prose
 from tests.support import assert_rows
 
 DRAW = random.Random(6)
@@ -73,6 +74,27 @@ def test_a_unigram_model_gets_the_segmentation_of_highest_score(model_file):
     assert vocabulary.decode(encoder.encode(pa.array(TEXTS))).to_pylist() == TEXTS
 
 
+def test_a_unigram_model_file_gives_the_ids_of_the_library(model_file, library):
+    # In the trainer's settings, the model type (2 for BPE, 1 for unigram) precedes the size of 32,000 pieces.
+    unigram = model_file.replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01")
+    texts = [*(prose(random.Random(seed), 12, lang) for seed in range(50) for lang in SYLLABLES), "这是中文 🙂 é\0", ""]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=unigram).encode(texts)
+    assert Encoder(Vocabulary(unigram)).encode(pa.array(texts)).to_pylist() == expected != library.encode(texts)
+
+
+def test_the_query_gives_the_ids_of_the_library(spark, tables, library):
+    tables.add_view("documents")
+    rows = tables.rows("SELECT doc_id, text FROM documents")
+    ids = [(doc_id, None if text is None else library.encode(text)) for doc_id, text in rows]
+    assert_rows(piece_encodings(spark, tables.path), [(doc_id, found, len(found or []), True) for doc_id, found in ids])
+
+
+def test_a_missing_model_folder_is_named(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        encode_documents(documents(spark, []))
+
+
 def test_control_ids_and_broken_bytes_decode_to_something_defined(spark, library):
     ids = [library.bos_id(), *library.encode("ok"), library.piece_to_id("<0xC3>"), library.eos_id()]
     encoded = spark.range(1).select(F.lit(1).alias("doc_id"), F.lit(ids).alias("token_ids"))
