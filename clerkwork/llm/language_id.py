@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.llm.batches import MB, by_text_size, flat_bytes, offsets_of, ranges, scramble, split_words
 from clerkwork.llm.tables import doc_id, whole_row, whole_text
+from clerkwork.operators.columns import evaluate_once
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.6
@@ -34,12 +35,16 @@ MIN_SCORE = 0.6
 SAMPLE_BYTES = 16 * MB
 SAMPLE_ROWS = 100_000
 
+# Passes over all training words of the sample. A small sample gets more, until it has had the fewest steps.
+EPOCHS = 1
+_FEWEST_STEPS = 1500
+
 _BUCKETS = 1 << 18
 _DIMENSIONS = 16
 _SUBWORD_BYTES = (1, 2, 3, 4, 5)
 _SUBWORD_MASKS = np.array([(1 << 8 * size) - 1 for size in _SUBWORD_BYTES], np.uint64)
 _STRIP = 1 << 14
-_STEPS, _STEP_EXAMPLES, _LONGEST_EXAMPLE, _LEARNING_RATE = 1500, 32, 48, 0.5
+_STEP_EXAMPLES, _LONGEST_EXAMPLE, _LEARNING_RATE = 32, 48, 0.5
 _CALIBRATION_EXAMPLES = 4000
 
 
@@ -60,10 +65,14 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, sample_rows: int = SAMPLE_ROWS, seed: int = 0
+    docs: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    sample_rows: int = SAMPLE_ROWS,
+    seed: int = 0,
+    epochs: int = EPOCHS,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. The sample is drawn by a hash of the text, and holds no copies."""
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("text").rlike(r"\p{L}")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(has_letter()).dropna()
     size = F.octet_length("text")
     totals = labelled.groupBy("lang").agg(F.sum(size), F.count("*"), F.min(_draw(seed))).limit(sample_rows).collect()
     if not totals:
@@ -75,7 +84,7 @@ def train_language_identifier(
     limit = F.create_map(*(F.lit(item) for pair in limits.items() for item in pair)).cast("map<string, double>")
     sample = labelled.where(_draw(seed) <= limit[F.col("lang")]).distinct()
     sample = sample.orderBy(_draw(seed) / limit[F.col("lang")], "lang").limit(sample_rows)
-    fitted = sample.coalesce(1).mapInArrow(partial(_fit_in_task, seed), "model binary").first()
+    fitted = sample.coalesce(1).mapInArrow(partial(_fit_in_task, seed, epochs), "model binary").first()
     return LanguageIdentifier(**pickle.loads(zstandard.decompress(fitted["model"])))
 
 
@@ -85,10 +94,40 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, min_score: fl
     return predicted.withColumn("accepted", _is_accepted(F.col("score"), min_score))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageIdentifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` that are accepted, with all their columns."""
-    scored = docs.select(whole_row(), _prediction(docs, model)["score"].alias("score"))
-    return scored.where(_is_accepted(F.col("score"), min_score)).select("row.*")
+def drop_unidentified(
+    docs: DataFrame, model: LanguageIdentifier, min_score: float = MIN_SCORE, fill_lang: bool = False
+) -> DataFrame:
+    """The accepted rows of ``docs``, with all their columns. ``fill_lang`` puts the prediction in a null ``lang``."""
+    scored = evaluate_once(docs.select(whole_row(), "text"), "best", _prediction(docs, model))
+    if fill_lang:
+        lang = F.coalesce(F.col("row.lang").cast("string"), "best.lang_pred")
+        scored = scored.withColumn("row", F.col("row").withField("lang", lang))
+    return scored.where(_is_accepted(F.col("best.score"), min_score)).select("row.*")
+
+
+def has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
+def training_runs(
+    first_words: np.ndarray, n_words: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """One epoch, as shuffled rows of ``first word, words, label``: every text cut into short and long runs.
+
+    The runs of rarer languages are repeated, so that each language comes equally often.
+    """
+    bounds = offsets_of(n_words)
+    cuts = offsets_of(_run_lengths(random, bounds[-1], _LONGEST_EXAMPLE))
+    cuts = np.union1d(cuts[cuts < bounds[-1]], bounds)
+    text = np.searchsorted(bounds, cuts[:-1], "right") - 1
+    runs = np.column_stack([first_words[text] + cuts[:-1] - bounds[text], np.diff(cuts), labels[text]])
+    by_language = [random.permutation(runs[runs[:, 2] == label]) for label in np.unique(labels)]
+    most = max(map(len, by_language))
+    return random.permutation(np.concatenate([np.resize(own, (most, 3)) for own in by_language]))
+
+
+def _run_lengths(random: np.random.Generator, count: int, longest: int) -> np.ndarray:
+    return np.exp(random.uniform(0, np.log(longest), count)).astype(np.int64)
 
 
 def _is_accepted(score: Column, min_score: float) -> Column:
@@ -117,8 +156,8 @@ class _Words:
         words, owners = split_words(texts)
         words = words.dictionary_encode()
         letters = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\p{L}\p{M}]+", "")
-        has_letter = pc.match_substring_regex(words.dictionary, r"\p{L}")
-        letters = pc.if_else(has_letter, letters, None).dictionary_encode()
+        is_word = pc.match_substring_regex(words.dictionary, r"\p{L}")
+        letters = pc.if_else(is_word, letters, None).dictionary_encode()
         sequence = letters.indices.take(words.indices)
         self.sequence = sequence.drop_null().to_numpy()
         self.n_words = np.bincount(owners[sequence.is_valid().to_numpy(zero_copy_only=False)], minlength=len(texts))
@@ -152,14 +191,14 @@ def _predict(model: LanguageIdentifier, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
-def _fit_in_task(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_in_task(seed: int, epochs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sample stays on the cluster; only the model, of a fixed size, comes back."""
     sample = pa.concat_batches(list(batches))
-    model = _fit(sample["text"], sample["lang"].to_pylist(), np.random.default_rng(seed))
+    model = _fit(sample["text"], sample["lang"].to_pylist(), epochs, np.random.default_rng(seed))
     yield pa.record_batch({"model": [zstandard.compress(pickle.dumps(vars(model)))]})
 
 
-def _fit(texts: pa.Array, langs: list[str], random: np.random.Generator) -> LanguageIdentifier:
+def _fit(texts: pa.Array, langs: list[str], epochs: int, random: np.random.Generator) -> LanguageIdentifier:
     words = _Words(texts)
     usable = np.flatnonzero(words.n_words)
     languages, labels = np.unique(np.array(langs, str)[usable], return_inverse=True)
@@ -170,22 +209,26 @@ def _fit(texts: pa.Array, langs: list[str], random: np.random.Generator) -> Lang
         return model
     first_words, n_words = offsets_of(words.n_words)[usable], words.n_words[usable]
 
-    def examples(pool: np.ndarray, shape, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def examples(pool: np.ndarray, count: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of words from anywhere in the texts, short and long, each language equally often."""
         chance = 1 / np.bincount(labels[pool])[labels[pool]]
-        rows = random.choice(pool, shape, p=chance / chance.sum())
-        sizes = np.minimum(np.exp(random.uniform(0, np.log(longest), shape)).astype(np.int64), n_words[rows])
+        rows = random.choice(pool, count, p=chance / chance.sum())
+        sizes = np.minimum(_run_lengths(random, count, longest), n_words[rows])
         return first_words[rows] + random.integers(n_words[rows] - sizes + 1), sizes, labels[rows]
 
     place_in_language = np.argsort(np.argsort(labels, kind="stable")) - offsets_of(np.bincount(labels))[labels]
     held_out = place_in_language % 8 == 7
-    plan = examples(np.flatnonzero(~held_out), (_STEPS, _STEP_EXAMPLES), _LONGEST_EXAMPLE)
-    for step, (starts, sizes, truth) in enumerate(zip(*plan, strict=True)):
+    passes, n_runs = [], 0
+    while len(passes) < epochs or n_runs < _FEWEST_STEPS * _STEP_EXAMPLES:
+        passes.append(training_runs(first_words[~held_out], n_words[~held_out], labels[~held_out], random))
+        n_runs += len(passes[-1])
+    steps = np.array_split(np.concatenate(passes).T, n_runs // _STEP_EXAMPLES, axis=1)
+    for step, (starts, sizes, truth) in enumerate(steps):
         subwords, counts = words.subwords_of(starts, sizes)
         hidden = _sum_embeddings(embeddings, subwords, counts) / counts[:, None].astype(np.float32)
         error = _softmax(hidden @ output)
         error[np.arange(len(truth)), truth] -= 1
-        error *= _LEARNING_RATE * (1 - step / _STEPS)
+        error *= _LEARNING_RATE * (1 - step / len(steps))
         change = np.repeat(error @ output.T / counts[:, None].astype(np.float32), counts, axis=0)
         cells = subwords[:, None] * _DIMENSIONS + np.arange(_DIMENSIONS)
         np.subtract.at(embeddings.ravel(), cells.ravel(), change.ravel())

@@ -1,9 +1,14 @@
 import random
+from collections import Counter
+from dataclasses import replace
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clerkwork.llm.language_id import drop_unidentified, identify_languages, train_language_identifier
+from clerkwork.llm.batches import scramble
+from clerkwork.llm.language_id import drop_unidentified, identify_languages, train_language_identifier, training_runs
 from clerkwork.llm.queries import corpus_table, language_predictions
 from tests.llm.corpora import SYLLABLES, documents, prose
 from tests.support import assert_rows
@@ -28,6 +33,54 @@ def test_held_out_texts_are_identified_even_in_the_rarest_language(spark, model)
     assert predictions.where(~F.col("score").between(0, 1)).isEmpty()
 
 
+def test_scores_equal_a_plain_average_of_subword_embeddings(spark, model):
+    draw = random.Random(3)
+    rows = [(doc_id, f"{prose(draw, 2, 'aa')} {prose(draw, 1, 'bb')} {prose(draw, 1, 'cc')}") for doc_id in range(40)]
+    for (_, text), found in zip(rows, sorted(identify_languages(documents(spark, rows), model).collect()), strict=True):
+        marked = [f"<{word}>".encode() for word in text.split()]
+        parts = [word[at : at + size] for word in marked for size in range(1, 6) for at in range(len(word) - size + 1)]
+        buckets = scramble(np.array([int.from_bytes(part, "little") for part in parts], np.uint64))
+        logits = model.embeddings[buckets % len(model.embeddings)].mean(axis=0, dtype=float) @ model.output
+        odds = np.exp(logits * model.sharpness * len(parts) / (len(parts) + model.half_length))
+        assert found.lang_pred == model.languages[odds.argmax()]
+        assert found.score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+
+def test_an_epoch_covers_every_word_and_gives_each_language_as_many_runs():
+    first_words, n_words, labels = np.array([0, 100_000, 100_050]), np.array([90_000, 1, 300]), np.array([0, 0, 1])
+    runs = training_runs(first_words, n_words, labels, np.random.default_rng(0)).tolist()
+    seen = Counter((word, label) for start, size, label in runs for word in range(start, start + size))
+    texts = zip(first_words, n_words, labels, strict=True)
+    assert set(seen) == {(word, label) for start, size, label in texts for word in range(start, start + size)}
+    assert {times for (_, label), times in seen.items() if label == 0} == {1}
+    assert sum(label for *_, label in runs) * 2 == len(runs)
+
+
+def test_scores_are_calibrated_when_a_fifth_of_the_labels_are_wrong(spark):
+    draw = random.Random(4)
+    pairs = draw.choices([("aa", "aa"), ("bb", "bb"), ("aa", "bb"), ("bb", "aa")], [4, 4, 1, 1], k=5000)
+    rows = [(doc_id, prose(draw, 20, written), lang) for doc_id, (written, lang) in enumerate(pairs)]
+    noisy = train_language_identifier(documents(spark, rows[:4000]))
+    found = identify_languages(documents(spark, rows[4000:]), noisy).collect()
+    accuracy = np.mean([row.lang_pred == rows[row.doc_id][2] for row in found])
+    assert accuracy > 0.75 and np.mean([row.score for row in found]) == pytest.approx(accuracy, abs=0.06)
+
+
+def test_of_equally_likely_languages_the_first_is_named_and_rejected(spark, model):
+    undecided = replace(model, output=np.zeros_like(model.output))
+    found = identify_languages(documents(spark, [(1, "schung")]), undecided).first()
+    assert found[1:] == ("aa", pytest.approx(1 / 3), False)
+
+
+def test_held_out_labels_teach_nothing(spark, folder):
+    rows = labelled(5, 90)
+    held_out = [crc32(str(doc_id).encode()) % 3 == 1 for doc_id, *_ in rows]
+    docs = documents(spark, [(doc_id, text, "zz" if held_out[doc_id] else lang) for doc_id, text, lang in rows])
+    docs.write.parquet(folder("corpus/documents.parquet"))
+    found = language_predictions(spark, folder("corpus")).select("doc_id", "held_out", "lang_pred")
+    assert_rows(found, [(doc_id, held_out[doc_id], lang) for doc_id, _, lang in rows])
+
+
 def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     draw = random.Random(2)
     text = f"{prose(draw, 3000, 'aa')} {prose(draw, 200_000, 'cc')}"
