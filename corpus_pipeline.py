@@ -2,15 +2,17 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
 return the columns of ``docs``. A table without rows passes through every stage. What a stage does with
-nulls and repeated rows is said in its operator's module.
+nulls, ties and repeated rows is said in its operator's module. Texts are read whole, however long, and
+extra columns pass through whatever their names.
 """
 
+import warnings
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.llm.exact_dedup import drop_exact_duplicates
-from clerkwork.llm.language_id import drop_unidentified, train_language_identifier
+from clerkwork.llm.language_id import drop_unidentified, has_letter, train_language_identifier
 from clerkwork.llm.mixing import mix
 from clerkwork.llm.near_dedup import drop_near_duplicates
 from clerkwork.llm.queries import TARGET_MIXTURE, corpus_table
@@ -23,8 +25,18 @@ MIXTURE = replace(TARGET_MIXTURE, corpus_share=0.8, max_epochs=1)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that the model rejects."""
-    return drop_unidentified(spread(docs), train_language_identifier(docs))
+    """Learn the languages from the labelled documents, and drop those that the model rejects.
+
+    A null ``lang`` becomes the predicted one, so that mixing weighs the document by it. Without any labelled
+    text nothing can be learned: the stage then warns, and drops only the texts that have no letter.
+    """
+    model = train_language_identifier(docs)
+    if model.languages:
+        return drop_unidentified(spread(docs), model, fill_lang=True)
+    readable = docs.where(has_letter())
+    if not readable.isEmpty():
+        warnings.warn("no text has a language label, so every text with a letter is kept", stacklevel=2)
+    return readable
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
