@@ -10,7 +10,7 @@ from clerkwork.llm.language_id import identify_languages, train_language_identif
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
 from clerkwork.llm.mixing import Mixture, mix, word_count
 from clerkwork.llm.near_dedup import near_duplicates
-from clerkwork.llm.repeats import remove_repeats
+from clerkwork.llm.repeats import remove_repeats, repeat_groups
 from clerkwork.llm.tokenization import encode_documents
 from clerkwork.llm.url_filter import ALLOW, BLOCK, judge_urls
 from clerkwork.operators.partitions import spread
@@ -68,6 +68,18 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of the maximal passages of 50 bytes or more that documents share."""
+    return repeat_groups(spread(corpus_table(spark, data_dir))).select(
+        F.sha2("passage", 256).alias("passage_sha256"),
+        F.length("passage").cast("long").alias("n_bytes"),
+        "n_occurrences",
+        "first_doc_id",
+        "doc_id",
+        "start",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 85 percent of their five-word shingles."""
     return near_duplicates(spread(corpus_table(spark, data_dir)), percent=85)

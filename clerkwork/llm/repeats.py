@@ -30,10 +30,12 @@ from clerkwork.llm.batches import (
     flat_bytes,
     groups_of,
     list_array,
+    offsets_of,
     ranges,
     run_starts,
     whole_groups,
 )
+from clerkwork.llm.passages import maximal_passages
 from clerkwork.llm.suffix_arrays import (
     SHORTEST_REPEAT,
     Repeats,
@@ -82,10 +84,12 @@ def remove_repeats(
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs: int = HOT_ANCHOR_DOCS) -> DataFrame:
-    """Every occurrence of every maximal repeat that spans documents: ``passage, doc_id, start``.
+    """Maximal repeats with all their occurrences: ``passage, n_occurrences, first_doc_id, doc_id, start``.
 
-    A repeat ends where its occurrences differ or where its anchor changes, so a long one is reported as
-    a chain of overlapping passages. Each passage also has its ``n_occurrences`` and ``first_doc_id``.
+    Each string of ``min_length`` bytes that two documents share is extended both ways for as long as all
+    its occurrences agree, and each passage so found is one group. A more frequent passage inside a longer
+    one is a group too. A repeat that consists only of more frequent strings is told by their groups, so
+    there are never more rows than bytes. Rows that repeat both id and text count once.
     """
     (occurrences,) = _shared_segments(docs, min_length, hot_anchor_docs, passes=1, combine=False)
     occurrences = stored(occurrences, "segments").withColumn("start", F.explode("starts"))
@@ -93,16 +97,15 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs
         F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
     members = _by_anchor(distinct).mapInArrow(
-        partial(_group_members, min_length),
-        "segment binary, offset int, length int, n_occurrences long, first_doc_id long",
+        partial(_group_members, min_length), "segment binary, offset int, length int"
     )
-    return attach(occurrences.select("segment", "doc_id", "start"), members, ["segment"]).select(
-        F.substring("segment", F.col("offset") + 1, F.col("length")).alias("passage"),
-        "n_occurrences",
-        "first_doc_id",
+    pieces = attach(occurrences.drop("length"), stored(members, "repeats"), ["segment"]).select(
+        F.substring("segment", F.col("offset") + 1, F.col("length")).alias("piece"),
         "doc_id",
+        "version",
         (F.col("start") + F.col("offset")).cast("long").alias("start"),
     )
+    return maximal_passages(pieces, _texts(docs))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -267,17 +270,23 @@ def _later_spans(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _group_members(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of the repeats that span documents and hold all occurrences of one of their windows."""
     for rows in whole_groups(batches, "anchor"):
         repeats = _repeats_among(rows, rows["n"].to_numpy() > 1, min_length)
+        n_occurrences = _per_group(np.add, rows["n"].to_numpy(), repeats)
+        offsets, n_windows = flat_bytes(rows["segment"])[1], repeats.length - min_length + 1
+        windows = ranges(offsets[repeats.segment] + repeats.offset, n_windows)
+        frequency = np.zeros(offsets[-1], np.int64)
+        np.maximum.at(frequency, windows, np.repeat(n_occurrences, n_windows))
+        has_own_window = np.minimum.reduceat(frequency[windows], offsets_of(n_windows)[:-1]) == n_occurrences
         first = _per_group(np.minimum, rows["first"].to_numpy(), repeats)
+        last = _per_group(np.maximum, rows["last"].to_numpy(), repeats)
         members = {
             "segment": rows["segment"].take(repeats.segment),
             "offset": repeats.offset.astype(np.int32),
             "length": repeats.length.astype(np.int32),
-            "n_occurrences": _per_group(np.add, rows["n"].to_numpy(), repeats),
-            "first_doc_id": first,
         }
-        yield pa.record_batch(members).filter(first < _per_group(np.maximum, rows["last"].to_numpy(), repeats))
+        yield pa.record_batch(members).filter(has_own_window & (first < last))
 
 
 def _repeats_among(distinct: pa.RecordBatch, recurring: np.ndarray, min_length: int) -> Repeats:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clerkwork.llm.batches import flat_bytes
-from clerkwork.llm.queries import repeated_passage_removal
+from clerkwork.llm.queries import repeated_passage_removal, repeated_passages
 from clerkwork.llm.repeats import remove_repeats, repeat_groups
 from clerkwork.llm.suffix_arrays import cut_segments, maximal_repeats
 from tests.llm.corpora import documents, prose
@@ -83,6 +83,51 @@ def test_groups_list_every_occurrence_and_cover_every_shared_window(spark):
         assert found == {(doc, start) for doc, start in places[passage[:50]] if texts[doc].startswith(passage, start)}
 
 
+def groups_by_brute_force(rows):
+    places = defaultdict(list)
+    for doc_id, text in sorted({(doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None}):
+        for start in range(len(text) - 49):
+            places[text[start : start + 50]].append((doc_id, text, start))
+
+    def agree(found, shift):
+        seen = {text[start + shift] if 0 <= start + shift < len(text) else None for _, text, start in found}
+        return len(seen) == 1 and None not in seen
+
+    groups = {}
+    for found in (found for found in places.values() if found[0][0] != found[-1][0]):
+        first_doc_id, text, at = found[0]
+        if agree(found, -1) and len(places[text[at - 1 : at + 49]]) == len(found):
+            continue
+        left, right = 0, 50
+        while agree(found, left - 1):
+            left -= 1
+        while agree(found, right):
+            right += 1
+        passage = text[at + left : at + right]
+        groups[passage] = [(len(found), first_doc_id, doc_id, start + left) for doc_id, _, start in found]
+    return [(passage, *member) for passage, members in groups.items() for member in members]
+
+
+@pytest.mark.parametrize("hot_anchor_docs", [4096, 2])
+def test_a_long_repeat_is_one_group_whether_or_not_it_is_hot(spark, hot_anchor_docs):
+    passage = random.Random(5).randbytes(500).hex()
+    rows = [*corpus(), (90, f"<{passage}>"), (91, f"[{passage}] {passage}"), (92, passage[300:700])]
+    found = repeat_groups(documents(spark, rows), hot_anchor_docs=hot_anchor_docs).collect()
+    assert sorted((bytes(row.passage), *row[1:]) for row in found) == sorted(groups_by_brute_force(rows))
+    assert sorted(row[3:] for row in found if row.passage == passage.encode()) == [(90, 1), (91, 1), (91, 1003)]
+
+
+def test_the_passages_of_the_small_corpora_equal_brute_force(spark, tables):
+    tables.add_view("documents")
+    groups = groups_by_brute_force(tables.rows("SELECT doc_id, text FROM documents"))
+    expected = [(hashlib.sha256(passage).hexdigest(), len(passage), *rest) for passage, *rest in groups]
+    assert_rows(repeated_passages(spark, tables.path), expected)
+
+
+def test_a_table_without_repeats_has_no_groups(spark):
+    assert repeat_groups(documents(spark, [(1, None), (2, ""), (3, "y" * 400)])).collect() == []
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text("ab", min_size=3, max_size=9), min_size=2, max_size=5, unique=True))
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(strings):
