@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each cell.
 
-The centroids are fitted on a bounded sample. Every vector then joins its nearest cell and each cell
-whose border is close, so that neighbours on two sides of a border still meet. A cell is cut into
-blocks of bounded size, and a task multiplies two blocks. It returns counts and spanning links, never
-the pairs. Identical vectors are compared once, however many rows hold them.
+Every vector joins its nearest cell and each cell whose border is close, so that neighbours on two sides
+of a border still meet. Crowded cells are split again (see ``vector_cells``), so their number grows with
+the table. A cell is cut into blocks of bounded size, and a task multiplies two blocks. It returns counts
+and spanning links, never the pairs. Identical vectors are compared once, however many rows hold them.
 
 Cosines are computed in double precision, and no pair below the threshold is linked; ``measure_recall``
 tells how many above it are found. Vectors are compared within their length, and each length has its own
@@ -13,7 +13,6 @@ share an id count as separate vectors. An empty table gives no rows, and other c
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.llm.batches import cuts_by_weight, groups_of, list_array, local_components, offsets_of
+from clerkwork.llm.batches import groups_of, local_components
 from clerkwork.llm.tables import stored
+from clerkwork.llm.vector_cells import SAMPLE_COMPONENTS, CellShape, assign_cells, in_parts, unit_rows
 from clerkwork.operators.graph import connected_components
 from clerkwork.operators.joins import attach
 from clerkwork.schemas import BIGINT, schema_of
@@ -34,11 +34,6 @@ BLOCK_SIZE = 1024
 # How near a border counts as close, in standard deviations of a linked pair's step across it.
 BORDER_REACH = 1.5
 
-# The sample has at most this many components in all, and at least 16 vectors for each centroid.
-SAMPLE_COMPONENTS = 1 << 22
-_ITERATIONS = 8
-_PRODUCTS_AT_ONCE = 1 << 21
-
 _FOUND = schema_of(node=BIGINT, n_links=BIGINT, lowest=BIGINT)
 
 
@@ -48,27 +43,23 @@ def embedding_duplicates(
     cell_size: int = CELL_SIZE,
     block_size: int = BLOCK_SIZE,
     border_reach: float = BORDER_REACH,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """From ``vec_id, embedding``, one row per input row: ``vec_id, n_links, component_id, kept``.
 
     ``n_links`` counts the other vectors linked directly, and the smallest id of each group is kept.
+    The centroids of a cell are fitted on a sample of at most ``sample_components`` numbers.
     """
     rows, points = _distinct_points(vectors)
-    # A length with too few vectors for two cells needs no centroids.
-    crowded = points.groupBy("size").count().where(F.col("count") >= 2 * cell_size).collect()
-    centroids = {size: _fit_centroids(points, size, n_points, cell_size, threshold) for size, n_points in crowded}
-    centroids = vectors.sparkSession.sparkContext.broadcast(centroids)
-    placed = points.select("node", "copies", "size", "vector").mapInArrow(
-        partial(_assign_cells, centroids, threshold, border_reach),
-        "node long, copies long, size int, vector array<double>, cells array<int>",
-    )
-    members = stored(placed, "cells").withColumn("cell", F.explode("cells"))
-    blocks = members.groupBy("size", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    cells = assign_cells(points, CellShape(threshold, cell_size, border_reach, sample_components))
+    blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    cells = cells.groupBy("node").agg(F.collect_list("cell").alias("cells"))
+    members = attach(points.select("node", "copies", "vector"), cells, ["node"]).withColumn("cell", F.explode("cells"))
     tiles = (
-        attach(members, blocks, ["size", "cell"])
+        attach(members, blocks, ["cell"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.xxhash64("size", "cell", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("tile", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")))
     )
     found = (
         tiles.repartition("tile")
@@ -107,7 +98,7 @@ def measure_recall(vectors: DataFrame, result: DataFrame, threshold: float = THR
     for block in range(n_blocks):
         part = queries.where(F.pmod(F.xxhash64("vector"), F.lit(n_blocks)) == block).toArrow()
         if len(part):
-            units = {size: _unit_rows(same["vector"]) for size, same in _by_length(part.combine_chunks().to_batches())}
+            units = {size: unit_rows(same["vector"]) for size, same in _by_length(part.combine_chunks().to_batches())}
             shared = vectors.sparkSession.sparkContext.broadcast(units)
             counts = points.mapInArrow(partial(_count_matches, shared, threshold), "matches long")
             true_links += counts.agg(F.sum("matches")).first()[0]
@@ -131,42 +122,6 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, stored(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
 
-def separate_seeds(seeds: np.ndarray, threshold: float) -> np.ndarray:
-    """The unit vectors that are not within twice a link's angle of an earlier one.
-
-    Borders cannot part a crowd of near copies. With many centroids inside it, each of its vectors would
-    join nearly all their cells, and the whole crowd would be compared once in each.
-    """
-    closest = 2 * threshold**2 - 1
-    return seeds[[not (seeds[:at] @ seed >= closest).any() for at, seed in enumerate(seeds)]]
-
-
-def _fit_centroids(points: DataFrame, dimensions: int, n_points: int, cell_size: int, threshold: float) -> np.ndarray:
-    points, sample_rows = points.where(F.col("size") == dimensions), max(1, SAMPLE_COMPONENTS // dimensions)
-    draw = F.pmod("key.half0", F.lit(n_points))
-    sample = points.where(draw < sample_rows).select("key.half1", "vector").limit(2 * sample_rows).toArrow()
-    sample = _unit_rows(sample.sort_by("half1")["vector"].combine_chunks()[:sample_rows])
-    seeds = sample[: max(1, min(n_points // cell_size, len(sample) // 16, 4 * isqrt(n_points)))]
-    centroids = separate_seeds(seeds, threshold)
-    for _ in range(_ITERATIONS):
-        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _in_parts(sample, len(centroids))])
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.where(lengths > 0, sums / np.maximum(lengths, 1e-300), centroids)
-    return centroids
-
-
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _in_parts(rows, products_per_row: int) -> Iterator:
-    return (rows[start:stop] for start, stop in cuts_by_weight(np.full(len(rows), products_per_row), _PRODUCTS_AT_ONCE))
-
-
 def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         sizes = batch["size"].to_numpy()
@@ -174,28 +129,13 @@ def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
             yield size, batch.filter(pa.array(sizes == size))
 
 
-def _assign_cells(
-    centroids: Broadcast, threshold: float, border_reach: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A vector's distance from the border between two cells is its lead over the distance of their centroids."""
-    for size, batch in _by_length(batches):
-        centres = centroids.value.get(size, np.eye(1, size))
-        margin = border_reach * sqrt((2 - 2 * threshold) / size)
-        for part in _in_parts(batch, len(centres)):
-            closeness = _unit_rows(part["vector"]) @ centres.T
-            apart = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0))
-            near = closeness.max(axis=1, keepdims=True) - closeness <= margin * apart
-            cells = list_array(np.nonzero(near)[1].astype(np.int32), offsets_of(near.sum(axis=1)))
-            yield part.append_column("cells", cells)
-
-
 def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node's links in a tile, and the lowest node they reach. A pair counts only in its first common cell."""
     for group in groups_of(batches, "tile"):
         tile = pa.concat_batches(list(group))
         block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
         left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-        units = _unit_rows(tile["vector"])
+        units = unit_rows(tile["vector"])
         linked = units[left] @ units[right].T >= threshold
         if block[0] == other[0]:
             linked = np.triu(linked, 1)
@@ -220,6 +160,6 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
 def _count_matches(queries: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for size, batch in _by_length(batches):
         asked = queries.value.get(size, np.zeros((0, size)))
-        for part in _in_parts(batch, len(asked)):
-            matches = (_unit_rows(part["vector"]) @ asked.T >= threshold).sum(axis=1)
+        for part in in_parts(batch, len(asked)):
+            matches = (unit_rows(part["vector"]) @ asked.T >= threshold).sum(axis=1)
             yield pa.record_batch({"matches": [int(matches @ part["copies"].to_numpy())]})

@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clerkwork.llm.embedding_dedup import embedding_duplicates, measure_recall, separate_seeds
+from clerkwork.llm.embedding_dedup import embedding_duplicates, measure_recall
 from clerkwork.llm.queries import corpus_table, embedding_duplicate_groups
+from clerkwork.llm.tables import stored
+from clerkwork.llm.vector_cells import CROWDED, CellShape, assign_cells, separate_seeds
 from tests.llm.corpora import smallest_reachable
 from tests.support import assert_rows, frame
 
@@ -61,6 +64,33 @@ def test_recall_for_pairs_just_within_the_threshold(spark):
     assert measure_recall(vectors, result) == pytest.approx(found[::20, 1].sum() / truth[::20, 1].sum())
 
 
+def cell_sizes(spark, matrix, shape):
+    points = spark.createDataFrame(pa.table({"node": np.arange(len(matrix)), "vector": list(matrix)}))
+    cells = assign_cells(stored(points, "points"), shape).toPandas()
+    assert cells.node.nunique() == len(matrix)
+    return cells.cell.value_counts()
+
+
+def test_cells_stay_small_when_one_sample_gives_too_few_centroids(spark):
+    matrix = np.random.default_rng(1).normal(size=(4000, 768))
+    sizes = cell_sizes(spark, matrix, CellShape(0.95, 16, 1.5, sample_components=768 * 16 * 24))
+    assert len(sizes) > 24 and sizes.max() < CROWDED * 16
+
+
+def test_a_crowd_that_no_border_can_part_stays_one_cell(spark):
+    matrix = 1 + 0.05 * np.random.default_rng(2).normal(size=(600, 32))
+    assert cell_sizes(spark, matrix, CellShape(0.95, 8, 1.5)).tolist() == [600]
+
+
+def test_several_levels_of_cells_keep_the_recall_and_count_no_link_twice(spark):
+    matrix = near_threshold(2500, 64)
+    vectors = table(spark, enumerate(matrix.tolist()))
+    result = embedding_duplicates(vectors, cell_size=16, sample_components=64 * 16 * 24)
+    found, truth = np.array(sorted(result.select("vec_id", "n_links").collect())), np.array(by_brute_force(matrix))
+    assert (found[:, 1] <= truth[:, 1]).all()
+    assert found[truth[:, 1] == 1, 1].mean() > 0.95
+
+
 def test_a_crowd_of_near_copies_seeds_only_one_cell():
     random = np.random.default_rng(3)
     seeds = random.normal(size=(90, 64))
