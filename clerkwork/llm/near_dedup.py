@@ -6,6 +6,7 @@
 3. Posted nodes are dealt into blocks of bounded size, likely partners together. A task compares a block
    with itself and with visitors: the lists give the sketches' overlaps, the estimate from the union
    sketch filters, and the exact Jaccard similarity decides. Only spanning links leave the task.
+   The visitors of a much visited block are dealt over several tasks, each with a copy of the block.
 4. First each list's most central node visits the list's other blocks. That joins even a huge group of
    copies in linear work. Then the nodes that it did not reach visit them too, so no link is left out.
 
@@ -29,7 +30,7 @@ from clerkwork.llm.batches import MB, by_text_size, cuts_by_weight, groups_of, l
 from clerkwork.llm.shingles import PairTest, Sets, least_overlap, shingle_sets
 from clerkwork.llm.tables import doc_id, stored, whole_row, whole_text
 from clerkwork.operators.graph import connected_components
-from clerkwork.operators.joins import attach
+from clerkwork.operators.joins import attach, attach_checked
 
 PERCENT = 80
 SHINGLE_WORDS = 5
@@ -147,9 +148,8 @@ def _posted_nodes(sets: DataFrame, percent: int, sketch_size: int, block_size: i
 def _links(nodes: DataFrame, members: DataFrame, test: PairTest, block_size: int) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the nodes that verified links connect."""
 
-    def compare(hosts: DataFrame, visitors: DataFrame, among_hosts: bool) -> DataFrame:
-        columns = "block", "name", "shingles"
-        rows = hosts.select(*columns, F.lit(False).alias("visitor")).union(visitors.select(*columns, F.lit(True)))
+    def compare(hosts: DataFrame, visits: DataFrame, among_hosts: bool) -> DataFrame:
+        rows = deal_visitors(hosts, visits, shingles, block_size)
         rows = rows.repartition("block").sortWithinPartitions("block", "visitor")
         return stored(rows.mapInArrow(partial(_link_blocks, test, block_size, among_hosts), "a long, b long"), "links")
 
@@ -159,8 +159,8 @@ def _links(nodes: DataFrame, members: DataFrame, test: PairTest, block_size: int
     nodes, shingles = nodes.select("node", "block", "posted"), members.drop("block")
     lists = postings(nodes).groupBy("value").agg(F.min("node").alias("leader"), F.min_by("block", "node").alias("own"))
     visits = attach(postings(nodes), lists, ["value"]).where(F.col("block") != F.col("own"))
-    visitors = attach(visits.select(F.col("leader").alias("node"), "block").distinct(), shingles, ["node"])
-    first = compare(*(side.withColumnRenamed("node", "name") for side in (members, visitors)), among_hosts=True)
+    visits = visits.select(F.col("leader").alias("node"), F.col("leader").alias("name"), "block")
+    first = compare(members.withColumnRenamed("node", "name"), stored(visits.distinct(), "visits"), among_hosts=True)
 
     # Nodes of the same name are connected already. Of two that are not, one at least differs from the leader.
     names = attach(nodes, first.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("name")), ["node"], "left")
@@ -175,8 +175,24 @@ def _links(nodes: DataFrame, members: DataFrame, test: PairTest, block_size: int
     )
     visits = stored(visits.distinct(), "visits")
     hosts = attach(names.drop("posted"), visits.select("block").distinct(), ["block"])
-    second = compare(*(attach(side, shingles, ["node"]) for side in (hosts, visits)), among_hosts=False)
-    return first.union(second)
+    return first.union(compare(attach(hosts, shingles, ["node"]), visits, among_hosts=False))
+
+
+def deal_visitors(hosts: DataFrame, visits: DataFrame, shingles: DataFrame, block_size: int) -> DataFrame:
+    """Rows ``block, name, shingles, visitor``, with a copy of a block for each ``block_size`` of its visitors.
+
+    ``hosts`` has ``block, name, shingles``. The stored ``visits`` have ``block, name`` and a ``node`` of ``shingles``.
+    """
+    shares = visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("shares"))
+    crowded = stored(shares.where(F.col("shares") > 1), "crowded-blocks")
+
+    def dealt(side: DataFrame, share: Column, visitor: bool) -> DataFrame:
+        side = attach_checked(side, crowded, ["block"], "left").fillna(1, ["shares"]).withColumn("share", share)
+        block = F.xxhash64("block", "share").alias("block")
+        return side.select(block, "name", "shingles", F.lit(visitor).alias("visitor"))
+
+    copies = dealt(hosts, F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)), visitor=False)
+    return copies.union(dealt(attach(visits, shingles, ["node"]), F.pmod(F.xxhash64("node"), "shares"), visitor=True))
 
 
 def _sketch(shingle_words: int, sketch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +213,7 @@ def _link_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Per block, edges from names to the lowest name they are found to be connected with.
 
-    The hosts of a block come first and stay in memory; its visitors, however many, stream past them.
+    The hosts of a block come first and stay in memory; its visitors stream past them.
     """
     for block in groups_of(batches, "block"):
         sides = groupby(_portions(block, block_size), lambda part: part["visitor"][0].as_py())

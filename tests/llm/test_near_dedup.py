@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clerkwork.llm.near_dedup import drop_near_duplicates, near_duplicates
+from clerkwork.llm.near_dedup import deal_visitors, drop_near_duplicates, near_duplicates
 from clerkwork.llm.queries import near_duplicate_groups
 from clerkwork.llm.shingles import PairTest, shingle_sets
 from tests.llm.corpora import documents, prose, smallest_reachable, tokens_of, words
@@ -70,6 +70,15 @@ def test_a_block_comparison_finds_exactly_the_similar_pairs():
     assert set(zip(left.tolist(), right.tolist(), strict=True)) == expected
 
 
+def test_the_visitors_of_a_hot_block_are_split_and_each_meets_all_its_hosts(spark):
+    hosts = spark.range(20).selectExpr("id % 2 AS block", "id AS name", "array(id) AS shingles")
+    visits = spark.range(100, 5100).selectExpr("0L AS block", "id AS name", "id AS node")
+    rows = deal_visitors(hosts, visits, visits.selectExpr("node", "array(node) AS shingles"), 100).toPandas()
+    n_hosts, n_visitors = (rows[rows.visitor == side].block.value_counts() for side in (False, True))
+    assert n_hosts.tolist() == [10] * 51 and set(n_visitors.index) < set(n_hosts.index)
+    assert n_visitors.sum() == 5000 and n_visitors.max() < 150
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     draw = random.Random(4)
     first, second = prose(draw, 80), prose(draw, 80)
