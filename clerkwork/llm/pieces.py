@@ -123,6 +123,7 @@ class Encoder:
         """The ids on the path of highest score. Of equal paths, that with the longer last piece wins."""
         moves, fail, first_output, outputs = self._moves, self._fail, self._first_output, self._outputs
         step_score, known = self._step_score, self.vocabulary.ids
+        unbeatable = 0.0 if self.vocabulary.is_bpe else inf
         best, last = [0.0], [None]
         state = 0
         for end, character in enumerate(text, 1):
@@ -131,7 +132,7 @@ class Encoder:
             state = moves[state].get(character, 0)
             top, choice = -inf, None
             match = first_output[state]
-            while match:
+            while match and top < unbeatable:
                 piece, length, ceiling, match = outputs[match]
                 before = best[end - length]
                 if before + ceiling > top and (score := before + step_score(last[end - length], piece)) > top:
