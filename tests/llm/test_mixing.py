@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clerkwork.llm.mixing import Mixture, leaf_budgets, mix
+from clerkwork.llm.mixing import LEVELS, Mixture, leaf_budgets, mix
+from clerkwork.llm.queries import TARGET_MIXTURE, source_mix
 from clerkwork.schemas import BIGINT, TEXT, schema_of
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, tokens_of
 from tests.support import assert_rows, frame
 
 SIZES = schema_of(domain=TEXT, lang=TEXT, source=TEXT, tokens=BIGINT)
@@ -37,6 +38,51 @@ def test_budgets_go_to_siblings_before_ancestors(spark, settings, expected):
     assert_rows(budgets.select("source", "budget"), expected.items())
 
 
+def plain_budgets(capacities, budget, weights, depth=0):
+    """Unrounded budgets of leaves: share out by weight, cap those that run out, and share out the rest again."""
+    if depth == len(LEVELS):
+        return dict.fromkeys(capacities, budget)
+    below = defaultdict(dict)
+    for leaf, capacity in capacities.items():
+        below[leaf[depth]][leaf] = capacity
+    waiting, shares = {child: weights.get(LEVELS[depth], {}).get(child, 1) for child in below}, {}
+    while waiting:
+        per_weight = (budget - sum(shares.values())) / sum(waiting.values())
+        short = [child for child in waiting if sum(below[child].values()) < per_weight * waiting[child]]
+        for child in short or list(waiting):
+            shares[child] = min(sum(below[child].values()), per_weight * waiting.pop(child))
+    parts = (plain_budgets(below[child], share, weights, depth + 1) for child, share in shares.items())
+    return {leaf: share for part in parts for leaf, share in part.items()}
+
+
+def test_the_budgets_of_a_random_tree_equal_repeated_redistribution(spark):
+    draw = random.Random(9)
+    sizes = {(draw.choice("abcd"), draw.choice("wxyz"), f"s{n}"): int(10 ** draw.uniform(1, 6)) for n in range(80)}
+    weights = {level: {leaf[depth]: draw.randint(1, 9) for leaf in sizes} for depth, level in enumerate(LEVELS)}
+    mixture = Mixture(weights=weights, tokens=sum(sizes.values()) * 2 // 3, max_epochs=1)
+    budgets = leaf_budgets(frame(spark, [(*leaf, size) for leaf, size in sizes.items()], SIZES), mixture)
+    found = {tuple(row[level] for level in LEVELS): row.budget for row in budgets.collect()}
+    assert found == pytest.approx(plain_budgets(sizes, mixture.tokens, weights), abs=len(LEVELS))
+    assert sum(found.values()) == mixture.tokens
+
+
+def test_the_query_gives_each_leaf_its_budget_to_within_one_document(spark, tables):
+    tables.add_view("documents")
+    sizes, taken = defaultdict(list), Counter()
+    for text, lang, source in tables.rows("SELECT text, lang, source FROM documents"):
+        sizes[TARGET_MIXTURE.domains.get(source, "other"), lang, source].append(len(tokens_of(text)))
+    for row in source_mix(spark, tables.path).collect():
+        taken[row.domain, row.lang, row.source] += row.n_tokens
+    capacities = {leaf: sum(own) * TARGET_MIXTURE.max_epochs for leaf, own in sizes.items()}
+    for leaf, budget in plain_budgets(capacities, sum(map(sum, sizes.values())), TARGET_MIXTURE.weights).items():
+        assert -len(LEVELS) <= taken[leaf] - budget <= max(sizes[leaf]) + len(LEVELS)
+
+
+def test_a_text_longer_than_its_budget_is_taken_whole(spark):
+    selected = mix(documents(spark, [(1, "w " * 500_000, "en", "s")]), Mixture(tokens=10))
+    assert_rows(selected.select(F.length("row.text"), "epoch"), [(1_000_000, 0)])
+
+
 def test_each_leaf_takes_whole_epochs_and_then_a_prefix_of_its_seeded_order(spark):
     draw = random.Random(8)
     sources = ["hot"] * 3000 + ["small"] * 200 + [None] * 30
