@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clerkwork.llm.tables import doc_id, stored, whole_row, whole_text
+from clerkwork.operators.joins import attach, match_keys
 
 # No digest with more than one row in COUNTERS + 1 is shuffled, and at most COUNTERS winners are broadcast.
 COUNTERS = 16_384
@@ -45,10 +46,22 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    winners = frequent_digests(stored(docs.select(doc_id(), _digest()), "digests"), counters)
-    contenders = _with_winners(docs.select(whole_row(), doc_id(), _digest()), winners).where(~_is_beaten())
-    return contenders.withColumn("place", _place_in_group()).where(F.col("place") == 1).select("row.*")
+    """The rows of ``docs`` that stay, with all their columns.
+
+    All is decided on digests, and rows are then picked by id. A text is hashed a second time only if its
+    id is shared by a row that stays and one that goes.
+    """
+    verdicts = stored(exact_duplicates(docs, counters).select("doc_id", "digest", "kept"), "verdicts")
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("any_stays"))
+    losing = stored(per_id.where(~F.col("all_stay")), "losing-ids")
+    kept = match_keys(docs.select(whole_row(), doc_id()), losing.select("doc_id"), "left_anti").select("row.*")
+    divided = losing.where("any_stays").select("doc_id")
+    if divided.isEmpty():
+        return kept
+    disputed = match_keys(docs.select(whole_row(), doc_id(), "text"), divided, "left_semi")
+    staying = verdicts.where("kept").drop("kept")
+    chosen = attach(disputed.select("row", "doc_id", _digest()), staying, staying.columns, "left_semi")
+    return kept.union(chosen.dropDuplicates(["digest"]).select("row.*"))
 
 
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:

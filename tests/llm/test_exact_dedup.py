@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from clerkwork.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, frequent_digests
 from clerkwork.llm.queries import exact_duplicate_groups
 from clerkwork.llm.sql import EXACT_DUPLICATE_GROUPS_SQL
+from clerkwork.operators import joins
 from tests.llm.corpora import documents
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 ROWS = [
     *((100 + number, "hot \t text" if number % 2 else "hot text") for number in range(60)),
@@ -43,6 +44,21 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id"), [row[:1] for row in by_brute_force(ROWS) if row[3]])
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    staying = [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e")]
+    going = [(2, "a"), (2, "b"), (4, "a"), (4, "b"), (None, "a"), (None, "e")]
+    assert_rows(drop_exact_duplicates(documents(spark, staying + going)).select("doc_id", "text"), staying)
+
+
+def test_no_text_is_shuffled_or_hashed_again_while_the_losing_ids_are_few(spark, folder):
+    documents(spark, [(number, f"text {number % 5}") for number in range(20)]).write.parquet(folder("docs"))
+    kept = drop_exact_duplicates(spark.read.parquet(folder("docs")))
+    assert "Exchange hashpartitioning" not in plan_of(kept) and "sha2" not in plan_of(kept)
+    assert_rows(kept.select("doc_id"), [(number,) for number in range(5)])
+
+
 def test_exactly_the_heavy_hitters_are_broadcast(spark):
     values = ["heavy"] * 900 + ["middling"] * 400 + ["light"] * 100 + [f"rare {number}" for number in range(1600)]
     random.Random(0).shuffle(values)
