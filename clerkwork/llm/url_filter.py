@@ -13,16 +13,17 @@ null path fits every path. Addresses are read whole, however long, and repeated
 table gives no rows, and other columns never clash.
 """
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.llm.batches import groups_of
+from clerkwork.llm.batches import groups_of, ranges
 from clerkwork.llm.tables import shuffle_partitions, stored
 from clerkwork.operators.joins import attach
 
@@ -31,6 +32,8 @@ ALLOW, BLOCK = "allow", "block"
 _ADDRESS = "://([^/?#]*)([^?#]*)"
 _SAMPLED_PER_RANGE = 50
 _BOUNDARY_BYTES = 256
+_POSITION = pa.schema({"key": pa.binary(), "salt": pa.int64()})
+_POSITION_ORDER = [(name, "ascending") for name in _POSITION.names]
 _ENTRY = "key binary, salt long, host string, path string, verdict string"
 
 
@@ -88,8 +91,8 @@ def _range_join(probes: DataFrame, rules: DataFrame) -> DataFrame:
     entries, n_ranges = stored(entries, "url-keys"), shuffle_partitions(probes)
     drawn = entries.select(F.substring("key", 1, _BOUNDARY_BYTES), "salt").toDF("key", "salt")
     drawn = drawn.orderBy(F.xxhash64("key", "salt")).limit(n_ranges * _SAMPLED_PER_RANGE)
-    sample = sorted((bytes(key), salt) for key, salt in drawn.collect())
-    boundaries = [sample[len(sample) * step // n_ranges] for step in range(1, n_ranges) if sample]
+    sample = drawn.toArrow().cast(_POSITION).sort_by(_POSITION_ORDER)
+    boundaries = sample.take(len(sample) * np.arange(1, n_ranges) // n_ranges) if len(sample) else sample
     return (
         entries.mapInArrow(partial(_deal_out, boundaries), f"{_ENTRY}, range int")
         .repartitionById(n_ranges, "range")
@@ -98,19 +101,27 @@ def _range_join(probes: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _deal_out(boundaries: list[tuple[bytes, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_out(boundaries: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An address goes to its range, and a rule to every range that its interval touches."""
     for batch in batches:
-        rows, targets = [], []
-        columns = (batch[name].to_pylist() for name in ("key", "salt", "verdict"))
-        for row, (key, salt, verdict) in enumerate(zip(*columns, strict=True)):
-            if verdict is None:
-                first = last = bisect_right(boundaries, (key, salt))
-            else:
-                first, last = bisect_left(boundaries, (key,)), bisect_left(boundaries, (key + b"\xff",))
-            rows.extend([row] * (last - first + 1))
-            targets.extend(range(first, last + 1))
-        yield batch.take(pa.array(rows, pa.int32())).append_column("range", pa.array(targets, pa.int32()))
+        addresses, rules = batch.filter(batch["verdict"].is_null()), batch.filter(batch["verdict"].is_valid())
+        yield addresses.append_column("range", pa.array(_range_of(addresses["key"], addresses["salt"], boundaries)))
+
+        # No UTF-8 text holds the byte 0xFF, so this key lies behind all that the rule fits.
+        behind = pc.binary_join_element_wise(rules["key"], b"\xff", b"")
+        least_salts = pa.array(np.full(len(rules), np.iinfo(np.int64).min))
+        first, last = (_range_of(keys, least_salts, boundaries) for keys in (rules["key"], behind))
+        copies = rules.take(np.repeat(np.arange(len(rules)), last - first + 1))
+        yield copies.append_column("range", pa.array(ranges(first, last - first + 1), pa.int32()))
+
+
+def _range_of(keys: pa.Array, salts: pa.Array, boundaries: pa.Table) -> np.ndarray:
+    """How many boundaries lie at or before each position, counted along one stable sort of both."""
+    merged = pa.concat_tables([boundaries, pa.table([keys, salts], schema=_POSITION)])
+    order = pc.sort_indices(merged, _POSITION_ORDER).to_numpy()
+    passed = np.empty(len(order), np.int32)
+    passed[order] = np.cumsum(order < len(boundaries))
+    return passed[len(boundaries) :]
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
