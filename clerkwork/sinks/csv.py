@@ -1,32 +1,39 @@
 """Headerless UTF-8 CSV with minimal quoting and CRLF line ends, as RFC 4180 describes it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.storage import require_replaceable
+from clerkwork.versions import current_version, replace_folder
 
 LINE_END = "\r\n"
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite ``folder``, or with ``partition_by`` only the subfolders that ``rows`` has lines for.
+    """Replace ``folder``, or with ``partition_by`` only the subfolders that ``rows`` has lines for.
 
+    All new lines are written before any old one goes, so a write that fails leaves the earlier files.
     The lines are built as text because Spark's CSV writer turns a line break inside a value into
     the file's line end, which changes the value.
     """
     require_replaceable(rows.sparkSession, folder)
     fields = [_field(F.col(name)) for name in rows.columns if name not in partition_by]
     lines = rows.select(F.concat_ws(",", *fields).alias("_line"), *partition_by)
-    writer = lines.write.mode("overwrite").partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").text(folder, lineSep=LINE_END)
+    if partition_by:
+        writer = lines.write.mode("overwrite").partitionBy(*partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").text(folder, lineSep=LINE_END)
+    else:
+        replace_folder(rows.sparkSession, folder, partial(lines.write.text, lineSep=LINE_END))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote; empty fields are null."""
-    return spark.read.csv(folder, schema, escape='"', multiLine=True, lineSep=LINE_END, mode="FAILFAST")
+    files = current_version(spark, folder)
+    return spark.read.csv(files, schema, escape='"', multiLine=True, lineSep=LINE_END, mode="FAILFAST")
 
 
 def _field(value: Column) -> Column:
