@@ -31,10 +31,13 @@ def maximal_passages(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """From every occurrence ``piece, doc_id, version, start`` of some strings, those of their maximal repeats.
 
     ``texts`` has ``doc_id, version, text``. Returns ``passage, n_occurrences, first_doc_id, doc_id, start``.
+    Pieces travel as their length and a 128-bit hash; the passages are read from the texts at the end.
     """
-    pieces = stored(pieces.distinct(), "pieces")
+    hashes = (F.xxhash64(F.lit(seed), "piece").alias(f"half{seed}") for seed in (0, 1))
+    named = pieces.withColumn("piece", F.struct(*hashes, F.length("piece").alias("length")))
+    pieces = stored(named.distinct(), "pieces")
     firsts = pieces.groupBy("piece").agg(F.min(F.struct(*_ROW_KEY, "start"))["start"].alias("origin"))
-    shifted = attach(pieces, firsts, ["piece"]).withColumn("shift", F.col("start") - F.col("origin"))
+    shifted = attach(pieces, stored(firsts, "origins"), ["piece"]).withColumn("shift", F.col("start") - F.col("origin"))
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), *_ROW_KEY, "shift")).alias(f"half{seed}") for seed in (0, 1))
     patterns = stored(shifted.groupBy("piece", "origin").agg(F.struct(*halves).alias("pattern")), "patterns")
     members = attach(pieces, patterns.dropDuplicates(["pattern"]), ["piece"])
@@ -42,8 +45,8 @@ def maximal_passages(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     texts = attach(texts, members.select(_ROW_KEY).distinct(), _ROW_KEY)
     texts = stored(texts.dropDuplicates(_ROW_KEY), "repeating-texts")
 
-    spans = patterns.select("pattern", "origin", F.col("origin") + F.length("piece")).toDF("pattern", "start", "stop")
-    spans = _extended(stored(_joined(spans), "chains"), members, texts)
+    spans = patterns.select("pattern", "origin", F.col("origin") + F.col("piece.length"))
+    spans = _extended(stored(_joined(spans.toDF("pattern", "start", "stop")), "chains"), members, texts)
     totals = members.groupBy("pattern").agg(F.count("*").alias("n_occurrences"), F.min("doc_id").alias("first_doc_id"))
     occurrences = attach(members, stored(attach(spans, totals, ["pattern"]), "passages"), ["pattern"]).select(
         *_ROW_KEY,
