@@ -1,14 +1,16 @@
 """Rosters, and the table of one row per meeting participant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from clerkwork.functions.numbers import quotient
 from clerkwork.operators.joins import attach
+from clerkwork.operators.lookups import with_keys, without_keys
 from clerkwork.operators.ranking import distinct_on
 from clerkwork.plans.meetings.invitations import OCCURRENCE, cancel_flag, kept_invitations, known_employee
 from clerkwork.schemas import BIGINT, INT, MEETINGS, TEXT, schema_of, subset
+from clerkwork.storage import materialize
 
 # A retitled meeting has a roster per title, but its participants' rows merge across titles.
 ROSTER = [*OCCURRENCE, "subject"]
@@ -42,6 +44,8 @@ PARTICIPANTS = StructType(
 DEFAULTS = {"meeting_place": "", "tabnum": 0, "initiator_tabnum": 0}
 
 PARTICIPANTS_PER_SLICE = 64
+# An occurrence with more invitations than this is not left to one task.
+CROWDED_INVITATIONS = 1024
 
 
 def roster_entries(meetings: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def roster_entries(meetings: DataFrame) -> DataFrame:
     return kept_invitations(meetings).select(*ENTRIES.names).withColumns(filled)
 
 
-def participants_of(entries: DataFrame) -> DataFrame:
+def participants_of(entries: DataFrame, along: Column | None = None) -> DataFrame:
     """One row per participant, organisers included, each with the whole roster and its size.
 
     The rosters are built first, so they still list guests whose rows then merge because they share
@@ -59,7 +63,20 @@ def participants_of(entries: DataFrame) -> DataFrame:
     Repeating the roster on every row makes the output far larger than the input, so all sorting
     and shuffling is done on narrow rows and the rosters are joined on last. A large roster is
     joined in slices, which spreads its output over the cluster.
+
+    ``along`` is a position that depends on the occurrence alone. With it, the entries, which are then read
+    several times, are shuffled only once, into ranges of it. Only crowded occurrences are still spread in slices.
     """
+    if along is None:
+        return _joined_in_slices(entries)
+    sizes = entries.groupBy(*OCCURRENCE).count()
+    crowded = materialize(sizes.where(F.col("count") > CROWDED_INVITATIONS).select(*OCCURRENCE))
+    if crowded.isEmpty():
+        return _built_in_ranges(entries, along)
+    return _built_in_ranges(without_keys(entries, crowded), along).union(_joined_in_slices(with_keys(entries, crowded)))
+
+
+def _joined_in_slices(entries: DataFrame) -> DataFrame:
     rosters = _rosters_with_organiser(entries)
     people = rosters.select(*ROSTER, F.posexplode("entries").alias("index", "entry")).select(
         *ROSTER,
@@ -67,7 +84,6 @@ def participants_of(entries: DataFrame) -> DataFrame:
         cancel_flag().alias("canceled"),
         quotient(F.col("index"), PARTICIPANTS_PER_SLICE).alias("slice"),
     )
-    preferred = [F.desc("canceled"), "subject", "member", "meeting_initiator", "domain"]
     last_slice = quotient(F.col("cnt") - 1, PARTICIPANTS_PER_SLICE)
     lists = rosters.select(
         *ROSTER,
@@ -75,13 +91,35 @@ def participants_of(entries: DataFrame) -> DataFrame:
         F.col("entries.member").alias("partitipants_emails"),
         F.array_size("entries").alias("cnt"),
     ).withColumn("slice", F.explode(F.sequence(F.lit(0), last_slice)))
-    joined = attach(distinct_on(people, PARTICIPANT, preferred), lists, [*ROSTER, "slice"])
+    joined = attach(distinct_on(people, PARTICIPANT, _preferred()), lists, [*ROSTER, "slice"])
     return joined.select(*PARTICIPANTS.names)
 
 
-def _rosters_with_organiser(entries: DataFrame) -> DataFrame:
+def _built_in_ranges(entries: DataFrame, along: Column) -> DataFrame:
+    """Only a roster's first row carries its lists through the sorts, and hands them to the others at the end."""
+    rosters = _rosters_with_organiser(entries.withColumn("along", along).repartitionByRange("along"), "along")
+    lists = F.struct(
+        F.col("entries.tabnum").alias("partitipants_tabnums"),
+        F.col("entries.member").alias("partitipants_emails"),
+        F.array_size("entries").alias("cnt"),
+    )
+    people = rosters.select("along", *ROSTER, lists.alias("lists"), F.posexplode("entries").alias("index", "entry"))
+    carried = F.when(F.col("index") == 0, F.col("lists")).alias("lists")
+    people = people.select("along", *ROSTER, "entry.*", "index", carried, cancel_flag().alias("canceled"))
+    rank = F.row_number().over(Window.partitionBy("along", *PARTICIPANT).orderBy(*_preferred()))
+    so_far = Window.partitionBy("along", *ROSTER).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = people.withColumn("rank", rank).where((F.col("rank") == 1) | (F.col("index") == 0))
+    filled = ranked.withColumn("lists", F.first("lists").over(so_far)).where(F.col("rank") == 1)
+    return filled.select("*", "lists.*").select(*PARTICIPANTS.names)
+
+
+def _preferred() -> list[Column | str]:
+    return [F.desc("canceled"), "subject", "member", "meeting_initiator", "domain"]
+
+
+def _rosters_with_organiser(entries: DataFrame, *extra_keys: str) -> DataFrame:
     """Per roster, its distinct ``entries`` in (tabnum, member) order. Copies fall away before the shuffle."""
-    grouped = entries.groupBy(*ROSTER).agg(
+    grouped = entries.groupBy(*extra_keys, *ROSTER).agg(
         F.collect_set(F.struct("tabnum", "member", *DETAILS)).alias("invited"),
         F.min(F.struct(*DETAILS)).alias("least"),
     )
@@ -92,7 +130,7 @@ def _rosters_with_organiser(entries: DataFrame) -> DataFrame:
         *(least[name].alias(name) for name in DETAILS),
     )
     everyone = F.when(F.array_contains(invited, organiser), invited).otherwise(F.concat(invited, F.array(organiser)))
-    return grouped.select(*ROSTER, F.sort_array(everyone).alias("entries"))
+    return grouped.select(*extra_keys, *ROSTER, F.sort_array(everyone).alias("entries"))
 
 
 def rosters_of(meetings: DataFrame) -> DataFrame:

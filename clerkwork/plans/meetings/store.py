@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from clerkwork.functions.text import empty_to_null
 from clerkwork.operators.joins import attach, attach_checked, match_keys, with_join_hint
+from clerkwork.operators.lookups import with_keys
 from clerkwork.plans.meetings.invitations import OCCURRENCE, known_employee
 from clerkwork.plans.meetings.participants import PARTICIPANTS, participants_of, roster_entries
 from clerkwork.schemas import MEETINGS, TEXT, schema_of
@@ -41,10 +42,10 @@ class CalendarStore:
     def merge(self, export: DataFrame) -> None:
         """Add the rows of a stored ``export`` that are new, and recompute the occurrences that it touches."""
         touched = materialize(export.select(*OCCURRENCE).distinct())
-        earlier = materialize(match_keys(self.invitations.read(near=touched), touched, "left_semi"))
-        self.invitations.append(attach(export, earlier, MEETINGS.names, "left_anti"), near=export)
-        recomputed = participants_of(roster_entries(earlier.unionByName(export)))
-        self.participants.rewrite(export, replacing(touched, recomputed))
+        earlier = materialize(self._invitations_of(touched))
+        new = export if earlier.isEmpty() else attach(export, earlier, MEETINGS.names, "left_anti")
+        self.invitations.append(new, near=export)
+        self._recompute(touched, earlier.unionByName(export), near=export)
 
     def people(self) -> DataFrame:
         """The distinct ``tabnum`` of all invitees and organisers who have one."""
@@ -73,8 +74,13 @@ class CalendarStore:
         self.invitations.purge_replaced(flag)
         empty_table(self.spark, TRACES).write.mode("overwrite").parquet(self._being_erased)
 
+    def _recompute(self, occurrences: DataFrame, invitations: DataFrame, near: DataFrame) -> None:
+        """No participant row is shuffled: the new ones are built along the buckets, and the others stay in theirs."""
+        recomputed = participants_of(roster_entries(invitations), along=self.participants.partitioning.value)
+        self.participants.rewrite(near, replacing(occurrences, recomputed), gathered=True)
+
     def _invitations_of(self, occurrences: DataFrame) -> DataFrame:
-        return match_keys(self.invitations.read(near=occurrences), occurrences, "left_semi")
+        return with_keys(self.invitations.read(near=occurrences), occurrences)
 
     def _traces_of(self, people: DataFrame) -> DataFrame:
         numbers = materialize(people.select(known_employee(F.col("tabnum")).alias("tabnum")).dropna().distinct())

@@ -10,9 +10,10 @@ from pyspark.sql.types import DataType, StructField, StructType
 from clerkwork.functions.dates import day_of, week_start
 from clerkwork.functions.numbers import quotient
 from clerkwork.operators.columns import conform
-from clerkwork.operators.joins import match_keys
+from clerkwork.operators.lookups import without_keys
 from clerkwork.operators.ranking import keep_greatest
 from clerkwork.schemas import DATE, INT, TEXT
+from clerkwork.session import temporary_settings
 from clerkwork.sources.tables import empty_table
 from clerkwork.storage import exists, make_folder, materialize, names_in, read_marker, rename, write_marker
 from clerkwork.versions import version_name
@@ -20,6 +21,11 @@ from clerkwork.versions import version_name
 BUCKETS = 64
 IDS_PER_BLOCK = 4096
 PUBLISHING, IDLE = "publishing", "idle"
+COMPRESSION = "zstd"
+
+# Rows that already lie together go straight into their files, unsorted, until a partition has this many files.
+FILES_PER_PARTITION = 8
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,7 @@ def by_id(column: str, buckets: int = BUCKETS, ids_per_block: int = IDS_PER_BLOC
 
 def replacing(keys: DataFrame, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """The change that puts ``rows`` in the place of all rows with one of the stored, distinct ``keys``."""
-    return lambda stored: match_keys(stored, keys, "left_anti").unionByName(rows)
+    return lambda stored: without_keys(stored, keys).unionByName(rows)
 
 
 class MergedTable:
@@ -102,13 +108,14 @@ class MergedTable:
         updates = conform(updates, self.schema)
         self.rewrite(updates, lambda stored: keep_greatest(stored.unionByName(updates), keys, newest_by))
 
-    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], gathered: bool = False) -> None:
         """Replace the partitions that the rows of ``near`` fall in by ``change(their rows)``.
 
-        ``change`` should be idempotent, because a stopped run is resumed by repeating it.
+        ``change`` should be idempotent, because a stopped run is resumed by repeating it. If it is ``gathered``,
+        each of its tasks holds rows of only a few partitions, so they need not be shuffled again.
         """
         self._finish_stopped_run()
-        self._rewrite(self._place(near), change)
+        self._rewrite(self._place(near), change, gathered)
 
     def append(self, rows: DataFrame, near: DataFrame | None = None) -> None:
         """Add rows, rewriting none unless they must move. A stopped append may have added only some of them.
@@ -120,7 +127,8 @@ class MergedTable:
         if placement.moves_rows:
             self._rewrite(placement, lambda stored: stored.unionByName(rows))
         else:
-            self._placed(rows, placement).write.mode("append").partitionBy(self.partitioning.name).parquet(self._rows)
+            writer = self._placed(rows, placement).write.partitionBy(self.partitioning.name)
+            writer.parquet(self._rows, "append", compression=COMPRESSION)
 
     def purge_replaced(self, flag: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite earlier versions without the rows to which ``flag`` adds a true ``erased``.
@@ -149,23 +157,26 @@ class MergedTable:
     def _place(self, near: DataFrame) -> Placement:
         return Placement(self._partitions_of(near), self._partition())
 
-    def _rewrite(self, placement: Placement, change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(self, placement: Placement, change: Callable[[DataFrame], DataFrame], gathered: bool = False) -> None:
         if not placement.touches:
             return
-        changed = self._placed(change(self._scan(placement.touches).select(*self.schema.names)), placement)
-        writer = changed.write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").partitionBy(self.partitioning.name).parquet(self._pending)
+        stored = self._scan(placement.touches).select(*self.schema.names)
+        gathered = gathered and len(stored.inputFiles()) <= FILES_PER_PARTITION * len(placement.touches)
+        changed = self._placed(change(stored), placement, gathered)
+        writer = changed.write.option("partitionOverwriteMode", "static").partitionBy(self.partitioning.name)
+        with temporary_settings(self.spark, _UNSORTED_WRITES if gathered else {}):
+            writer.parquet(self._pending, "overwrite", compression=COMPRESSION)
         # Spark writes no folder for a partition that has lost all its rows, but its old ones must go too.
         for emptied in set(placement.touches) - self._partitions_in(self._pending):
             make_folder(self.spark, self._path(self._pending, emptied))
         write_marker(self.spark, self._state, PUBLISHING)
         self._publish()
 
-    def _placed(self, rows: DataFrame, placement: Placement) -> DataFrame:
+    def _placed(self, rows: DataFrame, placement: Placement, gathered: bool = False) -> DataFrame:
         """Where there are several partitions, a shuffle gathers each into few files, and splits the large ones."""
         placed = conform(rows, self.schema).withColumn(self.partitioning.name, placement.partition)
         is_scattered = placement.moves_rows or len(placement.touches) > 1
-        return placed.hint("rebalance", self.partitioning.name) if is_scattered else placed
+        return placed.hint("rebalance", self.partitioning.name) if is_scattered and not gathered else placed
 
     def _finish_stopped_run(self) -> None:
         if self._is_publishing():

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clerkwork.schemas import TABLES
+from clerkwork.sinks.merged import MergedTable
 
 
 class Tables:
@@ -93,3 +94,16 @@ def _comparable(value):
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))
     return bytes(value) if isinstance(value, bytearray) else value
+
+
+def record_placed_rows(monkeypatch) -> list[tuple[list[str], str]]:
+    """From now on, the columns and the plan of everything that is written to a merged table."""
+    written, place = [], MergedTable._placed
+
+    def record(*arguments):
+        rows = place(*arguments)
+        written.append((rows.columns, plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(MergedTable, "_placed", record)
+    return written
