@@ -1,7 +1,6 @@
 """A calendar store: all invitations received so far, and the participant table that follows from them."""
 
-from collections.abc import Callable
-from functools import reduce
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.functions.text import empty_to_null
-from clerkwork.operators.joins import attach, attach_checked, match_keys, with_join_hint
-from clerkwork.operators.lookups import with_keys
+from clerkwork.operators.joins import attach
+from clerkwork.operators.lookups import flag_keys, with_keys
 from clerkwork.plans.meetings.invitations import OCCURRENCE, known_employee
 from clerkwork.plans.meetings.participants import PARTICIPANTS, participants_of, roster_entries
 from clerkwork.schemas import MEETINGS, TEXT, schema_of
@@ -61,16 +60,15 @@ class CalendarStore:
         """
         require_replaceable(self.spark, self._being_erased)
         self._traces_of(people).write.mode("append").parquet(self._being_erased)
-        flag = _flagging(with_join_hint(self.spark.read.schema(TRACES).parquet(self._being_erased).distinct()))
+        flag = partial(_flag_erased, self.spark.read.schema(TRACES).parquet(self._being_erased).distinct())
 
         def remaining(invitations: DataFrame) -> DataFrame:
             return flag(invitations).where(~F.col("erased")).drop("erased")
 
-        touched = materialize(flag(self.invitations.read()).where("erased").select(*OCCURRENCE, "erased").distinct())
-        recomputed = participants_of(roster_entries(remaining(self._invitations_of(touched.drop("erased")))))
-        self.participants.rewrite(touched, replacing(touched.drop("erased"), recomputed))
-        self.participants.purge_replaced(lambda rows: attach_checked(rows, touched, OCCURRENCE, "left"))
-        self.invitations.rewrite(touched, remaining)
+        touched = materialize(flag(self.invitations.read()).where("erased").select(*OCCURRENCE).distinct())
+        self._recompute(touched, remaining(self._invitations_of(touched)), near=touched)
+        self.participants.purge_replaced(lambda rows: flag_keys(rows, touched, "erased"))
+        self.invitations.rewrite(touched, remaining, gathered=True)
         self.invitations.purge_replaced(flag)
         empty_table(self.spark, TRACES).write.mode("overwrite").parquet(self._being_erased)
 
@@ -85,7 +83,7 @@ class CalendarStore:
     def _traces_of(self, people: DataFrame) -> DataFrame:
         numbers = materialize(people.select(known_employee(F.col("tabnum")).alias("tabnum")).dropna().distinct())
         pairs = (F.struct(F.col(key).alias("tabnum"), F.col(value).alias("address")) for key, value in PEOPLE.items())
-        listed = match_keys(self.invitations.read().select(F.inline(F.array(*pairs))), numbers, "left_semi")
+        listed = with_keys(self.invitations.read().select(F.inline(F.array(*pairs))), numbers)
         return listed.select(F.explode(F.array(*_traces("tabnum", "address"))).alias("trace")).dropna().distinct()
 
 
@@ -95,14 +93,6 @@ def _traces(number: str, address: str) -> tuple[Column, Column]:
     return F.concat(F.lit("number "), F.col(number)), F.concat(F.lit("address "), folded)
 
 
-def _flagging(traces: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds to invitations whether they hold one of the distinct ``traces``, as ``erased``."""
-    own = {f"_found_{index}": trace for index, trace in enumerate(t for pair in PEOPLE.items() for t in _traces(*pair))}
-
-    def flag(invitations: DataFrame) -> DataFrame:
-        def look_up(rows: DataFrame, name: str) -> DataFrame:
-            return rows.join(traces.toDF(name), own[name] == F.col(name), "left")
-
-        return reduce(look_up, own, invitations).withColumn("erased", F.coalesce(*own).isNotNull()).drop(*own)
-
-    return flag
+def _flag_erased(traces: DataFrame, invitations: DataFrame) -> DataFrame:
+    """Add whether each stored invitation holds one of the distinct ``traces``, as ``erased``."""
+    return flag_keys(invitations, traces, "erased", *([trace] for pair in PEOPLE.items() for trace in _traces(*pair)))

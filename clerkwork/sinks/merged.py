@@ -15,7 +15,7 @@ from clerkwork.operators.ranking import keep_greatest
 from clerkwork.schemas import DATE, INT, TEXT
 from clerkwork.session import temporary_settings
 from clerkwork.sources.tables import empty_table
-from clerkwork.storage import exists, make_folder, materialize, names_in, read_marker, rename, write_marker
+from clerkwork.storage import exists, make_folder, names_in, read_marker, rename, write_marker
 from clerkwork.versions import version_name
 
 BUCKETS = 64
@@ -145,9 +145,10 @@ class MergedTable:
         folders = rows.groupBy(folder).agg(F.bool_and(erased), F.bool_or(erased).alias("touched"))
         is_emptied = dict(folders.where("touched").drop("touched").collect())
         if not all(is_emptied.values()):
-            kept = materialize(rows.where(folder.isin(*is_emptied) & ~erased).select(*schema.names))
+            kept = rows.where(folder.isin(*is_emptied) & ~erased).select(*schema.names)
             writer = kept.write.option("partitionOverwriteMode", "dynamic").partitionBy("merge", name)
-            writer.mode("overwrite").parquet(self._replaced)
+            with temporary_settings(self.spark, _UNSORTED_WRITES):
+                writer.parquet(self._replaced, "overwrite", compression=COMPRESSION)
         for emptied in filter(is_emptied.get, is_emptied):
             empty_table(self.spark, schema[:-2]).write.mode("overwrite").parquet(f"{self._replaced}/{emptied}")
 
