@@ -1,6 +1,6 @@
 """Parse a column of whole JSON or XML documents strictly: a damaged document becomes null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -17,6 +17,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# As Python objects, parsed documents take many times their own size, so only this much is parsed at a time.
+XML_BYTES_AT_ONCE = 1 << 19
+
 
 def parse_json(body: Column, schema: StructType) -> Column:
     """The document as a struct, or null unless ``body`` is one JSON object whose fields fit ``schema``.
@@ -63,7 +66,15 @@ def parse_xml(
         return (*map(root.get, root_attributes), records)
 
     @F.arrow_udf(document)
-    def parse_xml_batch(bodies: pa.Array) -> pa.Array:
-        return pa.array(map(parse, bodies.to_pylist()), arrow_type, size=len(bodies))
+    def parse_xml_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parsed, size = [], 0
+        for content in (value.as_py() for bodies in batches for value in bodies):
+            parsed.append(parse(content))
+            size += len(content or b" ")
+            if size >= XML_BYTES_AT_ONCE:
+                yield pa.array(parsed, arrow_type)
+                parsed, size = [], 0
+        if parsed:
+            yield pa.array(parsed, arrow_type)
 
     return parse_xml_batch(body)
