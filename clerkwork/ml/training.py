@@ -1,5 +1,6 @@
 """Try candidates on held-out rows, and fit the winner on all rows."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,12 +8,13 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.ml import metrics
+from clerkwork.ml.depths import predictions_by_depth
 from clerkwork.ml.features import FEATURES, fit_preparation
-from clerkwork.ml.learners import build_learner
+from clerkwork.ml.learners import FOREST, build_learner
 from clerkwork.ml.spec import CLASSES, Candidate, ModelSpec
 from clerkwork.ml.splits import SEED, Split, draw_of, is_held_out
 from clerkwork.operators.partitions import spread
@@ -78,14 +80,14 @@ class TrainingSet:
 
     def compare(self, candidates: Sequence[Candidate], splits: Sequence[Split]) -> list[Trial]:
         """Measure every candidate on every split, fitting several at a time, the slowest first."""
-        runs = sorted(product(candidates, splits), key=lambda run: -run[0].max_depth)
+        runs = sorted(product(self._families(candidates), splits), key=lambda run: -run[0][-1].max_depth)
         parallel_fits = int(self._rows.sparkSession.conf.get(PARALLEL_FITS_SETTING, str(PARALLEL_FITS)))
         self._rows.persist()
         try:
             measured = run_together(self._rows.sparkSession, [partial(self._try, *run) for run in runs], parallel_fits)
         finally:
             self._rows.unpersist()
-        results, trials = dict(zip(runs, measured, strict=True)), []
+        results, trials = ChainMap(*measured), []
         for candidate in candidates:
             scores, sizes = zip(*(results[candidate, split] for split in splits), strict=True)
             trials.append(Trial(candidate, fmean(scores), sum(sizes)))
@@ -105,14 +107,29 @@ class TrainingSet:
         """The metric of a fitted model on the training rows themselves."""
         return self._metric(model.stages[-1].transform(self._rows))[0]
 
-    def _try(self, candidate: Candidate, split: Split) -> tuple[float, int]:
+    def _families(self, candidates: Sequence[Candidate]) -> list[list[Candidate]]:
+        """The candidates that one fit yields, deepest last: regression forests that differ only in depth."""
+        families = defaultdict(list)
+        for candidate in sorted(set(candidates)):
+            is_nested = candidate.learner == FOREST and not self.spec.classifies
+            families[candidate._replace(max_depth=0) if is_nested else candidate].append(candidate)
+        return list(families.values())
+
+    def _try(self, family: list[Candidate], split: Split) -> dict[tuple[Candidate, Split], tuple[float, int]]:
         held_out = is_held_out(F.col("draw"), split)
-        model = build_learner(self.spec, candidate, self.seed).fit(self._rows.where(~held_out))
-        score, rows = self._metric(model.transform(self._rows.where(held_out)))
+        model = build_learner(self.spec, family[-1], self.seed).fit(self._rows.where(~held_out))
+        if len(family) == 1:
+            *scores, rows = self._metric(model.transform(self._rows.where(held_out)))
+        else:
+            depths = [candidate.max_depth for candidate in family]
+            predicted = predictions_by_depth(model, self._rows.where(held_out), depths)
+            *scores, rows = self._metric(predicted, [F.col("predictions")[index] for index in range(len(family))])
         if rows == 0:
             raise ValueError(f"{self.size} usable rows are too few to hold some out for the {self.spec.name} model")
-        return score, rows
+        return {(candidate, split): (score, rows) for candidate, score in zip(family, scores, strict=True)}
 
-    def _metric(self, predictions: DataFrame) -> tuple[float, int]:
+    def _metric(self, predicted: DataFrame, predictions: Sequence[Column] = ()) -> tuple:
+        """The metric of each of the ``predictions``, or else of the model's own, and the number of rows."""
         metric = metrics.accuracy if self.spec.classifies else metrics.rmse
-        return tuple(predictions.select(metric(F.col(self.spec.label), F.col("prediction")), F.count("*")).first())
+        scores = (metric(F.col(self.spec.label), prediction) for prediction in predictions or [F.col("prediction")])
+        return tuple(predicted.select(*scores, F.count("*")).first())
