@@ -1,5 +1,7 @@
 """Helpers for work on Arrow batches inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -11,6 +13,13 @@ import pyarrow.compute as pc
 MB = 1 << 20
 
 
+def release_freed_memory() -> None:
+    """A Python worker serves task after task, and its allocators hold on to what the earlier ones freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def cuts_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges that weigh about ``limit`` each, plus at most one overhanging item."""
     starts = run_starts((np.cumsum(weights, dtype=np.int64) - weights) // limit)

@@ -111,7 +111,7 @@ class Shard:
     def count_bytes(self, table: np.ndarray) -> None:
         """Add the shard's bits to the counts of the byte contexts."""
         for branching, _, history in self._branchings():
-            weights = branching.weights.repeat(8)
+            weights = branching.weights.astype(table.dtype).repeat(8)
             for slots in self._slots(branching.values, history):
                 np.add.at(table, slots.ravel(), weights)
 

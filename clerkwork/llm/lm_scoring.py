@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from clerkwork.functions.numbers import integer_array, quotient
-from clerkwork.llm.batches import MB, by_text_size, groups_of, offsets_of, split_words
+from clerkwork.llm.batches import MB, by_text_size, groups_of, offsets_of, release_freed_memory, split_words
 from clerkwork.llm.context_mixing import COST_UNIT, Mixer, Shard, table_bits_for, table_predictions
 from clerkwork.llm.tables import doc_id, stored, whole_text
 from clerkwork.llm.word_pairs import HEAD, LONG, TAIL, Pairs, Placement, packed, unpacked, whole_word_sizes
@@ -195,14 +195,6 @@ def _byte_predictions(shards: DataFrame, shared: Shared) -> list[list[bytes]]:
     width, cells = shared.placement.width, sum(1 << bits for bits in shared.table_bits)
     slices = list(range(0, cells, _SLICE_CELLS))
 
-    def count(batches: Batches) -> Batches:
-        table = np.zeros(cells, np.int64)
-        for row in _rows(batches):
-            shared.shard(row["shard"] // width, Pairs.unpack(row["pack"])).count_bytes(table)
-        for start in slices:
-            counts = zstandard.compress(table[start : start + _SLICE_CELLS].tobytes(), 1)
-            yield pa.record_batch({"start": [start], "counts": [counts]})
-
     def predictions(counts: np.ndarray) -> list[bytes]:
         return [zstandard.compress(table_predictions(counts, left_out).tobytes()) for left_out in (0, 1)]
 
@@ -214,13 +206,29 @@ def _byte_predictions(shards: DataFrame, shared: Shared) -> list[list[bytes]]:
             yield pa.record_batch({"start": [row["start"]], "predictions": [predictions(counts)]})
 
     cores = shards.sparkSession.sparkContext.defaultParallelism
-    parts = shards.coalesce(max(cores, width // _SHARDS_PER_TABLE)).mapInArrow(count, "start long, counts binary")
+    parts = shards.coalesce(max(cores, width // _SHARDS_PER_TABLE))
+    parts = parts.mapInArrow(partial(_count_bytes, shared), "start long, counts binary")
     parts = parts.repartition(min(cores, len(slices)), "start").sortWithinPartitions("start")
     added = dict(parts.mapInArrow(add_up, "start long, predictions array<binary>").collect())
     both = [added.get(start) or predictions(np.zeros(min(_SLICE_CELLS, cells - start))) for start in slices]
     return [list(map(bytes, table)) for table in zip(*both, strict=True)]
 
 
+def _count_bytes(shared: Shared, batches: Batches) -> Batches:
+    """A task's table in slices. No cell counts more than the bytes read, so it is narrow for as long as those fit."""
+    release_freed_memory()
+    table, n_bytes = np.zeros(sum(1 << bits for bits in shared.table_bits), np.uint32), 0
+    for row in _rows(batches):
+        pairs = Pairs.unpack(row["pack"])
+        n_bytes += int(pairs.string_totals() @ pc.binary_length(pairs.strings).to_numpy())
+        if n_bytes > np.iinfo(table.dtype).max:
+            table = table.astype(np.int64)
+        shared.shard(row["shard"] // shared.placement.width, pairs).count_bytes(table)
+    for start in range(0, len(table), _SLICE_CELLS):
+        counts = zstandard.compress(table[start : start + _SLICE_CELLS].astype(np.int64).tobytes(), 1)
+        yield pa.record_batch({"start": [start], "counts": [counts]})
+
+
 def _learn(shards: DataFrame, shared: Shared) -> Mixer:
     mixer = Mixer()
     for number in range(LESSONS):

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from math import exp, log, log2, log10
 from zlib import crc32
@@ -6,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from clerkwork.llm import lm_scoring
 from clerkwork.llm.context_mixing import HASH_FACTOR, Shard
@@ -153,3 +155,19 @@ def test_a_model_of_no_rows_costs_eight_bits_a_byte(spark):
     assert score_documents(documents(spark, []), model).collect() == []
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.bits_per_byte) == (3, 0, 0, pytest.approx(8))
+
+
+@pytest.mark.parametrize("occurrences", [3, 2**31])
+def test_byte_contexts_are_counted_exactly_and_in_a_narrow_table_while_they_fit(model, occurrences):
+    shared = model.shared._replace(table_bits=[21, 24])
+    pairs = Pairs(pa.array([b"kalo "]), pa.array([b"m"]), np.zeros(1, int), np.zeros(1, int), np.array([occurrences]))
+    packs = pa.record_batch({"shard": [0] * 3, "pack": [pairs.pack()] * 3})
+    tracemalloc.start()
+    try:
+        slices = [batch["counts"][0].as_py() for batch in lm_scoring._count_bytes(shared, iter([packs]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    cells = (np.frombuffer(zstandard.decompress(counts), np.int64) for counts in slices)
+    assert [count for part in cells for count in part[part != 0]] == [3 * occurrences] * 16
+    assert (peak < 100 << 20) == (3 * occurrences < 2**32)
