@@ -86,6 +86,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), pc.list_parent_indices(lists).filter(real).to_numpy()
 
 
+def is_in(values: np.ndarray, known: pa.Array) -> np.ndarray:
+    return pc.is_in(pa.array(values), value_set=known).to_numpy(zero_copy_only=False)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

@@ -1,120 +1,248 @@
-"""Grow short repeats into maximal ones, keeping all their occurrences.
-
-The pieces of one long repeat occur in the same documents at the same distances from each other; they
-have one *pattern*. Pieces of a pattern that touch are joined, and each end then moves outwards for as
-long as all occurrences agree. What many strings share is what their least and greatest share, so even
-a passage that occurs everywhere needs only two partial aggregates.
-
-Positions are those of a pattern's first occurrence, so all rows of one pattern lie in one document.
+"""The maximal repeats of the windows that documents share, with all their occurrences.
+
+1. Segments of junctions meet by anchor and yield their boundaries; see ``junctions``. Between two
+   boundaries lies a *run*: windows that all occur in the same places, named by the first of these.
+2. A run's passage can only reach on over more frequent windows. Each block reports what its occurrences
+   of the run have in common there. What many strings share is what their least and greatest share, so
+   even a passage that occurs everywhere needs only partial aggregates.
+3. A passage that reaches an equally frequent run is that run's too. The block of their first occurrence
+   supplies the bytes, and such runs are joined there.
+
+The number of steps does not depend on how long passages are. Equal strings of one block travel once,
+and what a block sends to one task travels as one row.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from os.path import commonprefix
+from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
-
-from clerkwork.llm.batches import MB, binary_array, by_text_size, cuts_by_weight, flat_bytes, offsets_of, ranges
-from clerkwork.llm.tables import stored, whole_row
+from pyspark.sql.types import LongType
+
+from clerkwork.llm.batches import (
+    MB,
+    binary_array,
+    cuts_by_weight,
+    flat_bytes,
+    groups_of,
+    is_in,
+    list_array,
+    offsets_of,
+    ranges,
+    run_starts,
+)
+from clerkwork.llm.junctions import (
+    BOUNDARY,
+    COPY,
+    POSITION,
+    TALLY,
+    Block,
+    agreement,
+    boundaries_among,
+    previous_not_greater,
+    tally_segments,
+    with_copies,
+)
+from clerkwork.llm.suffix_arrays import cut_segments
+from clerkwork.llm.tables import shuffle_partitions, stored
 from clerkwork.operators.joins import attach
 
-_ROW_KEY = ["doc_id", "version"]
-_FIRST_STEP, _STEP_GROWTH, _LONGEST_STEP = 16, 16, 1 << 16
+TEXT_BYTES_PER_BLOCK = 4 * MB
 
+_TALLIES = "bucket int, block int, tallies binary, strings binary, copies binary"
+_BOUNDARIES = "block int, boundaries binary, copies binary"
+_RUNS = (
+    "run long, n long, length long, first_doc_id long, before binary, after binary, "
+    "excerpt binary, excerpt_at long, doc_ids array<long>, starts array<int>"
+)
+_PASSAGES = "run long, lead long, passage binary, n_occurrences long, first_doc_id long"
 
-def maximal_passages(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """From every occurrence ``piece, doc_id, version, start`` of some strings, those of their maximal repeats.
 
-    ``texts`` has ``doc_id, version, text``. Returns ``passage, n_occurrences, first_doc_id, doc_id, start``.
-    Pieces travel as their length and a 128-bit hash; the passages are read from the texts at the end.
+def maximal_passages(texts: DataFrame, text_bytes: int, marks: DataFrame, hot: Broadcast, min_length: int) -> DataFrame:
+    """``passage, n_occurrences, first_doc_id, doc_id, start`` for the ``doc_id, text`` rows of ``texts``.
+
+    ``marks`` has a ``doc_id, mark`` for each anchor of junctions that documents share, and ``hot`` the frequent ones.
     """
-    hashes = (F.xxhash64(F.lit(seed), "piece").alias(f"half{seed}") for seed in (0, 1))
-    named = pieces.withColumn("piece", F.struct(*hashes, F.length("piece").alias("length")))
-    pieces = stored(named.distinct(), "pieces")
-    firsts = pieces.groupBy("piece").agg(F.min(F.struct(*_ROW_KEY, "start"))["start"].alias("origin"))
-    shifted = attach(pieces, stored(firsts, "origins"), ["piece"]).withColumn("shift", F.col("start") - F.col("origin"))
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *_ROW_KEY, "shift")).alias(f"half{seed}") for seed in (0, 1))
-    patterns = stored(shifted.groupBy("piece", "origin").agg(F.struct(*halves).alias("pattern")), "patterns")
-    members = attach(pieces, patterns.dropDuplicates(["pattern"]), ["piece"])
-    members = stored(members.select("pattern", *_ROW_KEY, (F.col("start") - F.col("origin")).alias("shift")), "members")
-    texts = attach(texts, members.select(_ROW_KEY).distinct(), _ROW_KEY)
-    texts = stored(texts.dropDuplicates(_ROW_KEY), "repeating-texts")
-
-    spans = patterns.select("pattern", "origin", F.col("origin") + F.col("piece.length"))
-    spans = _extended(stored(_joined(spans.toDF("pattern", "start", "stop")), "chains"), members, texts)
-    totals = members.groupBy("pattern").agg(F.count("*").alias("n_occurrences"), F.min("doc_id").alias("first_doc_id"))
-    occurrences = attach(members, stored(attach(spans, totals, ["pattern"]), "passages"), ["pattern"]).select(
-        *_ROW_KEY,
+    blocks = max(texts.sparkSession.sparkContext.defaultParallelism, ceil(text_bytes / TEXT_BYTES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    partitions = min(blocks, max(shuffle_partitions(texts), blocks // 4))
+
+    def per_block(rows: DataFrame, work: partial, schema: str) -> DataFrame:
+        sides = texts.select(block, "doc_id", F.col("text").cast("binary").alias("text")), rows
+        own, others = (side.repartition(partitions, "block").groupBy("block") for side in sides)
+        return own.cogroup(others).applyInArrow(work, schema)
+
+    boundaries = (
+        per_block(marks.select(block, "mark"), partial(_pack_tallies, min_length, blocks, hot), _TALLIES)
+        .repartitionById(partitions, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_pack_boundaries, min_length), _BOUNDARIES)
+    )
+    runs = stored(per_block(stored(boundaries, "boundaries"), partial(_runs, min_length), _RUNS), "runs")
+    reaches = runs.groupBy("run", "n", "length").agg(
+        *(F.min(name).alias(name) for name in ("first_doc_id", "excerpt", "excerpt_at")),
+        *(_common_bytes(F.min(side), F.max(side)).alias(side) for side in ("before", "after")),
+    )
+    reaches = reaches.withColumn("block", F.shiftright("run", 32)).repartition(partitions, "block").groupBy("block")
+    passages = stored(reaches.applyInArrow(lambda rows: _passages(min_length, rows), _PASSAGES), "passages")
+    occurrences = attach(runs.select("run", "doc_ids", "starts"), passages, ["run"])
+    return occurrences.select(*passages.columns, F.inline(F.arrays_zip("doc_ids", "starts"))).select(
+        "passage",
         "n_occurrences",
         "first_doc_id",
-        (F.col("start") + F.col("shift")).alias("at"),
-        (F.col("stop") - F.col("start")).alias("reach"),
-    )
-    return _with_excerpts(occurrences, texts).select(
-        F.col("excerpt").alias("passage"), "n_occurrences", "first_doc_id", "doc_id", F.col("at").alias("start")
+        F.col("doc_ids").alias("doc_id"),
+        (F.col("starts") - F.col("lead")).alias("start"),
     )
 
 
-def _joined(spans: DataFrame) -> DataFrame:
-    """One span for each stretch of a pattern's spans that overlap or touch."""
-    along = Window.partitionBy("pattern").orderBy("start")
-    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.col("start") > reached)
-        .withColumn("stretch", F.count_if("opens").over(along))
-        .groupBy("pattern", "stretch")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .drop("stretch")
+def _block_of(key: tuple, texts: pa.Table) -> Block:
+    """The distinct rows in a fixed order, so that a position means the same in every step."""
+    texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    doc_ids, strings = texts["doc_id"].to_numpy(), texts["text"].combine_chunks()
+    distinct = np.ones(len(texts), bool)
+    distinct[1:] = (doc_ids[1:] != doc_ids[:-1]) | pc.not_equal(strings[1:], strings[:-1]).to_numpy(False)
+    return Block(key[0].as_py(), *flat_bytes(strings.filter(distinct)), doc_ids[distinct])
+
+
+def _pack_tallies(
+    min_length: int, buckets: int, hot: Broadcast, key: tuple, texts: pa.Table, marks: pa.Table
+) -> pa.Table:
+    """A row for each bucket of anchors. The last row holds the copies, which only come back to the block."""
+    block = _block_of(key, texts)
+    segments = cut_segments(block.data, block.offsets, min_length - 1)
+    segments = segments.where(is_in(segments.anchor.astype(np.int32), marks["mark"].combine_chunks()))
+    tallies, strings, copies = tally_segments(block, segments, is_in(segments.anchor, pa.array(hot.value)), min_length)
+    order, bucket, bounds = _sorted_by(tallies["anchor"] % buckets)
+    data, offsets = flat_bytes(strings.take(order))
+    bounds = np.append(bounds, len(order))
+    return pa.table(
+        {
+            "bucket": np.append(bucket, block.number).astype(np.int32),
+            "block": np.full(len(bucket) + 1, block.number, np.int32),
+            "tallies": _packed(tallies[order], bounds),
+            "strings": _packed(data, offsets[bounds]),
+            "copies": _packed(copies, np.append(np.zeros(len(bucket) + 1, np.int64), len(copies))),
+        }
     )
 
 
-def _extended(spans: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Move both ends outwards in growing steps. An end has ``room`` up to the pattern's next span."""
-    along, edge = Window.partitionBy("pattern").orderBy("start"), F.col("edge")
-    left = spans.select("pattern", "start", F.lit(-1), F.col("start") - F.lag("stop").over(along))
-    right = spans.select("pattern", "stop", F.lit(1), F.lead("start").over(along) - F.col("stop"))
-    ends = stored(left.union(right).toDF("pattern", "edge", "direction", "room"), "ends")
-    found, step, moved = [spans], _FIRST_STEP, edge + F.col("direction") * F.col("agreed")
-    while not ends.isEmpty():
-        asked = attach(members, ends, ["pattern"]).withColumns(
-            {"at": edge + F.col("shift"), "reach": F.col("direction") * F.least("room", F.lit(step))}
-        )
-        extremes = _with_excerpts(asked, texts).groupBy(ends.columns)
-        extremes = extremes.agg(F.min("excerpt").alias("least"), F.max("excerpt").alias("greatest"))
-        gains = stored(extremes.select(*ends.columns, _common_bytes("least", "greatest").alias("agreed")), "gains")
-        found.append(gains.where(F.col("agreed") > 0).select("pattern", F.least(edge, moved), F.greatest(edge, moved)))
-        ends = gains.where(F.col("agreed") == step).withColumns({"edge": moved, "room": F.col("room") - step})
-        ends, step = ends.drop("agreed"), min(step * _STEP_GROWTH, _LONGEST_STEP)
-    return _joined(reduce(DataFrame.union, found))
+def _pack_boundaries(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, a row for each block that has boundaries in it."""
+    for group in groups_of(batches, "bucket"):
+        bucket = pa.concat_batches(list(group))
+        tallies = _unpacked(bucket["tallies"], TALLY)
+        strings = binary_array(_unpacked(bucket["strings"], np.uint8), offsets_of(tallies["size"]))
+        order, _, bounds = _sorted_by(tallies["anchor"])
+        found = [(np.empty(0, BOUNDARY), np.empty(0, np.int64))]
+        for start, stop in cuts_by_weight(np.diff(offsets_of(tallies["size"][order])[bounds]), MB // 2):
+            chosen = order[bounds[start] : bounds[stop]]
+            found.append(boundaries_among(tallies[chosen], strings.take(chosen), min_length))
+        boundaries, blocks = map(np.concatenate, zip(*found, strict=True))
+        order, blocks, bounds = _sorted_by(blocks.astype(np.int32))
+        names, returning = ["block", "boundaries", "copies"], bucket.filter(bucket["copies"].is_valid())
+        yield pa.record_batch([blocks, _packed(boundaries[order], bounds), pa.nulls(len(blocks), "binary")], names)
+        yield pa.record_batch([returning["block"], pa.nulls(len(returning), "binary"), returning["copies"]], names)
+
+
+def _runs(min_length: int, key: tuple, texts: pa.Table, packs: pa.Table) -> pa.Table:
+    """Each run's occurrences in a block, and the bytes that they share ``before`` it, backwards, and ``after`` it.
+
+    The block of a run's first occurrence adds an ``excerpt``: the run with those bytes around it.
+    """
+    block = _block_of(key, texts)
+    boundaries = with_copies(_unpacked(packs["boundaries"], BOUNDARY), _unpacked(packs["copies"], COPY))
+    at, n = boundaries["at"].astype(np.int64), boundaries["n"]
+    shared = np.flatnonzero(n)
+    order, run, bounds = _sorted_by(boundaries["run"][shared])
+    shared, heads, sizes = shared[order], bounds[:-1], np.diff(bounds)
+    start, stop = at[shared], at[shared + 1] + min_length - 1
+    owner = np.searchsorted(block.offsets, start, "right") - 1
+    lowest = at[previous_not_greater(n)[shared] + 1]
+    # One byte more shows whether the next run that is no more frequent belongs to the same passage.
+    following = len(n) - 1 - previous_not_greater(n[::-1])[::-1][shared]
+    highest = np.minimum(at[following] + min_length, block.offsets[owner + 1])
+
+    def common(data: np.ndarray, edge: np.ndarray, room: np.ndarray) -> np.ndarray:
+        limits = np.repeat(np.minimum.reduceat(room, heads), sizes)
+        return np.minimum.reduceat(agreement(data, edge, np.repeat(edge[heads], sizes), limits), heads)
+
+    backwards, from_end = block.data[::-1], len(block.data) - start
+    before, after = common(backwards, from_end, start - lowest), common(block.data, stop, highest - stop)
+    length, excerpt_at, is_first = (stop - start)[heads], start[heads] - before, run >> 32 == block.number
+    excerpts = _excerpts(block.data, excerpt_at, (before + length + after) * is_first)
+    return pa.table(
+        {
+            "run": run,
+            "n": n[shared[heads]],
+            "length": length,
+            "first_doc_id": np.minimum.reduceat(block.doc_ids[owner], heads),
+            "before": _excerpts(backwards, from_end[heads], before),
+            "after": _excerpts(block.data, stop[heads], after),
+            "excerpt": pc.if_else(is_first, excerpts, None),
+            "excerpt_at": pa.array(excerpt_at, mask=~is_first),
+            "doc_ids": list_array(block.doc_ids[owner], bounds),
+            "starts": list_array((start - block.offsets[owner]).astype(np.int32), bounds),
+        }
+    )
 
 
 @F.arrow_udf(LongType())
 def _common_bytes(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-    return pa.array([len(commonprefix(pair)) for pair in pairs], pa.int64())
-
-
-def _with_excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add up to ``reach`` bytes from ``at`` on, read backwards if it is negative. Each text travels once."""
-    per_text = requests.groupBy(_ROW_KEY).agg(F.collect_list(whole_row()).alias("requests"))
-    schema = StructType(list(requests.schema)).add("excerpt", "binary")
-    return attach(texts, per_text, _ROW_KEY).mapInArrow(_read_excerpts, schema)
-
-
-def _read_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, 4 * MB):
-        data, offsets = flat_bytes(batch["text"])
-        requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
-        owner = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["requests"]))
-        at, reach = offsets[owner] + requests["at"].to_numpy(), requests["reach"].to_numpy()
-        sizes = np.abs(np.clip(at + reach, offsets[owner], offsets[owner + 1]) - at)
-        # Counting up from a negated position walks backwards.
-        first = np.where(reach < 0, 1 - at, at)
-        for start, stop in cuts_by_weight(sizes + 1, MB):
-            chosen = data[np.abs(ranges(first[start:stop], sizes[start:stop]))]
-            yield requests[start:stop].append_column("excerpt", binary_array(chosen, offsets_of(sizes[start:stop])))
+    data, offsets = flat_bytes(pa.concat_arrays([left, right]))
+    starts, sizes = offsets[:-1].reshape(2, -1), np.diff(offsets).reshape(2, -1)
+    return pa.array(agreement(data, *starts, sizes.min(axis=0)))
+
+
+def _passages(min_length: int, reaches: pa.Table) -> pa.Table:
+    """The passages that occur first in this block, each under its first run, which it begins ``lead`` bytes before."""
+    reaches = reaches.sort_by([("n", "ascending"), ("run", "ascending")])
+    run, n, length, before, after = (reaches[name].to_numpy() for name in ("run", "n", "length", "before", "after"))
+    start = run & POSITION
+    stop = start + length + after
+    opens = np.ones(len(run), bool)
+    opens[1:] = (n[1:] != n[:-1]) | (start[1:] + min_length > stop[:-1])
+    start, stop = (start - before)[opens], stop[np.roll(opens, -1)]
+    at, sizes = reaches["excerpt_at"].to_numpy(), pc.binary_length(reaches["excerpt"]).to_numpy()
+    data = np.zeros((at + sizes).max(), np.uint8)
+    for cut in (slice(*cut) for cut in cuts_by_weight(sizes, MB)):
+        data[ranges(at[cut], sizes[cut])] = flat_bytes(reaches["excerpt"][cut].combine_chunks())[0]
+    return pa.table(
+        {
+            "run": run[opens],
+            "lead": before[opens],
+            "passage": _excerpts(data, start, stop - start),
+            "n_occurrences": n[opens],
+            "first_doc_id": reaches["first_doc_id"].filter(opens),
+        }
+    )
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ChunkedArray:
+    cuts = (slice(*cut) for cut in cuts_by_weight(sizes + 1, MB))
+    parts = [binary_array(data[ranges(starts[cut], sizes[cut])], offsets_of(sizes[cut])) for cut in cuts]
+    return pa.chunked_array(parts, pa.binary())
+
+
+def _sorted_by(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the keys, the distinct keys, and the offsets between their rows in that order."""
+    order = np.argsort(keys, kind="stable")
+    heads = run_starts(keys[order])
+    return order, keys[order[heads]], np.append(heads, len(keys))
+
+
+def _packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The records between each two bounds as one compressed value, or null if there are none."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packs = [compress(records[start:stop].tobytes()) if start < stop else None for start, stop in pairwise(bounds)]
+    return pa.array(packs, pa.binary())
+
+
+def _unpacked(packs: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, packs.drop_null().to_pylist())), kind)

@@ -6,6 +6,7 @@
    distinct segments and scans it for maximal repeats.
 
 Hot passages are combined before both shuffles, and the variants around a hot anchor are scattered.
+``repeat_groups`` shares the first step; ``passages`` then follows the repeats beyond their segments.
 
 Texts are UTF-8 bytes, null is empty, and no match crosses documents. A row without a ``doc_id`` takes
 no part and stays whole. Rows that share an id do not count as repeating each other.
@@ -29,8 +30,8 @@ from clerkwork.llm.batches import (
     by_text_size,
     flat_bytes,
     groups_of,
+    is_in,
     list_array,
-    offsets_of,
     ranges,
     run_starts,
     whole_groups,
@@ -76,7 +77,7 @@ def remove_repeats(
     ``(start, stop)`` byte offsets, and the ``kept`` bytes, which may have lost part of a character.
     """
     row_key, found = ["doc_id", "version"], []
-    for segments in _shared_segments(docs, min_length, hot_anchor_docs, passes, combine=True):
+    for segments in _shared_segments(docs, min_length, hot_anchor_docs, passes):
         spans = _by_anchor(segments).mapInArrow(partial(_later_spans, min_length), _SPANS)
         found.append(stored(spans.groupBy(row_key).agg(F.collect_list("span").alias("spans")), "repeated-spans"))
     spans = reduce(DataFrame.union, found).groupBy(row_key).agg(F.flatten(F.collect_list("spans")).alias("spans"))
@@ -91,21 +92,10 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, hot_anchor_docs
     one is a group too. A repeat that consists only of more frequent strings is told by their groups, so
     there are never more rows than bytes. Rows that repeat both id and text count once.
     """
-    (occurrences,) = _shared_segments(docs, min_length, hot_anchor_docs, passes=1, combine=False)
-    occurrences = stored(occurrences, "segments").withColumn("start", F.explode("starts"))
-    distinct = occurrences.groupBy("anchor", "segment").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    )
-    members = _by_anchor(distinct).mapInArrow(
-        partial(_group_members, min_length), "segment binary, offset int, length int"
-    )
-    pieces = attach(occurrences.drop("length"), stored(members, "repeats"), ["segment"]).select(
-        F.substring("segment", F.col("offset") + 1, F.col("length")).alias("piece"),
-        "doc_id",
-        "version",
-        (F.col("start") + F.col("offset")).cast("long").alias("start"),
-    )
-    return maximal_passages(pieces, _texts(docs))
+    _require_length(min_length)
+    text_bytes, texts = text_bytes_in(docs), _texts(docs).where(F.col("doc_id").isNotNull())
+    marks, hot = _shared_marks(texts, text_bytes, min_length - 1, hot_anchor_docs)
+    return maximal_passages(texts, text_bytes, marks, hot, min_length)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -117,15 +107,28 @@ def _by_anchor(segments: DataFrame) -> DataFrame:
     return segments.repartition("anchor").sortWithinPartitions("anchor")
 
 
-def _shared_segments(
-    docs: DataFrame, min_length: int, hot_anchor_docs: int, passes: int, combine: bool
-) -> Iterator[DataFrame]:
-    """For each pass, the segments of its share of the anchors that several documents have."""
+def _require_length(min_length: int) -> None:
     if min_length < SHORTEST_REPEAT:
         raise ValueError(f"min_length must be at least {SHORTEST_REPEAT}")
+
+
+def _shared_segments(docs: DataFrame, min_length: int, hot_anchor_docs: int, passes: int) -> Iterator[DataFrame]:
+    """For each pass, the segments of its share of the anchors that several documents have."""
+    _require_length(min_length)
     texts = _texts(docs).where(F.col("doc_id").isNotNull())
-    partitions = shuffle_partitions(docs)
-    buckets = partitions * max(1, ceil(text_bytes_in(docs) / _TEXT_BYTES_PER_BUCKET / partitions))
+    found, hot = _shared_marks(texts, text_bytes_in(docs), min_length, hot_anchor_docs)
+    for share in range(passes):
+        marks = found.where(F.pmod("mark", F.lit(passes)) == share)
+        marks = marks.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
+        yield attach(texts, marks, ["doc_id"]).mapInArrow(partial(_emit_segments, min_length, hot), _SEGMENTS)
+
+
+def _shared_marks(
+    texts: DataFrame, text_bytes: int, min_length: int, hot_anchor_docs: int
+) -> tuple[DataFrame, Broadcast]:
+    """A ``doc_id, mark`` for each anchor of a document that others have too, and the hot anchors."""
+    partitions = shuffle_partitions(texts)
+    buckets = partitions * max(1, ceil(text_bytes / _TEXT_BYTES_PER_BUCKET / partitions))
     packed = texts.drop("version").mapInArrow(
         partial(_pack_anchors, min_length, buckets), "bucket int, anchors binary, doc_ids binary, weights binary"
     )
@@ -137,11 +140,8 @@ def _shared_segments(
     found = stored(found, "shared-anchors")
 
     hottest = found.where(F.col("hot").isNotNull()).orderBy(F.desc("n_docs"), "hot").limit(_MOST_HOT_ANCHORS)
-    hot = docs.sparkSession.sparkContext.broadcast(hottest.select("hot").toArrow()["hot"].to_numpy())
-    for share in range(passes):
-        marks = found.where(F.pmod("mark", F.lit(passes)) == share)
-        marks = marks.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-        yield attach(texts, marks, ["doc_id"]).mapInArrow(partial(_emit_segments, min_length, hot, combine), _SEGMENTS)
+    hot = texts.sparkSession.sparkContext.broadcast(hottest.select("hot").toArrow()["hot"].to_numpy())
+    return found.where(F.col("mark").isNotNull()).select("doc_id", "mark"), hot
 
 
 def _pack_anchors(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,12 +187,10 @@ def _shared_anchors(hot_anchor_docs: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch([nothing, nothing, distinct[hot], n_docs[hot]], schema=schema)
 
 
-def _emit_segments(
-    min_length: int, hot: Broadcast, combine: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _emit_segments(min_length: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The segments of shared anchors, each with all its ``starts`` in one document.
 
-    With ``combine``, equal segments of a batch are sent only from their first document. The later
+    Equal segments of a batch are sent only from their first document. The later
     ones repeat it whatever else the corpus holds, so they go on as bare spans without a ``segment``.
     """
     hot_anchors = pa.array(hot.value)
@@ -216,13 +214,13 @@ def _emit_segments(
             codes = texts.dictionary_encode().indices.to_numpy()
             first = np.full(len(codes), np.iinfo(np.int64).max)
             np.minimum.at(first, codes, doc_ids[segments.owner])
-            later = (doc_ids[segments.owner] > first[codes]) & combine
+            later = doc_ids[segments.owner] > first[codes]
             return segments.where(~later), texts.filter(~later), segments.where(later)
 
         segments = cut_segments(data, offsets, min_length)
-        segments = segments.where(_is_in(segments.anchor.astype(np.int32), batch["marks"].flatten()))
+        segments = segments.where(is_in(segments.anchor.astype(np.int32), batch["marks"].flatten()))
         segments, texts, later = first_occurrences(segments)
-        is_hot = _is_in(segments.anchor, hot_anchors)
+        is_hot = is_in(segments.anchor, hot_anchors)
         yield rows(segments.where(~is_hot), texts.filter(~is_hot))
         windows, texts, later_windows = first_occurrences(single_windows(data, segments.where(is_hot), min_length))
         yield rows(windows, texts)
@@ -269,26 +267,6 @@ def _later_spans(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield spans(rows.take(row[first]), start - (row[first] << 32), stop - start)
 
 
-def _group_members(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of the repeats that span documents and hold all occurrences of one of their windows."""
-    for rows in whole_groups(batches, "anchor"):
-        repeats = _repeats_among(rows, rows["n"].to_numpy() > 1, min_length)
-        n_occurrences = _per_group(np.add, rows["n"].to_numpy(), repeats)
-        offsets, n_windows = flat_bytes(rows["segment"])[1], repeats.length - min_length + 1
-        windows = ranges(offsets[repeats.segment] + repeats.offset, n_windows)
-        frequency = np.zeros(offsets[-1], np.int64)
-        np.maximum.at(frequency, windows, np.repeat(n_occurrences, n_windows))
-        has_own_window = np.minimum.reduceat(frequency[windows], offsets_of(n_windows)[:-1]) == n_occurrences
-        first = _per_group(np.minimum, rows["first"].to_numpy(), repeats)
-        last = _per_group(np.maximum, rows["last"].to_numpy(), repeats)
-        members = {
-            "segment": rows["segment"].take(repeats.segment),
-            "offset": repeats.offset.astype(np.int32),
-            "length": repeats.length.astype(np.int32),
-        }
-        yield pa.record_batch(members).filter(has_own_window & (first < last))
-
-
 def _repeats_among(distinct: pa.RecordBatch, recurring: np.ndarray, min_length: int) -> Repeats:
     return maximal_repeats(*flat_bytes(distinct["segment"]), distinct["anchor"].to_numpy(), recurring, min_length)
 
@@ -299,10 +277,6 @@ def _per_group(combine: np.ufunc, per_segment: np.ndarray, repeats: Repeats) ->
     return np.repeat(totals, np.diff(repeats.firsts, append=len(repeats.segment)))
 
 
-def _is_in(values: np.ndarray, known: pa.Array) -> np.ndarray:
-    return pc.is_in(pa.array(values), value_set=known).to_numpy(zero_copy_only=False)
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clerkwork.llm import passages
 from clerkwork.llm.batches import flat_bytes
 from clerkwork.llm.queries import repeated_passage_removal, repeated_passages
 from clerkwork.llm.repeats import remove_repeats, repeat_groups
@@ -83,11 +84,11 @@ def test_groups_list_every_occurrence_and_cover_every_shared_window(spark):
         assert found == {(doc, start) for doc, start in places[passage[:50]] if texts[doc].startswith(passage, start)}
 
 
-def groups_by_brute_force(rows):
+def groups_by_brute_force(rows, length=50):
     places = defaultdict(list)
     for doc_id, text in sorted({(doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None}):
-        for start in range(len(text) - 49):
-            places[text[start : start + 50]].append((doc_id, text, start))
+        for start in range(len(text) - length + 1):
+            places[text[start : start + length]].append((doc_id, text, start))
 
     def agree(found, shift):
         seen = {text[start + shift] if 0 <= start + shift < len(text) else None for _, text, start in found}
@@ -96,9 +97,9 @@ def groups_by_brute_force(rows):
     groups = {}
     for found in (found for found in places.values() if found[0][0] != found[-1][0]):
         first_doc_id, text, at = found[0]
-        if agree(found, -1) and len(places[text[at - 1 : at + 49]]) == len(found):
+        if agree(found, -1) and len(places[text[at - 1 : at + length - 1]]) == len(found):
             continue
-        left, right = 0, 50
+        left, right = 0, length
         while agree(found, left - 1):
             left -= 1
         while agree(found, right):
@@ -117,6 +118,35 @@ def test_a_long_repeat_is_one_group_whether_or_not_it_is_hot(spark, hot_anchor_d
     assert sorted(row[3:] for row in found if row.passage == passage.encode()) == [(90, 1), (91, 1), (91, 1003)]
 
 
+@pytest.mark.parametrize(("length", "hot_anchor_docs"), [(16, 4096), (16, 3), (50, 6)])
+def test_nested_and_periodic_repeats_in_many_blocks_equal_brute_force(spark, monkeypatch, length, hot_anchor_docs):
+    draw = random.Random(length + hot_anchor_docs)
+    lines = ["".join(draw.choices("ab\0é", k=draw.randrange(1, 3 * length))) for _ in range(12)]
+    lines += ["a" * length, "ab" * length]
+    texts = ["".join(draw.choices(lines, k=draw.randrange(9))) for _ in range(60)]
+    rows = [(draw.randrange(-5, 90), text[draw.randrange(3) :]) for text in draw.choices(texts, k=120)]
+    monkeypatch.setattr(passages, "TEXT_BYTES_PER_BLOCK", 40 * length)
+    found = repeat_groups(documents(spark, rows), length, hot_anchor_docs).collect()
+    assert sorted((bytes(row.passage), *row[1:]) for row in found) == sorted(groups_by_brute_force(rows, length))
+
+
+def test_the_inside_of_a_long_repeat_is_not_stored(spark, monkeypatch):
+    draw, sizes = random.Random(7), []
+    inner = draw.randbytes(20_000).hex()
+    rows = [(1, f"<{inner}>"), (2, f"<{inner}>"), (3, f"[{inner}]")]
+    store = passages.stored
+
+    def counted(frame, label):
+        table = store(frame, label)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    found = repeat_groups(documents(spark, rows)).collect()
+    assert sorted((bytes(row.passage), *row[1:]) for row in found) == sorted(groups_by_brute_force(rows))
+    assert len(sizes) <= 3 and max(sizes) < 50
+
+
 def test_the_passages_of_the_small_corpora_equal_brute_force(spark, tables):
     tables.add_view("documents")
     groups = groups_by_brute_force(tables.rows("SELECT doc_id, text FROM documents"))
