@@ -10,12 +10,13 @@ that really follows*. Every step treats a bit and its opposite alike, so the two
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 from clerkwork.llm.batches import cuts_by_weight, flat_bytes, offsets_of, run_starts
-from clerkwork.llm.word_pairs import Pairs
+from clerkwork.llm.word_pairs import PIECE_BYTES, Pairs
 
 # The byte contexts by their length, with the base-2 logarithm of the most cells that each table may have.
 TABLE_BITS = {2: 21, 4: 24}
@@ -37,7 +38,10 @@ _SURE_LEVEL = 28
 # Weights and costs are multiples of these, so that their sums are exact in whatever order they are added.
 _WEIGHT_UNIT, COST_UNIT = 2**-10, 2**-20
 _PAIRS_AT_ONCE, _BITS_AT_ONCE = 1 << 16, 1 << 19
+# Counts below this are measured by table.
+_FEW = 255
 
+_ALL_PLACES = range(PIECE_BYTES)
 _LEVEL_ODDS = np.arange(-LEVELS, LEVELS + 1) / LEVELS_PER_NAT
 _ERRORS = 1 / (1 + np.exp(_LEVEL_ODDS))
 # For each byte and bit: the bits up to and including it, behind a leading 1.
@@ -66,11 +70,10 @@ class Branching(NamedTuple):
         """
         rivals = np.flatnonzero(self.follows | np.append(self.follows[1:], False))
         same, other = _bit_counts(self.follows.take(rivals), self.values.take(rivals), self.weights.take(rivals))
-        alone, same = (np.maximum(counts - left_out, 0).astype(np.float32) for counts in (self.weights, same))
         both = []
-        for measure in (log_odds, _confidence):
-            both.append(measure(alone, np.float32(0)).view(np.uint8) * np.uint64(0x0101010101010101))
-            both[-1].put(rivals, np.ascontiguousarray(measure(same, other).T).view(np.uint64))
+        for alone, by_bit in zip(_measures(self.weights, 0 * self.weights, left_out), _measures(same, other, left_out)):
+            both.append(alone.view(np.uint8) * np.uint64(0x0101010101010101))
+            both[-1].put(rivals, np.ascontiguousarray(by_bit.T).view(np.uint64))
         return both
 
 
@@ -104,50 +107,60 @@ class Shard:
     def __init__(self, pairs: Pairs, skips: np.ndarray, table_bits: list[int]):
         self._pairs, self._skips, self._table_bits = pairs, skips, table_bits
         self._data, self._offsets = flat_bytes(pairs.strings)
-        self._histories = _histories(self._data, self._offsets)
+        self._histories, self._openings = _histories(self._data, self._offsets), _openings(self._data, self._offsets)
         data, offsets = flat_bytes(pairs.befores)
         self._endings = (_histories(data, offsets) << 8 | data)[offsets[1:] - 1]
 
     def count_bytes(self, table: np.ndarray) -> None:
-        """Add the shard's bits to the counts of the byte contexts."""
-        for branching, _, history in self._branchings():
-            weights = branching.weights.astype(table.dtype).repeat(8)
-            for slots in self._slots(branching.values, history):
+        """Add the shard's bits to the counts of the byte contexts.
+
+        These reach the previous word only from a string's first bytes, so the others are counted once for all pairs.
+        """
+
+        def add(part: Branching, history: np.ndarray) -> None:
+            weights = part.weights.astype(table.dtype).repeat(8)
+            for slots in self._slots(part.values, history):
                 np.add.at(table, slots.ravel(), weights)
 
+        reach, everyone = max(TABLE_BITS), np.arange(len(self._skips))
+        for part, _, history in self._branchings(range(reach)):
+            add(part, history)
+        for part in self._walk(everyone, 0 * everyone, self._pairs.string_totals(), range(reach, PIECE_BYTES)):
+            add(part, self._histories.take(self._offsets.take(part.leaders) + part.place))
+
     def bits(self, table: np.ndarray, totals: np.ndarray, left_out: int = 0) -> Iterator[tuple[Branching, Bits]]:
         """What the mixer sees, given the byte contexts' predictions and the strings' counts in the whole corpus.
 
         While learning, one occurrence is ``left_out``, so that no bit is predicted from its own count.
         """
-        of_words, everyone = np.zeros((2, len(self._data)), np.uint64), np.arange(len(totals))
-        for part in self._walk(everyone, 0 * everyone, totals):
+        of_words, everyone = np.zeros((len(self._data), 2), np.uint64), np.arange(len(totals))
+        for part in self._walk(everyone, 0 * everyone, totals, _ALL_PLACES):
             cells = self._offsets.take(part.rows) + part.place
-            for by_cell, by_byte in zip(of_words, part.predictions(left_out), strict=True):
-                by_cell.put(cells, by_byte.repeat(part.sizes))
+            for by_cell, by_byte in zip(of_words.T, part.predictions(left_out), strict=True):
+                by_cell[cells] = by_byte.repeat(part.sizes)
         for part, cells, history in self._branchings():
-            by_bit = (x.view(np.int8).reshape(-1, 8) for x in (*of_words.take(cells, 1), *part.predictions(left_out)))
-            word_odds, word_gates, pair_odds, pair_gates = by_bit
+            by_byte = *of_words.take(cells, 0).T.copy(), *part.predictions(left_out)
+            word_odds, word_gates, pair_odds, pair_gates = (x.view(np.int8).reshape(-1, 8) for x in by_byte)
             gates = (np.int16(min(part.place, PLACES - 1) * CONFIDENCES) + word_gates) * CONFIDENCES + pair_gates
             inputs = [*map(table.take, self._slots(part.values, history)), word_odds, pair_odds]
             yield part, Bits(inputs, gates, part.weights, history & 255)
 
-    def _branchings(self) -> Iterator[tuple[Branching, np.ndarray, np.ndarray]]:
+    def _branchings(self, places: range = _ALL_PLACES) -> Iterator[tuple[Branching, np.ndarray, np.ndarray]]:
         """The pairs, some previous words at a time, with each byte's cell in the strings and the four before it."""
         _, _, before, string, counts, _ = self._pairs
         bounds = np.append(run_starts(before), len(before))
         for start, stop in (bounds[list(cut)] for cut in cuts_by_weight(np.diff(bounds), _PAIRS_AT_ONCE)):
             starts, endings = self._offsets.take(string[start:stop]), self._endings.take(before[start:stop])
-            for part in self._walk(string[start:stop], before[start:stop], counts[start:stop]):
+            for part in self._walk(string[start:stop], before[start:stop], counts[start:stop], places):
                 cells = starts.take(part.leaders) + part.place
                 earlier = endings.take(part.leaders) << 8 * part.place if part.place < 4 else 0
                 yield part._replace(rows=part.rows + start), cells, self._histories.take(cells) | earlier
 
-    def _walk(self, string: np.ndarray, group: np.ndarray, counts: np.ndarray) -> Iterator[Branching]:
+    def _walk(self, string: np.ndarray, group: np.ndarray, counts: np.ndarray, places: range) -> Iterator[Branching]:
         starts, skips, before = self._offsets.take(string), self._skips.take(string).astype(np.int8), offsets_of(counts)
         lengths = (self._offsets[1:].take(string) - starts).astype(np.int8)
-        agreeing = _agreeing_bytes(self._data, starts, group)
-        for place in range(lengths.max(initial=0)):
+        agreeing = _agreeing_bytes(self._data, starts, self._openings.take(string), group)
+        for place in range(places.start, min(places.stop, lengths.max(initial=0))):
             if len(rows := np.flatnonzero((skips <= place) & (place < lengths))):
                 firsts = np.flatnonzero(agreeing.take(rows) <= place)
                 leaders, sizes = rows.take(firsts), np.diff(firsts, append=len(rows))
@@ -190,29 +203,33 @@ class Mixer(NamedTuple):
         """The gradient, curvature and outcomes on these bits, as numbers that can be added up for ``taught``."""
         gradient, curvature, outcomes = (np.zeros(field.shape) for field in self)
 
-        def unsure_bits() -> Iterator[list[tuple]]:
+        def portions() -> Iterator[list[tuple]]:
             waiting = []
             for _, bits in stream:
-                levels, weights = self._levels(bits), bits.weights.astype(np.float64).repeat(8)
-                np.add.at(outcomes.ravel(), _outcome(bits, levels).ravel(), weights)
-                unsure = np.flatnonzero(levels < _SURE_LEVEL)
-                waiting.append([values.take(unsure) for values in (bits.gates, levels, weights, *bits.inputs)])
-                if sum(len(gates) for gates, *_ in waiting) >= _BITS_AT_ONCE:
+                levels, weights = self._levels(bits), bits.weights.astype(np.float64)
+                np.add.at(outcomes.ravel(), _outcome(bits, levels).ravel(), weights.repeat(8))
+                waiting.append((bits.gates, levels, weights, *bits.inputs))
+                if sum(gates.size for gates, *_ in waiting) >= _BITS_AT_ONCE:
                     yield waiting
                     waiting = []
             yield waiting
 
-        for waiting in filter(None, unsure_bits()):
-            gates, *fields = map(np.concatenate, zip(*waiting, strict=True))
-            order, bounds = np.argsort(gates, kind="stable"), offsets_of(np.bincount(gates))
-            levels, weights, *inputs = (values.take(order) for values in fields)
-            errors, inputs = _ERRORS.take(levels + LEVELS), np.stack(inputs)
+        for waiting in filter(None, portions()):
+            gates, levels, weights, *inputs = map(np.concatenate, zip(*waiting, strict=True))
+            unsure, inputs = np.flatnonzero(levels < _SURE_LEVEL), np.stack(inputs, axis=-1).reshape(-1, CONTEXTS)
+            gates = gates.take(unsure)
+            order = np.argsort(gates, kind="stable")
+            unsure, bounds = unsure.take(order), gates.searchsorted(np.arange(GATES + 1, dtype=np.int16), sorter=order)
+            errors, inputs = _ERRORS.take(levels.take(unsure) + LEVELS), inputs.take(unsure, 0)
+            pulls = weights.take(unsure >> 3) * errors
+            bends = pulls * (1 - errors)
             for gate in np.flatnonzero(np.diff(bounds)):
                 own = slice(bounds[gate], bounds[gate + 1])
-                odds, pull = inputs[:, own] / STEPS_PER_NAT, weights[own] * errors[own]
-                gradient[:, gate] += odds @ pull
-                curvature[..., gate] += odds * (pull * (1 - errors[own])) @ odds.T
-        return np.concatenate([field.ravel() for field in (gradient, curvature, outcomes)])
+                odds = inputs[own].T.astype(np.float64, order="C")
+                gradient[:, gate] += odds @ pulls[own]
+                curvature[..., gate] += odds * bends[own] @ odds.T
+        sums = gradient / STEPS_PER_NAT, curvature / STEPS_PER_NAT**2, outcomes
+        return np.concatenate([field.ravel() for field in sums])
 
     def taught(self, lesson: np.ndarray) -> "Mixer":
         fields = np.split(lesson, offsets_of([field.size for field in self])[1:-1])
@@ -224,8 +241,9 @@ class Mixer(NamedTuple):
         return Mixer(rounded, curvature, outcomes + _MEMORY * self.outcomes)
 
     def _levels(self, bits: Bits) -> np.ndarray:
-        gates = bits.gates.astype(np.intp)
-        mixed = sum(weights.take(gates) * odds for weights, odds in zip(self.weights, bits.inputs, strict=True))
+        gates, (mixed, term) = bits.gates.astype(np.intp), np.zeros((2, *bits.gates.shape), np.float32)
+        for weights, odds in zip(self.weights, bits.inputs, strict=True):
+            mixed += np.multiply(weights.take(gates, out=term, mode="wrap"), odds, out=term)
         mixed /= STEPS_PER_NAT / LEVELS_PER_NAT
         return np.rint(mixed, out=mixed).clip(-LEVELS, LEVELS, out=mixed).astype(np.int8)
 
@@ -239,6 +257,23 @@ def _confidence(same: np.ndarray, other: np.ndarray) -> np.ndarray:
     return 2 * sum((total >= least).view(np.int8) for least in (1, 2, 4, 8, 16)) + (same * other == 0)
 
 
+@cache
+def _measure_tables(left_out: int) -> list[np.ndarray]:
+    same, other = np.indices((_FEW + 1, _FEW + 1), np.float32)
+    return [measure(np.maximum(same - left_out, 0), other).ravel() for measure in (log_odds, _confidence)]
+
+
+def _measures(same: np.ndarray, other: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds and the confidence of counts. Only the log-odds of large ones have to be computed."""
+    rows, columns = (np.minimum(counts, _FEW).astype(np.uint16) for counts in (same, other))
+    cells = (rows * (_FEW + 1) + columns).astype(np.intp)
+    odds, confidence = (table.take(cells) for table in _measure_tables(left_out))
+    many = np.flatnonzero(np.maximum(rows, columns) == _FEW)
+    same, other = np.maximum(same.take(many) - left_out, 0), other.take(many)
+    odds.put(many, log_odds(same.astype(np.float32), other.astype(np.float32)))
+    return odds, confidence
+
+
 def _histories(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte, the up to four before it in its own string."""
     fours = np.ndarray(len(data), ">u4", np.pad(data, (4, 0)), strides=(1,))
@@ -246,9 +281,16 @@ def _histories(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return fours & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32).take(places, mode="clip")
 
 
-def _agreeing_bytes(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
+def _openings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The eight bytes from each string's start on, with the first as the lowest."""
+    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))[offsets[:-1]]
+
+
+def _agreeing_bytes(data: np.ndarray, starts: np.ndarray, openings: np.ndarray, group: np.ndarray) -> np.ndarray:
     """How many first bytes each string shares with the one before it, or -1 if that is of another group."""
-    agreeing, rows, place = np.full(len(starts), -1, np.int8), 1 + np.flatnonzero(group[1:] == group[:-1]), 0
+    agreeing, differing = np.full(len(starts), -1, np.int8), openings[1:] ^ openings[:-1]
+    np.copyto(agreeing[1:], np.bitwise_count(~differing & differing - 1) >> 3, "unsafe", group[1:] == group[:-1])
+    rows, place = np.flatnonzero(agreeing == 8), 8
     while len(rows):
         agreeing[rows] = place
         rows, place = rows[data[starts[rows] + place] == data[starts[rows - 1] + place]], place + 1
@@ -258,9 +300,11 @@ def _agreeing_bytes(data: np.ndarray, starts: np.ndarray, group: np.ndarray) ->
 def _bit_counts(follows: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By bit and sorted byte: how often its context had the same bit there, and how often the other."""
     paths, before = np.cumsum(~follows) << 8 | values, offsets_of(weights)
-    totals, parting = np.empty((9, len(paths)), np.int64), np.concatenate([[256], paths[1:] ^ paths[:-1], [256]])
+    before = before.astype(np.int32 if before[-1] < 2**31 else np.int64)
+    parting = np.concatenate([[256], np.minimum(paths[1:] ^ paths[:-1], 256), [256]]).astype(np.int16)
+    totals = np.empty((9, len(paths)), before.dtype)
     for known in range(9 if len(paths) else 0):
         bounds = np.flatnonzero(parting >= 256 >> known)
         sums = before.take(bounds)
         totals[known] = (sums[1:] - sums[:-1]).repeat(bounds[1:] - bounds[:-1])
-    return totals[1:], (totals[:-1] - totals[1:]).astype(np.float32)
+    return totals[1:], totals[:-1] - totals[1:]

@@ -26,6 +26,8 @@ SPACE, CONTINUED = b" ", b"\t"
 HEAD, TAIL, LONG = KINDS = range(3)
 
 _NOBODY = np.zeros(0, np.int64)
+# Byte planes gain from entropy coding and from repeats close by, so a wider search for repeats only costs time.
+_PLANE_CODING = {"strategy": zstandard.STRATEGY_FAST, "min_match": 5, "hash_log": 8, "window_log": 17}
 
 
 class Pairs(NamedTuple):
@@ -70,14 +72,21 @@ class Pairs(NamedTuple):
         whole = cls(befores, strings, *np.divmod(keys[firsts], len(strings)), counts)
         return whole, np.split(places, offsets_of([len(part.counts) for part in parts])[1:-1])
 
+    def among(self, more_strings: pa.Array) -> "Pairs":
+        """The same pairs, with further strings that none of them has."""
+        strings, (ranks, _) = sorted_distinct([self.strings, more_strings])
+        return self._replace(strings=strings, string=ranks.take(self.string))
+
     def by_shard(self, shards: np.ndarray) -> Iterator[tuple[int, "Pairs"]]:
         order, first_owner = np.argsort(shards, kind="stable"), offsets_of(self.counts)
-        for start, stop in pairwise([*run_starts(shards[order]).tolist(), len(order)]):
+        scratch = np.empty(max(len(self.befores), len(self.strings)), np.int32)
+        for start, stop in pairwise([*run_starts(shards.take(order)).tolist(), len(order)]):
             rows = order[start:stop]
-            (befores, before), (strings, string) = (np.unique(x[rows], return_inverse=True) for x in self[2:4])
-            owners = self.owners[ranges(first_owner[rows], self.counts[rows])] if len(self.owners) else _NOBODY
+            (befores, before), (strings, string) = (_renumbered(x.take(rows), scratch) for x in self[2:4])
+            counts = self.counts.take(rows)
+            owners = self.owners.take(ranges(first_owner.take(rows), counts)) if len(self.owners) else _NOBODY
             dictionaries = self.befores.take(befores), self.strings.take(strings)
-            yield int(shards[rows[0]]), Pairs(*dictionaries, before, string, self.counts[rows], owners)
+            yield int(shards[rows[0]]), Pairs(*dictionaries, before, string, counts, owners)
 
     def string_totals(self) -> np.ndarray:
         return np.bincount(self.string, self.counts, len(self.strings)).astype(np.int64)
@@ -137,9 +146,11 @@ class Placement(NamedTuple):
         yield from pairs.by_shard(self._shards(LONG, digests)[pairs.string])
 
         (data, offsets), (lengths, after, tails) = flat_bytes(pieces), self._cut(pieces)
-        heads, (head,) = sorted_distinct([binary_array(data[ranges(offsets[:-1], lengths)], offsets_of(lengths))])
+        # No head is the beginning of another, so they are in the order of their pieces.
+        heads = pc.run_end_encode(binary_array(data.take(ranges(offsets[:-1], lengths)), offsets_of(lengths)))
+        head = np.arange(len(heads.values)).repeat(np.diff(heads.run_ends, prepend=0))
         before, owners = np.roll(sequence, 1), owners.repeat(sizes)
-        pairs = count(pieces, heads, before, head[sequence], owners)
+        pairs = count(pieces, heads.values, before, head.take(sequence), owners)
         yield from pairs.by_shard(after[pairs.before])
         goes_on = np.flatnonzero((lengths < np.diff(offsets))[sequence])
         pairs = count(pieces, pieces, before[goes_on], sequence[goes_on], owners[goes_on])
@@ -159,7 +170,8 @@ class Placement(NamedTuple):
 
 def packed(arrays: Sequence[np.ndarray]) -> bytes:
     """Non-negative integers, compressed byte by byte of their width, which sets the predictable bytes apart."""
-    compress = zstandard.ZstdCompressor().compress
+    coding = zstandard.ZstdCompressionParameters(**_PLANE_CODING)
+    compress = zstandard.ZstdCompressor(compression_params=coding).compress
 
     def planes(values: np.ndarray) -> list[bytes]:
         shifts = range(0, int(values.max(initial=1)).bit_length(), 8)
@@ -169,9 +181,10 @@ def packed(arrays: Sequence[np.ndarray]) -> bytes:
 
 
 def unpacked(pack: bytes) -> Iterator[np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
     for planes in pickle.loads(pack):
         kind = np.uint8 if len(planes) == 1 else np.int32 if len(planes) < 4 else np.int64
-        digits = (np.frombuffer(zstandard.decompress(plane), np.uint8).astype(kind) for plane in planes)
+        digits = (np.frombuffer(decompress(plane), np.uint8).astype(kind) for plane in planes)
         yield sum(digit << 8 * place for place, digit in enumerate(digits))
 
 
@@ -191,6 +204,15 @@ def whole_word_sizes(strings: pa.Array) -> np.ndarray:
     return np.diff(offsets) * ((data[offsets[1:] - 1] == ord(SPACE)) & (data[offsets[:-1]] != ord(CONTINUED)))
 
 
+def _renumbered(indices: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indices in order, and each one's rank among them. Repeats are set aside before sorting."""
+    places = np.arange(len(indices), dtype=scratch.dtype)
+    scratch[indices] = places
+    distinct = np.sort(indices.compress(scratch.take(indices) == places).astype(scratch.dtype))
+    scratch[distinct] = places[: len(distinct)]
+    return distinct, scratch.take(indices)
+
+
 def _spelt(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(words.cast(pa.binary()), b"", SPACE)
 
