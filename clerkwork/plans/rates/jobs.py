@@ -18,6 +18,7 @@ from clerkwork.sinks.merged import MergedTable, by_day, by_week
 from clerkwork.sinks.tables import append_rows, ensure_table, rebuild_table
 from clerkwork.sources import http
 from clerkwork.sources.calendar import date_spine
+from clerkwork.sources.documents import small_xml_batches
 from clerkwork.sources.files import read_folder
 from clerkwork.sources.tables import inline_rows, read_table
 from clerkwork.storage import materialize, require_separate
@@ -67,11 +68,12 @@ def fetch_and_convert(
     """
     spark = feeds.sparkSession
     require_separate(spark, fetches, output)
-    requests = materialize(_missing_requests(feeds, template, fetches, first_day, last_day))
-    backfill = Backfill(spark, output)
-    backfill.reopen(requests)
-    answers = _as_fetches(http.fetch_all(requests, fetch, max_requests, per_second), fetches)
-    _report_trouble(answers, output)
+    with small_xml_batches(spark):
+        requests = materialize(_missing_requests(feeds, template, fetches, first_day, last_day))
+        backfill = Backfill(spark, output)
+        backfill.reopen(requests)
+        answers = _as_fetches(http.fetch_all(requests, fetch, max_requests, per_second), fetches)
+        _report_trouble(answers, output)
     append_rows(conform(answers, RATE_DOCUMENTS), fetches)
     backfill_csv(spark, fetches, output, first_day, last_day)
     return backfill.lines(first_day, last_day)
@@ -117,7 +119,8 @@ def convert_sheets(spark: SparkSession, source: str, output: str, quarantine: st
     """
     require_separate(spark, source, output, quarantine)
     files = read_folder(spark, source, SHEET_FILES)
-    parsed = materialize(sheets.parse_sheets(files.withColumnRenamed("content", "body")))
+    with small_xml_batches(spark):
+        parsed = materialize(sheets.parse_sheets(files.withColumnRenamed("content", "body")))
     run_together(
         spark,
         [
@@ -146,9 +149,10 @@ def backfill_csv(
     fetches, backfill = spread(read_table(spark, source, RATE_DOCUMENTS)), Backfill(spark, output)
     if redo:
         backfill.reopen(date_spine(spark, first_day, last_day))
-    days_left = backfill.run(fetches, first_day, last_day, days_per_run)
-    while days_left:
+    with small_xml_batches(spark):
         days_left = backfill.run(fetches, first_day, last_day, days_per_run)
+        while days_left:
+            days_left = backfill.run(fetches, first_day, last_day, days_per_run)
     return backfill.summary(first_day, last_day)
 
 
@@ -159,7 +163,8 @@ def upsert_rates(spark: SparkSession, source: str, target: str, quarantine: str)
     quarantine is merged too, so repeating a run adds nothing to it.
     """
     require_separate(spark, source, target, quarantine)
-    parsed = materialize(sheets.parse_sheets(spread(read_table(spark, source, RATE_DOCUMENTS))))
+    with small_xml_batches(spark):
+        parsed = materialize(sheets.parse_sheets(spread(read_table(spark, source, RATE_DOCUMENTS))))
     rejects = quotes.rejects(parsed)
     rates = MergedTable(spark, target, quotes.QUOTES, by_day("rate_date", name="rate_date"))
     set_aside = MergedTable(spark, quarantine, rejects.schema, by_week("request_date"))

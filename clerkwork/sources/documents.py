@@ -1,15 +1,17 @@
 """Parse a column of whole JSON or XML documents strictly: a damaged document becomes null."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from clerkwork.schemas import BIGINT, TEXT, schema_of
+from clerkwork.session import temporary_settings
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -39,6 +41,11 @@ def parse_json(body: Column, schema: StructType) -> Column:
     return F.transform(F.array(F.from_json(wrapped, envelope, STRICT_JSON)), unwrap)[0]
 
 
+def small_xml_batches(spark: SparkSession) -> AbstractContextManager:
+    """For actions inside this block, Python is sent only as much as it parses at once, not 10,000 documents."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(XML_BYTES_AT_ONCE)})
+
+
 def parse_xml(
     body: Column,
     encoding: str,

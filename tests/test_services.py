@@ -7,12 +7,16 @@ from datetime import UTC, date, datetime, timedelta
 from email.utils import format_datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clerkwork.plans.locations.jobs import crawl_and_rank
+from clerkwork.plans.rates import sheets
 from clerkwork.plans.rates.jobs import fetch_and_convert
 from clerkwork.schemas import BIGINT, TEXT, schema_of
 from clerkwork.sources import http
+from clerkwork.sources.documents import XML_BYTES_AT_ONCE, parse_xml
 from clerkwork.sources.http import Answer, Client, fetch_all
 from tests.builders import currency, location, page, rate_sheet
 from tests.support import assert_rows, frame
@@ -147,3 +151,19 @@ def test_failed_and_unusable_sheets_are_reported_and_asked_for_again(spark, fold
     )
     written = b"".join(path.read_bytes() for path in Path(folder("out/csv/day=2022-03-01")).glob("part-*"))
     assert written.count("01.03.2022,C1,036,QQA,1,Талер,1.5\r\n".encode()) == 2
+
+
+def test_the_daily_job_hands_python_few_sheets_at_a_time(spark, folder, monkeypatch):
+    day, log, body = date(2022, 3, 1), Path(folder("batches.log")), rate_sheet(currency(name="x" * 100_000))
+
+    @F.arrow_udf("binary")
+    def logged(bodies: pa.Array) -> pa.Array:
+        with log.open("a") as stream:
+            stream.write(f"{len(bodies)}\n")
+        return bodies
+
+    monkeypatch.setattr(sheets, "parse_xml", lambda bodies, *layout: parse_xml(logged(bodies), *layout))
+    feeds, paths = spark.range(100).toDF("feed_id"), (folder("fetches"), folder("out"))
+    for _ in range(2):
+        assert fetch_and_convert(feeds, "{feed_id}", *paths, day, day, 1, fetch=lambda _: (200, body)).count() == 100
+    assert max(map(int, log.read_text().split())) * len(body) < 2 * XML_BYTES_AT_ONCE
