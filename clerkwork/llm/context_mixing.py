@@ -5,8 +5,9 @@ bit is predicted from the bits of its byte before it in four contexts: the last
 hashed into tables that all tasks share; the word so far; and the word so far with the previous word. A shard's
 pairs are sorted, so the last two contexts are runs of neighbours, and their counts are exact at any size.
 
-A byte in a context is worked on once, however often it occurs. All predictions are kept as log-odds *of the bit
-that really follows*. Every step treats a bit and its opposite alike, so the two probabilities add up to one.
+A byte in a context is worked on once, however often it occurs, and so is the rest of a word for all the pairs in
+which it is predicted alike. All predictions are kept as log-odds *of the bit that really follows*. Every step
+treats a bit and its opposite alike, so the two probabilities add up to one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,9 +15,10 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from clerkwork.llm.batches import cuts_by_weight, flat_bytes, offsets_of, run_starts
-from clerkwork.llm.word_pairs import PIECE_BYTES, Pairs
+from clerkwork.llm.batches import cuts_by_weight, flat_bytes, offsets_of, ranges, run_starts
+from clerkwork.llm.word_pairs import PIECE_BYTES, SPACE, Pairs
 
 # The byte contexts by their length, with the base-2 logarithm of the most cells that each table may have.
 TABLE_BITS = {2: 21, 4: 24}
@@ -37,11 +39,14 @@ _REFINER_PRIOR, _REFINER_TRUST = 100.0, 0.75
 _SURE_LEVEL = 28
 # Weights and costs are multiples of these, so that their sums are exact in whatever order they are added.
 _WEIGHT_UNIT, COST_UNIT = 2**-10, 2**-20
-_PAIRS_AT_ONCE, _BITS_AT_ONCE = 1 << 16, 1 << 19
+_PAIRS_AT_ONCE, _REST_BYTES_AT_ONCE, _BITS_AT_ONCE = 1 << 16, 1 << 18, 1 << 19
+# The bits of so many bytes stay in the processor's cache from one step of the mixing to the next.
+_BYTES_AT_ONCE = 1 << 12
 # Counts below this are measured by table.
 _FEW = 255
 
-_ALL_PLACES = range(PIECE_BYTES)
+_REACH = max(TABLE_BITS)
+_EIGHT_TIMES = np.uint64(0x0101010101010101)
 _LEVEL_ODDS = np.arange(-LEVELS, LEVELS + 1) / LEVELS_PER_NAT
 _ERRORS = 1 / (1 + np.exp(_LEVEL_ODDS))
 # For each byte and bit: the bits up to and including it, behind a leading 1.
@@ -70,12 +75,26 @@ class Branching(NamedTuple):
         """
         rivals = np.flatnonzero(self.follows | np.append(self.follows[1:], False))
         same, other = _bit_counts(self.follows.take(rivals), self.values.take(rivals), self.weights.take(rivals))
-        both = []
-        for alone, by_bit in zip(_measures(self.weights, 0 * self.weights, left_out), _measures(same, other, left_out)):
-            both.append(alone.view(np.uint8) * np.uint64(0x0101010101010101))
-            both[-1].put(rivals, np.ascontiguousarray(by_bit.T).view(np.uint64))
+        both = _unrivalled(self.weights, left_out)
+        for by_byte, by_bit in zip(both, _measures(same, other, left_out), strict=True):
+            by_byte.put(rivals, np.stack(by_bit, axis=1).view(np.uint64))
         return both
 
+    def row_costs(self, byte_costs: np.ndarray) -> np.ndarray:
+        return byte_costs.repeat(self.sizes)
+
+
+class Rests(NamedTuple):
+    """Each of the pairs in ``rows`` ends with the bytes from its ``start`` to its ``stop`` in a list that all share."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+    def row_costs(self, byte_costs: np.ndarray) -> np.ndarray:
+        before = np.append(0, np.cumsum(byte_costs))
+        return before.take(self.stops) - before.take(self.starts)
+
 
 class Bits(NamedTuple):
     """By byte and bit: the ``inputs`` of each context, the ``gates``, and each byte's weight and predecessor."""
@@ -86,6 +105,10 @@ class Bits(NamedTuple):
     last_bytes: np.ndarray
 
 
+# Some bytes with the pairs that they belong to, and their bits in blocks.
+Coded = tuple[Branching | Rests, Iterator[Bits]]
+
+
 def table_bits_for(n_tokens: int) -> list[int]:
     return [min(most, max(10, (256 * n_tokens).bit_length())) for most in TABLE_BITS.values()]
 
@@ -105,8 +128,9 @@ class Shard:
     """Pairs with their training counts. Of each string, the bytes from its ``skips`` on are coded here."""
 
     def __init__(self, pairs: Pairs, skips: np.ndarray, table_bits: list[int]):
-        self._pairs, self._skips, self._table_bits = pairs, skips, table_bits
+        self._pairs, self._skips, self._table_bits = pairs, skips.astype(np.int8), table_bits
         self._data, self._offsets = flat_bytes(pairs.strings)
+        self._lengths = np.diff(self._offsets).astype(np.int8)
         self._histories, self._openings = _histories(self._data, self._offsets), _openings(self._data, self._offsets)
         data, offsets = flat_bytes(pairs.befores)
         self._endings = (_histories(data, offsets) << 8 | data)[offsets[1:] - 1]
@@ -118,50 +142,104 @@ class Shard:
         """
 
         def add(part: Branching, history: np.ndarray) -> None:
-            weights = part.weights.astype(table.dtype).repeat(8)
-            for slots in self._slots(part.values, history):
-                np.add.at(table, slots.ravel(), weights)
-
-        reach, everyone = max(TABLE_BITS), np.arange(len(self._skips))
-        for part, _, history in self._branchings(range(reach)):
-            add(part, history)
-        for part in self._walk(everyone, 0 * everyone, self._pairs.string_totals(), range(reach, PIECE_BYTES)):
+            for block in _blocks(len(history)):
+                weights = part.weights[block].astype(table.dtype).repeat(8)
+                for slots in self._slots(part.values[block], history[block]):
+                    np.add.at(table, slots.ravel(), weights)
+
+        stops = np.minimum(self._lengths, _REACH).take(self._pairs.string)
+        for rows, agreeing in self._portions():
+            for part, _, history in self._branchings(rows, agreeing, stops[rows]):
+                add(part, history)
+        for part in self._words(self._pairs.string_totals(), _REACH):
             add(part, self._histories.take(self._offsets.take(part.leaders) + part.place))
 
-    def bits(self, table: np.ndarray, totals: np.ndarray, left_out: int = 0) -> Iterator[tuple[Branching, Bits]]:
+    def bits(self, table: np.ndarray, totals: np.ndarray, left_out: int = 0) -> Iterator[Coded]:
         """What the mixer sees, given the byte contexts' predictions and the strings' counts in the whole corpus.
 
         While learning, one occurrence is ``left_out``, so that no bit is predicted from its own count.
         """
-        of_words, everyone = np.zeros((len(self._data), 2), np.uint64), np.arange(len(totals))
-        for part in self._walk(everyone, 0 * everyone, totals, _ALL_PLACES):
-            cells = self._offsets.take(part.rows) + part.place
-            for by_cell, by_byte in zip(of_words.T, part.predictions(left_out), strict=True):
-                by_cell[cells] = by_byte.repeat(part.sizes)
-        for part, cells, history in self._branchings():
-            by_byte = *of_words.take(cells, 0).T.copy(), *part.predictions(left_out)
-            word_odds, word_gates, pair_odds, pair_gates = (x.view(np.int8).reshape(-1, 8) for x in by_byte)
-            gates = (np.int16(min(part.place, PLACES - 1) * CONFIDENCES) + word_gates) * CONFIDENCES + pair_gates
-            inputs = [*map(table.take, self._slots(part.values, history)), word_odds, pair_odds]
-            yield part, Bits(inputs, gates, part.weights, history & 255)
-
-    def _branchings(self, places: range = _ALL_PLACES) -> Iterator[tuple[Branching, np.ndarray, np.ndarray]]:
-        """The pairs, some previous words at a time, with each byte's cell in the strings and the four before it."""
-        _, _, before, string, counts, _ = self._pairs
+        word_odds, word_gates = np.zeros((2, len(self._data)), np.uint64)
+        for part in self._words(totals):
+            cells, (odds, gates) = self._offsets.take(part.rows) + part.place, part.predictions(left_out)
+            gates += min(part.place, PLACES - 1) * CONFIDENCES * _EIGHT_TIMES
+            word_odds[cells], word_gates[cells] = odds.repeat(part.sizes), gates.repeat(part.sizes)
+
+        def in_blocks(*by_byte: np.ndarray) -> Iterator[Bits]:
+            for block in _blocks(len(by_byte[0])):
+                cells, history, weights, *of_pairs = (values[block] for values in by_byte)
+                measures = word_odds.take(cells), word_gates.take(cells), *of_pairs
+                odds, gates, pair_odds, pair_gates = (values.view(np.int8).reshape(-1, 8) for values in measures)
+                inputs = [*map(table.take, self._slots(self._data.take(cells), history)), odds, pair_odds]
+                yield Bits(inputs, gates * np.int16(CONFIDENCES) + pair_gates, weights, history & 255)
+
+        stops = np.empty(len(self._pairs.counts), np.int8)
+        for rows, agreeing in self._portions():
+            stops[rows] = self._rest_places(rows, agreeing)
+            for part, cells, history in self._branchings(rows, agreeing, stops[rows]):
+                yield part, in_blocks(cells, history, part.weights, *part.predictions(left_out))
+        for rests, cells, history, counts, weights in self._rests(stops):
+            yield rests, in_blocks(cells, history, weights, *_unrivalled(counts, left_out))
+
+    def _rest_places(self, rows: slice, agreeing: np.ndarray) -> np.ndarray:
+        """Where each pair's *rest* begins, which is predicted from its string and its count alone.
+
+        From there on no other pair shares its context, and the byte contexts see at most the previous word's space.
+        """
+        string, endings = self._pairs.string[rows], self._endings.take(self._pairs.before[rows])
+        alone = np.maximum(agreeing, np.append(agreeing[1:], np.int8(-1))) + 1
+        out_of_reach = np.int8(_REACH) - (endings & 255 == ord(SPACE))
+        return np.maximum(alone, out_of_reach).clip(self._skips.take(string), self._lengths.take(string))
+
+    def _rests(self, places: np.ndarray) -> Iterator[tuple]:
+        """The pairs' bytes from their ``places`` on, listed once for each string and count, some strings at a time.
+
+        Each byte has its cell, the four bytes before it, that count, and the weight of all the pairs that share it.
+        """
+        string, counts, n_strings = self._pairs.string, self._pairs.counts, len(self._lengths)
+        sizes = self._lengths.take(string) - places
+        for low, high in cuts_by_weight(np.bincount(string, sizes).astype(np.int64), _REST_BYTES_AT_ONCE):
+            if not len(rows := np.flatnonzero((sizes > 0) & (low <= string) & (string < high))):
+                continue
+            kind, keys = pd.factorize(counts.take(rows).astype(np.int64) * n_strings + string.take(rows))
+            (count, own), longest = np.divmod(keys, n_strings), np.zeros(len(keys), np.int8)
+            np.maximum.at(longest, kind, sizes.take(rows))
+            stops = offsets_of(longest)[1:].take(kind)
+            rests, place = Rests(rows, stops - sizes.take(rows), stops), ranges(self._lengths[own] - longest, longest)
+            cells, count = self._offsets.take(own).repeat(longest) + place, count.repeat(longest)
+            history = self._histories.take(cells) | (place < _REACH) * np.uint32(ord(SPACE) << 8 * (_REACH - 1))
+            sharers = np.cumsum(np.bincount(rests.starts, minlength=len(cells)) - np.bincount(stops)[:-1])
+            yield rests, cells, history, count, count * sharers
+
+    def _words(self, totals: np.ndarray, first_place: int = 0) -> Iterator[Branching]:
+        """The strings alone, whatever comes before them."""
+        everyone = np.arange(len(totals))
+        agreeing = _agreeing_bytes(self._data, self._offsets[:-1], self._openings, 0 * everyone)
+        return self._walk(everyone, agreeing, totals, self._lengths, first_place)
+
+    def _portions(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The pairs, some previous words at a time, and how many bytes each shares with the one before it."""
+        before = self._pairs.before
         bounds = np.append(run_starts(before), len(before))
-        for start, stop in (bounds[list(cut)] for cut in cuts_by_weight(np.diff(bounds), _PAIRS_AT_ONCE)):
-            starts, endings = self._offsets.take(string[start:stop]), self._endings.take(before[start:stop])
-            for part in self._walk(string[start:stop], before[start:stop], counts[start:stop], places):
-                cells = starts.take(part.leaders) + part.place
-                earlier = endings.take(part.leaders) << 8 * part.place if part.place < 4 else 0
-                yield part._replace(rows=part.rows + start), cells, self._histories.take(cells) | earlier
-
-    def _walk(self, string: np.ndarray, group: np.ndarray, counts: np.ndarray, places: range) -> Iterator[Branching]:
-        starts, skips, before = self._offsets.take(string), self._skips.take(string).astype(np.int8), offsets_of(counts)
-        lengths = (self._offsets[1:].take(string) - starts).astype(np.int8)
-        agreeing = _agreeing_bytes(self._data, starts, self._openings.take(string), group)
-        for place in range(places.start, min(places.stop, lengths.max(initial=0))):
-            if len(rows := np.flatnonzero((skips <= place) & (place < lengths))):
+        for rows in (slice(*bounds[list(cut)]) for cut in cuts_by_weight(np.diff(bounds), _PAIRS_AT_ONCE)):
+            starts, openings = (values.take(self._pairs.string[rows]) for values in (self._offsets, self._openings))
+            yield rows, _agreeing_bytes(self._data, starts, openings, before[rows])
+
+    def _branchings(self, rows: slice, agreeing: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
+        """These pairs up to their ``stops``, with each byte's cell in the strings and the four bytes before it."""
+        string = self._pairs.string[rows]
+        starts, endings = self._offsets.take(string), self._endings.take(self._pairs.before[rows])
+        for part in self._walk(string, agreeing, self._pairs.counts[rows], stops):
+            cells = starts.take(part.leaders) + part.place
+            earlier = endings.take(part.leaders) << 8 * part.place if part.place < _REACH else 0
+            yield part._replace(rows=part.rows + rows.start), cells, self._histories.take(cells) | earlier
+
+    def _walk(
+        self, string: np.ndarray, agreeing: np.ndarray, counts: np.ndarray, stops: np.ndarray, first_place: int = 0
+    ) -> Iterator[Branching]:
+        starts, skips, before = self._offsets.take(string), self._skips.take(string), offsets_of(counts)
+        for place in range(first_place, stops.max(initial=0)):
+            if len(rows := np.flatnonzero((skips <= place) & (place < stops))):
                 firsts = np.flatnonzero(agreeing.take(rows) <= place)
                 leaders, sizes = rows.take(firsts), np.diff(firsts, append=len(rows))
                 weights = before.take(leaders + sizes) - before.take(leaders)
@@ -172,7 +250,8 @@ class Shard:
         branches, start = _BRANCHES.take(values, 0), 0
         for length, bits in zip(TABLE_BITS, self._table_bits, strict=True):
             hashes = (history & np.uint32(256**length - 1)) * np.uint32(HASH_FACTOR)
-            yield (start + (hashes >> 33 - bits << 1).astype(np.intp))[:, None] ^ branches
+            slots = _by_bit(start + (hashes >> 33 - bits << 1).astype(np.intp))
+            yield np.bitwise_xor(slots, branches, out=slots)
             start += 1 << bits
 
 
@@ -189,29 +268,30 @@ class Mixer(NamedTuple):
     curvature: np.ndarray = np.zeros((CONTEXTS, CONTEXTS, GATES))
     outcomes: np.ndarray = np.zeros((256, len(_LEVEL_ODDS)))
 
-    def costs(self, stream: Iterable[tuple[Branching, Bits]], n_pairs: int) -> np.ndarray:
+    def costs(self, stream: Iterable[Coded], n_pairs: int) -> np.ndarray:
         """The bits that each pair costs. Nothing is learnt, so no text changes the cost of another."""
         right = np.log(self.outcomes + _REFINER_PRIOR * (1 - _ERRORS))
         refined = _LEVEL_ODDS + _REFINER_TRUST * (right - right[:, ::-1] - _LEVEL_ODDS)
         prices, totals = np.rint(np.log2(1 + np.exp(-refined)) / COST_UNIT) * COST_UNIT, np.zeros(n_pairs)
-        for part, bits in stream:
-            byte_costs = np.einsum("ij->i", prices.take(_outcome(bits, self._levels(bits))))
-            totals[part.rows] += byte_costs.repeat(part.sizes)
+        for part, blocks in stream:
+            byte_costs = [np.einsum("ij->i", prices.take(_outcome(bits, self._levels(bits)))) for bits in blocks]
+            totals[part.rows] += part.row_costs(np.concatenate(byte_costs))
         return totals
 
-    def study(self, stream: Iterable[tuple[Branching, Bits]]) -> np.ndarray:
+    def study(self, stream: Iterable[Coded]) -> np.ndarray:
         """The gradient, curvature and outcomes on these bits, as numbers that can be added up for ``taught``."""
         gradient, curvature, outcomes = (np.zeros(field.shape) for field in self)
 
         def portions() -> Iterator[list[tuple]]:
-            waiting = []
-            for _, bits in stream:
+            waiting, size = [], 0
+            for bits in (bits for _, blocks in stream for bits in blocks):
                 levels, weights = self._levels(bits), bits.weights.astype(np.float64)
                 np.add.at(outcomes.ravel(), _outcome(bits, levels).ravel(), weights.repeat(8))
                 waiting.append((bits.gates, levels, weights, *bits.inputs))
-                if sum(gates.size for gates, *_ in waiting) >= _BITS_AT_ONCE:
+                size += levels.size
+                if size >= _BITS_AT_ONCE:
                     yield waiting
-                    waiting = []
+                    waiting, size = [], 0
             yield waiting
 
         for waiting in filter(None, portions()):
@@ -248,8 +328,17 @@ class Mixer(NamedTuple):
         return np.rint(mixed, out=mixed).clip(-LEVELS, LEVELS, out=mixed).astype(np.int8)
 
 
+def _blocks(size: int) -> Iterator[slice]:
+    return (slice(start, start + _BYTES_AT_ONCE) for start in range(0, size, _BYTES_AT_ONCE))
+
+
+def _by_bit(by_byte: np.ndarray) -> np.ndarray:
+    """Copying is faster than broadcasting along so short an axis."""
+    return by_byte.repeat(8).reshape(-1, 8)
+
+
 def _outcome(bits: Bits, levels: np.ndarray) -> np.ndarray:
-    return levels + (bits.last_bytes.astype(np.intp) * len(_LEVEL_ODDS) + LEVELS)[:, None]
+    return (levels + _by_bit(bits.last_bytes.astype(np.int16) * len(_LEVEL_ODDS) + LEVELS)).astype(np.intp)
 
 
 def _confidence(same: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -274,6 +363,14 @@ def _measures(same: np.ndarray, other: np.ndarray, left_out: int) -> tuple[np.nd
     return odds, confidence
 
 
+def _unrivalled(counts: np.ndarray, left_out: int) -> list[np.ndarray]:
+    """The measures of bytes whose contexts have seen no other, for all eight bits in a 64-bit integer."""
+    odds, confidence = (table[:: _FEW + 1].view(np.uint8) * _EIGHT_TIMES for table in _measure_tables(left_out))
+    odds, many = odds.take(counts, mode="clip"), np.flatnonzero(counts > _FEW)
+    odds[many] = log_odds((counts.take(many) - left_out).astype(np.float32), 0).view(np.uint8) * _EIGHT_TIMES
+    return [odds, confidence.take(counts, mode="clip")]
+
+
 def _histories(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte, the up to four before it in its own string."""
     fours = np.ndarray(len(data), ">u4", np.pad(data, (4, 0)), strides=(1,))

@@ -30,10 +30,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from clerkwork.functions.numbers import integer_array, quotient
-from clerkwork.llm.batches import MB, by_text_size, groups_of, offsets_of, release_freed_memory, split_words
+from clerkwork.llm.batches import MB, by_text_size, groups_of, offsets_of, release_freed_memory
 from clerkwork.llm.context_mixing import COST_UNIT, Mixer, Shard, table_bits_for, table_predictions
 from clerkwork.llm.tables import doc_id, stored, whole_text
-from clerkwork.llm.word_pairs import HEAD, LONG, TAIL, Pairs, Placement, packed, unpacked, whole_word_sizes
+from clerkwork.llm.word_pairs import (
+    HEAD,
+    LONG,
+    TAIL,
+    Pairs,
+    Placement,
+    numbered,
+    numbered_words,
+    packed,
+    unpacked,
+    whole_word_sizes,
+)
 from clerkwork.schemas import BIGINT, BINARY, INT, schema_of, subset
 from clerkwork.session import temporary_settings
 
@@ -59,10 +70,11 @@ _TOTALS = schema_of(doc_id=BIGINT, **dict.fromkeys(_SUMS, BIGINT))
 _LOG_UNIT = 2**-32
 
 Batches = Iterator[pa.RecordBatch]
+Counted = Iterator[tuple[pa.Array, np.ndarray]]
 
 
 class Shared(NamedTuple):
-    """What all tasks know of the corpus. ``heads`` has at most 256 counts for each frequent prefix.
+    """What all tasks know of the corpus. ``heads`` is sorted, and has at most 256 counts for each frequent prefix.
 
     ``predictions`` are those of the byte contexts, in compressed slices.
     """
@@ -85,10 +97,12 @@ class Shared(NamedTuple):
         if kind != HEAD:
             return pairs.string_totals()
         heads, counts = self.heads.value
+        if pairs.strings is heads:
+            return counts.to_numpy()
         return counts.take(pc.index_in(pairs.strings, heads)).fill_null(0).to_numpy()
 
     def table(self) -> np.ndarray:
-        return np.frombuffer(b"".join(map(zstandard.decompress, self.predictions.value)), np.int8)
+        return np.concatenate([np.frombuffer(zstandard.decompress(part), np.int8) for part in self.predictions.value])
 
 
 @dataclass(frozen=True)
@@ -120,7 +134,7 @@ def train_language_model(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> L
         coded = shards.where(F.col("shard") < LONG * placement.width)
         shared = Shared(placement, table_bits_for(n_tokens))
         for_scoring, for_learning = map(context.broadcast, _byte_predictions(coded, shared))
-        shared = shared._replace(heads=context.broadcast(_head_counts(shards.where(F.col("shard") < placement.width))))
+        shared = shared._replace(heads=context.broadcast(_head_counts(shards, placement.width)))
         mixer = _learn(coded, shared._replace(predictions=for_learning))
         for_learning.unpersist()
     return LanguageModel(shared._replace(predictions=for_scoring), mixer, vocabulary, shards, tasks, n_tokens, n_types)
@@ -142,7 +156,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, copies: int = 1) -> D
     known = model.shards.withColumn("task", F.explode(F.sequence(first, after - 1).cast(ArrayType(INT))))
     asked = texts.mapInArrow(partial(_deal, model.shared.placement, first_task), _PACKS)
     both = known.select(*_PACKS.names).union(asked)
-    served = both.repartitionById(int(first_task[-1]), "task").sortWithinPartitions("shard", "first_row")
+    served = _sent(both, "task", first_task[LONG * model.shared.placement.width])
     shares = served.mapInArrow(partial(_score, model.shared, model.mixer), _SHARES)
     with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
         by_batch = shares.repartition("first_row").sortWithinPartitions("first_row", F.col("doc_ids").isNull())
@@ -174,20 +188,32 @@ def _place(vocabulary: DataFrame, n_tokens: int, shard_tokens: int) -> tuple[Pla
 def _count_pairs(texts: DataFrame, placement: Placement, tasks: np.ndarray) -> DataFrame:
     """One pack per shard, stored by lesson. The tasks of a busy shard each add up a part first."""
     packs = texts.mapInArrow(partial(_deal, placement, offsets_of(tasks)), _PACKS)
-    packs = packs.repartitionById(int(tasks.sum()), "task").mapInArrow(_add_up, _PACKS)
+    packs = _sent(packs, "task", tasks[: LONG * placement.width].sum()).mapInArrow(_add_up, _PACKS)
     if tasks.max() > 1:
-        packs = packs.repartitionById(len(tasks), F.col("shard").cast(INT)).mapInArrow(_add_up, _PACKS)
+        packs = _sent(packs, "shard", LONG * placement.width).mapInArrow(_add_up, _PACKS)
     lesson = quotient(F.col("shard") % placement.width * LESSONS, placement.width)
     return stored(packs.withColumn("lesson", lesson), "word-pairs", partition_by=["lesson"])
 
 
-def _head_counts(head_shards: DataFrame) -> tuple[pa.Array, pa.Array]:
+def _sent(packs: DataFrame, number: str, partitions: int) -> DataFrame:
+    """A partition for each ``number`` of the coded shards. Those of long words, which cost little, go along."""
+    placed = packs.repartitionById(int(partitions), (F.col(number) % int(partitions)).cast(INT))
+    return placed.sortWithinPartitions("shard", "first_row")
+
+
+def _gathered(shards: DataFrame, width: int) -> DataFrame:
+    return shards.coalesce(max(shards.sparkSession.sparkContext.defaultParallelism, width // _SHARDS_PER_TABLE))
+
+
+def _head_counts(shards: DataFrame, width: int) -> tuple[pa.Array, pa.Array]:
     def totals(batches: Batches) -> Batches:
-        for pairs in (Pairs.unpack(row["pack"]) for row in _rows(batches)):
-            yield pa.record_batch({"head": pairs.strings, "count": pairs.string_totals()})
+        shards = (Pairs.unpack(row["pack"]) for row in _rows(batches))
+        for heads, counts in _combined((pairs.strings, pairs.string_totals()) for pairs in shards):
+            yield pa.record_batch({"head": heads, "count": counts})
 
-    heads = head_shards.mapInArrow(totals, "head binary, count long").groupBy("head").sum("count").toArrow()
-    return tuple(column.combine_chunks() for column in heads.columns)
+    parts = _gathered(shards.where(F.col("shard") < width), width)
+    heads = parts.mapInArrow(totals, "head binary, count long").groupBy("head").sum("count").toArrow()
+    return tuple(column.combine_chunks() for column in heads.sort_by("head").columns)
 
 
 def _byte_predictions(shards: DataFrame, shared: Shared) -> list[list[bytes]]:
@@ -206,8 +232,7 @@ def _byte_predictions(shards: DataFrame, shared: Shared) -> list[list[bytes]]:
             yield pa.record_batch({"start": [row["start"]], "predictions": [predictions(counts)]})
 
     cores = shards.sparkSession.sparkContext.defaultParallelism
-    parts = shards.coalesce(max(cores, width // _SHARDS_PER_TABLE))
-    parts = parts.mapInArrow(partial(_count_bytes, shared), "start long, counts binary")
+    parts = _gathered(shards, width).mapInArrow(partial(_count_bytes, shared), "start long, counts binary")
     parts = parts.repartition(min(cores, len(slices)), "start").sortWithinPartitions("start")
     added = dict(parts.mapInArrow(add_up, "start long, predictions array<binary>").collect())
     both = [added.get(start) or predictions(np.zeros(min(_SLICE_CELLS, cells - start))) for start in slices]
@@ -245,9 +270,29 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def _count_words(batches: Batches) -> Batches:
     """The end token is counted as the empty word."""
-    for batch in by_text_size(batches, _TEXT_BYTES):
-        yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), ["word", "count"])
-        yield pa.record_batch({"word": [""], "count": [len(batch)]})
+
+    def by_batch() -> Counted:
+        for batch in by_text_size(batches, _TEXT_BYTES):
+            words, tokens, _ = numbered_words(batch["text"])
+            yield pa.concat_arrays([words, pa.array([b""])]), np.append(np.bincount(tokens), len(batch))
+
+    for words, counts in _combined(by_batch()):
+        yield pa.record_batch({"word": words.view(pa.string()), "count": counts})
+
+
+def _combined(parts: Counted) -> Counted:
+    """Add up the counts of equal strings before they leave the task, as many strings at a time as fill a batch."""
+    waiting = None
+    for strings, counts in parts:
+        if waiting:
+            strings, indices = numbered(pa.concat_arrays([waiting[0], strings]))
+            counts = np.bincount(indices, np.append(waiting[1], counts)).astype(np.int64)
+        waiting = strings, counts
+        if strings.nbytes >= _TEXT_BYTES:
+            yield waiting
+            waiting = None
+    if waiting:
+        yield waiting
 
 
 def _deal(placement: Placement, first_task: np.ndarray, batches: Batches) -> Batches:
@@ -266,11 +311,16 @@ def _deal(placement: Placement, first_task: np.ndarray, batches: Batches) -> Bat
 
 
 def _add_up(batches: Batches) -> Batches:
-    """All packs of a task are of one shard."""
-    total, row = [], None
-    for rows, parts in _portions(_rows(batches)):
-        total, row = [Pairs.merged([*total, *parts])[0]], rows[0]
-    yield pa.RecordBatch.from_pylist([row | {"pack": pairs.pack()} for pairs in total], to_arrow_schema(_PACKS))
+    """One pack for each shard. A shard's only pack is its sum already."""
+    for group in groups_of(batches, "shard"):
+        rows = _rows(group)
+        row, second = next(rows), next(rows, None)
+        if second:
+            total = []
+            for _, parts in _portions(chain([row, second], rows)):
+                total = [Pairs.merged([*total, *parts])[0]]
+            row["pack"] = total.pop().pack()
+        yield pa.RecordBatch.from_pylist([row], to_arrow_schema(_PACKS))
 
 
 def _portions(rows: Iterable[dict]) -> Iterator[tuple[list[dict], list[Pairs]]]:

@@ -10,7 +10,7 @@ context is counted in exactly one place. Long words also go whole to shards of t
 
 import pickle
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from clerkwork.llm.batches import binary_array, flat_bytes, offsets_of, ranges, run_starts, scramble, split_words
+from clerkwork.llm.batches import binary_array, flat_bytes, offsets_of, ranges, run_starts, scramble
 
 PIECE_BYTES = 32
 SPACE, CONTINUED = b" ", b"\t"
@@ -28,6 +28,11 @@ HEAD, TAIL, LONG = KINDS = range(3)
 _NOBODY = np.zeros(0, np.int64)
 # Byte planes gain from entropy coding and from repeats close by, so a wider search for repeats only costs time.
 _PLANE_CODING = {"strategy": zstandard.STRATEGY_FAST, "min_match": 5, "hash_log": 8, "window_log": 17}
+# Fewer bytes than this fit in two integers. For each length, a mask keeps the bytes and puts the length last.
+_SHORT = 16
+_MASKS = np.column_stack([255 * np.tri(_SHORT + 1, _SHORT - 1, -1), range(_SHORT + 1)]).astype(np.uint8)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_STRINGS_AT_ONCE = 1 << 14
 
 
 class Pairs(NamedTuple):
@@ -48,13 +53,13 @@ class Pairs(NamedTuple):
         """From one entry per occurrence. Unless a text is huge, an entry fits in one integer, which sorts fastest."""
         low, middle = 0 if owners is None else int(owners.max(initial=0)).bit_length(), len(strings).bit_length()
         if len(befores).bit_length() + middle + low < 64:
-            entries = np.sort((before << middle | string) << low | (0 if owners is None else owners))
-            keys, sorted_owners = entries >> low, entries & (1 << low) - 1
+            keys, sorted_owners = _sorted_together(before << middle | string, owners, low)
         else:
             order = np.lexsort((string, before))
             keys, sorted_owners = (before << middle | string)[order], owners[order]
         firsts = run_starts(keys)
-        pairs = keys[firsts] >> middle, keys[firsts] & (1 << middle) - 1, np.diff(firsts, append=len(keys))
+        distinct = keys.take(firsts)
+        pairs = distinct >> middle, distinct & (1 << middle) - 1, np.diff(firsts, append=len(keys))
         return cls(befores, strings, *pairs, _NOBODY if owners is None else sorted_owners)
 
     @classmethod
@@ -63,26 +68,31 @@ class Pairs(NamedTuple):
         befores, before_ranks = sorted_distinct([part.befores for part in parts])
         strings, string_ranks = sorted_distinct([*(part.strings for part in parts), *more_strings])
         ranked = zip(parts, before_ranks, string_ranks)
-        keys = np.concatenate([before[part.before] * len(strings) + own[part.string] for part, before, own in ranked])
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
+        keys = [before.take(part.before) * len(strings) + own.take(part.string) for part, before, own in ranked]
+        keys = np.concatenate(keys)
+        if (len(befores) * len(strings)).bit_length() + len(keys).bit_length() < 64:
+            keys, order = _sorted_together(keys, np.arange(len(keys), dtype=np.int32), len(keys).bit_length())
+        else:
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
         firsts, places = run_starts(keys), np.empty(len(keys), np.int32)
         places[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(keys)))
         counts = np.add.reduceat(np.concatenate([part.counts for part in parts])[order], firsts, dtype=np.int64)
         whole = cls(befores, strings, *np.divmod(keys[firsts], len(strings)), counts)
         return whole, np.split(places, offsets_of([len(part.counts) for part in parts])[1:-1])
 
-    def among(self, more_strings: pa.Array) -> "Pairs":
-        """The same pairs, with further strings that none of them has."""
-        strings, (ranks, _) = sorted_distinct([self.strings, more_strings])
+    def among(self, strings: pa.Array) -> "Pairs":
+        """The same pairs, numbered among sorted ``strings`` that include their own."""
+        ranks = np.flatnonzero(pc.is_in(strings, self.strings))
         return self._replace(strings=strings, string=ranks.take(self.string))
 
     def by_shard(self, shards: np.ndarray) -> Iterator[tuple[int, "Pairs"]]:
         order, first_owner = np.argsort(shards, kind="stable"), offsets_of(self.counts)
-        scratch = np.empty(max(len(self.befores), len(self.strings)), np.int32)
+        scratch = np.empty(len(self.strings), np.int32)
         for start, stop in pairwise([*run_starts(shards.take(order)).tolist(), len(order)]):
             rows = order[start:stop]
-            (befores, before), (strings, string) = (_renumbered(x.take(rows), scratch) for x in self[2:4])
+            befores, before = _renumbered_runs(self.before.take(rows))
+            strings, string = _renumbered(self.string.take(rows), scratch)
             counts = self.counts.take(rows)
             owners = self.owners.take(ranges(first_owner.take(rows), counts)) if len(self.owners) else _NOBODY
             dictionaries = self.befores.take(befores), self.strings.take(strings)
@@ -130,11 +140,10 @@ class Placement(NamedTuple):
 
     def deal(self, texts: pa.Array, with_owners: bool) -> Iterator[tuple[int, Pairs]]:
         """The pairs of the texts by shard. No context reaches into another text: each begins behind an end."""
-        words, owners = split_words(texts)
-        words, ends = words.dictionary_encode(), np.cumsum(np.bincount(owners, minlength=len(texts)))
-        spelt = pa.concat_arrays([_spelt(words.dictionary), pa.array([SPACE])])
-        tokens = np.insert(words.indices.to_numpy(), ends, len(words.dictionary))
-        owners = np.insert(owners.astype(np.int32), ends, np.arange(len(texts)))
+        words, tokens, n_words = numbered_words(texts)
+        spelt = pa.concat_arrays([_spelt(words), pa.array([SPACE])])
+        tokens = np.insert(tokens, np.cumsum(n_words), len(words))
+        owners = np.arange(len(texts), dtype=np.int32).repeat(n_words + 1)
         pieces, sequence, sizes = _in_pieces(spelt, tokens)
 
         def count(befores, strings, before, string, whose) -> Pairs:
@@ -159,8 +168,14 @@ class Placement(NamedTuple):
     def _cut(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per piece: the length of its head, the shard of the heads that follow it, and the shard of its tail."""
         data, offsets = flat_bytes(pieces)
-        keys = _prefix_keys(data, offsets)
-        lengths = 1 + np.diff(offsets_of(self.prefixes.get_indexer(keys) >= 0)[offsets])
+        keys, sizes, lengths = _prefix_keys(data, offsets), np.diff(offsets), np.ones(len(pieces), np.int64)
+        rows, place = np.arange(len(pieces)), 0
+        while len(rows := rows[sizes.take(rows) > place + 1]):
+            # Sorted pieces have their prefixes in runs, and a run is looked up once.
+            prefixes, place = keys.take(offsets.take(rows) + place), place + 1
+            firsts = run_starts(prefixes)
+            rows = rows[(self.prefixes.get_indexer(prefixes[firsts]) >= 0).repeat(np.diff(firsts, append=len(rows)))]
+            lengths[rows] = place + 1
         return lengths, self._shards(HEAD, keys[offsets[1:] - 1]), self._shards(TAIL, keys[offsets[:-1] + lengths - 1])
 
     def _shards(self, kind: int, keys: np.ndarray) -> np.ndarray:
@@ -174,8 +189,8 @@ def packed(arrays: Sequence[np.ndarray]) -> bytes:
     compress = zstandard.ZstdCompressor(compression_params=coding).compress
 
     def planes(values: np.ndarray) -> list[bytes]:
-        shifts = range(0, int(values.max(initial=1)).bit_length(), 8)
-        return [compress((values >> shift).astype(np.uint8).tobytes()) for shift in shifts]
+        higher = (values >> shift for shift in range(8, int(values.max(initial=1)).bit_length(), 8))
+        return [compress(digits.astype(np.uint8, copy=False).tobytes()) for digits in chain([values], higher)]
 
     return pickle.dumps([planes(values) for values in arrays])
 
@@ -184,18 +199,50 @@ def unpacked(pack: bytes) -> Iterator[np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
     for planes in pickle.loads(pack):
         kind = np.uint8 if len(planes) == 1 else np.int32 if len(planes) < 4 else np.int64
-        digits = (np.frombuffer(decompress(plane), np.uint8).astype(kind) for plane in planes)
-        yield sum(digit << 8 * place for place, digit in enumerate(digits))
+        *lower, values = (np.frombuffer(decompress(plane), np.uint8) for plane in planes)
+        values = values.astype(kind)
+        for digits in reversed(lower):
+            values <<= 8
+            values |= digits
+        yield values
+
+
+def numbered(strings: pa.Array, step: int = 1) -> tuple[pa.Array, np.ndarray]:
+    """Of every ``step``-th string: the distinct ones, and each one's index among them.
+
+    Integers are looked up much faster than strings, so each string is written as two, and these are folded into
+    one key. Equal keys with equal second halves are equal strings; if any are not, the strings themselves decide.
+    """
+    keys, seconds = _halves(strings, step)
+    long = np.flatnonzero(seconds >= _SHORT << 56)
+    keys[long], seconds[long] = strings.take(long * step).dictionary_encode().indices, _SHORT << 56
+    keys ^= _folded(seconds)
+    keys *= _GOLDEN
+    indices, distinct = pd.factorize(keys, size_hint=len(keys) // 4)
+    examples = np.empty(len(distinct), np.int64)
+    examples[indices] = np.arange(len(indices))
+    if np.array_equal(seconds.take(examples).take(indices), seconds):
+        return strings.take(examples * step), indices
+    encoded = strings[::step].dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words between ASCII white space, with A-Z lower-cased and ``numbered``, and how many each text has."""
+    data, offsets = flat_bytes(_spelt(pc.ascii_lower(texts)))
+    is_space = (data == ord(SPACE)) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(np.append(np.diff(is_space, prepend=True), True))
+    words_and_gaps, n_words = binary_array(data, edges), np.diff(edges.searchsorted(offsets)) // 2
+    del edges, is_space
+    return *numbered(words_and_gaps, step=2), n_words
 
 
 def sorted_distinct(arrays: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct values of all arrays in order, and each array as ranks among them."""
-    encoded = pa.concat_arrays(arrays).dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    ranks = np.empty(len(order), np.int64)
+    distinct, indices = numbered(pa.concat_arrays(arrays))
+    order, ranks = _order(distinct), np.empty(len(distinct), np.int64)
     ranks[order] = np.arange(len(order))
-    each = np.split(ranks[encoded.indices.to_numpy()], offsets_of([len(array) for array in arrays])[1:-1])
-    return encoded.dictionary.take(order), each
+    return distinct.take(order), np.split(ranks.take(indices), offsets_of([len(array) for array in arrays])[1:-1])
 
 
 def whole_word_sizes(strings: pa.Array) -> np.ndarray:
@@ -204,6 +251,36 @@ def whole_word_sizes(strings: pa.Array) -> np.ndarray:
     return np.diff(offsets) * ((data[offsets[1:] - 1] == ord(SPACE)) & (data[offsets[:-1]] != ord(CONTINUED)))
 
 
+def _halves(strings: pa.BinaryArray, step: int = 1) -> np.ndarray:
+    """The first eight bytes of each string, and the next seven with its length up to 16; the first byte is lowest."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    padded = np.concatenate([np.frombuffer(data or b"", np.uint8), np.zeros(_SHORT, np.uint8)])
+    windows = np.ndarray(len(padded) - _SHORT + 1, f"V{_SHORT}", padded, strides=(1,))
+    starts, stops = offsets[:-1:step], offsets[1::step]
+    halves = np.empty((2, len(starts)), np.uint64)
+    for block in (slice(start, start + _STRINGS_AT_ONCE) for start in range(0, len(starts), _STRINGS_AT_ONCE)):
+        both = windows[starts[block]].view(np.uint8).reshape(-1, _SHORT)
+        both[:, -1] = 255
+        both &= _MASKS.take(stops[block] - starts[block], 0, mode="clip")
+        halves[0, block], halves[1, block] = both.view("<u8").T
+    return halves
+
+
+def _folded(values: np.ndarray) -> np.ndarray:
+    return (values * _GOLDEN).byteswap(inplace=True) * _GOLDEN
+
+
+def _order(strings: pa.Array) -> np.ndarray:
+    """Sort by the first eight bytes as integers, and compare as strings only those that tie."""
+    openings = _halves(strings)[0].byteswap()
+    order = np.argsort(openings)
+    ties = np.diff(openings.take(order)) == 0
+    tied = np.flatnonzero(np.append(ties, False) | np.append(False, ties))
+    order[tied] = order[tied].take(pc.sort_indices(strings.take(order[tied])).to_numpy().view(np.int64))
+    return order
+
+
 def _renumbered(indices: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct indices in order, and each one's rank among them. Repeats are set aside before sorting."""
     places = np.arange(len(indices), dtype=scratch.dtype)
@@ -213,6 +290,24 @@ def _renumbered(indices: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, n
     return distinct, scratch.take(indices)
 
 
+def _renumbered_runs(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for indices that are in order already."""
+    is_new = np.append(True, indices[1:] != indices[:-1])
+    return indices.compress(is_new), np.cumsum(is_new, dtype=np.int32) - 1
+
+
+def _sorted_together(keys: np.ndarray, values: np.ndarray | None, bits: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """Sort the keys in place. The values, of so many ``bits``, go along below them in the same integers."""
+    if values is not None:
+        keys <<= bits
+        keys |= values
+    keys.sort()
+    if values is not None:
+        values = keys & (1 << bits) - 1
+        keys >>= bits
+    return keys, values
+
+
 def _spelt(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(words.cast(pa.binary()), b"", SPACE)
 
@@ -238,7 +333,7 @@ def _prefix_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte, a 64-bit hash of its piece up to and including it."""
     keys, cells, stops, so_far = np.empty(len(data), np.uint64), offsets[:-1], offsets[1:], np.uint64(0)
     while len(cells):
-        so_far = (data[cells].astype(np.uint64) + so_far + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        so_far = (data[cells].astype(np.uint64) + so_far + np.uint64(1)) * _GOLDEN
         keys[cells] = so_far = so_far ^ so_far >> 29
         goes_on = np.flatnonzero(cells + 1 < stops)
         cells, stops, so_far = cells[goes_on] + 1, stops[goes_on], so_far[goes_on]

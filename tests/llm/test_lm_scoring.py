@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from clerkwork.llm import lm_scoring
-from clerkwork.llm.context_mixing import HASH_FACTOR, Shard
+from clerkwork.llm import context_mixing, lm_scoring, word_pairs
+from clerkwork.llm.context_mixing import HASH_FACTOR, Mixer, Shard
 from clerkwork.llm.lm_scoring import score_documents, train_language_model
 from clerkwork.llm.queries import language_model_scores
 from clerkwork.llm.word_pairs import Pairs
@@ -171,3 +171,71 @@ def test_byte_contexts_are_counted_exactly_and_in_a_narrow_table_while_they_fit(
     cells = (np.frombuffer(zstandard.decompress(counts), np.int64) for counts in slices)
     assert [count for part in cells for count in part[part != 0]] == [3 * occurrences] * 16
     assert (peak < 100 << 20) == (3 * occurrences < 2**32)
+
+
+def test_the_rest_of_a_word_is_mixed_once_however_many_words_come_before_it(monkeypatch):
+    befores, mixed, levels = pa.array([b"%04d " % number for number in range(1000)]), [], Mixer._levels
+    pairs = Pairs(befores, pa.array([b"internationalisation "]), np.arange(1000), *np.indices((2, 1000))[0])
+    monkeypatch.setattr(Mixer, "_levels", lambda self, bits: mixed.append(len(bits.weights)) or levels(self, bits))
+    Mixer().costs(Shard(pairs, np.zeros(1, int), [10, 10]).bits(np.zeros(2048, np.int8), pairs.string_totals()), 1000)
+    assert sum(mixed) == 1000 * len("int") + len("ernationalisation ")
+
+
+@pytest.mark.parametrize("left_out", [0, 1])
+def test_shared_rests_cost_and_teach_what_each_pair_would_on_its_own(monkeypatch, left_out):
+    draw, texts = np.random.default_rng(3), pa.array([text for _, text in TRAINING + SCORED[-1:]])
+    placement = word_pairs.Placement.for_words(pa.array(UNSEEN.split()), np.ones(len(UNSEEN.split())), 300, 1)
+    table, mixer = draw.integers(-40, 40, 2048, np.int8), Mixer(draw.random(Mixer().weights.shape, np.float32))
+    mixer = mixer._replace(outcomes=draw.integers(0, 500, mixer.outcomes.shape))
+    monkeypatch.setattr(context_mixing, "_REST_BYTES_AT_ONCE", 500)
+    dealt = dict(placement.deal(texts, with_owners=False))
+    for kind in (word_pairs.HEAD, word_pairs.TAIL):
+        pairs = dealt[kind]._replace(counts=draw.choice([0, 1, 1, 2, 255, 256, 10**6], len(dealt[kind].counts)))
+        shard, results = lm_scoring.Shared(placement, [10, 10]).shard(kind, pairs), []
+        for _ in range(2):
+            costed, studied = (shard.bits(table, pairs.string_totals(), left_out) for _ in range(2))
+            results.append((mixer.costs(costed, len(pairs.counts)), mixer.study(studied)))
+            shard._rest_places = lambda rows, _: shard._lengths.take(pairs.string[rows])
+        (costs, lesson), (own_costs, own_lesson) = results
+        assert np.array_equal(costs, own_costs)
+        np.testing.assert_allclose(lesson, own_lesson, rtol=1e-9, atol=1e-6)
+
+
+@pytest.mark.parametrize("keys_collide", [False, True])
+def test_strings_are_told_apart_and_ordered_by_all_their_bytes(monkeypatch, keys_collide):
+    monkeypatch.setattr(word_pairs, "_STRINGS_AT_ONCE", 50)
+    if keys_collide:
+        monkeypatch.setattr(word_pairs, "_folded", np.zeros_like)
+    ends = [b"", b"\0", b"\1", b"a", b"\xff"]
+    strings = [byte * size + end for byte in ends for size in [*range(20), 255, 256, 271] for end in ends] * 2
+    random.Random(4).shuffle(strings)
+    distinct, ranks = word_pairs.sorted_distinct([pa.array(strings)[part] for part in np.s_[:0, :70, 70:]])
+    assert distinct.to_pylist() == sorted(set(strings))
+    assert distinct.take(np.concatenate(ranks)).to_pylist() == strings
+
+
+@pytest.mark.parametrize("keys_collide", [False, True])
+def test_words_end_at_ascii_white_space_and_at_the_end_of_their_text(monkeypatch, keys_collide):
+    if keys_collide:
+        monkeypatch.setattr(word_pairs, "_folded", np.zeros_like)
+    odd = ["left out", "a", "B", "x".join(map(chr, range(200))), *(text for _, text in SCORED)]
+    for texts in (pa.array(odd)[1:], pa.array([None, "", " "]), pa.array([], pa.string())):
+        words, tokens, n_words = word_pairs.numbered_words(texts)
+        expected = [tokens_of(text) for text in texts.to_pylist()]
+        assert words.take(tokens).to_pylist() == [word.encode() for own in expected for word in own]
+        assert n_words.tolist() == list(map(len, expected)) and len(words.unique()) == len(words)
+
+
+def test_a_task_adds_up_its_word_counts_as_far_as_they_fit_in_a_batch(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES", 100)
+    texts = ["the cat", "the dog", "the " + "x" * 100, "The end"]
+    sent = lm_scoring._count_words(pa.record_batch({"text": [text]}) for text in texts)
+    counts = [dict(zip(*batch.to_pydict().values())) for batch in sent]
+    assert counts == [{"the": 3, "cat": 1, "dog": 1, "x" * 100: 1, "": 3}, {"the": 1, "end": 1, "": 1}]
+
+
+def test_packs_are_added_up_by_shard_and_an_only_pack_is_not_opened():
+    pairs = Pairs(pa.array([b"kalo "]), pa.array([b"m"]), np.zeros(1, int), np.zeros(1, int), np.array([2]))
+    packs = pa.record_batch({"shard": [0, 0, 0, 16], "pack": [pairs.pack()] * 3 + [b"made up, and no pack"]})
+    added = {row["shard"]: row["pack"] for batch in lm_scoring._add_up(iter([packs])) for row in batch.to_pylist()}
+    assert added == {0: pairs._replace(counts=np.array([6])).pack(), 16: b"made up, and no pack"}
